@@ -1,0 +1,25 @@
+"""Rules for the text categories of a listing."""
+
+# The property types that each broad bucket takes in.
+PROPERTY_BUCKETS = {
+    "apartment": "loft, guest suite, condominium",
+    "house": "townhouse, guesthouse, cottage, bungalow, cabin, tiny house, nature lodge, villa, earth house, "
+    "castle, treehouse, chalet, lighthouse",
+    "other": "farm stay, bed and breakfast, barn, train, boat, camper/rv, tent, hut, kezhan (china), "
+    "casa particular (cuba), campsite, dome house, tipi",
+    "serviced": "boutique hotel, serviced apartment, hotel, hostel, aparthotel",
+}
+
+
+def property_bucket(property_type: str) -> str:
+    """The broad bucket of a lower-case property type. Types without a bucket pass through."""
+    branches = " ".join(
+        f"WHEN {property_type} IN ({', '.join(map(repr, members.split(', ')))}) THEN '{bucket}'"
+        for bucket, members in PROPERTY_BUCKETS.items()
+    )
+    return f"CASE {branches} ELSE {property_type} END"
+
+
+def luxury_flag(cancellation_policy: str) -> str:
+    """1 for the cancellation policies of luxury listings, else 0."""
+    return f"if(contains({cancellation_policy}, 'luxury'), 1, 0)"

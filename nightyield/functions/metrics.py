@@ -1,0 +1,35 @@
+"""Forecast errors, as aggregates over an actual and a predicted number of nights."""
+
+# Stands in for values at or below -1, where ln(1 + x) is undefined.
+LOG_FLOOR = -0.999999
+
+
+def clamped_log(nights: str) -> str:
+    """``ln(1 + nights)``, defined for every finite number."""
+    return f"log1p(if({nights} <= -1, {LOG_FLOOR}D, {nights}))"
+
+
+def rmse(actual: str = "actual", pred: str = "pred") -> str:
+    """Root of the mean squared error."""
+    return f"sqrt(avg(pow({actual} - {pred}, 2)))"
+
+
+def mae(actual: str = "actual", pred: str = "pred") -> str:
+    """Mean absolute error."""
+    return f"avg(abs({actual} - {pred}))"
+
+
+def mape(actual: str = "actual", pred: str = "pred") -> str:
+    """Mean absolute error as a fraction of ``actual + 1``, so empty months count. Null if any actual is -1."""
+    return f"CASE WHEN NOT bool_or({actual} = -1) THEN avg(abs(try_divide({actual} - {pred}, {actual} + 1))) END"
+
+
+def rmsle(actual: str = "actual", pred: str = "pred") -> str:
+    """Root of the mean squared log error.
+
+    This is the lead metric. It punishes underestimates more, which suits a label that misses late bookings.
+    """
+    return f"sqrt(avg(pow({clamped_log(actual)} - {clamped_log(pred)}, 2)))"
+
+
+ERROR_METRICS = {"rmse": rmse(), "mae": mae(), "mape": mape(), "rmsle": rmsle()}

@@ -1,0 +1,38 @@
+"""Which features a saved boosted-tree model relies on."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from nightyield.models.encoding import FeatureEncoder
+from nightyield.operators.relational import derive, summarise
+from nightyield.sources.commits import CommitLog
+
+
+def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
+    """Per model column: the tree nodes that split on it, its share of the error reduction, and its rank by splits.
+
+    Indicators count toward the column they came from. The windows run over one row per model column.
+    """
+    log = CommitLog(spark, model_path)
+    saved = log.require_latest()
+    encoder = FeatureEncoder(**saved["encoder"])
+    nodes = spark.read.parquet(log.path(f"{saved['folder']}/data")).selectExpr("treeID AS tree", "nodeData.*")
+    weights = spark.read.parquet(log.path(f"{saved['folder']}/treesMetadata")).toDF("tree", "settings", "weight")
+
+    # The first tree fits the label itself. A later one fits twice the residual and is applied with its weight,
+    # so that a split's gain lowers the squared error by weight * (1 - weight) times as much.
+    splits = nodes.where("leftChild >= 0").join(weights, "tree")
+    widths = {**dict.fromkeys(encoder.numeric, 1), **{name: len(seen) for name, seen in encoder.categories.items()}}
+    column_at = f"concat({', '.join(f'array_repeat({name!r}, {width})' for name, width in widths.items())})"
+    gains = splits.selectExpr(
+        f"{column_at}[split.featureIndex] AS feature",
+        "gain * rawCount * if(tree = 0, 1, weight * (1 - weight)) AS gain",
+    )
+    features = spark.range(1, numPartitions=1).selectExpr(f"explode(array({', '.join(map(repr, widths))})) AS feature")
+    totals = summarise(
+        features.unionByName(gains, allowMissingColumns=True), ["feature"], split_count="count(gain)", gain="sum(gain)"
+    )
+    return derive(
+        totals,
+        gain_share="coalesce(try_divide(gain, sum(gain) OVER ()), 0)",
+        ranking="rank() OVER (ORDER BY split_count DESC)",
+    ).drop("gain")

@@ -1,0 +1,47 @@
+"""Demand for a listing that has no reviews, host record or bookings yet."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+
+from nightyield.functions.numbers import signed_log
+from nightyield.models.demand import DemandModel, TrainingSet
+from nightyield.models.encoding import FeatureEncoder
+from nightyield.operators.relational import derive, first_per_key
+from nightyield.schemas import FEES, names
+
+# All that a new host can enter.
+_CATEGORIES = names("property_type room_type bed_type neighbourhood")
+_AMOUNTS = (*names("accommodates bathrooms bedrooms beds square_feet guests_included txn_price"), *FEES)
+
+# Demand follows the price relative to what such a home usually costs, which is a difference of logarithms.
+_NUMBERS = {
+    **{f"log_{name}": f"coalesce({signed_log(name)}, 0)" for name in _AMOUNTS},
+    **{f"no_{name}": f"int({name} IS NULL)" for name in _AMOUNTS},
+}
+_SEASON = {"season": "string(month)"}
+
+
+@dataclass(frozen=True)
+class NewListingModel:
+    """A ridge regression on what a host enters when creating a listing."""
+
+    model: DemandModel
+
+    @classmethod
+    def fit(cls, rows: DataFrame, penalty: float = 0.1) -> "NewListingModel":
+        """Fit on model rows. Listings of any age can teach it, since it sees only what a new one has too."""
+        entered = derive(rows, **_NUMBERS, **_SEASON)
+        encoder = FeatureEncoder.fit(entered, list(_NUMBERS), [*_CATEGORIES, *_SEASON])
+        return cls(TrainingSet.prepare(entered, encoder).fit(LinearRegression(regParam=penalty)))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``pred``, which is never negative."""
+        scored = self.model.predict(derive(rows, **_NUMBERS, **_SEASON))
+        return derive(scored, pred="greatest(pred, 0)").drop(*_NUMBERS, *_SEASON)
+
+
+def first_months(rows: DataFrame) -> DataFrame:
+    """The row of each listing's first month."""
+    return first_per_key(rows, ["id"], "year_month")

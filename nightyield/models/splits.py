@@ -1,0 +1,43 @@
+"""Hold-out sets by time, so that a model is always judged on months after those it has seen."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Split:
+    """Model rows marked ``train``, ``val`` or ``test`` in the column ``split``."""
+
+    rows: DataFrame
+
+    @property
+    def train(self) -> DataFrame:
+        """The months before the first held-out one."""
+        return self.rows.where("split = 'train'")
+
+    @property
+    def validation(self) -> DataFrame:
+        """The validation month; empty if there is none."""
+        return self.rows.where("split = 'val'")
+
+    @property
+    def test(self) -> DataFrame:
+        """The test month."""
+        return self.rows.where("split = 'test'")
+
+
+def split_by_month(rows: DataFrame, test_month: str, validation_month: str | None = None) -> Split:
+    """Hold out one test month and optionally one validation month. Months between or after them are dropped."""
+    if validation_month is not None and validation_month >= test_month:
+        raise ValueError(f"The validation month {validation_month} must precede the test month {test_month}")
+    month = F.col("year_month")
+    last_month = rows.agg(F.max(month)).first()[0]
+    if last_month is None or last_month < test_month:
+        raise ValueError(f"The data ends before the test month {test_month}")
+
+    split = F.when(month < (validation_month or test_month), "train").when(month == test_month, "test")
+    if validation_month is not None:
+        split = split.when(month == validation_month, "val")
+    return Split(rows.withColumn("split", split).where("split IS NOT NULL"))

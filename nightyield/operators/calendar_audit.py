@@ -1,0 +1,84 @@
+"""What the calendar files cover, what trimming discards, and what their overlap says about late bookings."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightyield.operators.calendar import with_month
+from nightyield.operators.cleansing import type_calendar
+from nightyield.operators.relational import derive, lookup, summarise
+from nightyield.operators.snapshots import file_dates, governing_files, number_files
+
+# 2^14 buckets per sketch give a standard error below one percent.
+_SKETCH_BITS = 14
+
+
+def audit_files(raw: DataFrame) -> DataFrame:
+    """Per calendar file, the nights it governs and what becomes of each of its rows."""
+    files = file_dates(raw, "date")
+    ends = F.broadcast(governing_files(files).select("source_file", "keep_before"))
+    bounds = derive(files.join(ends, "source_file", "left"), keep_before="coalesce(keep_before, scraped_date)")
+    nights = type_calendar(raw, "source_file").join(lookup(bounds), "source_file")
+
+    # A month's kept days fit in one bit mask, so distinct nights are counted without shuffling a row for each.
+    file = ["source_file", "scraped_date", "keep_before"]
+    months = summarise(
+        derive(nights, month="trunc(date, 'month')"),
+        [*file, "id", "month"],
+        row_count="count(*)",
+        undated_rows="count_if(date IS NULL)",
+        overlap_rows="count_if(date >= keep_before)",
+        kept_nights="bit_count(bit_or(if(date < keep_before, shiftleft(1L, day(date)), 0L)))",
+    )
+    totals = summarise(
+        months,
+        file,
+        row_count="sum(row_count)",
+        listings="count(DISTINCT id)",
+        undated_rows="sum(undated_rows)",
+        overlap_rows="sum(overlap_rows)",
+        kept_nights="sum(kept_nights)",
+    )
+    return derive(totals, duplicate_rows="row_count - undated_rows - overlap_rows - kept_nights")
+
+
+def late_booking_pickup(raw: DataFrame) -> DataFrame:
+    """How many nights changed hands between each file and the one before it, by weeks of lead time."""
+    files = lookup(number_files(file_dates(raw, "date")))
+    nights = type_calendar(raw, "source_file").join(files, "source_file")
+
+    # A file is the later half of its own pair and the earlier half of the next, so one aggregate compares them.
+    halves = nights.selectExpr("id", "date", "booked", "file_number", "explode(array(0, 1)) AS is_earlier")
+    compared = summarise(
+        derive(halves, file_number="file_number + is_earlier"),
+        ["file_number", "id", "date"],
+        earlier="max(booked) FILTER (WHERE is_earlier = 1)",
+        later="max(booked) FILTER (WHERE is_earlier = 0)",
+    ).where("date + earlier + later IS NOT NULL")
+
+    weeks = summarise(
+        derive(compared.join(files, "file_number"), lead_week="int(datediff(date, scraped_date) div 7)"),
+        ["source_file", "lead_week"],
+        nights="count(*)",
+        free_before="count_if(earlier = 0)",
+        picked_up="count_if(earlier < later)",
+        released="count_if(earlier > later)",
+    )
+    return derive(weeks, pickup_rate="try_divide(picked_up, free_before)")
+
+
+def estimate_coverage(raw: DataFrame) -> DataFrame:
+    """Estimated distinct listings and listing-nights per month and for ``all``, from one pass of sketches."""
+    months = summarise(
+        with_month(type_calendar(raw)),
+        ["year_month"],
+        row_count="count(*)",
+        listings=f"hll_sketch_agg(id, {_SKETCH_BITS})",
+        listing_nights=f"hll_sketch_agg(xxhash64(id, date), {_SKETCH_BITS})",
+    ).where("year_month IS NOT NULL")
+    return summarise(
+        derive(months, period="explode(array(year_month, 'all'))"),
+        ["period"],
+        row_count="sum(row_count)",
+        listings="hll_sketch_estimate(hll_union_agg(listings))",
+        listing_nights="hll_sketch_estimate(hll_union_agg(listing_nights))",
+    )

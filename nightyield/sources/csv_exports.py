@@ -1,0 +1,36 @@
+"""Headed CSV exports that give back exactly what was written, except that empty text comes back as null."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from nightyield.operators.validation import require_columns
+from nightyield.sources.commits import CommitLog
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_export(rows: DataFrame, path: str) -> str:
+    """Replace the export at ``path`` by ``rows``, with upper-case headings. Returns the folder of its files."""
+    log = CommitLog(rows.sparkSession, path)
+    previous, folder = log.latest(), log.new_folder()
+    headings = [name.upper() for name in rows.columns]
+    rows.toDF(*headings).write.options(**_DIALECT, quoteAll=True).csv(log.path(folder))
+    log.commit(previous, folder=folder, headings=headings)
+    return log.path(folder)
+
+
+def read_export(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """The named columns of the export at ``path``, with the given types."""
+    log = CommitLog(spark, path)
+    commit = log.require_latest()
+    reader = spark.read.schema(", ".join(f"{heading} string" for heading in commit["headings"]))
+    texts = reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(log.path(commit["folder"]))
+    require_columns(texts, columns, f"the export at {path}")
+    return texts.selectExpr(*(f"cast(nullif({name.upper()}, '') AS {kind}) AS {name}" for name, kind in columns.items()))

@@ -1,0 +1,32 @@
+"""Keep the lag features current as monthly history rows arrive."""
+
+from pyspark.sql import DataFrame
+
+from nightyield.operators.features import with_trends
+from nightyield.operators.history import LATEST_VISIT
+from nightyield.operators.relational import derive, first_per_key, lookup, no_rows
+from nightyield.operators.validation import conform
+from nightyield.schemas import BOOKED_TRENDS, KEYS, PRICE_TRENDS
+from nightyield.sources.tables import KeyedTable
+from nightyield.streaming.live import LiveTable
+
+_VISIT = {"id": "bigint", "year_month": "string", "scraped_date": "date", "txn_price": "double", "booked": "bigint"}
+
+
+def maintain_lag_features(history: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+    """Keep each listing-month's price and booking lags current.
+
+    A late month or a later visit changes the lags after it. So a batch redoes the listings it names, from their
+    stored months, and writes only the rows that come out differently.
+    """
+    spark = history.sparkSession
+    table = KeyedTable(spark, f"{folder}/lag_features", KEYS, dict(with_trends(no_rows(spark, _VISIT)).dtypes))
+    trends = f"struct({', '.join(PRICE_TRENDS + BOOKED_TRENDS)})"
+
+    def apply(visits: DataFrame, batch: int) -> None:
+        stored = derive(table.read(matching=lookup(visits.select("id").distinct())), _stored=trends)
+        known = stored.select(*_VISIT, "_stored").unionByName(visits, allowMissingColumns=True)
+        latest = first_per_key(known, KEYS, f"{LATEST_VISIT}, _stored IS NULL")
+        table.upsert(with_trends(latest).where(f"_stored IS DISTINCT FROM {trends}"), batch)
+
+    return LiveTable.start(conform(history, _VISIT, "the history"), table, apply, folder, every)
