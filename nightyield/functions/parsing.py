@@ -1,16 +1,22 @@
 """Strict readers for scraped text. A cell that doesn't fit becomes null and never stops a job."""
 
-_ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DAY_FIRST_TIME = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A double holds 308 digits before the point; more would be read as infinity.
 _DECIMAL = r"^ *(-?[0-9]{1,308}(?:\.[0-9]+)?) *\z"
+_PLAIN_DOLLARS = r"^\$[0-9]{1,15}\.[0-9]+\z"
 _WHOLE_NUMBER = r"^ *(-?[0-9]+)(?:\.0+)? *\z"
 _TIME_AGO = r"^(a|[0-9]{1,4}) (day|week|month)s? ago\z"
 
 
 def iso_date(text: str) -> str:
-    """A real day written exactly ``yyyy-MM-dd``."""
-    return f"CASE WHEN {text} RLIKE r'{_ISO_DAY}' THEN try_cast({text} AS date) END"
+    """A real day written exactly ``yyyy-MM-dd``.
+
+    A cast alone also takes ``2020-1-5`` and ``2020-01-05T``. Pinning the length, the dashes and the last digit
+    rules those out at half the cost of a regular expression.
+    """
+    dashes = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
+    shaped = f"octet_length({text}) = 10 AND {dashes} AND substr({text}, 10) BETWEEN '0' AND '9' AND {text} >= '0001'"
+    return f"CASE WHEN {shaped} THEN try_cast({text} AS date) END"
 
 
 def day_first_time(text: str) -> str:
@@ -30,8 +36,9 @@ def whole_number(text: str, kind: str = "bigint") -> str:
 
 
 def money(text: str) -> str:
-    """``$1,250.00`` as 1250.0."""
-    return decimal(f"replace(replace({text}, '$'), ',')")
+    """``$1,250.00`` as 1250.0. The commonest form, such as ``$95.00``, takes a shortcut."""
+    any_form = decimal(f"replace(replace({text}, '$'), ',')")
+    return f"if({text} RLIKE r'{_PLAIN_DOLLARS}', try_cast(substr({text}, 2) AS double), {any_form})"
 
 
 def percentage(text: str) -> str:

@@ -13,7 +13,7 @@ from nightyield.models.encoding import FeatureEncoder
 from nightyield.models.least_squares import fit_groups
 from nightyield.operators.relational import derive, lookup, summarise
 from nightyield.schemas import BOOKED_TRENDS, LABEL, NUMERIC_FEATURES
-from nightyield.session import concurrently, stage
+from nightyield.session import stage, together
 from nightyield.sources.commits import CommitLog
 
 _ROWS_PER_SHARD = 100_000
@@ -73,8 +73,11 @@ class LocalModels:
     def fit(cls, rows: DataFrame, boosting: Boosting, min_rows: int = 500, penalty: float = 20.0) -> "LocalModels":
         """Fit every neighbourhood that has ``min_rows`` on just its own rows, all in one job, and the fallback."""
         training = TrainingSet.prepare(rows)
-        fits = [lambda: stage(_fit_ridges(rows, training.encoder, min_rows, penalty)), lambda: training.boost(boosting)]
-        local, fallback = concurrently(rows.sparkSession, lambda fit: fit(), fits)
+        local, fallback = together(
+            rows.sparkSession,
+            lambda: stage(_fit_ridges(rows, training.encoder, min_rows, penalty)),
+            lambda: training.boost(boosting),
+        )
         return cls(local, fallback, training.row_count)
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import double
-from nightyield.operators.calendar import roll_up, with_month
+from nightyield.operators.calendar import monthly_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
 from nightyield.operators.relational import derive, first_per_key
 from nightyield.schemas import KEYS
@@ -47,8 +47,7 @@ _TERMS = (
 
 def with_track_record(nights: DataFrame) -> DataFrame:
     """Give each night its listing's occupancy and price level in earlier months, never in its own or a later one."""
-    nights = with_month(nights)
-    record = derive(roll_up(nights, "year_month"), **_TRACK_RECORD).select(*KEYS, *_TRACK_RECORD)
+    record = derive(monthly_totals(nights), **_TRACK_RECORD).select(*KEYS, *_TRACK_RECORD)
     return nights.join(record, list(KEYS))
 
 

@@ -1,39 +1,46 @@
 """From overlapping calendar snapshots to one row per listing and night, week or month."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key, week_start
 from nightyield.functions.numbers import median_of_sorted
-from nightyield.operators.cleansing import type_calendar
+from nightyield.operators.cleansing import NIGHT_VALUES, require_calendar
 from nightyield.operators.relational import derive, summarise
-from nightyield.operators.snapshots import file_dates, governing_files
-from nightyield.operators.validation import require_columns
-from nightyield.schemas import RAW_CALENDAR
+from nightyield.operators.snapshots import Schedule, file_dates
 
+_PRICES = ("base_price", "txn_price")
 
-def merge_repeats(nights: DataFrame, *within: str) -> DataFrame:
-    """One row per listing and night (and ``within`` columns), with the greatest of each value fetched for it.
 
-    The aggregate is combined before the shuffle, so a listing fetched over and over costs no more than any other.
-    """
-    return summarise(
-        nights, ["id", "date", *within], booked="max(booked)", base_price="max(base_price)", txn_price="max(txn_price)"
-    )
+def schedule_of(raw: DataFrame) -> Schedule:
+    """Which file of a raw calendar governs which nights. Reads two of its columns."""
+    require_calendar(raw)
+    return Schedule.of(file_dates(raw, "date"))
+
 
+def governed_rows(raw: DataFrame, schedule: Schedule | None = None) -> DataFrame:
+    """The typed rows whose file governs their night. A night that was fetched several times still repeats.
 
-def governed_nights(nights: DataFrame, governing: DataFrame) -> DataFrame:
-    """The typed nights that their own file governs, once each. ``governing`` is from ``governing_files``."""
-    kept = nights.join(F.broadcast(governing), "source_file").where("date < keep_before")
-    return merge_repeats(kept, "scraped_date", "source_file").select(
-        "id", "date", "booked", "base_price", "txn_price", "scraped_date", "source_file"
+    Rows are matched to the governed days as text, so no date is parsed, and no price of a superseded row.
+    """
+    days = (schedule or schedule_of(raw)).days(raw.sparkSession)
+    written = days.selectExpr("source_file", "string(date) AS date", "date AS night", "year_month AS night_month")
+    return raw.join(written, ["source_file", "date"]).selectExpr(
+        "listing_id AS id", "night AS date", "night_month AS year_month", *NIGHT_VALUES, "source_file"
     )
 
 
 def trim_snapshots(raw: DataFrame) -> DataFrame:
-    """One row per listing and night, taken from the newest snapshot that precedes the night."""
-    require_columns(raw, [*RAW_CALENDAR, "source_file"], "calendar snapshots")
-    return governed_nights(type_calendar(raw, "source_file"), governing_files(file_dates(raw, "date")))
+    """One row per listing and night, taken from the newest snapshot that precedes the night.
+
+    Where that snapshot has the night several times, each value is the greatest fetched. Those are combined before
+    the shuffle, so a listing that is fetched over and over costs no more than any other.
+    """
+    schedule = schedule_of(raw)
+    greatest = {name: f"max({name})" for name in ("booked", *_PRICES)}
+    nights = summarise(governed_rows(raw, schedule), ["id", "date"], **greatest)
+    return nights.join(schedule.days(raw.sparkSession), "date").select(
+        "id", "date", *greatest, "scraped_date", "source_file", "year_month"
+    )
 
 
 def with_month(nights: DataFrame) -> DataFrame:
@@ -41,27 +48,37 @@ def with_month(nights: DataFrame) -> DataFrame:
     return derive(nights, year_month=month_key("date"))
 
 
-def roll_up(nights: DataFrame, period: str) -> DataFrame:
-    """Nights seen, nights booked and exact median prices per listing and ``period`` column.
-
-    ``nights`` holds each night once, so a group collects no more prices than its period has days.
-    """
-    collected = summarise(
-        nights,
-        ["id", period],
-        nights="count(*)",
-        booked="count_if(booked = 1)",
-        base_price="sort_array(collect_list(base_price))",
-        txn_price="sort_array(collect_list(txn_price))",
-    )
-    return derive(collected, base_price=median_of_sorted("base_price"), txn_price=median_of_sorted("txn_price"))
+def monthly_totals(nights: DataFrame) -> DataFrame:
+    """Nights seen, nights booked and median prices per listing and month. Nights may repeat."""
+    return _roll_up(derive(nights, day="day(date) - 1"), "year_month", length=31)
 
 
 def monthly_calendar(nights: DataFrame) -> DataFrame:
-    """Median prices and nights booked per listing and month."""
-    return roll_up(with_month(nights), "year_month").select("id", "year_month", "base_price", "txn_price", "booked")
+    """Median prices and nights booked per listing and month. Nights may repeat."""
+    return monthly_totals(nights).select("id", "year_month", *_PRICES, "booked")
 
 
 def weekly_calendar(nights: DataFrame) -> DataFrame:
-    """Nights seen, nights booked and median prices per listing and week, from Monday."""
-    return roll_up(derive(nights, week_start=week_start("date")), "week_start")
+    """Nights seen, nights booked and median prices per listing and week, from Monday. Nights may repeat."""
+    return _roll_up(derive(nights, week_start=week_start("date"), day="weekday(date)"), "week_start", length=7)
+
+
+def _roll_up(nights: DataFrame, period: str, length: int) -> DataFrame:
+    """One aggregate that both merges repeated nights and takes exact medians.
+
+    Its state has a bit and a price slot for each ``day`` of the period. That is a fixed size whatever the skew,
+    and it is filled before the shuffle, which so carries a row per period rather than per night.
+    """
+
+    def nightly(price: str) -> str:
+        slots = ", ".join(f"max({price}) FILTER (WHERE day = {day})" for day in range(length))
+        return f"sort_array(array_compact(array({slots})))"
+
+    periods = summarise(
+        nights,
+        ["id", period],
+        nights="bigint(bit_count(bit_or(shiftleft(1, day))))",
+        booked="bigint(bit_count(bit_or(shiftleft(coalesce(booked, 0), day))))",
+        **{price: nightly(price) for price in _PRICES},
+    )
+    return derive(periods, **{price: median_of_sorted(price) for price in _PRICES})

@@ -1,12 +1,11 @@
 """What the calendar files cover, what trimming discards, and what their overlap says about late bookings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from nightyield.operators.calendar import with_month
+from nightyield.operators.calendar import schedule_of, with_month
 from nightyield.operators.cleansing import type_calendar
 from nightyield.operators.relational import derive, lookup, summarise
-from nightyield.operators.snapshots import file_dates, governing_files, number_files
+from nightyield.operators.snapshots import file_dates, number_files
 
 # 2^14 buckets per sketch give a standard error below one percent.
 _SKETCH_BITS = 14
@@ -14,29 +13,30 @@ _SKETCH_BITS = 14
 
 def audit_files(raw: DataFrame) -> DataFrame:
     """Per calendar file, the nights it governs and what becomes of each of its rows."""
-    files = file_dates(raw, "date")
-    ends = F.broadcast(governing_files(files).select("source_file", "keep_before"))
-    bounds = derive(files.join(ends, "source_file", "left"), keep_before="coalesce(keep_before, scraped_date)")
-    nights = type_calendar(raw, "source_file").join(lookup(bounds), "source_file")
+    spans = schedule_of(raw).table(raw.sparkSession)
+    nights = derive(type_calendar(raw).join(spans, "source_file", "left"), kept="(date < keep_before) IS TRUE")
 
-    # A month's kept days fit in one bit mask, so distinct nights are counted without shuffling a row for each.
-    file = ["source_file", "scraped_date", "keep_before"]
-    months = summarise(
-        derive(nights, month="trunc(date, 'month')"),
-        [*file, "id", "month"],
+    # Sixty-four days fit in one bit mask, so distinct nights are counted without shuffling a row for each.
+    stretches = summarise(
+        derive(nights, stretch="shiftright(unix_date(date), 6)"),
+        ["source_file", "id", "stretch"],
+        first_night="min(date)",
+        keep_before="max(keep_before)",
         row_count="count(*)",
         undated_rows="count_if(date IS NULL)",
-        overlap_rows="count_if(date >= keep_before)",
-        kept_nights="bit_count(bit_or(if(date < keep_before, shiftleft(1L, day(date)), 0L)))",
+        overlap_rows="count_if(date IS NOT NULL AND NOT kept)",
+        kept_nights="bit_count(bit_or(shiftleft(bigint(kept), unix_date(date) & 63)))",
     )
     totals = summarise(
-        months,
-        file,
+        stretches,
+        ["source_file"],
+        scraped_date="min(first_night)",
+        keep_before="coalesce(max(keep_before), min(first_night))",
         row_count="sum(row_count)",
         listings="count(DISTINCT id)",
         undated_rows="sum(undated_rows)",
         overlap_rows="sum(overlap_rows)",
-        kept_nights="sum(kept_nights)",
+        kept_nights="coalesce(sum(kept_nights), 0)",
     )
     return derive(totals, duplicate_rows="row_count - undated_rows - overlap_rows - kept_nights")
 
@@ -44,7 +44,7 @@ def audit_files(raw: DataFrame) -> DataFrame:
 def late_booking_pickup(raw: DataFrame) -> DataFrame:
     """How many nights changed hands between each file and the one before it, by weeks of lead time."""
     files = lookup(number_files(file_dates(raw, "date")))
-    nights = type_calendar(raw, "source_file").join(files, "source_file")
+    nights = type_calendar(raw).join(files, "source_file")
 
     # A file is the later half of its own pair and the earlier half of the next, so one aggregate compares them.
     halves = nights.selectExpr("id", "date", "booked", "file_number", "explode(array(0, 1)) AS is_earlier")

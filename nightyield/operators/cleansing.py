@@ -6,7 +6,7 @@ from nightyield.functions.dates import month_key
 from nightyield.functions.numbers import finite
 from nightyield.functions.parsing import booked_flag, flag, iso_date, money, percentage
 from nightyield.operators.relational import derive
-from nightyield.operators.snapshots import stamp_scraped_date
+from nightyield.operators.snapshots import file_dates, stamp_rows
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import FEES, RAW_CALENDAR, RAW_LISTING, names
 
@@ -41,36 +41,46 @@ _LISTING_RULES = {
     **{name: money(name) for name in FEES},
 }
 
+# The typed values of a raw calendar row.
+NIGHT_VALUES = (
+    f"{booked_flag('available')} AS booked",
+    f"{money('price')} AS base_price",
+    f"{money('adjusted_price')} AS txn_price",
+)
+
+
+def require_calendar(raw: DataFrame) -> None:
+    """Raise unless ``raw`` has the columns of calendar snapshots."""
+    require_columns(raw, [*RAW_CALENDAR, "source_file"], "calendar snapshots")
+
+
+def require_listings(raw: DataFrame) -> None:
+    """Raise unless ``raw`` has the columns of listing snapshots."""
+    require_columns(raw, [*RAW_LISTING, "source_file"], "listing snapshots")
+
 
 def type_listings(raw: DataFrame, *carried: str) -> DataFrame:
     """The kept listing columns, typed and renamed, and the ``carried`` ones. Row by row, so streams work too."""
-    require_columns(raw, [*RAW_LISTING, *carried], "listing snapshots")
+    require_listings(raw)
     typed = (f"{_LISTING_RULES.get(name, name)} AS {LISTING_RENAMES.get(name, name)}" for name in RAW_LISTING)
-    return raw.selectExpr(*typed, *carried)
+    return raw.selectExpr(*typed, *carried, "source_file")
 
 
 def type_calendar(raw: DataFrame, *carried: str) -> DataFrame:
     """Typed nights, with the ``carried`` columns. Row by row, so streams work too."""
-    require_columns(raw, [*RAW_CALENDAR, *carried], "calendar snapshots")
-    return raw.selectExpr(
-        "listing_id AS id",
-        f"{iso_date('date')} AS date",
-        "available",
-        f"{booked_flag('available')} AS booked",
-        f"{money('price')} AS base_price",
-        f"{money('adjusted_price')} AS txn_price",
-        *carried,
-    )
+    require_calendar(raw)
+    night = f"{iso_date('date')} AS date"
+    return raw.selectExpr("listing_id AS id", night, "available", *NIGHT_VALUES, *carried, "source_file")
 
 
 def cleanse_listings(raw: DataFrame) -> DataFrame:
     """Typed listing rows, each with the date and month of its file rather than of its own visit."""
-    require_columns(raw, [*RAW_LISTING, "source_file"], "listing snapshots")
-    typed = type_listings(stamp_scraped_date(raw, "last_scraped"), "scraped_date", "source_file")
-    return derive(typed.drop("last_scraped"), year_month=month_key("scraped_date"))
+    require_listings(raw)
+    files = derive(file_dates(raw, "last_scraped"), year_month=month_key("scraped_date"))
+    return type_listings(stamp_rows(raw, files), "scraped_date", "year_month").drop("last_scraped")
 
 
 def cleanse_calendar(raw: DataFrame) -> DataFrame:
     """Typed calendar rows, each with the date of its file."""
-    require_columns(raw, [*RAW_CALENDAR, "source_file"], "calendar snapshots")
-    return type_calendar(stamp_scraped_date(raw, "date"), "scraped_date", "source_file")
+    require_calendar(raw)
+    return type_calendar(stamp_rows(raw, file_dates(raw, "date")), "scraped_date")

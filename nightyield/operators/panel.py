@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from nightyield.operators.calendar import monthly_calendar, trim_snapshots, with_month
+from nightyield.operators.calendar import governed_rows, monthly_calendar, trim_snapshots
 from nightyield.operators.cleansing import cleanse_listings
 from nightyield.operators.relational import first_per_key, summarise
 from nightyield.schemas import KEYS
+from nightyield.session import together
 
 
 def monthly_listings(listings: DataFrame) -> DataFrame:
@@ -15,22 +16,31 @@ def monthly_listings(listings: DataFrame) -> DataFrame:
 
 
 def join_panel(months: DataFrame, listings: DataFrame) -> DataFrame:
-    """Join the monthly calendar to that month's cleansed listing; months that lack either are dropped.
+    """Join the monthly calendar to ``monthly_listings``; months that lack either are dropped.
 
     Both sides were last grouped by listing and month, so the join adds no shuffle.
     """
-    return months.join(monthly_listings(listings), list(KEYS))
+    return months.join(listings, list(KEYS))
 
 
 def build_panel(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """The panel, straight from raw snapshots."""
-    return join_panel(monthly_calendar(trim_snapshots(raw_calendar)), cleanse_listings(raw_listings))
+    months, listings = together(
+        raw_calendar.sparkSession,
+        lambda: monthly_calendar(governed_rows(raw_calendar)),
+        lambda: monthly_listings(cleanse_listings(raw_listings)),
+    )
+    return join_panel(months, listings)
 
 
 def nightly_panel(raw_calendar: DataFrame, raw_listings: DataFrame, how: str = "inner") -> DataFrame:
     """Each governed night beside that month's listing. ``how="left"`` keeps the nights that have none."""
-    listings = monthly_listings(cleanse_listings(raw_listings)).drop("scraped_date")
-    return with_month(trim_snapshots(raw_calendar)).join(listings, list(KEYS), how)
+    nights, listings = together(
+        raw_calendar.sparkSession,
+        lambda: trim_snapshots(raw_calendar),
+        lambda: monthly_listings(cleanse_listings(raw_listings)),
+    )
+    return nights.join(listings.drop("scraped_date"), list(KEYS), how)
 
 
 def panel_coverage(months: DataFrame, listings: DataFrame) -> DataFrame:

@@ -1,7 +1,15 @@
 """Dates of the snapshot files, and which calendar file speaks for which nights."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nightyield.functions.dates import month_key
 from nightyield.functions.parsing import iso_date
 from nightyield.operators.relational import derive, lookup, summarise, with_preceding
 
@@ -11,35 +19,83 @@ def file_dates(raw: DataFrame, date_column: str) -> DataFrame:
     return summarise(raw, ["source_file"], scraped_date=f"min({iso_date(date_column)})")
 
 
-def stamp_scraped_date(raw: DataFrame, date_column: str) -> DataFrame:
-    """Give every row the ``scraped_date`` of its file."""
-    return raw.join(lookup(file_dates(raw, date_column)), "source_file", "left")
+def stamp_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """Give every row the columns that ``files`` has for its ``source_file``, in place of any it had."""
+    stamps = [name for name in files.columns if name != "source_file"]
+    return raw.drop(*stamps).join(lookup(files), "source_file", "left")
 
 
-def governing_files(files: DataFrame) -> DataFrame:
-    """The calendar files that count, each for the nights from ``scraped_date`` until before ``keep_before``.
+class Span(NamedTuple):
+    """A file and the nights it is used for: from ``start`` until the day before ``keep_before``."""
 
-    A file governs until the next snapshot, the last one for a month. Of several files with one date only the
-    last by name counts. The result thus has at most one row per calendar day however many files there are,
-    which is what makes it safe to sort in one task and to broadcast.
-    """
-    last_of_day = summarise(files.where("scraped_date IS NOT NULL"), ["scraped_date"], source_file="max(source_file)")
-    next_snapshot = "lead(scraped_date) OVER (ORDER BY scraped_date)"
-    return derive(last_of_day, keep_before=f"coalesce({next_snapshot}, add_months(scraped_date, 1))")
+    source_file: str
+    start: date
+    keep_before: date
+
+
+_SPANS = pa.schema({"source_file": pa.string(), "start": pa.date32(), "keep_before": pa.date32()})
 
 
-def governed_days(files_before: DataFrame, files_after: DataFrame) -> DataFrame:
-    """Compare who governs each day under two sets of dated files.
+@dataclass(frozen=True)
+class Schedule:
+    """Which calendar file governs which nights.
 
-    One row per ``source_file`` and ``date`` that is governed under either, so at most two per calendar day.
-    ``governs`` says whether it still is afterwards and ``changed`` whether the two sets disagree.
+    Only one file counts per date, so a schedule has at most one span and one row of ``days`` per calendar day,
+    however many files and rows there are. That bound is why it may be gathered and broadcast.
     """
-    day = "explode(sequence(scraped_date, date_sub(keep_before, 1))) AS date"
-    before = governing_files(files_before).selectExpr("source_file", day, "false AS afterwards")
-    after = governing_files(files_after).selectExpr("source_file", day, "true AS afterwards")
-    return summarise(
-        before.unionByName(after), ["source_file", "date"], governs="bool_or(afterwards)", changed="count(*) = 1"
-    )
+
+    spans: Sequence[Span]
+
+    @classmethod
+    def of(cls, files: DataFrame) -> "Schedule":
+        """From ``file_dates``. A file governs until the next snapshot, the last one for a month.
+
+        Of several files with one date, only the last by name counts.
+        """
+        dated = files.where("scraped_date IS NOT NULL")
+        last_of_day = summarise(dated, ["scraped_date"], file="max(source_file)", month_on="add_months(scraped_date, 1)")
+        snapshots = sorted(last_of_day.collect())
+        ends = [following.scraped_date for following in snapshots[1:]] + [last.month_on for last in snapshots[-1:]]
+        return cls([Span(snapshot.file, snapshot.scraped_date, end) for snapshot, end in zip(snapshots, ends)])
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The spans, ready to be joined."""
+        return F.broadcast(spark.createDataFrame(pa.Table.from_pylist([span._asdict() for span in self.spans], _SPANS)))
+
+    def days(self, spark: SparkSession) -> DataFrame:
+        """Each ``date`` with its ``year_month``, its ``source_file`` and that file's ``scraped_date``."""
+        days = self.table(spark).selectExpr(
+            "explode(sequence(start, date_sub(keep_before, 1))) AS date", "start AS scraped_date", "source_file"
+        )
+        return F.broadcast(derive(days, year_month=month_key("date")))
+
+    def keep(self, nights: DataFrame) -> DataFrame:
+        """The typed nights that lie in a span of their ``source_file``."""
+        spans = self.table(nights.sparkSession).withColumnRenamed("source_file", "span_file")
+        return nights.join(spans, F.expr("source_file = span_file AND date >= start AND date < keep_before"), "left_semi")
+
+    def months(self) -> set[str]:
+        """The months that any span reaches into."""
+        return {
+            (span.start + timedelta(offset)).isoformat()[:7]
+            for span in self.spans
+            for offset in range((span.keep_before - span.start).days)
+        }
+
+    def changes(self, other: "Schedule") -> "Schedule":
+        """The nights that a file governs in just one of the two schedules."""
+        bounds: dict[str, list[date]] = {}
+        for span in (*self.spans, *other.spans):
+            bounds.setdefault(span.source_file, []).extend([span.start, span.keep_before])
+        # Whether or not two spans overlap, they differ from their first bound to the second and the third to the last.
+        pieces = (
+            Span(file, start, end) for file, days in bounds.items() for start, end in _pairs(sorted(days))
+        )
+        return Schedule([piece for piece in pieces if piece.start < piece.keep_before])
+
+
+def _pairs(days: Sequence[date]) -> list[tuple[date, date]]:
+    return list(zip(days[::2], days[1::2]))
 
 
 def number_files(files: DataFrame) -> DataFrame:

@@ -20,17 +20,17 @@ def cleanse_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing and night, from the newest snapshot that precedes the night."""
-    return calendar.trim_snapshots(read_dataset(spark, data_dir, "calendar_snapshots"))
+    return calendar.trim_snapshots(read_dataset(spark, data_dir, "calendar_snapshots")).drop("year_month")
 
 
 def monthly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights booked and median prices per listing and month."""
-    return calendar.monthly_calendar(trim_snapshots(spark, data_dir))
+    return calendar.monthly_calendar(calendar.governed_rows(read_dataset(spark, data_dir, "calendar_snapshots")))
 
 
 def weekly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights booked and median prices per listing and week, for hosts who set weekly prices."""
-    return calendar.weekly_calendar(trim_snapshots(spark, data_dir))
+    return calendar.weekly_calendar(calendar.governed_rows(read_dataset(spark, data_dir, "calendar_snapshots")))
 
 
 def join_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many listings the panel keeps, loses on either side, or finds in several snapshots."""
     raw_calendar, raw_listings = setup.snapshots(spark, data_dir)
-    months = calendar.monthly_calendar(calendar.trim_snapshots(raw_calendar))
+    months = calendar.monthly_calendar(calendar.governed_rows(raw_calendar))
     return panel.panel_coverage(months, cleansing.cleanse_listings(raw_listings))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.plans import views
 from nightyield.plans.setup import deliver
-from nightyield.session import concurrently
+from nightyield.session import together
 from nightyield.sources.csv_files import CALENDAR_FILES, HISTORY_FILES, LISTING_FILES, FileKind, TableDelivery
 from nightyield.sources.datasets import read_dataset
 
@@ -31,6 +31,5 @@ def scan_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     delivery = TableDelivery(read_dataset(spark, data_dir, "snapshot_files"))
-    steps = [lambda: delivery.load(kind), lambda: deliver(delivery.refused(kind), f"refused-{kind.name}-files")]
-    rows, _ = concurrently(spark, lambda step: step(), steps)
+    rows, _ = together(spark, lambda: delivery.load(kind), lambda: deliver(delivery.refused(kind), "refused-files"))
     return rows

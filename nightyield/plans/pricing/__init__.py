@@ -112,7 +112,7 @@ def _requests_and_history(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 def _classifier_and_test_nights(spark: SparkSession, data_dir: str) -> tuple[BookingClassifier, DataFrame]:
     trimmed = trim_snapshots(read_dataset(spark, data_dir, "calendar_snapshots"))
-    nights = stage(with_track_record(trimmed.select("id", "date", "booked", "base_price", "txn_price")))
+    nights = with_track_record(stage(trimmed.drop("scraped_date", "source_file")))
     classifier = BookingClassifier.fit(nights.where(f"year_month < '{TEST_MONTH}'"))
     classifier.save(spark, setup.output_folder(spark, "booking-classifier"))
     return classifier, nights.where(f"year_month = '{TEST_MONTH}'")

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.operators.calendar import merge_repeats, monthly_calendar, with_month
+from nightyield.operators.calendar import monthly_calendar, with_month
 from nightyield.operators.cleansing import type_calendar, type_listings
 from nightyield.operators.relational import lookup, summarise, unseen
-from nightyield.operators.snapshots import governed_days
+from nightyield.operators.snapshots import Schedule
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import KEYS, RAW_CALENDAR
-from nightyield.session import checkpoint
+from nightyield.session import checkpoint, concurrently, together
 from nightyield.sources.csv_files import CALENDAR_FILES, TableDelivery
-from nightyield.sources.tables import KeyedTable, Table, in_months, months_of
+from nightyield.sources.tables import KeyedTable, Table, clustered_by_month, in_months, months_of
 from nightyield.streaming.live import LiveTable
 
 _RAW_ROWS = {"source_file": "string", **RAW_CALENDAR, "scraped_date": "date"}
@@ -51,34 +51,36 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
     nights = Table(spark, f"{folder}/nights", by_month=True)
     sightings = Table(spark, f"{folder}/file_dates")
     months = KeyedTable(spark, f"{folder}/monthly_calendar", KEYS, _MONTHS)
-    day = ["source_file", "date"]
 
-    def file_dates_until(batch: int) -> DataFrame:
-        return summarise(sightings.read().where(f"batch <= {batch}"), ["source_file"], scraped_date="min(date)")
+    def schedule_after(batch: int) -> Schedule:
+        seen = sightings.read().where(f"batch <= {batch}")
+        return Schedule.of(summarise(seen, ["source_file"], scraped_date="min(date)"))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        nights.append(arrived, batch)
         # A file governs its earliest nights, so a listing-month's first night tells whether any is governed.
-        first_nights = checkpoint(summarise(arrived, ["source_file", *KEYS], date="min(date)"))
+        first_nights, _ = together(
+            spark,
+            lambda: checkpoint(summarise(arrived, ["source_file", *KEYS], date="min(date)")),
+            lambda: nights.append(clustered_by_month(arrived), batch),
+        )
         sightings.append(summarise(first_nights, ["source_file"], date="min(date)", batch=f"{batch}L"), batch)
 
-        days = lookup(governed_days(file_dates_until(batch - 1), file_dates_until(batch)))
-        governed, handed_over = days.where("governs"), days.where("changed")
-        reassigned = in_months(nights.read(), months_of(with_month(handed_over))).join(handed_over, day, "left_semi")
-        extended = first_nights.join(governed, day, "left_semi")
-        touched = checkpoint(reassigned.select(*KEYS).union(extended.select(*KEYS)).distinct())
+        before, after = concurrently(spark, schedule_after, [batch - 1, batch])
+        handed_over = before.changes(after)
+        reassigned = handed_over.keep(in_months(nights.read(), handed_over.months()))
+        touched = checkpoint(reassigned.select(*KEYS).union(after.keep(first_nights).select(*KEYS)).distinct())
 
-        kept = in_months(nights.read(), months_of(touched)).join(governed, day, "left_semi")
-        recomputed = monthly_calendar(merge_repeats(kept.join(lookup(touched), list(KEYS), "left_semi")))
+        kept = after.keep(in_months(nights.read(), months_of(touched)))
+        recomputed = monthly_calendar(kept.join(lookup(touched), list(KEYS), "left_semi"))
         months.upsert(touched.join(recomputed, list(KEYS), "left"), batch, delete_where="booked IS NULL")
 
-    typed = with_month(type_calendar(raw_calendar, "source_file")).where("date IS NOT NULL").drop("available")
+    typed = with_month(type_calendar(raw_calendar)).where("date IS NOT NULL").drop("available")
     return LiveTable.start(typed, months, apply, folder, every)
 
 
 def maintain_listings(raw_listings: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep one cleansed row per listing, that of its latest visit, with the dates it was first and last seen."""
-    visits = type_listings(raw_listings, "source_file").where("last_scraped IS NOT NULL")
+    visits = type_listings(raw_listings).where("last_scraped IS NOT NULL")
     details = [name for name in visits.columns if name not in ("id", "last_scraped", "source_file")]
     visit = f"struct(last_scraped AS last_seen, source_file, {', '.join(details)})"
     current = summarise(visits, ["id"], first_seen="min(last_scraped)", latest=f"max({visit})")
