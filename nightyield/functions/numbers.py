@@ -41,6 +41,12 @@ def whole_number_text(number: str) -> str:
     return f"coalesce(string(try_cast(rint({number}) AS bigint)), format_string('%.0f', {number}))"
 
 
+def plain_decimal_text(number: str) -> str:
+    """The number with all its digits and never an exponent."""
+    every_digit = f"format_number({number}, '0.0' || repeat('#', 339))"
+    return f"if(contains(string({number}), 'E'), {every_digit}, string({number}))"
+
+
 def signed_log(number: str) -> str:
     """A logarithm that keeps the sign and is defined at zero."""
     return f"signum({number}) * log1p(abs({number}))"

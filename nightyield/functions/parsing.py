@@ -2,9 +2,9 @@
 
 _DAY_FIRST_TIME = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A double holds 308 digits before the point; more would be read as infinity.
-_DECIMAL = r"^ *(-?[0-9]{1,308}(?:\.[0-9]+)?) *\z"
+_DECIMAL = r"^ *-?[0-9]{1,308}(\.[0-9]+)? *\z"
 _PLAIN_DOLLARS = r"^\$[0-9]{1,15}\.[0-9]+\z"
-_WHOLE_NUMBER = r"^ *(-?[0-9]+)(?:\.0+)? *\z"
+_WHOLE_NUMBER = r"^ *-?[0-9]+(\.0+)? *\z"
 _TIME_AGO = r"^(a|[0-9]{1,4}) (day|week|month)s? ago\z"
 
 
@@ -27,12 +27,12 @@ def day_first_time(text: str) -> str:
 
 def decimal(text: str) -> str:
     """A plain decimal, ignoring outer spaces. Exponents, ``nan`` and ``inf`` don't count."""
-    return f"try_cast(regexp_extract({text}, r'{_DECIMAL}', 1) AS double)"
+    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS double) END"
 
 
 def whole_number(text: str, kind: str = "bigint") -> str:
     """A plain decimal with a whole value, such as ``3`` or ``3.0``, that fits the integer type ``kind``."""
-    return f"try_cast(regexp_extract({text}, r'{_WHOLE_NUMBER}', 1) AS {kind})"
+    return f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast(substring_index({text}, '.', 1) AS {kind}) END"
 
 
 def money(text: str) -> str:

@@ -2,6 +2,7 @@
 
 import importlib
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Protocol
 
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.models.encoding import FeatureEncoder
 from nightyield.operators.relational import derive
-from nightyield.schemas import KEYS, LABEL
-from nightyield.session import checkpoint
+from nightyield.schemas import CATEGORICAL_FEATURES, KEYS, LABEL, NUMERIC_FEATURES
+from nightyield.session import checkpoint, together
 from nightyield.sources.commits import CommitLog
 
 LOSSES = ("squared", "squared_log")
@@ -64,8 +65,11 @@ class DemandModel:
         return derive(scored, pred=self.nights("prediction")).drop("features", "prediction")
 
     def nights(self, output: str) -> str:
-        """SQL for the nights that an output of the regressor stands for."""
-        return f"expm1({output})" if self.log_label else output
+        """SQL for the nights that an output of the regressor stands for.
+
+        A sum of trees can dip below zero, and a handful of such rows would swamp a log error. So it ends at zero.
+        """
+        return f"greatest(0, {f'expm1({output})' if self.log_label else output})"
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``. A job that loads meanwhile gets the previous one, whole."""
@@ -100,16 +104,20 @@ class TrainingSet:
     row_count: int
 
     @classmethod
-    def prepare(cls, rows: DataFrame, encoder: FeatureEncoder | None = None) -> "TrainingSet":
-        """Encode ``rows``, learning the categories from them unless an ``encoder`` is given.
+    def prepare(
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str] = NUMERIC_FEATURES,
+        categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    ) -> "TrainingSet":
+        """Encode the named columns of ``rows``, learning the categories from them.
 
         The vectors are laid out by key, because MLlib samples by position and the same rows should give the same
         model in any order. They are checkpointed so that a lost executor costs a read, not the feature work.
         """
-        row_count = rows.count()
+        row_count, encoder = together(rows.sparkSession, rows.count, lambda: FeatureEncoder.fit(rows, numeric, categorical))
         if row_count == 0:
             raise ValueError("No rows to train on")
-        encoder = encoder or FeatureEncoder.fit(rows)
         most, fewest = (math.ceil(row_count / size) for size in _ROWS_PER_TASK)
         tasks = max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
         ordered = rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from nightyield.functions.numbers import signed_log
 from nightyield.models.demand import DemandModel, TrainingSet
-from nightyield.models.encoding import FeatureEncoder
 from nightyield.operators.relational import derive, first_per_key
 from nightyield.schemas import FEES, names
 
@@ -32,14 +31,12 @@ class NewListingModel:
     @classmethod
     def fit(cls, rows: DataFrame, penalty: float = 0.1) -> "NewListingModel":
         """Fit on model rows. Listings of any age can teach it, since it sees only what a new one has too."""
-        entered = derive(rows, **_NUMBERS, **_SEASON)
-        encoder = FeatureEncoder.fit(entered, list(_NUMBERS), [*_CATEGORIES, *_SEASON])
-        return cls(TrainingSet.prepare(entered, encoder).fit(LinearRegression(regParam=penalty)))
+        training = TrainingSet.prepare(derive(rows, **_NUMBERS, **_SEASON), list(_NUMBERS), [*_CATEGORIES, *_SEASON])
+        return cls(training.fit(LinearRegression(regParam=penalty)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, which is never negative."""
-        scored = self.model.predict(derive(rows, **_NUMBERS, **_SEASON))
-        return derive(scored, pred="greatest(pred, 0)").drop(*_NUMBERS, *_SEASON)
+        return self.model.predict(derive(rows, **_NUMBERS, **_SEASON)).drop(*_NUMBERS, *_SEASON)
 
 
 def first_months(rows: DataFrame) -> DataFrame:

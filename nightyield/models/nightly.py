@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightyield.functions.numbers import double
 from nightyield.operators.calendar import monthly_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
-from nightyield.operators.relational import derive, first_per_key
+from nightyield.operators.relational import derive, first_per_key, lookup
 from nightyield.schemas import KEYS
 from nightyield.sources.commits import CommitLog
 
@@ -48,7 +48,7 @@ _TERMS = (
 def with_track_record(nights: DataFrame) -> DataFrame:
     """Give each night its listing's occupancy and price level in earlier months, never in its own or a later one."""
     record = derive(monthly_totals(nights), **_TRACK_RECORD).select(*KEYS, *_TRACK_RECORD)
-    return nights.join(record, list(KEYS))
+    return nights.join(lookup(record), list(KEYS), "left")
 
 
 @dataclass(frozen=True)
@@ -87,11 +87,11 @@ class BookingClassifier:
 def best_nightly_prices(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
     """For each night with a positive price, the candidate with the highest expected revenue; the lowest on a tie.
 
-    The windows include the keys that ``nights`` is partitioned by, so the candidates are never shuffled.
+    Nights are partitioned before they are expanded, so the candidates are never shuffled.
     """
-    candidates = grid.expand(derive(nights.where("txn_price > 0"), asked="txn_price"), base="asked")
-    scored = classifier.predict(derive(candidates, txn_price="price"))
-    night = [*KEYS, "date"]
+    night = ["id", "date"]
+    priced = derive(nights.where("txn_price > 0"), asked="txn_price").repartition(*night)
+    scored = classifier.predict(derive(grid.expand(priced, base="asked"), txn_price="price"))
     rising_price = f"(PARTITION BY {', '.join(night)} ORDER BY price)"
     falling = derive(scored, probability=f"min(probability) OVER {rising_price}")
     valued = derive(

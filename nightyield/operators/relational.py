@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from nightyield.session import checkpoint
 
-# The most rows of a narrow table that are broadcast: some ten megabytes.
+# The largest table that ``lookup`` broadcasts.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 * 2**20
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -45,7 +46,7 @@ def lookup(rows: DataFrame) -> DataFrame:
     checkpointed, which gives the join two plain shuffles whose hot keys adaptive execution can split.
     """
     head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS:
+    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
         return checkpoint(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from nightyield.functions.numbers import finite
+from nightyield.functions.parsing import typed
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], description: str) -> None:
@@ -25,17 +26,21 @@ def require_rows(rows: DataFrame, description: str) -> None:
 def conform(
     rows: DataFrame, columns: Mapping[str, str], description: str, optional: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Project onto the declared names and types, with NaN and the infinities turned into null.
+    """Project onto the declared names and types. Text is parsed, and NaN and the infinities become null.
 
     ``optional`` columns are null where the input lacks them; any other missing column is an error.
     """
     require_columns(rows, columns, description)
-    present = {name.lower() for name in rows.columns}
-    projection = []
-    for name, kind in {**columns, **(optional or {})}.items():
-        value = f"try_cast({name if name in present else 'NULL'} AS {kind})"
-        projection.append(f"{finite(value) if kind == 'double' else value} AS {name}")
-    return rows.selectExpr(*projection)
+    given = {name.lower(): kind for name, kind in rows.dtypes}
+
+    def converted(name: str, kind: str) -> str:
+        if given.get(name) == "string" != kind:
+            return typed(name, kind)
+        value = f"try_cast({name if name in given else 'NULL'} AS {kind})"
+        return finite(value) if kind == "double" else value
+
+    wanted = {**columns, **(optional or {})}
+    return rows.selectExpr(*(f"{converted(name, kind)} AS {name}" for name, kind in wanted.items()))
 
 
 def profile(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.jobs import feature_store, monthly_cycle
-from nightyield.jobs.feature_store import FeatureStore
+from nightyield.jobs import monthly_cycle
+from nightyield.jobs.feature_store import ALL_TABLES, FeatureStore, all_features, side_by_side, table_rows
 from nightyield.operators.features import feature_table, nightly_price_features
 from nightyield.operators.panel import nightly_panel
 from nightyield.operators.relational import derive
@@ -75,12 +75,13 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the eight tables in the session's database, and read the months of the cycle back side by side."""
     database = Database.from_session(spark)
-    feature_store.publish(feature_store.all_features(setup.panel(spark, data_dir)), database)
+    features = all_features(setup.panel(spark, data_dir))
+    database.replace_all({name: table_rows(features, name) for name in ALL_TABLES})
 
     def read_back(name: str) -> DataFrame:
         return database.read(spark, name, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH)
 
-    return feature_store.side_by_side(concurrently(spark, read_back, feature_store.ALL_TABLES), "full")
+    return side_by_side(concurrently(spark, read_back, ALL_TABLES), "full")
 
 
 def export_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightyield.functions.numbers import plain_decimal_text
 from nightyield.operators.validation import require_columns
 from nightyield.sources.commits import CommitLog
 
@@ -21,7 +22,8 @@ def write_export(rows: DataFrame, path: str) -> str:
     log = CommitLog(rows.sparkSession, path)
     previous, folder = log.latest(), log.new_folder()
     headings = [name.upper() for name in rows.columns]
-    rows.toDF(*headings).write.options(**_DIALECT, quoteAll=True).csv(log.path(folder))
+    texts = rows.selectExpr(*(plain_decimal_text(name) if kind == "double" else name for name, kind in rows.dtypes))
+    texts.toDF(*headings).write.options(**_DIALECT, quoteAll=True).csv(log.path(folder))
     log.commit(previous, folder=folder, headings=headings)
     return log.path(folder)
 

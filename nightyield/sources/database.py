@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.session import runs_locally, work_folder
+from nightyield.session import concurrently, runs_locally, work_folder
 from nightyield.sources.tables import in_range
 
 SETTINGS_PREFIX = "spark.nightyield.jdbc."
@@ -54,6 +54,10 @@ class Database:
                 return
         raise RuntimeError(f"Table {table} does not hold the {expected} rows that were written to it")
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Create or replace several monthly tables at once."""
+        concurrently(SparkSession.active(), lambda name: self.replace(tables[name], name), tables)
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it if need be."""
         self._write(rows, table, "append")

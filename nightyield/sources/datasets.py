@@ -23,6 +23,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The Parquet table at ``path`` or, if it ends in ``.csv``, headed CSV files of one layout, as text."""
+    if path.endswith(".csv"):
+        return spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    return spark.read.parquet(path)
+
+
 def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder`` as a stream, with the declared schema of the input ``name``."""
     reader = spark.readStream.schema(ddl(STREAM_SCHEMAS[name]))
