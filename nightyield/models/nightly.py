@@ -22,8 +22,9 @@ def _earlier(months: str) -> str:
 _TRACK_RECORD = {
     "last_occupancy": f"sum(booked) {_earlier('1')} / sum(nights) {_earlier('1')}",
     "usual_occupancy": f"(sum(booked) {_earlier('UNBOUNDED')} + 1) / (sum(nights) {_earlier('UNBOUNDED')} + 2)",
-    "last_log_price": f"avg(ln(txn_price)) {_earlier('1')}",
-    "usual_log_price": f"avg(ln(txn_price)) {_earlier('UNBOUNDED')}",
+    # A listing without earlier prices is measured against this month's, so that it too responds to price.
+    "last_log_price": f"coalesce(avg(ln(txn_price)) {_earlier('1')}, ln(txn_price))",
+    "usual_log_price": f"coalesce(avg(ln(txn_price)) {_earlier('UNBOUNDED')}, ln(txn_price))",
 }
 
 
@@ -35,6 +36,7 @@ def _markup(usual: str) -> str:
 _TERMS = (
     _markup("usual_log_price"),
     _markup("last_log_price"),
+    "coalesce(ln(txn_price / 100), 0)",
     "int(ln(txn_price) IS NULL)",
     "coalesce(ln(usual_occupancy / (1 - usual_occupancy)), 0)",
     "coalesce(last_occupancy - usual_occupancy, 0)",
@@ -46,7 +48,7 @@ _TERMS = (
 
 
 def with_track_record(nights: DataFrame) -> DataFrame:
-    """Give each night its listing's occupancy and price level in earlier months, never in its own or a later one."""
+    """Give each night its listing's usual price, and its occupancy in earlier months only."""
     record = derive(monthly_totals(nights), **_TRACK_RECORD).select(*KEYS, *_TRACK_RECORD)
     return nights.join(lookup(record), list(KEYS), "left")
 

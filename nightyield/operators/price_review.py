@@ -74,7 +74,7 @@ def grid_summary(curves: DataFrame, winners: DataFrame, grid: PriceGrid) -> Data
     return derive(
         summarise(tallies, ["grid_pos", "price_rate"], curves="sum(tried)", winners="sum(won)"),
         share="try_divide(winners, sum(winners) OVER ())",
-        ranking="CASE WHEN winners > 0 THEN sum(winners) OVER (ORDER BY price_rate DESC) - winners + 1 END",
+        ranking="CASE WHEN winners > 0 THEN sum(winners) OVER (ORDER BY grid_pos DESC) - winners + 1 END",
     )
 
 

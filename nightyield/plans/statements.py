@@ -8,13 +8,14 @@ independent check. A line ``-- uses: a, b`` names the other files whose results
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+STATEMENTS = {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _INCLUDE = re.compile(r"^-- include: (.+)$", re.MULTILINE)
 
 
 def _text(name: str) -> str:
-    return _INCLUDE.sub(lambda line: _text(line[1]), _FILES[name].read_text(encoding="utf-8"))
+    return _INCLUDE.sub(lambda line: _text(line[1]), STATEMENTS[name].read_text(encoding="utf-8"))
 
 
 def statement(name: str) -> str:

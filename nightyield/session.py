@@ -21,6 +21,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Calendars compress a hundredfold, so even a few megabytes of them are worth splitting between cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles longer methods, which the widest tables would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,10 @@ class Database:
         if "url" in options:
             url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
             return cls(url, options, connections)
-        if not runs_locally(spark):
+        folder = urlparse(work_folder(spark, "database"))
+        if not runs_locally(spark) or folder.scheme not in ("", "file"):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        folder = work_folder(spark, "database").removeprefix("file:")
-        return cls(f"jdbc:derby:{folder};create=true", connections=1)
+        return cls(f"jdbc:derby:{folder.path};create=true", connections=1)
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Create or replace a monthly table.

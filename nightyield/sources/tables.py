@@ -73,12 +73,14 @@ class Table:
         self._commit(previous, rows, self._write(rows))
         return self
 
-    def append(self, rows: DataFrame, batch: int | None = None, if_version: int | None = None) -> None:
-        """Add rows, creating the table if need be. A streaming ``batch`` that was added before is skipped."""
+    def append(self, rows: DataFrame, batch: int | None = None, if_version: int | None = None) -> bool:
+        """Add rows, creating the table if need be. False if this streaming ``batch`` was added before."""
         previous = self._previous(if_version)
-        if not _holds_batch(previous, batch):
-            rows = _aligned(rows, previous)
-            self._commit(previous, rows, _folders(previous) + self._write(rows), batch)
+        if _holds_batch(previous, batch):
+            return False
+        rows = _aligned(rows, previous)
+        self._commit(previous, rows, _folders(previous) + self._write(rows), batch)
+        return True
 
     def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
         """Replace ``months`` by their rows in ``rows``, also where there are none. Other months keep their files."""
@@ -142,12 +144,15 @@ class KeyedTable:
         aged = derive(changes, _age=f"rank() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC)")
         return aged.where("_age = 1 AND NOT _deleted").selectExpr(*self._columns)
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, delete_where: str = "false") -> None:
-        """Let ``rows`` replace all stored rows with the same keys. A row that meets ``delete_where`` only deletes."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, delete_where: str = "false") -> bool:
+        """Let ``rows`` replace all stored rows with the same keys. A row that meets ``delete_where`` only deletes.
+
+        Returns False, and changes nothing, if this streaming ``batch`` was applied before.
+        """
         commit = self._log.latest()
         if len(_folders(commit)) >= self._compact_every:
             self._changes.replace(self._versioned(self.read(), commit["version"], "false"))
-        self._changes.append(self._versioned(rows, next_version(commit), delete_where), batch)
+        return self._changes.append(self._versioned(rows, next_version(commit), delete_where), batch)
 
     def _versioned(self, rows: DataFrame, version: int, deleted: str) -> DataFrame:
         return rows.selectExpr(*self._columns, f"{version} AS _version", f"({deleted}) IS TRUE AS _deleted")

@@ -34,6 +34,18 @@ class LiveTable:
         triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return cls(triggered.foreachBatch(apply).start(), table)
 
+    @classmethod
+    def mirror(cls, aggregate: DataFrame, key: str, folder: str, name: str, every: str | None) -> "LiveTable":
+        """Upsert the changed rows of a streaming aggregate into the table ``name`` after each batch."""
+        table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", [key], dict(aggregate.dtypes))
+
+        def apply(changed: DataFrame, batch: int) -> None:
+            if not table.upsert(changed, batch):
+                # Spark saves the aggregate's state only while the batch is computed, so a replay has to be too.
+                changed.write.save(format="noop", mode="append")
+
+        return cls.start(aggregate, table, apply, folder, every)
+
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
         self.query.awaitTermination()

@@ -68,6 +68,4 @@ def maintain_best_prices(
 
 def maintain_run_metrics(predictions: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep every run's error metrics current. The state is a few running sums per run."""
-    metrics = error_metrics(predictions)
-    table = KeyedTable(predictions.sparkSession, f"{folder}/run_metrics", ["run_id"], dict(metrics.dtypes))
-    return LiveTable.start(metrics, table, table.upsert, folder, every)
+    return LiveTable.mirror(error_metrics(predictions), "run_id", folder, "run_metrics", every)

@@ -84,6 +84,4 @@ def maintain_listings(raw_listings: DataFrame, folder: str, every: str | None =
     details = [name for name in visits.columns if name not in ("id", "last_scraped", "source_file")]
     visit = f"struct(last_scraped AS last_seen, source_file, {', '.join(details)})"
     current = summarise(visits, ["id"], first_seen="min(last_scraped)", latest=f"max({visit})")
-    listings = current.select("id", "first_seen", "latest.*")
-    table = KeyedTable(raw_listings.sparkSession, f"{folder}/listings", ["id"], dict(listings.dtypes))
-    return LiveTable.start(listings, table, table.upsert, folder, every)
+    return LiveTable.mirror(current.select("id", "first_seen", "latest.*"), "id", folder, "listings", every)
