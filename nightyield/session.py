@@ -23,6 +23,7 @@ _SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles longer methods, which the widest tables would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
