@@ -25,10 +25,9 @@ def median_of_three(first: str, second: str, third: str) -> str:
     return f"CASE WHEN {present} THEN double({middle}) END"
 
 
-def median_of_sorted(values: str) -> str:
-    """The median of a sorted array without nulls; null if it is empty."""
-    lower, upper = f"int((size({values}) - 1) / 2)", f"int(size({values}) / 2)"
-    return f"get({values}, {lower}) / 2 + get({values}, {upper}) / 2"
+def median_of_sorted(values: str, count: str) -> str:
+    """The median of the first ``count`` entries of a sorted array; null if there are none."""
+    return f"get({values}, int(({count} - 1) / 2)) / 2 + get({values}, int({count} / 2)) / 2"
 
 
 def whole_nights(prediction: str) -> str:

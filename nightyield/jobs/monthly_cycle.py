@@ -12,7 +12,7 @@ from nightyield.operators.relational import derive
 from nightyield.schemas import FORECAST_REQUEST, HISTORY
 from nightyield.session import checkpoint, concurrently
 from nightyield.sources.csv_exports import read_export, write_export
-from nightyield.sources.tables import Table, in_months
+from nightyield.sources.tables import Table
 
 SCORING_FILE_COLUMNS = {**FORECAST_REQUEST, "base_price": "double", "booked": "bigint"}
 
@@ -44,9 +44,9 @@ def snapshots_to_prices(
     """
     panel = checkpoint(build_panel(raw_calendar, raw_listings).selectExpr(*HISTORY, "scraped_date"))
     history = panel.where(F.col("year_month") < month)
-    requests = in_months(panel, [month]).drop("booked").withColumnRenamed("txn_price", "base_price")
+    requests = derive(panel.where(F.col("year_month") == month), base_price="txn_price").drop("booked")
 
     model = train_and_save(checkpoint(model_features(history)), boosting, f"{folder}/model")
     prices = Table(panel.sparkSession, f"{folder}/prices", by_month=True)
     prices.replace_months(optimise_prices(requests, history, model), [month])
-    return in_months(prices.read(), [month])
+    return prices.read([month])

@@ -48,7 +48,8 @@ class Boosting:
 
     def regressor(self) -> GBTRegressor:
         """The MLlib estimator. It fits each tree to twice the residual, hence half the rate as its step."""
-        return GBTRegressor(maxIter=self.trees, stepSize=self.learning_rate / 2, maxDepth=self.max_depth, seed=self.seed)
+        step = self.learning_rate / 2
+        return GBTRegressor(maxIter=self.trees, stepSize=step, maxDepth=self.max_depth, seed=self.seed)
 
 
 @dataclass(frozen=True)
@@ -115,11 +116,12 @@ class TrainingSet:
         The vectors are laid out by key, because MLlib samples by position and the same rows should give the same
         model in any order. They are checkpointed so that a lost executor costs a read, not the feature work.
         """
-        row_count, encoder = together(rows.sparkSession, rows.count, lambda: FeatureEncoder.fit(rows, numeric, categorical))
+        spark = rows.sparkSession
+        row_count, encoder = together(spark, rows.count, lambda: FeatureEncoder.fit(rows, numeric, categorical))
         if row_count == 0:
             raise ValueError("No rows to train on")
         most, fewest = (math.ceil(row_count / size) for size in _ROWS_PER_TASK)
-        tasks = max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism))
+        tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
         ordered = rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
         return cls(encoder, checkpoint(encoder.encode(ordered).select("features", LABEL)), row_count)
 

@@ -7,11 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightyield.functions.dates import week_start
 from nightyield.functions.numbers import double
-from nightyield.operators.calendar import monthly_totals
+from nightyield.operators.calendar import pack_months, unpack_nights, with_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
-from nightyield.operators.relational import derive, first_per_key, lookup
-from nightyield.schemas import KEYS
+from nightyield.operators.relational import derive, first_per_key, summarise
+from nightyield.session import checkpoint
 from nightyield.sources.commits import CommitLog
 
 
@@ -48,9 +49,11 @@ _TERMS = (
 
 
 def with_track_record(nights: DataFrame) -> DataFrame:
-    """Give each night its listing's usual price, and its occupancy in earlier months only."""
-    record = derive(monthly_totals(nights), **_TRACK_RECORD).select(*KEYS, *_TRACK_RECORD)
-    return nights.join(lookup(record), list(KEYS), "left")
+    """Each night once, with its listing's usual price and its occupancy in earlier months only.
+
+    The months are checkpointed while still packed, since fitting and scoring both read them.
+    """
+    return unpack_nights(checkpoint(derive(with_totals(pack_months(nights)), **_TRACK_RECORD)))
 
 
 @dataclass(frozen=True)
@@ -87,20 +90,39 @@ class BookingClassifier:
 
 
 def best_nightly_prices(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
-    """For each night with a positive price, the candidate with the highest expected revenue; the lowest on a tie.
-
-    Nights are partitioned before they are expanded, so the candidates are never shuffled.
-    """
+    """For each night with a positive price, the candidate with the highest expected revenue; the lowest on a tie."""
     night = ["id", "date"]
-    priced = derive(nights.where("txn_price > 0"), asked="txn_price").repartition(*night)
-    scored = classifier.predict(derive(grid.expand(priced, base="asked"), txn_price="price"))
-    rising_price = f"(PARTITION BY {', '.join(night)} ORDER BY price)"
-    falling = derive(scored, probability=f"min(probability) OVER {rising_price}")
     valued = derive(
-        falling,
-        base_probability=f"max(if(grid_pos = 0, probability, NULL)) OVER (PARTITION BY {', '.join(night)})",
-        expected_revenue="price * probability",
+        _valued_candidates(nights, classifier, grid, keys=night),
+        base_probability="max(if(grid_pos = 0, probability, NULL)) OVER (PARTITION BY id, date)",
     )
     return first_per_key(valued, night, "expected_revenue DESC, grid_pos").selectExpr(
-        "id", "date", "asked AS txn_price", "grid_pos", "price", "probability", "base_probability", "expected_revenue"
+        *night, "asked AS txn_price", "grid_pos", "price", "probability", "base_probability", "expected_revenue"
     )
+
+
+def best_weekly_rates(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
+    """For each listing and week from Monday, the one multiple of its nightly prices that is expected to earn most."""
+    week = ["id", "week_start"]
+    candidates = _valued_candidates(derive(nights, week_start=week_start("date")), classifier, grid, keys=week)
+    weeks = summarise(
+        candidates,
+        [*week, "grid_pos", "price_rate"],
+        nights="count(*)",
+        expected_nights="sum(probability)",
+        expected_revenue="sum(expected_revenue)",
+    )
+    base_revenue = "sum(if(grid_pos = 0, expected_revenue, 0)) OVER (PARTITION BY id, week_start)"
+    return first_per_key(derive(weeks, base_revenue=base_revenue), week, "expected_revenue DESC, grid_pos")
+
+
+def _valued_candidates(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid, keys: list[str]) -> DataFrame:
+    """Every candidate price of every night, with a probability that never rises with price.
+
+    Nights are partitioned by ``keys`` before they are expanded, so the candidates are never shuffled.
+    """
+    priced = derive(nights.where("txn_price > 0"), asked="txn_price").repartition(*keys)
+    scored = classifier.predict(derive(grid.expand(priced, base="asked"), txn_price="price"))
+    night = ", ".join(dict.fromkeys([*keys, "date"]))
+    falling = derive(scored, probability=f"min(probability) OVER (PARTITION BY {night} ORDER BY price)")
+    return derive(falling, expected_revenue="price * probability")

@@ -1,4 +1,4 @@
-"""Judge models on months they have not seen. Fits that don't depend on each other run side by side."""
+"""Compare models on months they have not seen. Fits that don't depend on each other run side by side."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -20,7 +20,7 @@ from nightyield.session import concurrently
 
 @dataclass(frozen=True)
 class Trial:
-    """A fitted model and the table that it is judged by."""
+    """A fitted model and the table that it is measured by."""
 
     model: DemandModel
     results: DataFrame

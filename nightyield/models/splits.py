@@ -1,4 +1,4 @@
-"""Hold-out sets by time, so that a model is always judged on months after those it has seen."""
+"""Hold-out sets by time, so that a model is always measured on months after those it has seen."""
 
 from dataclasses import dataclass
 

@@ -1,15 +1,29 @@
-"""From overlapping calendar snapshots to one row per listing and night, week or month."""
+"""From overlapping calendar snapshots to one row per listing and night, week or month.
+
+The calendar is by far the largest table, so it is shuffled once, and *packed*: one row per listing and period,
+with a bit or an array slot for each of its days. That state has a fixed size however often a listing was fetched,
+and is filled before the shuffle. Joins and windows work on the packed rows, and nights are unpacked last.
+"""
 
 from pyspark.sql import DataFrame
 
-from nightyield.functions.dates import month_key, week_start
+from nightyield.functions.dates import month_key, month_start, week_start
 from nightyield.functions.numbers import median_of_sorted
-from nightyield.operators.cleansing import NIGHT_VALUES, require_calendar
+from nightyield.operators.cleansing import require_calendar, type_nights
 from nightyield.operators.relational import derive, summarise
 from nightyield.operators.snapshots import Schedule, file_dates
 
 _PRICES = ("base_price", "txn_price")
 
+# The bit masks of a packed row, and what must hold for a night's bit to be set.
+_MASKS = {
+    "seen_days": "true",
+    "known_days": "booked IS NOT NULL",
+    "booked_days": "booked = 1",
+    **{f"{price}_days": f"{price} IS NOT NULL" for price in _PRICES},
+}
+PACKED_COLUMNS = (*_MASKS, *(f"{price}s" for price in _PRICES))
+
 
 def schedule_of(raw: DataFrame) -> Schedule:
     """Which file of a raw calendar governs which nights. Reads two of its columns."""
@@ -23,23 +37,20 @@ def governed_rows(raw: DataFrame, schedule: Schedule | None = None) -> DataFrame
     Rows are matched to the governed days as text, so no date is parsed, and no price of a superseded row.
     """
     days = (schedule or schedule_of(raw)).days(raw.sparkSession)
-    written = days.selectExpr("source_file", "string(date) AS date", "date AS night", "year_month AS night_month")
-    return raw.join(written, ["source_file", "date"]).selectExpr(
-        "listing_id AS id", "night AS date", "night_month AS year_month", *NIGHT_VALUES, "source_file"
-    )
+    written = days.selectExpr("source_file", "string(date) AS date", "date AS night", "year_month")
+    matched = raw.drop("night", "year_month").join(written, ["source_file", "date"])
+    return type_nights(matched, "night", "year_month")
 
 
 def trim_snapshots(raw: DataFrame) -> DataFrame:
     """One row per listing and night, taken from the newest snapshot that precedes the night.
 
-    Where that snapshot has the night several times, each value is the greatest fetched. Those are combined before
-    the shuffle, so a listing that is fetched over and over costs no more than any other.
+    Where that snapshot has the night several times, each value is the greatest fetched.
     """
     schedule = schedule_of(raw)
-    greatest = {name: f"max({name})" for name in ("booked", *_PRICES)}
-    nights = summarise(governed_rows(raw, schedule), ["id", "date"], **greatest)
-    return nights.join(schedule.days(raw.sparkSession), "date").select(
-        "id", "date", *greatest, "scraped_date", "source_file", "year_month"
+    nights = unpack_nights(pack_months(governed_rows(raw, schedule)))
+    return nights.join(schedule.days(raw.sparkSession), "date", "left").select(
+        "id", "date", "booked", *_PRICES, "scraped_date", "source_file"
     )
 
 
@@ -48,37 +59,52 @@ def with_month(nights: DataFrame) -> DataFrame:
     return derive(nights, year_month=month_key("date"))
 
 
-def monthly_totals(nights: DataFrame) -> DataFrame:
-    """Nights seen, nights booked and median prices per listing and month. Nights may repeat."""
-    return _roll_up(derive(nights, day="day(date) - 1"), "year_month", length=31)
+def pack_months(nights: DataFrame, *within: str) -> DataFrame:
+    """One packed row per listing, month and ``within`` columns. Repeated nights count with their greatest values."""
+    return _pack(derive(nights, day="day(date) - 1"), ["id", "year_month", *within], length=31)
+
+
+def unpack_nights(months: DataFrame) -> DataFrame:
+    """One row per night of packed months, with its ``date``, ``booked`` and prices. Other columns are repeated."""
+    days = derive(months, date=month_start("year_month")).selectExpr("*", "explode(sequence(0, 30)) AS day")
+    return derive(
+        days.where("getbit(seen_days, day) = 1"),
+        date="date_add(date, day)",
+        booked="CASE WHEN getbit(known_days, day) = 1 THEN int(getbit(booked_days, day)) END",
+        **{price: f"{price}s[day]" for price in _PRICES},
+    ).drop("day", *PACKED_COLUMNS)
+
+
+def with_totals(packed: DataFrame) -> DataFrame:
+    """Add each packed row's ``nights`` seen, nights ``booked`` and exact median prices."""
+    # A descending sort puts the days without a price last.
+    ranked = derive(packed, **{price: f"sort_array({price}s, false)" for price in _PRICES})
+    return derive(
+        ranked,
+        nights="bigint(bit_count(seen_days))",
+        booked="bigint(bit_count(booked_days))",
+        **{price: median_of_sorted(price, count=f"bit_count({price}_days)") for price in _PRICES},
+    )
 
 
 def monthly_calendar(nights: DataFrame) -> DataFrame:
     """Median prices and nights booked per listing and month. Nights may repeat."""
-    return monthly_totals(nights).select("id", "year_month", *_PRICES, "booked")
+    return with_totals(pack_months(nights)).select("id", "year_month", *_PRICES, "booked")
 
 
 def weekly_calendar(nights: DataFrame) -> DataFrame:
     """Nights seen, nights booked and median prices per listing and week, from Monday. Nights may repeat."""
-    return _roll_up(derive(nights, week_start=week_start("date"), day="weekday(date)"), "week_start", length=7)
-
+    weeks = _pack(derive(nights, week_start=week_start("date"), day="weekday(date)"), ["id", "week_start"], length=7)
+    return with_totals(weeks).select("id", "week_start", "nights", "booked", *_PRICES)
 
-def _roll_up(nights: DataFrame, period: str, length: int) -> DataFrame:
-    """One aggregate that both merges repeated nights and takes exact medians.
-
-    Its state has a bit and a price slot for each ``day`` of the period. That is a fixed size whatever the skew,
-    and it is filled before the shuffle, which so carries a row per period rather than per night.
-    """
 
-    def nightly(price: str) -> str:
-        slots = ", ".join(f"max({price}) FILTER (WHERE day = {day})" for day in range(length))
-        return f"sort_array(array_compact(array({slots})))"
+def _pack(nights: DataFrame, keys: list[str], length: int) -> DataFrame:
+    def slots(price: str) -> str:
+        return f"array({', '.join(f'max({price}) FILTER (WHERE day = {day})' for day in range(length))})"
 
-    periods = summarise(
+    return summarise(
         nights,
-        ["id", period],
-        nights="bigint(bit_count(bit_or(shiftleft(1, day))))",
-        booked="bigint(bit_count(bit_or(shiftleft(coalesce(booked, 0), day))))",
-        **{price: nightly(price) for price in _PRICES},
+        keys,
+        **{mask: f"bit_or(if({condition}, shiftleft(1, day), 0))" for mask, condition in _MASKS.items()},
+        **{f"{price}s": slots(price) for price in _PRICES},
     )
-    return derive(periods, **{price: median_of_sorted(price) for price in _PRICES})

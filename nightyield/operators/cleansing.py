@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from nightyield.functions.dates import month_key
 from nightyield.functions.numbers import finite
 from nightyield.functions.parsing import booked_flag, flag, iso_date, money, percentage
-from nightyield.operators.relational import derive
+from nightyield.operators.relational import derive, summarise
 from nightyield.operators.snapshots import file_dates, stamp_rows
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import FEES, RAW_CALENDAR, RAW_LISTING, names
@@ -40,13 +40,12 @@ _LISTING_RULES = {
     **{name: flag(name) for name in _FLAGS},
     **{name: money(name) for name in FEES},
 }
-
-# The typed values of a raw calendar row.
-NIGHT_VALUES = (
-    f"{booked_flag('available')} AS booked",
-    f"{money('price')} AS base_price",
-    f"{money('adjusted_price')} AS txn_price",
-)
+_CALENDAR_RULES = {
+    "date": iso_date("date"),
+    "available": booked_flag("available"),
+    "price": money("price"),
+    "adjusted_price": money("adjusted_price"),
+}
 
 
 def require_calendar(raw: DataFrame) -> None:
@@ -66,11 +65,25 @@ def type_listings(raw: DataFrame, *carried: str) -> DataFrame:
     return raw.selectExpr(*typed, *carried, "source_file")
 
 
+def type_nights(raw: DataFrame, night: str, *carried: str) -> DataFrame:
+    """Typed calendar rows whose ``date`` is the SQL expression ``night``, with the ``carried`` columns."""
+    # Most nights have no discount, and then one parsed price serves for both.
+    return derive(raw, txn_price=_CALENDAR_RULES["adjusted_price"]).selectExpr(
+        "listing_id AS id",
+        f"{night} AS date",
+        "available",
+        f"{_CALENDAR_RULES['available']} AS booked",
+        f"if(price = adjusted_price, txn_price, {_CALENDAR_RULES['price']}) AS base_price",
+        "txn_price",
+        *carried,
+        "source_file",
+    )
+
+
 def type_calendar(raw: DataFrame, *carried: str) -> DataFrame:
     """Typed nights, with the ``carried`` columns. Row by row, so streams work too."""
     require_calendar(raw)
-    night = f"{iso_date('date')} AS date"
-    return raw.selectExpr("listing_id AS id", night, "available", *NIGHT_VALUES, *carried, "source_file")
+    return type_nights(raw, _CALENDAR_RULES["date"], *carried)
 
 
 def cleanse_listings(raw: DataFrame) -> DataFrame:
@@ -84,3 +97,23 @@ def cleanse_calendar(raw: DataFrame) -> DataFrame:
     """Typed calendar rows, each with the date of its file."""
     require_calendar(raw)
     return type_calendar(stamp_rows(raw, file_dates(raw, "date")), "scraped_date")
+
+
+def unparsed_cells(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFrame:
+    """Per file and column, the cells that hold something which cleansing turns into null.
+
+    Bad cells never stop a job, so this is where a changed format shows. Columns without any have no row.
+    """
+    require_calendar(raw_calendar)
+    require_listings(raw_listings)
+
+    def failures(raw: DataFrame, kind: str, rules: dict[str, str]) -> DataFrame:
+        filled = {name: f"string({name}) != ''" for name in rules}
+        counts = (f"struct('{name}', count_if({filled[name]}), count({rule}))" for name, rule in rules.items())
+        columns = summarise(raw, ["source_file"], counts=f"array({', '.join(counts)})").selectExpr(
+            f"'{kind}' AS kind", "source_file", "inline(counts) AS (column_name, filled_cells, parsed_cells)"
+        )
+        return derive(columns, unparsed_cells="filled_cells - parsed_cells").drop("parsed_cells")
+
+    calendar = failures(raw_calendar, "calendar", _CALENDAR_RULES)
+    return calendar.unionByName(failures(raw_listings, "listings", _LISTING_RULES)).where("unparsed_cells > 0")

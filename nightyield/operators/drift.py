@@ -1,0 +1,59 @@
+"""Whether the rows that a model is asked about still look like those it was trained on."""
+
+from pyspark.sql import DataFrame
+
+from nightyield.operators.relational import derive, summarise
+from nightyield.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from nightyield.session import checkpoint
+
+
+def feature_drift(training: DataFrame, requested: DataFrame) -> DataFrame:
+    """Per model feature, the share of missing values on either side and how far the others have moved.
+
+    For a number, ``shift`` is the change of its mean in standard deviations of the training rows. For a category it
+    is the share of requests that would need another value to match the training mix, and ``unseen_share`` the
+    share whose value the model has no indicator for.
+    """
+    rows = checkpoint(derive(training, asked="false").unionByName(derive(requested, asked="true")))
+    return _numbers(rows).unionByName(_categories(rows), allowMissingColumns=True)
+
+
+def _cells(rows: DataFrame, features: tuple[str, ...], kind: str) -> DataFrame:
+    values = ", ".join(f"{kind}({name})" for name in features)
+    return rows.selectExpr("asked", f"posexplode(array({values})) AS (feature, value)")
+
+
+def _named(summary: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    return derive(summary, feature=f"array({', '.join(map(repr, features))})[feature]")
+
+
+def _numbers(rows: DataFrame) -> DataFrame:
+    trained, asked = "FILTER (WHERE NOT asked)", "FILTER (WHERE asked)"
+    summary = summarise(
+        _cells(rows, NUMERIC_FEATURES, "double"),
+        ["feature"],
+        training_missing=f"avg(int(value IS NULL)) {trained}",
+        request_missing=f"avg(int(value IS NULL)) {asked}",
+        shift=f"try_divide(avg(value) {asked} - avg(value) {trained}, stddev_pop(value) {trained})",
+    )
+    return _named(summary, NUMERIC_FEATURES)
+
+
+def _categories(rows: DataFrame) -> DataFrame:
+    """The window covers a category's distinct values, which are no more than a model can have indicators for."""
+    counts = summarise(
+        _cells(rows, CATEGORICAL_FEATURES, "string"),
+        ["feature", "value"],
+        trained="count_if(NOT asked)",
+        asked="count_if(asked)",
+    )
+    shares = {side: f"try_divide({side}, sum({side}) OVER (PARTITION BY feature))" for side in ("trained", "asked")}
+    summary = summarise(
+        derive(counts, **shares),
+        ["feature"],
+        training_missing="sum(trained * int(value IS NULL))",
+        request_missing="sum(asked * int(value IS NULL))",
+        shift="sum(abs(asked - trained)) / 2",
+        unseen_share="sum(asked * int(value IS NOT NULL AND trained = 0))",
+    )
+    return _named(summary, CATEGORICAL_FEATURES)

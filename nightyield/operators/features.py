@@ -6,6 +6,7 @@ from nightyield.functions.categories import luxury_flag, property_bucket
 from nightyield.functions.dates import month_start, whole_months
 from nightyield.functions.numbers import median_of_three
 from nightyield.functions.parsing import money
+from nightyield.operators.calendar import unpack_nights
 from nightyield.operators.relational import derive
 from nightyield.schemas import FEATURE_TABLES, FEES, KEYS
 
@@ -85,11 +86,9 @@ def feature_table(panel: DataFrame, name: str) -> DataFrame:
     return with_features(panel).selectExpr(*KEYS, *FEATURE_TABLES[name])
 
 
-def nightly_price_features(nightly_panel: DataFrame) -> DataFrame:
+def nightly_price_features(packed_panel: DataFrame) -> DataFrame:
     """Prices and fees per listing and night."""
-    priced = derive(
-        nightly_panel, **PER_GUEST, monthly_price=money("monthly_price"), weekly_price=money("weekly_price")
-    )
-    return priced.select(
+    months = derive(packed_panel, monthly_price=money("monthly_price"), weekly_price=money("weekly_price"))
+    return derive(unpack_nights(months), **PER_GUEST).select(
         "id", "date", "base_price", "txn_price", "price_per_guest", "monthly_price", "weekly_price", *FEES
     )

@@ -1,11 +1,13 @@
 """Supply, prices and listing traits across the market."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from nightyield.functions.numbers import magnitude_band
 from nightyield.functions.parsing import days_ago, list_items
+from nightyield.operators.calendar import PACKED_COLUMNS, unpack_nights
 from nightyield.operators.relational import derive, summarise, with_preceding
 from nightyield.schemas import KEYS
 from nightyield.session import checkpoint
@@ -17,62 +19,55 @@ _QUANTILE_ACCURACY = 2000
 
 
 def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """The exact ``median`` per group of a value that each row holds ``weight`` times. Nulls are skipped.
+    """The exact ``median`` per group from one row per value, which occurs ``weight`` times. Nulls are skipped.
 
     It is read off cumulative counts, so no task has to hold the values of a whole group.
     """
-    distinct = summarise(counts.where(f"{value} IS NOT NULL"), [*keys, value], _times=f"sum({weight})")
     cumulative = with_preceding(
-        distinct,
+        counts.where(f"{value} IS NOT NULL"),
         keys,
         order=value,
         block=magnitude_band(value),
-        aggregates={"_below": ("sum", "_times")},
+        aggregates={"_below": ("sum", weight)},
         totals={"_all": "_below"},
     )
-    middle = cumulative.where("_all - 2 * coalesce(_below, 0) BETWEEN 0 AND 2 * _times")
+    middle = cumulative.where(f"_all - 2 * coalesce(_below, 0) BETWEEN 0 AND 2 * {weight}")
     return summarise(middle, keys, median=f"min({value}) / 2 + max({value}) / 2")
 
 
-def market_summary(nightly_panel: DataFrame) -> DataFrame:
+def market_summary(packed_panel: DataFrame) -> DataFrame:
     """Supply, occupancy, median price and revenue per month and neighbourhood."""
-    priced = checkpoint(
+    placed = packed_panel.withColumnRenamed("neighbourhood_cleansed", "neighbourhood")
+    months = checkpoint(placed.select(*_MARKET, "host_id", *PACKED_COLUMNS))
+    supply = summarise(months, _MARKET, listings="count(*)", hosts="count(DISTINCT host_id)")
+    by_price = checkpoint(
         summarise(
-            nightly_panel,
-            [*_MARKET, "id", "host_id", "txn_price"],
+            unpack_nights(months),
+            [*_MARKET, "txn_price"],
             nights="count(*)",
             known="count(booked)",
             booked="count_if(booked = 1)",
         )
     )
-    hosts = summarise(
-        priced,
-        [*_MARKET, "host_id"],
-        listings="count(DISTINCT id)",
-        nights="sum(nights)",
-        known="sum(known)",
-        booked="sum(booked)",
-        revenue="sum(booked * txn_price)",
-    )
-    medians = weighted_median(priced, _MARKET, "txn_price", "nights")
+    parts = [supply, by_price, weighted_median(by_price, _MARKET, "txn_price", "nights")]
     return summarise(
-        hosts.unionByName(medians, allowMissingColumns=True),
+        reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts),
         _MARKET,
         listings="sum(listings)",
-        hosts="count(host_id)",
+        hosts="sum(hosts)",
         nights="sum(nights)",
         booked_nights="sum(booked)",
         occupancy="try_divide(sum(booked), sum(known))",
         median_price="max(median)",
-        revenue="coalesce(sum(revenue), 0)",
+        revenue="coalesce(sum(booked * txn_price), 0)",
     )
 
 
-def price_quantiles(nightly_panel: DataFrame) -> DataFrame:
+def price_quantiles(packed_panel: DataFrame) -> DataFrame:
     """Estimated quantiles of the nightly price per month and room type."""
     fractions = ", ".join(map(str, _QUANTILES.values()))
     sketched = summarise(
-        nightly_panel.where("txn_price IS NOT NULL"),
+        unpack_nights(packed_panel).where("txn_price IS NOT NULL"),
         ["year_month", "room_type"],
         nights="count(*)",
         quantiles=f"percentile_approx(txn_price, array({fractions}), {_QUANTILE_ACCURACY})",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from nightyield.operators.calendar import governed_rows, monthly_calendar, trim_snapshots
+from nightyield.operators.calendar import governed_rows, monthly_calendar, pack_months
 from nightyield.operators.cleansing import cleanse_listings
 from nightyield.operators.relational import first_per_key, summarise
 from nightyield.schemas import KEYS
@@ -15,37 +15,35 @@ def monthly_listings(listings: DataFrame) -> DataFrame:
     return first_per_key(dated, KEYS, "scraped_date DESC, source_file DESC").drop("source_file")
 
 
-def join_panel(months: DataFrame, listings: DataFrame) -> DataFrame:
-    """Join the monthly calendar to ``monthly_listings``; months that lack either are dropped.
+def join_panel(months: DataFrame, listings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join calendar months to ``monthly_listings``. By default a month that lacks either is dropped.
 
     Both sides were last grouped by listing and month, so the join adds no shuffle.
     """
-    return months.join(listings, list(KEYS))
+    return months.join(listings, list(KEYS), how)
 
 
 def build_panel(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFrame:
     """The panel, straight from raw snapshots."""
-    months, listings = together(
-        raw_calendar.sparkSession,
-        lambda: monthly_calendar(governed_rows(raw_calendar)),
-        lambda: monthly_listings(cleanse_listings(raw_listings)),
-    )
-    return join_panel(months, listings)
+    nights, listings = read_sides(raw_calendar, raw_listings)
+    return join_panel(monthly_calendar(nights), monthly_listings(listings))
 
 
-def nightly_panel(raw_calendar: DataFrame, raw_listings: DataFrame, how: str = "inner") -> DataFrame:
-    """Each governed night beside that month's listing. ``how="left"`` keeps the nights that have none."""
-    nights, listings = together(
-        raw_calendar.sparkSession,
-        lambda: trim_snapshots(raw_calendar),
-        lambda: monthly_listings(cleanse_listings(raw_listings)),
-    )
-    return nights.join(listings.drop("scraped_date"), list(KEYS), how)
+def packed_panel(raw_calendar: DataFrame, raw_listings: DataFrame, how: str = "inner") -> DataFrame:
+    """The panel with each month's nights still packed in its row. ``how="left"`` keeps months without a listing."""
+    nights, listings = read_sides(raw_calendar, raw_listings)
+    return join_panel(pack_months(nights), monthly_listings(listings), how)
+
+
+def read_sides(raw_calendar: DataFrame, raw_listings: DataFrame) -> list[DataFrame]:
+    """The governed calendar rows and the cleansed listings. The files of both are dated at the same time."""
+    spark = raw_calendar.sparkSession
+    return together(spark, lambda: governed_rows(raw_calendar), lambda: cleanse_listings(raw_listings))
 
 
-def panel_coverage(months: DataFrame, listings: DataFrame) -> DataFrame:
+def panel_coverage(nights: DataFrame, listings: DataFrame) -> DataFrame:
     """Per month, how many listings the panel keeps, loses on either side, or finds in several snapshots."""
-    sightings = months.select(*KEYS).unionByName(
+    sightings = nights.select(*KEYS).unionByName(
         listings.where("year_month IS NOT NULL").select(*KEYS, "source_file"), allowMissingColumns=True
     )
     seen = summarise(

@@ -1,8 +1,9 @@
-"""Reports for judging a pricing run before its prices go out."""
+"""Reports for checking a pricing run before its prices go out."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightyield.functions.metrics import mae, rmsle
 from nightyield.functions.numbers import magnitude_band, whole_number_text
 from nightyield.operators.pricing import PriceGrid
 from nightyield.operators.relational import derive, lookup, summarise, with_preceding
@@ -91,3 +92,26 @@ def revenue_uplift(curves: DataFrame, features: DataFrame) -> DataFrame:
         best_revenue="sum(best)",
     )
     return derive(totals, uplift="try_divide(best_revenue - base_revenue, base_revenue)")
+
+
+def backtest_curves(curves: DataFrame, series: DataFrame) -> DataFrame:
+    """Per month, how well past curves foretold the nights booked at the price that was then charged.
+
+    Each curve is read at its point nearest to that price, the cheaper on a tie. Curves whose prices don't span it
+    are only counted, in ``outside_grid``. A positive ``bias`` means that the curves promised too much.
+    """
+    outcomes = series.where("txn_price IS NOT NULL").selectExpr(*KEYS, "txn_price AS charged", "booked AS actual")
+    nearest = summarise(
+        curves.join(outcomes, list(KEYS)),
+        [*KEYS, "charged", "actual"],
+        pred="if(charged BETWEEN min(price) AND max(price), min_by(booked, (abs(price - charged), price)), NULL)",
+    )
+    return summarise(
+        nearest,
+        ["year_month"],
+        curves="count(*)",
+        outside_grid="count_if(pred IS NULL)",
+        bias="avg(pred - actual)",
+        mae=mae(),
+        rmsle=rmsle(),
+    )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from nightyield.session import checkpoint
 
-# The largest table that ``lookup`` broadcasts.
+# The most rows of a narrow table that are broadcast: some ten megabytes.
 BROADCAST_ROWS = 200_000
-BROADCAST_BYTES = 16 * 2**20
 
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
@@ -38,17 +37,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a narrow table that is cheap to count for broadcast, unless it has more than ``BROADCAST_ROWS`` rows."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Prepare a narrow, derived table for a join with a much larger one.
 
-    Spark learns the size of an aggregate only after it has begun to shuffle the other side too, so the size
-    is checked here first. A small table is broadcast and the large side stays where it is. A larger one is
-    checkpointed, which gives the join two plain shuffles whose hot keys adaptive execution can split.
+    Spark learns the size of an aggregate only after it has begun to shuffle the other side too, so the table is
+    checkpointed and counted first. If it is small it is broadcast, and the large side stays where it is. If not,
+    the join gets two plain shuffles, whose hot keys adaptive execution can split.
     """
-    head = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return checkpoint(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return broadcast_if_small(checkpoint(rows))
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -53,8 +54,8 @@ class Schedule:
         Of several files with one date, only the last by name counts.
         """
         dated = files.where("scraped_date IS NOT NULL")
-        last_of_day = summarise(dated, ["scraped_date"], file="max(source_file)", month_on="add_months(scraped_date, 1)")
-        snapshots = sorted(last_of_day.collect())
+        last_of_day = summarise(dated, ["scraped_date"], file="max(source_file)")
+        snapshots = sorted(derive(last_of_day, month_on="add_months(scraped_date, 1)").collect())
         ends = [following.scraped_date for following in snapshots[1:]] + [last.month_on for last in snapshots[-1:]]
         return cls([Span(snapshot.file, snapshot.scraped_date, end) for snapshot, end in zip(snapshots, ends)])
 
@@ -72,7 +73,8 @@ class Schedule:
     def keep(self, nights: DataFrame) -> DataFrame:
         """The typed nights that lie in a span of their ``source_file``."""
         spans = self.table(nights.sparkSession).withColumnRenamed("source_file", "span_file")
-        return nights.join(spans, F.expr("source_file = span_file AND date >= start AND date < keep_before"), "left_semi")
+        within = F.expr("source_file = span_file AND date >= start AND date < keep_before")
+        return nights.join(spans, within, "left_semi")
 
     def months(self) -> set[str]:
         """The months that any span reaches into."""
@@ -88,16 +90,10 @@ class Schedule:
         for span in (*self.spans, *other.spans):
             bounds.setdefault(span.source_file, []).extend([span.start, span.keep_before])
         # Whether or not two spans overlap, they differ from their first bound to the second and the third to the last.
-        pieces = (
-            Span(file, start, end) for file, days in bounds.items() for start, end in _pairs(sorted(days))
-        )
+        pieces = (Span(file, *pair) for file, days in bounds.items() for pair in batched(sorted(days), 2))
         return Schedule([piece for piece in pieces if piece.start < piece.keep_before])
 
 
-def _pairs(days: Sequence[date]) -> list[tuple[date, date]]:
-    return list(zip(days[::2], days[1::2]))
-
-
 def number_files(files: DataFrame) -> DataFrame:
     """The dated files with their ``file_number``, counted from 0 by date and then by name."""
     counted = with_preceding(

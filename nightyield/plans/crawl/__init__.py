@@ -18,9 +18,14 @@ def cleanse_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.cleanse_calendar(read_dataset(spark, data_dir, "calendar_snapshots"))
 
 
+def unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and column, how many filled cells cleansing could not read."""
+    return cleansing.unparsed_cells(*setup.snapshots(spark, data_dir))
+
+
 def trim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing and night, from the newest snapshot that precedes the night."""
-    return calendar.trim_snapshots(read_dataset(spark, data_dir, "calendar_snapshots")).drop("year_month")
+    return calendar.trim_snapshots(read_dataset(spark, data_dir, "calendar_snapshots"))
 
 
 def monthly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +50,7 @@ def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many listings the panel keeps, loses on either side, or finds in several snapshots."""
-    raw_calendar, raw_listings = setup.snapshots(spark, data_dir)
-    months = calendar.monthly_calendar(calendar.governed_rows(raw_calendar))
-    return panel.panel_coverage(months, cleansing.cleanse_listings(raw_listings))
+    return panel.panel_coverage(*panel.read_sides(*setup.snapshots(spark, data_dir)))
 
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:

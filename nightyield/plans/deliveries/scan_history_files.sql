@@ -16,7 +16,8 @@ SELECT
     wholes[list_position(header, 'GUESTS_INCLUDED')] AS guests_included,
     texts[list_position(header, 'CANCELLATION_POLICY')] AS cancellation_policy,
     try_cast(wholes[list_position(header, 'REQUIRE_GUEST_PROFILE_PICTURE')] AS int) AS require_guest_profile_picture,
-    try_cast(wholes[list_position(header, 'REQUIRE_GUEST_PHONE_VERIFICATION')] AS int) AS require_guest_phone_verification,
+    try_cast(wholes[list_position(header, 'REQUIRE_GUEST_PHONE_VERIFICATION')] AS int)
+        AS require_guest_phone_verification,
     decimals[list_position(header, 'AVG_MINIMUM_NIGHTS')] AS avg_minimum_nights,
     decimals[list_position(header, 'AVG_MAXIMUM_NIGHTS')] AS avg_maximum_nights,
     decimals[list_position(header, 'HOST_RESPONSE_RATE')] AS host_response_rate,

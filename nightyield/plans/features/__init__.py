@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.jobs import monthly_cycle
 from nightyield.jobs.feature_store import ALL_TABLES, FeatureStore, all_features, side_by_side, table_rows
 from nightyield.operators.features import feature_table, nightly_price_features
-from nightyield.operators.panel import nightly_panel
+from nightyield.operators.panel import packed_panel
 from nightyield.operators.relational import derive
 from nightyield.plans import setup, views
 from nightyield.session import concurrently
@@ -54,7 +54,7 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and fees per listing and night, for nightly pricing."""
-    return nightly_price_features(nightly_panel(*setup.snapshots(spark, data_dir)))
+    return nightly_price_features(packed_panel(*setup.snapshots(spark, data_dir)))
 
 
 def new_store(spark: SparkSession, data_dir: str) -> FeatureStore:

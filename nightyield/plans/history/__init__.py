@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.jobs.scoring import check_requests
 from nightyield.models.encoding import FeatureEncoder
 from nightyield.models.splits import split_by_month
-from nightyield.operators import history
+from nightyield.operators import drift, history
 from nightyield.plans import setup, views
 from nightyield.plans.setup import FIRST_HISTORY_MONTH, TEST_MONTH, VALIDATION_MONTH
 from nightyield.schemas import CATEGORICAL_FEATURES, KEYS
@@ -34,6 +34,12 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.request_features(check_requests(requests), past).selectExpr(*views.MODEL_ROWS)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model feature of the requests has moved from the history that the model learns from."""
+    requests, past = setup.inputs(spark, data_dir, "price_requests", "listing_history")
+    return drift.feature_drift(history.model_features(past), history.request_features(requests, past))
+
+
 def fill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's series with its unobserved months inserted, so that lags can count calendar months."""
     return history.fill_missing_months(history.price_series(read_dataset(spark, data_dir, "listing_history")))

@@ -5,20 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.models import clustering, elasticity
 from nightyield.operators import market, places
 from nightyield.operators.cleansing import cleanse_listings
-from nightyield.operators.panel import nightly_panel
+from nightyield.operators.panel import packed_panel
 from nightyield.plans import setup
 from nightyield.sources.datasets import read_dataset
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply, occupancy, median price and revenue per month and neighbourhood."""
-    nights = nightly_panel(*setup.snapshots(spark, data_dir))
-    return market.market_summary(nights.withColumnRenamed("neighbourhood_cleansed", "neighbourhood"))
+    return market.market_summary(packed_panel(*setup.snapshots(spark, data_dir)))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of nightly prices per month and room type, to judge base prices and the search range."""
-    return market.price_quantiles(nightly_panel(*setup.snapshots(spark, data_dir), how="left"))
+    """The estimated spread of nightly prices per month and room type, to check base prices and the search range."""
+    return market.price_quantiles(packed_panel(*setup.snapshots(spark, data_dir), how="left"))
 
 
 def amenity_features(spark: SparkSession, data_dir: str) -> DataFrame:

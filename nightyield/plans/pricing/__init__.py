@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.jobs import monthly_cycle, scoring
-from nightyield.models.nightly import BookingClassifier, best_nightly_prices, with_track_record
+from nightyield.models.nightly import BookingClassifier, best_nightly_prices, best_weekly_rates, with_track_record
 from nightyield.operators import price_review, pricing
-from nightyield.operators.calendar import trim_snapshots
+from nightyield.operators.calendar import governed_rows
+from nightyield.operators.history import price_series
 from nightyield.plans import setup, views
 from nightyield.plans.modelling import saved_model
 from nightyield.plans.setup import QUICK_BOOSTING, TEST_MONTH
-from nightyield.session import checkpoint, stage
+from nightyield.session import checkpoint
 from nightyield.sources.datasets import read_dataset
 
 # Costs per booked night for which the best prices are compared.
@@ -93,6 +94,12 @@ def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_review.revenue_uplift(monotone_demand(spark, data_dir), setup.model_rows(spark, data_dir))
 
 
+def curve_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well those curves foretold the nights booked at the prices that were then charged, per month."""
+    outcomes = price_series(read_dataset(spark, data_dir, "listing_history"))
+    return price_review.backtest_curves(monotone_demand(spark, data_dir), outcomes)
+
+
 def nightly_booking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each night in the test month being booked, learned from the nights before it."""
     classifier, nights = _classifier_and_test_nights(spark, data_dir)
@@ -106,13 +113,18 @@ def optimise_nightly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_nightly_prices(nights, classifier)
 
 
+def optimise_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For hosts who set prices by the week: the best single multiple of each week's prices in the test month."""
+    classifier, nights = _classifier_and_test_nights(spark, data_dir)
+    return best_weekly_rates(nights, classifier)
+
+
 def _requests_and_history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return setup.inputs(spark, data_dir, "price_requests", "listing_history")
 
 
 def _classifier_and_test_nights(spark: SparkSession, data_dir: str) -> tuple[BookingClassifier, DataFrame]:
-    trimmed = trim_snapshots(read_dataset(spark, data_dir, "calendar_snapshots"))
-    nights = with_track_record(stage(trimmed.drop("scraped_date", "source_file")))
+    nights = with_track_record(governed_rows(read_dataset(spark, data_dir, "calendar_snapshots")))
     classifier = BookingClassifier.fit(nights.where(f"year_month < '{TEST_MONTH}'"))
     classifier.save(spark, setup.output_folder(spark, "booking-classifier"))
     return classifier, nights.where(f"year_month = '{TEST_MONTH}'")

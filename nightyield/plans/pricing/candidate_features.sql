@@ -13,11 +13,13 @@ SELECT
 FROM (
     SELECT
         *,
-        CASE WHEN price_lag_1 + price_lag_2 IS NOT NULL THEN list_median([price, price_lag_1, price_lag_2]) END AS middle
+        CASE WHEN price_lag_1 + price_lag_2 IS NOT NULL THEN list_median([price, price_lag_1, price_lag_2]) END
+            AS middle
     FROM price_grid
     JOIN (
 WITH anchored_months AS (
-    SELECT * REPLACE (CASE WHEN request_id IS NULL THEN txn_price ELSE base_price END AS txn_price) FROM continued_history
+    SELECT * REPLACE (CASE WHEN request_id IS NULL THEN txn_price ELSE base_price END AS txn_price)
+    FROM continued_history
 )
 -- include: derived_features
     ) USING (id, year_month)

@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 
 
-def _typed(declaration: str) -> dict[str, str]:
+def declare(declaration: str) -> dict[str, str]:
+    """Column types by name, from a list such as ``id bigint, date string``."""
     return dict(column.split() for column in declaration.split(","))
 
 
@@ -21,10 +22,10 @@ def ddl(columns: Mapping[str, str]) -> str:
 KEYS = ("id", "year_month")
 
 # Columns that a calendar file must have.
-RAW_CALENDAR = _typed("listing_id bigint, date string, available string, price string, adjusted_price string")
+RAW_CALENDAR = declare("listing_id bigint, date string, available string, price string, adjusted_price string")
 
 # Columns that a listings file must have; any others are dropped.
-RAW_LISTING = _typed("""
+RAW_LISTING = declare("""
     id bigint, last_scraped string, property_type string, room_type string, accommodates bigint,
     bathrooms double, bedrooms double, beds double, bed_type string, amenities string, square_feet double,
     instant_bookable string, is_business_travel_ready string, cancellation_policy string,
@@ -49,7 +50,7 @@ RAW_LISTING = _typed("""
 """)
 
 # What a request for a forecast says about one listing and month.
-FORECAST_REQUEST = _typed("""
+FORECAST_REQUEST = declare("""
     id bigint, year_month string, property_type string, room_type string, accommodates bigint,
     bathrooms double, bedrooms double, beds double, bed_type string, square_feet double, instant_bookable int,
     guests_included bigint, cancellation_policy string, require_guest_profile_picture int,
@@ -69,11 +70,11 @@ PRICE_REQUEST = {"base_price" if name == "txn_price" else name: kind for name, k
 # A past month: a request together with its outcome.
 HISTORY = {**FORECAST_REQUEST, "booked": "bigint"}
 
-CANDIDATE_SCORE = _typed("id bigint, year_month string, price_rate double, price double, pred double")
+CANDIDATE_SCORE = declare("id bigint, year_month string, price_rate double, price double, pred double")
 
-PREDICTION = _typed("id bigint, year_month string, actual double, pred double")
+PREDICTION = declare("id bigint, year_month string, actual double, pred double")
 
-LEDGER = _typed(
+LEDGER = declare(
     "experiment_id bigint, submission_id bigint, datetime string, comment string, metric string, value double"
 )
 

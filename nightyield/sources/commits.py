@@ -6,6 +6,7 @@ current only when a small numbered commit file names it. Nothing is ever overwri
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,10 +46,14 @@ class CommitLog:
 
     def latest(self) -> dict[str, Any] | None:
         """The newest commit, or None before the first."""
-        commits = self.children("_commits", "v")
-        if not commits:
+        # Commits are numbered without gaps, so bisection finds the last of a long-running stream's without a listing.
+        beyond = 1
+        while not self._is_free(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
+        if newest == 0:
             return None
-        stream = self._files.open(self._path(self.path(f"_commits/{commits[-1]}")))
+        stream = self._files.open(self._commit_file(newest))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -65,15 +70,20 @@ class CommitLog:
         """Make ``state`` current, provided that ``previous`` is still the newest commit."""
         version = next_version(previous)
         draft = self._path(self.path(f"_commits/draft-{uuid.uuid4().hex}"))
-        final = self._path(self.path(f"_commits/v{version:010d}.json"))
         stream = self._files.create(draft, False)
         try:
             stream.write(bytearray(json.dumps({**state, "version": version}), "ascii"))
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        if not (self._is_free(version) and self._files.rename(draft, self._commit_file(version))):
             raise ConcurrentWriteError(self.root)
 
+    def _commit_file(self, version: int) -> Any:
+        return self._path(self.path(f"_commits/v{version:010d}.json"))
+
+    def _is_free(self, version: int) -> bool:
+        return not self._files.exists(self._commit_file(version))
+
 
 def next_version(previous: dict[str, Any] | None) -> int:
     """The number of the commit that follows ``previous``."""

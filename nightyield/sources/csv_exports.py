@@ -35,4 +35,4 @@ def read_export(spark: SparkSession, path: str, columns: Mapping[str, str]) -> D
     reader = spark.read.schema(", ".join(f"{heading} string" for heading in commit["headings"]))
     texts = reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(log.path(commit["folder"]))
     require_columns(texts, columns, f"the export at {path}")
-    return texts.selectExpr(*(f"cast(nullif({name.upper()}, '') AS {kind}) AS {name}" for name, kind in columns.items()))
+    return texts.selectExpr(*(f"cast(nullif({name}, '') AS {kind}) AS {name}" for name, kind in columns.items()))

@@ -25,7 +25,7 @@ def months_of(rows: DataFrame) -> list[str]:
 
 
 def in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
-    """The rows of the given months. On a table that is partitioned by month, no other files are opened."""
+    """The rows of the given months."""
     return rows.where(F.col("year_month").isin(list(months)))
 
 
@@ -57,15 +57,15 @@ class Table:
         """
         return next_version(self._log.latest()) - 1
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays as it is when the table changes afterwards."""
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some ``months``. The result stays as it is when the table changes later."""
         commit = self._log.latest() if self._columns else self._log.require_latest()
-        if commit is None:
-            return no_rows(self._spark, self._columns)
-        if not commit["folders"]:
-            return no_rows(self._spark, _column_types(commit))
+        folders = [name for name in _folders(commit) if months is None or _month_of(name) in (None, *months)]
+        if not folders:
+            return no_rows(self._spark, _column_types(commit) if commit else self._columns)
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self._log.root)
-        return reader.parquet(*map(self._log.path, commit["folders"])).selectExpr(*_column_types(commit))
+        rows = reader.parquet(*map(self._log.path, folders)).selectExpr(*_column_types(commit))
+        return rows if months is None else in_months(rows, months)
 
     def replace(self, rows: DataFrame, if_version: int | None = None) -> "Table":
         """Create the table or replace all of it."""
@@ -87,7 +87,7 @@ class Table:
         if not self._by_month:
             raise ValueError("Only a table that is partitioned by month can have months replaced")
         previous = self._log.latest()
-        kept = [folder for folder in _folders(previous) if folder.rpartition(_MONTH_FOLDER)[2] not in months]
+        kept = [folder for folder in _folders(previous) if _month_of(folder) not in months]
         rows = in_months(_aligned(rows, previous), months)
         self._commit(previous, rows, kept + self._write(rows))
 
@@ -162,6 +162,10 @@ def _folders(commit: dict | None) -> list[str]:
     return commit["folders"] if commit else []
 
 
+def _month_of(folder: str) -> str | None:
+    return folder.partition(_MONTH_FOLDER)[2] or None
+
+
 def _column_types(commit: dict) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit["schema"])}
 

@@ -6,11 +6,11 @@ from nightyield.operators.features import with_trends
 from nightyield.operators.history import LATEST_VISIT
 from nightyield.operators.relational import derive, first_per_key, lookup, no_rows
 from nightyield.operators.validation import conform
-from nightyield.schemas import BOOKED_TRENDS, KEYS, PRICE_TRENDS
+from nightyield.schemas import BOOKED_TRENDS, KEYS, PRICE_TRENDS, declare
 from nightyield.sources.tables import KeyedTable
 from nightyield.streaming.live import LiveTable
 
-_VISIT = {"id": "bigint", "year_month": "string", "scraped_date": "date", "txn_price": "double", "booked": "bigint"}
+_VISIT = declare("id bigint, year_month string, scraped_date date, txn_price double, booked bigint")
 
 
 def maintain_lag_features(history: DataFrame, folder: str, every: str | None = None) -> LiveTable:

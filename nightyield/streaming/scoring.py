@@ -9,21 +9,15 @@ from nightyield.operators.history import lone_request_features, standing_lags
 from nightyield.operators.pricing import best_prices, lowest_scores, monotone_curves, scored_points
 from nightyield.operators.relational import first_per_key, lookup, unseen
 from nightyield.operators.validation import conform
-from nightyield.schemas import FORECAST_REQUEST, KEYS
+from nightyield.schemas import FORECAST_REQUEST, KEYS, declare
 from nightyield.session import checkpoint, stage
-from nightyield.sources.tables import KeyedTable, Table, in_months, months_of
+from nightyield.sources.tables import KeyedTable, Table, months_of
 from nightyield.streaming.live import LiveTable
 
-_ANSWERS = {"request_id": "bigint", "id": "bigint", "year_month": "string", "txn_price": "double", "booked": "int"}
-_WINNERS = {
-    "id": "bigint",
-    "year_month": "string",
-    "price_rate": "double",
-    "price": "double",
-    "booked": "int",
-    "revenue": "double",
-    "obj": "double",
-}
+_ANSWERS = declare("request_id bigint, id bigint, year_month string, txn_price double, booked int")
+_WINNERS = declare(
+    "id bigint, year_month string, price_rate double, price double, booked int, revenue double, obj double"
+)
 
 
 def answer_requests(
@@ -60,7 +54,7 @@ def maintain_best_prices(
     def apply(arrived: DataFrame, batch: int) -> None:
         points.append(lowest_scores(arrived), batch)
         touched = lookup(arrived.select(*KEYS).distinct())
-        curves = in_months(points.read(), months_of(arrived)).join(touched, list(KEYS), "left_semi")
+        curves = points.read(months_of(touched)).join(touched, list(KEYS), "left_semi")
         winners.upsert(best_prices(monotone_curves(lowest_scores(curves)), hosting_cost), batch)
 
     return LiveTable.start(scored_points(scores), winners, apply, folder, every)

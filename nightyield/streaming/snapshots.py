@@ -2,20 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.operators.calendar import monthly_calendar, with_month
+from nightyield.operators.calendar import monthly_calendar, pack_months, unpack_nights, with_month
 from nightyield.operators.cleansing import type_calendar, type_listings
-from nightyield.operators.relational import lookup, summarise, unseen
+from nightyield.operators.relational import broadcast_if_small, summarise, unseen
 from nightyield.operators.snapshots import Schedule
 from nightyield.operators.validation import require_columns
-from nightyield.schemas import KEYS, RAW_CALENDAR
-from nightyield.session import checkpoint, concurrently, together
+from nightyield.schemas import KEYS, RAW_CALENDAR, declare
+from nightyield.session import checkpoint, concurrently
 from nightyield.sources.csv_files import CALENDAR_FILES, TableDelivery
-from nightyield.sources.tables import KeyedTable, Table, clustered_by_month, in_months, months_of
+from nightyield.sources.tables import KeyedTable, Table, clustered_by_month, months_of
 from nightyield.streaming.live import LiveTable
 
 _RAW_ROWS = {"source_file": "string", **RAW_CALENDAR, "scraped_date": "date"}
-_VERDICTS = {"file_name": "string", "kind": "string", "status": "string", "missing_columns": "string", "row_count": "bigint"}
-_MONTHS = {"id": "bigint", "year_month": "string", "base_price": "double", "txn_price": "double", "booked": "bigint"}
+_VERDICTS = declare("file_name string, kind string, status string, missing_columns string, row_count bigint")
+_MONTHS = declare("id bigint, year_month string, base_price double, txn_price double, booked bigint")
 
 
 def file_log(spark: SparkSession, folder: str) -> Table:
@@ -44,11 +44,11 @@ def ingest_calendar_files(files: DataFrame, folder: str, every: str | None = Non
 def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep bookings and median prices per listing and month current.
 
-    All typed nights are kept, because a late row can re-date its file and so hand nights back to another. A batch
+    All nights are kept, because a late row can re-date its file and so hand nights back to another. A batch
     recomputes only the listing-months it adds governed nights to, or in which a day passes to another file.
     """
     spark = raw_calendar.sparkSession
-    nights = Table(spark, f"{folder}/nights", by_month=True)
+    archive = Table(spark, f"{folder}/nights", by_month=True)
     sightings = Table(spark, f"{folder}/file_dates")
     months = KeyedTable(spark, f"{folder}/monthly_calendar", KEYS, _MONTHS)
 
@@ -57,24 +57,21 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
         return Schedule.of(summarise(seen, ["source_file"], scraped_date="min(date)"))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        # A file governs its earliest nights, so a listing-month's first night tells whether any is governed.
-        first_nights, _ = together(
-            spark,
-            lambda: checkpoint(summarise(arrived, ["source_file", *KEYS], date="min(date)")),
-            lambda: nights.append(clustered_by_month(arrived), batch),
-        )
-        sightings.append(summarise(first_nights, ["source_file"], date="min(date)", batch=f"{batch}L"), batch)
+        packed = checkpoint(pack_months(arrived, "source_file"))
+        first_nights = summarise(unpack_nights(packed), ["source_file"], date="min(date)", batch=f"{batch}L")
+        additions = {archive: clustered_by_month(packed), sightings: first_nights}
+        concurrently(spark, lambda table: table.append(additions[table], batch), additions)
 
         before, after = concurrently(spark, schedule_after, [batch - 1, batch])
         handed_over = before.changes(after)
-        reassigned = handed_over.keep(in_months(nights.read(), handed_over.months()))
-        touched = checkpoint(reassigned.select(*KEYS).union(after.keep(first_nights).select(*KEYS)).distinct())
+        reassigned = handed_over.keep(unpack_nights(archive.read(handed_over.months())))
+        touched = checkpoint(reassigned.unionByName(after.keep(unpack_nights(packed))).select(*KEYS).distinct())
 
-        kept = after.keep(in_months(nights.read(), months_of(touched)))
-        recomputed = monthly_calendar(kept.join(lookup(touched), list(KEYS), "left_semi"))
+        stored = archive.read(months_of(touched)).join(broadcast_if_small(touched), list(KEYS), "left_semi")
+        recomputed = monthly_calendar(after.keep(unpack_nights(stored)))
         months.upsert(touched.join(recomputed, list(KEYS), "left"), batch, delete_where="booked IS NULL")
 
-    typed = with_month(type_calendar(raw_calendar)).where("date IS NOT NULL").drop("available")
+    typed = with_month(type_calendar(raw_calendar)).where("date IS NOT NULL")
     return LiveTable.start(typed, months, apply, folder, every)
 
 

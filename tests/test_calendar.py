@@ -9,6 +9,7 @@ from nightyield.operators import calendar, calendar_audit
 from nightyield.operators.cleansing import cleanse_calendar, cleanse_listings
 from nightyield.operators.panel import build_panel
 from nightyield.operators.snapshots import Schedule, Span
+from nightyield.schemas import names
 from tests.building import INF, fetch, physical_plan, raw_calendar, raw_listings, values, visit
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -43,7 +44,8 @@ def test_changes_between_schedules_are_the_days_that_differ():
 
 
 def test_a_listing_that_a_newer_file_skips_is_not_filled_in():
-    rows = [*fetch("old", 1, "2020-01-01", 4, 10), *fetch("old", 2, "2020-01-01", 4), *fetch("new", 1, "2020-01-03", 2, 20)]
+    rows = [*fetch("old", 1, "2020-01-01", 4, 10), *fetch("old", 2, "2020-01-01", 4)]
+    rows += fetch("new", 1, "2020-01-03", 2, 20)
     nights = calendar.trim_snapshots(raw_calendar(rows)).selectExpr("id", "day(date)", "txn_price")
     assert values(nights) == [(1, 1, 10), (1, 2, 10), (1, 3, 20), (1, 4, 20), (2, 1, 100), (2, 2, 100)]
 
@@ -89,7 +91,7 @@ def test_cleansing_keeps_every_row_and_stamps_its_file():
         )
     )
     assert len(listings.columns) == 77
-    shown = ["id", "year_month", "property_type", "cleaning_fee", "bathrooms", "host_response_rate", "avg_minimum_nights"]
+    shown = names("id year_month property_type cleaning_fee bathrooms host_response_rate avg_minimum_nights")
     assert values(listings, *shown) == [
         (1, "2020-01", " étage", 1000, None, None, None),
         (2, "2020-01", None, None, None, 95, 2.5),

@@ -35,7 +35,8 @@ def test_indicators_follow_code_point_order_and_unseen_values_have_none(spark, t
     rows = frame(COLUMNS, [(0, 2.5, True, "a", "x"), (1, None, False, "z", None)])
     vectors = [vector.toArray().tolist() for vector in column(encoder.encode(rows), "features", by="at")]
     assert vectors == [[2.5, 1, 0, 1, 0, 0, 0, 1], [MISSING, 0, 0, 0, 0, 0, 0, 0]]
-    assert values(encoder.with_slots(rows), "at", "kind_slot", "area_slot", "width") == [(0, 1, 5, 6), (1, None, None, 6)]
+    slots = values(encoder.with_slots(rows), "at", "kind_slot", "area_slot", "width")
+    assert slots == [(0, 1, 5, 6), (1, None, None, 6)]
     described = encoder.describe(encoder.encode(rows).selectExpr("'all' AS part", "features"), by="part")
     assert values(described.drop("part"))[:4] == [
         (0, "size", 1, 1, 2.5),

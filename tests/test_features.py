@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from nightyield.operators.drift import feature_drift
 from nightyield.operators.history import fill_missing_months, model_features, price_series, request_features
 from nightyield.operators.pricing import candidate_features
 from nightyield.schemas import FEATURE_TABLES, FORECAST_REQUEST, MODEL_COLUMNS, NUMERIC_FEATURES, RAW_LISTING
@@ -39,7 +40,8 @@ def test_lags_count_observed_rows_and_medians_need_three_values():
 
 def test_no_feature_reads_its_own_months_bookings():
     changed = [*SERIES[:-1], month(1, "2020-06", 110, 0)]
-    assert values(model_features(history(changed)).drop("booked")) == values(model_features(history(SERIES)).drop("booked"))
+    before, after = (model_features(history(rows)).drop("booked") for rows in (SERIES, changed))
+    assert values(before) == values(after)
 
 
 def test_model_rows_are_anchored_on_the_first_of_the_month():
@@ -56,7 +58,8 @@ def test_requests_replace_history_and_follow_each_other():
     asked = [request(1, 1, "2020-03", 500), request(2, 1, "2020-03", 95), request(3, 1, "2020-04", 70)]
     features = request_features(requests([*asked, *asked, request(4, 2, "2020-07", NAN)]), history(SERIES))
     assert features.columns == list(MODEL_COLUMNS)
-    assert values(features, "id", "year_month", "txn_price", "price_lag_1", "booked", "booked_lag_1", "booked_lag_3") == [
+    shown = ["id", "year_month", "txn_price", "price_lag_1", "booked", "booked_lag_1", "booked_lag_3"]
+    assert values(features, *shown) == [
         (1, "2020-03", 95, 120, None, 20, None),
         (1, "2020-04", 70, 95, None, None, 10),
         (2, "2020-07", None, None, None, None, None),
@@ -89,3 +92,14 @@ def test_missing_months_carry_the_last_known_price_only():
         ("2019-01", False, 80, None, 80, None),
         ("2019-02", True, 90, 5, 80, None),
     ]
+
+
+def test_drift_measures_moved_numbers_and_changed_categories():
+    past = history(month(at, "2020-01", 100, 1, beds=beds, room_type="home") for at, beds in enumerate([1, 3, 1, 3]))
+    details = [(0, 5, "home"), (1, 4, "yurt"), (2, None, "yurt"), (3, None, None)]
+    asked = requests(request(at, at, "2020-02", 100, beds=beds, room_type=room) for at, beds, room in details)
+    drift = {row[0]: row[1:] for row in values(feature_drift(model_features(past), request_features(asked, past)))}
+    assert len(drift) == 59
+    assert drift["beds"] == (0, 0.5, pytest.approx(2.5), None)
+    assert drift["room_type"] == (0, 0.25, 0.75, 0.5)
+    assert drift["price_lag_1"] == (1, 0, None, None)

@@ -64,7 +64,8 @@ def test_day_first_times_ignore_the_session_zone():
 
 def test_days_ago():
     good = {"today": 0, "yesterday": 1, "a week ago": 7, "1 days ago": 1, "12 month ago": 360}
-    check(parsing.days_ago("x"), "x string", good | dict.fromkeys(["never", "2  days ago", "12345 days ago", "a year ago"]))
+    bad = ["never", "2  days ago", "12345 days ago", "a year ago"]
+    check(parsing.days_ago("x"), "x string", good | dict.fromkeys(bad))
 
 
 def test_list_items():
@@ -89,7 +90,7 @@ def test_medians():
     triples = {triple: statistics.median(triple) for triple in itertools.product([1.0, 2.0, 5.0], repeat=3)}
     check(numbers.median_of_three("a", "b", "c"), "a double, b double, c double", triples | {(1.0, None, 2.0): None})
     arrays = [[], [4.0], [1.0, 2.0], [1.0, 2.0, 9.0], [1.0, 2.0, 4.0, 9.0]]
-    assert evaluate(numbers.median_of_sorted("x"), "x array<double>", arrays) == [None, 4, 1.5, 2, 3]
+    assert evaluate(numbers.median_of_sorted("x", "size(x)"), "x array<double>", arrays) == [None, 4, 1.5, 2, 3]
 
 
 def test_whole_nights():

@@ -128,7 +128,8 @@ def test_early_stopping_ends_at_the_limit_and_its_model_can_be_saved(spark, rows
     curve = stopping.learning_curve(spark).toPandas()
     assert curve["round"].tolist() == [1, 2, 3, 4] and curve.is_best.sum() == 1 and set(curve.round_limit) == {4}
     stopping.model.save(spark, str(tmp_path))
-    assert values(predictions(DemandModel.load(spark, str(tmp_path)), rows)) == values(predictions(stopping.model, rows))
+    reloaded = DemandModel.load(spark, str(tmp_path))
+    assert values(predictions(reloaded, rows)) == values(predictions(stopping.model, rows))
 
 
 def test_tuning_tests_only_the_winner(rows):
@@ -143,7 +144,8 @@ def test_tuning_tests_only_the_winner(rows):
 def test_an_experiment_logs_and_saves_each_contender_in_order(spark, rows, tmp_path):
     ledger, contenders = Ledger(spark, str(tmp_path / "ledger")), [replace(SMALL, trees=1, max_depth=1), SMALL]
     assert run_experiment(split_by_month(rows, "2020-06"), contenders, ledger, str(tmp_path)) == 1
-    (_, _, stump), (_, comment, trees) = values(ledger.read().where("metric = 'RMSE'"), "submission_id", "comment", "value")
+    logged = values(ledger.read().where("metric = 'RMSE'"), "submission_id", "comment", "value")
+    (_, _, stump), (_, comment, trees) = logged
     assert trees < stump and "trees=4" in comment and ledger.read().count() == 8
     assert DemandModel.load(spark, str(tmp_path / "experiment-1/submission-2")).regressor.getNumTrees == 4
 

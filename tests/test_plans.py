@@ -53,7 +53,10 @@ def test_a_query_stays_in_the_jvm_and_joins_on_keys(outcomes, name):
 def test_a_feature_table_reads_only_its_own_columns(spark, folder, configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
     scans = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(features.booked_features(spark, folder)))
-    assert sorted(scans) == ["id:bigint,source_file:string", "listing_id:bigint,date:string,available:string,source_file:string"]
+    assert sorted(scans) == [
+        "id:bigint,source_file:string",
+        "listing_id:bigint,date:string,available:string,source_file:string",
+    ]
 
 
 def test_estimated_quantiles_lie_within_half_a_percent_of_their_rank(spark):

@@ -4,10 +4,28 @@ import pytest
 
 from nightyield.jobs import scoring
 from nightyield.operators import price_review
-from nightyield.operators.pricing import PriceGrid, best_prices, best_prices_by_cost, candidate_prices, curves_from_scores
+from nightyield.operators.pricing import (
+    PriceGrid,
+    best_prices,
+    best_prices_by_cost,
+    candidate_prices,
+    curves_from_scores,
+)
 from nightyield.schemas import CANDIDATE_SCORE
 from nightyield.sources.tables import Table
-from tests.building import INF, NAN, FormulaModel, column, frame, history, month, physical_plan, request, requests, values
+from tests.building import (
+    INF,
+    NAN,
+    FormulaModel,
+    column,
+    frame,
+    history,
+    month,
+    physical_plan,
+    request,
+    requests,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 

@@ -35,7 +35,8 @@ def test_a_range_needs_both_bounds_and_prunes_months(table):
 
 
 def test_a_failed_write_changes_nothing(spark, table):
-    failing = spark.range(100).selectExpr("id", "'2020-01' AS year_month", "if(id = 99, raise_error('stop'), '') AS note")
+    note = "if(id = 99, raise_error('stop'), '') AS note"
+    failing = spark.range(100).selectExpr("id", "'2020-01' AS year_month", note)
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert values(table.read()) == ROWS

@@ -63,7 +63,8 @@ def test_each_file_is_loaded_once_and_refusals_are_recorded(spark, feed, tmp_pat
         [("calendar_a.csv", good), ("calendar_b.csv", reordered)],
         [("notes.txt", good)],
     ]
-    raw = feed(ingest_calendar_files, "snapshot_files", [frame("file_name string, body string", rows) for rows in batches])
+    tables = [frame("file_name string, body string", rows) for rows in batches]
+    raw = feed(ingest_calendar_files, "snapshot_files", tables)
     assert values(raw, "listing_id", "scraped_date") == [(1, date(2020, 1, 2))] * 2 + [(2, date(2020, 2, 1))]
     assert values(file_log(spark, str(tmp_path / "job")).read(), "file_name", "status") == [
         ("calendar_a.csv", "ok"),
@@ -75,9 +76,9 @@ def test_each_file_is_loaded_once_and_refusals_are_recorded(spark, feed, tmp_pat
 def test_months_change_vanish_and_return_as_files_arrive_and_are_redated(feed):
     batches = [
         [*fetch("a", 1, "2020-01-20", 80, 10, "f"), *fetch("a", 2, "2020-01-20", 80, 10, "f")],
-        [*fetch("b", 1, "2020-01-30", 60, 20), *fetch("b", 4, "2020-01-30", 9, 20), *fetch("c", 1, "2020-03-10", 40, 30)],
+        fetch("b", 1, "2020-01-30", 60, 20) + fetch("b", 4, "2020-01-30", 9, 20) + fetch("c", 1, "2020-03-10", 40, 30),
         [(1, "junk", "t", "$1", "$1", "undated")],
-        [*fetch("b", 3, "2020-01-05", 3, 25), *fetch("c", 5, "2020-03-12", 40, 35), *fetch("c", 1, "2020-03-10", 9, 99)],
+        fetch("b", 3, "2020-01-05", 3, 25) + fetch("c", 5, "2020-03-12", 40, 35) + fetch("c", 1, "2020-03-10", 9, 99),
     ]
     live = feed(maintain_monthly_calendar, "calendar_snapshots", [raw_calendar(rows) for rows in batches])
     assert values(live) == values(monthly_calendar(governed_rows(raw_calendar(sum(batches, [])))))
