@@ -12,6 +12,7 @@ from nightyield.functions.numbers import double
 from nightyield.operators.calendar import pack_months, unpack_nights, with_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
 from nightyield.operators.relational import derive, first_per_key, summarise
+from nightyield.operators.validation import require_rows
 from nightyield.session import checkpoint
 from nightyield.sources.commits import CommitLog
 
@@ -65,8 +66,9 @@ class BookingClassifier:
     @classmethod
     def fit(cls, nights: DataFrame) -> "BookingClassifier":
         """Fit on all nights whose outcome is known."""
-        features = array_to_vector(F.expr(f"array({', '.join(_TERMS)})"))
-        rows = nights.where("booked IS NOT NULL").select(features.alias("features"), "booked")
+        known = nights.where("booked IS NOT NULL")
+        require_rows(known, "the nights to train on")
+        rows = known.select(array_to_vector(F.expr(f"array({', '.join(_TERMS)})")).alias("features"), "booked")
         return cls(LogisticRegression(labelCol="booked", family="binomial", regParam=1e-4, tol=1e-4).fit(rows))
 
     def predict(self, nights: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ and is filled before the shuffle. Joins and windows work on the packed rows, and
 
 from pyspark.sql import DataFrame
 
-from nightyield.functions.dates import month_key, month_start, week_start
+from nightyield.functions.dates import month_start, week_start
 from nightyield.functions.numbers import median_of_sorted
-from nightyield.operators.cleansing import require_calendar, type_nights
+from nightyield.operators.cleansing import require_calendar, type_calendar, type_nights
 from nightyield.operators.relational import derive, summarise
 from nightyield.operators.snapshots import Schedule, file_dates
 
@@ -54,22 +54,35 @@ def trim_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_month(nights: DataFrame) -> DataFrame:
-    """Add the night's ``year_month``."""
-    return derive(nights, year_month=month_key("date"))
-
-
 def pack_months(nights: DataFrame, *within: str) -> DataFrame:
     """One packed row per listing, month and ``within`` columns. Repeated nights count with their greatest values."""
     return _pack(derive(nights, day="day(date) - 1"), ["id", "year_month", *within], length=31)
 
 
+def pack_files(raw: DataFrame) -> DataFrame:
+    """Everything that raw calendar rows say, overlaps included: one packed row per listing, month and file."""
+    # A row without a valid date fills no slot, so it is cheapest to drop what is left of such rows afterwards.
+    nights = type_calendar(raw, "left(date, 7) AS year_month")
+    return pack_months(nights, "source_file").where("seen_days IS NOT NULL")
+
+
+def days_in(months: DataFrame, mask: str) -> DataFrame:
+    """Repeat each monthly row for every bit of its column ``mask``, adding the bit's number ``day`` and ``date``."""
+    days = derive(months, date=month_start("year_month")).selectExpr("*", "explode(sequence(0, 30)) AS day")
+    return derive(days.where(f"getbit({mask}, day) = 1"), date="date_add(date, day)")
+
+
+def packed_file_dates(packed: DataFrame) -> DataFrame:
+    """Each file of ``pack_files`` with its ``scraped_date``."""
+    days_before_first = "bit_count(bigint(~seen_days & (seen_days - 1)))"
+    first_night = f"date_add({month_start('year_month')}, {days_before_first})"
+    return summarise(packed, ["source_file"], scraped_date=f"min({first_night})")
+
+
 def unpack_nights(months: DataFrame) -> DataFrame:
     """One row per night of packed months, with its ``date``, ``booked`` and prices. Other columns are repeated."""
-    days = derive(months, date=month_start("year_month")).selectExpr("*", "explode(sequence(0, 30)) AS day")
     return derive(
-        days.where("getbit(seen_days, day) = 1"),
-        date="date_add(date, day)",
+        days_in(months, "seen_days"),
         booked="CASE WHEN getbit(known_days, day) = 1 THEN int(getbit(booked_days, day)) END",
         **{price: f"{price}s[day]" for price in _PRICES},
     ).drop("day", *PACKED_COLUMNS)

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from nightyield.operators.calendar import schedule_of, with_month
+from nightyield.operators.calendar import days_in, pack_files, packed_file_dates, schedule_of
 from nightyield.operators.cleansing import type_calendar
 from nightyield.operators.relational import derive, lookup, summarise
-from nightyield.operators.snapshots import file_dates, number_files
+from nightyield.operators.snapshots import number_files
+from nightyield.schemas import KEYS
+from nightyield.session import checkpoint
 
 # 2^14 buckets per sketch give a standard error below one percent.
 _SKETCH_BITS = 14
@@ -43,20 +45,26 @@ def audit_files(raw: DataFrame) -> DataFrame:
 
 def late_booking_pickup(raw: DataFrame) -> DataFrame:
     """How many nights changed hands between each file and the one before it, by weeks of lead time."""
-    files = lookup(number_files(file_dates(raw, "date")))
-    nights = type_calendar(raw).join(files, "source_file")
+    months = checkpoint(pack_files(raw).select(*KEYS, "source_file", "seen_days", "known_days", "booked_days"))
+    files = lookup(number_files(packed_file_dates(months)))
 
     # A file is the later half of its own pair and the earlier half of the next, so one aggregate compares them.
-    halves = nights.selectExpr("id", "date", "booked", "file_number", "explode(array(0, 1)) AS is_earlier")
-    compared = summarise(
+    halves = months.join(files, "source_file").selectExpr("*", "explode(array(0, 1)) AS is_earlier")
+    pairs = summarise(
         derive(halves, file_number="file_number + is_earlier"),
-        ["file_number", "id", "date"],
-        earlier="max(booked) FILTER (WHERE is_earlier = 1)",
-        later="max(booked) FILTER (WHERE is_earlier = 0)",
-    ).where("date + earlier + later IS NOT NULL")
-
+        ["file_number", *KEYS],
+        in_both="if(count(*) = 2, bit_and(known_days), 0)",
+        earlier="max(booked_days) FILTER (WHERE is_earlier = 1)",
+        later="max(booked_days) FILTER (WHERE is_earlier = 0)",
+    )
+    nights = derive(
+        days_in(pairs.where("in_both != 0").join(files, "file_number"), "in_both"),
+        lead_week="int(datediff(date, scraped_date) div 7)",
+        earlier="getbit(earlier, day)",
+        later="getbit(later, day)",
+    )
     weeks = summarise(
-        derive(compared.join(files, "file_number"), lead_week="int(datediff(date, scraped_date) div 7)"),
+        nights,
         ["source_file", "lead_week"],
         nights="count(*)",
         free_before="count_if(earlier = 0)",
@@ -69,7 +77,7 @@ def late_booking_pickup(raw: DataFrame) -> DataFrame:
 def estimate_coverage(raw: DataFrame) -> DataFrame:
     """Estimated distinct listings and listing-nights per month and for ``all``, from one pass of sketches."""
     months = summarise(
-        with_month(type_calendar(raw)),
+        derive(type_calendar(raw, "left(date, 7) AS month"), year_month="if(date IS NULL, NULL, month)"),
         ["year_month"],
         row_count="count(*)",
         listings=f"hll_sketch_agg(id, {_SKETCH_BITS})",

@@ -43,21 +43,13 @@ def read_sides(raw_calendar: DataFrame, raw_listings: DataFrame) -> list[DataFra
 
 def panel_coverage(nights: DataFrame, listings: DataFrame) -> DataFrame:
     """Per month, how many listings the panel keeps, loses on either side, or finds in several snapshots."""
-    sightings = nights.select(*KEYS).unionByName(
-        listings.where("year_month IS NOT NULL").select(*KEYS, "source_file"), allowMissingColumns=True
-    )
-    seen = summarise(
-        sightings,
-        KEYS,
-        in_calendar="bool_or(source_file IS NULL)",
-        in_listings="bool_or(source_file IS NOT NULL)",
-        in_several="min(source_file) < max(source_file)",
-    )
+    in_calendar = summarise(nights, KEYS, nights="count(*)")
+    in_listings = summarise(listings.where("year_month IS NOT NULL"), KEYS, files="count(DISTINCT source_file)")
     return summarise(
-        seen,
+        in_calendar.join(in_listings, list(KEYS), "full"),
         ["year_month"],
-        matched="count_if(in_calendar AND in_listings)",
-        calendar_only="count_if(NOT in_listings)",
-        listing_only="count_if(NOT in_calendar)",
-        multi_snapshot="count_if(in_several)",
+        matched="count_if(nights > 0 AND files > 0)",
+        calendar_only="count_if(files IS NULL)",
+        listing_only="count_if(nights IS NULL)",
+        multi_snapshot="count_if(files > 1)",
     )

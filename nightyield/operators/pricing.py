@@ -7,13 +7,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightyield.functions.numbers import double, is_finite, whole_nights
+from nightyield.functions.numbers import double, is_finite, magnitude_band, whole_nights
 from nightyield.operators.features import MONTH_ANCHOR, with_row_features
 from nightyield.operators.history import continue_history, latest_price_requests
-from nightyield.operators.relational import derive, summarise
+from nightyield.operators.relational import derive, first_per_key, lookup, summarise, with_preceding
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import CANDIDATE_SCORE, KEYS
 
+_REVENUE = "rint(price * booked)"
+# A curve with more points than any price grid has is not left to a single task.
+_LONG_CURVE = 2_000
+
 
 @dataclass(frozen=True)
 class PriceGrid:
@@ -64,25 +68,42 @@ def scored_points(scores: DataFrame) -> DataFrame:
 
 
 def lowest_scores(points: DataFrame) -> DataFrame:
-    """One point per candidate, with its lowest score. However often a curve was rescored, it stays grid-sized."""
+    """One point per candidate, with its lowest score."""
     return summarise(points, [*KEYS, "price_rate", "price"], booked="min(booked)")
 
 
 def monotone_curves(points: DataFrame) -> DataFrame:
-    """Make demand never rise with price, by a running minimum along each curve, and add the ``revenue``."""
+    """Make demand never rise with price, by a running minimum along each grid-sized curve, and add ``revenue``."""
     falling = derive(points, booked="min(booked) OVER (PARTITION BY id, year_month ORDER BY price)")
-    return derive(falling, revenue="rint(price * booked)")
+    return derive(falling, revenue=_REVENUE)
+
+
+def curves_from_points(points: DataFrame) -> DataFrame:
+    """Demand curves from ``scored_points``, of which a curve may have any number. Long curves are split."""
+    oversized = summarise(points, KEYS, size="count(*)").where(f"size > {_LONG_CURVE}").drop("size")
+    if oversized.isEmpty():
+        return monotone_curves(lowest_scores(points))
+    long = lookup(oversized)
+    short_curves, long_curves = (lowest_scores(points.join(long, list(KEYS), how)) for how in ("anti", "semi"))
+    # Among equal prices the lowest score comes first, so that all of them take it over.
+    running = with_preceding(
+        long_curves,
+        KEYS,
+        order="price, booked, price_rate",
+        block=magnitude_band("price"),
+        aggregates={"_cheaper": ("min", "booked")},
+    )
+    falling = derive(running, booked="least(booked, _cheaper)").drop("_cheaper")
+    return monotone_curves(short_curves).unionByName(derive(falling, revenue=_REVENUE))
 
 
 def curves_from_scores(scores: DataFrame) -> DataFrame:
     """Demand curves from candidate scores that were produced elsewhere."""
-    return monotone_curves(lowest_scores(scored_points(scores)))
+    return curves_from_points(scored_points(scores))
 
 
 def _keep_highest(curves: DataFrame, cost: str, keys: Sequence[str]) -> DataFrame:
-    valued = derive(curves, obj=f"rint(revenue - double(booked) * {cost})")
-    marked = derive(valued, _highest=f"max(obj) OVER (PARTITION BY {', '.join(keys)})")
-    return marked.where("obj = _highest").drop("_highest")
+    return first_per_key(derive(curves, obj=f"rint(revenue - double(booked) * {cost})"), keys, "obj DESC", ties=True)
 
 
 def best_prices(curves: DataFrame, hosting_cost: float = 0) -> DataFrame:

@@ -27,13 +27,14 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())).limit(0)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Keep one row per key: the first by the SQL ordering ``order``.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, ties: bool = False) -> DataFrame:
+    """Keep each key's first row by the SQL ordering ``order`` or, with ``ties``, all rows that rank first.
 
     Spark applies the limit inside each input partition before it shuffles, so a key with
-    any number of rows sends at most one of them per partition.
+    any number of rows sends only the first ones of each partition.
     """
-    ranked = derive(rows, _rank=f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
+    rank = "rank()" if ties else "row_number()"
+    ranked = derive(rows, _rank=f"{rank} OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
     return ranked.where("_rank = 1").drop("_rank")
 
 

@@ -40,7 +40,7 @@ class Database:
         folder = urlparse(work_folder(spark, "database"))
         if not runs_locally(spark) or folder.scheme not in ("", "file"):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:{folder.path};create=true", connections=1)
+        return cls(f"jdbc:derby:{folder.path};create=true")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Create or replace a monthly table.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightyield.operators.relational import derive, no_rows
+from nightyield.operators.relational import first_per_key, no_rows
 from nightyield.schemas import ddl
 from nightyield.sources.commits import CommitLog, ConcurrentWriteError, next_version
 
@@ -141,8 +141,8 @@ class KeyedTable:
         changes = self._changes.read()
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi")
-        aged = derive(changes, _age=f"rank() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY _version DESC)")
-        return aged.where("_age = 1 AND NOT _deleted").selectExpr(*self._columns)
+        newest = first_per_key(changes, self._keys, "_version DESC", ties=True)
+        return newest.where("NOT _deleted").selectExpr(*self._columns)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, delete_where: str = "false") -> bool:
         """Let ``rows`` replace all stored rows with the same keys. A row that meets ``delete_where`` only deletes.

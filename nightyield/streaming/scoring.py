@@ -6,7 +6,7 @@ from nightyield.jobs.scoring import score
 from nightyield.models.demand import Forecaster, as_forecaster
 from nightyield.operators.evaluation import error_metrics
 from nightyield.operators.history import lone_request_features, standing_lags
-from nightyield.operators.pricing import best_prices, lowest_scores, monotone_curves, scored_points
+from nightyield.operators.pricing import best_prices, curves_from_points, lowest_scores, scored_points
 from nightyield.operators.relational import first_per_key, lookup, unseen
 from nightyield.operators.validation import conform
 from nightyield.schemas import FORECAST_REQUEST, KEYS, declare
@@ -54,8 +54,8 @@ def maintain_best_prices(
     def apply(arrived: DataFrame, batch: int) -> None:
         points.append(lowest_scores(arrived), batch)
         touched = lookup(arrived.select(*KEYS).distinct())
-        curves = points.read(months_of(touched)).join(touched, list(KEYS), "left_semi")
-        winners.upsert(best_prices(monotone_curves(lowest_scores(curves)), hosting_cost), batch)
+        known = points.read(months_of(touched)).join(touched, list(KEYS), "left_semi")
+        winners.upsert(best_prices(curves_from_points(known), hosting_cost), batch)
 
     return LiveTable.start(scored_points(scores), winners, apply, folder, every)
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.operators.calendar import monthly_calendar, pack_months, unpack_nights, with_month
-from nightyield.operators.cleansing import type_calendar, type_listings
-from nightyield.operators.relational import broadcast_if_small, summarise, unseen
+from nightyield.operators.calendar import monthly_calendar, pack_files, packed_file_dates, unpack_nights
+from nightyield.operators.cleansing import require_calendar, type_listings
+from nightyield.operators.relational import broadcast_if_small, derive, summarise, unseen
 from nightyield.operators.snapshots import Schedule
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import KEYS, RAW_CALENDAR, declare
@@ -47,6 +47,7 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
     All nights are kept, because a late row can re-date its file and so hand nights back to another. A batch
     recomputes only the listing-months it adds governed nights to, or in which a day passes to another file.
     """
+    require_calendar(raw_calendar)
     spark = raw_calendar.sparkSession
     archive = Table(spark, f"{folder}/nights", by_month=True)
     sightings = Table(spark, f"{folder}/file_dates")
@@ -54,11 +55,11 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
 
     def schedule_after(batch: int) -> Schedule:
         seen = sightings.read().where(f"batch <= {batch}")
-        return Schedule.of(summarise(seen, ["source_file"], scraped_date="min(date)"))
+        return Schedule.of(summarise(seen, ["source_file"], scraped_date="min(scraped_date)"))
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        packed = checkpoint(pack_months(arrived, "source_file"))
-        first_nights = summarise(unpack_nights(packed), ["source_file"], date="min(date)", batch=f"{batch}L")
+        packed = checkpoint(pack_files(arrived))
+        first_nights = derive(packed_file_dates(packed), batch=f"{batch}L")
         additions = {archive: clustered_by_month(packed), sightings: first_nights}
         concurrently(spark, lambda table: table.append(additions[table], batch), additions)
 
@@ -71,8 +72,7 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
         recomputed = monthly_calendar(after.keep(unpack_nights(stored)))
         months.upsert(touched.join(recomputed, list(KEYS), "left"), batch, delete_where="booked IS NULL")
 
-    typed = with_month(type_calendar(raw_calendar)).where("date IS NOT NULL")
-    return LiveTable.start(typed, months, apply, folder, every)
+    return LiveTable.start(raw_calendar, months, apply, folder, every)
 
 
 def maintain_listings(raw_listings: DataFrame, folder: str, every: str | None = None) -> LiveTable:

@@ -1,5 +1,7 @@
 """Price grids, demand curves, the choice of prices and its review."""
 
+import random
+
 import pytest
 
 from nightyield.jobs import scoring
@@ -70,6 +72,20 @@ def test_equal_prices_and_rescored_candidates_take_the_lowest_score():
     assert column(curves(*curve({100: 9}), *curve({100: 6}), *odd), "booked", by="price_rate") == [4, 4, 0]
 
 
+def test_a_long_curve_is_split_and_still_matches_brute_force(monkeypatch):
+    monkeypatch.setattr("nightyield.operators.pricing._LONG_CURVE", 20)
+    chance = random.Random(9)
+    prices = [chance.randint(-20, 200) for _ in range(300)]
+    rows = [*BUMPY, *((2, "2020-01", chance.random(), price, 40 - price / 9 + chance.gauss(0, 2)) for price in prices)]
+    expected = [
+        (listing, rate, price, min(int(row[4]) for row in rows if row[0] == listing and row[3] <= price))
+        for listing, _, rate, price, _ in rows
+    ]
+    shaped = curves(*rows, *rows)
+    assert values(shaped, "id", "price_rate", "price", "booked") == sorted(expected)
+    assert "_block" in physical_plan(shaped)
+
+
 def test_best_prices_keep_ties_and_rise_with_the_hosting_cost():
     shaped = curves(*BUMPY, *curve({100: 12, 120: 10}, listing=2))
     assert values(best_prices(shaped), "id", "price") == [(1, 110), (2, 100), (2, 120)]
@@ -80,6 +96,10 @@ def test_best_prices_keep_ties_and_rise_with_the_hosting_cost():
     ]
 
 
+def test_zero_revenue_ties_whatever_the_sign_of_the_price():
+    assert values(best_prices(curves(*curve({-10: 0, 0: 0, 10: 0}))), "price") == [(-10,), (0,), (10,)]
+
+
 def test_winners_are_ranked_and_binned_by_rate():
     winners = curves(*(curve({price: 5}, listing)[0] for listing, price in enumerate([200, 200, 190, 120, 50])))
     ranked = price_review.rank_by_rate(winners)
