@@ -72,7 +72,7 @@ class FeatureEncoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. A null or unseen category leaves all of its indicators 0."""
         numbers = ", ".join(f"coalesce(double({name}), {MISSING}D)" for name in self.numeric)
-        numbered = self._with_indicators(rows).select(
+        numbered = self.with_indicators(rows).select(
             "*", array_to_vector(F.expr(f"array({numbers})")).alias("_numbers", metadata=_sized(len(self.numeric)))
         )
         parts = ["_numbers", "_indicators"] if self.indicators else ["_numbers"]
@@ -82,7 +82,7 @@ class FeatureEncoder:
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add ``<category>_slot``, the number of the indicator that is 1 or else null, and their count ``width``."""
-        hot = self._with_indicators(rows).withColumn("_indicators", F.unwrap_udt("_indicators")["indices"])
+        hot = self.with_indicators(rows).withColumn("_indicators", F.unwrap_udt("_indicators")["indices"])
         slots, first = {}, 0
         for column, values in self.categories.items():
             slots[f"{column}_slot"] = f"get(filter(_indicators, at -> at >= {first} AND at < {first + len(values)}), 0)"
@@ -120,7 +120,8 @@ class FeatureEncoder:
             )
         )
 
-    def _with_indicators(self, rows: DataFrame) -> DataFrame:
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse vector ``_indicators``."""
         # MLlib refuses an empty vocabulary; no token is ever empty, so that stand-in never matches.
         vocabulary = self.indicators or [""]
         tokens = ", ".join(f"'{column}=' || {column}" for column in self.categories)

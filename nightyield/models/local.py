@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import signed_log
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet
@@ -20,21 +21,22 @@ _ROWS_PER_SHARD = 100_000
 _LONGEST_MONTH = 31
 
 # A linear model needs long-tailed amounts on a log scale, and a marker for each missing value.
-_TERMS = {
-    "_intercept": "1",
-    **{f"_{name}": f"coalesce({name if name in BOOKED_TRENDS else signed_log(f'double({name})')}, 0)"
-       for name in NUMERIC_FEATURES},
-    **{f"_no_{name}": f"{name} IS NULL" for name in NUMERIC_FEATURES},
-    "_season_sin": "sin(month * pi() / 6)",
-    "_season_cos": "cos(month * pi() / 6)",
-}
+_SCALED = [name if name in BOOKED_TRENDS else signed_log(f"double({name})") for name in NUMERIC_FEATURES]
+_TERMS = (
+    "1D",
+    *(f"coalesce({scaled}, 0)" for scaled in _SCALED),
+    *(f"double({name} IS NULL)" for name in NUMERIC_FEATURES),
+    "sin(month * pi() / 6)",
+    "cos(month * pi() / 6)",
+)
 
 
 def _with_terms(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """Add the array ``_terms``. The neighbourhood is constant within a local model and so left out."""
+    """Add the array ``_terms``, the intercept first. The neighbourhood is constant in a local model, so left out."""
     categories = {name: values for name, values in encoder.categories.items() if name != "neighbourhood"}
-    encoded = replace(encoder, numeric=list(_TERMS), categories=categories).encode(derive(rows, **_TERMS))
-    return encoded.withColumn("_terms", vector_to_array("features")).drop("features", *_TERMS)
+    indicated = replace(encoder, categories=categories).with_indicators(rows)
+    terms = F.concat(F.expr(f"array({', '.join(_TERMS)})"), vector_to_array("_indicators"))
+    return indicated.withColumn("_terms", terms).drop("_indicators")
 
 
 def _fit_ridges(rows: DataFrame, encoder: FeatureEncoder, min_rows: int, penalty: float) -> DataFrame:

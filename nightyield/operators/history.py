@@ -1,43 +1,47 @@
 """Model rows from the monthly history, and for requests that continue it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key, month_start
 from nightyield.operators.features import BY_MONTH, MONTH_ANCHOR, with_features, with_lags, with_row_features
-from nightyield.operators.relational import derive, first_per_key, lookup
-from nightyield.operators.validation import conform
-from nightyield.schemas import FORECAST_REQUEST, HISTORY, KEYS, MODEL_COLUMNS, PRICE_REQUEST
+from nightyield.operators.relational import derive, first_per_key, is_small, lookup
+from nightyield.operators.validation import conform, has_column
+from nightyield.schemas import FORECAST_REQUEST, HISTORY, KEYS, MODEL_COLUMNS
 
 # Files without visit dates or request ids may still repeat a month. The values then decide, never the row order.
 LATEST_VISIT = "scraped_date DESC, booked DESC, txn_price DESC"
+_LATEST_REQUEST = "request_id DESC"
 
+_SERIES = (*KEYS, "txn_price", "booked")
 
-def latest_visits(history: DataFrame) -> DataFrame:
-    """One typed history row per listing and month: that of the latest visit."""
-    typed = conform(history, HISTORY, "the history", optional={"scraped_date": "date"})
-    dated = "scraped_date" in map(str.lower, history.columns)
-    return first_per_key(typed, KEYS, LATEST_VISIT if dated else f"{LATEST_VISIT}, xxhash64({', '.join(HISTORY)})")
 
+def _visits(history: DataFrame) -> DataFrame:
+    return conform(history, HISTORY, "the history", optional={"scraped_date": "date"})
 
-def _latest_requests(requests: DataFrame, columns: dict[str, str]) -> DataFrame:
+
+def typed_requests(requests: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The requests' ``columns``, typed, and a ``request_id`` that is made from them where none is given."""
     typed = conform(requests, columns, "the requests", optional={"request_id": "bigint"})
-    numbered = "request_id" in map(str.lower, requests.columns)
-    return first_per_key(typed, KEYS, "request_id DESC" if numbered else f"xxhash64({', '.join(columns)})")
+    return typed if has_column(requests, "request_id") else derive(typed, request_id=f"xxhash64({', '.join(columns)})")
 
 
-def latest_forecast_requests(requests: DataFrame) -> DataFrame:
-    """One typed forecast request per listing and month: that with the highest ``request_id``."""
-    return _latest_requests(requests, FORECAST_REQUEST)
+def latest_requests(typed: DataFrame) -> DataFrame:
+    """One of the ``typed_requests`` per listing and month: that with the highest ``request_id``."""
+    return first_per_key(typed, KEYS, _LATEST_REQUEST)
 
 
-def latest_price_requests(requests: DataFrame) -> DataFrame:
-    """One typed price request per listing and month: that with the highest ``request_id``."""
-    return _latest_requests(requests, PRICE_REQUEST)
+def latest_visits(history: DataFrame) -> DataFrame:
+    """One typed history row per listing and month: that of the latest visit."""
+    order = LATEST_VISIT if has_column(history, "scraped_date") else f"{LATEST_VISIT}, xxhash64({', '.join(HISTORY)})"
+    return first_per_key(_visits(history), KEYS, order)
 
 
 def price_series(history: DataFrame) -> DataFrame:
     """Each listing's monthly price and bookings: all that lags need of the history."""
-    return latest_visits(history).select(*KEYS, "txn_price", "booked")
+    return first_per_key(_visits(history), KEYS, LATEST_VISIT).select(*_SERIES)
 
 
 def model_features(history: DataFrame) -> DataFrame:
@@ -45,20 +49,23 @@ def model_features(history: DataFrame) -> DataFrame:
     return with_features(latest_visits(history), MONTH_ANCHOR).selectExpr(*MODEL_COLUMNS)
 
 
-def continue_history(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Give requests, one per listing and month, the lags they have as further rows of the history.
+def continue_history(typed: DataFrame, history: DataFrame) -> DataFrame:
+    """The latest of the ``typed_requests`` per listing and month, with the lags it has as a further history row.
 
     A request replaces the history's row for its month, so a later request sees an earlier one's price and no
-    bookings. Only four columns of the history are read.
+    bookings. Only five columns of the history are read, and for a few requests only their listings are shuffled.
     """
-    past = price_series(history).join(requests.select(*KEYS), list(KEYS), "left_anti")
-    months = derive(requests, _requested="true").unionByName(past, allowMissingColumns=True)
-    return with_lags(months).where("_requested").drop("_requested")
+    past, asked = _visits(history).select(*_SERIES, "scraped_date"), typed.select("id")
+    if is_small(asked):
+        past = past.join(F.broadcast(asked), "id", "left_semi")
+    rows = derive(typed, _requested="true").unionByName(past, allowMissingColumns=True)
+    months = first_per_key(rows, KEYS, f"_requested DESC, {_LATEST_REQUEST}, {LATEST_VISIT}")
+    return with_lags(months).where("_requested").drop("_requested", "scraped_date")
 
 
 def request_features(requests: DataFrame, history: DataFrame) -> DataFrame:
     """The model columns of each requested listing and month, with a null label."""
-    lagged = continue_history(latest_forecast_requests(requests), history)
+    lagged = continue_history(typed_requests(requests, FORECAST_REQUEST), history)
     return with_row_features(lagged, MONTH_ANCHOR).selectExpr(*MODEL_COLUMNS)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import double, is_finite, magnitude_band, whole_nights
 from nightyield.operators.features import MONTH_ANCHOR, with_row_features
-from nightyield.operators.history import continue_history, latest_price_requests
+from nightyield.operators.history import continue_history, latest_requests, typed_requests
 from nightyield.operators.relational import derive, first_per_key, lookup, summarise, with_preceding
 from nightyield.operators.validation import require_columns
-from nightyield.schemas import CANDIDATE_SCORE, KEYS
+from nightyield.schemas import CANDIDATE_SCORE, KEYS, PRICE_REQUEST
 
 _REVENUE = "rint(price * booked)"
 # A curve with more points than any price grid has is not left to a single task.
@@ -46,7 +46,8 @@ DEFAULT_GRID = PriceGrid()
 
 def candidate_prices(requests: DataFrame, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
     """The prices to try for each requested listing and month."""
-    return grid.expand(latest_price_requests(requests)).select(*KEYS, "grid_pos", "base_price", "price_rate", "price")
+    latest = latest_requests(typed_requests(requests, PRICE_REQUEST))
+    return grid.expand(latest).select(*KEYS, "grid_pos", "base_price", "price_rate", "price")
 
 
 def candidate_features(requests: DataFrame, history: DataFrame, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
@@ -55,7 +56,7 @@ def candidate_features(requests: DataFrame, history: DataFrame, grid: PriceGrid
     Lags are taken while a request is still one row. Candidates therefore all see the same real history rather
     than each other, and are never shuffled.
     """
-    at_base_price = derive(latest_price_requests(requests), txn_price="base_price")
+    at_base_price = derive(typed_requests(requests, PRICE_REQUEST), txn_price="base_price")
     candidates = grid.expand(continue_history(at_base_price, history))
     return with_row_features(derive(candidates, txn_price="price"), MONTH_ANCHOR)
 

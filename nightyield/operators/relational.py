@@ -38,9 +38,14 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, ties: bool =
     return ranked.where("_rank = 1").drop("_rank")
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a narrow table that is cheap to count may be broadcast."""
+    return stored.count() <= BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a narrow table that is cheap to count for broadcast, unless it has more than ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """The table, marked for broadcast if it ``is_small``."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def lookup(rows: DataFrame) -> DataFrame:
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not among the ``stored`` ones. A few rows don't cause a shuffle of all those."""
     seen = stored.join(lookup(rows.select(key).distinct()), key, "left_semi")
-    return rows.join(seen.select(key), key, "left_anti")
+    return rows.join(lookup(seen.select(key)), key, "left_anti")
 
 
 def with_preceding(

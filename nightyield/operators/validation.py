@@ -8,6 +8,11 @@ from nightyield.functions.numbers import finite
 from nightyield.functions.parsing import typed
 
 
+def has_column(rows: DataFrame, name: str) -> bool:
+    """Whether ``rows`` has the column in any letter case."""
+    return name in map(str.lower, rows.columns)
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], description: str) -> None:
     """Raise unless ``rows`` is a DataFrame with all required columns, in any letter case."""
     if not isinstance(rows, DataFrame):

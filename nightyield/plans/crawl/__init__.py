@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.operators import calendar, calendar_audit, cleansing, panel, validation
 from nightyield.plans import setup, views
-from nightyield.sources.datasets import read_dataset
 
 
 def cleanse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw listing row, typed and stamped with the date and month of its file."""
-    raw = read_dataset(spark, data_dir, "listing_snapshots")
+    raw = setup.read(spark, data_dir, "listing_snapshots")
     return cleansing.cleanse_listings(raw).selectExpr(*views.CLEANSED_LISTINGS)
 
 
 def cleanse_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw calendar row, typed and stamped with the date of its file."""
-    return cleansing.cleanse_calendar(read_dataset(spark, data_dir, "calendar_snapshots"))
+    return cleansing.cleanse_calendar(setup.read(spark, data_dir, "calendar_snapshots"))
 
 
 def unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,17 +24,17 @@ def unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing and night, from the newest snapshot that precedes the night."""
-    return calendar.trim_snapshots(read_dataset(spark, data_dir, "calendar_snapshots"))
+    return calendar.trim_snapshots(setup.read(spark, data_dir, "calendar_snapshots"))
 
 
 def monthly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights booked and median prices per listing and month."""
-    return calendar.monthly_calendar(calendar.governed_rows(read_dataset(spark, data_dir, "calendar_snapshots")))
+    return calendar.monthly_calendar(calendar.governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
 
 
 def weekly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights booked and median prices per listing and week, for hosts who set weekly prices."""
-    return calendar.weekly_calendar(calendar.governed_rows(read_dataset(spark, data_dir, "calendar_snapshots")))
+    return calendar.weekly_calendar(calendar.governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
 
 
 def join_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +54,14 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar file, the nights it governs and its undated, superseded and duplicate rows."""
-    return calendar_audit.audit_files(read_dataset(spark, data_dir, "calendar_snapshots"))
+    return calendar_audit.audit_files(setup.read(spark, data_dir, "calendar_snapshots"))
 
 
 def late_booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many free nights are booked by the next snapshot, which the monthly label partly misses."""
-    return calendar_audit.late_booking_pickup(read_dataset(spark, data_dir, "calendar_snapshots"))
+    return calendar_audit.late_booking_pickup(setup.read(spark, data_dir, "calendar_snapshots"))
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct listings and listing-nights in the raw calendars, per month and overall."""
-    return calendar_audit.estimate_coverage(read_dataset(spark, data_dir, "calendar_snapshots"))
+    return calendar_audit.estimate_coverage(setup.read(spark, data_dir, "calendar_snapshots"))

@@ -2,16 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.plans import views
-from nightyield.plans.setup import deliver
+from nightyield.plans import setup, views
 from nightyield.session import together
 from nightyield.sources.csv_files import CALENDAR_FILES, HISTORY_FILES, LISTING_FILES, FileKind, TableDelivery
-from nightyield.sources.datasets import read_dataset
 
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every calendar, listings and history file for its required columns and for emptiness."""
-    return TableDelivery(read_dataset(spark, data_dir, "snapshot_files")).validate()
+    return TableDelivery(setup.read(spark, data_dir, "snapshot_files")).validate()
 
 
 def scan_calendar_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +28,7 @@ def scan_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
-    delivery = TableDelivery(read_dataset(spark, data_dir, "snapshot_files"))
-    rows, _ = together(spark, lambda: delivery.load(kind), lambda: deliver(delivery.refused(kind), "refused-files"))
+    delivery = TableDelivery(setup.read(spark, data_dir, "snapshot_files"))
+    refused = delivery.refused(kind)
+    rows, _ = together(spark, lambda: delivery.load(kind), lambda: setup.deliver(refused, "refused-files"))
     return rows

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.operators import evaluation
 from nightyield.plans import setup
 from nightyield.session import checkpoint
-from nightyield.sources.datasets import read_dataset
 
 
 def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,19 +14,19 @@ def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE, MAPE and RMSLE of each sound run, to two places. Rejected runs are reported."""
-    metrics = checkpoint(evaluation.error_metrics(read_dataset(spark, data_dir, "run_predictions")))
+    metrics = checkpoint(evaluation.error_metrics(setup.read(spark, data_dir, "run_predictions")))
     setup.deliver(metrics.where("bad_rows > 0").select("run_id", "row_count", "bad_rows"), "rejected-runs")
     return evaluation.metric_rows(metrics, "run_id")
 
 
 def rmsle_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded training metric per run and month."""
-    return evaluation.monthly_rmsle(read_dataset(spark, data_dir, "run_predictions"))
+    return evaluation.monthly_rmsle(setup.read(spark, data_dir, "run_predictions"))
 
 
 def evaluate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound run's errors by neighbourhood and by room type."""
-    predictions = read_dataset(spark, data_dir, "run_predictions")
+    predictions = setup.read(spark, data_dir, "run_predictions")
     return evaluation.errors_by_segment(predictions, setup.model_rows(spark, data_dir))
 
 

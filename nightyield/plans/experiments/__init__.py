@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.jobs.ledger import Ledger
 from nightyield.operators import submissions
 from nightyield.plans import setup
-from nightyield.sources.datasets import read_dataset
 
 
 def submit_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,19 +28,19 @@ def experiment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ledger rows, with their time parsed and their submission's position in the experiment."""
-    return submissions.list_submissions(read_dataset(spark, data_dir, "model_tracker"))
+    return submissions.list_submissions(setup.read(spark, data_dir, "model_tracker"))
 
 
 def best_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's submissions with the lowest RMSLE."""
-    return submissions.best_submissions(read_dataset(spark, data_dir, "model_tracker"))
+    return submissions.best_submissions(setup.read(spark, data_dir, "model_tracker"))
 
 
 def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions of every experiment ranked on every metric."""
-    return submissions.leaderboard(read_dataset(spark, data_dir, "model_tracker"))
+    return submissions.leaderboard(setup.read(spark, data_dir, "model_tracker"))
 
 
 def submission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's metrics from submission to submission, with the best value so far."""
-    return submissions.trend(read_dataset(spark, data_dir, "model_tracker"))
+    return submissions.trend(setup.read(spark, data_dir, "model_tracker"))

@@ -10,7 +10,6 @@ from nightyield.plans import setup, views
 from nightyield.plans.setup import FIRST_HISTORY_MONTH, TEST_MONTH, VALIDATION_MONTH
 from nightyield.schemas import CATEGORICAL_FEATURES, KEYS
 from nightyield.session import checkpoint
-from nightyield.sources.datasets import read_dataset
 from nightyield.sources.tables import Table, clustered_by_month, in_range
 
 _SPLIT_VIEW = (*KEYS, "split", "double(booked) AS actual")
@@ -19,7 +18,7 @@ _SPLIT_VIEW = (*KEYS, "split", "double(booked) AS actual")
 def read_table_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole history by month, and read back only the three months before the test month."""
     table = Table(spark, setup.output_folder(spark, "history"), by_month=True)
-    table.replace(clustered_by_month(read_dataset(spark, data_dir, "listing_history")))
+    table.replace(clustered_by_month(setup.read(spark, data_dir, "listing_history")))
     return in_range(table.read(), FIRST_HISTORY_MONTH, VALIDATION_MONTH)
 
 
@@ -42,7 +41,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's series with its unobserved months inserted, so that lags can count calendar months."""
-    return history.fill_missing_months(history.price_series(read_dataset(spark, data_dir, "listing_history")))
+    return history.fill_missing_months(history.price_series(setup.read(spark, data_dir, "listing_history")))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

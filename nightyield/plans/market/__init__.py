@@ -7,7 +7,6 @@ from nightyield.operators import market, places
 from nightyield.operators.cleansing import cleanse_listings
 from nightyield.operators.panel import packed_panel
 from nightyield.plans import setup
-from nightyield.sources.datasets import read_dataset
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +32,17 @@ def active_listing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing snapshot's city, state, postcode, location and host neighbourhood in one spelling."""
-    return places.clean_place_names(read_dataset(spark, data_dir, "listing_snapshots"))
+    return places.clean_place_names(setup.read(spark, data_dir, "listing_snapshots"))
 
 
 def place_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that ``clean_place_names`` replaces, and by what."""
-    return places.spelling_corrections(read_dataset(spark, data_dir, "listing_snapshots"))
+    return places.spelling_corrections(setup.read(spark, data_dir, "listing_snapshots"))
 
 
 def cluster_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings into twelve compact local markets by their latest coordinates."""
-    listings = cleanse_listings(read_dataset(spark, data_dir, "listing_snapshots"))
+    listings = cleanse_listings(setup.read(spark, data_dir, "listing_snapshots"))
     return clustering.cluster_locations(clustering.latest_locations(listings))
 
 

@@ -16,7 +16,6 @@ from nightyield.plans import setup
 from nightyield.plans.features import new_store
 from nightyield.plans.setup import QUICK_BOOSTING, TEST_MONTH, VALIDATION_MONTH
 from nightyield.session import checkpoint
-from nightyield.sources.datasets import read_dataset
 
 LOG_ERROR_BOOSTING = replace(QUICK_BOOSTING, loss="squared_log")
 # Enough trees for twenty in a row to bring no gain.
@@ -74,7 +73,7 @@ def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the test metrics of both losses as a new experiment in a copy of the ledger, and return its rows."""
     folder = setup.output_folder(spark, "experiment")
-    ledger = Ledger(spark, f"{folder}/ledger").start_from(read_dataset(spark, data_dir, "model_tracker"))
+    ledger = Ledger(spark, f"{folder}/ledger").start_from(setup.read(spark, data_dir, "model_tracker"))
     contenders = [QUICK_BOOSTING, LOG_ERROR_BOOSTING]
     experiment_id = training.run_experiment(_split(spark, data_dir), contenders, ledger, f"{folder}/models")
     return ledger.read().where(f"experiment_id = {experiment_id}")

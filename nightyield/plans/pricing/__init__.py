@@ -11,7 +11,6 @@ from nightyield.plans import setup, views
 from nightyield.plans.modelling import saved_model
 from nightyield.plans.setup import QUICK_BOOSTING, TEST_MONTH
 from nightyield.session import checkpoint
-from nightyield.sources.datasets import read_dataset
 
 # Costs per booked night for which the best prices are compared.
 HOSTING_COSTS = (20, 50, 100)
@@ -19,7 +18,7 @@ HOSTING_COSTS = (20, 50, 100)
 
 def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven candidate prices for each request, from its base price up to double."""
-    return pricing.candidate_prices(read_dataset(spark, data_dir, "price_requests"))
+    return pricing.candidate_prices(setup.read(spark, data_dir, "price_requests"))
 
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def snapshots_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monotone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate scores of an outside model as demand curves that never rise with price."""
-    return pricing.curves_from_scores(read_dataset(spark, data_dir, "candidate_scores"))
+    return pricing.curves_from_scores(setup.read(spark, data_dir, "candidate_scores"))
 
 
 def best_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,7 @@ def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well those curves foretold the nights booked at the prices that were then charged, per month."""
-    outcomes = price_series(read_dataset(spark, data_dir, "listing_history"))
+    outcomes = price_series(setup.read(spark, data_dir, "listing_history"))
     return price_review.backtest_curves(monotone_demand(spark, data_dir), outcomes)
 
 
@@ -124,7 +123,7 @@ def _requests_and_history(spark: SparkSession, data_dir: str) -> list[DataFrame]
 
 
 def _classifier_and_test_nights(spark: SparkSession, data_dir: str) -> tuple[BookingClassifier, DataFrame]:
-    nights = with_track_record(governed_rows(read_dataset(spark, data_dir, "calendar_snapshots")))
+    nights = with_track_record(governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
     classifier = BookingClassifier.fit(nights.where(f"year_month < '{TEST_MONTH}'"))
     classifier.save(spark, setup.output_folder(spark, "booking-classifier"))
     return classifier, nights.where(f"year_month = '{TEST_MONTH}'")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.models.demand import Boosting
 from nightyield.operators.history import model_features
 from nightyield.operators.panel import build_panel
-from nightyield.session import concurrently, work_folder
+from nightyield.session import concurrently, tune, work_folder
 from nightyield.sources.datasets import read_dataset
 from nightyield.sources.tables import Table
 
@@ -22,9 +22,14 @@ TEST_MONTH = "2020-06"
 QUICK_BOOSTING = Boosting(trees=10, learning_rate=0.6, max_depth=4)
 
 
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table. The session is tuned first, since these queries may be handed any session."""
+    return read_dataset(tune(spark), data_dir, name)
+
+
 def inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables."""
-    return concurrently(spark, lambda name: read_dataset(spark, data_dir, name), names)
+    return concurrently(spark, lambda name: read(spark, data_dir, name), names)
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -39,7 +44,7 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model columns of the listing history."""
-    return model_features(read_dataset(spark, data_dir, "listing_history"))
+    return model_features(read(spark, data_dir, "listing_history"))
 
 
 def output_folder(spark: SparkSession, name: str) -> str:

@@ -14,24 +14,34 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that can only be given when Spark starts.
+_START_UP = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+
+# Settings that suit these jobs. They affect speed only, never a result.
+_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Calendars compress a hundredfold, so even a few megabytes of them are worth splitting between cores.
+    # Snapshots compress so well that a megabyte of them is already worth splitting between cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles longer methods, which the widest tables would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to the library. The jobs also run on a session made elsewhere."""
-    builder = SparkSession.builder.appName("nightyield").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("nightyield").config(map={**_START_UP, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply the library's performance settings wherever the session has no value of its own."""
+    # Streaming state is never coalesced, so on one machine Spark's 200 partitions would be mostly overhead.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in (_TUNING | one_per_core if runs_locally(spark) else _TUNING).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def runs_locally(spark: SparkSession) -> bool:

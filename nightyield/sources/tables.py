@@ -24,11 +24,6 @@ def months_of(rows: DataFrame) -> list[str]:
     return sorted(row.year_month for row in rows.select("year_month").dropna().distinct().collect())
 
 
-def in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
-    """The rows of the given months."""
-    return rows.where(F.col("year_month").isin(list(months)))
-
-
 def clustered_by_month(rows: DataFrame) -> DataFrame:
     """Arrange rows so that each month is written as few, evenly sized files. Large months are split."""
     return rows.hint("rebalance", "year_month")
@@ -65,7 +60,7 @@ class Table:
             return no_rows(self._spark, _column_types(commit) if commit else self._columns)
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self._log.root)
         rows = reader.parquet(*map(self._log.path, folders)).selectExpr(*_column_types(commit))
-        return rows if months is None else in_months(rows, months)
+        return rows if months is None else _in_months(rows, months)
 
     def replace(self, rows: DataFrame, if_version: int | None = None) -> "Table":
         """Create the table or replace all of it."""
@@ -88,7 +83,7 @@ class Table:
             raise ValueError("Only a table that is partitioned by month can have months replaced")
         previous = self._log.latest()
         kept = [folder for folder in _folders(previous) if _month_of(folder) not in months]
-        rows = in_months(_aligned(rows, previous), months)
+        rows = _in_months(_aligned(rows, previous), months)
         self._commit(previous, rows, kept + self._write(rows))
 
     def compact(self) -> None:
@@ -158,6 +153,10 @@ class KeyedTable:
         return rows.selectExpr(*self._columns, f"{version} AS _version", f"({deleted}) IS TRUE AS _deleted")
 
 
+def _in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
+    return rows.where(F.col("year_month").isin(list(months)))
+
+
 def _folders(commit: dict | None) -> list[str]:
     return commit["folders"] if commit else []
 

@@ -100,6 +100,14 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert session.stage(spark.range(3)).inputFiles()[0].count(session.shared_folder(spark).removeprefix("file:")) == 1
 
 
+def test_tuning_leaves_the_sessions_own_settings_alone(spark, configure):
+    configure("spark.sql.files.openCostInBytes", "1m")
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    session.tune(spark)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "1m"
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == "8000"
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
