@@ -23,7 +23,7 @@ def whole_months(day: str, anchor: str) -> str:
     """
     span = f"((year({anchor}) - year({day})) * 12 + month({anchor}) - month({day}))"
     moved = f"add_months({day}, {span})"
-    return f"abs({span}) - int(if({day} <= {anchor}, {moved} > {anchor}, {moved} < {anchor}))"
+    return f"(abs({span}) - int(if({day} <= {anchor}, {moved} > {anchor}, {moved} < {anchor})))"
 
 
 def day_first_text(time: str) -> str:

@@ -27,7 +27,7 @@ def median_of_three(first: str, second: str, third: str) -> str:
 
 def median_of_sorted(values: str, count: str) -> str:
     """The median of the first ``count`` entries of a sorted array; null if there are none."""
-    return f"get({values}, int(({count} - 1) / 2)) / 2 + get({values}, int({count} / 2)) / 2"
+    return f"(get({values}, int(({count} - 1) / 2)) / 2 + get({values}, int({count} / 2)) / 2)"
 
 
 def whole_nights(prediction: str) -> str:
@@ -48,7 +48,7 @@ def plain_decimal_text(number: str) -> str:
 
 def signed_log(number: str) -> str:
     """A logarithm that keeps the sign and is defined at zero."""
-    return f"signum({number}) * log1p(abs({number}))"
+    return f"(signum({number}) * log1p(abs({number})))"
 
 
 def magnitude_band(number: str) -> str:

@@ -53,7 +53,7 @@ def flag(text: str) -> str:
 
 def booked_flag(available: str) -> str:
     """1 for a night that is not available, whether a guest booked it or the host blocked it."""
-    return f"1 - {flag(available)}"
+    return f"(1 - {flag(available)})"
 
 
 def typed(text: str, kind: str) -> str:

@@ -7,7 +7,7 @@ from nightyield.jobs.scoring import optimise_prices
 from nightyield.jobs.training import train_and_save
 from nightyield.models.demand import Boosting
 from nightyield.operators.history import model_features
-from nightyield.operators.panel import build_panel
+from nightyield.operators.panel import build_panel, panel_between
 from nightyield.operators.relational import derive
 from nightyield.schemas import FORECAST_REQUEST, HISTORY
 from nightyield.session import checkpoint, concurrently
@@ -17,13 +17,16 @@ from nightyield.sources.tables import Table
 SCORING_FILE_COLUMNS = {**FORECAST_REQUEST, "base_price": "double", "booked": "bigint"}
 
 
-def export_scoring_files(panel: DataFrame, folder: str, first_month: str, request_month: str) -> dict[str, str]:
+def export_scoring_files(
+    raw_calendar: DataFrame, raw_listings: DataFrame, folder: str, first_month: str, request_month: str
+) -> dict[str, str]:
     """Cut the panel into the CSV exports ``request``, one month, and ``history``, from ``first_month`` until then.
 
     Earlier exports in ``folder`` are replaced. Returns the folder of CSV files of each.
     """
     month = F.col("year_month")
-    rows = checkpoint(panel.where(month.between(first_month, request_month)).selectExpr(*SCORING_FILE_COLUMNS))
+    panel = panel_between(raw_calendar, raw_listings, first_month, request_month)
+    rows = checkpoint(panel.selectExpr(*SCORING_FILE_COLUMNS))
     parts = {"history": rows.where(month < request_month), "request": rows.where(month == request_month)}
     written = concurrently(panel.sparkSession, lambda role: write_export(parts[role], f"{folder}/{role}"), parts)
     return dict(zip(parts, written))

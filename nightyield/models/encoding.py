@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightyield.functions.numbers import finite
 from nightyield.operators.relational import derive, summarise
 from nightyield.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from nightyield.sources.commits import CommitLog
@@ -71,7 +72,7 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. A null or unseen category leaves all of its indicators 0."""
-        numbers = ", ".join(f"coalesce(double({name}), {MISSING}D)" for name in self.numeric)
+        numbers = ", ".join(f"coalesce({finite(f'double({name})')}, {MISSING}D)" for name in self.numeric)
         numbered = self.with_indicators(rows).select(
             "*", array_to_vector(F.expr(f"array({numbers})")).alias("_numbers", metadata=_sized(len(self.numeric)))
         )

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from nightyield.functions.numbers import signed_log
 from nightyield.models.demand import DemandModel, TrainingSet
 from nightyield.operators.relational import derive, first_per_key
 from nightyield.schemas import FEES, names
@@ -15,9 +14,11 @@ _CATEGORIES = names("property_type room_type bed_type neighbourhood")
 _AMOUNTS = (*names("accommodates bathrooms bedrooms beds square_feet guests_included txn_price"), *FEES)
 
 # Demand follows the price relative to what such a home usually costs, which is a difference of logarithms.
+# An amount that can only be a typing error counts as missing, since a straight line would bend toward it.
+_LOGS = {name: f"CASE WHEN {name} BETWEEN 0 AND 100000 THEN log1p({name}) END" for name in _AMOUNTS}
 _NUMBERS = {
-    **{f"log_{name}": f"coalesce({signed_log(name)}, 0)" for name in _AMOUNTS},
-    **{f"no_{name}": f"int({name} IS NULL)" for name in _AMOUNTS},
+    **{f"log_{name}": f"coalesce({log}, 0)" for name, log in _LOGS.items()},
+    **{f"no_{name}": f"int({log} IS NULL)" for name, log in _LOGS.items()},
 }
 _SEASON = {"season": "string(month)"}
 

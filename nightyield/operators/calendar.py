@@ -6,6 +6,7 @@ and is filled before the shuffle. Joins and windows work on the packed rows, and
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_start, week_start
 from nightyield.functions.numbers import median_of_sorted
@@ -36,9 +37,12 @@ def governed_rows(raw: DataFrame, schedule: Schedule | None = None) -> DataFrame
 
     Rows are matched to the governed days as text, so no date is parsed, and no price of a superseded row.
     """
-    days = (schedule or schedule_of(raw)).days(raw.sparkSession)
+    schedule = schedule or schedule_of(raw)
+    # The join implies this filter, but only a filter lets the scan skip the other files.
+    rows = raw.where(F.col("source_file").isin([span.source_file for span in schedule.spans]))
+    days = schedule.days(raw.sparkSession)
     written = days.selectExpr("source_file", "string(date) AS date", "date AS night", "year_month")
-    matched = raw.drop("night", "year_month").join(written, ["source_file", "date"])
+    matched = rows.drop("night", "year_month").join(written, ["source_file", "date"])
     return type_nights(matched, "night", "year_month")
 
 

@@ -1,8 +1,9 @@
 """The panel: one row per listing and month, with its bookings, prices and description."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nightyield.operators.calendar import governed_rows, monthly_calendar, pack_months
+from nightyield.operators.calendar import governed_rows, monthly_calendar, pack_months, schedule_of
 from nightyield.operators.cleansing import cleanse_listings
 from nightyield.operators.relational import first_per_key, summarise
 from nightyield.schemas import KEYS
@@ -29,6 +30,16 @@ def build_panel(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFrame:
     return join_panel(monthly_calendar(nights), monthly_listings(listings))
 
 
+def panel_between(raw_calendar: DataFrame, raw_listings: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Some months of the panel. Once the calendar files are dated, only those that govern these months are read."""
+    nights, listings = together(
+        raw_calendar.sparkSession,
+        lambda: governed_rows(raw_calendar, schedule_of(raw_calendar).touching(first_month, last_month)),
+        lambda: cleanse_listings(raw_listings).where(F.col("year_month").between(first_month, last_month)),
+    )
+    return join_panel(monthly_calendar(nights), monthly_listings(listings))
+
+
 def packed_panel(raw_calendar: DataFrame, raw_listings: DataFrame, how: str = "inner") -> DataFrame:
     """The panel with each month's nights still packed in its row. ``how="left"`` keeps months without a listing."""
     nights, listings = read_sides(raw_calendar, raw_listings)

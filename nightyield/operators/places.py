@@ -1,9 +1,9 @@
 """One spelling for each place that hosts typed by hand.
 
-No gazetteer is needed: the spelling that most listings use wins. Spellings are first compared by a key that
-ignores case, accents, spacing and punctuation. A key then gives way to the leading name of the neighbourhoods it
-occurs in, if it is rarer and can be that name abbreviated, mistyped or in another script. Each key is compared
-with one leader per neighbourhood, never with all other names.
+No gazetteer is needed: the spelling that most listings in a country use wins. Spellings are first compared by a
+*name* that ignores case, accents, spacing and punctuation. A name then gives way to a commoner one that leads in
+its neighbourhoods, if one can be the other abbreviated, mistyped or in another script. Each name is compared with
+one leader per neighbourhood, never with all other names.
 """
 
 import unicodedata
@@ -19,8 +19,12 @@ PLACE_COLUMNS = ("city", "state", "zipcode", "smart_location", "host_neighbourho
 # Places that contain the listing. A host may live anywhere, and neighbouring postcodes differ by one digit.
 _SURROUNDING = ("city", "state", "smart_location")
 _NAME = ["country", "field", "name"]
+_AREA = ["country", "field", "area"]
 _SNAPSHOT = ["id", "source_file"]
 
+# The share of a name's listings that must lie under a leader. Two real places only meet along their border.
+_MIN_OVERLAP = 0.25
+
 # Accented Latin letters and the plain letters they decompose into.
 _PLAIN_LETTERS = {
     letter: plain
@@ -30,8 +34,9 @@ _PLAIN_LETTERS = {
 
 
 def _tidy(text: str) -> str:
+    """With regular spacing; null without any letter or digit."""
     spaced = rf"regexp_replace({text}, r'[\s\p{{Z}}]+', ' ')"
-    return f"nullif(trim(regexp_replace({spaced}, ' ?, ?', ', ')), '')"
+    return rf"CASE WHEN {text} RLIKE r'[\p{{L}}\p{{N}}]' THEN trim(regexp_replace({spaced}, ' ?, ?', ', ')) END"
 
 
 def _tidy_postcode(text: str) -> str:
@@ -46,12 +51,15 @@ def _name(spelling: str) -> str:
 
 
 def _is_variant(spelling: str, leader: str) -> str:
-    """Whether the part before any comma can stand for the leader's."""
-    short, full = (_name(f"substring_index({text}, ',', 1)") for text in (spelling, leader))
-    abbreviated = f"length({short}) BETWEEN 2 AND 3 AND {full} LIKE regexp_replace({short}, '(.)', '$1%')"
-    mistyped = f"length({short}) >= 6 AND levenshtein({short}, {full}, 1) >= 0"
-    other_script = f"{short} NOT RLIKE '[a-z0-9]' AND {full} RLIKE '[a-z]'"
-    return f"({abbreviated}) OR ({mistyped}) OR ({other_script})"
+    """Whether the parts before any comma can stand for the same place."""
+    rare, common = (_name(f"substring_index({text}, ',', 1)") for text in (spelling, leader))
+    abbreviated = (
+        f"length({short}) BETWEEN 2 AND 3 AND {full} LIKE regexp_replace({short}, '(.)', '$1%')"
+        for short, full in ((rare, common), (common, rare))
+    )
+    mistyped = f"length({rare}) >= 6 AND levenshtein({rare}, {common}, 1) >= 0"
+    other_script = f"{rare} RLIKE '^[^a-z0-9]+$' AND {common} RLIKE '[a-z]'"
+    return " OR ".join([*abbreviated, mistyped, other_script])
 
 
 def _tidy_places(listings: DataFrame) -> DataFrame:
@@ -61,33 +69,49 @@ def _tidy_places(listings: DataFrame) -> DataFrame:
     return derive(distinct, country="coalesce(country, '')", **tidied)
 
 
-def _corrections(places: DataFrame) -> DataFrame:
+def _usage(places: DataFrame) -> DataFrame:
+    """How many ``listings`` of each neighbourhood, the ``area``, use each ``spelling`` in each ``field``."""
     fields = ", ".join(f"'{name}', {name}" for name in PLACE_COLUMNS)
     typed = places.selectExpr(
         "id", "country", "neighbourhood_cleansed AS area", f"stack({len(PLACE_COLUMNS)}, {fields}) AS (field, spelling)"
-    ).where("spelling IS NOT NULL")
-    counted = summarise(typed, ["country", "field", "area", "spelling"], listings="count(DISTINCT id)")
-    usage = checkpoint(derive(counted, name=_name("spelling")))
+    )
+    counted = summarise(typed.where("spelling IS NOT NULL"), [*_AREA, "spelling"], listings="count(DISTINCT id)")
+    return derive(counted, name=_name("spelling"))
 
-    spellings = summarise(usage, [*_NAME, "spelling"], listings="sum(listings)")
+
+def _names(spellings: DataFrame) -> DataFrame:
+    """Each name's ``total`` of listings and ``usual`` spelling. Postcodes get back the zeros they are short of."""
     preference = "struct(listings, length(spelling), spelling NOT IN (upper(spelling), lower(spelling)), spelling)"
-    names = checkpoint(summarise(spellings, _NAME, usual=f"max_by(spelling, {preference})", total="sum(listings)"))
+    names = summarise(spellings, _NAME, usual=f"max_by(spelling, {preference})", total="sum(listings)")
+    numeric = "field = 'zipcode' AND usual RLIKE '^[0-9]+$'"
+    widths = summarise(derive(names.where(numeric), width="length(usual)"), ["country", "width"], total="sum(total)")
+    commonest = lookup(summarise(widths, ["country"], width="max_by(width, (total, width))"))
+    padded = f"if({numeric} AND length(usual) < width, lpad(usual, width, '0'), usual)"
+    return derive(names.join(commonest, "country", "left"), usual=padded).drop("width")
 
-    area = ["country", "field", "area"]
+
+def _variants(usage: DataFrame, names: DataFrame) -> DataFrame:
+    """The names that give way to another, with the usual spelling of that ``leader``."""
     located = usage.where(f"area IS NOT NULL AND field IN {_SURROUNDING}")
-    local = summarise(located, [*area, "name"], listings="sum(listings)").join(names, _NAME)
-    leaders = summarise(local, area, leader="max(struct(listings, total, usual))")
+    local = summarise(located, [*_AREA, "name"], listings="sum(listings)").join(names, _NAME)
+    leaders = first_per_key(local, _AREA, "listings DESC, total DESC, usual")
     nearby = summarise(
-        derive(local.join(leaders, area), leader="leader.usual", leader_total="leader.total"),
+        local.join(leaders.selectExpr(*_AREA, "usual AS leader", "total AS leader_total"), _AREA),
         [*_NAME, "usual", "total", "leader", "leader_total"],
         listings="sum(listings)",
     )
-    variants = first_per_key(nearby, _NAME, "listings DESC, leader_total DESC, leader").where(
-        f"total < leader_total AND ({_is_variant('usual', 'leader')})"
-    )
-    resolved = names.join(variants.select(*_NAME, "leader"), _NAME, "left")
-    corrected = derive(spellings.join(resolved, _NAME), correction="coalesce(leader, usual)")
-    return corrected.where("spelling != correction").select("country", "field", "spelling", "correction", "listings")
+    plausible = nearby.where(f"total < leader_total AND listings >= {_MIN_OVERLAP} * total")
+    variants = plausible.where(_is_variant("usual", "leader"))
+    return first_per_key(variants, _NAME, "listings DESC, leader_total DESC, leader").select(*_NAME, "leader")
+
+
+def _corrections(places: DataFrame) -> DataFrame:
+    usage = checkpoint(_usage(places))
+    spellings = summarise(usage, [*_NAME, "spelling"], listings="sum(listings)")
+    names = lookup(_names(spellings))
+    resolved = spellings.join(names, _NAME).join(_variants(usage, names), _NAME, "left")
+    corrected = derive(resolved, correction="coalesce(leader, usual)").where("spelling != correction")
+    return corrected.select("country", "field", "spelling", "correction", "listings")
 
 
 def spelling_corrections(listings: DataFrame) -> DataFrame:

@@ -33,6 +33,10 @@ class Span(NamedTuple):
     start: date
     keep_before: date
 
+    def months(self) -> set[str]:
+        """The months of its nights."""
+        return {str(self.start + timedelta(offset))[:7] for offset in range((self.keep_before - self.start).days)}
+
 
 _SPANS = pa.schema({"source_file": pa.string(), "start": pa.date32(), "keep_before": pa.date32()})
 
@@ -55,7 +59,8 @@ class Schedule:
         """
         dated = files.where("scraped_date IS NOT NULL")
         last_of_day = summarise(dated, ["scraped_date"], file="max(source_file)")
-        snapshots = sorted(derive(last_of_day, month_on="add_months(scraped_date, 1)").collect())
+        month_on = f"least(add_months(scraped_date, 1), DATE '{date.max}')"
+        snapshots = sorted(derive(last_of_day, month_on=month_on).collect())
         ends = [following.scraped_date for following in snapshots[1:]] + [last.month_on for last in snapshots[-1:]]
         return cls([Span(snapshot.file, snapshot.scraped_date, end) for snapshot, end in zip(snapshots, ends)])
 
@@ -78,11 +83,11 @@ class Schedule:
 
     def months(self) -> set[str]:
         """The months that any span reaches into."""
-        return {
-            (span.start + timedelta(offset)).isoformat()[:7]
-            for span in self.spans
-            for offset in range((span.keep_before - span.start).days)
-        }
+        return {month for span in self.spans for month in span.months()}
+
+    def touching(self, first_month: str, last_month: str) -> "Schedule":
+        """The spans that reach into a range of months."""
+        return Schedule([span for span in self.spans if any(first_month <= m <= last_month for m in span.months())])
 
     def changes(self, other: "Schedule") -> "Schedule":
         """The nights that a file governs in just one of the two schedules."""

@@ -30,5 +30,5 @@ def scan_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scan(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     delivery = TableDelivery(setup.read(spark, data_dir, "snapshot_files"))
     refused = delivery.refused(kind)
-    rows, _ = together(spark, lambda: delivery.load(kind), lambda: setup.deliver(refused, "refused-files"))
+    rows, _ = together(spark, lambda: delivery.load(kind), lambda: setup.report(refused, "refused-files"))
     return rows

@@ -15,7 +15,7 @@ def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE, MAPE and RMSLE of each sound run, to two places. Rejected runs are reported."""
     metrics = checkpoint(evaluation.error_metrics(setup.read(spark, data_dir, "run_predictions")))
-    setup.deliver(metrics.where("bad_rows > 0").select("run_id", "row_count", "bad_rows"), "rejected-runs")
+    setup.report(metrics.where("bad_rows > 0").select("run_id", "row_count", "bad_rows"), "rejected-runs")
     return evaluation.metric_rows(metrics, "run_id")
 
 

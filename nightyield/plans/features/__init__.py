@@ -87,8 +87,8 @@ def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history and the request file of the cycle as CSV, and read both back with their ``file_role``."""
     folder = setup.output_folder(spark, "scoring-files")
-    panel = setup.panel(spark, data_dir)
-    roles = monthly_cycle.export_scoring_files(panel, folder, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH)
+    raw = setup.snapshots(spark, data_dir)
+    roles = monthly_cycle.export_scoring_files(*raw, folder, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH)
     history, request = (
         derive(monthly_cycle.read_scoring_file(spark, folder, role), file_role=repr(role)) for role in roles
     )

@@ -55,5 +55,12 @@ def output_folder(spark: SparkSession, name: str) -> str:
 
 
 def deliver(rows: DataFrame, name: str) -> Table:
-    """Store a report or other by-product of a query."""
+    """Store a by-product of a query."""
     return Table(rows.sparkSession, output_folder(rows.sparkSession, name)).replace(rows)
+
+
+def report(problems: DataFrame, name: str) -> None:
+    """Store the inputs that a query had to leave out, and warn if there are any."""
+    folder = work_folder(problems.sparkSession, name)
+    if count := Table(problems.sparkSession, folder).replace(problems).read().count():
+        log.warning("%d %s, listed in %s", count, name.replace("-", " "), folder)

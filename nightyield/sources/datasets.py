@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from nightyield.schemas import CANDIDATE_SCORE, FORECAST_REQUEST, HISTORY, PREDICTION, RAW_CALENDAR, RAW_LISTING, ddl
+from nightyield.sources.csv_files import FILE_NAME
 
 # The columns that streaming jobs read of each input.
 STREAM_SCHEMAS: Mapping[str, Mapping[str, str]] = {
@@ -32,7 +34,17 @@ def read_path(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder`` as a stream, with the declared schema of the input ``name``."""
-    reader = spark.readStream.schema(ddl(STREAM_SCHEMAS[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _stream_reader(spark, files_per_batch).schema(ddl(STREAM_SCHEMAS[name])).parquet(folder)
+
+
+def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The CSV files that land in ``folder`` as a stream of ``file_name`` and ``body``.
+
+    Each file becomes one row, so this suits many moderate files; ``FolderDelivery`` splits large ones.
+    """
+    whole_files = _stream_reader(spark, files_per_batch).text(folder, wholetext=True, pathGlobFilter="*.csv")
+    return whole_files.selectExpr(f"{FILE_NAME} AS file_name", "value AS body")
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream

@@ -45,6 +45,29 @@ def test_the_monthly_cycle_replaces_its_month_and_ignores_its_bookings(spark, tm
     assert first and values(snapshots_to_prices(all_free, listings, *settings)) == first
 
 
+def test_files_are_ingested_as_they_land(spark, tmp_path):
+    drop, folder = tmp_path / "drop", tmp_path / "raw"
+    drop.mkdir()
+    for listing in (1, 2):
+        text = f'price,adjusted_price,listing_id,date,available\r\n"$1,000.00",$9,{listing},2020-01-0{listing},t\r\n'
+        (drop / f"calendar town {listing}.csv").write_bytes(text.encode("utf-8-sig"))
+        run("ingest", source=drop, folder=folder)
+    assert values(Table(spark, str(folder / "calendar")).read(), "source_file", "listing_id", "price") == [
+        ("calendar town 1.csv", 1, "$1,000.00"),
+        ("calendar town 2.csv", 2, "$1,000.00"),
+    ]
+
+
+def test_runs_are_submitted_shown_and_deleted(spark, tmp_path):
+    tables, ledger = data_dir("sf0.001"), tmp_path / "ledger"
+    inputs = {"runs": f"{tables}/model_runs.parquet", "predictions": f"{tables}/run_predictions.parquet"}
+    run("submit-runs", ledger=ledger, **inputs, output=tmp_path / "report")
+    experiment = spark.read.parquet(str(tmp_path / "report")).where("submission_id = 2").first().experiment_id
+    run("delete-submission", ledger=ledger, experiment=experiment, submission=1)
+    run("show-submissions", ledger=ledger, experiment=experiment, output=tmp_path / "left")
+    assert values(spark.read.parquet(str(tmp_path / "left")), "position", "submission_id")[0] == (1, 2)
+
+
 def test_a_ready_made_query_is_shown(capsys):
     run("query", name="experiments.experiment_catalog", data=data_dir("sf0.001"))
     assert "next_submission_id" in capsys.readouterr().out

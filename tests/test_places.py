@@ -15,12 +15,13 @@ CASES = [
     (RISE, "city", "port-brulan", "Port Brulan"),
     (RISE, "city", "zélanwick", "Zélanwick"),
     (RISE, "city", "Little Hamlet", "Little Hamlet"),
-    (RISE, "city", "  ", None),
+    (RISE, "city", " - ", None),
     (QUAY, "state", "vrn", "Varnesia"),
     (QUAY, "state", "NT", "NT"),
     (QUAY, "zipcode", "700.0", "0700"),
     (QUAY, "zipcode", "VRN 0700", "0700"),
     (QUAY, "zipcode", "0701", "0701"),
+    (QUAY, "zipcode", "745.0", "0745"),
     (QUAY, "zipcode", "ab1 2cd", "AB1 2CD"),
     (QUAY | {"country": "Elsewhere"}, "state", "vrn", "vrn"),
 ]
