@@ -2,22 +2,25 @@
 
 import itertools
 import math
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.functions.metrics import rmsle
+from nightyield.functions.numbers import double
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet
 from nightyield.models.splits import Split
-from nightyield.operators.relational import summarise
+from nightyield.operators.relational import derive, summarise
 from nightyield.operators.validation import require_rows
 from nightyield.schemas import LABEL
 
 # Trees that are evaluated in one pass over the data.
-_TREES_PER_PASS = 64
+_TREES_PER_PASS = 32
 
 
 @dataclass(frozen=True)
@@ -83,17 +86,25 @@ def _ensemble_sizes(limit: int, at_least: int) -> list[int]:
     return sizes
 
 
+def _contribution(tree: DecisionTreeRegressionModel, weight: float, leaf: str) -> str:
+    """SQL for what a tree adds in its ``leaf``. MLlib numbers leaves in the order in which it prints them."""
+    outputs = (weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString))
+    return f"array({', '.join(map(double, outputs))})[int({leaf})]"
+
+
 def _errors_by_round(model: DemandModel, vectors: DataFrame) -> Iterator[tuple[float, float]]:
-    """The training and validation RMSLE after each tree. One aggregate measures a whole batch of trees."""
-    ensemble = model.regressor
-    weighted = list(zip(ensemble.trees, ensemble.treeWeights))
-    for start in range(0, len(weighted), _TREES_PER_PASS):
-        scored, terms = (first_trees(ensemble, start).transform(vectors), ["prediction"]) if start else (vectors, ["0"])
-        for at, (tree, weight) in enumerate(weighted[start : start + _TREES_PER_PASS]):
-            scored = tree.setPredictionCol(f"_tree_{at}").transform(scored)
-            terms.append(f"{weight!r}D * _tree_{at}")
-        running = list(itertools.accumulate(terms, "{} + {}".format))[1:]
-        staged = scored.selectExpr("split", LABEL, f"posexplode(array({', '.join(running)})) AS (at, output)")
-        errors = summarise(staged, ["split", "at"], error=rmsle(LABEL, model.nights("output")))
-        measured = {(row.split, row.at): row.error for row in errors.collect()}
-        yield from ((measured["train", at], measured["val", at]) for at in range(len(running)))
+    """The training and validation RMSLE after each tree.
+
+    One call finds a row's leaf in every tree, and one aggregate then measures a whole batch of trees.
+    """
+    numbered = list(enumerate(zip(model.regressor.trees, model.regressor.treeWeights)))
+    for batch in itertools.batched(numbered, _TREES_PER_PASS):
+        ensemble = first_trees(model.regressor, batch[-1][0] + 1).setLeafCol("leaves")
+        leaves = ensemble.transform(vectors).withColumn("leaves", vector_to_array("leaves"))
+        added = {f"tree_{at}": _contribution(tree, weight, f"leaves[{at}]") for at, (tree, weight) in batch[1:]}
+        # Earlier rounds are what is left of the prediction as the last trees are taken away again.
+        outputs = reversed(list(itertools.accumulate(["prediction", *reversed(added)], "{} - {}".format)))
+        staged = derive(leaves, **added).selectExpr("split", LABEL, f"posexplode(array({', '.join(outputs)}))")
+        errors = summarise(staged, ["split", "pos"], error=rmsle(LABEL, model.nights("col")))
+        measured = {(row.split, row.pos): row.error for row in errors.collect()}
+        yield from ((measured["train", at], measured["val", at]) for at in range(len(batch)))
