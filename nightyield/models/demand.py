@@ -74,13 +74,9 @@ class DemandModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``. A job that loads meanwhile gets the previous one, whole."""
-        log = CommitLog(spark, path)
-        previous, folder = log.latest(), log.new_folder()
-        self.regressor.save(log.path(folder))
         kind = type(self.regressor)
-        log.commit(
-            previous,
-            folder=folder,
+        CommitLog(spark, path).publish(
+            self.regressor.save,
             regressor=[kind.__module__, kind.__name__],
             encoder=asdict(self.encoder),
             log_label=self.log_label,
@@ -89,10 +85,9 @@ class DemandModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemandModel":
         """The current model at ``path``."""
-        log = CommitLog(spark, path)
-        saved = log.require_latest()
+        folder, saved = CommitLog(spark, path).published()
         module, name = saved["regressor"]
-        regressor = getattr(importlib.import_module(module), name).load(log.path(saved["folder"]))
+        regressor = getattr(importlib.import_module(module), name).load(folder)
         return cls(FeatureEncoder(**saved["encoder"]), regressor, saved["log_label"])
 
 

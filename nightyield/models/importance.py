@@ -12,11 +12,10 @@ def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
 
     Indicators count toward the column they came from. The windows run over one row per model column.
     """
-    log = CommitLog(spark, model_path)
-    saved = log.require_latest()
+    folder, saved = CommitLog(spark, model_path).published()
     encoder = FeatureEncoder(**saved["encoder"])
-    nodes = spark.read.parquet(log.path(f"{saved['folder']}/data")).selectExpr("treeID AS tree", "nodeData.*")
-    weights = spark.read.parquet(log.path(f"{saved['folder']}/treesMetadata")).toDF("tree", "settings", "weight")
+    nodes = spark.read.parquet(f"{folder}/data").selectExpr("treeID AS tree", "nodeData.*")
+    weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("tree", "settings", "weight")
 
     # The first tree fits the label itself. A later one fits twice the residual and is applied with its weight,
     # so that a split's gain lowers the squared error by weight * (1 - weight) times as much.

@@ -96,17 +96,16 @@ class LocalModels:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make these the current models at ``path``."""
-        log = CommitLog(spark, path)
-        previous, folder = log.latest(), log.new_folder()
-        self.local.write.parquet(log.path(f"{folder}/local"))
-        self.fallback.save(spark, log.path(f"{folder}/global"))
-        log.commit(previous, folder=folder, fallback_rows=self.fallback_rows)
+
+        def write(folder: str) -> None:
+            self.local.write.parquet(f"{folder}/local")
+            self.fallback.save(spark, f"{folder}/global")
+
+        CommitLog(spark, path).publish(write, fallback_rows=self.fallback_rows)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LocalModels":
         """The current models at ``path``."""
-        log = CommitLog(spark, path)
-        saved = log.require_latest()
-        folder = log.path(saved["folder"])
+        folder, saved = CommitLog(spark, path).published()
         fallback = DemandModel.load(spark, f"{folder}/global")
         return cls(spark.read.parquet(f"{folder}/local"), fallback, saved["fallback_rows"])

@@ -79,16 +79,15 @@ class BookingClassifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current classifier at ``path``."""
-        log = CommitLog(spark, path)
-        previous, folder = log.latest(), log.new_folder()
-        self.fitted.save(log.path(folder))
-        log.commit(previous, folder=folder)
+        CommitLog(spark, path).publish(self.fitted.save, terms=_TERMS)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BookingClassifier":
         """The current classifier at ``path``."""
-        log = CommitLog(spark, path)
-        return cls(LogisticRegressionModel.load(log.path(log.require_latest()["folder"])))
+        folder, saved = CommitLog(spark, path).published()
+        if tuple(saved["terms"]) != _TERMS:
+            raise ValueError(f"The classifier at {path} was fitted on other features and has to be fitted again")
+        return cls(LogisticRegressionModel.load(folder))
 
 
 def best_nightly_prices(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:

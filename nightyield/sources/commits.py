@@ -7,6 +7,7 @@ current only when a small numbered commit file names it. Nothing is ever overwri
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -78,6 +79,18 @@ class CommitLog:
         if not (self._is_free(version) and self._files.rename(draft, self._commit_file(version))):
             raise ConcurrentWriteError(self.root)
 
+    def publish(self, write: Callable[[str], None], **state: Any) -> str:
+        """Let ``write`` fill a new folder, and then make that current along with ``state``. Returns its path."""
+        previous, folder = self.latest(), self.new_folder()
+        write(self.path(folder))
+        self.commit(previous, folder=folder, **state)
+        return self.path(folder)
+
+    def published(self) -> tuple[str, dict[str, Any]]:
+        """The path of the folder that was published last, and its state."""
+        state = self.require_latest()
+        return self.path(state["folder"]), state
+
     def _commit_file(self, version: int) -> Any:
         return self._path(self.path(f"_commits/v{version:010d}.json"))
 

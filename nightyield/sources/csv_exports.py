@@ -19,20 +19,16 @@ _DIALECT = {
 
 def write_export(rows: DataFrame, path: str) -> str:
     """Replace the export at ``path`` by ``rows``, with upper-case headings. Returns the folder of its files."""
-    log = CommitLog(rows.sparkSession, path)
-    previous, folder = log.latest(), log.new_folder()
     headings = [name.upper() for name in rows.columns]
     texts = rows.selectExpr(*(plain_decimal_text(name) if kind == "double" else name for name, kind in rows.dtypes))
-    texts.toDF(*headings).write.options(**_DIALECT, quoteAll=True).csv(log.path(folder))
-    log.commit(previous, folder=folder, headings=headings)
-    return log.path(folder)
+    writer = texts.toDF(*headings).write.options(**_DIALECT, quoteAll=True)
+    return CommitLog(rows.sparkSession, path).publish(writer.csv, headings=headings)
 
 
 def read_export(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """The named columns of the export at ``path``, with the given types."""
-    log = CommitLog(spark, path)
-    commit = log.require_latest()
-    reader = spark.read.schema(", ".join(f"{heading} string" for heading in commit["headings"]))
-    texts = reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(log.path(commit["folder"]))
+    folder, saved = CommitLog(spark, path).published()
+    reader = spark.read.schema(", ".join(f"{heading} string" for heading in saved["headings"]))
+    texts = reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(folder)
     require_columns(texts, columns, f"the export at {path}")
     return texts.selectExpr(*(f"cast(nullif({name}, '') AS {kind}) AS {name}" for name, kind in columns.items()))

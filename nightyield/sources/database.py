@@ -1,7 +1,8 @@
-"""Tables in a relational database, over JDBC."""
+"""Tables in a relational database that quotes names the standard way, such as PostgreSQL, over JDBC."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,9 @@ class Database:
         folder = urlparse(work_folder(spark, "database"))
         if not runs_locally(spark) or folder.scheme not in ("", "file"):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls(f"jdbc:derby:{folder.path};create=true")
+        Path(folder.path).mkdir(parents=True)
+        spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+        return cls(f"jdbc:derby:{folder.path}/tables;create=true")
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Create or replace a monthly table.
