@@ -100,6 +100,17 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert session.stage(spark.range(3)).inputFiles()[0].count(session.shared_folder(spark).removeprefix("file:")) == 1
 
 
+def test_a_checkpoint_outlives_its_source_and_keeps_nothing_on_executors(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "source"))
+    stored_before = set(spark._jsc.getPersistentRDDs())
+    rows = session.checkpoint(spark.read.parquet(str(tmp_path / "source")).repartition(3))
+    assert set(spark._jsc.getPersistentRDDs()) <= stored_before
+
+    spark.range(0).write.parquet(str(tmp_path / "source"), mode="overwrite")
+    assert rows.count() == 100
+    assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
+
+
 def test_tuning_leaves_the_sessions_own_settings_alone(spark, configure):
     configure("spark.sql.files.openCostInBytes", "1m")
     spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
