@@ -10,7 +10,7 @@ from nightyield.operators.pricing import best_prices, curves_from_points, lowest
 from nightyield.operators.relational import first_per_key, lookup, unseen
 from nightyield.operators.validation import conform
 from nightyield.schemas import FORECAST_REQUEST, KEYS, declare
-from nightyield.session import checkpoint, stage
+from nightyield.session import checkpoint
 from nightyield.sources.tables import KeyedTable, Table, months_of
 from nightyield.streaming.live import LiveTable
 
@@ -29,7 +29,7 @@ def answer_requests(
     """
     typed = conform(requests, {"request_id": "bigint", **FORECAST_REQUEST}, "the requests")
     forecaster = as_forecaster(requests.sparkSession, model)
-    lags = stage(standing_lags(history))
+    lags = Table(requests.sparkSession, f"{folder}/lags").replace(standing_lags(history)).read()
     answers = Table(requests.sparkSession, f"{folder}/answers", columns=_ANSWERS)
 
     def apply(arrived: DataFrame, batch: int) -> None:
