@@ -1,0 +1,69 @@
+"""A hierarchical index that finds 64-bit codes within a few bits of each other.
+
+It follows Tang, Yu, Aref, Malluhi and Ouzzani, "Efficient processing of Hamming-distance-based similarity-search
+queries over MapReduce" (2015). Neighbours in Gray order differ in few bits, so runs of them share long patterns.
+Each pattern is stored once, in the highest node whose codes all have it. A search adds up its differences on the
+way down, and drops a node with everything below it as soon as they exceed the limit.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from nightyield.llm.batches import bounds_of, ranges, rows_of
+
+_FAN_OUT = 4
+_VISITS_AT_ONCE = 1 << 17
+
+
+def gray_rank(codes: np.ndarray) -> np.ndarray:
+    """The position of each code in the reflected binary Gray sequence."""
+    for shift in (1, 2, 4, 8, 16, 32):
+        codes = codes ^ (codes >> shift)
+    return codes
+
+
+@dataclass
+class _Level:
+    """The nodes at one depth."""
+
+    mask: np.ndarray  # the bits that all codes below a node share, and that no node above it holds
+    pattern: np.ndarray  # their values
+    first_code: np.ndarray
+    children: np.ndarray | None  # bounds into the next level; the leaves have none
+
+
+class GrayIndex:
+    """One tree for each group of a ragged array of codes. ``codes`` holds the groups, each in Gray order."""
+
+    def __init__(self, codes: np.ndarray, bounds: np.ndarray):
+        self._trees = rows_of(bounds)
+        self.codes = codes[np.lexsort((gray_rank(codes), self._trees))]
+        level = _Level(np.full(len(codes), ~np.uint64(0)), self.codes, np.arange(len(codes)), None)
+        self._levels = [level]
+        while (widths := np.diff(bounds)).max(initial=1) > 1:
+            firsts = np.flatnonzero(ranges(np.zeros_like(widths), widths) % _FAN_OUT == 0)
+            ones = np.bitwise_and.reduceat(level.mask & level.pattern, firsts)
+            zeros = np.bitwise_and.reduceat(level.mask & ~level.pattern, firsts)
+            parents = _Level(ones | zeros, ones, level.first_code[firsts], np.append(firsts, len(level.mask)))
+            level.mask &= ~np.repeat(parents.mask, np.diff(parents.children))
+            level, bounds = parents, bounds_of(-(-widths // _FAN_OUT))
+            self._levels.insert(0, level)
+
+    def near_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in ``codes`` of the pairs of one group within ``max_distance`` bits, a bounded lot at a time."""
+        pending = [(0, np.arange(len(self.codes)), self._trees, np.zeros(len(self.codes), np.uint8))]
+        while pending:
+            depth, queries, nodes, distances = pending.pop()
+            level = self._levels[depth]
+            distances = distances + np.bitwise_count((self.codes[queries] ^ level.pattern[nodes]) & level.mask[nodes])
+            alive = (distances <= max_distance) & (level.first_code[nodes] < queries)
+            queries, nodes, distances = queries[alive], nodes[alive], distances[alive]
+            if level.children is None:
+                yield queries, nodes
+                continue
+            counts = level.children[nodes + 1] - level.children[nodes]
+            visits = np.repeat(queries, counts), ranges(level.children[nodes], counts), np.repeat(distances, counts)
+            for start in range(0, counts.sum(), _VISITS_AT_ONCE):
+                pending.append((depth + 1, *(part[start : start + _VISITS_AT_ONCE] for part in visits)))

@@ -1,0 +1,59 @@
+"""Ready-made queries over a folder that holds ``documents.parquet`` and ``benchmark.parquet``."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from nightyield.llm.decontamination import find_contamination
+from nightyield.llm.fingerprints import as_hex
+from nightyield.llm.sharding import shuffle_into_shards
+from nightyield.llm.simhash import near_duplicate_groups
+from nightyield.session import tune
+from nightyield.sources.datasets import read_dataset
+
+SHARDS = 40
+
+# What a stored record takes besides its text.
+_RECORD_OVERHEAD_BYTES = 16
+
+
+def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """One input table. The session is tuned first, since these queries may be handed any session."""
+    return read_dataset(tune(spark), data_dir, name)
+
+
+def digest(parts: Column, separator: str) -> Column:
+    """The SHA-256 of the joined strings, in lower-case hex."""
+    return F.sha2(F.array_join(parts, separator), 256)
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the smallest id among its near duplicates and theirs."""
+    groups = near_duplicate_groups(read(spark, data_dir))
+    return groups.withColumn("fingerprint", as_hex(F.array("fingerprint")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat a benchmark item, and a digest of which items they are."""
+    found = find_contamination(read(spark, data_dir), read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        digest(F.col("item_ids"), ",").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a uniform shuffle into shards of equal row counts puts every document, with its size and checksum."""
+    stored = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(read(spark, data_dir).select("doc_id", "text"), SHARDS).select(
+        "doc_id",
+        (F.length(stored).cast("long") + _RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(stored).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
