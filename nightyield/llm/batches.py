@@ -45,12 +45,14 @@ def valid_text(text: Column | str) -> Column:
     return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
-def per_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def per_text(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: str, budget: int = SLICE_BYTES
+) -> Column:
     """The column that ``compute`` makes of ``text_slices``, one value per text."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(compute, text_slices(texts))
+            yield from map(compute, text_slices(texts, budget))
 
     # Without this mark the optimiser would compute the column a second time for a filter on it.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(valid_text(text))

@@ -5,12 +5,21 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.decontamination import find_contamination
 from nightyield.llm.fingerprints import as_hex
+from nightyield.llm.language import LanguageModel
+from nightyield.llm.packing import SEQUENCE_TOKENS, cut_into_pieces, pack
+from nightyield.llm.passages import remove_repeated_passages
+from nightyield.llm.pii import RULES, find_pii
 from nightyield.llm.sharding import shuffle_into_shards
 from nightyield.llm.simhash import near_duplicate_groups
+from nightyield.llm.spans import covered
+from nightyield.llm.token_counts import count_tokens
+from nightyield.llm.tokenizing import tokenizer_file
 from nightyield.session import tune
 from nightyield.sources.datasets import read_dataset
 
 SHARDS = 40
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+COUNTING_TOKENIZER = "word_bpe_49k.json"
 
 # What a stored record takes besides its text.
 _RECORD_OVERHEAD_BYTES = 16
@@ -26,6 +35,17 @@ def digest(parts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
 
 
+def held_out() -> Column:
+    """Whether a document is in the quarter that no language model learns from. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def packing_plan(documents: DataFrame) -> DataFrame:
+    """Where every piece of the documents goes in the training sequences, with a checksum in place of its ids."""
+    pieces = cut_into_pieces(documents, tokenizer_file(PACKING_TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the smallest id among its near duplicates and theirs."""
     groups = near_duplicate_groups(read(spark, data_dir))
@@ -45,6 +65,57 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    return packing_plan(read(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for one sequence."""
+    counts = count_tokens(read(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long passages that an earlier one has too, and what was cut from it."""
+    return remove_repeated_passages(read(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "text",
+        F.size("shared_spans").cast("long").alias("n_shared"),
+        F.size("removed_spans").cast("long").alias("n_removed"),
+        covered(F.col("removed_spans")).alias("removed_chars"),
+        "removed_spans",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and its probability, by a model that has not seen the ``held_out`` ones."""
+    documents = read(spark, data_dir).withColumn("held_out", held_out())
+    model = LanguageModel.fit(documents.where("NOT held_out"))
+    return model.predict(documents.select("doc_id", "held_out", "text")).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what the rules find, and all spans, by kind."""
+
+    def listed(spans: Column) -> Column:
+        def entry(own: Column) -> Column:
+            rank = F.coalesce(F.nullif(F.array_position(F.lit(list(RULES)), own.kind), F.lit(0)), F.lit(len(RULES) + 1))
+            return F.struct(rank, own.kind, own.start, F.concat_ws(":", own.kind, own.start, own.end).alias("label"))
+
+        return F.sort_array(F.transform(spans, entry)).label
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda own: own.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_pii(read(spark, data_dir)).select(
+        "doc_id",
+        *map(count, RULES),
+        digest(listed(F.col("base_spans")), ",").alias("base_sha256"),
+        F.array_join(listed(F.concat("base_spans", "learned_spans")), ",").alias("spans"),
+    )
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a uniform shuffle into shards of equal row counts puts every document, with its size and checksum."""
     stored = F.coalesce("text", F.lit("")).cast("binary")
