@@ -99,7 +99,7 @@ def redact_pii(documents: DataFrame, seeds: DataFrame | None = None, bootstrap:
 
 
 def learn_patterns(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the trusted identifiers, each with its ``kind`` and ``confidence``.
+    """The trusted patterns, and the identifiers to be trusted in any context, with their ``kind`` and ``confidence``.
 
     ``mentions`` has each occurrence of a ``value`` with its ``patterns``, and its ``kind`` if a rule matched.
     """
@@ -115,6 +115,10 @@ def learn_patterns(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Boot
     kinds = F.create_map(*(F.lit(part) for cue in bootstrap.cues.items() for part in cue)).cast("map<string, string>")
     cues = breadth.select("pattern", kinds[F.col("pattern")].alias("kind"), F.lit(1.0).alias("confidence")).dropna()
 
+    def vouched_for(confidence: str) -> DataFrame:
+        found = salted_join(edges, patterns, ["pattern"], sizes=breadth).withColumn("confidence", F.expr(confidence))
+        return _likeliest(found.select(certain.columns).unionByName(certain), "value", bootstrap)
+
     patterns, identifiers, known = cues, certain, certain.count()
     for _ in range(bootstrap.iterations):
         support = salted_join(edges, identifiers, ["value"]).groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
@@ -122,18 +126,18 @@ def learn_patterns(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Boot
         scored = support.join(breadth, "pattern").select("pattern", "kind", precision.alias("confidence"))
         patterns = materialise(_likeliest(scored.unionByName(cues), "pattern", bootstrap))
 
-        vouched = salted_join(edges, patterns, ["pattern"], sizes=breadth)
-        vouched = vouched.selectExpr("value", "kind", "share * confidence AS confidence")
-        identifiers = materialise(_likeliest(vouched.unionByName(certain), "value"))
-        if known == (known := identifiers.count()):
+        identifiers = materialise(vouched_for("confidence"))
+        before, known = known, identifiers.count()
+        if known == before:
             break
-    return patterns, identifiers.where(F.col("confidence") >= bootstrap.min_confidence)
+    # A string that is a password once and a version number everywhere else is only trusted where it is a password.
+    return patterns, vouched_for("share * confidence")
 
 
-def _likeliest(scored: DataFrame, key: str, bootstrap: Bootstrap | None = None) -> DataFrame:
-    """For each key its most confident kind; given ``bootstrap``, only if that is to be trusted."""
-    best = scored.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best")).select(key, "best.*")
-    return best.where(F.col("confidence") >= bootstrap.min_confidence) if bootstrap else best
+def _likeliest(scored: DataFrame, key: str, bootstrap: Bootstrap) -> DataFrame:
+    """For each key its most confident kind, if that is to be trusted."""
+    trusted = scored.where(F.col("confidence") >= bootstrap.min_confidence)
+    return trusted.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best")).select(key, "best.*")
 
 
 def _found(documents: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
