@@ -1,6 +1,6 @@
 """Packing tokenised documents into as few training sequences of a fixed length as possible.
 
-Only documents longer than a sequence are cut. The pieces that leave room are dealt at random to lots of bounded
+Only documents longer than a sequence are cut. The pieces that leave room are dealt evenly to lots of bounded
 size. Each lot is packed by a ring of genetic ``Island``s, one task each, and between epochs every island's best
 packing migrates to the next. Only lengths take part in this; the token ids wait in storage.
 """
@@ -62,9 +62,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
     tickets = materialise(whole.withColumn("ticket", F.monotonically_increasing_id()))
     short = tickets.select("ticket", "row.length").where(F.col("length").between(1, capacity - 1))
 
-    lot = F.pmod(F.xxhash64(F.lit(evolution.seed), "ticket"), F.lit(math.ceil(short.count() / evolution.lot_size) or 1))
+    # Each partition deals its pieces out in order of length, so that all lots get the same mix of long and short.
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    lot = F.pmod(turn, F.lit(math.ceil(short.count() / evolution.lot_size) or 1))
+    dealt = short.sortWithinPartitions("length", "ticket").withColumn("lot", lot)
     members = F.sort_array(F.collect_list(F.struct(F.col("length").cast("int").alias("length"), "ticket")))
-    lots = materialise(short.groupBy(lot.alias("lot")).agg(members.alias("members")))
+    lots = materialise(dealt.groupBy("lot").agg(members.alias("members")))
     best = _evolve(lots.select("lot", F.col("members.length").alias("lengths")), capacity, evolution)
 
     binned = lots.join(best, "lot").select("lot", F.inline(F.arrays_zip("members", "packing")).alias("member", "bin"))
