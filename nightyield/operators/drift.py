@@ -1,6 +1,7 @@
 """Whether the rows that a model is asked about still look like those it was trained on."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.operators.relational import derive, summarise
 from nightyield.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -40,16 +41,16 @@ def _numbers(rows: DataFrame) -> DataFrame:
 
 
 def _categories(rows: DataFrame) -> DataFrame:
-    """The window covers a category's distinct values, which are no more than a model can have indicators for."""
     counts = summarise(
         _cells(rows, CATEGORICAL_FEATURES, "string"),
         ["feature", "value"],
         trained="count_if(NOT asked)",
         asked="count_if(asked)",
     )
-    shares = {side: f"try_divide({side}, sum({side}) OVER (PARTITION BY feature))" for side in ("trained", "asked")}
+    one_per_category = summarise(counts, ["feature"], all_trained="sum(trained)", all_asked="sum(asked)")
+    shares = {side: f"try_divide({side}, all_{side})" for side in ("trained", "asked")}
     summary = summarise(
-        derive(counts, **shares),
+        derive(counts.join(F.broadcast(one_per_category), "feature"), **shares),
         ["feature"],
         training_missing="sum(trained * int(value IS NULL))",
         request_missing="sum(asked * int(value IS NULL))",

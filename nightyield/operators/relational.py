@@ -10,6 +10,11 @@ from nightyield.session import checkpoint
 # The most rows of a narrow table that are broadcast: some ten megabytes.
 BROADCAST_ROWS = 200_000
 
+# A hot key is spread over one task for every so many of its rows. Only the largest keys are, which bounds their
+# broadcast; each of the others has less than a ten-thousandth of all rows.
+ROWS_PER_SALT = 20_000
+HOT_KEYS = 10_000
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, given as SQL expressions over the input's columns."""
@@ -58,6 +63,30 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(checkpoint(rows))
 
 
+def salted_join(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to ``details`` with one row per key, spreading the different rows of a hot key over many tasks.
+
+    Args:
+        how: ``"inner"`` or ``"left"``.
+        sizes: the ``keys`` with their ``count`` in ``rows``, where that is known already.
+    """
+    keys = list(keys)
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    largest = sizes.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    # Null matches nothing, but its rows have to be spread as well, so the keys are compared as one struct.
+    whole_key = f"struct({', '.join(keys)})"
+    hot = F.broadcast(largest.selectExpr(f"{whole_key} AS _key", f"ceil(count / {ROWS_PER_SALT}) AS _salts"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return derive(derive(side, _key=whole_key).join(hot, "_key", "left"), _salt=salt).drop("_key", "_salts")
+
+    spread = salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))")
+    copied = salted(details, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not among the ``stored`` ones. A few rows don't cause a shuffle of all those."""
     seen = stored.join(lookup(rows.select(key).distinct()), key, "left_semi")

@@ -7,7 +7,15 @@ import pytest
 from nightyield import session
 from nightyield.operators import relational
 from nightyield.operators.market import weighted_median
-from nightyield.operators.relational import derive, first_per_key, lookup, summarise, unseen, with_preceding
+from nightyield.operators.relational import (
+    derive,
+    first_per_key,
+    lookup,
+    salted_join,
+    summarise,
+    unseen,
+    with_preceding,
+)
 from nightyield.operators.validation import conform, profile, require_columns, require_rows
 from tests.building import NAN, frame, physical_plan, values
 
@@ -125,3 +133,14 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(spark)
+
+
+def test_a_salted_join_spreads_hot_and_null_keys_and_loses_no_row(spark, configure, monkeypatch):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(relational, "ROWS_PER_SALT", 20)
+    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    details = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS detail")
+    joined = salted_join(rows, details, ["key"], "left")
+    assert values(joined) == values(rows.join(details, "key", "left"))
+    assert max(size for _, size in values(joined.selectExpr("spark_partition_id() AS at").groupBy("at").count())) < 700
