@@ -1,12 +1,11 @@
 """The demand model: nights booked in a month, given the listing, its recent history and a price."""
 
-import importlib
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import Protocol
+from dataclasses import asdict, dataclass, replace
+from typing import Any, Protocol
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, pipeline, regression, tuning
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +17,14 @@ from nightyield.sources.commits import CommitLog
 
 LOSSES = ("squared", "squared_log")
 
-# Below the first size a training task is mostly overhead; above the second it no longer fits in memory.
-_ROWS_PER_TASK = (8_000, 500_000)
+# MLlib's trees hold four bytes for every row and feature, however sparse the vectors are. Below the first number
+# of such cells a training task is mostly overhead; above the second it no longer fits in memory.
+_CELLS_PER_TASK = (1_000_000, 50_000_000)
+# Every task adds a set of histograms to merge, so there are more than these only where memory demands it.
+_PREFERRED_TASKS = 64
+
+# Where the class of a saved regressor may come from.
+_MODEL_MODULES = {module.__name__: module for module in (pipeline, regression, tuning)}
 
 
 class Forecaster(Protocol):
@@ -38,6 +43,8 @@ class Boosting:
     max_depth: int = 6
     loss: str = "squared"
     seed: int = 29
+    floor_at_zero: bool = False  # a sum of trees can dip below zero, and a handful of such rows swamps a log error
+    hash_buckets: int | None = None  # see ``FeatureEncoder``; set it when a category has thousands of values
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES:
@@ -54,11 +61,15 @@ class Boosting:
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A fitted encoder and MLlib regressor. With ``log_label`` the regressor predicts ``ln(1 + booked)``."""
+    """A fitted encoder and MLlib regressor.
+
+    With ``log_label`` the regressor predicts ``ln(1 + booked)``; with ``floor_at_zero`` no forecast is negative.
+    """
 
     encoder: FeatureEncoder
     regressor: Model
     log_label: bool = False
+    floor_at_zero: bool = False
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, the unrounded nights. Row by row, so the input's partitioning is kept."""
@@ -66,11 +77,12 @@ class DemandModel:
         return derive(scored, pred=self.nights("prediction")).drop("features", "prediction")
 
     def nights(self, output: str) -> str:
-        """SQL for the nights that an output of the regressor stands for.
+        """SQL for the nights that an output of the regressor stands for."""
+        return self.floored(f"expm1({output})" if self.log_label else output)
 
-        A sum of trees can dip below zero, and a handful of such rows would swamp a log error. So it ends at zero.
-        """
-        return f"greatest(0, {f'expm1({output})' if self.log_label else output})"
+    def floored(self, nights: str) -> str:
+        """SQL for ``nights``, raised to zero if this model does that."""
+        return f"greatest(0, {nights})" if self.floor_at_zero else nights
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``. A job that loads meanwhile gets the previous one, whole."""
@@ -80,6 +92,7 @@ class DemandModel:
             regressor=[kind.__module__, kind.__name__],
             encoder=asdict(self.encoder),
             log_label=self.log_label,
+            floor_at_zero=self.floor_at_zero,
         )
 
     @classmethod
@@ -87,8 +100,10 @@ class DemandModel:
         """The current model at ``path``."""
         folder, saved = CommitLog(spark, path).published()
         module, name = saved["regressor"]
-        regressor = getattr(importlib.import_module(module), name).load(folder)
-        return cls(FeatureEncoder(**saved["encoder"]), regressor, saved["log_label"])
+        kind = getattr(_MODEL_MODULES.get(module), name, None)
+        if not (isinstance(kind, type) and issubclass(kind, Model)):
+            raise ValueError(f"The regressor at {path} is a {module}.{name}, which is no model of MLlib")
+        return cls(FeatureEncoder(**saved["encoder"]), kind.load(folder), saved["log_label"], saved["floor_at_zero"])
 
 
 @dataclass(frozen=True)
@@ -105,30 +120,43 @@ class TrainingSet:
         rows: DataFrame,
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
+        **encoding: Any,
     ) -> "TrainingSet":
-        """Encode the named columns of ``rows``, learning the categories from them.
+        """Encode the named columns of ``rows`` by a ``FeatureEncoder`` fitted on them with the options ``encoding``.
 
-        The vectors are laid out by key, because MLlib samples by position and the same rows should give the same
-        model in any order. They are checkpointed so that a lost executor costs a read, not the feature work.
+        MLlib samples by position, so the layout of the vectors follows from the rows alone: they then give the same
+        model in any order and on any cluster. The vectors are checkpointed, so that a lost executor costs a read.
         """
-        spark = rows.sparkSession
-        row_count, encoder = together(spark, rows.count, lambda: FeatureEncoder.fit(rows, numeric, categorical))
+        row_count, encoder = together(
+            rows.sparkSession, rows.count, lambda: FeatureEncoder.fit(rows, numeric, categorical, **encoding)
+        )
         if row_count == 0:
             raise ValueError("No rows to train on")
-        most, fewest = (math.ceil(row_count / size) for size in _ROWS_PER_TASK)
-        tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
+        tasks = training_tasks(row_count, len(encoder.feature_names))
         ordered = rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
         return cls(encoder, checkpoint(encoder.encode(ordered).select("features", LABEL)), row_count)
 
+    @classmethod
+    def for_trees(cls, rows: DataFrame, boosting: Boosting) -> "TrainingSet":
+        """All model columns, encoded as ``boosting`` asks."""
+        return cls.prepare(rows, hash_buckets=boosting.hash_buckets)
+
     def fit(self, regressor: Estimator, log_label: bool = False) -> DemandModel:
-        """Fit any MLlib regressor that uses the default column names."""
+        """Fit any MLlib regressor that uses the default column names. All but trees need a set with ``impute``."""
         label = f"log1p({LABEL})" if log_label else f"double({LABEL})"
         fitted = regressor.fit(self.vectors.selectExpr("features", f"{label} AS label"))
         return DemandModel(self.encoder, fitted, log_label)
 
     def boost(self, boosting: Boosting) -> DemandModel:
         """Fit boosted trees."""
-        return self.fit(boosting.regressor(), log_label=boosting.loss == "squared_log")
+        model = self.fit(boosting.regressor(), log_label=boosting.loss == "squared_log")
+        return replace(model, floor_at_zero=boosting.floor_at_zero)
+
+
+def training_tasks(row_count: int, width: int) -> int:
+    """The number of tasks that train on so many vectors of that width."""
+    most, fewest = (math.ceil(row_count * width / cells) for cells in _CELLS_PER_TASK)
+    return max(fewest, min(most, _PREFERRED_TASKS))
 
 
 def as_forecaster(spark: SparkSession, model: str | Forecaster) -> Forecaster:
@@ -138,7 +166,7 @@ def as_forecaster(spark: SparkSession, model: str | Forecaster) -> Forecaster:
 
 def fit_demand_model(rows: DataFrame, boosting: Boosting) -> DemandModel:
     """Fit the global boosted-tree model on model rows."""
-    return TrainingSet.prepare(rows).boost(boosting)
+    return TrainingSet.for_trees(rows, boosting).boost(boosting)
 
 
 def predictions(model: Forecaster, rows: DataFrame, *carried: str) -> DataFrame:

@@ -54,7 +54,7 @@ def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = 20
     ensembles four times as large are tried in turn, which costs a small multiple of stopping on the spot.
     """
     require_rows(split.validation, "the validation month")
-    training = TrainingSet.prepare(split.train)
+    training = TrainingSet.for_trees(split.train, boosting)
     vectors = training.vectors.selectExpr("*", "'train' AS split").unionByName(
         training.encoder.encode(split.validation).select("features", LABEL, "split")
     )

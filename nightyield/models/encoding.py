@@ -1,19 +1,20 @@
-"""From model columns to feature vectors: the numbers first, then one indicator per category value."""
+"""From model columns to feature vectors: the numbers, an indicator per category value, and any missing markers."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightyield.functions.numbers import double
 from nightyield.operators.relational import derive, summarise
 from nightyield.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from nightyield.sources.commits import CommitLog
 
-# Marks a missing number. It lies below any real value, so one split of a tree sets the missing rows apart.
+# Marks a missing number for trees. It lies below any real value, so one split sets the missing rows apart.
 MISSING = -1e300
 
 # The indicators are part of the model, which goes to every executor.
@@ -25,12 +26,35 @@ def _sized(width: int) -> dict:
     return {"ml_attr": {"num_attrs": width}}
 
 
+def _values(rows: DataFrame, column: str, hash_buckets: int | None, prefix: str = "") -> str:
+    """SQL for the array of what a row has in a category, which is a text or an array of texts."""
+
+    def token(value: str) -> str:
+        bucket = f"nvl2({value}, '#' || pmod(xxhash64({value}), {hash_buckets}), NULL)"
+        return f"'{prefix}' || {bucket if hash_buckets else value}"
+
+    is_list = dict(rows.dtypes)[column].startswith("array")
+    return f"coalesce(transform({column}, item -> {token('item')}), array())" if is_list else f"array({token(column)})"
+
+
+def _medians(rows: DataFrame, numeric: Sequence[str]) -> dict[str, float]:
+    estimates = (f"coalesce(percentile_approx(double({name}), 0.5), 0) AS {name}" for name in numeric)
+    return rows.selectExpr(*estimates).first().asDict()
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """The numeric columns of a model, and the values of each category that training has seen."""
+    """The numeric columns of a model, and the values of each category that training has seen.
+
+    A missing number is replaced by its entry in ``medians`` and marked in a position of its own; without an entry it
+    becomes ``MISSING``, which only trees can bear. With ``hash_buckets`` the values of a category share at most so
+    many indicators, so the vectors stay narrow however many values there are.
+    """
 
     numeric: Sequence[str]
     categories: Mapping[str, Sequence[str]]
+    medians: Mapping[str, float] = field(default_factory=dict)
+    hash_buckets: int | None = None
 
     @classmethod
     def fit(
@@ -38,16 +62,23 @@ class FeatureEncoder:
         rows: DataFrame,
         numeric: Sequence[str] = NUMERIC_FEATURES,
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
+        impute: bool = False,
+        hash_buckets: int | None = None,
+        max_indicators: int = MAX_INDICATORS,
     ) -> "FeatureEncoder":
-        """Learn the values of all categories in one pass. Each is sorted by code point and none is dropped."""
-        cells = rows.selectExpr(f"posexplode(array({', '.join(categorical)})) AS (category, value)")
-        seen = cells.where("value IS NOT NULL").distinct().take(MAX_INDICATORS + 1)
-        if len(seen) > MAX_INDICATORS:
-            raise ValueError(f"The categories have over {MAX_INDICATORS} values, too many for one indicator each")
+        """Learn the values of all categories in one pass and, to ``impute``, the medians of all numbers in another.
+
+        Values are sorted by code point and none is dropped; more than ``max_indicators`` are an error.
+        """
+        lists = ", ".join(_values(rows, name, hash_buckets) for name in categorical)
+        cells = derive(rows.selectExpr(f"posexplode(array({lists})) AS (category, value)"), value="explode(value)")
+        seen = cells.where("value IS NOT NULL").distinct().take(max_indicators + 1)
+        if len(seen) > max_indicators:
+            raise ValueError(f"The categories have over {max_indicators} values, too many without hash_buckets")
         categories: dict[str, list[str]] = {name: [] for name in categorical}
         for category, value in sorted(seen):
             categories[categorical[category]].append(value)
-        return cls(list(numeric), categories)
+        return cls(list(numeric), categories, _medians(rows, numeric) if impute else {}, hash_buckets)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
@@ -67,18 +98,22 @@ class FeatureEncoder:
     @property
     def feature_names(self) -> list[str]:
         """The name of each position of the vector."""
-        return [*self.numeric, *self.indicators]
+        return [*self.numeric, *self.indicators, *(f"{name} missing" for name in self.medians)]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. A null or unseen category leaves all of its indicators 0."""
-        numbers = ", ".join(f"coalesce(double({name}), {MISSING}D)" for name in self.numeric)
-        numbered = self.with_indicators(rows).select(
-            "*", array_to_vector(F.expr(f"array({numbers})")).alias("_numbers", metadata=_sized(len(self.numeric)))
-        )
-        parts = ["_numbers", "_indicators"] if self.indicators else ["_numbers"]
-        assembled = VectorAssembler(inputCols=parts, outputCol="_features").transform(numbered)
+
+        def vector(name: str, values: list[str]) -> Column:
+            return array_to_vector(F.expr(f"array({', '.join(values)})")).alias(name, metadata=_sized(len(values)))
+
+        numbers = [f"coalesce(double({name}), {double(self.medians.get(name, MISSING))})" for name in self.numeric]
+        markers = [f"double({name} IS NULL)" for name in self.medians]
+        parts = {"_numbers": numbers, "_indicators": self.indicators, "_markers": markers}
+        dense = (vector(name, parts[name]) for name in ("_numbers", "_markers") if parts[name])
+        assembler = VectorAssembler(inputCols=[name for name in parts if parts[name]], outputCol="_features")
         features = F.col("_features").alias("features", metadata=_sized(len(self.feature_names)))
-        return assembled.select("*", features).drop("_numbers", "_indicators", "_features")
+        assembled = assembler.transform(self.with_indicators(rows).select("*", *dense))
+        return assembled.select("*", features).drop(*parts, "_features")
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add ``<category>_slot``, the number of the indicator that is 1 or else null, and their count ``width``."""
@@ -124,6 +159,6 @@ class FeatureEncoder:
         """Add the sparse vector ``_indicators``."""
         # MLlib refuses an empty vocabulary; no token is ever empty, so that stand-in never matches.
         vocabulary = self.indicators or [""]
-        tokens = ", ".join(f"'{column}=' || {column}" for column in self.categories)
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="_indicators")
-        return counter.transform(derive(rows, _tokens=f"array({tokens})")).drop("_tokens")
+        tokens = ", ".join(_values(rows, name, self.hash_buckets, f"{name}=") for name in self.categories)
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators", binary=True)
+        return counter.transform(derive(rows, _tokens=f"concat({tokens})")).drop("_tokens")

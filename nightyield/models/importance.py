@@ -10,7 +10,7 @@ from nightyield.sources.commits import CommitLog
 def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
     """Per model column: the tree nodes that split on it, its share of the error reduction, and its rank by splits.
 
-    Indicators count toward the column they came from. The windows run over one row per model column.
+    Indicators and missing markers count toward their column. The windows run over one row per model column.
     """
     folder, saved = CommitLog(spark, model_path).published()
     encoder = FeatureEncoder(**saved["encoder"])
@@ -21,7 +21,8 @@ def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
     # so that a split's gain lowers the squared error by weight * (1 - weight) times as much.
     splits = nodes.where("leftChild >= 0").join(weights, "tree")
     widths = {**dict.fromkeys(encoder.numeric, 1), **{name: len(seen) for name, seen in encoder.categories.items()}}
-    column_at = f"concat({', '.join(f'array_repeat({name!r}, {width})' for name, width in widths.items())})"
+    runs = [*widths.items(), *((name, 1) for name in encoder.medians)]
+    column_at = f"concat({', '.join(f'array_repeat({name!r}, {width})' for name, width in runs)})"
     gains = splits.selectExpr(
         f"{column_at}[split.featureIndex] AS feature",
         "gain * rawCount * if(tree = 0, 1, weight * (1 - weight)) AS gain",

@@ -12,13 +12,12 @@ from nightyield.functions.numbers import signed_log
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet
 from nightyield.models.encoding import FeatureEncoder
 from nightyield.models.least_squares import fit_groups
-from nightyield.operators.relational import derive, lookup, summarise
+from nightyield.operators.relational import derive, lookup, salted_join, summarise
 from nightyield.schemas import BOOKED_TRENDS, LABEL, NUMERIC_FEATURES
 from nightyield.session import stage, together
 from nightyield.sources.commits import CommitLog
 
 _ROWS_PER_SHARD = 100_000
-_LONGEST_MONTH = 31
 
 # A linear model needs long-tailed amounts on a log scale, and a marker for each missing value.
 _SCALED = [name if name in BOOKED_TRENDS else signed_log(f"double({name})") for name in NUMERIC_FEATURES]
@@ -74,7 +73,7 @@ class LocalModels:
     @classmethod
     def fit(cls, rows: DataFrame, boosting: Boosting, min_rows: int = 500, penalty: float = 20.0) -> "LocalModels":
         """Fit every neighbourhood that has ``min_rows`` on just its own rows, all in one job, and the fallback."""
-        training = TrainingSet.prepare(rows)
+        training = TrainingSet.for_trees(rows, boosting)
         local, fallback = together(
             rows.sparkSession,
             lambda: stage(_fit_ridges(rows, training.encoder, min_rows, penalty)),
@@ -84,12 +83,12 @@ class LocalModels:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, the ``model_level`` that made it, and the ``train_rows`` of that model."""
-        placed = rows.join(self.local, "neighbourhood", "left")
+        placed = salted_join(rows, self.local, ["neighbourhood"], "left")
         scored = _with_terms(self.fallback.predict(placed), self.fallback.encoder)
         linear = "aggregate(zip_with(_terms, coefficients, (x, w) -> x * w), 0D, (total, part) -> total + part)"
         return derive(
             scored,
-            pred=f"if(coefficients IS NULL, pred, greatest(0, least({_LONGEST_MONTH}, {linear})))",
+            pred=f"if(coefficients IS NULL, pred, {self.fallback.floored(linear)})",
             model_level="if(coefficients IS NULL, 'global', 'local')",
             train_rows=f"coalesce(train_rows, {self.fallback_rows})",
         ).drop("_terms", "coefficients")

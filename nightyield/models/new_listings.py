@@ -1,6 +1,6 @@
 """Demand for a listing that has no reviews, host record or bookings yet."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -14,12 +14,7 @@ _CATEGORIES = names("property_type room_type bed_type neighbourhood")
 _AMOUNTS = (*names("accommodates bathrooms bedrooms beds square_feet guests_included txn_price"), *FEES)
 
 # Demand follows the price relative to what such a home usually costs, which is a difference of logarithms.
-# An amount that can only be a typing error counts as missing, since a straight line would bend toward it.
-_LOGS = {name: f"CASE WHEN {name} BETWEEN 0 AND 100000 THEN log1p({name}) END" for name in _AMOUNTS}
-_NUMBERS = {
-    **{f"log_{name}": f"coalesce({log}, 0)" for name, log in _LOGS.items()},
-    **{f"no_{name}": f"int({log} IS NULL)" for name, log in _LOGS.items()},
-}
+_NUMBERS = {f"log_{name}": f"CASE WHEN {name} >= 0 THEN log1p({name}) END" for name in _AMOUNTS}
 _SEASON = {"season": "string(month)"}
 
 
@@ -32,8 +27,9 @@ class NewListingModel:
     @classmethod
     def fit(cls, rows: DataFrame, penalty: float = 0.1) -> "NewListingModel":
         """Fit on model rows. Listings of any age can teach it, since it sees only what a new one has too."""
-        training = TrainingSet.prepare(derive(rows, **_NUMBERS, **_SEASON), list(_NUMBERS), [*_CATEGORIES, *_SEASON])
-        return cls(training.fit(LinearRegression(regParam=penalty)))
+        entered = derive(rows, **_NUMBERS, **_SEASON)
+        training = TrainingSet.prepare(entered, list(_NUMBERS), [*_CATEGORIES, *_SEASON], impute=True)
+        return cls(replace(training.fit(LinearRegression(regParam=penalty)), floor_at_zero=True))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, which is never negative."""

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightyield.functions.dates import week_start
+from nightyield.functions.dates import month_key, week_start
 from nightyield.functions.numbers import double
 from nightyield.operators.calendar import pack_months, unpack_nights, with_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
@@ -29,15 +29,15 @@ _TRACK_RECORD = {
     "usual_log_price": f"coalesce(avg(ln(txn_price)) {_earlier('UNBOUNDED')}, ln(txn_price))",
 }
 
+_MARKUP = "coalesce(ln(txn_price) - usual_log_price, 0)"
 
-def _markup(usual: str) -> str:
-    """The log of the price over an earlier one, limited so that a mistyped price can't dominate the fit."""
-    return f"greatest(-1, least(1, coalesce(ln(txn_price) - {usual}, 0)))"
-
+# The further a price lies beyond e times the usual one, or below its e-th part, the likelier it is mistyped, and the
+# less its night weighs in the fit. Scoring treats all prices alike.
+_WEIGHT = f"1 / greatest(1, pow({_MARKUP}, 2))"
 
 _TERMS = (
-    _markup("usual_log_price"),
-    _markup("last_log_price"),
+    _MARKUP,
+    "coalesce(ln(txn_price) - last_log_price, 0)",
     "coalesce(ln(txn_price / 100), 0)",
     "int(ln(txn_price) IS NULL)",
     "coalesce(ln(usual_occupancy / (1 - usual_occupancy)), 0)",
@@ -68,8 +68,10 @@ class BookingClassifier:
         """Fit on all nights whose outcome is known."""
         known = nights.where("booked IS NOT NULL")
         require_rows(known, "the nights to train on")
-        rows = known.select(array_to_vector(F.expr(f"array({', '.join(_TERMS)})")).alias("features"), "booked")
-        return cls(LogisticRegression(labelCol="booked", family="binomial", regParam=1e-4, tol=1e-4).fit(rows))
+        features = array_to_vector(F.expr(f"array({', '.join(_TERMS)})"))
+        rows = known.select(features.alias("features"), "booked", F.expr(_WEIGHT).alias("weight"))
+        learner = LogisticRegression(labelCol="booked", weightCol="weight", family="binomial", regParam=1e-4, tol=1e-4)
+        return cls(learner.fit(rows))
 
     def predict(self, nights: DataFrame) -> DataFrame:
         """Add the ``probability`` of being booked at ``txn_price``, as a plain expression that needs no vector."""
@@ -102,6 +104,11 @@ def best_nightly_prices(nights: DataFrame, classifier: BookingClassifier, grid:
     )
 
 
+def weeks_starting_in(nights: DataFrame, month: str) -> DataFrame:
+    """All nights of the weeks whose Monday lies in ``month``, also those in the month after."""
+    return nights.where(F.expr(month_key(week_start("date"))) == month)
+
+
 def best_weekly_rates(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
     """For each listing and week from Monday, the one multiple of its nightly prices that is expected to earn most."""
     week = ["id", "week_start"]

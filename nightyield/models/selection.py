@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightyield.functions.metrics import rmsle
-from nightyield.models.demand import LOSSES, Boosting, DemandModel, TrainingSet, predictions
+from nightyield.models.demand import LOSSES, Boosting, DemandModel, TrainingSet, fit_demand_model, predictions
 from nightyield.models.splits import Split
 from nightyield.operators.relational import derive, no_rows
 from nightyield.operators.validation import require_rows
@@ -28,8 +28,10 @@ class Trial:
 
 def train_and_predict(split: Split, regressor: Boosting | Estimator) -> Trial:
     """Fit boosted trees, or any MLlib regressor, on the training months and predict the test month."""
-    training = TrainingSet.prepare(split.train)
-    model = training.boost(regressor) if isinstance(regressor, Boosting) else training.fit(regressor)
+    if isinstance(regressor, Boosting):
+        model = fit_demand_model(split.train, regressor)
+    else:
+        model = TrainingSet.prepare(split.train, impute=True).fit(regressor)
     return Trial(model, predictions(model, split.test))
 
 
@@ -39,7 +41,7 @@ def rolling_backtest(rows: DataFrame, boosting: Boosting, months: int = 3) -> Da
     latest = rows.select(month).distinct().orderBy(month.desc()).take(months + 1)
 
     def backtest(test_month: str) -> DataFrame:
-        training = TrainingSet.prepare(rows.where(month < test_month))
+        training = TrainingSet.for_trees(rows.where(month < test_month), boosting)
         predicted = predictions(training.boost(boosting), rows.where(month == test_month))
         return derive(predicted, train_rows=f"{training.row_count}L")
 
@@ -55,7 +57,7 @@ def tune(split: Split, base: Boosting, depths: Sequence[int] = (3, 6), losses: S
     """
     require_rows(split.validation, "the validation month")
     spark = split.rows.sparkSession
-    training = TrainingSet.prepare(split.train)
+    training = TrainingSet.for_trees(split.train, base)
     settings = [replace(base, max_depth=depth, loss=loss) for depth in sorted(depths) for loss in losses]
 
     def error_on(rows: DataFrame, model: DemandModel) -> float | None:

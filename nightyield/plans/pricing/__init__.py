@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.jobs import monthly_cycle, scoring
-from nightyield.models.nightly import BookingClassifier, best_nightly_prices, best_weekly_rates, with_track_record
+from nightyield.models import nightly
+from nightyield.models.nightly import BookingClassifier
 from nightyield.operators import price_review, pricing
 from nightyield.operators.calendar import governed_rows
 from nightyield.operators.history import price_series
@@ -101,29 +102,29 @@ def curve_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_booking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each night in the test month being booked, learned from the nights before it."""
-    classifier, nights = _classifier_and_test_nights(spark, data_dir)
-    scored = classifier.predict(nights.where("booked IS NOT NULL"))
+    classifier, nights = _classifier_and_nights(spark, data_dir)
+    scored = classifier.predict(nights.where(f"year_month = '{TEST_MONTH}' AND booked IS NOT NULL"))
     return scored.select("id", "date", "txn_price", "booked", "probability")
 
 
 def optimise_nightly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each night of the test month, the price with the highest expected revenue under that classifier."""
-    classifier, nights = _classifier_and_test_nights(spark, data_dir)
-    return best_nightly_prices(nights, classifier)
+    classifier, nights = _classifier_and_nights(spark, data_dir)
+    return nightly.best_nightly_prices(nights.where(f"year_month = '{TEST_MONTH}'"), classifier)
 
 
 def optimise_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For hosts who set prices by the week: the best single multiple of each week's prices in the test month."""
-    classifier, nights = _classifier_and_test_nights(spark, data_dir)
-    return best_weekly_rates(nights, classifier)
+    """For hosts who price by the week: the best multiple of its prices for each week that starts in the test month."""
+    classifier, nights = _classifier_and_nights(spark, data_dir)
+    return nightly.best_weekly_rates(nightly.weeks_starting_in(nights, TEST_MONTH), classifier)
 
 
 def _requests_and_history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return setup.inputs(spark, data_dir, "price_requests", "listing_history")
 
 
-def _classifier_and_test_nights(spark: SparkSession, data_dir: str) -> tuple[BookingClassifier, DataFrame]:
-    nights = with_track_record(governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
+def _classifier_and_nights(spark: SparkSession, data_dir: str) -> tuple[BookingClassifier, DataFrame]:
+    nights = nightly.with_track_record(governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
     classifier = BookingClassifier.fit(nights.where(f"year_month < '{TEST_MONTH}'"))
     classifier.save(spark, setup.output_folder(spark, "booking-classifier"))
-    return classifier, nights.where(f"year_month = '{TEST_MONTH}'")
+    return classifier, nights

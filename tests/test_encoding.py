@@ -2,7 +2,6 @@
 
 import pytest
 
-from nightyield.models import encoding
 from nightyield.models.encoding import MISSING, FeatureEncoder
 from nightyield.models.splits import split_by_month
 from tests.building import column, frame, values
@@ -53,7 +52,13 @@ def test_categories_that_are_always_null_add_nothing():
     assert values(encoder.with_slots(rows), "kind_slot", "width") == [(None, 0)]
 
 
-def test_too_many_values_are_an_error_rather_than_cut_off(monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 1)
+def test_imputing_fills_with_the_training_median_and_marks_the_gap():
+    seen = frame(COLUMNS, [(0, size, None, "a", None) for size in (1.0, 5.0, 900.0, None)])
+    encoder = FeatureEncoder.fit(seen, ["size", "flag"], ["kind"], impute=True)
+    assert encoder.feature_names == ["size", "flag", "kind=a", "size missing", "flag missing"]
+    assert encoder.encode(seen.where("size IS NULL")).first().features.toArray().tolist() == [5, 0, 1, 1, 1]
+
+
+def test_too_many_values_are_an_error_rather_than_cut_off():
     with pytest.raises(ValueError, match="too many"):
-        FeatureEncoder.fit(frame(COLUMNS, [(0, 1.0, None, "a", "b")]), ["size"], ["kind", "area"])
+        FeatureEncoder.fit(frame(COLUMNS, [(0, 1.0, None, "a", "b")]), ["size"], ["kind", "area"], max_indicators=1)
