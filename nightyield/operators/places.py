@@ -2,8 +2,8 @@
 
 No gazetteer is needed: the spelling that most listings in a country use wins. Spellings are first compared by a
 *name* that ignores case, accents, spacing and punctuation. A name then gives way to a commoner one that leads in
-its neighbourhoods, if one can be the other abbreviated, mistyped or in another script. Each name is compared with
-one leader per neighbourhood, never with all other names.
+its neighbourhoods, if one is the other abbreviated or mistyped, or if there is evidence that it is the same in
+another script. Each name is compared with one leader per neighbourhood, never with all other names.
 """
 
 import unicodedata
@@ -24,6 +24,10 @@ _SNAPSHOT = ["id", "source_file"]
 
 # The share of a name's listings that must lie under a leader. Two real places only meet along their border.
 _MIN_OVERLAP = 0.25
+# A slip is far rarer than the name that was meant.
+_FAR_RARER = "5 * total <= leader_total"
+# A real place lies in one spot. A rare name found in so many of a leader's neighbourhoods is the leader's own.
+_SCATTERED = 5
 
 # Accented Latin letters and the plain letters they decompose into.
 _PLAIN_LETTERS = {
@@ -51,15 +55,21 @@ def _name(spelling: str) -> str:
 
 
 def _is_variant(spelling: str, leader: str) -> str:
-    """Whether the parts before any comma can stand for the same place."""
-    rare, common = (_name(f"substring_index({text}, ',', 1)") for text in (spelling, leader))
-    abbreviated = (
-        f"length({short}) BETWEEN 2 AND 3 AND {full} LIKE regexp_replace({short}, '(.)', '$1%')"
-        for short, full in ((rare, common), (common, rare))
-    )
-    mistyped = f"length({rare}) >= 6 AND levenshtein({rare}, {common}, 1) >= 0"
-    other_script = f"{rare} RLIKE '^[^a-z0-9]+$' AND {common} RLIKE '[a-z]'"
-    return " OR ".join([*abbreviated, mistyped, other_script])
+    """Whether the parts before any comma can stand for the same place. They never do if their digits differ."""
+    own, leading = (f"substring_index({text}, ',', 1)" for text in (spelling, leader))
+    rare, common = _name(own), _name(leading)
+
+    def abbreviates(written: str, short: str, full: str) -> str:
+        brief = f"length({short}) BETWEEN 2 AND least(3, length({full}) / 2)"
+        in_order = f"{full} LIKE regexp_replace({short}, '(.)', '$1%')"
+        return f"{brief} AND {in_order} AND {written} IN (upper({written}), lower({written}))"
+
+    mistyped = f"length({rare}) >= 6 AND levenshtein({rare}, {common}, 1) >= 0 AND {_FAR_RARER}"
+    evidence = f"(witnessed OR areas >= {_SCATTERED} AND {_FAR_RARER})"
+    other_script = f"{rare} NOT RLIKE '[a-z]' AND {common} RLIKE '[a-z]' AND {evidence}"
+    reasons = " OR ".join([abbreviates(own, rare, common), abbreviates(leading, common, rare), mistyped, other_script])
+    same_digits = " = ".join(rf"regexp_replace({name}, r'\P{{N}}', '')" for name in (rare, common))
+    return f"{same_digits} AND ({reasons})"
 
 
 def _tidy_places(listings: DataFrame) -> DataFrame:
@@ -69,14 +79,21 @@ def _tidy_places(listings: DataFrame) -> DataFrame:
     return derive(distinct, country="coalesce(country, '')", **tidied)
 
 
-def _usage(places: DataFrame) -> DataFrame:
-    """How many ``listings`` of each neighbourhood, the ``area``, use each ``spelling`` in each ``field``."""
+def _entries(places: DataFrame) -> DataFrame:
+    """Each ``spelling`` that a listing has in a ``field``, with its ``name`` and its neighbourhood, the ``area``."""
     fields = ", ".join(f"'{name}', {name}" for name in PLACE_COLUMNS)
     typed = places.selectExpr(
         "id", "country", "neighbourhood_cleansed AS area", f"stack({len(PLACE_COLUMNS)}, {fields}) AS (field, spelling)"
     )
-    counted = summarise(typed.where("spelling IS NOT NULL"), [*_AREA, "spelling"], listings="count(DISTINCT id)")
-    return derive(counted, name=_name("spelling"))
+    return derive(typed.where("spelling IS NOT NULL").distinct(), name=_name("spelling"))
+
+
+def _witnessed(entries: DataFrame) -> DataFrame:
+    """The names in other scripts, each with every ``leader_name`` that one of its listings has used as well."""
+    names = entries.where(f"field IN {_SURROUNDING}").select("id", *_NAME)
+    foreign = lookup(names.where("name NOT RLIKE '[a-z]'"))
+    both = foreign.join(names.withColumnRenamed("name", "leader_name"), ["id", "country", "field"])
+    return both.selectExpr(*_NAME, "leader_name", "true AS witnessed").distinct()
 
 
 def _names(spellings: DataFrame) -> DataFrame:
@@ -90,7 +107,7 @@ def _names(spellings: DataFrame) -> DataFrame:
     return derive(names.join(commonest, "country", "left"), usual=padded).drop("width")
 
 
-def _variants(usage: DataFrame, names: DataFrame) -> DataFrame:
+def _variants(usage: DataFrame, names: DataFrame, witnessed: DataFrame) -> DataFrame:
     """The names that give way to another, with the usual spelling of that ``leader``."""
     located = usage.where(f"area IS NOT NULL AND field IN {_SURROUNDING}")
     local = summarise(located, [*_AREA, "name"], listings="sum(listings)").join(names, _NAME)
@@ -99,17 +116,20 @@ def _variants(usage: DataFrame, names: DataFrame) -> DataFrame:
         local.join(leaders.selectExpr(*_AREA, "usual AS leader", "total AS leader_total"), _AREA),
         [*_NAME, "usual", "total", "leader", "leader_total"],
         listings="sum(listings)",
+        areas="count(*)",
     )
     plausible = nearby.where(f"total < leader_total AND listings >= {_MIN_OVERLAP} * total")
+    plausible = derive(plausible, leader_name=_name("leader")).join(witnessed, [*_NAME, "leader_name"], "left")
     variants = plausible.where(_is_variant("usual", "leader"))
     return first_per_key(variants, _NAME, "listings DESC, leader_total DESC, leader").select(*_NAME, "leader")
 
 
 def _corrections(places: DataFrame) -> DataFrame:
-    usage = checkpoint(_usage(places))
+    entries = checkpoint(_entries(places))
+    usage = checkpoint(summarise(entries, [*_AREA, "spelling", "name"], listings="count(*)"))
     spellings = summarise(usage, [*_NAME, "spelling"], listings="sum(listings)")
     names = lookup(_names(spellings))
-    resolved = spellings.join(names, _NAME).join(_variants(usage, names), _NAME, "left")
+    resolved = spellings.join(names, _NAME).join(_variants(usage, names, _witnessed(entries)), _NAME, "left")
     corrected = derive(resolved, correction="coalesce(leader, usual)").where("spelling != correction")
     return corrected.select("country", "field", "spelling", "correction", "listings")
 

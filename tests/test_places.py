@@ -1,9 +1,11 @@
 """Unifying hand-typed place names. The places and their misspellings are made up."""
 
+from collections import Counter
+
 import pytest
 
-from nightyield.operators.places import clean_place_names
-from tests.building import raw_listings, visit
+from nightyield.operators.places import clean_place_names, spelling_corrections
+from tests.building import raw_listings, values, visit
 
 QUAY = {"neighbourhood_cleansed": "Quay", "city": "Zélanwick", "state": "Varnesia", "zipcode": "0700"}
 RISE = {"neighbourhood_cleansed": "Rise", "city": "Port Brulan", "state": "Varnesia", "zipcode": "0701"}
@@ -31,12 +33,29 @@ CASES = [
 def cleaned(spark) -> dict:
     usual = [visit("a", 100 + at, None, **place) for at, place in enumerate([QUAY, RISE] * 6)]
     odd = [visit("a", at, None, **place | {field: typed}) for at, (place, field, typed, _) in enumerate(CASES)]
+    # The listing that writes its city in another script has used the usual spelling before.
+    usual.append(visit("earlier", 3, None, **QUAY))
     rows = clean_place_names(raw_listings(usual + odd + odd * 20)).collect()
     assert len(rows) == len(usual + odd)
-    return {row.id: row for row in rows}
+    return {row.id: row for row in rows if row.source_file == "a"}
 
 
 @pytest.mark.parametrize("at", range(len(CASES)))
 def test_a_spelling_is_unified_only_where_it_means_the_same_place(cleaned, at):
     _, field, _, expected = CASES[at]
     assert cleaned[at][field] == expected
+
+
+def test_different_places_stay_apart_and_each_correction_is_listed(spark):
+    neighbours = {
+        "Centre": {"District 1": 30, "District 3": 1},
+        "Coast": {"Ryde": 30, "Rye": 1, "RYDE": 2, "東京": 1, "Москва": 1},
+        "Hills": {"Marston": 5, "Marsten": 4},
+        **{f"Quay {number}": {"Zélanwick": 6, "泽兰威克": 1} for number in range(5)},
+    }
+    places = [(area, city) for area, cities in neighbours.items() for city in Counter(cities).elements()]
+    listings = [visit("a", at, None, neighbourhood_cleansed=area, city=city) for at, (area, city) in enumerate(places)]
+    assert values(spelling_corrections(raw_listings(listings)).drop("country")) == [
+        ("city", "RYDE", "Ryde", 2),
+        ("city", "泽兰威克", "Zélanwick", 5),
+    ]
