@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from nightyield.schemas import CANDIDATE_SCORE, FORECAST_REQUEST, HISTORY, PREDICTION, RAW_CALENDAR, RAW_LISTING, ddl
-from nightyield.sources.csv_files import FILE_NAME
+from nightyield.sources.csv_files import FILE_NAME, WRAPS
 
 # The columns that streaming jobs read of each input.
 STREAM_SCHEMAS: Mapping[str, Mapping[str, str]] = {
@@ -28,7 +28,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table at ``path`` or, if it ends in ``.csv``, headed CSV files of one layout, as text."""
     if path.endswith(".csv"):
-        return spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+        # Files can be split between tasks unless a field holds a line break.
+        wrapped = not spark.read.text(path).where(WRAPS).isEmpty()
+        return spark.read.csv(path, header=True, multiLine=wrapped, escape='"', enforceSchema=False)
     return spark.read.parquet(path)
 
 
@@ -37,13 +39,11 @@ def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch:
     return _stream_reader(spark, files_per_batch).schema(ddl(STREAM_SCHEMAS[name])).parquet(folder)
 
 
-def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The CSV files that land in ``folder`` as a stream of ``file_name`` and ``body``.
-
-    Each file becomes one row, so this suits many moderate files; ``FolderDelivery`` splits large ones.
-    """
-    whole_files = _stream_reader(spark, files_per_batch).text(folder, wholetext=True, pathGlobFilter="*.csv")
-    return whole_files.selectExpr(f"{FILE_NAME} AS file_name", "value AS body")
+def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``file_name`` and ``path`` of the CSV files that land in ``folder``, as a stream. No content is read."""
+    reader = _stream_reader(spark, files_per_batch).format("binaryFile").option("pathGlobFilter", "*.csv")
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
+    return files.selectExpr(f"{FILE_NAME} AS file_name", "path")
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
