@@ -12,7 +12,7 @@ from nightyield.operators.relational import derive
 from nightyield.schemas import FORECAST_REQUEST, HISTORY
 from nightyield.session import checkpoint, concurrently
 from nightyield.sources.csv_exports import read_export, write_export
-from nightyield.sources.tables import Table
+from nightyield.sources.tables import MONTH, Table
 
 SCORING_FILE_COLUMNS = {**FORECAST_REQUEST, "base_price": "double", "booked": "bigint"}
 
@@ -50,6 +50,6 @@ def snapshots_to_prices(
     requests = derive(panel.where(F.col("year_month") == month), base_price="txn_price").drop("booked")
 
     model = train_and_save(checkpoint(model_features(history)), boosting, f"{folder}/model")
-    prices = Table(panel.sparkSession, f"{folder}/prices", by_month=True)
-    prices.replace_months(optimise_prices(requests, history, model), [month])
+    prices = Table(panel.sparkSession, f"{folder}/prices", partition_by=MONTH)
+    prices.replace_partitions(optimise_prices(requests, history, model), [month])
     return prices.read([month])

@@ -5,7 +5,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from nightyield.jobs.feature_store import FeatureStore
 from nightyield.jobs.ledger import Ledger
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet, fit_demand_model, predictions
 from nightyield.models.early_stopping import fit_with_early_stopping
@@ -23,14 +22,14 @@ def train_and_save(rows: DataFrame, boosting: Boosting, model_path: str) -> Dema
 
 
 def train_base_model(
-    store: FeatureStore, boosting: Boosting, model_path: str, validation_month: str, test_month: str
+    training_table: DataFrame, boosting: Boosting, model_path: str, validation_month: str, test_month: str
 ) -> DataFrame:
-    """Find the best number of trees on a held-out month of the feature store, then refit that many on all of it.
+    """Find the best number of trees on a held-out month of the training table, then refit that many on all of it.
 
-    The learning curve is stored beside the model, in ``learning_curve``. Returns the saved model's prediction for
-    every row, with the ``best_round``.
+    The table may come from the feature store or from its published copy. The learning curve is stored beside the
+    model, in ``learning_curve``. Returns the saved model's prediction for every row, with the ``best_round``.
     """
-    rows = checkpoint(store.training_table())
+    rows = checkpoint(training_table)
     spark = rows.sparkSession
     stopping = fit_with_early_stopping(split_by_month(rows, test_month, validation_month), boosting)
     Table(spark, f"{model_path}/learning_curve").replace(stopping.learning_curve(spark).coalesce(1))
@@ -45,11 +44,13 @@ def run_experiment(split: Split, contenders: Sequence[Boosting], ledger: Ledger,
     predictions of all of them can be evaluated.
     """
     spark = split.rows.sparkSession
-    training = TrainingSet.prepare(split.train)
+    encodings = {boosting.hash_buckets: boosting for boosting in contenders}
+    training = {buckets: TrainingSet.for_trees(split.train, boosting) for buckets, boosting in encodings.items()}
     experiment_id = ledger.next_experiment_id()
 
     def compete(submission_id: int) -> DataFrame:
-        model = training.boost(contenders[submission_id - 1])
+        boosting = contenders[submission_id - 1]
+        model = training[boosting.hash_buckets].boost(boosting)
         model.save(spark, f"{model_folder}/experiment-{experiment_id}/submission-{submission_id}")
         return evaluate(predictions(model, split.test))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key, month_start
 from nightyield.operators.features import BY_MONTH, MONTH_ANCHOR, with_features, with_lags, with_row_features
-from nightyield.operators.relational import derive, first_per_key, is_small, lookup
+from nightyield.operators.relational import derive, first_per_key, is_small
 from nightyield.operators.validation import conform, has_column
 from nightyield.schemas import FORECAST_REQUEST, HISTORY, KEYS, MODEL_COLUMNS
 
@@ -77,10 +77,9 @@ def standing_lags(history: DataFrame) -> DataFrame:
 
 def lone_request_features(requests: DataFrame, lags: DataFrame) -> DataFrame:
     """Features of typed requests that are each answered as if alone. ``lags`` is from ``standing_lags``."""
-    asked = lookup(requests.select(*KEYS).distinct())
-    as_of = lags.join(asked, "id").where("after_month < year_month AND (year_month > until_month) IS NOT TRUE")
-    lagged = requests.join(as_of.drop("after_month", "until_month"), list(KEYS), "left")
-    return with_row_features(lagged, MONTH_ANCHOR)
+    holds = F.expr("id = listing AND after_month < year_month AND (year_month > until_month) IS NOT TRUE")
+    lagged = requests.join(lags.withColumnRenamed("id", "listing"), holds, "left")
+    return with_row_features(lagged.drop("listing", "after_month", "until_month"), MONTH_ANCHOR)
 
 
 def fill_missing_months(series: DataFrame) -> DataFrame:

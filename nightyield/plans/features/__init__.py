@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.jobs import monthly_cycle
-from nightyield.jobs.feature_store import ALL_TABLES, FeatureStore, all_features, side_by_side, table_rows
+from nightyield.jobs.feature_store import (
+    ALL_TABLES,
+    FeatureStore,
+    all_features,
+    published_tables,
+    side_by_side,
+    table_rows,
+)
 from nightyield.operators.features import feature_table, nightly_price_features
 from nightyield.operators.panel import packed_panel
 from nightyield.operators.relational import derive
@@ -77,11 +84,7 @@ def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.from_session(spark)
     features = all_features(setup.panel(spark, data_dir))
     database.replace_all({name: table_rows(features, name) for name in ALL_TABLES})
-
-    def read_back(name: str) -> DataFrame:
-        return database.read(spark, name, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH)
-
-    return side_by_side(concurrently(spark, read_back, ALL_TABLES), "full")
+    return side_by_side(published_tables(spark, database, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH), "full")
 
 
 def export_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:

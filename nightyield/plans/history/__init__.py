@@ -10,15 +10,15 @@ from nightyield.plans import setup, views
 from nightyield.plans.setup import FIRST_HISTORY_MONTH, TEST_MONTH, VALIDATION_MONTH
 from nightyield.schemas import CATEGORICAL_FEATURES, KEYS
 from nightyield.session import checkpoint
-from nightyield.sources.tables import Table, clustered_by_month, in_range
+from nightyield.sources.tables import MONTH, Table, clustered, in_range
 
 _SPLIT_VIEW = (*KEYS, "split", "double(booked) AS actual")
 
 
 def read_table_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole history by month, and read back only the three months before the test month."""
-    table = Table(spark, setup.output_folder(spark, "history"), by_month=True)
-    table.replace(clustered_by_month(setup.read(spark, data_dir, "listing_history")))
+    table = Table(spark, setup.output_folder(spark, "history"), partition_by=MONTH)
+    table.replace(clustered(setup.read(spark, data_dir, "listing_history")))
     return in_range(table.read(), FIRST_HISTORY_MONTH, VALIDATION_MONTH)
 
 

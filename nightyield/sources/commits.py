@@ -1,7 +1,7 @@
 """All-or-nothing output on a plain file system.
 
 Overwriting in place loses data when a job stops halfway. So output always goes to a fresh folder, and becomes
-current only when a small numbered commit file names it. Nothing is ever overwritten or deleted.
+current only when a small numbered commit names it. Nothing is ever overwritten or deleted.
 """
 
 import json
@@ -12,9 +12,11 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_STATE = "state.json"
+
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job committed after this one had read the state it builds on. Running it again is safe."""
+    """Another job committed while this one was writing. Running it again is safe."""
 
     def __init__(self, root: str) -> None:
         super().__init__(f"Another job has written to {root} in the meantime")
@@ -52,13 +54,7 @@ class CommitLog:
         while not self._is_free(beyond):
             beyond *= 2
         newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
-        if newest == 0:
-            return None
-        stream = self._files.open(self._commit_file(newest))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return self._read(newest) if newest else None
 
     def require_latest(self) -> dict[str, Any]:
         """The newest commit; raises if nothing was ever stored here."""
@@ -68,15 +64,20 @@ class CommitLog:
         return commit
 
     def commit(self, previous: dict[str, Any] | None, **state: Any) -> None:
-        """Make ``state`` current, provided that ``previous`` is still the newest commit."""
-        version = next_version(previous)
-        draft = self._path(self.path(f"_commits/draft-{uuid.uuid4().hex}"))
-        stream = self._files.create(draft, False)
+        """Make ``state`` current, provided that ``previous`` is still the newest commit.
+
+        A commit is a folder, because renaming a folder never replaces a filled one: of two writers, only the first
+        finds its own state there afterwards. That takes an atomic rename, which most object stores lack.
+        """
+        version, writer = previous["version"] + 1 if previous else 1, uuid.uuid4().hex
+        draft = self.path(f"_commits/draft-{writer}")
+        stream = self._files.create(self._path(f"{draft}/{_STATE}"), False)
         try:
-            stream.write(bytearray(json.dumps({**state, "version": version}), "ascii"))
+            stream.write(bytearray(json.dumps({**state, "version": version, "writer": writer}), "ascii"))
         finally:
             stream.close()
-        if not (self._is_free(version) and self._files.rename(draft, self._commit_file(version))):
+        moved = self._is_free(version) and self._files.rename(self._path(draft), self._state_file(version).getParent())
+        if not moved or self._read(version)["writer"] != writer:
             raise ConcurrentWriteError(self.root)
 
     def publish(self, write: Callable[[str], None], **state: Any) -> str:
@@ -91,13 +92,15 @@ class CommitLog:
         state = self.require_latest()
         return self.path(state["folder"]), state
 
-    def _commit_file(self, version: int) -> Any:
-        return self._path(self.path(f"_commits/v{version:010d}.json"))
+    def _state_file(self, version: int) -> Any:
+        return self._path(self.path(f"_commits/v{version:010d}/{_STATE}"))
 
     def _is_free(self, version: int) -> bool:
-        return not self._files.exists(self._commit_file(version))
+        return not self._files.exists(self._state_file(version))
 
-
-def next_version(previous: dict[str, Any] | None) -> int:
-    """The number of the commit that follows ``previous``."""
-    return previous["version"] + 1 if previous else 1
+    def _read(self, version: int) -> dict[str, Any]:
+        stream = self._files.open(self._state_file(version))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()

@@ -1,24 +1,44 @@
-"""Tables in a relational database that quotes names the standard way, such as PostgreSQL, over JDBC."""
+"""Tables in a relational database with standard quoting and transactional DDL, such as PostgreSQL, over JDBC.
 
-from collections.abc import Mapping
+Executors write to a staging table, and one transaction then makes the change. So a reader never sees half of it,
+and a job that stops leaves the table as it was.
+"""
+
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
+from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.session import concurrently, runs_locally, work_folder
-from nightyield.sources.tables import in_range
+from nightyield.sources.tables import MONTH, in_range
 
 SETTINGS_PREFIX = "spark.nightyield.jdbc."
 
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_ROUND_TRIP = "10000"
+_JDBC = "org.apache.spark.sql.execution.datasources.jdbc"
+
+
+def _quoted(*names: str) -> str:
+    return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
+
+
+def _has_match(table: str, other: str, keys: Sequence[str]) -> str:
+    equal = " AND ".join(f"{_quoted(other)}.{_quoted(key)} = {_quoted(table)}.{_quoted(key)}" for key in keys)
+    return f"EXISTS (SELECT 1 FROM {_quoted(other)} WHERE {equal})"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, options of Spark's JDBC source such as ``user``, and the most connections to open per table."""
+    """A JDBC URL, options of Spark's JDBC source such as ``user``, and the most connections to open per table.
+
+    Names of tables and columns are used exactly as they are written.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -45,42 +65,102 @@ class Database:
         spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder.path}/derby.log")
         return cls(f"jdbc:derby:{folder.path}/tables;create=true")
 
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Create or replace a monthly table.
+    def read(
+        self, spark: SparkSession, table: str, start: Any = None, end: Any = None, column: str = MONTH
+    ) -> DataFrame:
+        """Any table, or a range of its ``column`` if both bounds are given, which the database then applies.
 
-        A task that is lost just after its commit runs again and inserts its rows twice. The row count exposes
-        that, and the table is then written anew.
+        It is read over several connections, by ranges of its first whole-number column if it has one.
         """
-        expected = rows.count()
-        for _ in range(_WRITE_ATTEMPTS):
-            self._write(rows, table, "overwrite")
-            if self._query(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()[0] == expected:
-                return
-        raise RuntimeError(f"Table {table} does not hold the {expected} rows that were written to it")
+        reader = spark.read.format("jdbc").options(**self.options, url=self.url, fetchsize=_ROWS_PER_ROUND_TRIP)
+        rows = reader.load(dbtable=_quoted(table))
+        if split := next((_quoted(name) for name, kind in rows.dtypes if kind in ("int", "bigint")), None):
+            low, high = self._first(spark, f"SELECT MIN({split}) AS low, MAX({split}) AS high FROM {_quoted(table)}")
+            if low is not None:
+                bounds = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+                rows = reader.load(partitionColumn=split, **bounds)
+        return in_range(rows, start, end, column)
+
+    def exists(self, table: str) -> bool:
+        """Whether the current schema has the table."""
+        with self._connection() as connection:
+            found = connection.getMetaData().getTables(None, connection.getSchema(), table, None)
+            return any(found.getString("TABLE_NAME") == table for _ in iter(found.next, False))
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Create or replace a table."""
+        with self._staged(rows) as staging:
+            self._transact(*[f"DROP TABLE {_quoted(table)}"] * self.exists(table), self._rename(staging, table))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Create or replace several monthly tables at once."""
+        """Create or replace several tables at once."""
         concurrently(SparkSession.active(), lambda name: self.replace(tables[name], name), tables)
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Add rows to a table, creating it if need be."""
-        self._write(rows, table, "append")
+    def append(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Add the rows whose ``keys`` the table doesn't have yet, creating it if need be. A rerun thus adds nothing."""
+        with self._staged(rows, keys) as staging:
+            names = _quoted(*rows.columns)
+            new = f"SELECT {names} FROM {_quoted(staging)} WHERE NOT {_has_match(staging, table, keys)}"
+            insert = f"INSERT INTO {_quoted(table)} ({names}) {new}"
+            self._transact(insert if self.exists(table) else self._rename(staging, table))
 
-    def read(self, spark: SparkSession, table: str, start: str | None = None, end: str | None = None) -> DataFrame:
-        """A monthly table, read over several connections by ranges of ``id``. The database applies the month range."""
-        low, high = self._query(spark, f'SELECT MIN("id") AS low, MAX("id") AS high FROM {table}').first()
-        reader = spark.read.format("jdbc").options(**self.options, url=self.url, fetchsize=_ROWS_PER_ROUND_TRIP)
-        if low is not None:
-            reader = reader.options(partitionColumn="id", lowerBound=low, upperBound=high)
-            reader = reader.option("numPartitions", self.connections)
-        return in_range(reader.load(dbtable=table), start, end)
+    def delete(self, keys: DataFrame, table: str) -> None:
+        """Delete the rows that equal a row of ``keys`` in its columns."""
+        with self._staged(keys, keys.columns) as staging:
+            self._transact(f"DELETE FROM {_quoted(table)} WHERE {_has_match(table, staging, keys.columns)}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, indexed: Sequence[str] = ()) -> Iterator[str]:
+        """The name of a new table that holds ``rows``, and that is dropped afterwards unless it was renamed.
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        A task that is lost just after its commit runs again and inserts its rows twice. The row count exposes
+        that, and the table is then written anew.
+        """
+        staging, expected = f"staging_{uuid.uuid4().hex[:16]}", rows.count()
+        try:
+            for _ in range(_WRITE_ATTEMPTS):
+                self._write(rows, staging)
+                if self._first(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {_quoted(staging)}")[0] == expected:
+                    break
+            else:
+                raise RuntimeError(f"The database does not hold the {expected} rows that were written to it")
+            if indexed:
+                self._transact(f"CREATE INDEX {_quoted(f'{staging}_keys')} ON {_quoted(staging)} ({_quoted(*indexed)})")
+            yield staging
+        finally:
+            if self.exists(staging):
+                self._transact(f"DROP TABLE {_quoted(staging)}")
+
+    def _write(self, rows: DataFrame, table: str) -> None:
         options = {"numPartitions": str(self.connections), "batchsize": _ROWS_PER_ROUND_TRIP, **self.options}
-        if "year_month" in rows.columns:
+        if MONTH in rows.columns:
             # Some databases can't compare their unbounded text type, which a month range needs.
-            options["createTableColumnTypes"] = "year_month VARCHAR(7)"
-        rows.write.jdbc(self.url, table, mode, options)
-
-    def _query(self, spark: SparkSession, sql: str) -> DataFrame:
-        return spark.read.format("jdbc").options(**self.options, url=self.url, query=sql).load()
+            options["createTableColumnTypes"] = f"{MONTH} VARCHAR(7)"
+        rows.write.jdbc(self.url, _quoted(table), "overwrite", options)
+
+    def _rename(self, table: str, name: str) -> str:
+        form = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        return form.format(_quoted(table), _quoted(name))
+
+    def _first(self, spark: SparkSession, sql: str) -> tuple:
+        return spark.read.format("jdbc").options(**self.options, url=self.url, query=sql).load().first()
+
+    def _transact(self, *statements: str) -> None:
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    @contextmanager
+    def _connection(self) -> Iterator[Any]:
+        """A connection made as Spark's JDBC source makes its own. What isn't committed is rolled back."""
+        jvm = SparkSession.active()._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
+        options = getattr(jvm, f"{_JDBC}.JDBCOptions")(settings)
+        factory = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options)
+        with closing(factory.apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            finally:
+                connection.rollback()

@@ -1,178 +1,135 @@
-"""Parquet tables whose every change takes effect at once or not at all."""
+"""Parquet tables whose every change takes effect at once or not at all. A table has one writer at a time."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightyield.operators.relational import first_per_key, no_rows
+from nightyield.operators.relational import derive, no_rows
 from nightyield.schemas import ddl
-from nightyield.sources.commits import CommitLog, ConcurrentWriteError, next_version
+from nightyield.sources.commits import CommitLog
 
-_MONTH_FOLDER = "year_month="
+MONTH = "year_month"
 
 
-def in_range(rows: DataFrame, start: Any = None, end: Any = None, column: str = "year_month") -> DataFrame:
+def hashed(column: str, buckets: int) -> str:
+    """SQL for a row's bucket, to partition a table that has no months."""
+    return f"string(pmod(xxhash64(bigint({column})), {buckets}))"
+
+
+def in_range(rows: DataFrame, start: Any = None, end: Any = None, column: str = MONTH) -> DataFrame:
     """The rows from ``start`` to ``end`` inclusive, or all of them unless both bounds are given."""
     return rows if start is None or end is None else rows.where(F.col(column).between(start, end))
 
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The distinct months of ``rows`` in order. There are only as many as the calendar has."""
-    return sorted(row.year_month for row in rows.select("year_month").dropna().distinct().collect())
+def partitions_of(rows: DataFrame, partition_by: str = MONTH) -> list[str]:
+    """The distinct months, or ``hashed`` buckets, of ``rows`` in order. Neither grow with the number of rows."""
+    return sorted(value for (value,) in rows.selectExpr(partition_by).distinct().collect() if value is not None)
 
 
-def clustered_by_month(rows: DataFrame) -> DataFrame:
-    """Arrange rows so that each month is written as few, evenly sized files. Large months are split."""
-    return rows.hint("rebalance", "year_month")
+def clustered(rows: DataFrame, partition_by: str = MONTH) -> DataFrame:
+    """Arrange rows so that each partition is written as few, evenly sized files. Large ones are split."""
+    return derive(rows, _partition=partition_by).hint("rebalance", "_partition").drop("_partition")
 
 
 class Table:
-    """A table at ``path``.
+    """A pointer at ``path`` to the Parquet folders that make up a table now.
 
     Args:
-        by_month: partition by ``year_month``, so that reads skip other months and months can be replaced.
+        partition_by: ``MONTH`` or ``hashed``, so that partitions can be read and replaced on their own.
         columns: names and types. A table that declares them reads as empty before its first write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, by_month: bool = False, columns: Mapping[str, str] | None = None
+        self, spark: SparkSession, path: str, partition_by: str | None = None, columns: Mapping[str, str] | None = None
     ) -> None:
+        self.partition_by = partition_by
         self._spark = spark
         self._log = CommitLog(spark, path)
-        self._by_month = by_month
         self._columns = columns
 
-    def version(self) -> int:
-        """The number of changes so far; 0 for a table that doesn't exist yet.
-
-        A write that builds on what it has read passes this as ``if_version``, and fails if another came between.
-        """
-        return next_version(self._log.latest()) - 1
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some ``months``. The result stays as it is when the table changes later."""
-        commit = self._log.latest() if self._columns else self._log.require_latest()
-        folders = [name for name in _folders(commit) if months is None or _month_of(name) in (None, *months)]
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some ``partitions``. The result stays as it is when the table changes."""
+        commit = self._latest() if self._columns else self._latest() or self._log.require_latest()
+        folders = [name for name in _folders(commit) if partitions is None or _partition_of(name) in partitions]
         if not folders:
             return no_rows(self._spark, _column_types(commit) if commit else self._columns)
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self._log.root)
-        rows = reader.parquet(*map(self._log.path, folders)).selectExpr(*_column_types(commit))
-        return rows if months is None else _in_months(rows, months)
+        return reader.parquet(*map(self._log.path, folders)).selectExpr(*_column_types(commit))
+
+    def partitions(self) -> list[str]:
+        """The partitions that hold rows, in order."""
+        return sorted(set(map(_partition_of, _folders(self._latest()))))
 
-    def replace(self, rows: DataFrame, if_version: int | None = None) -> "Table":
+    def replace(self, rows: DataFrame) -> "Table":
         """Create the table or replace all of it."""
-        previous = self._previous(if_version)
-        self._commit(previous, rows, self._write(rows))
+        self._write(rows, self._log.latest(), kept=[])
         return self
 
-    def append(self, rows: DataFrame, batch: int | None = None, if_version: int | None = None) -> bool:
-        """Add rows, creating the table if need be. False if this streaming ``batch`` was added before."""
-        previous = self._previous(if_version)
-        if _holds_batch(previous, batch):
-            return False
-        rows = _aligned(rows, previous)
-        self._commit(previous, rows, _folders(previous) + self._write(rows), batch)
-        return True
-
-    def replace_months(self, rows: DataFrame, months: Collection[str]) -> None:
-        """Replace ``months`` by their rows in ``rows``, also where there are none. Other months keep their files."""
-        if not self._by_month:
-            raise ValueError("Only a table that is partitioned by month can have months replaced")
-        previous = self._log.latest()
-        kept = [folder for folder in _folders(previous) if _month_of(folder) not in months]
-        rows = _in_months(_aligned(rows, previous), months)
-        self._commit(previous, rows, kept + self._write(rows))
-
-    def compact(self) -> None:
-        """Rewrite the table into evenly sized files, after many small appends."""
-        version, rows = self.version(), self.read()
-        self.replace(clustered_by_month(rows) if self._by_month else rows.hint("rebalance"), if_version=version)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows, creating the table if need be. A streaming ``batch`` that was added before is skipped."""
+        previous = self._latest()
+        if previous is None or batch is None or previous["batch"] is None or batch > previous["batch"]:
+            self._write(_aligned(rows, previous), previous, _folders(previous), batch)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Replace ``partitions`` by their rows in ``rows``, also where there are none. All others keep their files."""
+        if not self.partition_by:
+            raise ValueError("The table has no partitions")
+        previous = self._latest()
+        kept = [folder for folder in _folders(previous) if _partition_of(folder) not in partitions]
+        self._write(_aligned(rows, previous).where(F.expr(self.partition_by).isin(list(partitions))), previous, kept)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use. Safe to expire once no running job reads or writes them."""
-        used = {folder.split("/")[0] for folder in _folders(self._log.latest())}
-        return [self._log.path(name) for name in self._log.children("", "write=") if name not in used]
-
-    def _previous(self, if_version: int | None) -> dict | None:
-        previous = self._log.latest()
-        if if_version is not None and next_version(previous) != if_version + 1:
-            raise ConcurrentWriteError(self._log.root)
-        return previous
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = self._log.new_folder()
-        if not self._by_month:
-            rows.write.parquet(self._log.path(folder))
-            return [folder]
-        rows.write.partitionBy("year_month").parquet(self._log.path(folder))
-        return [f"{folder}/{month}" for month in self._log.children(folder, _MONTH_FOLDER)]
-
-    def _commit(self, previous: dict | None, rows: DataFrame, folders: list[str], batch: int | None = None) -> None:
-        last_batch = previous["batch"] if previous and batch is None else batch
-        self._log.commit(previous, schema=rows.schema.jsonValue(), folders=folders, batch=last_batch)
-
-
-class KeyedTable:
-    """A table that takes upserts at the cost of the changed rows only.
-
-    Changes are appended, and a read keeps each key's newest rows. Every ``compact_every`` changes the table is
-    rewritten, which bounds the work of a read.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], columns: Mapping[str, str], compact_every: int = 16
-    ) -> None:
-        self._log = CommitLog(spark, path)
-        self._changes = Table(spark, path, columns={**columns, "_version": "int", "_deleted": "boolean"})
-        self._keys = list(keys)
-        self._columns = columns
-        self._compact_every = compact_every
+        used = set(_folders(self._latest()))
+        written = (folder for name in self._log.children("", "write=") for folder in self._data_folders(name))
+        return [self._log.path(folder) for folder in written if folder not in used]
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``matching``, whose columns must be keys."""
-        changes = self._changes.read()
-        if matching is not None:
-            changes = changes.join(matching, matching.columns, "left_semi")
-        newest = first_per_key(changes, self._keys, "_version DESC", ties=True)
-        return newest.where("NOT _deleted").selectExpr(*self._columns)
+    @property
+    def _partition_column(self) -> str:
+        return MONTH if self.partition_by == MONTH else "bucket"
 
-    def upsert(self, rows: DataFrame, batch: int | None = None, delete_where: str = "false") -> bool:
-        """Let ``rows`` replace all stored rows with the same keys. A row that meets ``delete_where`` only deletes.
-
-        Returns False, and changes nothing, if this streaming ``batch`` was applied before.
-        """
+    def _latest(self) -> dict | None:
         commit = self._log.latest()
-        if len(_folders(commit)) >= self._compact_every:
-            self._changes.replace(self._versioned(self.read(), commit["version"], "false"))
-        return self._changes.append(self._versioned(rows, next_version(commit), delete_where), batch)
-
-    def _versioned(self, rows: DataFrame, version: int, deleted: str) -> DataFrame:
-        return rows.selectExpr(*self._columns, f"{version} AS _version", f"({deleted}) IS TRUE AS _deleted")
-
-
-def _in_months(rows: DataFrame, months: Collection[str]) -> DataFrame:
-    return rows.where(F.col("year_month").isin(list(months)))
+        if commit and self.partition_by != commit["partition_by"]:
+            raise ValueError(f"The table at {self._log.root} is partitioned by {commit['partition_by']}")
+        return commit
+
+    def _data_folders(self, write: str) -> list[str]:
+        if not self.partition_by:
+            return [write]
+        return [f"{write}/{name}" for name in self._log.children(write, f"{self._partition_column}=")]
+
+    def _write(self, rows: DataFrame, previous: dict | None, kept: list[str], batch: int | None = None) -> None:
+        folder, writer = self._log.new_folder(), rows.write
+        if self.partition_by:
+            column = self._partition_column
+            writer = rows.withColumn(column, F.expr(self.partition_by)).write.partitionBy(column)
+        writer.parquet(self._log.path(folder))
+        self._log.commit(
+            previous,
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=kept + self._data_folders(folder),
+            batch=previous["batch"] if previous and batch is None else batch,
+        )
 
 
 def _folders(commit: dict | None) -> list[str]:
     return commit["folders"] if commit else []
 
 
-def _month_of(folder: str) -> str | None:
-    return folder.partition(_MONTH_FOLDER)[2] or None
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _column_types(commit: dict) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit["schema"])}
 
 
-def _holds_batch(commit: dict | None, batch: int | None) -> bool:
-    return commit is not None and batch is not None and commit["batch"] is not None and batch <= commit["batch"]
-
-
 def _aligned(rows: DataFrame, commit: dict | None) -> DataFrame:
     if commit is None:
         return rows

@@ -2,31 +2,41 @@
 
 from pyspark.sql import DataFrame
 
-from nightyield.operators.features import with_trends
+from nightyield.operators.features import BY_MONTH, LAGS, with_trends
 from nightyield.operators.history import LATEST_VISIT
-from nightyield.operators.relational import derive, first_per_key, lookup, no_rows
+from nightyield.operators.relational import derive, first_per_key, no_rows, summarise
 from nightyield.operators.validation import conform
-from nightyield.schemas import BOOKED_TRENDS, KEYS, PRICE_TRENDS, declare
-from nightyield.sources.tables import KeyedTable
-from nightyield.streaming.live import LiveTable
+from nightyield.schemas import KEYS, declare
+from nightyield.sources.tables import MONTH, Table
+from nightyield.streaming.live import LiveTable, upsert
 
 _VISIT = declare("id bigint, year_month string, scraped_date date, txn_price double, booked bigint")
+_MONTH_NUMBER = "int(replace(year_month, '-'))"
 
 
 def maintain_lag_features(history: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each listing-month's price and booking lags current.
 
-    A late month or a later visit changes the lags after it. So a batch redoes the listings it names, from their
-    stored months, and writes only the rows that come out differently.
+    The state is each listing's distinct visits, at most one a day. A late month or a later visit changes the three
+    rows after it, so a batch writes the months that it names for a listing and the next three, and reads no others.
     """
     spark = history.sparkSession
-    table = KeyedTable(spark, f"{folder}/lag_features", KEYS, dict(with_trends(no_rows(spark, _VISIT)).dtypes))
-    trends = f"struct({', '.join(PRICE_TRENDS + BOOKED_TRENDS)})"
-
-    def apply(visits: DataFrame, batch: int) -> None:
-        stored = derive(table.read(matching=lookup(visits.select("id").distinct())), _stored=trends)
-        known = stored.select(*_VISIT, "_stored").unionByName(visits, allowMissingColumns=True)
-        latest = first_per_key(known, KEYS, f"{LATEST_VISIT}, _stored IS NULL")
-        table.upsert(with_trends(latest).where(f"_stored IS DISTINCT FROM {trends}"), batch)
-
-    return LiveTable.start(conform(history, _VISIT, "the history"), table, apply, folder, every)
+    table = Table(spark, f"{folder}/lag_features", MONTH, dict(with_trends(no_rows(spark, _VISIT)).dtypes))
+
+    # The time is the same throughout a batch, so the greatest pairs hold the first and last month of the newest one.
+    series = summarise(
+        conform(history, _VISIT, "the history"),
+        ["id"],
+        visits="collect_set(struct(year_month, scraped_date, txn_price, booked))",
+        first=f"max(struct(now() AS batch, -{_MONTH_NUMBER} AS negated))",
+        last=f"max(struct(now() AS batch, {_MONTH_NUMBER} AS month))",
+    )
+
+    def apply(changed: DataFrame, _: int) -> None:
+        visits = changed.selectExpr("id", "first", "last", "clock_went_back", "inline(visits)").repartition("id")
+        lagged = with_trends(first_per_key(visits, KEYS, LATEST_VISIT))
+        rows = derive(lagged, reaches_back_to=f"lag({_MONTH_NUMBER}, {max(LAGS)}, 0) OVER {BY_MONTH}")
+        affected = rows.where(f"{_MONTH_NUMBER} >= -first.negated AND reaches_back_to <= last.month OR clock_went_back")
+        upsert(table, affected.drop("first", "last", "clock_went_back", "reaches_back_to"), KEYS)
+
+    return LiveTable.start(derive(series, clock_went_back="last.batch > now()"), table, apply, folder, every)

@@ -1,52 +1,62 @@
-"""Starting a streaming job and getting at its table."""
+"""Starting a streaming job, and writing its changes to a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nightyield.sources.tables import KeyedTable, Table
+from nightyield.operators.relational import broadcast_if_small
+from nightyield.session import checkpoint, together, tune
+from nightyield.sources.tables import Table, clustered, partitions_of
+
+# The partitions of a stream's table that has no months. More of them make a small batch cheaper.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running query and the table that it keeps current."""
+    """A running query, and a way to ``read`` the table that it keeps current."""
 
     query: StreamingQuery
-    table: Table | KeyedTable
+    read: Callable[[], DataFrame]
 
     @classmethod
     def start(
-        cls,
-        stream: DataFrame,
-        table: Table | KeyedTable,
-        apply: Callable[[DataFrame, int], None],
-        folder: str,
-        every: str | None,
+        cls, stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], folder: str, every: str | None
     ) -> "LiveTable":
-        """Call ``apply`` with each batch's new or changed rows and its number.
-
-        With an interval ``every``, such as ``"5 minutes"``, the query keeps running. Without one it ends once it
-        has worked off what is there.
-        """
-        writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
-        triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return cls(triggered.foreachBatch(apply).start(), table)
-
-    @classmethod
-    def mirror(cls, aggregate: DataFrame, key: str, folder: str, name: str, every: str | None) -> "LiveTable":
-        """Upsert the changed rows of a streaming aggregate into the table ``name`` after each batch."""
-        table = KeyedTable(aggregate.sparkSession, f"{folder}/{name}", [key], dict(aggregate.dtypes))
-
-        def apply(changed: DataFrame, batch: int) -> None:
-            if not table.upsert(changed, batch):
-                # Spark saves the aggregate's state only while the batch is computed, so a replay has to be too.
-                changed.write.save(format="noop", mode="append")
-
-        return cls.start(aggregate, table, apply, folder, every)
+        """Call ``apply`` with each batch's new or changed rows and its number."""
+        return cls(scheduled(stream, folder, every).outputMode("update").foreachBatch(apply).start(), table.read)
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.read()
+
+
+def scheduled(stream: DataFrame, folder: str, every: str | None) -> DataStreamWriter:
+    """A writer that records its progress in ``folder``.
+
+    With an interval ``every``, such as ``"5 minutes"``, its query keeps running. Without one it ends once it has
+    worked off what is there.
+    """
+    tune(stream.sparkSession)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], delete_where: str = "false") -> None:
+    """Let ``rows`` replace the stored rows with the same keys, rewriting only the partitions that they fall in.
+
+    A row that meets ``delete_where`` only deletes.
+    """
+    rows = checkpoint(rows)
+    touched, replaced = together(
+        rows.sparkSession,
+        lambda: partitions_of(rows, table.partition_by),
+        lambda: broadcast_if_small(rows.select(*keys)),
+    )
+    if touched:
+        kept = table.read(touched).join(replaced, list(keys), "left_anti")
+        current = rows.where(f"({delete_where}) IS NOT TRUE").unionByName(kept)
+        table.replace_partitions(clustered(current, table.partition_by), touched)

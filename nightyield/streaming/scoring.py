@@ -7,12 +7,11 @@ from nightyield.models.demand import Forecaster, as_forecaster
 from nightyield.operators.evaluation import error_metrics
 from nightyield.operators.history import lone_request_features, standing_lags
 from nightyield.operators.pricing import best_prices, curves_from_points, lowest_scores, scored_points
-from nightyield.operators.relational import first_per_key, lookup, unseen
+from nightyield.operators.relational import lookup
 from nightyield.operators.validation import conform
-from nightyield.schemas import FORECAST_REQUEST, KEYS, declare
-from nightyield.session import checkpoint
-from nightyield.sources.tables import KeyedTable, Table, months_of
-from nightyield.streaming.live import LiveTable
+from nightyield.schemas import FORECAST_REQUEST, KEYS, declare, ddl
+from nightyield.sources.tables import MONTH, Table, hashed, partitions_of
+from nightyield.streaming.live import BUCKETS, LiveTable, scheduled, upsert
 
 _ANSWERS = declare("request_id bigint, id bigint, year_month string, txn_price double, booked int")
 _WINNERS = declare(
@@ -26,18 +25,26 @@ def answer_requests(
     """Append a forecast for each ``request_id``, once, from the model and history as they are at the start.
 
     A request's lags come from the history alone, never from other requests, so batching can't change an answer.
+    The state is the ids seen so far, and the answers are a plain Parquet folder, ``answers``.
     """
     typed = conform(requests, {"request_id": "bigint", **FORECAST_REQUEST}, "the requests")
-    forecaster = as_forecaster(requests.sparkSession, model)
-    lags = Table(requests.sparkSession, f"{folder}/lags").replace(standing_lags(history)).read()
-    answers = Table(requests.sparkSession, f"{folder}/answers", columns=_ANSWERS)
+    spark, path = requests.sparkSession, f"{folder}/answers"
+    forecaster = as_forecaster(spark, model)
+    # The lags are cached in the layout of the join, so that a batch shuffles only its own requests.
+    lags = Table(spark, f"{folder}/lags").replace(standing_lags(history)).read()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lags = lags.repartition(tasks, "id").sortWithinPartitions("id").persist()
+    lags.count()
 
-    def apply(arrived: DataFrame, batch: int) -> None:
-        distinct = first_per_key(arrived, ["request_id"], "id, year_month")
-        fresh = checkpoint(unseen(distinct, answers.read(), "request_id"))
-        answers.append(score(lone_request_features(fresh, lags), forecaster).select(*_ANSWERS), batch)
+    answers = score(lone_request_features(typed.dropDuplicates(["request_id"]), lags), forecaster).select(*_ANSWERS)
+    query = scheduled(answers, folder, every).start(path, format="parquet")
+
+    def read() -> DataFrame:
+        if not query.isActive:
+            lags.unpersist()
+        return spark.read.schema(ddl(_ANSWERS)).parquet(path)
 
-    return LiveTable.start(typed, answers, apply, folder, every)
+    return LiveTable(query, read)
 
 
 def maintain_best_prices(
@@ -48,18 +55,20 @@ def maintain_best_prices(
     A late point can lower demand at all higher prices, so all points are kept. A batch redoes only the curves
     that it adds to, and their new winners replace the old.
     """
-    points = Table(scores.sparkSession, f"{folder}/points", by_month=True)
-    winners = KeyedTable(scores.sparkSession, f"{folder}/best_prices", KEYS, _WINNERS)
+    points = Table(scores.sparkSession, f"{folder}/points", partition_by=MONTH)
+    winners = Table(scores.sparkSession, f"{folder}/best_prices", MONTH, _WINNERS)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         points.append(lowest_scores(arrived), batch)
         touched = lookup(arrived.select(*KEYS).distinct())
-        known = points.read(months_of(touched)).join(touched, list(KEYS), "left_semi")
-        winners.upsert(best_prices(curves_from_points(known), hosting_cost), batch)
+        known = points.read(partitions_of(touched)).join(touched, list(KEYS), "left_semi")
+        upsert(winners, best_prices(curves_from_points(known), hosting_cost), KEYS)
 
     return LiveTable.start(scored_points(scores), winners, apply, folder, every)
 
 
 def maintain_run_metrics(predictions: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep every run's error metrics current. The state is a few running sums per run."""
-    return LiveTable.mirror(error_metrics(predictions), "run_id", folder, "run_metrics", every)
+    metrics = error_metrics(predictions)
+    table = Table(predictions.sparkSession, f"{folder}/run_metrics", hashed("run_id", BUCKETS), dict(metrics.dtypes))
+    return LiveTable.start(metrics, table, lambda changed, _: upsert(table, changed, ["run_id"]), folder, every)

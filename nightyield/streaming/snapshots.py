@@ -6,12 +6,12 @@ from nightyield.operators.calendar import monthly_calendar, pack_files, packed_f
 from nightyield.operators.cleansing import require_calendar, type_listings
 from nightyield.operators.relational import broadcast_if_small, derive, summarise, unseen
 from nightyield.operators.snapshots import Schedule
-from nightyield.operators.validation import require_columns
+from nightyield.operators.validation import has_column, require_columns
 from nightyield.schemas import KEYS, RAW_CALENDAR, declare
 from nightyield.session import checkpoint, concurrently
-from nightyield.sources.csv_files import CALENDAR_FILES, TableDelivery
-from nightyield.sources.tables import KeyedTable, Table, clustered_by_month, months_of
-from nightyield.streaming.live import LiveTable
+from nightyield.sources.csv_files import CALENDAR_FILES, FolderDelivery, TableDelivery
+from nightyield.sources.tables import MONTH, Table, clustered, hashed, partitions_of
+from nightyield.streaming.live import BUCKETS, LiveTable, upsert
 
 _RAW_ROWS = {"source_file": "string", **RAW_CALENDAR, "scraped_date": "date"}
 _VERDICTS = declare("file_name string, kind string, status string, missing_columns string, row_count bigint")
@@ -24,17 +24,24 @@ def file_log(spark: SparkSession, folder: str) -> Table:
 
 
 def ingest_calendar_files(files: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Append the records of each acceptable calendar file in a stream of ``file_name`` and ``body``, once.
+    """Append the records of each acceptable calendar file, once.
 
-    A file that was loaded before is ignored. One that was refused may be delivered again.
+    ``files`` is a stream of ``file_name`` with either the file's ``path`` or its ``body``. A file that was loaded
+    before is ignored. One that was refused may be delivered again.
     """
-    require_columns(files, ["file_name", "body"], "delivered files")
+    by_path = has_column(files, "path")
+    require_columns(files, ["file_name", "path" if by_path else "body"], "delivered files")
     raw = Table(files.sparkSession, f"{folder}/calendar", columns=_RAW_ROWS)
     verdicts = file_log(files.sparkSession, folder)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         fresh = unseen(arrived, verdicts.read().where("status = 'ok'"), "file_name")
-        delivery = TableDelivery(checkpoint(fresh.dropDuplicates(["file_name"])))
+        fresh = checkpoint(fresh.dropDuplicates(["file_name"]))
+        if by_path:
+            # There are no more paths than the stream admits to one batch.
+            delivery = FolderDelivery.of_files(arrived.sparkSession, [row.path for row in fresh.collect()])
+        else:
+            delivery = TableDelivery(fresh)
         raw.append(delivery.load(CALENDAR_FILES), batch)
         verdicts.append(delivery.validate(CALENDAR_FILES), batch)
 
@@ -49,9 +56,9 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
     """
     require_calendar(raw_calendar)
     spark = raw_calendar.sparkSession
-    archive = Table(spark, f"{folder}/nights", by_month=True)
+    archive = Table(spark, f"{folder}/nights", partition_by=MONTH)
     sightings = Table(spark, f"{folder}/file_dates")
-    months = KeyedTable(spark, f"{folder}/monthly_calendar", KEYS, _MONTHS)
+    months = Table(spark, f"{folder}/monthly_calendar", MONTH, _MONTHS)
 
     def schedule_after(batch: int) -> Schedule:
         seen = sightings.read().where(f"batch <= {batch}")
@@ -60,7 +67,7 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
     def apply(arrived: DataFrame, batch: int) -> None:
         packed = checkpoint(pack_files(arrived))
         first_nights = derive(packed_file_dates(packed), batch=f"{batch}L")
-        additions = {archive: clustered_by_month(packed), sightings: first_nights}
+        additions = {archive: clustered(packed), sightings: first_nights}
         concurrently(spark, lambda table: table.append(additions[table], batch), additions)
 
         before, after = concurrently(spark, schedule_after, [batch - 1, batch])
@@ -68,17 +75,30 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
         reassigned = handed_over.keep(unpack_nights(archive.read(handed_over.months())))
         touched = checkpoint(reassigned.unionByName(after.keep(unpack_nights(packed))).select(*KEYS).distinct())
 
-        stored = archive.read(months_of(touched)).join(broadcast_if_small(touched), list(KEYS), "left_semi")
+        stored = archive.read(partitions_of(touched)).join(broadcast_if_small(touched), list(KEYS), "left_semi")
         recomputed = monthly_calendar(after.keep(unpack_nights(stored)))
-        months.upsert(touched.join(recomputed, list(KEYS), "left"), batch, delete_where="booked IS NULL")
+        upsert(months, touched.join(recomputed, list(KEYS), "left"), KEYS, delete_where="booked IS NULL")
 
     return LiveTable.start(raw_calendar, months, apply, folder, every)
 
 
-def maintain_listings(raw_listings: DataFrame, folder: str, every: str | None = None) -> LiveTable:
-    """Keep one cleansed row per listing, that of its latest visit, with the dates it was first and last seen."""
-    visits = type_listings(raw_listings).where("last_scraped IS NOT NULL")
-    details = [name for name in visits.columns if name not in ("id", "last_scraped", "source_file")]
-    visit = f"struct(last_scraped AS last_seen, source_file, {', '.join(details)})"
-    current = summarise(visits, ["id"], first_seen="min(last_scraped)", latest=f"max({visit})")
-    return LiveTable.mirror(current.select("id", "first_seen", "latest.*"), "id", folder, "listings", every)
+def maintain_listings(
+    raw_listings: DataFrame, folder: str, every: str | None = None, buckets: int = BUCKETS
+) -> LiveTable:
+    """Keep one cleansed row per listing, that of its latest visit, with the dates it was first and last seen.
+
+    The table is the only state: a batch is merged into those of its ``buckets`` that hold the listings it names.
+    """
+    typed = type_listings(raw_listings).where("last_scraped IS NOT NULL")
+    details = ["source_file", *(name for name in typed.columns if name not in ("id", "last_scraped", "source_file"))]
+    visits = typed.selectExpr("id", "last_scraped AS first_seen", "last_scraped AS last_seen", *details)
+    table = Table(raw_listings.sparkSession, f"{folder}/listings", hashed("id", buckets), dict(visits.dtypes))
+    latest = f"max(struct(last_seen, {', '.join(details)}))"
+
+    def apply(arrived: DataFrame, _: int) -> None:
+        touched = partitions_of(arrived, table.partition_by)
+        known = table.read(touched).unionByName(arrived)
+        merged = summarise(known, ["id"], first_seen="min(first_seen)", latest=latest)
+        table.replace_partitions(clustered(merged.select("id", "first_seen", "latest.*"), table.partition_by), touched)
+
+    return LiveTable.start(visits, table, apply, folder, every)

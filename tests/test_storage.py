@@ -1,10 +1,14 @@
 """Stored tables, on files and in a relational database."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 import pytest
 
 from nightyield.sources.commits import CommitLog, ConcurrentWriteError
 from nightyield.sources.database import SETTINGS_PREFIX, Database
-from nightyield.sources.tables import KeyedTable, Table, in_range
+from nightyield.sources.tables import MONTH, Table, hashed, in_range
+from nightyield.streaming.live import upsert
 from tests.building import frame, physical_plan, values
 
 COLUMNS = {"id": "bigint", "year_month": "string", "note": "string"}
@@ -13,7 +17,7 @@ ROWS = [(1, "2020-01", "a"), (1, "2020-02", None), (2, "2020-02", ""), (3, "2020
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table"), by_month=True).replace(frame(COLUMNS, ROWS))
+    return Table(spark, str(tmp_path / "a table"), partition_by=MONTH).replace(frame(COLUMNS, ROWS))
 
 
 def test_replacing_leaves_no_stale_rows_and_spares_earlier_readers(table):
@@ -21,7 +25,7 @@ def test_replacing_leaves_no_stale_rows_and_spares_earlier_readers(table):
     table.replace(frame(COLUMNS, ROWS[:1]))
     assert values(table.read()) == ROWS[:1]
     assert values(before) == ROWS
-    assert len(table.superseded_folders()) == 1
+    assert [folder[-7:] for folder in table.superseded_folders()] == ["2020-01", "2020-02", "2020-03"]
     assert values(table.replace(frame(COLUMNS, [])).read()) == []
     assert dict(table.read().dtypes) == COLUMNS
 
@@ -44,31 +48,34 @@ def test_a_failed_write_changes_nothing(spark, table):
 
 def test_replacing_months_can_empty_one_and_leaves_the_files_of_others(table):
     january = [path for path in table.read().inputFiles() if "2020-01" in path]
-    table.replace_months(frame(COLUMNS, [(7, "2020-02", "new"), (8, "2020-01", "ignored")]), ["2020-02", "2020-03"])
+    table.replace_partitions(frame(COLUMNS, [(7, "2020-02", "new"), (8, "2020-01", "ignored")]), ["2020-02", "2020-03"])
     assert values(table.read()) == [ROWS[0], (7, "2020-02", "new")]
     assert set(january) < set(table.read().inputFiles())
 
 
-def test_a_batch_is_appended_once_even_after_compaction(table):
+def test_a_batch_is_appended_once_even_after_a_rewrite(table):
     extra = frame("note string, id bigint, year_month string", [("z", 9, "2020-01")])
     table.append(extra, batch=0)
-    table.compact()
+    table.replace(table.read())
     table.append(extra, batch=0)
     assert values(table.read()) == [*ROWS, (9, "2020-01", "z")]
     with pytest.raises(ValueError, match="Expected the columns"):
         table.append(extra.drop("note"))
 
 
-def test_a_write_that_was_overtaken_fails(spark, table, tmp_path):
-    version = table.version()
-    table.append(frame(COLUMNS, ROWS[:1]))
-    with pytest.raises(ConcurrentWriteError):
-        table.replace(frame(COLUMNS, []), if_version=version)
-    log = CommitLog(spark, str(tmp_path / "log"))
-    log.commit(None, writer="first")
-    with pytest.raises(ConcurrentWriteError):
-        log.commit(None, writer="second")
-    assert log.latest()["writer"] == "first"
+def test_of_writers_who_all_find_a_version_free_exactly_one_commits_it(spark, tmp_path, monkeypatch):
+    def attempt(log: CommitLog, name: int) -> bool:
+        try:
+            log.commit(None, name=name)
+        except ConcurrentWriteError:
+            return False
+        return True
+
+    for log in (CommitLog(spark, str(tmp_path / str(trial))) for trial in range(20)):
+        with monkeypatch.context() as patch, ThreadPoolExecutor(3) as pool:
+            patch.setattr(CommitLog, "_is_free", lambda *_: True)
+            won = list(pool.map(attempt, [log] * 3, range(3)))
+        assert sum(won) == 1 and won[log.latest()["name"]] and not attempt(log, 3)
 
 
 def test_reading_what_was_never_stored(spark, tmp_path):
@@ -77,15 +84,16 @@ def test_reading_what_was_never_stored(spark, tmp_path):
     assert values(Table(spark, str(tmp_path), columns=COLUMNS).read()) == []
 
 
-def test_upserts_replace_and_delete_by_key_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"], {"id": "int", "x": "int"}, compact_every=2)
+def test_upserts_replace_and_delete_by_key(spark, tmp_path):
+    table = Table(spark, str(tmp_path), hashed("id", 2), {"id": "int", "x": "int"})
     expected = {}
-    for batch, changes in enumerate([{1: [1, 2], 2: [3]}, {1: [4]}, {2: [None], 3: [5, 5]}, {1: [None]}, {2: [6]}]):
+    for changes in [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [None], 3: [5, 5]}, {1: [None]}, {}, {2: [6]}]:
         rows = frame("id int, x int", [(key, x) for key, xs in changes.items() for x in xs])
-        table.upsert(rows, batch, delete_where="x IS NULL")
+        upsert(table, rows, ["id"], delete_where="x IS NULL")
         expected |= changes
         assert values(table.read()) == sorted((key, x) for key, xs in expected.items() for x in xs if x)
-    assert values(table.read(matching=frame("id int", [(2,)]))) == [(2, 6)]
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Table(spark, str(tmp_path), hashed("id", 3)).read()
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +104,7 @@ def database(spark) -> Database:
 def test_a_database_table_is_replaced_appended_to_and_filtered_at_the_source(spark, database):
     database.replace(frame(COLUMNS, [(9, "2020-02", "stale")]), "notes")
     database.replace(frame(COLUMNS, ROWS[:3]), "notes")
-    database.append(frame(COLUMNS, ROWS[3:]), "notes")
+    database.append(frame(COLUMNS, ROWS[2:]), "notes", keys=["id"])
     ranged = Database(database.url, connections=2).read(spark, "notes", "2020-02", "2020-03")
     assert values(ranged) == ROWS[1:]
     assert "GreaterThanOrEqual(year_month" in physical_plan(ranged) and "numPartitions=2" in physical_plan(ranged)
@@ -110,6 +118,21 @@ def test_rows_that_a_repeated_task_doubled_are_written_anew(spark, database, mon
     assert values(database.read(spark, "retried")) == ROWS
 
 
+def test_a_replacement_that_stops_leaves_the_database_table_whole(spark, database, monkeypatch):
+    database.replace(frame(COLUMNS, ROWS), "steady")
+    monkeypatch.setattr(Database, "_rename", lambda *_: "a statement that fails after the old table was dropped")
+    with pytest.raises(Exception, match="Syntax error"):
+        database.replace(frame(COLUMNS, ROWS[:1]), "steady")
+    assert values(database.read(spark, "steady")) == ROWS
+
+
+def test_any_database_table_can_be_read_by_a_range_of_any_column(spark, database):
+    days = [(date(2020, 1, day), float(day)) for day in (1, 2, 3)]
+    database.replace(frame("`Order` date, amount double", days), 'odd "name"')
+    assert values(database.read(spark, 'odd "name"', days[1][0], days[2][0], column="Order")) == days[1:]
+    assert values(database.read(spark, 'odd "name"', days[1][0], None, column="Order")) == days
+
+
 def test_connection_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):
     # The address and the password are made up for the test; no connection is opened.
     for name, value in {"url": "jdbc:postgresql://db.invalid/x", "password": "made-up", "connections": "3"}.items():

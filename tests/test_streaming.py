@@ -11,8 +11,8 @@ from nightyield.jobs.scoring import predict_demand
 from nightyield.operators.calendar import governed_rows, monthly_calendar
 from nightyield.operators.history import model_features
 from nightyield.schemas import CANDIDATE_SCORE, RAW_CALENDAR
+from nightyield.sources.commits import CommitLog
 from nightyield.sources.datasets import STREAM_SCHEMAS, stream_dataset
-from nightyield.sources.tables import Table
 from nightyield.streaming.history import maintain_lag_features
 from nightyield.streaming.scoring import answer_requests, maintain_best_prices, maintain_run_metrics
 from nightyield.streaming.snapshots import file_log, ingest_calendar_files, maintain_listings, maintain_monthly_calendar
@@ -33,28 +33,42 @@ from tests.building import (
 
 
 @pytest.fixture
-def feed(spark, tmp_path, monkeypatch):
-    """Run a job over the batches in order, with one stop right after the first write of the second batch."""
-    append, stops = Table.append, [InterruptedError("stopped for the test")]
-
-    def append_then_stop(table, rows, batch=None, **options):
-        result = append(table, rows, batch, **options)
-        if batch == 1 and stops:
-            raise stops.pop()
-        return result
+def resume(spark, tmp_path, configure):
+    """Deliver more batches, and let the job work off all that it hasn't yet, one by one."""
+    configure("spark.sql.shuffle.partitions", 2)
+    source, folder = str(tmp_path / "source"), str(tmp_path / "job")
 
     def run(job: Callable, dataset: str, batches: Sequence[DataFrame]) -> DataFrame:
-        source, folder = str(tmp_path / "source"), str(tmp_path / "job")
         for batch in batches:
             batch.coalesce(1).write.parquet(source, mode="append")
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            job(stream_dataset(spark, source, dataset, files_per_batch=1), folder=folder).result()
         return job(stream_dataset(spark, source, dataset, files_per_batch=1), folder=folder).result()
 
-    monkeypatch.setattr(Table, "append", append_then_stop)
     return run
 
 
+@pytest.fixture
+def feed(resume, monkeypatch):
+    """Run a job over the batches in order, with one stop right after the first write of the second batch."""
+    commit = CommitLog.commit
+
+    def commit_then_stop(*arguments, **state):
+        commit(*arguments, **state)
+        raise InterruptedError("stopped for the test")
+
+    def run(job: Callable, dataset: str, batches: Sequence[DataFrame]) -> DataFrame:
+        resume(job, dataset, batches[:1])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+            patch.setattr(CommitLog, "commit", commit_then_stop)
+            resume(job, dataset, batches[1:])
+        return resume(job, dataset, [])
+
+    return run
+
+
+def months_of(files: set[str]) -> set[str]:
+    return {path.split("year_month=")[1][:7] for path in files}
+
+
 def test_each_file_is_loaded_once_and_refusals_are_recorded(spark, feed, tmp_path):
     good = ",".join(RAW_CALENDAR) + "\n1,2020-01-02,t,$1,$1\n1,2020-01-02,t,$1,$1\n"
     reordered = "extra,adjusted_price,price,available,date,listing_id\nx,$2,$2,f,2020-02-01,2\n"
@@ -106,7 +120,27 @@ def test_late_months_and_later_visits_correct_the_lags(feed):
     assert values(live) == values(model_features(history(sum(batches, []))), *live.columns)
 
 
-def test_each_request_is_answered_once_and_as_if_it_were_alone(feed):
+def test_however_many_batches_come_each_rewrites_only_the_months_that_it_changes(resume):
+    rows = [month(1, f"{2019 + at // 12}-{at % 12 + 1:02}", 10 + at, at) for at in range(23)]
+    late = month(1, "2019-02", 99, 9, day=20)
+
+    def files_after(batches: list[list[dict]]) -> set[str]:
+        return set(resume(maintain_lag_features, "listing_history", list(map(history, batches))).inputFiles())
+
+    at_first, grown = files_after([rows[:6]]), files_after([[row] for row in rows[6:]])
+    assert at_first < grown
+    assert months_of(grown - files_after([[late]])) == {"2019-02", "2019-03", "2019-04", "2019-05"}
+    live = resume(maintain_lag_features, "listing_history", []).drop("scraped_date")
+    assert values(live) == values(model_features(history([*rows, late])), *live.columns)
+
+
+def test_a_batch_of_one_month_leaves_the_calendar_files_of_others(resume):
+    before = resume(maintain_monthly_calendar, "calendar_snapshots", [raw_calendar(fetch("a", 1, "2020-01-20", 30))])
+    after = resume(maintain_monthly_calendar, "calendar_snapshots", [raw_calendar(fetch("a", 2, "2020-02-03", 5))])
+    assert months_of(set(before.inputFiles()) & set(after.inputFiles())) == {"2020-01"}
+
+
+def test_each_request_is_answered_once_and_as_if_it_were_alone(resume, tmp_path):
     past = history([month(1, "2020-04", 100, 9), month(1, "2020-06", 100, 20)])
     asked = [request(1, 1, "2020-07", 150), request(2, 1, "2020-08", 120), request(3, 1, "2020-06", 110)]
     asked += [request(4, 1, "2020-07", NAN), request(5, 1, "2020-04", 80)]
@@ -116,7 +150,11 @@ def test_each_request_is_answered_once_and_as_if_it_were_alone(feed):
         return answer_requests(stream, past, FormulaModel(), folder)
 
     alone = [(row["request_id"], *predict_demand(requests([row]), past, FormulaModel()).first()) for row in asked]
-    assert values(feed(job, "price_requests", batches)) == alone
+    resume(job, "price_requests", batches[:2])
+    # Without this record, the job seems to have stopped between writing the second batch and noting that it had.
+    (tmp_path / "job/progress/commits/1").unlink()
+    (tmp_path / "job/progress/commits/.1.crc").unlink(missing_ok=True)
+    assert values(resume(job, "price_requests", batches[2:])) == alone
     assert [answer[-1] for answer in alone] == [15, 18, 8, 20, 12]
 
 
