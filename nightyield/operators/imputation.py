@@ -1,0 +1,57 @@
+"""Filling the panel's missing numbers from a listing's own past or from similar listings, never from later months."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightyield.operators.features import BY_MONTH
+from nightyield.operators.market import weighted_median
+from nightyield.operators.relational import derive, salted_join, summarise
+from nightyield.schemas import FEES, names
+from nightyield.session import checkpoint, stage
+
+OFTEN_MISSING = (
+    *names("bathrooms bedrooms beds square_feet base_price txn_price"),
+    *FEES,
+    *names("host_response_rate host_acceptance_rate review_scores_rating"),
+)
+FILL_COUNTS = names("from_listing from_peers from_month still_missing")
+
+_PEERS = ["year_month", "neighbourhood_cleansed", "room_type"]
+
+
+def impute(panel: DataFrame, columns: Sequence[str] = OFTEN_MISSING) -> DataFrame:
+    """The whole panel with the nulls in ``columns`` filled, and per row the ``FILL_COUNTS``.
+
+    A null takes the first that exists of the listing's latest earlier value, the month's exact median among
+    listings of the same neighbourhood and room type, and the month's median. Filled values never fill others.
+    """
+    panel = stage(panel)
+    medians = _medians(panel, columns)
+    earlier = ", ".join(f"last(double({name}), true) OVER {BY_MONTH}" for name in columns)
+    one_per_month = medians.where("room_type IS NULL").selectExpr("year_month", "medians AS _month")
+    rows = derive(panel, _listing=f"array({earlier})").join(F.broadcast(one_per_month), "year_month", "left")
+    peers = medians.withColumnRenamed("medians", "_peers")
+    rows = salted_join(rows, peers, _PEERS, "left", sizes=panel.groupBy(*_PEERS).count())
+
+    choices = {name: [name, f"_listing[{at}]", f"_peers[{at}]", f"_month[{at}]"] for at, name in enumerate(columns)}
+    # The cells that are still null after no rule, one, two and all three.
+    left = [
+        " + ".join(f"int(coalesce({', '.join(own[: rules + 1])}) IS NULL)" for own in choices.values())
+        for rules in range(len(FILL_COUNTS))
+    ]
+    counts = {name: f"{before} - ({after})" for name, before, after in zip(FILL_COUNTS, left, [*left[1:], "0"])}
+    filled = derive(rows, **{name: f"coalesce({', '.join(own)})" for name, own in choices.items()}, **counts)
+    return filled.select(*panel.columns, *FILL_COUNTS)
+
+
+def _medians(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The array ``medians`` for each group of peers, and for each whole month under a null place and room type."""
+    cells = panel.selectExpr(*_PEERS, f"posexplode(array({', '.join(f'double({name})' for name in columns)}))")
+    counts = checkpoint(summarise(cells.where("col IS NOT NULL"), [*_PEERS, "pos", "col"], cells="count(*)"))
+    months = summarise(counts, ["year_month", "pos", "col"], cells="sum(cells)")
+    both = counts.dropna().unionByName(months, allowMissingColumns=True)
+    found = weighted_median(both, [*_PEERS, "pos"], "col", "cells")
+    slots = ", ".join(f"max(median) FILTER (WHERE pos = {at})" for at in range(len(columns)))
+    return checkpoint(summarise(found, _PEERS, medians=f"array({slots})"))

@@ -12,6 +12,10 @@ from nightyield.operators.relational import derive, summarise, with_preceding
 from nightyield.schemas import KEYS
 from nightyield.session import checkpoint
 
+# SQL for the items in a panel row's two lists.
+AMENITIES = list_items("amenities", "{}", '"')
+VERIFICATIONS = list_items("host_verifications", "[]", "'")
+
 _MARKET = ["year_month", "neighbourhood"]
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one part in this many of the ranks.
@@ -77,9 +81,7 @@ def price_quantiles(packed_panel: DataFrame) -> DataFrame:
 
 def listing_items(panel: DataFrame) -> DataFrame:
     """One row per listing-month and ``item`` of ``kind`` amenity or verification, with its price and bookings."""
-    amenities = list_items("amenities", "{}", '"')
-    verifications = list_items("host_verifications", "[]", "'")
-    lists = f"stack(2, 'amenity', {amenities}, 'verification', {verifications}) AS (kind, items)"
+    lists = f"stack(2, 'amenity', {AMENITIES}, 'verification', {VERIFICATIONS}) AS (kind, items)"
     return panel.selectExpr(*KEYS, "txn_price", "booked", lists).selectExpr(
         *KEYS, "kind", "explode(items) AS item", "txn_price", "booked"
     )
@@ -97,8 +99,13 @@ def item_summary(items: DataFrame) -> DataFrame:
     )
 
 
-def flag_active(panel: DataFrame, max_idle_days: int = 90) -> DataFrame:
-    """Flag the listings whose host still updates the calendar; an abandoned, blocked one only looks booked."""
+def with_activity(panel: DataFrame, max_idle_days: int = 90) -> DataFrame:
+    """Add ``days_since_update`` and whether a listing ``is_active``: an abandoned, blocked one only looks booked."""
     wording = "lower(trim(calendar_updated))"
-    aged = panel.selectExpr(*KEYS, "calendar_updated", "booked", f"{days_ago(wording)} AS days_since_update")
+    aged = derive(panel, days_since_update=days_ago(wording))
     return derive(aged, is_active=f"if({wording} = 'never', false, days_since_update <= {int(max_idle_days)})")
+
+
+def flag_active(panel: DataFrame, max_idle_days: int = 90) -> DataFrame:
+    """Each listing-month's bookings beside whether its host still updates the calendar."""
+    return with_activity(panel.select(*KEYS, "calendar_updated", "booked"), max_idle_days)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.operators import calendar, calendar_audit, cleansing, panel, validation
+from nightyield.operators import calendar, calendar_audit, cleansing, imputation, panel, validation
 from nightyield.plans import setup, views
+from nightyield.schemas import KEYS
 
 
 def cleanse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +43,12 @@ def join_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return setup.panel(spark, data_dir).selectExpr(*views.PANEL)
 
 
+def impute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the panel with its missing sizes, prices, fees and rates filled, and show those with their sources."""
+    filled = setup.deliver(imputation.impute(setup.panel(spark, data_dir)), "filled-panel")
+    return filled.read().select(*KEYS, *imputation.OFTEN_MISSING, *imputation.FILL_COUNTS)
+
+
 def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and filled cells of each panel column, which shows what is missing or failed to parse."""
     return validation.profile(setup.panel(spark, data_dir))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.jobs.ledger import Ledger
+from nightyield.jobs.ledger import Ledger, PublishedLedger
 from nightyield.operators import submissions
 from nightyield.plans import setup
+from nightyield.sources.database import Database
 
 
 def submit_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,16 @@ def delete_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Ledger(spark, setup.output_folder(spark, "ledger")).start_from(tracker).delete(deletions)
 
 
+def publish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ledger to the session's database, add the finished runs, make the deletions, and read it back."""
+    tracker, deletions = setup.inputs(spark, data_dir, "model_tracker", "tracker_deletions")
+    published = PublishedLedger(spark, Database.from_session(spark))
+    published.add(tracker)
+    published.add(submit_evaluations(spark, data_dir))
+    setup.report(published.delete(deletions), "unmatched-deletions")
+    return published.read()
+
+
 def experiment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every experiment with its submissions, metrics, pending runs and next submission id."""
     return submissions.experiment_catalog(*setup.inputs(spark, data_dir, "model_tracker", "model_runs"))

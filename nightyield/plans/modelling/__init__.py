@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.jobs import training
 from nightyield.jobs.ledger import Ledger
-from nightyield.models import demand, importance, selection
+from nightyield.models import demand, feature_groups, importance, selection
 from nightyield.models.demand import Boosting, predictions
 from nightyield.models.early_stopping import fit_with_early_stopping
 from nightyield.models.local import LocalModels
@@ -26,14 +26,14 @@ NEW_LISTINGS_FROM = "2020-01"
 
 def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the global model on the whole history, save it, and score the history with the saved copy."""
-    rows = _rows(spark, data_dir)
+    rows = setup.model_rows(spark, data_dir)
     return predictions(training.train_and_save(rows, QUICK_BOOSTING, setup.output_folder(spark, "model")), rows)
 
 
 def train_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature store, choose the number of trees on its validation month, refit on all of it and save."""
-    store, path = new_store(spark, data_dir), setup.output_folder(spark, "model")
-    return training.train_base_model(store, QUICK_BOOSTING, path, VALIDATION_MONTH, TEST_MONTH)
+    rows, path = new_store(spark, data_dir).training_table(), setup.output_folder(spark, "model")
+    return training.train_base_model(rows, EARLY_STOPPING_BOOSTING, path, VALIDATION_MONTH, TEST_MONTH)
 
 
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,13 @@ def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial.results
 
 
+def feature_group_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether host details, amenities, cleaned places or calendar activity improve the forecast. Saves every model."""
+    rows = feature_groups.candidate_rows(*setup.snapshots(spark, data_dir))
+    folder = setup.output_folder(spark, "feature-groups")
+    return feature_groups.compare_groups(rows, LOG_ERROR_BOOSTING, VALIDATION_MONTH, folder)
+
+
 def run_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the test metrics of both losses as a new experiment in a copy of the ledger, and return its rows."""
     folder = setup.output_folder(spark, "experiment")
@@ -97,11 +104,12 @@ def new_listing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_model(spark: SparkSession, data_dir: str) -> str:
     """Fit the global model on the whole history, save it, and return its path."""
     path = setup.output_folder(spark, "model")
-    demand.fit_demand_model(_rows(spark, data_dir), QUICK_BOOSTING).save(spark, path)
+    demand.fit_demand_model(setup.model_rows(spark, data_dir), QUICK_BOOSTING).save(spark, path)
     return path
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model rows, stored for queries that read them part by part."""
     return checkpoint(setup.model_rows(spark, data_dir))
 
 

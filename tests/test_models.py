@@ -7,19 +7,21 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 
 from nightyield.jobs.ledger import Ledger
 from nightyield.jobs.scoring import demand_curves
-from nightyield.jobs.training import run_experiment
-from nightyield.models import early_stopping, local, selection
-from nightyield.models.demand import Boosting, DemandModel, fit_demand_model, predictions
+from nightyield.jobs.training import run_experiment, train_base_model
+from nightyield.models import early_stopping, feature_groups, local, selection
+from nightyield.models.demand import Boosting, DemandModel, fit_demand_model, predictions, training_tasks
 from nightyield.models.importance import feature_importance
 from nightyield.models.new_listings import NewListingModel, first_months
 from nightyield.models.splits import split_by_month
 from nightyield.operators.history import model_features
 from nightyield.operators.relational import derive
 from nightyield.session import checkpoint
+from nightyield.sources.commits import CommitLog
+from nightyield.sources.tables import Table
 from tests.building import NAN, history, month, request, requests, values
 
 SMALL = Boosting(trees=4, learning_rate=0.6, max_depth=3)
@@ -44,6 +46,11 @@ def rmse(actual, predicted) -> float:
     return math.sqrt(np.mean((actual - predicted) ** 2))
 
 
+def rmsle(results: pd.DataFrame) -> float:
+    """Predictions between -1 and 0 stay as they are; lower ones count as just above -1."""
+    return rmse(np.log1p(results.actual), np.log1p(results.pred.where(results.pred > -1, -0.999999)))
+
+
 def skill(results: pd.DataFrame) -> float:
     """The RMSE as a share of that of the best constant."""
     assert np.isfinite(results.pred).all()
@@ -91,14 +98,60 @@ def test_importance_finds_the_planted_signals(spark, model, model_path):
     assert {name.split("_")[0] for name in table.gain_share.nlargest(2).index} == {"booked", "price"}
 
 
-@pytest.mark.parametrize("boosted", [True, False])
-def test_any_regressor_beats_a_constant_on_the_test_month(spark, rows, boosted, tmp_path):
-    regressor = replace(SMALL, loss="squared_log") if boosted else DecisionTreeRegressor(maxDepth=6)
-    trial = selection.train_and_predict(split_by_month(rows, "2020-06"), regressor)
+@pytest.mark.parametrize(
+    "regressor",
+    [lambda: replace(SMALL, loss="squared_log"), lambda: DecisionTreeRegressor(maxDepth=6), LinearRegression],
+    ids=["boosted", "tree", "linear"],
+)
+def test_any_regressor_beats_a_constant_on_the_test_month(spark, rows, regressor, tmp_path):
+    trial = selection.train_and_predict(split_by_month(rows, "2020-06"), regressor())
     assert "room_type=never seen" not in trial.model.encoder.indicators
     assert trial.results.count() == 240 and skill(trial.results.toPandas()) < 0.7
     trial.model.save(spark, str(tmp_path))
-    assert type(DemandModel.load(spark, str(tmp_path)).regressor) is type(trial.model.regressor)
+    assert values(predictions(DemandModel.load(spark, str(tmp_path)), rows)) == values(predictions(trial.model, rows))
+
+
+def test_a_saved_model_can_name_no_class_but_a_model_of_mllib(spark, tmp_path):
+    CommitLog(spark, str(tmp_path)).commit(None, folder="anywhere", regressor=["os", "path"])
+    with pytest.raises(ValueError, match="no model of MLlib"):
+        DemandModel.load(spark, str(tmp_path))
+
+
+def test_hashing_keeps_the_vectors_narrow_and_tasks_are_sized_by_rows_times_width(spark, rows, tmp_path):
+    scattered = derive(rows, neighbourhood="concat(id, year_month)")
+    fit_demand_model(scattered, replace(SMALL, hash_buckets=8)).save(spark, str(tmp_path))
+    model = DemandModel.load(spark, str(tmp_path))
+    assert len(model.encoder.categories["neighbourhood"]) == 8 and skill(predictions(model, scattered).toPandas()) < 0.7
+    assert [training_tasks(500_000, width) for width in (1, 100, 10_000)] == [1, 50, 100]
+
+
+def test_negative_predictions_are_measured_as_they_are_unless_the_model_floors_them(spark, rows, tmp_path):
+    # Most of these listings stay empty, and steps this long overshoot.
+    sparse = checkpoint(derive(rows, booked="greatest(booked - 20, 0)"))
+    split, boosting = split_by_month(sparse, "2020-06", "2020-05"), Boosting(trees=3, learning_rate=2.0, max_depth=3)
+    trial = selection.tune(split, boosting, depths=[3], losses=["squared"])
+    results = predictions(trial.model, split.validation).toPandas()
+    assert (results.pred < -1).any() and results.pred.between(-0.999, -0.001).any()
+
+    train_base_model(sparse, boosting, str(tmp_path), "2020-05", "2020-06")
+    curve = [error for _, error in values(Table(spark, str(tmp_path / "learning_curve")).read(), "round", "val_rmsle")]
+    assert curve[-1] == pytest.approx(rmsle(results)) and trial.results.first().val_rmsle == pytest.approx(curve[-1])
+
+    replace(trial.model, floor_at_zero=True).save(spark, str(tmp_path))
+    floored = predictions(DemandModel.load(spark, str(tmp_path)), split.validation).toPandas()
+    assert floored.pred.tolist() == results.pred.clip(0).tolist()
+
+
+def test_only_a_group_that_carries_a_signal_gains(spark, rows, tmp_path):
+    added = {name: "0" for group in feature_groups.GROUPS.values() for name in group.numeric}
+    added |= {name: "string(NULL)" for group in feature_groups.GROUPS.values() for name in group.categorical}
+    added |= {"amenities": "if(booked > 15, array('pool', 'pool', year_month), NULL)", "city": "'Quayside'"}
+    table = feature_groups.compare_groups(derive(rows, **added), replace(SMALL, trees=1), "2020-03", str(tmp_path))
+    found = {row[0]: row[1:] for row in values(table.drop("val_rmsle"))}
+    assert found.pop("amenities")[:3] == (3, 480, 240) and table.where("gain > 0.05").count() == 1
+    widths = {"base": 0, "host": 3, "places": 1, "activity": 2}
+    assert found == {name: (width, 480, 240, pytest.approx(0)) for name, width in widths.items()}
+    assert "amenities=pool" in DemandModel.load(spark, str(tmp_path / "amenities")).encoder.indicators
 
 
 def test_a_backtest_never_sees_the_month_it_predicts(rows):
@@ -120,7 +173,7 @@ def test_early_stopping_ends_on_patience_and_returns_the_best_model(rows, monkey
     for fitted, at in ((stopping.model, stopping.best_round - 1), (last, -1)):
         for part, errors in ((split.train, stopping.train_rmsle), (split.validation, stopping.validation_rmsle)):
             results = predictions(fitted, part).toPandas()
-            assert rmse(np.log1p(results.actual), np.log1p(results.pred)) == pytest.approx(errors[at])
+            assert rmsle(results) == pytest.approx(errors[at])
 
 
 def test_early_stopping_ends_at_the_limit_and_its_model_can_be_saved(spark, rows, tmp_path):
@@ -138,7 +191,7 @@ def test_tuning_tests_only_the_winner(rows):
     table = trial.results.toPandas()
     assert table.is_best.tolist() == table.test_rmsle.notna().tolist() == list(table.val_rmsle == table.val_rmsle.min())
     results = predictions(trial.model, split.test).toPandas()
-    assert table.test_rmsle.max() == pytest.approx(rmse(np.log1p(results.actual), np.log1p(results.pred)))
+    assert table.test_rmsle.max() == pytest.approx(rmsle(results))
 
 
 def test_an_experiment_logs_and_saves_each_contender_in_order(spark, rows, tmp_path):
@@ -162,6 +215,8 @@ def test_a_local_model_depends_on_its_own_rows_only_however_they_are_sharded(spa
         ("global", 1200): {None, *(f"Hamlet {number}" for number in range(5))},
     }
     assert skill(results[results.model_level == "local"]) < 0.6
+    in_demand = derive(split.test.where("neighbourhood = 'Quay'"), booked_lag_1="500")
+    assert models.predict(in_demand).where("pred <= 31").isEmpty()
 
     monkeypatch.setattr(local, "_ROWS_PER_SHARD", 70)
     alone = local.LocalModels.fit(split.train.where("neighbourhood = 'Quay'"), replace(SMALL, trees=1), min_rows=200)
@@ -177,6 +232,13 @@ def test_a_new_listing_is_forecast_from_what_its_host_enters(rows):
     assert values(predictions(model, established)) == values(predictions(model, first))
 
 
+def test_a_new_listing_responds_to_price_in_a_currency_of_large_numbers(rows):
+    converted = derive(rows, txn_price="txn_price * 15000")
+    model = NewListingModel.fit(converted)
+    usual, doubled = (model.predict(derive(converted, txn_price=f"txn_price * {rate}")) for rate in (1, 2))
+    assert doubled.selectExpr("avg(pred)").first()[0] < 0.7 * usual.selectExpr("avg(pred)").first()[0]
+
+
 def test_training_needs_rows_and_a_known_loss(rows):
     with pytest.raises(ValueError, match="No rows"):
         fit_demand_model(rows.limit(0), SMALL)
