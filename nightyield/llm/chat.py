@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightyield.llm.frames import materialise, salted_join
+from nightyield.llm.frames import materialise
 from nightyield.llm.spans import excerpts, let, span
-from nightyield.operators.relational import broadcast_if_small
+from nightyield.operators.relational import broadcast_if_small, derive, salted_join
 
 ASSISTANT = "assistant"
 
@@ -28,16 +28,16 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
 
 
 def format_transcripts(turns: DataFrame) -> DataFrame:
-    """Format plain transcripts of ``conv_id``, ``turn``, ``role`` and ``text``: trees in which each row answers the last.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each row answers the last.
 
     Every row becomes a turn, a repeated one too. Null turns come last, and rows of one turn are ordered by their
-    role and then by a hash of their text.
+    role and then by a hash of their text. An empty table gives an empty result.
     """
     order = [F.isnull("turn").alias("unplaced"), "turn", "role", F.xxhash64("text").alias("text_hash")]
     messages = turns.select("conv_id", F.struct(*order).alias("message_id"), "role", "text")
     previous = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
-    links = messages.select("conv_id", "message_id").distinct().withColumns({"parent_id": previous, "score": F.lit(0.0)})
-    return format_paths(messages, best_paths(links))
+    links = messages.select("conv_id", "message_id").distinct().withColumn("parent_id", previous)
+    return format_paths(messages, best_paths(links.withColumn("score", F.lit(0.0))))
 
 
 def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
@@ -54,11 +54,11 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     parent = F.when(F.col("parent_id") != F.col("message_id"), _node("parent_id"))
     named = links.where("message_id IS NOT NULL").groupBy(_node("message_id").alias("node"))
-    nodes = materialise(named.agg(F.min(parent).alias("ancestor"), F.lit(1).alias("turns"), F.max(score).alias("total")))
+    nodes = materialise(derive(named.agg(F.min(parent).alias("ancestor"), F.max(score).alias("total")), turns="1"))
     rooted, jumps = _climb(nodes)
 
     leaves = rooted.join(nodes.select(F.col("ancestor").alias("node")).distinct(), "node", "left_anti")
-    leaves = leaves.select("node", (F.col("turns") - 1).alias("depth"), (F.col("total") / F.col("turns")).alias("branch_score"))
+    leaves = leaves.selectExpr("node", "turns - 1 AS depth", "total / turns AS branch_score")
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("depth"), "node")
     chosen = leaves.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= branches)
 
@@ -66,7 +66,7 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     steps = materialise(chosen)
     for level, jump in reversed(list(enumerate(jumps))):
         above = steps.where(F.col("depth") >= 1 << level).join(jump.select("node", "ancestor"), "node")
-        above = above.select(F.col("ancestor").alias("node"), (F.col("depth") - (1 << level)).alias("depth"), "branch_score", "rank")
+        above = derive(above, node="ancestor", depth=f"depth - {1 << level}").drop("ancestor")
         steps = steps.unionByName(materialise(above))
     return steps.select("node.*", "depth", (F.col("rank") - 1).alias("branch"), "branch_score")
 
@@ -89,7 +89,8 @@ def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
     turns = turns.where("use IS NULL").select("conv_id", "role", "text", F.inline("uses"))
 
     turns = turns.withColumn("turn", F.concat(F.lit(_OPEN), "role", F.lit(_SAYS), "text", F.lit(_CLOSE)))
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("depth", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conv_id", "branch").orderBy("depth", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     turns = turns.withColumn("end", (F.sum(F.length("turn")).over(so_far) - len(_CLOSE)).cast("int"))
     learned = F.when(F.col("role") == ASSISTANT, span(F.col("end") - F.length("text"), F.col("end")))
     return turns.groupBy("conv_id", "branch", "branch_score").agg(

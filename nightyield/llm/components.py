@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightyield.llm.frames import materialise, salted_join
+from nightyield.llm.frames import materialise
+from nightyield.operators.relational import salted_join
 
 LINKS = "a long, b long"
 

@@ -13,7 +13,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightyield.llm.batches import RangeHasher, Words, byte_class, lists, mix, per_text, ranges, rows_of, shingles, structs
+from nightyield.llm.batches import (
+    RangeHasher,
+    Words,
+    byte_class,
+    lists,
+    mix,
+    per_text,
+    ranges,
+    rows_of,
+    shingles,
+    structs,
+)
 from nightyield.llm.frames import identity, keyed, materialise
 from nightyield.llm.spans import covered, merged, replaced
 from nightyield.operators.relational import with_preceding
@@ -157,7 +168,8 @@ def _occurrences(words: Words, windows: dict) -> tuple[np.ndarray, np.ndarray]:
         starts, matches = np.repeat(starts[likely], high - low), ranges(low, high - low)
         equal = windows["sizes"][matches] == size
         for place in range(size):
-            equal &= word_ids[starts + place] == windows["word_ids"].take(windows["starts"][matches] + place, mode="clip")
+            wanted = windows["word_ids"].take(windows["starts"][matches] + place, mode="clip")
+            equal &= word_ids[starts + place] == wanted
         found.append(np.stack([starts[equal], matches[equal]]))
     starts, matches = np.hstack(found)
     order = np.argsort(starts)

@@ -1,6 +1,4 @@
-"""Storing intermediate tables, and joining them back to rows whose keys may be null, repeated or hot."""
-
-from collections.abc import Sequence
+"""Storing intermediate tables, and joining them back to documents whose ids may be null or repeated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +7,6 @@ from nightyield.session import tune, work_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A key is spread over one task for every so many of its rows. Only the largest keys are, which bounds their
-# broadcast; each of the others has less than a ten-thousandth of all rows.
-ROWS_PER_SALT = 20_000
-HOT_KEYS = 10_000
-
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and free their shuffle files."""
@@ -35,22 +28,3 @@ def identity() -> Column:
 def keyed(documents: DataFrame) -> DataFrame:
     """The ``document`` key and the whole ``row`` as one struct, so that none of its names can clash with ours."""
     return documents.select(identity().alias("document"), F.struct("*").alias("row"))
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
-) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, spreading each hot key over many tasks.
-
-    Args:
-        how: ``"inner"`` or ``"left"``.
-        sizes: the ``keys`` with their ``count`` in ``rows``, where that is known already.
-    """
-    keys = list(keys)
-    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(largest.select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

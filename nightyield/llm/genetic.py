@@ -46,7 +46,7 @@ class Island:
         return len(fills), -int(fills @ fills)
 
     def crossover(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject well-filled bins of the donor, remove the host's bins that repeat their items, and best-fit the rest."""
+        """Inject well-filled bins of the donor, dissolve the host's bins that repeat their items, and best-fit."""
         gains = self._fills(donor)[donor] - self._fills(host)[host]
         chosen = np.argsort(-gains * self.rng.random(len(gains)))[: self.rng.integers(1, _GENES_AT_ONCE // 4)]
         injected = np.isin(donor, donor[chosen])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.batches import SLICE_BYTES, lists, padded, per_text, text_slices, utf8, valid_text
 from nightyield.llm.frames import materialise
+from nightyield.sources.commits import CommitLog
 
 UNDETERMINED = "und"
 
@@ -76,10 +77,24 @@ class LanguageModel:
         examples = materialise(_sample(rows, sizes, training))
         aside = F.col("rank") % _CALIBRATION_SHARE == 0
         weights = _follow_the_leader(examples.where(~aside), idf, languages, training)
-        logits = cls(languages, idf, weights)._logits(labelled.sparkSession, "text")
-        held = examples.where(aside).select("rank", "lang", logits.alias("logits")).toArrow()
+        logits = cls(languages, idf, weights)._logits(labelled.sparkSession)
+        held = examples.where(aside).select("lang", logits.alias("logits")).toArrow()
         return cls(languages, idf, weights, _temperature(held, languages))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Make this the current model at ``path``."""
+        weights = lists(np.arange(_FEATURES + 1) * len(self.languages), self.weights.ravel())
+        table = spark.createDataFrame(pa.table({"feature": np.arange(_FEATURES), "idf": self.idf, "weights": weights}))
+        CommitLog(spark, path).publish(table.write.parquet, languages=self.languages, temperature=self.temperature)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The current model at ``path``."""
+        folder, saved = CommitLog(spark, path).published()
+        table = spark.read.parquet(folder).toArrow().sort_by("feature")
+        weights = pc.list_flatten(table["weights"]).to_numpy().reshape(_FEATURES, len(saved["languages"]))
+        return cls(tuple(saved["languages"]), table["idf"].to_numpy(), weights, saved["temperature"])
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """All rows and columns, with ``lang_pred`` and its probability ``score``, which replace columns so named.
 
@@ -89,14 +104,16 @@ class LanguageModel:
         return self._judged(documents.drop("lang_pred", "score")).select("row.*", "lang_pred", "score")
 
     def keep_identified(self, documents: DataFrame, min_score: float, wanted: Sequence[str] | None = None) -> DataFrame:
-        """The rows, unchanged, that are in one of the ``wanted`` languages, or in any learned one, with ``min_score``."""
+        """The rows, unchanged, that reach ``min_score`` for a ``wanted`` language, by default any learned one."""
         accepted = F.col("lang_pred").isin(list(self.languages if wanted is None else wanted))
         return self._judged(documents).where(accepted & (F.col("score") >= min_score)).select("row.*")
 
     def _judged(self, documents: DataFrame) -> DataFrame:
-        rows = documents.select(F.struct("*").alias("row"), self._logits(documents.sparkSession, "text").alias("logits"))
-        rows = rows.withColumns({"top": F.array_max("logits"), "legible": _has_letter("row.text") & (F.size("logits") > 0)})
-        best = F.lit(list(self.languages)).cast("array<string>")[F.array_position("logits", F.col("top")).cast("int") - 1]
+        logits, languages = self._logits(documents.sparkSession), F.lit(list(self.languages)).cast("array<string>")
+        rows = documents.select(F.struct("*").alias("row"), logits.alias("logits"))
+        legible = _has_letter("row.text") & (F.size("logits") > 0)
+        rows = rows.withColumns({"top": F.array_max("logits"), "legible": legible})
+        best = F.element_at(languages, F.array_position("logits", F.col("top")).cast("int"))
         odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
         return rows.select(
             "row",
@@ -104,9 +121,9 @@ class LanguageModel:
             F.when(F.col("legible"), 1 / odds).otherwise(0.0).alias("score"),
         )
 
-    def _logits(self, spark: SparkSession, text: str) -> Column:
+    def _logits(self, spark: SparkSession) -> Column:
         shared = spark.sparkContext.broadcast((self.idf, np.ascontiguousarray(self.weights.T / self.temperature)))
-        return per_text(text, partial(_logits, shared=shared), "array<double>", SLICE_BYTES // 4)
+        return per_text("text", partial(_logits, shared=shared), "array<double>", SLICE_BYTES // 4)
 
 
 def _has_letter(text: str) -> Column:
@@ -180,7 +197,9 @@ def _sample(rows: DataFrame, sizes: dict[str, int], training: Training) -> DataF
     return ranked.where(F.col("rank") <= quota)
 
 
-def _follow_the_leader(examples: DataFrame, idf: np.ndarray, languages: Sequence[str], training: Training) -> np.ndarray:
+def _follow_the_leader(
+    examples: DataFrame, idf: np.ndarray, languages: Sequence[str], training: Training
+) -> np.ndarray:
     """The weights after all epochs. Each shard learns online from the shared state, and reports what it changed."""
     shards = math.ceil(examples.count() / _EXAMPLES_PER_SHARD) or 1
     sharded = examples.withColumn("shard", F.pmod(F.xxhash64("lot"), F.lit(shards))).groupBy("shard")
@@ -195,15 +214,14 @@ def _follow_the_leader(examples: DataFrame, idf: np.ndarray, languages: Sequence
             features, values, bounds = _tf_idf(texts, weighting)
             for present, value in zip(np.split(features, bounds[1:-1]), np.split(values, bounds[1:-1])):
                 own[present] = _step(own[present], value, languages.index(next(labels)), training)
-        changes = (own - start).reshape(_FEATURES, -1)
-        changed = np.flatnonzero(changes.any(axis=1))
-        return pa.table({"feature": changed, "change": lists(np.arange(len(changed) + 1) * changes.shape[1], changes[changed].ravel())})
+        changed = np.flatnonzero(own != start)
+        return pa.table({"cell": changed, "change": own.flat[changed] - start.flat[changed]})
 
     for epoch in range(training.epochs):
         shared = examples.sparkSession.sparkContext.broadcast((idf, state))
-        cells = sharded.applyInArrow(learn, "feature long, change array<float>").select("feature", F.posexplode("change"))
-        mean = cells.groupBy("feature", "pos").agg((F.sum("col") / shards).alias("change")).toArrow()
-        state.reshape(_FEATURES, -1)[mean["feature"].to_numpy(), mean["pos"].to_numpy()] += mean["change"].to_numpy()
+        changes = sharded.applyInArrow(learn, "cell long, change float")
+        mean = changes.groupBy("cell").agg((F.sum("change") / shards).alias("change")).toArrow()
+        state.flat[mean["cell"].to_numpy()] += mean["change"].to_numpy()
         shared.unpersist()
     return training.weights(state[:, 0], state[:, 1])
 

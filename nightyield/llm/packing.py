@@ -6,6 +6,7 @@ packing migrates to the next. Only lengths take part in this; the token ids wait
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,7 +47,8 @@ def cut_into_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds only ``end_id``. Repeated
     rows and null ids are cut like any others, and further columns are ignored.
     """
-    cut = partial(_cut, tokenizer=BatchTokenizer(documents.sparkSession, tokenizer_path), capacity=capacity, end_id=end_id)
+    tokenizer = BatchTokenizer(documents.sparkSession, tokenizer_path)
+    cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     pieces = per_text("text", cut, "array<struct<piece: int, start: long, length: long, ids: binary>>", 2 * SLICE_BYTES)
     return documents.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
 
@@ -77,15 +79,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
         F.first("member.ticket").over(in_bin).alias("sequence_id"),
         (F.sum("member.length").over(in_bin) - F.col("member.length")).alias("offset"),
     )
-    return tickets.join(places, "ticket", "left").select(
-        "row.*", F.coalesce("sequence_id", "ticket").alias("sequence_id"), F.coalesce("offset", F.lit(0)).alias("offset")
-    )
+    placed = tickets.join(places, "ticket", "left")
+    return placed.selectExpr("row.*", "coalesce(sequence_id, ticket) AS sequence_id", "coalesce(offset, 0) AS offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` of the pieces in it."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return (packed.groupBy("sequence_id").agg(ordered.alias("pieces"))).select(
+    gathered = packed.groupBy("sequence_id").agg(ordered.alias("pieces"))
+    return gathered.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids)).alias("ids"),
         F.col("pieces.doc_id").alias("doc_ids"),
@@ -104,7 +106,8 @@ def _cut(texts: pa.LargeStringArray, tokenizer: BatchTokenizer, capacity: int, e
     starts = np.maximum(ends - capacity, 0)
     offsets = pa.array(4 * bounds_of(ends - starts), pa.int32()).buffers()[1]
     stored = pa.Array.from_buffers(pa.binary(), len(piece), [None, offsets, pa.py_buffer(ids)])
-    return lists(bounds_of(counts), structs(piece=piece.astype(np.int32), start=starts, length=ends - starts, ids=stored))
+    pieces = structs(piece=piece.astype(np.int32), start=starts, length=ends - starts, ids=stored)
+    return lists(bounds_of(counts), pieces)
 
 
 def _evolve(lots: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
@@ -120,7 +123,7 @@ def _evolve(lots: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     return islands.where("migrant").groupBy("lot").agg(fittest.alias("packing"))
 
 
-def _epoch(epoch: int, capacity: int, evolution: Evolution):
+def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:
     """What an island does with its residents and the migrant: breed, stay, and send its best on."""
 
     def live(arrived: pa.Table) -> pa.Table:
@@ -128,8 +131,8 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution):
         lot, number, lengths = arrived["lot"][0].as_py(), arrived["island"][0].as_py(), arrived["lengths"][0].values
         island = Island(lengths.to_numpy(), capacity, np.random.default_rng([evolution.seed, lot, number, epoch]))
         packings = [packing.values.to_numpy() for row in arrived["packings"] for packing in row.values]
-        packings = island.evolve(packings or island.founders(evolution.population), evolution.population, evolution.offspring)
-        packings = [packing.astype(np.int32) for packing in packings]
+        parents = packings or island.founders(evolution.population)
+        packings = [own.astype(np.int32) for own in island.evolve(parents, evolution.population, evolution.offspring)]
         return pa.table(
             {
                 "lot": [lot, lot],

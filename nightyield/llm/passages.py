@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.batches import Words, bounds_of, lists, mix, per_text, ranges, rows_of, shingles, strings, structs
 from nightyield.llm.components import LINKS, connected_components, spanning_links, unite
-from nightyield.llm.frames import identity, keyed, materialise, salted_join
+from nightyield.llm.frames import identity, keyed, materialise
 from nightyield.llm.spans import merged, replaced
+from nightyield.operators.relational import salted_join, summarise
 
 _UNITS = "array<struct<key: long, start: int, end: int>>"
+_PER_PARAGRAPH = f"paragraphs: {_UNITS}, words: array<int>, bands: array<array<long>>, texts: array<string>"
 _SHINGLES_AT_ONCE = 2048
 
 
@@ -73,8 +75,7 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats())
 
 def repeated_spans(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The ``document`` key, ``removed_spans`` and ``shared_spans`` of the documents that share a passage."""
-    layout = f"struct<excerpts: {_UNITS}, paragraphs: {_UNITS}, words: array<int>, bands: array<array<long>>, texts: array<string>>"
-    cut = per_text("text", partial(_cut, repeats=repeats), layout)
+    cut = per_text("text", partial(_cut, repeats=repeats), f"struct<excerpts: {_UNITS}, {_PER_PARAGRAPH}>")
     units = materialise(documents.select(identity().alias("document"), cut.alias("cut")).select("document", "cut.*"))
 
     fields = F.arrays_zip(F.col("paragraphs.key").alias("key"), "words", "bands")
@@ -96,13 +97,12 @@ def repeated_spans(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
 
 def _shared(units: DataFrame) -> DataFrame:
     """The units whose ``key`` several documents have, and whether each ``stays``."""
-    doc_id = F.col("document.doc_id")
-    owners = units.groupBy("key").agg(
-        F.min(doc_id).alias("owner"), F.max(doc_id).alias("last"), F.bool_or(doc_id.isNull()).alias("unnamed"), F.count("*").alias("count")
-    )
-    owners = materialise(owners.where("owner < last OR owner IS NOT NULL AND unnamed").drop("last", "unnamed"))
+    doc_id = "document.doc_id"
+    several = f"min({doc_id}) < max({doc_id}) OR count({doc_id}) BETWEEN 1 AND count(*) - 1"
+    owners = summarise(units, ["key"], owner=f"min({doc_id})", count="count(*)", several=several)
+    owners = materialise(owners.where("several").drop("several"))
     joined = salted_join(units, owners.drop("count"), ["key"], sizes=owners)
-    return joined.select("document", "start", "end", doc_id.eqNullSafe(F.col("owner")).alias("stays"))
+    return joined.selectExpr("document", "start", "end", f"{doc_id} <=> owner AS stays")
 
 
 def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
@@ -124,7 +124,8 @@ def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -
     sets = materialise(sets.select("key", F.array_distinct(hashed).alias("shingles")))
 
     pairs = members.select("key", "leader").distinct()
-    compared = salted_join(pairs.join(sets, "key"), sets.toDF("leader", "leading"), ["leader"], sizes=pairs.groupBy("leader").count())
+    followers = pairs.groupBy("leader").count()
+    compared = salted_join(pairs.join(sets, "key"), sets.toDF("leader", "leading"), ["leader"], sizes=followers)
     compared = compared.withColumn("common", F.size(F.array_intersect("shingles", "leading")))
     jaccard = F.col("common") / (F.size("shingles") + F.size("leading") - F.col("common"))
     verdicts = materialise(compared.select("key", "leader", (jaccard >= repeats.similarity).alias("settled")))
@@ -141,9 +142,7 @@ def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
     def blocks(kind: str) -> str:
         return f"ceil(sum(if({kind}, words, 0)) / {tile_words})"
 
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("count"), F.expr(blocks("NOT settled")).alias("open"), F.expr(blocks("settled")).alias("closed")
-    )
+    sizes = summarise(members, ["bucket"], count="count(*)", open=blocks("NOT settled"), closed=blocks("settled"))
     sizes = sizes.where("count > 1 AND open > 0")
     placed = salted_join(members, sizes.drop("count"), ["bucket"], sizes=sizes).selectExpr(
         "bucket",
@@ -152,8 +151,9 @@ def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
         "explode(sequence(0L, if(settled, open, open + closed) - 1)) AS other",
     )
     tiles = placed.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    tiles = tiles.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     # The same few paragraphs tend to meet in several bands, and are compared once.
-    distinct = tiles.agg(F.sort_array(F.collect_list("key")).alias("keys")).select("keys").where(F.size("keys") > 1).distinct()
+    distinct = tiles.select("keys").where(F.size("keys") > 1).distinct()
     return distinct.select(F.xxhash64("keys").alias("tile"), "keys").select("tile", F.explode("keys").alias("key"))
 
 
@@ -169,12 +169,13 @@ def _cut(texts: pa.LargeStringArray, repeats: Repeats) -> pa.StructArray:
     starts, ends = lines[:-1][long_enough], lines[1:][long_enough]
     by_text, sizes = np.searchsorted(starts, words.bounds), words.ends[ends - 1] - words.starts[starts]
     bands, chosen = _bands(words, starts, ends, repeats), _winnow(words, repeats)
+    spelled = strings(words.data[ranges(words.starts[starts], sizes)], bounds_of(sizes))
     return structs(
         excerpts=units(chosen, chosen + repeats.excerpt_words),
         paragraphs=units(starts, ends),
         words=lists(by_text, (ends - starts).astype(np.int32)),
         bands=lists(by_text, lists(np.arange(len(bands) + 1) * bands.shape[1], bands.ravel().view(np.int64))),
-        texts=lists(by_text, strings(words.data[ranges(words.starts[starts], sizes)], bounds_of(sizes)).cast(pa.string())),
+        texts=lists(by_text, spelled.cast(pa.string())),
     )
 
 
@@ -214,8 +215,9 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[p
 
 def _link_tile(members: pa.StructArray, similarity: float) -> pa.RecordBatch:
     """Count the common shingles of all members at once, as a product of their incidence matrix with itself."""
-    sizes = members.field("shingles").value_lengths().to_numpy()
-    _, columns, holders = np.unique(members.field("shingles").flatten().to_numpy(), return_inverse=True, return_counts=True)
+    sets = members.field("shingles")
+    sizes = sets.value_lengths().to_numpy()
+    _, columns, holders = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
     is_shared = holders[columns] > 1
     rows, columns = rows_of(bounds_of(sizes))[is_shared], (np.cumsum(holders > 1) - 1)[columns[is_shared]]
 

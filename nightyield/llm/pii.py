@@ -15,9 +15,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightyield.llm.frames import identity, keyed, materialise, salted_join
+from nightyield.llm.frames import identity, keyed, materialise
 from nightyield.llm.spans import let, merged, replaced, running, span
-from nightyield.operators.relational import BROADCAST_ROWS
+from nightyield.operators.relational import BROADCAST_ROWS, salted_join, summarise
 
 
 def _digits(value: Column) -> Column:
@@ -90,7 +90,7 @@ def find_pii(documents: DataFrame, seeds: DataFrame | None = None, bootstrap: Bo
 
 def redact_pii(documents: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns, with a mark such as ``[EMAIL]`` in place of whatever ``find_pii`` finds in the text."""
-    found = _found(documents, seeds, bootstrap).select("document", F.concat("base_spans", "learned_spans").alias("spans"))
+    found = _found(documents, seeds, bootstrap).selectExpr("document", "base_spans || learned_spans AS spans")
     found = materialise(found.where(F.size("spans") > 0).distinct().withColumn("spans", merged(F.col("spans"))))
     few = (found.select(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ROWS
     rows = keyed(documents).join(F.broadcast(found) if few else found, "document", "left")
@@ -121,7 +121,7 @@ def learn_patterns(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Boot
 
     patterns, identifiers, known = cues, certain, certain.count()
     for _ in range(bootstrap.iterations):
-        support = salted_join(edges, identifiers, ["value"]).groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
+        support = summarise(salted_join(edges, identifiers, ["value"]), ["pattern", "kind"], support="sum(confidence)")
         precision = F.col("support") / (F.col("count") + bootstrap.doubt)
         scored = support.join(breadth, "pattern").select("pattern", "kind", precision.alias("confidence"))
         patterns = materialise(_likeliest(scored.unionByName(cues), "pattern", bootstrap))
@@ -151,24 +151,26 @@ def _found(documents: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap)
     evidence = patterns.withColumnRenamed("pattern", "clue").unionByName(identifiers.withColumnRenamed("value", "clue"))
     clue = F.explode(F.array_append("patterns", F.col("value"))).alias("clue")
     clues = salted_join(mentions.where("kind IS NULL").select("document", "start", "end", clue), evidence, ["clue"])
-    judged = clues.groupBy("document", "start", "end").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
-    learned = judged.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("learned"))
+    judged = summarise(clues, ["document", "start", "end"], kind="max_by(kind, struct(confidence, kind))")
+    learned = summarise(judged, ["document"], learned="sort_array(collect_list(struct(start, end, kind)))")
 
-    ruled = F.filter("mentions", lambda own: own.kind.isNotNull())
-    base = rows.select("document", F.transform(ruled, lambda own: own.dropFields("value", "patterns")).alias("base_spans"))
+    spans = F.transform("mentions", lambda own: own.dropFields("value", "patterns"))
+    base = rows.select("document", F.filter(spans, lambda own: own.kind.isNotNull()).alias("base_spans"))
     return base.join(learned, "document", "left").withColumn("learned_spans", F.coalesce("learned", F.array()))
 
 
 def _mentions(text: Column) -> Column:
     """The matches of the rules, and then the identifier-shaped strings that touch none of them, with a null kind."""
     base = F.concat(*(_matches(text, regex, passes, F.lit(kind)) for kind, (regex, passes) in RULES.items()))
-    shaped = _matches(text, _IDENTIFIER, lambda value: F.length(value) >= _SHORTEST_IDENTIFIER, F.lit(None).cast("string"))
+    unknown = F.lit(None).cast("string")
+    shaped = _matches(text, _IDENTIFIER, lambda value: F.length(value) >= _SHORTEST_IDENTIFIER, unknown)
 
     def untouched(ordered: Column) -> Column:
         def keep(reach: Column) -> Column:
             def free(own: Column, i: Column) -> Column:
                 clear_before = F.coalesce(F.get(reach, i - 1) <= own.start, F.lit(True))
-                return own.kind.isNull() & clear_before & F.coalesce(F.get(ordered, i + 1).start >= own.end, F.lit(True))
+                clear_after = F.coalesce(F.get(ordered, i + 1).start >= own.end, F.lit(True))
+                return own.kind.isNull() & clear_before & clear_after
 
             return F.filter(ordered, free)
 
@@ -183,8 +185,10 @@ def _matches(text: Column, regex: str, passes: Callable[[Column], Column], kind:
     def locate(cut: Column) -> Column:
         def describe(ends: Column) -> Column:
             def mention(value: Column, i: Column) -> Column:
-                around = _patterns(F.right(cut.gaps[i], F.lit(_CONTEXT_CHARS)), F.left(cut.gaps[i + 1], F.lit(_CONTEXT_CHARS)))
-                return F.when(passes(value), span(ends[i] - F.length(value), ends[i], kind=kind, value=value, patterns=around))
+                width = F.lit(_CONTEXT_CHARS)
+                around = _patterns(F.right(cut.gaps[i], width), F.left(cut.gaps[i + 1], width))
+                found = span(ends[i] - F.length(value), ends[i], kind=kind, value=value, patterns=around)
+                return F.when(passes(value), found)
 
             return F.filter(F.transform(cut.found, mention), lambda own: own.isNotNull())
 
@@ -192,7 +196,8 @@ def _matches(text: Column, regex: str, passes: Callable[[Column], Column], kind:
         return let(running(strides, operator.add), describe)
 
     def with_gaps(found: Column) -> Column:
-        return let(F.struct(found.alias("found"), F.when(F.size(found) > 0, F.split(text, regex)).alias("gaps")), locate)
+        gaps = F.when(F.size(found) > 0, F.split(text, regex))
+        return let(F.struct(found.alias("found"), gaps.alias("gaps")), locate)
 
     return let(F.regexp_extract_all(text, F.lit(regex), 0), with_gaps)
 

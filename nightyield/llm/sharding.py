@@ -37,7 +37,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
         raise ValueError(f"shards must be from 1 to {MATRIX_CELLS}")
     # Storing the permuted partitions fixes every row's ticket, whatever has to be computed again later.
     whole = rows.drop("shard", "slot").select(F.struct("*").alias("row")).coalesce(MATRIX_CELLS // shards)
-    tickets = materialise(whole.sortWithinPartitions(F.rand(seed)).withColumn("ticket", F.monotonically_increasing_id()))
+    permuted = whole.sortWithinPartitions(F.rand(seed))
+    tickets = materialise(permuted.withColumn("ticket", F.monotonically_increasing_id()))
     tickets = tickets.withColumn("source", F.shiftright("ticket", _PLACE_BITS))
 
     supply = dict(sorted(tickets.groupBy("source").count().collect()))
@@ -100,5 +101,8 @@ def _hypergeometric(good: int, bad: int, draws: int, rng: np.random.Generator) -
 
 def _first_above(ends: Column, place: Column, size: int) -> Column:
     """The index of the first of ``size`` ascending ``ends`` that exceeds ``place``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ends, at + step - 1) <= place, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(ends, at + step - 1) <= place, at + step).otherwise(at)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(size.bit_length()))]), F.lit(0), advance)

@@ -15,9 +15,9 @@ from xxhash import xxh64_intdigest
 
 from nightyield.llm.batches import Words, bounds_of, per_text, rows_of, shingles, slices
 from nightyield.llm.components import LINKS, connected_components, spanning_links, unite
-from nightyield.llm.frames import identity, keyed, materialise, salted_join
+from nightyield.llm.frames import identity, keyed, materialise
 from nightyield.llm.gray_index import GrayIndex
-from nightyield.operators.relational import broadcast_if_small, first_per_key
+from nightyield.operators.relational import broadcast_if_small, first_per_key, salted_join
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

@@ -1,7 +1,7 @@
 """Token counts of documents, without ever making their token ids.
 
 A tokenizer splits a text into pre-tokens and then each of those into pieces, regardless of its neighbours. So the
-pieces are counted once for every distinct pre-token of the corpus, joined to how often each document has it, and summed.
+pieces are counted once per distinct pre-token of the corpus, joined to its frequency in each document, and summed.
 """
 
 from collections.abc import Iterator
@@ -22,9 +22,7 @@ COMMON_PRE_TOKENS = 100_000
 _COMMON_BYTES = 64
 
 # A row is either a document, or a pre-token with its ``frequencies`` in some of the ``documents`` that have it.
-_INDEX = (
-    "document long, doc_id long, n_bytes long, pre_token string, documents array<long>, frequencies array<int>"
-)
+_INDEX = "document long, doc_id long, n_bytes long, pre_token string, documents array<long>, frequencies array<int>"
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, common: int = COMMON_PRE_TOKENS) -> DataFrame:
@@ -34,9 +32,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common: int = COMMON
     ignored, and an empty table gives an empty result.
     """
     tokenizer = BatchTokenizer(documents.sparkSession, tokenizer_path)
-    numbered = documents.select(
-        F.monotonically_increasing_id().alias("document"), F.col("doc_id").cast("long"), valid_text("text").alias("text")
-    )
+    number = F.monotonically_increasing_id().alias("document")
+    numbered = documents.select(number, F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     # Both kinds of row are stored by one task attempt, so they agree on the documents' numbers.
     index = materialise(numbered.mapInArrow(partial(_invert, tokenizer=tokenizer), _INDEX))
     postings = index.where("pre_token IS NOT NULL").select("pre_token", "documents", "frequencies")

@@ -55,7 +55,8 @@ class BatchTokenizer:
     def count_pieces(self, pre_tokens: pa.LargeStringArray) -> pa.Array:
         """How many tokens each pre-token becomes."""
         model, special = self._tokenizer.model, self._special
-        return pa.array([1 if word in special else len(model.tokenize(word)) for word in pre_tokens.to_pylist()], pa.int32())
+        counts = [1 if word in special else len(model.tokenize(word)) for word in pre_tokens.to_pylist()]
+        return pa.array(counts, pa.int32())
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

@@ -1,13 +1,12 @@
 """Benchmark passages in documents, against comparing every window. The items are made up."""
 
-import re
-
 import numpy as np
 import pytest
 
 from nightyield.llm import decontamination
 from nightyield.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tests.building import frame, values
+from tests.llm.brute_force import contamination
 from tests.llm.building import ODD_ROWS, documents, edited, in_order, keeps_clashes, prose, with_clashes
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -29,30 +28,16 @@ def benchmark(items=ITEMS):
     return with_clashes(frame("item_id bigint, text string", items))
 
 
-def brute_force(text: str | None) -> tuple:
-    def split(whole: str | None) -> tuple:
-        return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (whole or "").encode().lower()))
-
-    words, hit, found = split(text), set(), set()
-    for item_id, item in ((item_id, split(item)) for item_id, item in ITEMS if split(item)):
-        size = min(len(item), 10)
-        windows = {item[at : at + size] for at in range(len(item) - size + 1)}
-        for at in (at for at in range(len(words)) if words[at : at + size] in windows):
-            hit.update(range(at, at + size))
-            found.add("" if item_id is None else str(item_id))
-    return len(words), len(hit), sorted(found)
-
-
 @pytest.mark.parametrize("block_bytes", [150, 10_000])
 def test_hits_are_those_of_brute_force_however_the_benchmark_is_split(block_bytes):
     found = find_contamination(documents(ROWS), benchmark(), block_bytes=block_bytes).drop("spans")
-    assert values(found) == in_order((doc_id, *brute_force(text)) for doc_id, text in ROWS)
+    assert values(found) == in_order((doc_id, *contamination(text, ITEMS)) for doc_id, text in ROWS)
 
 
 def test_colliding_hashes_mark_nothing(monkeypatch):
     monkeypatch.setattr(decontamination, "_hasher", lambda _: lambda starts, ends: np.zeros(len(starts), np.uint64))
     found = find_contamination(documents(ROWS[:3]), benchmark()).drop("spans")
-    assert values(found) == [(doc_id, *brute_force(text)) for doc_id, text in ROWS[:3]]
+    assert values(found) == [(doc_id, *contamination(text, ITEMS)) for doc_id, text in ROWS[:3]]
 
 
 def test_passages_are_cut_or_their_documents_dropped():

@@ -11,7 +11,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def jaccard(*texts: str) -> float:
-    one, other = ({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in map(str.split, texts))
+    one, other = ({tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in map(str.split, texts))
     return len(one & other) / len(one | other)
 
 

@@ -38,7 +38,8 @@ def test_spans_are_merged_and_replaced_across_blocks_of_text():
     text = "".join(chance.choices("ab\n😀é", k=5000))
     marked = [{"start": start, "end": start + chance.randint(1, 40)} for start in chance.choices(range(4950), k=150)]
     marked += [{"start": 1000, "end": 3072}, {"start": 4999, "end": 5000}, {"start": 0, "end": 1}]
-    rows = frame("text string, marked array<struct<start: int, end: int>>", [(text, marked), ("as it is", []), (None, [])])
+    cases = [(text, marked), ("as it is", []), (None, [])]
+    rows = frame("text string, marked array<struct<start: int, end: int>>", cases)
     rows = rows.withColumn("marked", spans.merged(F.col("marked")))
     rest = spans.replaced(F.col("text"), F.col("marked"), lambda _: F.lit(""))
     gone = {place for own in marked for place in range(own["start"], own["end"])}

@@ -14,7 +14,8 @@ LABELLED = "text string, lang string"
 
 
 def examples(seeds: range) -> list[tuple]:
-    return [(prose(3 * seed + at, 1 + seed % 12, LETTERS[lang]), lang) for seed in seeds for at, lang in enumerate(LETTERS)]
+    numbered = list(enumerate(LETTERS))
+    return [(prose(3 * seed + at, 1 + seed % 12, LETTERS[lang]), lang) for seed in seeds for at, lang in numbered]
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,12 @@ def test_held_out_texts_are_identified_about_as_often_as_the_scores_say(model):
     assert abs(found.score.mean() - right.mean()) < 0.025 and right[found.score < 0.8].mean() < 0.85
 
 
+def test_a_saved_model_predicts_what_the_fitted_one_does(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    rows = frame(LABELLED, examples(range(3000, 3010)))
+    assert values(LanguageModel.load(spark, str(tmp_path)).predict(rows)) == values(model.predict(rows))
+
+
 def test_the_model_is_sparse_and_knows_only_languages_with_letters(model):
     seen = model.idf < model.idf.max()
     assert model.languages == tuple(LETTERS) and np.mean(model.weights[seen] == 0) > 0.2

@@ -1,17 +1,18 @@
 """Personal data by form and by context. Every address, number and password here is made up for the test."""
 
 import random
-import re
 
 import pytest
 
 from nightyield.llm.pii import find_pii, redact_pii
 from tests.building import frame, values
+from tests.llm.brute_force import personal_data
 from tests.llm.building import ODD_ROWS, documents, in_order, keeps_clashes
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-SNIPPETS = [*"  ..--@+()é😀\na", "4111 1111 1111 1111", "4111111111111112", "10.0.0.1", "256", "007", "x@y.example", "+1 555 0100"]
+SNIPPETS = [*"  ..--@+()é😀\na", "4111 1111 1111 1111", "4111111111111112"]
+SNIPPETS += ["10.0.0.1", "256", "007", "x@y.example", "+1 555 0100"]
 RANDOM = [(at, "".join(random.Random(at).choices(SNIPPETS, k=25))) for at in range(300)]
 LONG = [(300, "7" * 100_000), (301, "a" * 100_000 + " 1"), (302, "a@b.example " * 3_000), (303, "x@" + "a." * 30_000)]
 
@@ -29,23 +30,6 @@ CONTEXTS = [
 ROWS = [*RANDOM, *LONG, *CONTEXTS, *ODD_ROWS]
 
 
-def brute_force(text: str | None) -> list[tuple]:
-    def digits(match: str) -> list[int]:
-        return [int(digit) for digit in re.findall("[0-9]", match)]
-
-    def luhn(match: str) -> bool:
-        return sum(sum(divmod(digit * (1 + at % 2), 10)) for at, digit in enumerate(digits(match)[::-1])) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 16 <= len(digits(match)) <= 19 and luhn(match)),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
-    }
-    matches = ((kind, match, test) for kind, (form, test) in rules.items() for match in re.finditer(form, text or ""))
-    return [(*match.span(), kind) for kind, match, test in matches if test(match[0])]
-
-
 @pytest.fixture(scope="module")
 def found(spark) -> list:
     seeds = frame("value string, kind string", [*((f"PX{at:05}", "patient") for at in range(7)), (None, None)])
@@ -58,7 +42,7 @@ def learned(found: list, doc_id: int) -> list[tuple]:
 
 
 def test_base_spans_are_those_of_the_plain_expressions(found):
-    expected = [(doc_id, brute_force(text)) for doc_id, text in [*RANDOM, LONG[2], *CONTEXTS, *ODD_ROWS]]
+    expected = [(doc_id, personal_data(text)) for doc_id, text in [*RANDOM, LONG[2], *CONTEXTS, *ODD_ROWS]]
     expected += [(300, []), (301, []), (303, [(0, 60_001, "email")])]
     assert {kind for _, spans in expected[:300] for *_, kind in spans} == {"email", "ip", "card", "phone"}
     assert in_order(row[:2] for row in found) == in_order(expected)
@@ -74,7 +58,8 @@ def test_patterns_of_seeds_reveal_new_identifiers_and_those_new_patterns(found):
 def test_one_repeated_identifier_earns_no_trust_and_learned_spans_overlap_nothing(found):
     assert learned(found, 601) == []
     for row in found:
-        assert all(own.end <= base.start or base.end <= own.start for own in row.learned_spans for base in row.base_spans)
+        for own in row.learned_spans:
+            assert all(own.end <= base.start or base.end <= own.start for base in row.base_spans)
 
 
 def test_redaction_marks_overlapping_finds_once_and_leaves_other_rows():

@@ -1,16 +1,15 @@
 """SimHash fingerprints, the Gray-order index and the groups, against brute force."""
 
 import random
-import re
 from itertools import combinations
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
 from nightyield.llm.gray_index import GrayIndex, gray_rank
 from nightyield.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.building import frame, values
+from tests.llm.brute_force import simhash
 from tests.llm.building import ODD_ROWS, documents, edited, groups_of, in_order, keeps_clashes, prose
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -24,13 +23,6 @@ ROWS = [
 ]
 
 
-def simhash(text: str | None) -> int:
-    words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    hashes = [xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(len(words) - 2, bool(words)))]
-    votes = (np.array(hashes, np.uint64)[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
-
-
 def near(codes, distance: int = 3) -> list[tuple]:
     return [(a, b) for a, b in combinations(sorted(codes), 2) if (a ^ b).bit_count() <= distance]
 

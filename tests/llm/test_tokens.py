@@ -64,7 +64,8 @@ def test_sequences_hold_every_piece_once_and_waste_little():
 
 
 def test_rows_that_cannot_share_get_a_sequence_each():
-    packed = pack(with_clashes(frame("length int, offset string", [(size, "x") for size in (None, 0, 10, 11, 5, 5)])), 10)
+    pieces = frame("length int, offset string", [(size, "x") for size in (None, 0, 10, 11, 5, 5)])
+    packed = pack(with_clashes(pieces), 10)
     rows = values(packed, "length", "offset", "sequence_id")
     assert [row[:2] for row in rows] == [(None, 0), (0, 0), (5, 0), (5, 5), (10, 0), (11, 0)]
     assert keeps_clashes(packed) and len({row[2] for row in rows}) == 5
