@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from nightyield.functions.numbers import double, is_finite, magnitude_band, whole_nights
 from nightyield.operators.features import MONTH_ANCHOR, with_row_features
 from nightyield.operators.history import continue_history, latest_requests, typed_requests
-from nightyield.operators.relational import derive, first_per_key, lookup, summarise, with_preceding
+from nightyield.operators.relational import derive, first_per_key, lookup, salted_join, summarise, with_preceding
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import CANDIDATE_SCORE, KEYS, PRICE_REQUEST
+from nightyield.session import checkpoint
 
 _REVENUE = "rint(price * booked)"
 # A curve with more points than any price grid has is not left to a single task.
@@ -79,11 +80,11 @@ def monotone_curves(points: DataFrame) -> DataFrame:
     return derive(falling, revenue=_REVENUE)
 
 
-def curves_from_points(points: DataFrame) -> DataFrame:
-    """Demand curves from ``scored_points``, of which a curve may have any number. Long curves are split."""
+def _curves_by_length(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The short demand curves through ``scored_points``, and any long ones, which are split between tasks."""
     oversized = summarise(points, KEYS, size="count(*)").where(f"size > {_LONG_CURVE}").drop("size")
     if oversized.isEmpty():
-        return monotone_curves(lowest_scores(points))
+        return monotone_curves(lowest_scores(points)), None
     long = lookup(oversized)
     short_curves, long_curves = (lowest_scores(points.join(long, list(KEYS), how)) for how in ("anti", "semi"))
     # Among equal prices the lowest score comes first, so that all of them take it over.
@@ -95,24 +96,37 @@ def curves_from_points(points: DataFrame) -> DataFrame:
         aggregates={"_cheaper": ("min", "booked")},
     )
     falling = derive(running, booked="least(booked, _cheaper)").drop("_cheaper")
-    return monotone_curves(short_curves).unionByName(derive(falling, revenue=_REVENUE))
+    return monotone_curves(short_curves), derive(falling, revenue=_REVENUE)
 
 
 def curves_from_scores(scores: DataFrame) -> DataFrame:
-    """Demand curves from candidate scores that were produced elsewhere."""
-    return curves_from_points(scored_points(scores))
+    """Demand curves from candidate scores that were produced elsewhere, of which a curve may have any number."""
+    short, long = _curves_by_length(scored_points(scores))
+    return short if long is None else short.unionByName(long)
 
 
-def _keep_highest(curves: DataFrame, cost: str, keys: Sequence[str]) -> DataFrame:
-    return first_per_key(derive(curves, obj=f"rint(revenue - double(booked) * {cost})"), keys, "obj DESC", ties=True)
+def _objective(cost: str) -> str:
+    return f"rint(revenue - double(booked) * {cost})"
 
 
 def best_prices(curves: DataFrame, hosting_cost: float = 0) -> DataFrame:
-    """The points of each curve with the highest ``obj``, revenue less a cost per booked night. All ties stay."""
-    return _keep_highest(curves, double(hosting_cost), KEYS)
+    """The points of each grid-sized curve with the highest ``obj``, revenue less a cost per booked night. Ties stay."""
+    return first_per_key(derive(curves, obj=_objective(double(hosting_cost))), KEYS, "obj DESC", ties=True)
 
 
-def best_prices_by_cost(curves: DataFrame, hosting_costs: Sequence[float]) -> DataFrame:
-    """``best_prices`` for several hosting costs in one pass."""
-    costed = curves.withColumn("hosting_cost", F.explode(F.lit(sorted(set(hosting_costs)))))
-    return _keep_highest(costed, "hosting_cost", [*KEYS, "hosting_cost"])
+def best_prices_by_cost(points: DataFrame, hosting_costs: Sequence[float]) -> DataFrame:
+    """``best_prices`` for each ``hosting_cost``, on the curves of any length through ``scored_points``.
+
+    A long curve may consist of ties, so it is compared with its maximum rather than ranked in one task.
+    """
+    keys, costs = [*KEYS, "hosting_cost"], F.explode(F.lit(sorted(set(hosting_costs))))
+
+    def valued(curves: DataFrame) -> DataFrame:
+        return derive(curves.withColumn("hosting_cost", costs), obj=_objective("hosting_cost"))
+
+    short, long = _curves_by_length(points)
+    winners = first_per_key(valued(short), keys, "obj DESC", ties=True)
+    if long is None:
+        return winners
+    long = valued(checkpoint(long))
+    return winners.unionByName(salted_join(long, summarise(long, keys, obj="max(obj)"), [*keys, "obj"]))

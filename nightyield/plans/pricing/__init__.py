@@ -61,12 +61,12 @@ def monotone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices with the highest revenue on each of those curves."""
-    return pricing.best_prices(monotone_demand(spark, data_dir))
+    return pricing.best_prices_by_cost(_points(spark, data_dir), [0]).drop("hosting_cost")
 
 
 def best_price_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most profitable prices on each of those curves, for several hosting costs."""
-    return pricing.best_prices_by_cost(monotone_demand(spark, data_dir), HOSTING_COSTS)
+    return pricing.best_prices_by_cost(_points(spark, data_dir), HOSTING_COSTS)
 
 
 def price_rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +119,10 @@ def optimise_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.best_weekly_rates(nightly.weeks_starting_in(nights, TEST_MONTH), classifier)
 
 
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pricing.scored_points(setup.read(spark, data_dir, "candidate_scores"))
+
+
 def _requests_and_history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return setup.inputs(spark, data_dir, "price_requests", "listing_history")
 

@@ -6,7 +6,7 @@ from nightyield.jobs.scoring import score
 from nightyield.models.demand import Forecaster, as_forecaster
 from nightyield.operators.evaluation import error_metrics
 from nightyield.operators.history import lone_request_features, standing_lags
-from nightyield.operators.pricing import best_prices, curves_from_points, lowest_scores, scored_points
+from nightyield.operators.pricing import best_prices_by_cost, lowest_scores, scored_points
 from nightyield.operators.relational import lookup
 from nightyield.operators.validation import conform
 from nightyield.schemas import FORECAST_REQUEST, KEYS, declare, ddl
@@ -62,7 +62,7 @@ def maintain_best_prices(
         points.append(lowest_scores(arrived), batch)
         touched = lookup(arrived.select(*KEYS).distinct())
         known = points.read(partitions_of(touched)).join(touched, list(KEYS), "left_semi")
-        upsert(winners, best_prices(curves_from_points(known), hosting_cost), KEYS)
+        upsert(winners, best_prices_by_cost(known, [hosting_cost]).drop("hosting_cost"), KEYS)
 
     return LiveTable.start(scored_points(scores), winners, apply, folder, every)
 

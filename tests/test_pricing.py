@@ -12,6 +12,7 @@ from nightyield.operators.pricing import (
     best_prices_by_cost,
     candidate_prices,
     curves_from_scores,
+    scored_points,
 )
 from nightyield.schemas import CANDIDATE_SCORE
 from nightyield.sources.tables import Table
@@ -86,10 +87,18 @@ def test_a_long_curve_is_split_and_still_matches_brute_force(monkeypatch):
     assert "_block" in physical_plan(shaped)
 
 
+def test_all_ties_of_a_long_curve_win(monkeypatch):
+    monkeypatch.setattr("nightyield.operators.pricing._LONG_CURVE", 20)
+    rows = [*BUMPY, *curve(dict.fromkeys(range(-5, 60), 0), listing=2), *curve(dict.fromkeys(range(60), 1), listing=3)]
+    winners = best_prices_by_cost(scored_points(frame(CANDIDATE_SCORE, rows)), [0]).drop("hosting_cost")
+    assert values(winners) == values(best_prices(curves(*rows))) and winners.count() == 1 + 65 + 1
+
+
 def test_best_prices_keep_ties_and_rise_with_the_hosting_cost():
     shaped = curves(*BUMPY, *curve({100: 12, 120: 10}, listing=2))
     assert values(best_prices(shaped), "id", "price") == [(1, 110), (2, 100), (2, 120)]
-    assert values(best_prices_by_cost(shaped, [0, 100, 900]).where("id = 1"), "hosting_cost", "price", "obj") == [
+    by_cost = best_prices_by_cost(scored_points(frame(CANDIDATE_SCORE, BUMPY)), [0, 100, 900])
+    assert values(by_cost, "hosting_cost", "price", "obj") == [
         (0, 110, 1320),
         (100, 150, 350),
         (900, 150, -5250),
