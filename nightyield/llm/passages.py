@@ -128,12 +128,12 @@ def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -
     compared = salted_join(pairs.join(sets, "key"), sets.toDF("leader", "leading"), ["leader"], sizes=followers)
     compared = compared.withColumn("common", F.size(F.array_intersect("shingles", "leading")))
     jaccard = F.col("common") / (F.size("shingles") + F.size("leading") - F.col("common"))
-    verdicts = materialise(compared.select("key", "leader", (jaccard >= repeats.similarity).alias("settled")))
+    verified = materialise(compared.select("key", "leader", (jaccard >= repeats.similarity).alias("settled")))
 
-    tiles = _tiles(materialise(members.join(verdicts, ["key", "leader"]).drop("leader")), repeats.tile_words)
+    tiles = _tiles(materialise(members.join(verified, ["key", "leader"]).drop("leader")), repeats.tile_words)
     tiles = tiles.join(sets, "key").groupBy("tile").agg(F.collect_list(F.struct("key", "shingles")).alias("members"))
     further = tiles.select("members").mapInArrow(partial(_compare, similarity=repeats.similarity), LINKS)
-    return verdicts.where("settled").selectExpr("key AS a", "leader AS b").unionByName(further)
+    return verified.where("settled").selectExpr("key AS a", "leader AS b").unionByName(further)
 
 
 def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
