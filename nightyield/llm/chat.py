@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.frames import materialise
 from nightyield.llm.spans import excerpts, let, span
-from nightyield.operators.relational import broadcast_if_small, derive, salted_join
+from nightyield.operators.relational import broadcast_if_small, derive, salted_join, summarise
 
 ASSISTANT = "assistant"
 
@@ -53,11 +53,13 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     parent = F.when(F.col("parent_id") != F.col("message_id"), _node("parent_id"))
-    named = links.where("message_id IS NOT NULL").groupBy(_node("message_id").alias("node"))
-    nodes = materialise(derive(named.agg(F.min(parent).alias("ancestor"), F.max(score).alias("total")), turns="1"))
-    rooted, jumps = _climb(nodes)
+    named = links.where("message_id IS NOT NULL")
+    # Every message also tells its parent that it is no leaf.
+    notes = named.select(_node("message_id").alias("node"), parent.alias("parent"), score.alias("score"))
+    notes = notes.unionByName(named.select(parent.alias("node")).dropna(), allowMissingColumns=True)
+    nodes = summarise(notes, ["node"], is_leaf="count(score) = count(*)", ancestor="min(parent)", total="max(score)")
+    leaves, jumps = _climb(materialise(derive(nodes.where("total IS NOT NULL"), turns="1")))
 
-    leaves = rooted.join(nodes.select(F.col("ancestor").alias("node")).distinct(), "node", "left_anti")
     leaves = leaves.selectExpr("node", "turns - 1 AS depth", "total / turns AS branch_score")
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("depth"), "node")
     chosen = leaves.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= branches)
@@ -119,23 +121,31 @@ def _node(message: str) -> Column:
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """The ``turns`` and ``total`` score from the root to each node, and its ancestors 1, 2, 4, ... steps above."""
-    rooted, climbing, jumps = nodes.where("ancestor IS NULL"), nodes.where("ancestor IS NOT NULL"), []
-    left, before = climbing.count(), None
-    # Some node reaches its root in every step, unless only cycles are left.
-    while left not in (0, before):
+    """The ``turns`` and ``total`` score from the root to each leaf, and all nodes' ancestors 1, 2, 4, ... steps above.
+
+    A node that has reached its root stays in the table only while another points at it, so a few deep trees
+    don't drag all the shallow ones through their steps.
+    """
+    leaves, jumps, before = [], [], None
+    while True:
+        rooted, climbing = nodes.where("ancestor IS NULL"), nodes.where("ancestor IS NOT NULL")
+        leaves.append(rooted.where("is_leaf"))
+        # Some node reaches its root in every step, unless only cycles are left.
+        if (left := climbing.count()) in (0, before):
+            return reduce(DataFrame.unionByName, leaves), jumps
         jumps.append(climbing)
-        above = rooted.unionByName(climbing).select(F.col("node").alias("ancestor"), F.struct("*").alias("above"))
-        moved = salted_join(climbing, above, ["ancestor"], "left").selectExpr(
+
+        pointed_at = climbing.groupBy("ancestor").count()
+        above = nodes.select(F.col("node").alias("ancestor"), F.struct("*").alias("above"))
+        moved = salted_join(climbing, above, ["ancestor"], "left", sizes=pointed_at).selectExpr(
             "node",
+            "is_leaf",
             "above.ancestor",
-            "turns + coalesce(above.turns, 0) AS turns",
             "total + coalesce(above.total, 0) AS total",
+            "turns + coalesce(above.turns, 0) AS turns",
         )
-        moved = materialise(moved)
-        rooted, climbing = rooted.unionByName(moved.where("ancestor IS NULL")), moved.where("ancestor IS NOT NULL")
-        left, before = climbing.count(), left
-    return rooted, jumps
+        needed = rooted.join(pointed_at.select(F.col("ancestor").alias("node")), "node", "left_semi")
+        nodes, before = materialise(moved.unionByName(needed)), left
 
 
 def _escape(text: Column) -> Column:
