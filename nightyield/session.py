@@ -25,6 +25,8 @@ _TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles longer methods, which the widest tables would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows that go to Python are held on both sides, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Streams keep state per listing or request, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
