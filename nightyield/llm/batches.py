@@ -37,7 +37,10 @@ def slices(rows: pa.Array, weights: np.ndarray, budget: int) -> Iterator[pa.Arra
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[pa.LargeStringArray]:
     """Slices of about ``budget`` bytes and at most ``SLICE_ROWS`` whole texts. Null becomes the empty text."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    return slices(texts, pc.binary_length(texts).to_numpy() + budget // SLICE_ROWS, budget)
+    for part in slices(texts, pc.binary_length(texts).to_numpy() + budget // SLICE_ROWS, budget):
+        yield part
+        # Arrow would keep what the slice has freed, even while its worker idles.
+        pa.default_memory_pool().release_unused()
 
 
 def valid_text(text: Column | str) -> Column:
