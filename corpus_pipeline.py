@@ -1,7 +1,10 @@
 """From raw documents to a packing plan for training: identify, deduplicate, decontaminate, redact and pack.
 
 Every stage takes the session, what the stage before it kept, and the folder of the input tables. All but the last
-return the columns of ``documents``.
+return the columns that they were given, further ones included, and an empty table stays empty.
+
+Null and empty texts go in the first stage, and repeated rows in the second, where the smallest id wins. A later
+stage that is given such rows passes them on. Texts are taken whole however long, and no other null drops a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
