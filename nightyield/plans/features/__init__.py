@@ -15,7 +15,6 @@ from nightyield.operators.features import feature_table, nightly_price_features
 from nightyield.operators.panel import packed_panel
 from nightyield.operators.relational import derive
 from nightyield.plans import setup, views
-from nightyield.session import concurrently
 from nightyield.sources.database import Database
 
 
