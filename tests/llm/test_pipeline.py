@@ -7,6 +7,7 @@ from nightyield.llm.frames import materialise
 from nightyield.llm.queries import read
 from tests.building import frame, values
 from tests.comparing import data_dir
+from tests.llm.building import ODD_ROWS, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +38,13 @@ def test_redacted_texts_are_what_gets_packed(results):
     assert redacted.text.endswith(" [EMAIL]") and redacted.n_chars == len(redacted.text)
     fills = results[5].groupBy("sequence_id").sum("length").toPandas().iloc[:, 1]
     assert fills.max() <= 2048 and len(fills) <= fills.sum() / 2048 + 2
+
+
+@pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (1, prose(1, 60_000, "abcdefg"))]], ids=["none", "odd"])
+def test_a_run_takes_an_empty_table_and_odd_rows_with_clashing_columns(spark, tmp_path, rows):
+    labelled = [{"doc_id": doc_id, "text": text, "lang": "xx" if doc_id == 903 else None} for doc_id, text in rows]
+    docs = with_clashes(frame(dict(read(spark, data_dir("sf0.001")).dtypes), labelled))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    frame("item_id bigint, text string", [(None, None), (1, "one")]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
+    assert values(first_pieces, "doc_id") == ([(None,), (1,), (903,), (904,)] if rows else [])
