@@ -57,8 +57,10 @@ def per_text(
         for texts in batches:
             yield from map(compute, text_slices(texts, budget))
 
+    # Named twice, a computed text is not inlined into the call, where Spark can't evaluate every expression.
+    given = F.when(F.isnotnull(text), valid_text(text))
     # Without this mark the optimiser would compute the column a second time for a filter on it.
-    return F.arrow_udf(over_slices, returns).asNondeterministic()(valid_text(text))
+    return F.arrow_udf(over_slices, returns).asNondeterministic()(given)
 
 
 def padded(texts: pa.LargeStringArray, before: str, after: str) -> pa.LargeStringArray:

@@ -4,11 +4,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from nightyield.llm import spans
-from nightyield.llm.batches import Words, shingles, text_slices
+from nightyield.llm.batches import Words, per_text, shingles, text_slices
 from nightyield.llm.components import LINKS, connected_components
 from nightyield.llm.frames import materialise
 from nightyield.session import shared_folder
@@ -50,6 +51,12 @@ def test_spans_are_merged_and_replaced_across_blocks_of_text():
     ]
 
 
+def test_a_text_with_spans_cut_out_can_go_straight_to_a_task():
+    rows = frame("text string, marked array<struct<start: int, end: int>>", [("abcd", [{"start": 0, "end": 1}])])
+    cut = rows.repartition(2).select(spans.replaced(F.col("text"), F.col("marked"), lambda _: F.lit("")).alias("text"))
+    assert values(cut.select(per_text("text", lambda texts: pc.binary_length(texts), "long").alias("size"))) == [(3,)]
+
+
 @pytest.mark.parametrize("links_per_task", [60, 10_000])
 def test_components_of_a_path_a_star_and_pairs_however_little_fits_a_task(links_per_task):
     links = [(at, at + 1) for at in range(100)] + [(500, -at) for at in range(1, 60)] + [(700, 701), (701, 700)]
