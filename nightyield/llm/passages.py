@@ -3,10 +3,8 @@
 Paragraphs are the lines of a text. Equal ones collapse; the distinct ones are banded by MinHash; those that collide
 are verified by the exact Jaccard similarity of their shingles; and the verified links are clustered into components.
 
-A passage may also be pasted into the middle of a line, or span many short ones, and then fills no paragraph. So each
-text is also cut into overlapping *excerpts* at places that its content decides: of every ``min_words`` consecutive
-words, the ``excerpt_words`` with the smallest hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Copies of a
-passage get the same excerpts wherever they stand, and equal excerpts form a cluster like equal paragraphs.
+A passage may also be pasted into the middle of a line, or span many short ones, and then fills no paragraph. So
+equal windows of ``min_words`` words form clusters too, wherever they stand; the module ``verbatim`` finds them.
 
 Each cluster stays in the document with the smallest id and is removed from all others.
 """
@@ -25,10 +23,10 @@ from nightyield.llm.batches import Words, bounds_of, lists, mix, per_text, range
 from nightyield.llm.components import LINKS, connected_components, spanning_links, unite
 from nightyield.llm.frames import identity, keyed, materialise
 from nightyield.llm.spans import merged, replaced
+from nightyield.llm.verbatim import HOLDER, RUNS, UNITS, as_runs, as_units, shared_units, shared_windows
 from nightyield.operators.relational import salted_join, summarise
 
-_UNITS = "array<struct<key: long, start: int, end: int>>"
-_PER_PARAGRAPH = f"paragraphs: {_UNITS}, words: array<int>, bands: array<array<long>>, texts: array<string>"
+_PER_PARAGRAPH = f"paragraphs: {UNITS}, words: array<int>, bands: array<array<long>>, texts: array<string>"
 _SHINGLES_AT_ONCE = 2048
 
 
@@ -36,8 +34,8 @@ _SHINGLES_AT_ONCE = 2048
 class Repeats:
     """What counts as a repeated passage. Words are split at ASCII white space, with A-Z lower-cased."""
 
-    min_words: int = 51  # shorter paragraphs are not compared; every exact repeat of this length is found
-    excerpt_words: int = 36  # nothing shorter is removed; up to the difference may stay at each end of a repeat
+    min_words: int = 51  # nothing shorter is removed, and every exact repeat of this length is, to the word
+    excerpt_words: int = 24  # changes no result; shorter excerpts make a smaller index with more false leads
     shingle_words: int = 5
     similarity: float = 0.8
     recall: float = 0.99  # the least chance that two paragraphs of just that similarity collide
@@ -64,7 +62,7 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats())
     latter include what stays here because this document has it first.
 
     Null, empty and short texts are returned as they are. Rows with one ``doc_id`` count as one document, which may
-    repeat itself, and a null id comes after all others. An empty table stays empty.
+    repeat itself, and a null id counts as the largest long. An empty table stays empty.
     """
     rows = keyed(documents.drop("removed_spans", "shared_spans"))
     rows = rows.join(materialise(repeated_spans(documents, repeats)), "document", "left")
@@ -75,7 +73,7 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats())
 
 def repeated_spans(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """The ``document`` key, ``removed_spans`` and ``shared_spans`` of the documents that share a passage."""
-    cut = per_text("text", partial(_cut, repeats=repeats), f"struct<excerpts: {_UNITS}, {_PER_PARAGRAPH}>")
+    cut = per_text("text", partial(_cut, repeats=repeats), f"struct<runs: {RUNS}, {_PER_PARAGRAPH}>")
     units = materialise(documents.select(identity().alias("document"), cut.alias("cut")).select("document", "cut.*"))
 
     fields = F.arrays_zip(F.col("paragraphs.key").alias("key"), "words", "bands")
@@ -86,25 +84,16 @@ def repeated_spans(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     paragraphs = units.select("document", F.inline("paragraphs"))
     paragraphs = salted_join(paragraphs, components.withColumnRenamed("node", "key"), ["key"], "left")
     paragraphs = materialise(paragraphs.select("document", F.coalesce("component", "key").alias("key"), "start", "end"))
-    shared = _shared(paragraphs).unionByName(_shared(units.select("document", F.inline("excerpts"))))
+    windows = shared_windows(documents, units.select("document", F.inline("runs")), repeats.min_words)
+    shared = shared_units(paragraphs).drop("key").unionByName(windows)
 
     own = F.struct("start", "end")
     return shared.groupBy("document").agg(
-        merged(F.collect_set(F.when(~F.col("stays"), own))).alias("removed_spans"),
+        merged(F.collect_set(F.when(F.expr(f"owner < {HOLDER}"), own))).alias("removed_spans"),
         merged(F.collect_set(own)).alias("shared_spans"),
     )
 
 
-def _shared(units: DataFrame) -> DataFrame:
-    """The units whose ``key`` several documents have, and whether each ``stays``."""
-    doc_id = "document.doc_id"
-    several = f"min({doc_id}) < max({doc_id}) OR count({doc_id}) BETWEEN 1 AND count(*) - 1"
-    owners = summarise(units, ["key"], owner=f"min({doc_id})", count="count(*)", several=several)
-    owners = materialise(owners.where("several").drop("several"))
-    joined = salted_join(units, owners.drop("count"), ["key"], sizes=owners)
-    return joined.selectExpr("document", "start", "end", f"{doc_id} <=> owner AS stays")
-
-
 def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
     """Links that connect the distinct paragraphs just as all verified pairs of all buckets would.
 
@@ -159,20 +148,15 @@ def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
 
 def _cut(texts: pa.LargeStringArray, repeats: Repeats) -> pa.StructArray:
     words = Words(texts)
-
-    def units(starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-        keys = words.hash(starts, ends).view(np.int64)
-        return lists(np.searchsorted(starts, words.bounds), structs(key=keys, **words.positions(starts, ends)))
-
     lines = np.searchsorted(words.starts, np.append(0, np.flatnonzero(words.data == ord("\n"))))
     long_enough = np.diff(lines) >= repeats.min_words
     starts, ends = lines[:-1][long_enough], lines[1:][long_enough]
     by_text, sizes = np.searchsorted(starts, words.bounds), words.ends[ends - 1] - words.starts[starts]
-    bands, chosen = _bands(words, starts, ends, repeats), _winnow(words, repeats)
+    bands = _bands(words, starts, ends, repeats)
     spelled = strings(words.data[ranges(words.starts[starts], sizes)], bounds_of(sizes))
     return structs(
-        excerpts=units(chosen, chosen + repeats.excerpt_words),
-        paragraphs=units(starts, ends),
+        runs=as_runs(words, repeats.min_words, repeats.excerpt_words),
+        paragraphs=as_units(words, starts, ends),
         words=lists(by_text, (ends - starts).astype(np.int32)),
         bands=lists(by_text, lists(np.arange(len(bands) + 1) * bands.shape[1], bands.ravel().view(np.int64))),
         texts=lists(by_text, spelled.cast(pa.string())),
@@ -189,18 +173,6 @@ def _bands(words: Words, starts: np.ndarray, ends: np.ndarray, repeats: Repeats)
     return keys
 
 
-def _winnow(words: Words, repeats: Repeats) -> np.ndarray:
-    """The first word of every excerpt."""
-    places = np.arange(len(words.starts) - repeats.excerpt_words + 1)
-    smallest = words.hash(places, places + repeats.excerpt_words) << 32 | places.view(np.uint64)
-    choices, reach = repeats.min_words - repeats.excerpt_words + 1, 1
-    while step := min(reach, choices - reach):
-        smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
-    passages = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - repeats.min_words + 1, 0))
-    chosen = (smallest[passages] & 0xFFFFFFFF).view(np.int64)
-    return chosen[np.diff(chosen, prepend=-1) > 0]
-
-
 def _shingle_hashes(texts: pa.LargeStringArray, width: int) -> pa.ListArray:
     words = Words(texts)
     *edges, bounds = shingles(words.bounds[:-1], words.bounds[1:], width)

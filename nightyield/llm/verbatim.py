@@ -1,0 +1,105 @@
+"""Finding, word for word, every window of a given length that several documents have, without a row for each word.
+
+Of all windows that overlap, only a short *excerpt* is indexed: within each window the one with the smallest hash
+(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). The consecutive windows that choose one excerpt form its *run*.
+Equal windows choose equal excerpts, so a run whose excerpt no other document has is unique. Inside a repeat, all
+runs of an excerpt are equal and are shared whole. They differ only near its ends, and only there are windows
+compared one by one, once for each distinct run.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightyield.llm.batches import RangeHasher, Words, lists, mix, per_text, ranges, structs, valid_text
+from nightyield.llm.frames import identity, materialise
+from nightyield.llm.spans import excerpts
+from nightyield.operators.relational import salted_join, summarise
+
+UNITS = "array<struct<key: long, start: int, end: int>>"
+RUNS = "array<struct<key: long, run: long, start: int, end: int>>"
+
+# SQL for the place of a unit's document in the order that decides who keeps a passage.
+HOLDER = f"coalesce(document.doc_id, {np.iinfo(np.int64).max})"
+
+
+def as_units(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Ascending ranges of words as the ``UNITS`` of their texts, each with its hash as ``key``."""
+    keys = words.hash(starts, ends).view(np.int64)
+    return lists(np.searchsorted(starts, words.bounds), structs(key=keys, **words.positions(starts, ends)))
+
+
+def as_runs(words: Words, window_words: int, excerpt_words: int) -> pa.ListArray:
+    """The ``RUNS`` of each text: the hash of the excerpt as ``key``, and that of the whole ``run``."""
+    windows = _window_starts(words, window_words)
+    chosen = _winnow(words, window_words, excerpt_words)[windows]
+    opens = np.diff(chosen, prepend=-1) > 0
+    chosen, starts, ends = chosen[opens], windows[opens], windows[np.roll(opens, -1)] + window_words
+
+    # Runs count as equal only with equal spacing, so that their windows lie at the same offsets.
+    spacing = RangeHasher(mix(np.diff(words.starts).view(np.uint64)))(starts, ends - 1)
+    keys, runs = words.hash(chosen, chosen + excerpt_words), words.hash(starts, ends) + spacing
+    found = structs(key=keys.view(np.int64), run=runs.view(np.int64), **words.positions(starts, ends))
+    return lists(np.searchsorted(starts, words.bounds), found)
+
+
+def shared_units(units: DataFrame, first: str = HOLDER, last: str = HOLDER, **more: str) -> DataFrame:
+    """The units whose ``key`` several documents have, with the first of these as ``owner``.
+
+    ``first`` and ``last`` are SQL for the range of documents that a unit stands for; ``more`` are aggregates by key.
+    """
+    keys = summarise(units, ["key"], owner=f"min({first})", latest=f"max({last})", count="count(*)", **more)
+    keys = materialise(keys.where("owner < latest").drop("latest"))
+    return salted_join(units, keys.drop("count"), ["key"], sizes=keys)
+
+
+def shared_windows(documents: DataFrame, runs: DataFrame, window_words: int) -> DataFrame:
+    """Rows of ``document``, ``start``, ``end`` and ``owner`` that together cover just the shared windows.
+
+    ``runs`` has the ``RUNS`` of the ``documents``, one to a row, with their ``document`` key.
+    """
+    runs = materialise(shared_units(runs, all_equal="min(run) = max(run)").drop("key"))
+    differing = runs.where("NOT all_equal")
+    holders = {"first": f"min({HOLDER})", "last": f"max({HOLDER})", "count": "count(*)"}
+    distinct = materialise(summarise(differing, ["run"], sample="min(struct(document, start, end))", **holders))
+
+    windows = materialise(_windows_of(documents, distinct, window_words))
+    # All windows of a run hold its excerpt, so any of them together make one span.
+    parts = summarise(shared_units(windows, "first", "last"), ["run", "owner"], low="min(start)", high="max(end)")
+    parts = summarise(parts, ["run"], parts="collect_list(struct(low, high, owner))")
+    placed = salted_join(differing, parts, ["run"], sizes=distinct).select("document", "start", F.inline("parts"))
+    placed = placed.selectExpr("document", "start + low AS start", "start + high AS end", "owner")
+    return runs.where("all_equal").select(placed.columns).union(placed)
+
+
+def _windows_of(documents: DataFrame, distinct: DataFrame, width: int) -> DataFrame:
+    """The windows of each distinct run, read from its ``sample`` and placed relative to its start."""
+    own = F.struct("sample.start", "sample.end", "run", "first", "last")
+    wanted = distinct.groupBy("sample.document").agg(F.collect_list(own).alias("runs"))
+    holding = documents.select(identity().alias("document"), "text").join(wanted, "document")
+    spelled = holding.select(F.inline(F.arrays_zip("runs", excerpts(valid_text("text"), F.col("runs")).alias("text"))))
+    cut = spelled.select("runs", per_text("text", partial(_windows, width=width), UNITS).alias("windows"))
+    return cut.select("runs.run", "runs.first", "runs.last", F.inline("windows"))
+
+
+def _windows(texts: pa.LargeStringArray, width: int) -> pa.ListArray:
+    words = Words(texts)
+    starts = _window_starts(words, width)
+    return as_units(words, starts, starts + width)
+
+
+def _window_starts(words: Words, width: int) -> np.ndarray:
+    return ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
+
+
+def _winnow(words: Words, window_words: int, excerpt_words: int) -> np.ndarray:
+    """For the window at each word, the first word of its excerpt."""
+    places = np.arange(len(words.starts) - excerpt_words + 1)
+    smallest = words.hash(places, places + excerpt_words) << 32 | places.view(np.uint64)
+    choices, reach = window_words - excerpt_words + 1, 1
+    while step := min(reach, choices - reach):
+        smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+    return (smallest & 0xFFFFFFFF).view(np.int64)

@@ -46,3 +46,15 @@ def personal_data(text: str | None) -> list[tuple[int, int, str]]:
     }
     matches = ((kind, match, test) for kind, (form, test) in rules.items() for match in re.finditer(form, text or ""))
     return [(*match.span(), kind) for kind, match, test in matches if test(match[0])]
+
+
+def repeated_windows(texts: dict[int, str], width: int) -> dict[int, list[tuple[int, int]]]:
+    """For each text, the spans of the runs of ``width`` words that one with a smaller id has too."""
+    owners, found = {}, {doc_id: [] for doc_id in texts}
+    for doc_id, spans in sorted(found.items()):
+        words = list(re.finditer(r"[^\x20\x09-\x0D]+", texts[doc_id]))
+        for window in (words[at : at + width] for at in range(len(words) - width + 1)):
+            if owners.setdefault(tuple(word[0].encode().lower() for word in window), doc_id) < doc_id:
+                start = spans.pop()[0] if spans and spans[-1][1] > window[0].start() else window[0].start()
+                spans.append((start, window[-1].end()))
+    return found

@@ -7,11 +7,12 @@ import pytest
 
 from nightyield.llm.passages import Repeats, remove_repeated_passages
 from tests.building import values
+from tests.llm.brute_force import repeated_windows
 from tests.llm.building import ODD_ROWS, documents, edited, groups_of, in_order, keeps_clashes, prose
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-PARAGRAPH, SHORT = prose(1, 200), prose(2, 35)
+PARAGRAPH, SHORT = prose(1, 200), prose(2, 50)
 PASSAGES = [prose(100 + at, 51).replace(" ", "\n", at % 2 * 40) for at in range(30)]
 ROWS = [
     (1, f"Before\n{PARAGRAPH}\nAfter"),
@@ -49,8 +50,23 @@ def test_every_passage_of_51_words_is_found_inside_or_across_lines(cleaned):
     assert len(later) == len(PASSAGES)
     for row in later:
         ((start, end),) = row.removed_spans
-        removed = dict(ROWS)[row.doc_id][start:end]
-        assert removed in PASSAGES[row.doc_id - 200] and len(removed.split()) >= 36
+        assert dict(ROWS)[row.doc_id][start:end] == PASSAGES[row.doc_id - 200]
+
+
+@pytest.mark.parametrize("excerpt_words", [3, 8])
+def test_overlapping_repeats_with_any_spacing_are_cut_to_the_word(excerpt_words):
+    chance, source = random.Random(5), [*prose(9, 300).split(), *["la"] * 20]
+
+    def pasted() -> str:
+        words = [word for at in chance.choices(range(320), k=4) for word in source[at : at + chance.randint(5, 30)]]
+        # The lines are too short to be compared as paragraphs.
+        gaps = ("\n" if place % 9 == 0 else chance.choice([" "] * 20 + ["\t "]) for place in range(len(words)))
+        return "".join(map(str.__add__, words, gaps))
+
+    texts = {at: pasted() for at in range(60)}
+    texts |= {60 + at: texts[at] for at in range(5)}
+    rows = remove_repeated_passages(documents(texts.items()), Repeats(min_words=12, excerpt_words=excerpt_words))
+    assert {row.doc_id: row.removed_spans for row in rows.collect()} == repeated_windows(texts, 12)
 
 
 def test_all_other_rows_come_back_as_they_were(cleaned):
