@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nightyield.llm.batches import SLICE_BYTES, bounds_of, lists, per_text, ranges, structs
 from nightyield.llm.frames import materialise
 from nightyield.llm.genetic import Island
-from nightyield.llm.tokenizing import BatchTokenizer
+from nightyield.llm.tokenizing import BatchTokenizer, open_tokenizer
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -47,7 +47,7 @@ def cut_into_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds only ``end_id``. Repeated
     rows and null ids are cut like any others, and further columns are ignored.
     """
-    tokenizer = BatchTokenizer(documents.sparkSession, tokenizer_path)
+    tokenizer = open_tokenizer(documents.sparkSession, tokenizer_path)
     cut = partial(_cut, tokenizer=tokenizer, capacity=capacity, end_id=end_id)
     pieces = per_text("text", cut, "array<struct<piece: int, start: long, length: long, ids: binary>>", 2 * SLICE_BYTES)
     return documents.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))

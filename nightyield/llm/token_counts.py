@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.batches import SLICE_BYTES, lists, per_text, rows_of, text_slices, valid_text
 from nightyield.llm.frames import materialise
-from nightyield.llm.tokenizing import BatchTokenizer
+from nightyield.llm.tokenizing import BatchTokenizer, open_tokenizer
 
 # So many of the most widespread short pre-tokens are broadcast. They are the hot keys and most of the join.
 COMMON_PRE_TOKENS = 100_000
@@ -31,7 +31,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common: int = COMMON
     A null text counts as empty. Repeated rows and null ids are each returned on their own, further columns are
     ignored, and an empty table gives an empty result.
     """
-    tokenizer = BatchTokenizer(documents.sparkSession, tokenizer_path)
+    tokenizer = open_tokenizer(documents.sparkSession, tokenizer_path)
     number = F.monotonically_increasing_id().alias("document")
     numbered = documents.select(number, F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     # Both kinds of row are stored by one task attempt, so they agree on the documents' numbers.

@@ -5,10 +5,12 @@ import re
 from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -28,32 +30,92 @@ _WORD_ENDS = ",.\n"
 # Shows whether a tokenizer treats such chunks as it treats the whole text. If not, texts are not cut.
 _PROBE = ("It's ", " of", " the", "\n\n", " 12", " 345,", " 'll", ".", " Éa\t", " ...", " ?", " in", ",'s", " a  ")
 
+# SentencePiece writes a space as this mark. A word takes all the marks before it.
+_MARK = "▁"
+_MARKED_WORD = re.compile(f"{_MARK}*+[^{_MARK}]+|{_MARK}+")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
-class BatchTokenizer:
-    """A file of the ``tokenizers`` library, made ready to be used in tasks.
+class BatchTokenizer(Protocol):
+    """A tokenizer that is ready to be used in tasks. Nothing is truncated, padded or added."""
+
+    def ids(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        """The token ids of each text."""
+
+    def pre_tokens(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        """Each text as the normalised words and special strings that are split into tokens one by one."""
+
+    def count_pieces(self, pre_tokens: pa.LargeStringArray) -> pa.Array:
+        """How many tokens each pre-token becomes."""
+
 
-    The file is read where the application starts and broadcast, so executors need no copy. Nothing is truncated,
-    padded or added, and special strings in a text count as their special tokens.
+def open_tokenizer(spark: SparkSession, path: str) -> BatchTokenizer:
+    """A SentencePiece ``.model``, or else a file of the ``tokenizers`` library.
+
+    The file is read where the application starts and broadcast, so executors need no copy.
     """
+    return (_SentencePieceFile if Path(path).suffix == ".model" else _TokenizersFile)(spark, path)
+
+
+class _SentencePieceFile(BatchTokenizer):
+    """Special strings in a text are ordinary text."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._definition = spark.sparkContext.broadcast(Path(path).read_bytes())
+
+    def ids(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        words = self.pre_tokens(texts)
+        found = self._known_ids.lookup(words.values.cast(pa.large_string()))
+        return lists(found.offsets.to_numpy()[words.offsets.to_numpy()], found.values)
+
+    def pre_tokens(self, texts: pa.LargeStringArray) -> pa.ListArray:
+        def words(text: str) -> list[str]:
+            return _MARKED_WORD.findall(self._model.normalize(text)) if self._may_cut else [text]
+
+        return pa.array(map(words, texts.to_pylist()), pa.list_(pa.string()))
+
+    def count_pieces(self, pre_tokens: pa.LargeStringArray) -> pa.Array:
+        return self._encode(pre_tokens).value_lengths()
+
+    @cached_property
+    def _model(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._definition.value)
+
+    @cached_property
+    def _may_cut(self) -> bool:
+        """Whether the model marks the first word like all others, and has no piece that spans two."""
+        pieces = map(self._model.id_to_piece, range(self._model.vocab_size()))
+        return self._model.normalize("a") == f"{_MARK}a" and all(map(_MARKED_WORD.fullmatch, pieces))
+
+    @cached_property
+    def _known_ids(self) -> "_Memo":
+        return _Memo(self._encode, pa.uint32())
+
+    def _encode(self, words: pa.LargeStringArray) -> pa.ListArray:
+        def encode(word: str) -> list[int]:
+            # The model puts the first mark back, except before an empty text.
+            return self._model.encode(word[1:]) or [self._model.piece_to_id(_MARK)]
+
+        return pa.array(map(encode if self._may_cut else self._model.encode, words.to_pylist()), pa.list_(pa.uint32()))
+
+
+class _TokenizersFile(BatchTokenizer):
+    """Special strings in a text count as their special tokens."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def ids(self, texts: pa.LargeStringArray) -> pa.ListArray:
-        """The token ids of each text."""
         return self._by_chunk(texts, self._known_ids)
 
     def pre_tokens(self, texts: pa.LargeStringArray) -> pa.ListArray:
-        """Each text as the normalised words and special strings that the tokenizer's model is given one by one."""
         return self._by_chunk(texts, self._known_pre_tokens)
 
     def count_pieces(self, pre_tokens: pa.LargeStringArray) -> pa.Array:
-        """How many tokens each pre-token becomes."""
         model, special = self._tokenizer.model, self._special
         counts = [1 if word in special else len(model.tokenize(word)) for word in pre_tokens.to_pylist()]
         return pa.array(counts, pa.int32())

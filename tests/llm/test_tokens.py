@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nightyield.llm import tokenizing
@@ -16,7 +17,7 @@ from tests.llm.building import ODD_ROWS, documents, in_order, keeps_clashes, pro
 
 pytestmark = pytest.mark.usefixtures("spark")
 
-BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_LEVEL, WORD_LEVEL, SENTENCE_PIECE = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 SNIPPETS = [*"   \n\ta,.1<'ÉΣİ東😀 ́ \x1c\x85\x00", "the", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
 ROWS = [
     *((at, "".join(random.Random(at).choices(SNIPPETS, k=at % 40))) for at in range(600)),
@@ -24,23 +25,27 @@ ROWS = [
     (701, "x" * 5_000),
     (702, " a" * 63),
     (703, " a" * 64),
+    (704, "<s> marks▁of ▁▁its own </s>" + " " * 40),
     *ODD_ROWS,
 ]
 
 
 def encoded(name: str) -> list[tuple]:
+    if name == SENTENCE_PIECE:
+        model = SentencePieceProcessor(model_file=tokenizer_file(name))
+        return [(doc_id, model.encode(text or "")) for doc_id, text in ROWS]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     return [(doc_id, tokenizer.encode(text or "", add_special_tokens=False).ids) for doc_id, text in ROWS]
 
 
-@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL, SENTENCE_PIECE])
 def test_counts_are_the_tokenizers_for_common_and_rare_words(name):
     sizes = (len((text or "").encode()) for _, text in ROWS)
     expected = [(doc_id, size, len(ids)) for size, (doc_id, ids) in zip(sizes, encoded(name))]
     assert values(count_tokens(documents(ROWS), tokenizer_file(name), common=20)) == in_order(expected)
 
 
-@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
+@pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL, SENTENCE_PIECE])
 def test_pieces_hold_the_tokenizers_ids_even_if_a_task_remembers_little(name, monkeypatch, configure):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 500)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
