@@ -59,12 +59,20 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
 
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
     offsets = routed.groupBy("shard", "block").count().select("shard", "block", before.alias("offset"))
-    slot = F.col("offset") + F.row_number().over(Window.partitionBy("shard", "block").orderBy("lot")) - 1
-    return routed.join(F.broadcast(offsets), ["shard", "block"]).select("row.*", "shard", slot.alias("slot"))
+    # Each task receives consecutive blocks, and so an unbroken range of slots of as few shards as possible.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.expr(f"int((shard * {blocks} + block) * {tasks} div {shards * blocks})")
+    received = routed.join(F.broadcast(offsets), ["shard", "block"]).withColumn("task", task)
+    slot = F.col("offset") + F.row_number().over(Window.partitionBy("task", "shard", "block").orderBy("lot")) - 1
+    return received.repartitionById(tasks, "task").select("row.*", "shard", slot.alias("slot"))
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
-    """Write the shuffle to the new folder ``path``: a subfolder per shard, with Parquet files in order of ``slot``."""
+    """Write the shuffle to the new folder ``path``, with a subfolder of Parquet files for each shard.
+
+    Read in the order of their names, a shard's files give its rows by ``slot``. In all there are fewer files than
+    shards and shuffle partitions together.
+    """
     shuffled = shuffle_into_shards(rows, shards, seed)
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 

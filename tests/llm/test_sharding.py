@@ -1,6 +1,7 @@
 """The shuffle into shards: exact sizes, whole rows and uniform draws."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from nightyield.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
@@ -27,6 +28,14 @@ def test_neither_shard_nor_slot_remembers_the_input_order_and_the_seed_decides(s
     assert np.abs(np.corrcoef([number, number % 1200, shard, slot])[:2, 2:]).max() < 0.05
 
 
+def test_a_shard_is_a_few_files_that_give_its_slots_in_order(spark, tmp_path):
+    write_shards(spark.range(15_000, numPartitions=4), str(tmp_path / "shards"), 3)
+    shards = [sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet")) for shard in range(3)]
+    assert 3 < sum(map(len, shards)) < 3 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for files in shards:
+        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(5_000))
+
+
 @pytest.mark.parametrize("unit", [10, 10**10])
 def test_the_matrix_has_exact_margins_and_hypergeometric_cells(unit):
     supply, demand, rng = [3 * unit, 0, 5 * unit], [2 * unit, 6 * unit], np.random.default_rng(1)
