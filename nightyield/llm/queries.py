@@ -1,5 +1,7 @@
 """Ready-made queries over a folder that holds ``documents.parquet`` and ``benchmark.parquet``."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ SHARDS = 40
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 
+BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql")
+
 # What a stored record takes besides its text.
 _RECORD_OVERHEAD_BYTES = 16
 
