@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.decontamination import drop_contaminated
 from nightyield.llm.frames import materialise
-from nightyield.llm.language import LanguageModel
+from nightyield.llm.language import LanguageModel, held_out
+from nightyield.llm.packing import PACKING_TOKENIZER, cut_into_pieces, pack
 from nightyield.llm.pii import redact_pii
-from nightyield.llm.queries import held_out, packing_plan, read
 from nightyield.llm.simhash import drop_near_duplicates
+from nightyield.llm.tokenizing import tokenizer_file
+from nightyield.session import tune
 
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -32,7 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
-    return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +44,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Plan which pieces of the documents share a training sequence."""
-    return packing_plan(docs)
+    pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 STAGES = [
@@ -56,7 +59,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder, and read again."""
-    docs = read(spark, sf_dir)
+    tune(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs

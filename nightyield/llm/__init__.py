@@ -1,5 +1,6 @@
 """Preparing text for training language models: filtering, deduplicating, redacting, packing and sharding.
 
+Most modules open with a ready-made job, which takes a session and a folder that holds ``documents.parquet``.
 Unless an operator says otherwise, ``documents`` is any table with a whole-number ``doc_id`` and a ``text``.
 Positions in a text count code points from 0, and an end is exclusive.
 """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.frames import materialise
 from nightyield.llm.spans import excerpts, let, span
-from nightyield.operators.relational import broadcast_if_small, derive, salted_join, summarise
+from nightyield.operators.relational import broadcast_if_small, salted_join
 
 ASSISTANT = "assistant"
 
@@ -53,14 +53,19 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     """
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     parent = F.when(F.col("parent_id") != F.col("message_id"), _node("parent_id"))
-    named = links.where("message_id IS NOT NULL")
+    named = links.where(F.col("message_id").isNotNull())
     # Every message also tells its parent that it is no leaf.
     notes = named.select(_node("message_id").alias("node"), parent.alias("parent"), score.alias("score"))
     notes = notes.unionByName(named.select(parent.alias("node")).dropna(), allowMissingColumns=True)
-    nodes = summarise(notes, ["node"], is_leaf="count(score) = count(*)", ancestor="min(parent)", total="max(score)")
-    leaves, jumps = _climb(materialise(derive(nodes.where("total IS NOT NULL"), turns="1")))
+    nodes = notes.groupBy("node").agg(
+        (F.count("score") == F.count("*")).alias("is_leaf"),
+        F.min("parent").alias("ancestor"),
+        F.max("score").alias("total"),
+    )
+    leaves, jumps = _climb(materialise(nodes.where(F.col("total").isNotNull()).withColumn("turns", F.lit(1))))
 
-    leaves = leaves.selectExpr("node", "turns - 1 AS depth", "total / turns AS branch_score")
+    turns = F.col("turns")
+    leaves = leaves.select("node", (turns - 1).alias("depth"), (F.col("total") / turns).alias("branch_score"))
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), F.desc("depth"), "node")
     chosen = leaves.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= branches)
 
@@ -68,7 +73,7 @@ def best_paths(links: DataFrame, branches: int = 1) -> DataFrame:
     steps = materialise(chosen)
     for level, jump in reversed(list(enumerate(jumps))):
         above = steps.where(F.col("depth") >= 1 << level).join(jump.select("node", "ancestor"), "node")
-        above = derive(above, node="ancestor", depth=f"depth - {1 << level}").drop("ancestor")
+        above = above.withColumns({"node": F.col("ancestor"), "depth": F.col("depth") - (1 << level)}).drop("ancestor")
         steps = steps.unionByName(materialise(above))
     return steps.select("node.*", "depth", (F.col("rank") - 1).alias("branch"), "branch_score")
 
@@ -88,7 +93,7 @@ def format_paths(messages: DataFrame, paths: DataFrame) -> DataFrame:
     both = said.join(broadcast_if_small(unused), "node", "left_anti").unionByName(uses, allowMissingColumns=True)
     both = both.select("node.*", "role", "text", "use").repartition("conv_id")
     turns = both.withColumn("uses", F.collect_list("use").over(Window.partitionBy("conv_id", "message_id")))
-    turns = turns.where("use IS NULL").select("conv_id", "role", "text", F.inline("uses"))
+    turns = turns.where(F.col("use").isNull()).select("conv_id", "role", "text", F.inline("uses"))
 
     turns = turns.withColumn("turn", F.concat(F.lit(_OPEN), "role", F.lit(_SAYS), "text", F.lit(_CLOSE)))
     in_order = Window.partitionBy("conv_id", "branch").orderBy("depth", "role", "text")
@@ -128,8 +133,8 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """
     leaves, jumps, before = [], [], None
     while True:
-        rooted, climbing = nodes.where("ancestor IS NULL"), nodes.where("ancestor IS NOT NULL")
-        leaves.append(rooted.where("is_leaf"))
+        rooted, climbing = nodes.where(F.col("ancestor").isNull()), nodes.where(F.col("ancestor").isNotNull())
+        leaves.append(rooted.where(F.col("is_leaf")))
         # Some node reaches its root in every step, unless only cycles are left.
         if (left := climbing.count()) in (0, before):
             return reduce(DataFrame.unionByName, leaves), jumps
@@ -137,12 +142,12 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 
         pointed_at = climbing.groupBy("ancestor").count()
         above = nodes.select(F.col("node").alias("ancestor"), F.struct("*").alias("above"))
-        moved = salted_join(climbing, above, ["ancestor"], "left", sizes=pointed_at).selectExpr(
+        moved = salted_join(climbing, above, ["ancestor"], "left", sizes=pointed_at).select(
             "node",
             "is_leaf",
             "above.ancestor",
-            "total + coalesce(above.total, 0) AS total",
-            "turns + coalesce(above.turns, 0) AS turns",
+            (F.col("total") + F.coalesce("above.total", F.lit(0))).alias("total"),
+            (F.col("turns") + F.coalesce("above.turns", F.lit(0))).alias("turns"),
         )
         needed = rooted.join(pointed_at.select(F.col("ancestor").alias("node")), "node", "left_semi")
         nodes, before = materialise(moved.unionByName(needed)), left

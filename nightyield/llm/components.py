@@ -38,8 +38,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     time, so the graph shrinks by a constant factor whatever its shape, and the steps are logarithmic in number.
     """
     merges: list[DataFrame] = []
-    while (links := _simplified(links)).count() > links_per_task:
-        merges.append(_first_neighbours(links, step=len(merges)))
+    while True:
+        between_two = links.where(F.col("a") != F.col("b"))
+        links = between_two.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        links = materialise(links.distinct())
+        if links.count() <= links_per_task:
+            break
+        ends = F.explode(F.array("a", "b"))
+        around = links.withColumn("node", ends).withColumn("neighbour", ends)
+        first = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
+        merges.append(materialise(around.groupBy("node").agg(first.alias("component"))))
         for end, other in ("ab", "ba"):
             moved = salted_join(links.withColumnRenamed(end, "node"), merges[-1], ["node"])
             links = moved.select(F.col("component").alias(end), other)
@@ -51,17 +59,6 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return labels
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    return materialise(links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-
-
-def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
-    ends = F.explode(F.array("a", "b"))
-    around = links.withColumn("node", ends).withColumn("neighbour", ends)
-    first = F.min_by("neighbour", F.xxhash64(F.lit(step), "neighbour"))
-    return materialise(around.groupBy("node").agg(first.alias("component")))
-
-
 def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parts := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
         nodes, ends = np.unique(np.hstack(parts), return_inverse=True)

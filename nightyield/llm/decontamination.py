@@ -5,12 +5,13 @@ it where the document is read. A hit is then compared word by word, so a hash co
 """
 
 from functools import partial, reduce
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightyield.llm.batches import (
@@ -27,10 +28,13 @@ from nightyield.llm.batches import (
 )
 from nightyield.llm.frames import identity, keyed, materialise
 from nightyield.llm.spans import covered, merged, replaced
-from nightyield.operators.relational import with_preceding
+from nightyield.session import tune
 
 WINDOW_WORDS = 10
 
+# What ``benchmark_contamination`` returns, restated in plain SQL for DuckDB.
+BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql")
+
 # The most benchmark text behind one broadcast, which is about seven times as large.
 BLOCK_BYTES = 8 << 20
 
@@ -40,6 +44,21 @@ _SPANS = "array<struct<start: int, end: int>>"
 _HITS = {"words": _SPANS, "spans": _SPANS, "item_ids": "array<string>"}
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat a benchmark item, and a digest of which items they are."""
+    tune(spark)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return find_contamination(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -103,13 +122,18 @@ def _scanned(documents: DataFrame, benchmark: DataFrame, window_words: int, bloc
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     """The distinct items in one or more blocks, each of at most ``block_bytes`` and one more item."""
-    items = benchmark.selectExpr(*(f"coalesce(cast({name} AS string), '') AS {name}" for name in ("item_id", "text")))
-    size = "octet_length(item_id) + octet_length(text) + 1"
-    if (items.selectExpr(f"sum({size})").first()[0] or 0) <= block_bytes:
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).fillna("")
+    size = F.octet_length("item_id") + F.octet_length("text") + 1
+    if (items.agg(F.sum(size)).first()[0] or 0) <= block_bytes:
         return [items]
-    order, block = "xxhash64(item_id, text), item_id, text", "shiftright(xxhash64(item_id, text), 54)"
-    placed = with_preceding(items.distinct(), [], order, block, {"bytes_before": ("sum", size)})
-    placed = materialise(placed.selectExpr("item_id", "text", f"coalesce(bytes_before, 0) div {block_bytes} AS block"))
+
+    # The items are laid end to end in 1,024 lanes, so only the lanes' totals meet in one task and are broadcast.
+    laned = items.distinct().withColumns({"size": size, "lane": F.shiftright(F.xxhash64("item_id", "text"), 54)})
+    lanes = laned.groupBy("lane").agg(F.sum("size").alias("size"))
+    lanes = lanes.select("lane", (F.sum("size").over(Window.orderBy("lane")) - F.col("size")).alias("lane_start"))
+    in_lane = F.sum("size").over(Window.partitionBy("lane").orderBy("item_id", "text")) - F.col("size")
+    block = F.floor((F.col("lane_start") + in_lane) / block_bytes)
+    placed = materialise(laned.join(F.broadcast(lanes), "lane").select("item_id", "text", block.alias("block")))
     return [placed.where(F.col("block") == row.block) for row in placed.select("block").distinct().collect()]
 
 

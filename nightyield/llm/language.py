@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from nightyield.llm.batches import SLICE_BYTES, lists, padded, per_text, text_slices, utf8, valid_text
 from nightyield.llm.frames import materialise
+from nightyield.session import tune
 from nightyield.sources.commits import CommitLog
 
 UNDETERMINED = "und"
@@ -35,6 +36,19 @@ _CALIBRATION_SHARE = 5
 _EXAMPLES_PER_SHARD = 2_000
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and its probability, by a model that has not seen the ``held_out`` ones."""
+    tune(spark)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("held_out", held_out())
+    model = LanguageModel.fit(documents.where(~F.col("held_out")))
+    return model.predict(documents.select("doc_id", "held_out", "text")).drop("text")
+
+
+def held_out() -> Column:
+    """Whether a document is in the quarter that no language model learns from. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
 @dataclass(frozen=True)
 class Training:
     """How the classifier is fitted. Document frequencies always cover all labelled rows."""
@@ -67,8 +81,8 @@ class LanguageModel:
 
         Repeated texts of a language are one example. Without any such row, the model finds every text undetermined.
         """
-        rows = labelled.select(valid_text("text").alias("text"), F.col("lang").cast("string")).where("lang IS NOT NULL")
-        rows = rows.where(_has_letter("text"))
+        rows = labelled.select(valid_text("text").alias("text"), F.col("lang").cast("string"))
+        rows = rows.where(F.col("lang").isNotNull() & _has_letter("text"))
         sizes, idf = _statistics(rows)
         languages = tuple(sorted(sizes))
         if not languages:

@@ -3,28 +3,39 @@
 Only documents longer than a sequence are cut. The pieces that leave room are dealt evenly to lots of bounded
 size. Each lot is packed by a ring of genetic ``Island``s, one task each, and between epochs every island's best
 packing migrates to the next. Only lengths take part in this; the token ids wait in storage.
+
+An island follows Falkenauer, "A hybrid grouping genetic algorithm for bin packing" (1996): the genes are whole bins,
+and a packing is fitter the fewer and the more unevenly filled its bins are. A packing gives the bin of every item.
 """
 
 import math
+from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightyield.llm.batches import SLICE_BYTES, bounds_of, lists, per_text, ranges, structs
 from nightyield.llm.frames import materialise
-from nightyield.llm.genetic import Island
-from nightyield.llm.tokenizing import BatchTokenizer, open_tokenizer
+from nightyield.llm.tokenizing import BatchTokenizer, open_tokenizer, tokenizer_file
+from nightyield.session import tune
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 _ISLANDS = "lot long, island int, migrant boolean, lengths array<int>, packings array<array<int>>, bins int"
 
+_UNPLACED = -1
+
+# How many bins a crossover injects, or a mutation dissolves, at most.
+_GENES_AT_ONCE = 48
+
 
 @dataclass(frozen=True)
 class Evolution:
@@ -38,6 +49,14 @@ class Evolution:
     seed: int = 0
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document goes in the training sequences, with a checksum in place of its ids."""
+    tune(spark)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    pieces = cut_into_pieces(documents, tokenizer_file(PACKING_TOKENIZER))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def cut_into_pieces(
     documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT
 ) -> DataFrame:
@@ -79,8 +98,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
         F.first("member.ticket").over(in_bin).alias("sequence_id"),
         (F.sum("member.length").over(in_bin) - F.col("member.length")).alias("offset"),
     )
-    placed = tickets.join(places, "ticket", "left")
-    return placed.selectExpr("row.*", "coalesce(sequence_id, ticket) AS sequence_id", "coalesce(offset, 0) AS offset")
+    return tickets.join(places, "ticket", "left").select(
+        "row.*",
+        F.coalesce("sequence_id", "ticket").alias("sequence_id"),
+        F.coalesce("offset", F.lit(0)).alias("offset"),
+    )
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -120,7 +142,7 @@ def _evolve(lots: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
         spread = islands.repartition(tasks, "lot", "island").groupBy("lot", "island")
         islands = spread.applyInArrow(_epoch(epoch, capacity, evolution), _ISLANDS)
     fittest = F.min_by(F.col("packings")[0], F.struct("bins", "island"))
-    return islands.where("migrant").groupBy("lot").agg(fittest.alias("packing"))
+    return islands.where(F.col("migrant")).groupBy("lot").agg(fittest.alias("packing"))
 
 
 def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Table], pa.Table]:
@@ -145,3 +167,105 @@ def _epoch(epoch: int, capacity: int, evolution: Evolution) -> Callable[[pa.Tabl
         )
 
     return live
+
+
+class Island:
+    """Breeds packings of items with the given ``lengths``, each from 1 to ``capacity``."""
+
+    def __init__(self, lengths: np.ndarray, capacity: int, rng: np.random.Generator):
+        self.lengths, self.capacity, self.rng = lengths, capacity, rng
+        self.fewest_bins = max(-(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
+
+    def founders(self, size: int) -> list[np.ndarray]:
+        """Best fit decreasing, which the result can thus never be worse than, and packings that seek exact fits."""
+        nothing = np.full(len(self.lengths), _UNPLACED)
+        return [self.best_fit(nothing), *(self._exact_fit(nothing) for _ in range(size - 1))]
+
+    def evolve(self, population: list[np.ndarray], size: int, offspring: int) -> list[np.ndarray]:
+        """The ``size`` fittest after so many ``offspring``, best first. Stops once no packing can have fewer bins."""
+        ranked = {self.cost(packing): packing for packing in population}
+        for _ in range(offspring):
+            costs = sorted(ranked)[:size]
+            if costs[0][0] <= self.fewest_bins:
+                break
+            ranked = {cost: ranked[cost] for cost in costs}
+            *contest, donor = self.rng.integers(len(costs), size=3)
+            child = self._mutate(self.crossover(ranked[costs[min(contest)]], ranked[costs[donor]]))
+            ranked[self.cost(child)] = child
+        return [ranked[cost] for cost in sorted(ranked)[:size]]
+
+    def cost(self, packing: np.ndarray) -> tuple[int, int]:
+        """The number of bins, and then how evenly they are filled."""
+        fills = self._fills(packing)
+        return len(fills), -int(fills @ fills)
+
+    def crossover(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
+        """Inject well-filled bins of the donor, dissolve the host's bins that repeat their items, and best-fit."""
+        gains = self._fills(donor)[donor] - self._fills(host)[host]
+        chosen = np.argsort(-gains * self.rng.random(len(gains)))[: self.rng.integers(1, _GENES_AT_ONCE // 4)]
+        injected = np.isin(donor, donor[chosen])
+        child = np.where(np.isin(host, host[injected]), _UNPLACED, host)
+        child[injected] = donor[injected] + host.max() + 1
+        return self.best_fit(child)
+
+    def best_fit(self, partial: np.ndarray) -> np.ndarray:
+        """Put the unplaced items, longest first, each into the tightest gap that takes it."""
+        packing = _renumbered(partial)
+        rooms = self.capacity - self._fills(packing)
+        gaps, bins = sorted(zip(rooms[rooms > 0].tolist(), np.flatnonzero(rooms).tolist())), len(rooms)
+        items = np.flatnonzero(packing == _UNPLACED)
+        for length, item in sorted(zip(self.lengths[items].tolist(), items.tolist()), reverse=True):
+            if (tightest := bisect_left(gaps, (length,))) < len(gaps):
+                room, target = gaps.pop(tightest)
+            else:
+                room, target, bins = self.capacity, bins, bins + 1
+            packing[item] = target
+            if room > length:
+                insort(gaps, (room - length, target))
+        return packing
+
+    def _mutate(self, packing: np.ndarray) -> np.ndarray:
+        """Pack some of the emptiest bins anew together with some others, if that is no worse."""
+        rooms = self.capacity - self._fills(packing)
+        roomy = np.argsort(-rooms * self.rng.random(len(rooms)))[:_GENES_AT_ONCE]
+        dissolved = np.append(roomy, self.rng.integers(len(rooms), size=_GENES_AT_ONCE))
+        return min(self._exact_fit(np.where(np.isin(packing, dissolved), _UNPLACED, packing)), packing, key=self.cost)
+
+    def _exact_fit(self, partial: np.ndarray) -> np.ndarray:
+        """Open new bins with the longest unplaced items, and close each with one or two that fill it exactly."""
+        packing, capacity = _renumbered(partial), self.capacity
+        stock, items = defaultdict(list), np.flatnonzero(packing == _UNPLACED)
+        for length, item in zip(self.lengths[items].tolist(), items.tolist()):
+            stock[length].append(item)
+        # Sets of lengths as bits, the second mirrored, so that one shift lines up all pairs of a given sum.
+        present, mirrored = sum(1 << length for length in stock), sum(1 << capacity - length for length in stock)
+
+        def longest(lengths: int, limit: int) -> int:
+            return max((lengths & ((2 << limit) - 1)).bit_length() - 1, 0)
+
+        def following(room: int) -> int:
+            if not room or present >> room & 1:
+                return room
+            paired = present & (mirrored >> capacity - room)
+            even_pair = longest(paired, int(room * balance)) or longest(paired, (room - 1) // 2)
+            return even_pair or longest(present, room // 3) or longest(present, room)
+
+        target, balance = int(packing.max(initial=_UNPLACED)), self.rng.uniform(0.35, 0.5)
+        while present:
+            target, room, length = target + 1, capacity, longest(present, capacity)
+            while length:
+                packing[stock[length].pop()] = target
+                if not stock[length]:
+                    present, mirrored = present ^ 1 << length, mirrored ^ 1 << capacity - length
+                length = following(room := room - length)
+        return packing
+
+    def _fills(self, packing: np.ndarray) -> np.ndarray:
+        return np.bincount(packing - _UNPLACED, self.lengths)[1:].astype(np.int64)
+
+
+def _renumbered(partial: np.ndarray) -> np.ndarray:
+    """A copy whose bins count from 0 without gaps."""
+    used = np.bincount(partial - _UNPLACED, minlength=1) > 0
+    used[0] = False
+    return (np.cumsum(used) + _UNPLACED)[partial - _UNPLACED]

@@ -4,7 +4,13 @@ Paragraphs are the lines of a text. Equal ones collapse; the distinct ones are b
 are verified by the exact Jaccard similarity of their shingles; and the verified links are clustered into components.
 
 A passage may also be pasted into the middle of a line, or span many short ones, and then fills no paragraph. So
-equal windows of ``min_words`` words form clusters too, wherever they stand; the module ``verbatim`` finds them.
+equal windows of ``min_words`` words form clusters too, wherever they stand.
+
+Of all windows that overlap, only a short *excerpt* is indexed: within each window the one with the smallest hash
+(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). The consecutive windows that choose one excerpt form its *run*.
+Equal windows choose equal excerpts, so a run whose excerpt no other document has is unique. Inside a repeat, all
+runs of an excerpt are equal and are shared whole. They differ only near its ends, and only there are windows
+compared one by one, once for each distinct run.
 
 Each cluster stays in the document with the smallest id and is removed from all others.
 """
@@ -16,15 +22,31 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightyield.llm.batches import Words, bounds_of, lists, mix, per_text, ranges, rows_of, shingles, strings, structs
+from nightyield.llm.batches import (
+    RangeHasher,
+    Words,
+    bounds_of,
+    lists,
+    mix,
+    per_text,
+    ranges,
+    rows_of,
+    shingles,
+    strings,
+    structs,
+    valid_text,
+)
 from nightyield.llm.components import LINKS, connected_components, spanning_links, unite
 from nightyield.llm.frames import identity, keyed, materialise
-from nightyield.llm.spans import merged, replaced
-from nightyield.llm.verbatim import HOLDER, RUNS, UNITS, as_runs, as_units, shared_units, shared_windows
-from nightyield.operators.relational import salted_join, summarise
+from nightyield.llm.spans import covered, excerpts, merged, replaced
+from nightyield.operators.relational import salted_join
+from nightyield.session import tune
+
+UNITS = "array<struct<key: long, start: int, end: int>>"
+RUNS = "array<struct<key: long, run: long, start: int, end: int>>"
 
 _PER_PARAGRAPH = f"paragraphs: {UNITS}, words: array<int>, bands: array<array<long>>, texts: array<string>"
 _SHINGLES_AT_ONCE = 2048
@@ -55,6 +77,20 @@ class Repeats:
         return bands, rows
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the long passages that an earlier one has too, and what was cut from it."""
+    tune(spark)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return remove_repeated_passages(documents).select(
+        "doc_id",
+        "text",
+        F.size("shared_spans").cast("long").alias("n_shared"),
+        F.size("removed_spans").cast("long").alias("n_removed"),
+        covered(F.col("removed_spans")).alias("removed_chars"),
+        "removed_spans",
+    )
+
+
 def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     """All rows and columns, with the repeats cut out of ``text``.
 
@@ -84,12 +120,12 @@ def repeated_spans(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
     paragraphs = units.select("document", F.inline("paragraphs"))
     paragraphs = salted_join(paragraphs, components.withColumnRenamed("node", "key"), ["key"], "left")
     paragraphs = materialise(paragraphs.select("document", F.coalesce("component", "key").alias("key"), "start", "end"))
-    windows = shared_windows(documents, units.select("document", F.inline("runs")), repeats.min_words)
-    shared = shared_units(paragraphs).drop("key").unionByName(windows)
+    windows = _shared_windows(documents, units.select("document", F.inline("runs")), repeats.min_words)
+    shared = _shared_units(paragraphs, _holder(), _holder()).drop("key").unionByName(windows)
 
     own = F.struct("start", "end")
     return shared.groupBy("document").agg(
-        merged(F.collect_set(F.when(F.expr(f"owner < {HOLDER}"), own))).alias("removed_spans"),
+        merged(F.collect_set(F.when(F.col("owner") < _holder(), own))).alias("removed_spans"),
         merged(F.collect_set(own)).alias("shared_spans"),
     )
 
@@ -101,10 +137,10 @@ def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -
     copies in linear time. Only the members unlike their leader are then compared with all the others.
     """
     members = banded.select(F.explode("bands").alias("bucket"), "key", "words", "copies")
-    crowds = materialise(members.groupBy("bucket").count().where("count > 1"))
+    crowds = materialise(members.groupBy("bucket").count().where(F.col("count") > 1))
     members = materialise(salted_join(members, crowds.drop("count"), ["bucket"], sizes=crowds))
     leaders = members.groupBy("bucket").agg(F.max_by("key", F.struct("copies", "key")).alias("leader"))
-    members = salted_join(members, leaders, ["bucket"], sizes=crowds).where("key != leader")
+    members = salted_join(members, leaders, ["bucket"], sizes=crowds).where(F.col("key") != F.col("leader"))
     members = materialise(members.drop("copies"))
 
     colliding = members.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
@@ -122,22 +158,23 @@ def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -
     tiles = _tiles(materialise(members.join(verified, ["key", "leader"]).drop("leader")), repeats.tile_words)
     tiles = tiles.join(sets, "key").groupBy("tile").agg(F.collect_list(F.struct("key", "shingles")).alias("members"))
     further = tiles.select("members").mapInArrow(partial(_compare, similarity=repeats.similarity), LINKS)
-    return verified.where("settled").selectExpr("key AS a", "leader AS b").unionByName(further)
+    settled = verified.where(F.col("settled")).select(F.col("key").alias("a"), F.col("leader").alias("b"))
+    return settled.unionByName(further)
 
 
 def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
     """Deal each bucket to tiles of two blocks, such that every unsettled ``key`` shares a ``tile`` with every other."""
-
-    def blocks(kind: str) -> str:
-        return f"ceil(sum(if({kind}, words, 0)) / {tile_words})"
-
-    sizes = summarise(members, ["bucket"], count="count(*)", open=blocks("NOT settled"), closed=blocks("settled"))
-    sizes = sizes.where("count > 1 AND open > 0")
-    placed = salted_join(members, sizes.drop("count"), ["bucket"], sizes=sizes).selectExpr(
-        "bucket",
-        "key",
-        "if(settled, open + pmod(key, closed), pmod(key, open)) AS own",
-        "explode(sequence(0L, if(settled, open, open + closed) - 1)) AS other",
+    settled, open_blocks, closed_blocks = F.col("settled"), F.col("open"), F.col("closed")
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("count"),
+        F.ceil(F.sum(F.when(~settled, F.col("words")).otherwise(0)) / tile_words).alias("open"),
+        F.ceil(F.sum(F.when(settled, F.col("words")).otherwise(0)) / tile_words).alias("closed"),
+    )
+    sizes = sizes.where((F.col("count") > 1) & (open_blocks > 0))
+    own = F.when(settled, open_blocks + F.pmod("key", closed_blocks)).otherwise(F.pmod("key", open_blocks))
+    partners = F.when(settled, open_blocks).otherwise(open_blocks + closed_blocks)
+    placed = salted_join(members, sizes.drop("count"), ["bucket"], sizes=sizes).select(
+        "bucket", "key", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("other")
     )
     tiles = placed.groupBy("bucket", F.least("own", "other"), F.greatest("own", "other"))
     tiles = tiles.agg(F.sort_array(F.collect_list("key")).alias("keys"))
@@ -155,8 +192,8 @@ def _cut(texts: pa.LargeStringArray, repeats: Repeats) -> pa.StructArray:
     bands = _bands(words, starts, ends, repeats)
     spelled = strings(words.data[ranges(words.starts[starts], sizes)], bounds_of(sizes))
     return structs(
-        runs=as_runs(words, repeats.min_words, repeats.excerpt_words),
-        paragraphs=as_units(words, starts, ends),
+        runs=_as_runs(words, repeats.min_words, repeats.excerpt_words),
+        paragraphs=_as_units(words, starts, ends),
         words=lists(by_text, (ends - starts).astype(np.int32)),
         bands=lists(by_text, lists(np.arange(len(bands) + 1) * bands.shape[1], bands.ravel().view(np.int64))),
         texts=lists(by_text, spelled.cast(pa.string())),
@@ -202,3 +239,106 @@ def _link_tile(members: pa.StructArray, similarity: float) -> pa.RecordBatch:
     roots = np.arange(len(sizes))
     unite(roots, *np.nonzero(common / (sizes[:, None] + sizes - common) >= similarity))
     return spanning_links(members.field("key").to_numpy(), roots)
+
+
+def _as_units(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """Ascending ranges of words as the ``UNITS`` of their texts, each with its hash as ``key``."""
+    keys = words.hash(starts, ends).view(np.int64)
+    return lists(np.searchsorted(starts, words.bounds), structs(key=keys, **words.positions(starts, ends)))
+
+
+def _as_runs(words: Words, window_words: int, excerpt_words: int) -> pa.ListArray:
+    """The ``RUNS`` of each text: the hash of the excerpt as ``key``, and that of the whole ``run``."""
+    windows = _window_starts(words, window_words)
+    chosen = _winnow(words, window_words, excerpt_words)[windows]
+    opens = np.diff(chosen, prepend=-1) > 0
+    chosen, starts, ends = chosen[opens], windows[opens], windows[np.roll(opens, -1)] + window_words
+
+    # Runs count as equal only with equal spacing, so that their windows lie at the same offsets.
+    spacing = RangeHasher(mix(np.diff(words.starts).view(np.uint64)))(starts, ends - 1)
+    keys, runs = words.hash(chosen, chosen + excerpt_words), words.hash(starts, ends) + spacing
+    found = structs(key=keys.view(np.int64), run=runs.view(np.int64), **words.positions(starts, ends))
+    return lists(np.searchsorted(starts, words.bounds), found)
+
+
+def _holder() -> Column:
+    """The place of a unit's document in the order that decides who keeps a passage."""
+    return F.coalesce("document.doc_id", F.lit(np.iinfo(np.int64).max))
+
+
+def _shared_units(units: DataFrame, first: Column, last: Column, *more: Column) -> DataFrame:
+    """The units whose ``key`` several documents have, with the first of these as ``owner``.
+
+    A unit stands for the documents from ``first`` to ``last``; ``more`` are further aggregates by key.
+    """
+    keys = units.groupBy("key").agg(
+        F.min(first).alias("owner"), F.max(last).alias("latest"), F.count("*").alias("count"), *more
+    )
+    keys = materialise(keys.where(F.col("owner") < F.col("latest")).drop("latest"))
+    return salted_join(units, keys.drop("count"), ["key"], sizes=keys)
+
+
+def _shared_windows(documents: DataFrame, runs: DataFrame, window_words: int) -> DataFrame:
+    """Rows of ``document``, ``start``, ``end`` and ``owner`` that together cover just the shared windows.
+
+    ``runs`` has the ``RUNS`` of the ``documents``, one to a row, with their ``document`` key.
+    """
+    all_equal = (F.min("run") == F.max("run")).alias("all_equal")
+    runs = materialise(_shared_units(runs, _holder(), _holder(), all_equal).drop("key"))
+    differing = runs.where(~F.col("all_equal"))
+    distinct = materialise(
+        differing.groupBy("run").agg(
+            F.min(F.struct("document", "start", "end")).alias("sample"),
+            F.min(_holder()).alias("first"),
+            F.max(_holder()).alias("last"),
+            F.count("*").alias("count"),
+        )
+    )
+
+    windows = materialise(_windows_of(documents, distinct, window_words))
+    # All windows of a run hold its excerpt, so any of them together make one span.
+    parts = (
+        _shared_units(windows, F.col("first"), F.col("last"))
+        .groupBy("run", "owner")
+        .agg(F.min("start").alias("low"), F.max("end").alias("high"))
+        .groupBy("run")
+        .agg(F.collect_list(F.struct("low", "high", "owner")).alias("parts"))
+    )
+    placed = salted_join(differing, parts, ["run"], sizes=distinct).select("document", "start", F.inline("parts"))
+    placed = placed.select(
+        "document",
+        (F.col("start") + F.col("low")).alias("start"),
+        (F.col("start") + F.col("high")).alias("end"),
+        "owner",
+    )
+    return runs.where(F.col("all_equal")).select(placed.columns).union(placed)
+
+
+def _windows_of(documents: DataFrame, distinct: DataFrame, width: int) -> DataFrame:
+    """The windows of each distinct run, read from its ``sample`` and placed relative to its start."""
+    own = F.struct("sample.start", "sample.end", "run", "first", "last")
+    wanted = distinct.groupBy("sample.document").agg(F.collect_list(own).alias("runs"))
+    holding = documents.select(identity().alias("document"), "text").join(wanted, "document")
+    spelled = holding.select(F.inline(F.arrays_zip("runs", excerpts(valid_text("text"), F.col("runs")).alias("text"))))
+    cut = spelled.select("runs", per_text("text", partial(_windows, width=width), UNITS).alias("windows"))
+    return cut.select("runs.run", "runs.first", "runs.last", F.inline("windows"))
+
+
+def _windows(texts: pa.LargeStringArray, width: int) -> pa.ListArray:
+    words = Words(texts)
+    starts = _window_starts(words, width)
+    return _as_units(words, starts, starts + width)
+
+
+def _window_starts(words: Words, width: int) -> np.ndarray:
+    return ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - width + 1, 0))
+
+
+def _winnow(words: Words, window_words: int, excerpt_words: int) -> np.ndarray:
+    """For the window at each word, the first word of its excerpt."""
+    places = np.arange(len(words.starts) - excerpt_words + 1)
+    smallest = words.hash(places, places + excerpt_words) << 32 | places.view(np.uint64)
+    choices, reach = window_words - excerpt_words + 1, 1
+    while step := min(reach, choices - reach):
+        smallest, reach = np.minimum(smallest[:-step], smallest[step:]), reach + step
+    return (smallest & 0xFFFFFFFF).view(np.int64)

@@ -12,12 +12,13 @@ import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.llm.frames import identity, keyed, materialise
 from nightyield.llm.spans import let, merged, replaced, running, span
-from nightyield.operators.relational import BROADCAST_ROWS, salted_join, summarise
+from nightyield.operators.relational import BROADCAST_ROWS, salted_join
+from nightyield.session import tune
 
 
 def _digits(value: Column) -> Column:
@@ -74,6 +75,29 @@ class Bootstrap:
     cues: Mapping[str, str] = field(default_factory=CUES.copy)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of what the rules find, and all spans, by kind."""
+
+    def listed(spans: Column) -> Column:
+        def entry(own: Column) -> Column:
+            rank = F.coalesce(F.nullif(F.array_position(F.lit(list(RULES)), own.kind), F.lit(0)), F.lit(len(RULES) + 1))
+            return F.struct(rank, own.kind, own.start, F.concat_ws(":", own.kind, own.start, own.end).alias("label"))
+
+        return F.array_join(F.sort_array(F.transform(spans, entry)).label, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda own: own.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    tune(spark)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return find_pii(documents).select(
+        "doc_id",
+        *map(count, RULES),
+        F.sha2(listed(F.col("base_spans")), 256).alias("base_sha256"),
+        listed(F.concat("base_spans", "learned_spans")).alias("spans"),
+    )
+
+
 def find_pii(documents: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """For each row its ``doc_id``, the ``base_spans`` of the ``RULES`` and the ``learned_spans`` found by context.
 
@@ -90,7 +114,8 @@ def find_pii(documents: DataFrame, seeds: DataFrame | None = None, bootstrap: Bo
 
 def redact_pii(documents: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """All rows and columns, with a mark such as ``[EMAIL]`` in place of whatever ``find_pii`` finds in the text."""
-    found = _found(documents, seeds, bootstrap).selectExpr("document", "base_spans || learned_spans AS spans")
+    found = _found(documents, seeds, bootstrap)
+    found = found.select("document", F.concat("base_spans", "learned_spans").alias("spans"))
     found = materialise(found.where(F.size("spans") > 0).distinct().withColumn("spans", merged(F.col("spans"))))
     few = (found.select(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_ROWS
     rows = keyed(documents).join(F.broadcast(found) if few else found, "document", "left")
@@ -106,7 +131,7 @@ def learn_patterns(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Boot
     occurrences = mentions.groupBy("value").agg(F.count("*").alias("occurrences"), F.max("kind").alias("kind"))
     edges = mentions.select("value", F.explode("patterns").alias("pattern")).groupBy("value", "pattern").count()
     edges = salted_join(edges.withColumnRenamed("count", "here"), occurrences.drop("kind"), ["value"])
-    edges = materialise(edges.selectExpr("value", "pattern", "here / occurrences AS share"))
+    edges = materialise(edges.select("value", "pattern", (F.col("here") / F.col("occurrences")).alias("share")))
     breadth = materialise(edges.groupBy("pattern").count())
 
     certain = occurrences.select("value", "kind")
@@ -115,23 +140,24 @@ def learn_patterns(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Boot
     kinds = F.create_map(*(F.lit(part) for cue in bootstrap.cues.items() for part in cue)).cast("map<string, string>")
     cues = breadth.select("pattern", kinds[F.col("pattern")].alias("kind"), F.lit(1.0).alias("confidence")).dropna()
 
-    def vouched_for(confidence: str) -> DataFrame:
-        found = salted_join(edges, patterns, ["pattern"], sizes=breadth).withColumn("confidence", F.expr(confidence))
+    def vouched_for(confidence: Column) -> DataFrame:
+        found = salted_join(edges, patterns, ["pattern"], sizes=breadth).withColumn("confidence", confidence)
         return _likeliest(found.select(certain.columns).unionByName(certain), "value", bootstrap)
 
     patterns, identifiers, known = cues, certain, certain.count()
     for _ in range(bootstrap.iterations):
-        support = summarise(salted_join(edges, identifiers, ["value"]), ["pattern", "kind"], support="sum(confidence)")
+        vouching = salted_join(edges, identifiers, ["value"])
+        support = vouching.groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
         precision = F.col("support") / (F.col("count") + bootstrap.doubt)
         scored = support.join(breadth, "pattern").select("pattern", "kind", precision.alias("confidence"))
         patterns = materialise(_likeliest(scored.unionByName(cues), "pattern", bootstrap))
 
-        identifiers = materialise(vouched_for("confidence"))
+        identifiers = materialise(vouched_for(F.col("confidence")))
         before, known = known, identifiers.count()
         if known == before:
             break
     # A string that is a password once and a version number everywhere else is only trusted where it is a password.
-    return patterns, vouched_for("share * confidence")
+    return patterns, vouched_for(F.col("share") * F.col("confidence"))
 
 
 def _likeliest(scored: DataFrame, key: str, bootstrap: Bootstrap) -> DataFrame:
@@ -150,9 +176,14 @@ def _found(documents: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap)
     # A pattern holds an asterisk and an identifier doesn't, so one join finds both kinds of evidence.
     evidence = patterns.withColumnRenamed("pattern", "clue").unionByName(identifiers.withColumnRenamed("value", "clue"))
     clue = F.explode(F.array_append("patterns", F.col("value"))).alias("clue")
-    clues = salted_join(mentions.where("kind IS NULL").select("document", "start", "end", clue), evidence, ["clue"])
-    judged = summarise(clues, ["document", "start", "end"], kind="max_by(kind, struct(confidence, kind))")
-    learned = summarise(judged, ["document"], learned="sort_array(collect_list(struct(start, end, kind)))")
+    unknown = mentions.where(F.col("kind").isNull()).select("document", "start", "end", clue)
+    learned = (
+        salted_join(unknown, evidence, ["clue"])
+        .groupBy("document", "start", "end")
+        .agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
+        .groupBy("document")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("learned"))
+    )
 
     spans = F.transform("mentions", lambda own: own.dropFields("value", "patterns"))
     base = rows.select("document", F.filter(spans, lambda own: own.kind.isNotNull()).alias("base_spans"))

@@ -10,10 +10,16 @@ import json
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightyield.llm.frames import materialise
+from nightyield.session import tune
+
+SHARDS = 40
+
+# What a stored record takes besides its text.
+_RECORD_OVERHEAD_BYTES = 16
 
 # The most cells of the matrix. Partitions are merged, without a shuffle, until it fits.
 MATRIX_CELLS = 1 << 19
@@ -26,6 +32,22 @@ BLOCK_ROWS = 1_000
 _PLACE_BITS = 33
 
 
+def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a uniform shuffle into shards of equal row counts puts every document, with its size and checksum."""
+    tune(spark)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    stored = F.coalesce("text", F.lit("")).cast("binary")
+    return shuffle_into_shards(documents, SHARDS).select(
+        "doc_id",
+        (F.length(stored).cast("long") + _RECORD_OVERHEAD_BYTES).alias("size"),
+        F.crc32(stored).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All rows and columns, with a ``shard`` from 0 and a ``slot`` within it that counts from 0 without gaps.
 
@@ -61,7 +83,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     offsets = routed.groupBy("shard", "block").count().select("shard", "block", before.alias("offset"))
     # Each task receives consecutive blocks, and so an unbroken range of slots of as few shards as possible.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.expr(f"int((shard * {blocks} + block) * {tasks} div {shards * blocks})")
+    task = F.floor((F.col("shard") * blocks + F.col("block")) * tasks / (shards * blocks)).cast("int")
     received = routed.join(F.broadcast(offsets), ["shard", "block"]).withColumn("task", task)
     slot = F.col("offset") + F.row_number().over(Window.partitionBy("task", "shard", "block").orderBy("lot")) - 1
     return received.repartitionById(tasks, "task").select("row.*", "shard", slot.alias("slot"))

@@ -2,22 +2,28 @@
 
 Equal fingerprints collapse first. The distinct ones are dealt to blocks of bounded size, such that every near pair
 meets in some block, and each block is searched through a ``GrayIndex``. Only spanning links leave a task.
+
+The index follows Tang, Yu, Aref, Malluhi and Ouzzani, "Efficient processing of Hamming-distance-based
+similarity-search queries over MapReduce" (2015). Neighbours in Gray order differ in few bits, so runs of them share
+long patterns. Each pattern is stored once, in the highest node whose codes all have it. A search adds up its
+differences on the way down, and drops a node with everything below it as soon as they exceed the limit.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from nightyield.llm.batches import Words, bounds_of, per_text, rows_of, shingles, slices
+from nightyield.llm.batches import Words, bounds_of, per_text, ranges, rows_of, shingles, slices
 from nightyield.llm.components import LINKS, connected_components, spanning_links, unite
 from nightyield.llm.frames import identity, keyed, materialise
-from nightyield.llm.gray_index import GrayIndex
-from nightyield.operators.relational import broadcast_if_small, first_per_key, salted_join
+from nightyield.operators.relational import broadcast_if_small, salted_join
+from nightyield.session import tune
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -26,6 +32,16 @@ BLOCK_SIZE = 50_000
 _HASH_SEED = 42
 _BLOCK = ["mask", "pattern"]
 
+_FAN_OUT = 4
+_VISITS_AT_ONCE = 1 << 17
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and the smallest id among its near duplicates and theirs."""
+    tune(spark)
+    groups = near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A long whose bits are set where they are in more than half of the XXH64 hashes of the text's shingles.
@@ -61,11 +77,13 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, that with the smallest id, with all its columns."""
     grouped = _grouped(documents, shingle_words, max_distance, block_size)
     counted = grouped.groupBy("document", (F.col("document") == F.col("first")).alias("stays")).count()
-    surplus = materialise(counted.where("NOT stays OR count > 1").drop("count"))
+    surplus = materialise(counted.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
     rows = keyed(documents)
     single = rows.join(broadcast_if_small(surplus), "document", "left_anti")
-    repeated = rows.join(broadcast_if_small(surplus.where("stays")), "document", "left_semi")
-    return single.unionByName(first_per_key(repeated, ["document"], "to_json(row)")).select("row.*")
+    repeated = rows.join(broadcast_if_small(surplus.where(F.col("stays"))), "document", "left_semi")
+    copy = F.row_number().over(Window.partitionBy("document").orderBy(F.to_json("row")))
+    first_copies = repeated.withColumn("copy", copy).where(F.col("copy") == 1).drop("copy")
+    return single.unionByName(first_copies).select("row.*")
 
 
 def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -122,7 +140,7 @@ def _blocks(fingerprints: DataFrame, parts: int, block_size: int) -> DataFrame:
     crowded = fingerprints.withColumn("masks", F.array(*(F.lit(mask).cast("long") for mask in _all_bits(parts))))
     while True:
         members = crowded.select("fingerprint", F.explode("masks").alias("mask"))
-        members = members.withColumn("pattern", F.expr("fingerprint & mask"))
+        members = members.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
         if ready:
             members = materialise(members.distinct())
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
@@ -131,8 +149,8 @@ def _blocks(fingerprints: DataFrame, parts: int, block_size: int) -> DataFrame:
         if large.isEmpty():
             return reduce(DataFrame.unionByName, ready, members)
         marked = salted_join(members, large.select(*_BLOCK, "masks"), _BLOCK, "left", sizes=large)
-        ready.append(marked.where("masks IS NULL").drop("masks"))
-        crowded = marked.where("masks IS NOT NULL")
+        ready.append(marked.where(F.col("masks").isNull()).drop("masks"))
+        crowded = marked.where(F.col("masks").isNotNull())
 
 
 def _all_bits(parts: int) -> list[int]:
@@ -143,9 +161,14 @@ def _all_bits(parts: int) -> list[int]:
 
 def _finer_masks(parts: int) -> Column:
     """Masks that each hold all bits outside ``varying`` and their share of those inside."""
-    bits = "filter(transform(sequence(0, 63), i -> shiftleft(1L, i)), bit -> (varying & bit) != 0)"
-    share = f"filter({bits}, (bit, i) -> i % {parts} = part)"
-    return F.expr(f"transform(sequence(0, {parts - 1}), part -> aggregate({share}, ~varying, (all, bit) -> all | bit))")
+    every_bit = F.array(*(F.lit(bit).cast("long") for bit in _all_bits(64)))
+    varying_bits = F.filter(every_bit, lambda bit: F.col("varying").bitwiseAND(bit) != 0)
+
+    def mask(part: Column) -> Column:
+        share = F.filter(varying_bits, lambda _, i: i % parts == part)
+        return F.aggregate(share, F.bitwise_not("varying"), lambda held, bit: held.bitwiseOR(bit))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), mask)
 
 
 def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
@@ -156,3 +179,55 @@ def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             for a, b in index.near_pairs(max_distance):
                 unite(roots, a, b)
             yield spanning_links(index.codes.view(np.int64), roots)
+
+
+def gray_rank(codes: np.ndarray) -> np.ndarray:
+    """The position of each code in the reflected binary Gray sequence."""
+    for shift in (1, 2, 4, 8, 16, 32):
+        codes = codes ^ (codes >> shift)
+    return codes
+
+
+@dataclass
+class _Level:
+    """The nodes at one depth."""
+
+    mask: np.ndarray  # the bits that all codes below a node share, and that no node above it holds
+    pattern: np.ndarray  # their values
+    first_code: np.ndarray
+    children: np.ndarray | None  # bounds into the next level; the leaves have none
+
+
+class GrayIndex:
+    """One tree for each group of a ragged array of codes. ``codes`` holds the groups, each in Gray order."""
+
+    def __init__(self, codes: np.ndarray, bounds: np.ndarray):
+        self._trees = rows_of(bounds)
+        self.codes = codes[np.lexsort((gray_rank(codes), self._trees))]
+        level = _Level(np.full(len(codes), ~np.uint64(0)), self.codes, np.arange(len(codes)), None)
+        self._levels = [level]
+        while (widths := np.diff(bounds)).max(initial=1) > 1:
+            firsts = np.flatnonzero(ranges(np.zeros_like(widths), widths) % _FAN_OUT == 0)
+            ones = np.bitwise_and.reduceat(level.mask & level.pattern, firsts)
+            zeros = np.bitwise_and.reduceat(level.mask & ~level.pattern, firsts)
+            parents = _Level(ones | zeros, ones, level.first_code[firsts], np.append(firsts, len(level.mask)))
+            level.mask &= ~np.repeat(parents.mask, np.diff(parents.children))
+            level, bounds = parents, bounds_of(-(-widths // _FAN_OUT))
+            self._levels.insert(0, level)
+
+    def near_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions in ``codes`` of the pairs of one group within ``max_distance`` bits, a bounded lot at a time."""
+        pending = [(0, np.arange(len(self.codes)), self._trees, np.zeros(len(self.codes), np.uint8))]
+        while pending:
+            depth, queries, nodes, distances = pending.pop()
+            level = self._levels[depth]
+            distances = distances + np.bitwise_count((self.codes[queries] ^ level.pattern[nodes]) & level.mask[nodes])
+            alive = (distances <= max_distance) & (level.first_code[nodes] < queries)
+            queries, nodes, distances = queries[alive], nodes[alive], distances[alive]
+            if level.children is None:
+                yield queries, nodes
+                continue
+            counts = level.children[nodes + 1] - level.children[nodes]
+            visits = np.repeat(queries, counts), ranges(level.children[nodes], counts), np.repeat(distances, counts)
+            for start in range(0, counts.sum(), _VISITS_AT_ONCE):
+                pending.append((depth + 1, *(part[start : start + _VISITS_AT_ONCE] for part in visits)))

@@ -10,12 +10,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.llm.batches import SLICE_BYTES, lists, per_text, rows_of, text_slices, valid_text
 from nightyield.llm.frames import materialise
-from nightyield.llm.tokenizing import BatchTokenizer, open_tokenizer
+from nightyield.llm.tokenizing import BatchTokenizer, open_tokenizer, tokenizer_file
+from nightyield.session import tune
+
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+
+# A document of more tokens does not fit one training sequence.
+TOKEN_LIMIT = 2048
 
 # So many of the most widespread short pre-tokens are broadcast. They are the hot keys and most of the join.
 COMMON_PRE_TOKENS = 100_000
@@ -25,6 +31,14 @@ _COMMON_BYTES = 64
 _INDEX = "document long, doc_id long, n_bytes long, pre_token string, documents array<long>, frequencies array<int>"
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is too long for one sequence."""
+    tune(spark)
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    counts = count_tokens(documents, tokenizer_file(COUNTING_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
 def count_tokens(documents: DataFrame, tokenizer_path: str, common: int = COMMON_PRE_TOKENS) -> DataFrame:
     """For each row its ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, exactly as the tokenizer would count them.
 
@@ -36,7 +50,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common: int = COMMON
     numbered = documents.select(number, F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     # Both kinds of row are stored by one task attempt, so they agree on the documents' numbers.
     index = materialise(numbered.mapInArrow(partial(_invert, tokenizer=tokenizer), _INDEX))
-    postings = index.where("pre_token IS NOT NULL").select("pre_token", "documents", "frequencies")
+    postings = index.where(F.col("pre_token").isNotNull()).select("pre_token", "documents", "frequencies")
     pieces = per_text("pre_token", tokenizer.count_pieces, "int")
     lexicon = materialise(postings.groupBy("pre_token").count().withColumn("pieces", pieces))
 
@@ -47,7 +61,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, common: int = COMMON
     uses = joined.select("pieces", F.inline(F.arrays_zip("documents", "frequencies")).alias("document", "frequency"))
     totals = uses.groupBy("document").agg(F.sum(F.col("pieces").cast("long") * F.col("frequency")).alias("n_tokens"))
 
-    counted = index.where("pre_token IS NULL").join(totals, "document", "left")
+    counted = index.where(F.col("pre_token").isNull()).join(totals, "document", "left")
     return counted.select("doc_id", "n_bytes", F.coalesce("n_tokens", F.lit(0)).alias("n_tokens"))
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from nightyield.llm.language import LanguageModel, Training
 from tests.building import frame, values
@@ -48,8 +49,8 @@ def test_odd_rows_are_all_judged_and_those_without_letters_rejected(model):
     found = values(judged, "doc_id", "lang_pred", "score")
     assert keeps_clashes(judged) and len(found) == len(ODD_ROWS) + 2 and all(0 <= row[2] <= 1 for row in found)
     assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (1, 900, 901, 902)]
-    assert values(model.keep_identified(rows.where("doc_id < 903"), 0.6), "doc_id") == [(2,)]
-    assert values(model.keep_identified(rows.where("doc_id < 903"), 0.0, wanted=["aa"]), "doc_id") == []
+    assert values(model.keep_identified(rows.where(F.col("doc_id") < 903), 0.6), "doc_id") == [(2,)]
+    assert values(model.keep_identified(rows.where(F.col("doc_id") < 903), 0.0, wanted=["aa"]), "doc_id") == []
 
 
 def test_a_model_without_examples_determines_nothing():

@@ -1,10 +1,10 @@
 """The whole pipeline on the smallest tables, with made-up cases planted for each stage."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nightyield.llm.frames import materialise
-from nightyield.llm.queries import read
 from tests.building import frame, values
 from tests.comparing import data_dir
 from tests.llm.building import ODD_ROWS, prose, with_clashes
@@ -14,8 +14,9 @@ from tests.llm.building import ODD_ROWS, prose, with_clashes
 def results(spark) -> list:
     """The input, and what each stage makes of what the one before it kept."""
     folder = data_dir("sf0.001")
-    docs, item = read(spark, folder), read(spark, folder, "benchmark").first().text
-    model = docs.where("lang = 'en' AND n_chars > 2000").orderBy("doc_id").first().text
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    item = spark.read.parquet(f"{folder}/benchmark.parquet").first().text
+    model = docs.where((F.col("lang") == "en") & (F.col("n_chars") > 2000)).orderBy("doc_id").first().text
     backwards = " ".join(reversed(model.split()))
     planted = [None, "12 34 !!", model, f"{backwards[:900]} {item}", f"{backwards[900:]} made.up@mail.example"]
     rows = [{"doc_id": 10_000 + at, "text": text} for at, text in enumerate(planted)]
@@ -34,7 +35,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_most_documents(results):
 
 
 def test_redacted_texts_are_what_gets_packed(results):
-    redacted = results[4].where("doc_id = 10004").first()
+    redacted = results[4].where(F.col("doc_id") == 10004).first()
     assert redacted.text.endswith(" [EMAIL]") and redacted.n_chars == len(redacted.text)
     fills = results[5].groupBy("sequence_id").sum("length").toPandas().iloc[:, 1]
     assert fills.max() <= 2048 and len(fills) <= fills.sum() / 2048 + 2
@@ -43,8 +44,9 @@ def test_redacted_texts_are_what_gets_packed(results):
 @pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (1, prose(1, 60_000, "abcdefg"))]], ids=["none", "odd"])
 def test_a_run_takes_an_empty_table_and_odd_rows_with_clashing_columns(spark, tmp_path, rows):
     labelled = [{"doc_id": doc_id, "text": text, "lang": "xx" if doc_id == 903 else None} for doc_id, text in rows]
-    docs = with_clashes(frame(dict(read(spark, data_dir("sf0.001")).dtypes), labelled))
+    columns = dict(spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").dtypes)
+    docs = with_clashes(frame(columns, labelled))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     frame("item_id bigint, text string", [(None, None), (1, "one")]).write.parquet(str(tmp_path / "benchmark.parquet"))
-    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0")
+    first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where(F.col("piece") == 0)
     assert values(first_pieces, "doc_id") == ([(None,), (1,), (903,), (904,)] if rows else [])

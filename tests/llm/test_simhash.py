@@ -6,8 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from nightyield.llm.gray_index import GrayIndex, gray_rank
-from nightyield.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
+from nightyield.llm.simhash import GrayIndex, drop_near_duplicates, gray_rank, near_duplicate_groups, near_links
 from tests.building import frame, values
 from tests.llm.brute_force import simhash
 from tests.llm.building import ODD_ROWS, documents, edited, groups_of, in_order, keeps_clashes, prose

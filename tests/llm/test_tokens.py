@@ -8,8 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nightyield.llm import tokenizing
-from nightyield.llm.genetic import Island
-from nightyield.llm.packing import Evolution, cut_into_pieces, pack, sequences
+from nightyield.llm.packing import Evolution, Island, cut_into_pieces, pack, sequences
 from nightyield.llm.token_counts import count_tokens
 from nightyield.llm.tokenizing import tokenizer_file
 from tests.building import frame, values
