@@ -1,5 +1 @@
-"""Column-level rules, each a native Spark SQL expression.
-
-The functions take and return SQL text, for use with ``selectExpr``, ``where`` or ``F.expr``. Text rather
-than ``Column`` objects keeps a projection of eighty columns to one call into the JVM instead of thousands.
-"""
+"""Column-level rules: functions from Columns to a Column, all native to Spark."""

@@ -1,32 +1,35 @@
 """Calendar arithmetic. Nothing here depends on the session's time zone."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def month_key(day: str) -> str:
+
+def month_key(day: Column) -> Column:
     """The day's month as ``yyyy-MM``, which sorts in time order."""
-    return f"left(string({day}), 7)"
+    return day.cast("string").substr(1, 7)
 
 
-def month_start(month: str) -> str:
+def month_start(month: Column) -> Column:
     """The first day of a ``yyyy-MM`` month."""
-    return f"try_cast({month} || '-01' AS date)"
+    return F.concat(month, F.lit("-01")).try_cast("date")
 
 
-def week_start(day: str) -> str:
+def week_start(day: Column) -> Column:
     """The Monday on or before the day."""
-    return f"date_sub({day}, weekday({day}))"
+    return F.date_sub(day, F.weekday(day))
 
 
-def whole_months(day: str, anchor: str) -> str:
+def whole_months(day: Column, anchor: Column) -> Column:
     """The most calendar months by which ``day`` can move toward ``anchor`` without passing it.
 
     ``months_between`` is no substitute: it disagrees when a month is too short to have the day.
     """
-    span = f"((year({anchor}) - year({day})) * 12 + month({anchor}) - month({day}))"
-    moved = f"add_months({day}, {span})"
-    return f"(abs({span}) - int(if({day} <= {anchor}, {moved} > {anchor}, {moved} < {anchor})))"
+    span = (F.year(anchor) - F.year(day)) * 12 + F.month(anchor) - F.month(day)
+    moved = F.add_months(day, span)
+    return F.abs(span) - F.when(day <= anchor, moved > anchor).otherwise(moved < anchor).cast("int")
 
 
-def day_first_text(time: str) -> str:
+def day_first_text(time: Column) -> Column:
     """A timestamp written ``dd/MM/yyyy HH:mm:ss``."""
-    parts = ", ".join(f"{part}({time})" for part in ("day", "month", "year", "hour", "minute", "second"))
-    return f"format_string('%02d/%02d/%04d %02d:%02d:%02d', {parts})"
+    parts = (part(time) for part in (F.day, F.month, F.year, F.hour, F.minute, F.second))
+    return F.format_string("%02d/%02d/%04d %02d:%02d:%02d", *parts)

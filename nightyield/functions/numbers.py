@@ -1,56 +1,87 @@
-"""Arithmetic that is safe for null, NaN and infinite values."""
+"""Arithmetic that is safe for null, NaN and infinite values, and forecast errors as aggregates."""
 
-_INT_MAX = 2**31 - 1
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_INT_MAX = 2**31 - 1
 
-def double(value: float) -> str:
-    """A Python number as a double literal; Spark would read a bare ``0.1`` as a decimal."""
-    return f"double('{float(value)!r}')"
+# Stands in for values at or below -1, where ln(1 + x) is undefined.
+LOG_FLOOR = -0.999999
 
 
-def is_finite(number: str) -> str:
+def is_finite(number: Column) -> Column:
     """False for null, NaN and the infinities; never null."""
-    return f"((abs({number}) < double('inf')) IS TRUE)"
+    return (F.abs(number) < math.inf).eqNullSafe(True)
 
 
-def finite(number: str) -> str:
+def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
-    return f"CASE WHEN {is_finite(number)} THEN {number} END"
+    return F.when(is_finite(number), number)
 
 
-def median_of_three(first: str, second: str, third: str) -> str:
+def median_of_three(first: Column, second: Column, third: Column) -> Column:
     """The middle one of three numbers, as a double; null unless all are present."""
-    present = f"{first} IS NOT NULL AND {second} IS NOT NULL AND {third} IS NOT NULL"
-    middle = f"greatest(least({first}, {second}), least(greatest({first}, {second}), {third}))"
-    return f"CASE WHEN {present} THEN double({middle}) END"
+    middle = F.greatest(F.least(first, second), F.least(F.greatest(first, second), third))
+    return F.when(first.isNotNull() & second.isNotNull() & third.isNotNull(), middle.cast("double"))
 
 
-def median_of_sorted(values: str, count: str) -> str:
+def median_of_sorted(values: Column, count: Column) -> Column:
     """The median of the first ``count`` entries of a sorted array; null if there are none."""
-    return f"(get({values}, int(({count} - 1) / 2)) / 2 + get({values}, int({count} / 2)) / 2)"
+    return F.get(values, ((count - 1) / 2).cast("int")) / 2 + F.get(values, (count / 2).cast("int")) / 2
 
 
-def whole_nights(prediction: str) -> str:
+def whole_nights(prediction: Column) -> Column:
     """A prediction cut down to whole nights; 0 if it is negative or not a finite number."""
-    return f"if({is_finite(prediction)} AND {prediction} > 0, int(least({prediction}, {_INT_MAX})), 0)"
+    nights = F.least(prediction, F.lit(_INT_MAX)).cast("int")
+    return F.when(is_finite(prediction) & (prediction > 0), nights).otherwise(0)
 
 
-def whole_number_text(number: str) -> str:
+def whole_number_text(number: Column) -> Column:
     """The number rounded half to even and written without decimals."""
-    return f"coalesce(string(try_cast(rint({number}) AS bigint)), format_string('%.0f', {number}))"
+    return F.coalesce(F.rint(number).try_cast("bigint").cast("string"), F.format_string("%.0f", number))
 
 
-def plain_decimal_text(number: str) -> str:
+def plain_decimal_text(number: Column) -> Column:
     """The number with all its digits and never an exponent."""
-    every_digit = f"format_number({number}, '0.0' || repeat('#', 339))"
-    return f"if(contains(string({number}), 'E'), {every_digit}, string({number}))"
+    shortest = number.cast("string")
+    every_digit = F.call_function("format_number", number, F.lit("0.0" + "#" * 339))
+    return F.when(shortest.contains("E"), every_digit).otherwise(shortest)
 
 
-def signed_log(number: str) -> str:
+def signed_log(number: Column) -> Column:
     """A logarithm that keeps the sign and is defined at zero."""
-    return f"(signum({number}) * log1p(abs({number})))"
+    return F.signum(number) * F.log1p(F.abs(number))
 
 
-def magnitude_band(number: str) -> str:
+def magnitude_band(number: Column) -> Column:
     """A band number that never falls as the number rises. Bands are about one percent wide."""
-    return f"floor({signed_log(number)} * 100)"
+    return F.floor(signed_log(number) * 100)
+
+
+def rmse(actual: Column, pred: Column) -> Column:
+    """Root of the mean squared error."""
+    return F.sqrt(F.avg((actual - pred) ** 2))
+
+
+def mae(actual: Column, pred: Column) -> Column:
+    """Mean absolute error."""
+    return F.avg(F.abs(actual - pred))
+
+
+def mape(actual: Column, pred: Column) -> Column:
+    """Mean absolute error as a fraction of ``actual + 1``, so empty months count. Null if any actual is -1."""
+    return F.when(~F.bool_or(actual == -1), F.avg(F.abs(F.try_divide(actual - pred, actual + 1))))
+
+
+def rmsle(actual: Column, pred: Column) -> Column:
+    """Root of the mean squared log error.
+
+    This is the lead metric. It punishes underestimates more, which suits a label that misses late bookings.
+    """
+    log_actual, log_pred = (F.log1p(F.when(nights <= -1, LOG_FLOOR).otherwise(nights)) for nights in (actual, pred))
+    return rmse(log_actual, log_pred)
+
+
+ERROR_METRICS = {"rmse": rmse, "mae": mae, "mape": mape, "rmsle": rmsle}

@@ -1,4 +1,7 @@
-"""Strict readers for scraped text. A cell that doesn't fit becomes null and never stops a job."""
+"""Strict readers for scraped text and its categories. A cell that doesn't fit becomes null and never stops a job."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _DAY_FIRST_TIME = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A double holds 308 digits before the point; more would be read as infinity.
@@ -7,76 +10,98 @@ _PLAIN_DOLLARS = r"^\$[0-9]{1,15}\.[0-9]+\z"
 _WHOLE_NUMBER = r"^ *-?[0-9]+(\.0+)? *\z"
 _TIME_AGO = r"^(a|[0-9]{1,4}) (day|week|month)s? ago\z"
 
+# The property types that each broad bucket takes in.
+PROPERTY_BUCKETS = {
+    "apartment": "loft, guest suite, condominium",
+    "house": "townhouse, guesthouse, cottage, bungalow, cabin, tiny house, nature lodge, villa, earth house, "
+    "castle, treehouse, chalet, lighthouse",
+    "other": "farm stay, bed and breakfast, barn, train, boat, camper/rv, tent, hut, kezhan (china), "
+    "casa particular (cuba), campsite, dome house, tipi",
+    "serviced": "boutique hotel, serviced apartment, hotel, hostel, aparthotel",
+}
+
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """A real day written exactly ``yyyy-MM-dd``.
 
     A cast alone also takes ``2020-1-5`` and ``2020-01-05T``. Pinning the length, the dashes and the last digit
     rules those out at half the cost of a regular expression.
     """
-    dashes = f"substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'"
-    shaped = f"octet_length({text}) = 10 AND {dashes} AND substr({text}, 10) BETWEEN '0' AND '9' AND {text} >= '0001'"
-    return f"CASE WHEN {shaped} THEN try_cast({text} AS date) END"
+    dashes = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    shaped = (F.octet_length(text) == 10) & dashes & text.substr(10, 1).between("0", "9") & (text >= "0001")
+    return F.when(shaped, text.try_cast("date"))
 
 
-def day_first_time(text: str) -> str:
+def day_first_time(text: Column) -> Column:
     """A real time written exactly ``dd/MM/yyyy HH:mm:ss``, as a timestamp without a zone."""
-    iso = f"concat(substr({text}, 7, 4), '-', substr({text}, 4, 2), '-', left({text}, 2), substr({text}, 11))"
-    return f"CASE WHEN {text} RLIKE r'{_DAY_FIRST_TIME}' THEN try_cast({iso} AS timestamp_ntz) END"
+    iso = F.concat(F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)), text.substr(11, 9))
+    return F.when(text.rlike(_DAY_FIRST_TIME), iso.try_cast("timestamp_ntz"))
 
 
-def decimal(text: str) -> str:
+def decimal(text: Column) -> Column:
     """A plain decimal, ignoring outer spaces. Exponents, ``nan`` and ``inf`` don't count."""
-    return f"CASE WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast({text} AS double) END"
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def whole_number(text: str, kind: str = "bigint") -> str:
+def whole_number(text: Column, kind: str = "bigint") -> Column:
     """A plain decimal with a whole value, such as ``3`` or ``3.0``, that fits the integer type ``kind``."""
-    return f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast(substring_index({text}, '.', 1) AS {kind}) END"
+    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
 
 
-def money(text: str) -> str:
+def money(text: Column) -> Column:
     """``$1,250.00`` as 1250.0. The commonest form, such as ``$95.00``, takes a shortcut."""
-    any_form = decimal(f"replace(replace({text}, '$'), ',')")
-    return f"if({text} RLIKE r'{_PLAIN_DOLLARS}', try_cast(substr({text}, 2) AS double), {any_form})"
+    any_form = decimal(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
+    return F.when(text.rlike(_PLAIN_DOLLARS), F.substr(text, F.lit(2)).try_cast("double")).otherwise(any_form)
 
 
-def percentage(text: str) -> str:
+def percentage(text: Column) -> Column:
     """``95%`` as 95.0."""
-    return decimal(f"replace({text}, '%')")
+    return decimal(F.replace(text, F.lit("%")))
 
 
-def flag(text: str) -> str:
+def flag(text: Column) -> Column:
     """``t`` as 1 and ``f`` as 0."""
-    return f"CASE {text} WHEN 't' THEN 1 WHEN 'f' THEN 0 END"
+    return F.when(text == "t", 1).when(text == "f", 0)
 
 
-def booked_flag(available: str) -> str:
+def booked_flag(available: Column) -> Column:
     """1 for a night that is not available, whether a guest booked it or the host blocked it."""
-    return f"(1 - {flag(available)})"
+    return 1 - flag(available)
 
 
-def typed(text: str, kind: str) -> str:
-    """``text`` as a value of the SQL type ``kind``. Empty text is null."""
+def typed(text: Column, kind: str) -> Column:
+    """``text`` as a value of the Spark type ``kind``. Empty text is null."""
+    if kind == "string":
+        return F.nullif(text, F.lit(""))
     if kind in ("int", "bigint"):
         return whole_number(text, kind)
-    return {"string": f"nullif({text}, '')", "double": decimal(text), "date": iso_date(text)}[kind]
+    return {"double": decimal, "date": iso_date}[kind](text)
 
 
-def days_ago(text: str) -> str:
+def days_ago(text: Column) -> Column:
     """The days meant by lower-case ``today``, ``yesterday``, ``a week ago`` or ``3 months ago``."""
-    count, unit = (f"regexp_extract({text}, r'{_TIME_AGO}', {group})" for group in (1, 2))
-    unit_days = f"CASE {unit} WHEN 'day' THEN 1 WHEN 'week' THEN 7 WHEN 'month' THEN 30 END"
-    counted = f"{unit_days} * try_cast(replace({count}, 'a', '1') AS int)"
-    return f"CASE {text} WHEN 'today' THEN 0 WHEN 'yesterday' THEN 1 ELSE {counted} END"
+    count, unit = F.regexp_extract(text, _TIME_AGO, 1), F.regexp_extract(text, _TIME_AGO, 2)
+    unit_days = F.when(unit == "day", 1).when(unit == "week", 7).when(unit == "month", 30)
+    counted = unit_days * F.when(count == "a", 1).otherwise(count.try_cast("int"))
+    return F.when(text == "today", 0).when(text == "yesterday", 1).otherwise(counted)
 
 
-def list_items(text: str, brackets: str, quote: str) -> str:
+def list_items(text: Column, brackets: str, quote: str) -> Column:
     """The distinct lower-case items of a list such as ``{Wifi,"Pots, pans"}``; none if it lacks its brackets."""
     opening, closing = brackets
-    mark = rf"\x{ord(quote):02x}"
-    item = f"(?:{mark}[^{mark}]*+{mark}|[^,])++"
-    pieces = f"regexp_extract_all(substr({text}, 2, length({text}) - 2), r'{item}', 0)"
-    tidy = f"transform({pieces}, piece -> lower(trim(replace(piece, chr({ord(quote)})))))"
-    enclosed = f"startswith({text}, '{opening}') AND endswith({text}, '{closing}')"
-    return f"if({enclosed}, array_except({tidy}, array('')), array())"
+    item = f"(?:{quote}[^{quote}]*+{quote}|[^,])++"
+    pieces = F.regexp_extract_all(F.substring(text, 2, F.length(text) - 2), F.lit(item), 0)
+    tidy = F.transform(pieces, lambda piece: F.lower(F.trim(F.replace(piece, F.lit(quote)))))
+    enclosed = text.startswith(opening) & text.endswith(closing)
+    return F.when(enclosed, F.array_except(tidy, F.lit([""]))).otherwise(F.array())
+
+
+def property_bucket(property_type: Column) -> Column:
+    """The broad bucket of a lower-case property type. Types without a bucket pass through."""
+    buckets = (F.when(property_type.isin(members.split(", ")), bucket) for bucket, members in PROPERTY_BUCKETS.items())
+    return F.coalesce(*buckets, property_type)
+
+
+def luxury_flag(cancellation_policy: Column) -> Column:
+    """1 for the cancellation policies of luxury listings, else 0."""
+    return F.when(cancellation_policy.contains("luxury"), 1).otherwise(0)

@@ -8,10 +8,9 @@ from nightyield.jobs.training import train_and_save
 from nightyield.models.demand import Boosting
 from nightyield.operators.history import model_features
 from nightyield.operators.panel import build_panel, panel_between
-from nightyield.operators.relational import derive
 from nightyield.schemas import FORECAST_REQUEST, HISTORY
 from nightyield.session import checkpoint, concurrently
-from nightyield.sources.csv_exports import read_export, write_export
+from nightyield.sources.csv_files import read_export, write_export
 from nightyield.sources.tables import MONTH, Table
 
 SCORING_FILE_COLUMNS = {**FORECAST_REQUEST, "base_price": "double", "booked": "bigint"}
@@ -26,7 +25,7 @@ def export_scoring_files(
     """
     month = F.col("year_month")
     panel = panel_between(raw_calendar, raw_listings, first_month, request_month)
-    rows = checkpoint(panel.selectExpr(*SCORING_FILE_COLUMNS))
+    rows = checkpoint(panel.select(*SCORING_FILE_COLUMNS))
     parts = {"history": rows.where(month < request_month), "request": rows.where(month == request_month)}
     written = concurrently(panel.sparkSession, lambda role: write_export(parts[role], f"{folder}/{role}"), parts)
     return dict(zip(parts, written))
@@ -45,9 +44,9 @@ def snapshots_to_prices(
     The model is saved as ``model`` in ``folder``. The prices replace that month in its table ``prices``, and
     are returned as stored. The month's own bookings are never looked at.
     """
-    panel = checkpoint(build_panel(raw_calendar, raw_listings).selectExpr(*HISTORY, "scraped_date"))
+    panel = checkpoint(build_panel(raw_calendar, raw_listings).select(*HISTORY, "scraped_date"))
     history = panel.where(F.col("year_month") < month)
-    requests = derive(panel.where(F.col("year_month") == month), base_price="txn_price").drop("booked")
+    requests = panel.where(F.col("year_month") == month).withColumn("base_price", F.col("txn_price")).drop("booked")
 
     model = train_and_save(checkpoint(model_features(history)), boosting, f"{folder}/model")
     prices = Table(panel.sparkSession, f"{folder}/prices", partition_by=MONTH)

@@ -6,13 +6,13 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import whole_nights
 from nightyield.models.demand import Forecaster, as_forecaster
 from nightyield.operators import price_review
 from nightyield.operators.history import request_features
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid, best_prices, candidate_features, monotone_curves
-from nightyield.operators.relational import derive
 from nightyield.operators.validation import require_columns, require_rows
 from nightyield.schemas import FORECAST_REQUEST, KEYS, PRICE_REQUEST
 from nightyield.session import checkpoint, concurrently
@@ -28,7 +28,8 @@ def check_requests(requests: DataFrame, columns: Iterable[str] = FORECAST_REQUES
 
 def score(features: DataFrame, model: str | Forecaster) -> DataFrame:
     """Set ``booked`` to the model's forecast in whole nights."""
-    return derive(as_forecaster(features.sparkSession, model).predict(features), booked=whole_nights("pred"))
+    predicted = as_forecaster(features.sparkSession, model).predict(features)
+    return predicted.withColumn("booked", whole_nights(F.col("pred")))
 
 
 def predict_demand(requests: DataFrame, history: DataFrame, model: str | Forecaster) -> DataFrame:

@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.jobs.ledger import Ledger
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet, fit_demand_model, predictions
 from nightyield.models.early_stopping import fit_with_early_stopping
-from nightyield.models.splits import Split, split_by_month
+from nightyield.models.selection import Split, split_by_month
 from nightyield.operators.evaluation import evaluate
-from nightyield.operators.relational import derive
 from nightyield.session import checkpoint, concurrently
 from nightyield.sources.tables import Table
 
@@ -34,7 +34,7 @@ def train_base_model(
     stopping = fit_with_early_stopping(split_by_month(rows, test_month, validation_month), boosting)
     Table(spark, f"{model_path}/learning_curve").replace(stopping.learning_curve(spark).coalesce(1))
     model = train_and_save(rows, replace(boosting, trees=stopping.best_round), model_path)
-    return derive(predictions(model, rows), best_round=str(stopping.best_round))
+    return predictions(model, rows).withColumn("best_round", F.lit(stopping.best_round))
 
 
 def run_experiment(split: Split, contenders: Sequence[Boosting], ledger: Ledger, model_folder: str) -> int:

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightyield.functions.numbers import double
-from nightyield.operators.relational import derive, first_per_key, summarise
+from nightyield.operators.relational import first_per_key
 from nightyield.session import checkpoint
 
 Point = tuple[float, float]
@@ -19,8 +18,10 @@ _MAX_ITERATIONS = 300
 
 def latest_locations(listings: DataFrame) -> DataFrame:
     """From cleansed listings, each listing's latest valid coordinates."""
-    located = listings.where("scraped_date IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180")
-    return first_per_key(located, ["id"], "scraped_date DESC, source_file DESC").select("id", "latitude", "longitude")
+    on_earth = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+    located = listings.where(F.col("scraped_date").isNotNull() & on_earth)
+    latest = first_per_key(located, ["id"], F.desc("scraped_date"), F.desc("source_file"))
+    return latest.select("id", "latitude", "longitude")
 
 
 def cluster_locations(locations: DataFrame, clusters: int = 12, tolerance: float = 5e-4, seed: int = 29) -> DataFrame:
@@ -38,18 +39,19 @@ def cluster_locations(locations: DataFrame, clusters: int = 12, tolerance: float
     return _assign(locations, centres)
 
 
-def _squared_distance(latitude: str, longitude: str) -> str:
-    return f"pow(latitude - {latitude}, 2) + pow(longitude - {longitude}, 2)"
+def _squared_distance(latitude: Column, longitude: Column) -> Column:
+    return (F.col("latitude") - latitude) ** 2 + (F.col("longitude") - longitude) ** 2
 
 
 def _assign(locations: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    latitudes, longitudes = ([double(centre[axis]) for centre in centres] for axis in (0, 1))
-    measured = derive(locations, _distances=f"array({', '.join(map(_squared_distance, latitudes, longitudes))})")
-    nearest = derive(measured, cluster="int(array_position(_distances, array_min(_distances)) - 1)")
-    return derive(
-        nearest.drop("_distances"),
-        centre_latitude=f"array({', '.join(latitudes)})[cluster]",
-        centre_longitude=f"array({', '.join(longitudes)})[cluster]",
+    latitudes, longitudes = ([F.lit(float(centre[axis])) for centre in centres] for axis in (0, 1))
+    cluster = F.col("cluster")
+    return (
+        locations.withColumn("_distances", F.array(*map(_squared_distance, latitudes, longitudes)))
+        .withColumn("cluster", (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int"))
+        .withColumn("centre_latitude", F.array(*latitudes)[cluster])
+        .withColumn("centre_longitude", F.array(*longitudes)[cluster])
+        .drop("_distances")
     )
 
 
@@ -59,15 +61,14 @@ def _settle(locations: DataFrame, centres: Sequence[Point], clusters: int, toler
     MLlib may return fewer clusters than asked for, or empty ones. The points farthest from their centres then
     start new ones.
     """
-    point = "struct(latitude, longitude)"
-    distance = _squared_distance("centre_latitude", "centre_longitude")
+    point = F.struct("latitude", "longitude")
+    distance = _squared_distance(F.col("centre_latitude"), F.col("centre_longitude"))
     for _ in range(_MAX_ITERATIONS):
-        found = summarise(
-            _assign(locations, centres),
-            ["cluster"],
-            mean="struct(avg(latitude), avg(longitude))",
-            divisible=f"min({point}) < max({point})",
-            farthest=f"max(struct({distance} AS distance, {point} AS point))",
+        members = _assign(locations, centres).groupBy("cluster")
+        found = members.agg(
+            F.struct(F.avg("latitude"), F.avg("longitude")).alias("mean"),
+            (F.min(point) < F.max(point)).alias("divisible"),
+            F.max(F.struct(distance.alias("distance"), point.alias("point"))).alias("farthest"),
         ).collect()
         outliers = sorted((cluster.farthest for cluster in found if cluster.divisible), reverse=True)
         seeds = [tuple(outlier.point) for outlier in outliers[: clusters - len(found)]]

@@ -1,4 +1,7 @@
-"""The demand model: nights booked in a month, given the listing, its recent history and a price."""
+"""The demand model: nights booked in a month, given the listing, its recent history and a price.
+
+Beside it are a report of the features that it relies on, and a simpler model for listings without any history.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,12 +9,13 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any, Protocol
 
 from pyspark.ml import Estimator, Model, pipeline, regression, tuning
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from nightyield.models.encoding import FeatureEncoder
-from nightyield.operators.relational import derive
-from nightyield.schemas import CATEGORICAL_FEATURES, KEYS, LABEL, NUMERIC_FEATURES
+from nightyield.operators.relational import first_per_key
+from nightyield.schemas import CATEGORICAL_FEATURES, FEES, KEYS, LABEL, NUMERIC_FEATURES, names
 from nightyield.session import checkpoint, together
 from nightyield.sources.commits import CommitLog
 
@@ -26,6 +30,11 @@ _PREFERRED_TASKS = 64
 # Where the class of a saved regressor may come from.
 _MODEL_MODULES = {module.__name__: module for module in (pipeline, regression, tuning)}
 
+# All that a new host can enter.
+_CATEGORIES = names("property_type room_type bed_type neighbourhood")
+_AMOUNTS = (*names("accommodates bathrooms bedrooms beds square_feet guests_included txn_price"), *FEES)
+_LOG_AMOUNTS = [f"log_{name}" for name in _AMOUNTS]
+
 
 class Forecaster(Protocol):
     """Anything that can score model rows."""
@@ -74,15 +83,15 @@ class DemandModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, the unrounded nights. Row by row, so the input's partitioning is kept."""
         scored = self.regressor.transform(self.encoder.encode(rows))
-        return derive(scored, pred=self.nights("prediction")).drop("features", "prediction")
+        return scored.withColumn("pred", self.nights(F.col("prediction"))).drop("features", "prediction")
 
-    def nights(self, output: str) -> str:
-        """SQL for the nights that an output of the regressor stands for."""
-        return self.floored(f"expm1({output})" if self.log_label else output)
+    def nights(self, output: Column) -> Column:
+        """The nights that an output of the regressor stands for."""
+        return self.floored(F.expm1(output) if self.log_label else output)
 
-    def floored(self, nights: str) -> str:
-        """SQL for ``nights``, raised to zero if this model does that."""
-        return f"greatest(0, {nights})" if self.floor_at_zero else nights
+    def floored(self, nights: Column) -> Column:
+        """The ``nights``, raised to zero if this model does that."""
+        return F.greatest(F.lit(0), nights) if self.floor_at_zero else nights
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current model at ``path``. A job that loads meanwhile gets the previous one, whole."""
@@ -143,8 +152,8 @@ class TrainingSet:
 
     def fit(self, regressor: Estimator, log_label: bool = False) -> DemandModel:
         """Fit any MLlib regressor that uses the default column names. All but trees need a set with ``impute``."""
-        label = f"log1p({LABEL})" if log_label else f"double({LABEL})"
-        fitted = regressor.fit(self.vectors.selectExpr("features", f"{label} AS label"))
+        label = F.log1p(LABEL) if log_label else F.col(LABEL).cast("double")
+        fitted = regressor.fit(self.vectors.select("features", label.alias("label")))
         return DemandModel(self.encoder, fitted, log_label)
 
     def boost(self, boosting: Boosting) -> DemandModel:
@@ -171,4 +180,69 @@ def fit_demand_model(rows: DataFrame, boosting: Boosting) -> DemandModel:
 
 def predictions(model: Forecaster, rows: DataFrame, *carried: str) -> DataFrame:
     """The keys of each row with its ``actual`` and predicted nights."""
-    return model.predict(rows).selectExpr(*KEYS, *carried, f"double({LABEL}) AS actual", "pred")
+    return model.predict(rows).select(*KEYS, *carried, F.col(LABEL).cast("double").alias("actual"), "pred")
+
+
+def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
+    """Per model column: the tree nodes that split on it, its share of the error reduction, and its rank by splits.
+
+    Indicators and missing markers count toward their column. The windows run over one row per model column.
+    """
+    folder, saved = CommitLog(spark, model_path).published()
+    encoder = FeatureEncoder(**saved["encoder"])
+    nodes = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree"), "nodeData.*")
+    weights = spark.read.parquet(f"{folder}/treesMetadata").toDF("tree", "settings", "weight")
+
+    widths = {**dict.fromkeys(encoder.numeric, 1), **{name: len(seen) for name, seen in encoder.categories.items()}}
+    runs = [*widths.items(), *((name, 1) for name in encoder.medians)]
+    column_at = F.concat(*(F.array_repeat(F.lit(name), width) for name, width in runs))
+    # The first tree fits the label itself. A later one fits twice the residual and is applied with its weight,
+    # so that a split's gain lowers the squared error by weight * (1 - weight) times as much.
+    effect = F.when(F.col("tree") == 0, 1).otherwise(F.col("weight") * (1 - F.col("weight")))
+    splits = nodes.where(F.col("leftChild") >= 0).join(weights, "tree")
+    gains = splits.select(
+        column_at[F.col("split.featureIndex")].alias("feature"),
+        (F.col("gain") * F.col("rawCount") * effect).alias("gain"),
+    )
+    totals = (
+        spark.range(1, numPartitions=1)
+        .select(F.explode(F.lit(list(widths))).alias("feature"))
+        .unionByName(gains, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(F.count("gain").alias("split_count"), F.sum("gain").alias("gain"))
+    )
+    return totals.select(
+        "feature",
+        "split_count",
+        F.coalesce(F.try_divide("gain", F.sum("gain").over(Window.partitionBy())), F.lit(0)).alias("gain_share"),
+        F.rank().over(Window.orderBy(F.desc("split_count"))).alias("ranking"),
+    )
+
+
+@dataclass(frozen=True)
+class NewListingModel:
+    """A ridge regression on what a host enters when creating a listing, before any review or booking."""
+
+    model: DemandModel
+
+    @classmethod
+    def fit(cls, rows: DataFrame, penalty: float = 0.1) -> "NewListingModel":
+        """Fit on model rows. Listings of any age can teach it, since it sees only what a new one has too."""
+        entered = cls._with_terms(rows)
+        training = TrainingSet.prepare(entered, _LOG_AMOUNTS, [*_CATEGORIES, "season"], impute=True)
+        return cls(replace(training.fit(LinearRegression(regParam=penalty)), floor_at_zero=True))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``pred``, which is never negative."""
+        return self.model.predict(self._with_terms(rows)).drop(*_LOG_AMOUNTS, "season")
+
+    @staticmethod
+    def _with_terms(rows: DataFrame) -> DataFrame:
+        # Demand follows the price relative to what such a home usually costs, which is a difference of logarithms.
+        logs = {log: F.when(F.col(name) >= 0, F.log1p(name)) for log, name in zip(_LOG_AMOUNTS, _AMOUNTS)}
+        return rows.withColumns({**logs, "season": F.col("month").cast("string")})
+
+
+def first_months(rows: DataFrame) -> DataFrame:
+    """The row of each listing's first month."""
+    return first_per_key(rows, ["id"], "year_month")

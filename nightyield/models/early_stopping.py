@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import operator
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -9,13 +10,12 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightyield.functions.metrics import rmsle
-from nightyield.functions.numbers import double
+from nightyield.functions.numbers import rmsle
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet
-from nightyield.models.splits import Split
-from nightyield.operators.relational import derive, summarise
+from nightyield.models.selection import Split
 from nightyield.operators.validation import require_rows
 from nightyield.schemas import LABEL
 
@@ -37,8 +37,8 @@ class EarlyStopping:
         """One row per boosting round, numbered from 1."""
         numbers = pa.array(range(1, len(self.train_rmsle) + 1), pa.int32())
         errors = pa.table({"round": numbers, "train_rmsle": self.train_rmsle, "val_rmsle": self.validation_rmsle})
-        return spark.createDataFrame(errors).selectExpr(
-            "*", f"round = {self.best_round} AS is_best", f"{self.round_limit} AS round_limit"
+        return spark.createDataFrame(errors).select(
+            "*", (F.col("round") == self.best_round).alias("is_best"), F.lit(self.round_limit).alias("round_limit")
         )
 
 
@@ -55,7 +55,7 @@ def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = 20
     """
     require_rows(split.validation, "the validation month")
     training = TrainingSet.for_trees(split.train, boosting)
-    vectors = training.vectors.selectExpr("*", "'train' AS split").unionByName(
+    vectors = training.vectors.withColumn("split", F.lit("train")).unionByName(
         training.encoder.encode(split.validation).select("features", LABEL, "split")
     )
     for size in _ensemble_sizes(boosting.trees, at_least=2 * patience):
@@ -86,10 +86,10 @@ def _ensemble_sizes(limit: int, at_least: int) -> list[int]:
     return sizes
 
 
-def _contribution(tree: DecisionTreeRegressionModel, weight: float, leaf: str) -> str:
-    """SQL for what a tree adds in its ``leaf``. MLlib numbers leaves in the order in which it prints them."""
-    outputs = (weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString))
-    return f"array({', '.join(map(double, outputs))})[int({leaf})]"
+def _contribution(tree: DecisionTreeRegressionModel, weight: float, leaf: Column) -> Column:
+    """What a tree adds in its ``leaf``. MLlib numbers leaves in the order in which it prints them."""
+    outputs = [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
+    return F.lit(outputs)[leaf.cast("int")]
 
 
 def _errors_by_round(model: DemandModel, vectors: DataFrame) -> Iterator[tuple[float, float]]:
@@ -101,10 +101,10 @@ def _errors_by_round(model: DemandModel, vectors: DataFrame) -> Iterator[tuple[f
     for batch in itertools.batched(numbered, _TREES_PER_PASS):
         ensemble = first_trees(model.regressor, batch[-1][0] + 1).setLeafCol("leaves")
         leaves = ensemble.transform(vectors).withColumn("leaves", vector_to_array("leaves"))
-        added = {f"tree_{at}": _contribution(tree, weight, f"leaves[{at}]") for at, (tree, weight) in batch[1:]}
+        added = {f"tree_{at}": _contribution(tree, weight, F.col("leaves")[at]) for at, (tree, weight) in batch[1:]}
         # Earlier rounds are what is left of the prediction as the last trees are taken away again.
-        outputs = reversed(list(itertools.accumulate(["prediction", *reversed(added)], "{} - {}".format)))
-        staged = derive(leaves, **added).selectExpr("split", LABEL, f"posexplode(array({', '.join(outputs)}))")
-        errors = summarise(staged, ["split", "pos"], error=rmsle(LABEL, model.nights("col")))
+        outputs = reversed(list(itertools.accumulate(map(F.col, ["prediction", *reversed(added)]), operator.sub)))
+        staged = leaves.withColumns(added).select("split", LABEL, F.posexplode(F.array(*outputs)))
+        errors = staged.groupBy("split", "pos").agg(rmsle(F.col(LABEL), model.nights(F.col("col"))).alias("error"))
         measured = {(row.split, row.pos): row.error for row in errors.collect()}
         yield from ((measured["train", at], measured["val", at]) for at in range(len(batch)))

@@ -3,9 +3,9 @@
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.models.least_squares import fit_groups
-from nightyield.operators.relational import derive, summarise
 from nightyield.session import checkpoint
 
 # With less variation of the log price left than this, no slope can be told from the fixed effects.
@@ -14,13 +14,12 @@ _MIN_PRICE_VARIANCE = 1e-8
 
 def listing_elasticity(features: DataFrame) -> DataFrame:
     """Each listing's own slope over its months with a positive price; null below three months or at one price."""
-    slope = "if(min(paid_booked) = max(paid_booked), 0, regr_slope(log1p(booked), ln(price)))"
-    priced = derive(features, price="if(txn_price > 0, txn_price, NULL)", paid_booked="if(txn_price > 0, booked, NULL)")
-    return summarise(
-        priced,
-        ["id"],
-        months="count(price)",
-        elasticity=f"CASE WHEN count(price) >= 3 AND min(price) < max(price) THEN round({slope}, 6) END",
+    paid = F.col("txn_price") > 0
+    price, booked = F.when(paid, F.col("txn_price")), F.when(paid, F.col("booked"))
+    slope = F.when(F.min(booked) == F.max(booked), 0).otherwise(F.regr_slope(F.log1p(booked), F.ln(price)))
+    measurable = (F.count(price) >= 3) & (F.min(price) < F.max(price))
+    return features.groupBy("id").agg(
+        F.count(price).alias("months"), F.when(measurable, F.round(slope, 6)).alias("elasticity")
     )
 
 
@@ -30,14 +29,14 @@ def market_elasticity(features: DataFrame) -> DataFrame:
     Centring every listing's rows on their own mean removes the listing effects, of which there may be billions.
     What is left has one unknown per month plus the slope, so its size depends on the calendar only.
     """
+    observation = F.struct("year_month", F.ln("txn_price").alias("x"), F.log1p("booked").alias("y"))
     listings = checkpoint(
-        summarise(
-            features.where("txn_price > 0"),
-            ["room_type", "id"],
-            seen="collect_list(struct(year_month, ln(txn_price) AS x, log1p(booked) AS y))",
-        ).selectExpr("room_type", "seen.year_month AS months", "seen.x", "seen.y")
+        features.where(F.col("txn_price") > 0)
+        .groupBy("room_type", "id")
+        .agg(F.collect_list(observation).alias("seen"))
+        .select("room_type", F.col("seen.year_month").alias("months"), "seen.x", "seen.y")
     )
-    months = np.array(sorted(row[0] for row in listings.selectExpr("explode(months)").distinct().collect()))
+    months = np.array(sorted(row[0] for row in listings.select(F.explode("months")).distinct().collect()))
     size = len(months)
 
     def cross_products(part: pd.DataFrame) -> np.ndarray:
@@ -66,9 +65,9 @@ def market_elasticity(features: DataFrame) -> DataFrame:
         (xx, xy), _ = products[size:-1, size:-1] - by_month.T @ inverse @ by_month
         return np.array([row_count, listing_count, xy / xx if xx / row_count >= _MIN_PRICE_VARIANCE else np.nan])
 
-    return fit_groups(listings, "room_type", cross_products, solve).selectExpr(
+    return fit_groups(listings, "room_type", cross_products, solve).select(
         "room_type",
-        "bigint(rint(solution[0])) AS row_count",
-        "bigint(rint(solution[1])) AS listings",
-        "nanvl(solution[2], NULL) AS elasticity",
+        F.rint(F.col("solution")[0]).cast("long").alias("row_count"),
+        F.rint(F.col("solution")[1]).cast("long").alias("listings"),
+        F.nanvl(F.col("solution")[2], F.lit(None)).alias("elasticity"),
     )

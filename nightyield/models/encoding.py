@@ -9,8 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightyield.functions.numbers import double
-from nightyield.operators.relational import derive, summarise
 from nightyield.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from nightyield.sources.commits import CommitLog
 
@@ -26,20 +24,21 @@ def _sized(width: int) -> dict:
     return {"ml_attr": {"num_attrs": width}}
 
 
-def _values(rows: DataFrame, column: str, hash_buckets: int | None, prefix: str = "") -> str:
-    """SQL for the array of what a row has in a category, which is a text or an array of texts."""
+def _values(rows: DataFrame, column: str, hash_buckets: int | None, prefix: str = "") -> Column:
+    """The array of what a row has in a category, which is a text or an array of texts."""
 
-    def token(value: str) -> str:
-        bucket = f"nvl2({value}, '#' || pmod(xxhash64({value}), {hash_buckets}), NULL)"
-        return f"'{prefix}' || {bucket if hash_buckets else value}"
+    def token(value: Column) -> Column:
+        if hash_buckets:
+            value = F.when(value.isNotNull(), F.concat(F.lit("#"), F.pmod(F.xxhash64(value), F.lit(hash_buckets))))
+        return F.concat(F.lit(prefix), value)
 
     is_list = dict(rows.dtypes)[column].startswith("array")
-    return f"coalesce(transform({column}, item -> {token('item')}), array())" if is_list else f"array({token(column)})"
+    return F.coalesce(F.transform(column, token), F.array()) if is_list else F.array(token(F.col(column)))
 
 
 def _medians(rows: DataFrame, numeric: Sequence[str]) -> dict[str, float]:
-    estimates = (f"coalesce(percentile_approx(double({name}), 0.5), 0) AS {name}" for name in numeric)
-    return rows.selectExpr(*estimates).first().asDict()
+    estimates = (F.percentile_approx(F.col(name).cast("double"), 0.5).alias(name) for name in numeric)
+    return rows.agg(*estimates).fillna(0).first().asDict()
 
 
 @dataclass(frozen=True)
@@ -70,9 +69,9 @@ class FeatureEncoder:
 
         Values are sorted by code point and none is dropped; more than ``max_indicators`` are an error.
         """
-        lists = ", ".join(_values(rows, name, hash_buckets) for name in categorical)
-        cells = derive(rows.selectExpr(f"posexplode(array({lists})) AS (category, value)"), value="explode(value)")
-        seen = cells.where("value IS NOT NULL").distinct().take(max_indicators + 1)
+        lists = F.array(*(_values(rows, name, hash_buckets) for name in categorical))
+        cells = rows.select(F.posexplode(lists).alias("category", "value")).withColumn("value", F.explode("value"))
+        seen = cells.where(F.col("value").isNotNull()).distinct().take(max_indicators + 1)
         if len(seen) > max_indicators:
             raise ValueError(f"The categories have over {max_indicators} values, too many without hash_buckets")
         categories: dict[str, list[str]] = {name: [] for name in categorical}
@@ -103,11 +102,12 @@ class FeatureEncoder:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. A null or unseen category leaves all of its indicators 0."""
 
-        def vector(name: str, values: list[str]) -> Column:
-            return array_to_vector(F.expr(f"array({', '.join(values)})")).alias(name, metadata=_sized(len(values)))
+        def vector(name: str, values: list[Column]) -> Column:
+            return array_to_vector(F.array(*values)).alias(name, metadata=_sized(len(values)))
 
-        numbers = [f"coalesce(double({name}), {double(self.medians.get(name, MISSING))})" for name in self.numeric]
-        markers = [f"double({name} IS NULL)" for name in self.medians]
+        stand_ins = {name: self.medians.get(name, MISSING) for name in self.numeric}
+        numbers = [F.coalesce(F.col(name).cast("double"), F.lit(stand_in)) for name, stand_in in stand_ins.items()]
+        markers = [F.col(name).isNull().cast("double") for name in self.medians]
         parts = {"_numbers": numbers, "_indicators": self.indicators, "_markers": markers}
         dense = (vector(name, parts[name]) for name in ("_numbers", "_markers") if parts[name])
         assembler = VectorAssembler(inputCols=[name for name in parts if parts[name]], outputCol="_features")
@@ -120,45 +120,40 @@ class FeatureEncoder:
         hot = self.with_indicators(rows).withColumn("_indicators", F.unwrap_udt("_indicators")["indices"])
         slots, first = {}, 0
         for column, values in self.categories.items():
-            slots[f"{column}_slot"] = f"get(filter(_indicators, at -> at >= {first} AND at < {first + len(values)}), 0)"
+            own = F.filter("_indicators", lambda at: (at >= first) & (at < first + len(values)))
+            slots[f"{column}_slot"] = F.get(own, 0)
             first += len(values)
-        return derive(hot, **slots, width=str(first)).drop("_indicators")
+        return hot.withColumns({**slots, "width": F.lit(first)}).drop("_indicators")
 
     def describe(self, encoded: DataFrame, by: str) -> DataFrame:
         """Per value of ``by`` and position of the vector: the missing and the non-zero cells, and the mean."""
         vectors = encoded.select(by, F.unwrap_udt("features").alias("vector"))
         # Only stored entries are expanded, so the cost doesn't grow with the number of indicators.
-        entries = vectors.selectExpr(by, "vector.indices", "posexplode(vector.values) AS (at, value)")
-        sums = summarise(
-            derive(entries, position="coalesce(indices[at], at)"),
-            [by, "position"],
-            missing_count=f"count_if(value = {MISSING}D)",
-            nonzero_count=f"count_if(value NOT IN (0, {MISSING}D))",
-            total=f"sum(value) FILTER (WHERE value != {MISSING}D)",
+        entries = vectors.select(by, "vector.indices", F.posexplode("vector.values").alias("at", "value"))
+        value = F.col("value")
+        sums = entries.groupBy(by, F.coalesce(F.col("indices")[F.col("at")], "at").alias("position")).agg(
+            F.count_if(value == MISSING).alias("missing_count"),
+            F.count_if(~value.isin(0.0, MISSING)).alias("nonzero_count"),
+            F.sum(F.when(value != MISSING, value)).alias("total"),
         )
         width = len(self.feature_names)
-        positions = summarise(encoded, [by], row_count="count(*)").selectExpr(
-            "*", f"explode(sequence(0, {width - 1})) AS position"
-        )
+        every_position = F.explode(F.sequence(F.lit(0), F.lit(width - 1)))
         named = pa.table({"position": pa.array(range(width), pa.int32()), "feature": self.feature_names})
+        mean = F.try_divide("total", F.col("count") - F.col("missing_count"))
         return (
-            positions.join(sums, [by, "position"], "left")
+            encoded.groupBy(by)
+            .count()
+            .withColumn("position", every_position)
+            .join(sums, [by, "position"], "left")
             .fillna(0)
             .join(F.broadcast(encoded.sparkSession.createDataFrame(named)), "position")
-            .selectExpr(
-                by,
-                "position",
-                "feature",
-                "missing_count",
-                "nonzero_count",
-                "try_divide(total, row_count - missing_count) AS mean_value",
-            )
+            .select(by, "position", "feature", "missing_count", "nonzero_count", mean.alias("mean_value"))
         )
 
     def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``_indicators``."""
         # MLlib refuses an empty vocabulary; no token is ever empty, so that stand-in never matches.
         vocabulary = self.indicators or [""]
-        tokens = ", ".join(_values(rows, name, self.hash_buckets, f"{name}=") for name in self.categories)
+        tokens = F.concat(*(_values(rows, name, self.hash_buckets, f"{name}=") for name in self.categories))
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators", binary=True)
-        return counter.transform(derive(rows, _tokens=f"concat({tokens})")).drop("_tokens")
+        return counter.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")

@@ -6,16 +6,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightyield.functions.metrics import rmsle
+from nightyield.functions.numbers import rmsle
+from nightyield.functions.parsing import list_items
 from nightyield.models.demand import Boosting, TrainingSet, predictions
 from nightyield.operators.calendar import monthly_calendar
 from nightyield.operators.features import with_features
-from nightyield.operators.market import AMENITIES, VERIFICATIONS, with_activity
-from nightyield.operators.panel import join_panel, monthly_listings, read_sides
+from nightyield.operators.market import with_activity
+from nightyield.operators.panel import monthly_listings, read_sides
 from nightyield.operators.places import PLACE_COLUMNS, clean_place_names
-from nightyield.operators.relational import derive
 from nightyield.operators.validation import require_rows
-from nightyield.schemas import CATEGORICAL_FEATURES, MODEL_COLUMNS, NUMERIC_FEATURES, names
+from nightyield.schemas import CATEGORICAL_FEATURES, KEYS, MODEL_COLUMNS, NUMERIC_FEATURES, names
 from nightyield.session import concurrently, stage, together
 
 
@@ -45,9 +45,13 @@ def candidate_rows(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFram
         lambda: clean_place_names(raw_listings),
     )
     placed = listings.drop(*PLACE_COLUMNS).join(places, ["id", "source_file"], "left")
-    panel = with_activity(join_panel(monthly_calendar(nights), monthly_listings(placed)))
+    panel = with_activity(monthly_calendar(nights).join(monthly_listings(placed), list(KEYS)))
     added = [name for group in GROUPS.values() for name in (*group.numeric, *group.categorical)]
-    return derive(with_features(panel), amenities=AMENITIES, verifications=VERIFICATIONS).select(*MODEL_COLUMNS, *added)
+    lists = {
+        "amenities": list_items(F.col("amenities"), "{}", '"'),
+        "verifications": list_items(F.col("host_verifications"), "[]", "'"),
+    }
+    return with_features(panel).withColumns(lists).select(*MODEL_COLUMNS, *added)
 
 
 def compare_groups(rows: DataFrame, boosting: Boosting, validation_month: str, model_folder: str) -> DataFrame:
@@ -64,7 +68,8 @@ def compare_groups(rows: DataFrame, boosting: Boosting, validation_month: str, m
         training = TrainingSet.prepare(train, numeric, categorical, hash_buckets=boosting.hash_buckets)
         model = training.boost(boosting)
         model.save(spark, f"{model_folder}/{name}")
-        measured = predictions(model, validation).selectExpr("count(*) AS val_rows", f"{rmsle()} AS val_rmsle").first()
+        error = rmsle(F.col("actual"), F.col("pred"))
+        measured = predictions(model, validation).agg(F.count("*").alias("val_rows"), error.alias("val_rmsle")).first()
         fitted = {"feature_group": name, "width": len(model.encoder.feature_names), "train_rows": training.row_count}
         return fitted | measured.asDict()
 

@@ -1,5 +1,6 @@
 """One demand model per neighbourhood, with the global model standing in where history is thin."""
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -12,30 +13,30 @@ from nightyield.functions.numbers import signed_log
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet
 from nightyield.models.encoding import FeatureEncoder
 from nightyield.models.least_squares import fit_groups
-from nightyield.operators.relational import derive, lookup, salted_join, summarise
+from nightyield.operators.relational import lookup, salted_join
 from nightyield.schemas import BOOKED_TRENDS, LABEL, NUMERIC_FEATURES
 from nightyield.session import stage, together
 from nightyield.sources.commits import CommitLog
 
 _ROWS_PER_SHARD = 100_000
 
-# A linear model needs long-tailed amounts on a log scale, and a marker for each missing value.
-_SCALED = [name if name in BOOKED_TRENDS else signed_log(f"double({name})") for name in NUMERIC_FEATURES]
-_TERMS = (
-    "1D",
-    *(f"coalesce({scaled}, 0)" for scaled in _SCALED),
-    *(f"double({name} IS NULL)" for name in NUMERIC_FEATURES),
-    "sin(month * pi() / 6)",
-    "cos(month * pi() / 6)",
-)
-
 
 def _with_terms(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     """Add the array ``_terms``, the intercept first. The neighbourhood is constant in a local model, so left out."""
     categories = {name: values for name, values in encoder.categories.items() if name != "neighbourhood"}
     indicated = replace(encoder, categories=categories).with_indicators(rows)
-    terms = F.concat(F.expr(f"array({', '.join(_TERMS)})"), vector_to_array("_indicators"))
-    return indicated.withColumn("_terms", terms).drop("_indicators")
+    # A linear model needs long-tailed amounts on a log scale, and a marker for each missing value.
+    numbers = {name: F.col(name).cast("double") for name in NUMERIC_FEATURES}
+    scaled = (number if name in BOOKED_TRENDS else signed_log(number) for name, number in numbers.items())
+    season = F.col("month") * math.pi / 6
+    terms = F.array(
+        F.lit(1.0),
+        *(F.coalesce(number, F.lit(0.0)) for number in scaled),
+        *(number.isNull().cast("double") for number in numbers.values()),
+        F.sin(season),
+        F.cos(season),
+    )
+    return indicated.withColumn("_terms", F.concat(terms, vector_to_array("_indicators"))).drop("_indicators")
 
 
 def _fit_ridges(rows: DataFrame, encoder: FeatureEncoder, min_rows: int, penalty: float) -> DataFrame:
@@ -52,11 +53,11 @@ def _fit_ridges(rows: DataFrame, encoder: FeatureEncoder, min_rows: int, penalty
         slopes = np.linalg.solve(centred[:-1, :-1] + np.diag(penalties), centred[:-1, -1])
         return np.concatenate([[means[-1] - means[:-1] @ slopes], slopes])
 
-    sizes = summarise(rows.where("neighbourhood IS NOT NULL"), ["neighbourhood"], train_rows="count(*)")
-    large = lookup(sizes.where(f"train_rows >= {int(min_rows)}"))
+    sizes = rows.groupBy("neighbourhood").agg(F.count("*").alias("train_rows"))
+    large = lookup(sizes.where(F.col("neighbourhood").isNotNull() & (F.col("train_rows") >= min_rows)))
     # Rows of a neighbourhood are brought together to share one matrix, but a large one is spread over shards.
-    shard = f"pmod(xxhash64(id, year_month), ceil(train_rows / {_ROWS_PER_SHARD}))"
-    sharded = derive(rows.join(large, "neighbourhood"), _shard=shard).repartition("neighbourhood", "_shard")
+    shard = F.pmod(F.xxhash64("id", "year_month"), F.ceil(F.col("train_rows") / _ROWS_PER_SHARD))
+    sharded = rows.join(large, "neighbourhood").withColumn("_shard", shard).repartition("neighbourhood", "_shard")
     terms = _with_terms(sharded.sortWithinPartitions("neighbourhood"), encoder)
     fitted = fit_groups(terms.select("neighbourhood", "_terms", LABEL), "neighbourhood", cross_products, ridge)
     return fitted.join(large, "neighbourhood").withColumnRenamed("solution", "coefficients")
@@ -85,13 +86,15 @@ class LocalModels:
         """Add ``pred``, the ``model_level`` that made it, and the ``train_rows`` of that model."""
         placed = salted_join(rows, self.local, ["neighbourhood"], "left")
         scored = _with_terms(self.fallback.predict(placed), self.fallback.encoder)
-        linear = "aggregate(zip_with(_terms, coefficients, (x, w) -> x * w), 0D, (total, part) -> total + part)"
-        return derive(
-            scored,
-            pred=f"if(coefficients IS NULL, pred, {self.fallback.floored(linear)})",
-            model_level="if(coefficients IS NULL, 'global', 'local')",
-            train_rows=f"coalesce(train_rows, {self.fallback_rows})",
-        ).drop("_terms", "coefficients")
+        parts = F.zip_with("_terms", "coefficients", lambda term, weight: term * weight)
+        linear = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+        is_global = F.col("coefficients").isNull()
+        chosen = {
+            "pred": F.when(is_global, F.col("pred")).otherwise(self.fallback.floored(linear)),
+            "model_level": F.when(is_global, "global").otherwise("local"),
+            "train_rows": F.coalesce("train_rows", F.lit(self.fallback_rows)),
+        }
+        return scored.withColumns(chosen).drop("_terms", "coefficients")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make these the current models at ``path``."""

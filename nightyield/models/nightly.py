@@ -1,52 +1,38 @@
 """The chance that a single night is booked at a given price, and the nightly prices that follow from it."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key, week_start
-from nightyield.functions.numbers import double
 from nightyield.operators.calendar import pack_months, unpack_nights, with_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
-from nightyield.operators.relational import derive, first_per_key, summarise
+from nightyield.operators.relational import first_per_key
 from nightyield.operators.validation import require_rows
 from nightyield.session import checkpoint
 from nightyield.sources.commits import CommitLog
 
 
-def _earlier(months: str) -> str:
-    return f"OVER (PARTITION BY id ORDER BY year_month ROWS BETWEEN {months} PRECEDING AND 1 PRECEDING)"
-
-
-_TRACK_RECORD = {
-    "last_occupancy": f"sum(booked) {_earlier('1')} / sum(nights) {_earlier('1')}",
-    "usual_occupancy": f"(sum(booked) {_earlier('UNBOUNDED')} + 1) / (sum(nights) {_earlier('UNBOUNDED')} + 2)",
-    # A listing without earlier prices is measured against this month's, so that it too responds to price.
-    "last_log_price": f"coalesce(avg(ln(txn_price)) {_earlier('1')}, ln(txn_price))",
-    "usual_log_price": f"coalesce(avg(ln(txn_price)) {_earlier('UNBOUNDED')}, ln(txn_price))",
-}
-
-_MARKUP = "coalesce(ln(txn_price) - usual_log_price, 0)"
-
-# The further a price lies beyond e times the usual one, or below its e-th part, the likelier it is mistyped, and the
-# less its night weighs in the fit. Scoring treats all prices alike.
-_WEIGHT = f"1 / greatest(1, pow({_MARKUP}, 2))"
-
-_TERMS = (
-    _MARKUP,
-    "coalesce(ln(txn_price) - last_log_price, 0)",
-    "coalesce(ln(txn_price / 100), 0)",
-    "int(ln(txn_price) IS NULL)",
-    "coalesce(ln(usual_occupancy / (1 - usual_occupancy)), 0)",
-    "coalesce(last_occupancy - usual_occupancy, 0)",
-    "int(usual_occupancy IS NULL)",
-    "sin(month(date) * pi() / 6)",
-    "cos(month(date) * pi() / 6)",
-    *(f"int(weekday(date) = {weekday})" for weekday in range(1, 7)),
-)
+def _terms() -> dict[str, Column]:
+    """What the classifier knows of a night from ``with_track_record``. A term that can't be computed is zero."""
+    log_price, occupancy, season = F.ln("txn_price"), F.col("usual_occupancy"), F.month("date") * math.pi / 6
+    terms = {
+        "markup": log_price - F.col("usual_log_price"),
+        "price_change": log_price - F.col("last_log_price"),
+        "price_level": F.ln(F.col("txn_price") / 100),
+        "no_price": log_price.isNull(),
+        "usual_odds": F.ln(occupancy / (1 - occupancy)),
+        "occupancy_change": F.col("last_occupancy") - occupancy,
+        "no_record": occupancy.isNull(),
+        "season_sine": F.sin(season),
+        "season_cosine": F.cos(season),
+        **{f"weekday_{weekday}": F.weekday("date") == weekday for weekday in range(1, 7)},
+    }
+    return {name: F.coalesce(term.cast("double"), F.lit(0.0)) for name, term in terms.items()}
 
 
 def with_track_record(nights: DataFrame) -> DataFrame:
@@ -54,7 +40,17 @@ def with_track_record(nights: DataFrame) -> DataFrame:
 
     The months are checkpointed while still packed, since fitting and scoring both read them.
     """
-    return unpack_nights(checkpoint(derive(with_totals(pack_months(nights)), **_TRACK_RECORD)))
+    by_month = Window.partitionBy("id").orderBy("year_month")
+    last_month, all_earlier = by_month.rowsBetween(-1, -1), by_month.rowsBetween(Window.unboundedPreceding, -1)
+    log_price = F.ln("txn_price")
+    record = {
+        "last_occupancy": F.sum("booked").over(last_month) / F.sum("nights").over(last_month),
+        "usual_occupancy": (F.sum("booked").over(all_earlier) + 1) / (F.sum("nights").over(all_earlier) + 2),
+        # A listing without earlier prices is measured against this month's, so that it too responds to price.
+        "last_log_price": F.coalesce(F.avg(log_price).over(last_month), log_price),
+        "usual_log_price": F.coalesce(F.avg(log_price).over(all_earlier), log_price),
+    }
+    return unpack_nights(checkpoint(with_totals(pack_months(nights)).withColumns(record)))
 
 
 @dataclass(frozen=True)
@@ -66,28 +62,32 @@ class BookingClassifier:
     @classmethod
     def fit(cls, nights: DataFrame) -> "BookingClassifier":
         """Fit on all nights whose outcome is known."""
-        known = nights.where("booked IS NOT NULL")
+        known = nights.where(F.col("booked").isNotNull())
         require_rows(known, "the nights to train on")
-        features = array_to_vector(F.expr(f"array({', '.join(_TERMS)})"))
-        rows = known.select(features.alias("features"), "booked", F.expr(_WEIGHT).alias("weight"))
+        terms = _terms()
+        features = array_to_vector(F.array(*terms.values()))
+        # The further a price lies beyond e times the usual one, or below its e-th part, the likelier it is mistyped,
+        # and the less its night weighs in the fit. Scoring treats all prices alike.
+        weight = 1 / F.greatest(F.lit(1), terms["markup"] ** 2)
+        rows = known.select(features.alias("features"), "booked", weight.alias("weight"))
         learner = LogisticRegression(labelCol="booked", weightCol="weight", family="binomial", regParam=1e-4, tol=1e-4)
         return cls(learner.fit(rows))
 
     def predict(self, nights: DataFrame) -> DataFrame:
         """Add the ``probability`` of being booked at ``txn_price``, as a plain expression that needs no vector."""
-        terms = (f"{double(weight)} * {term}" for weight, term in zip(self.fitted.coefficients.toArray(), _TERMS))
-        log_odds = " + ".join([double(self.fitted.intercept), *terms])
-        return derive(nights, probability=f"1 / (1 + exp(-({log_odds})))")
+        weights = self.fitted.coefficients.toArray().tolist()
+        log_odds = sum((term * weight for term, weight in zip(_terms().values(), weights)), self.fitted.intercept)
+        return nights.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current classifier at ``path``."""
-        CommitLog(spark, path).publish(self.fitted.save, terms=_TERMS)
+        CommitLog(spark, path).publish(self.fitted.save, terms=list(_terms()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BookingClassifier":
         """The current classifier at ``path``."""
         folder, saved = CommitLog(spark, path).published()
-        if tuple(saved["terms"]) != _TERMS:
+        if saved["terms"] != list(_terms()):
             raise ValueError(f"The classifier at {path} was fitted on other features and has to be fitted again")
         return cls(LogisticRegressionModel.load(folder))
 
@@ -95,33 +95,28 @@ class BookingClassifier:
 def best_nightly_prices(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
     """For each night with a positive price, the candidate with the highest expected revenue; the lowest on a tie."""
     night = ["id", "date"]
-    valued = derive(
-        _valued_candidates(nights, classifier, grid, keys=night),
-        base_probability="max(if(grid_pos = 0, probability, NULL)) OVER (PARTITION BY id, date)",
-    )
-    return first_per_key(valued, night, "expected_revenue DESC, grid_pos").selectExpr(
-        *night, "asked AS txn_price", "grid_pos", "price", "probability", "base_probability", "expected_revenue"
-    )
+    at_base_price = F.max(F.when(F.col("grid_pos") == 0, F.col("probability"))).over(Window.partitionBy(*night))
+    valued = _valued_candidates(nights, classifier, grid, keys=night).withColumn("base_probability", at_base_price)
+    best = first_per_key(valued, night, F.desc("expected_revenue"), "grid_pos").withColumn("txn_price", F.col("asked"))
+    return best.select(*night, "txn_price", "grid_pos", "price", "probability", "base_probability", "expected_revenue")
 
 
 def weeks_starting_in(nights: DataFrame, month: str) -> DataFrame:
     """All nights of the weeks whose Monday lies in ``month``, also those in the month after."""
-    return nights.where(F.expr(month_key(week_start("date"))) == month)
+    return nights.where(month_key(week_start(F.col("date"))) == month)
 
 
 def best_weekly_rates(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid = DEFAULT_GRID) -> DataFrame:
     """For each listing and week from Monday, the one multiple of its nightly prices that is expected to earn most."""
     week = ["id", "week_start"]
-    candidates = _valued_candidates(derive(nights, week_start=week_start("date")), classifier, grid, keys=week)
-    weeks = summarise(
-        candidates,
-        [*week, "grid_pos", "price_rate"],
-        nights="count(*)",
-        expected_nights="sum(probability)",
-        expected_revenue="sum(expected_revenue)",
+    candidates = _valued_candidates(nights.withColumn("week_start", week_start(F.col("date"))), classifier, grid, week)
+    weeks = candidates.groupBy(*week, "grid_pos", "price_rate").agg(
+        F.count("*").alias("nights"),
+        F.sum("probability").alias("expected_nights"),
+        F.sum("expected_revenue").alias("expected_revenue"),
     )
-    base_revenue = "sum(if(grid_pos = 0, expected_revenue, 0)) OVER (PARTITION BY id, week_start)"
-    return first_per_key(derive(weeks, base_revenue=base_revenue), week, "expected_revenue DESC, grid_pos")
+    base_revenue = F.max(F.when(F.col("grid_pos") == 0, F.col("expected_revenue"))).over(Window.partitionBy(*week))
+    return first_per_key(weeks.withColumn("base_revenue", base_revenue), week, F.desc("expected_revenue"), "grid_pos")
 
 
 def _valued_candidates(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid, keys: list[str]) -> DataFrame:
@@ -129,8 +124,8 @@ def _valued_candidates(nights: DataFrame, classifier: BookingClassifier, grid: P
 
     Nights are partitioned by ``keys`` before they are expanded, so the candidates are never shuffled.
     """
-    priced = derive(nights.where("txn_price > 0"), asked="txn_price").repartition(*keys)
-    scored = classifier.predict(derive(grid.expand(priced, base="asked"), txn_price="price"))
-    night = ", ".join(dict.fromkeys([*keys, "date"]))
-    falling = derive(scored, probability=f"min(probability) OVER (PARTITION BY {night} ORDER BY price)")
-    return derive(falling, expected_revenue="price * probability")
+    priced = nights.where(F.col("txn_price") > 0).withColumn("asked", F.col("txn_price")).repartition(*keys)
+    scored = classifier.predict(grid.expand(priced, base="asked").withColumn("txn_price", F.col("price")))
+    by_price = Window.partitionBy(*dict.fromkeys([*keys, "date"])).orderBy("price")
+    falling = scored.withColumn("probability", F.min("probability").over(by_price))
+    return falling.withColumn("expected_revenue", F.col("price") * F.col("probability"))

@@ -1,4 +1,4 @@
-"""Compare models on months they have not seen. Fits that don't depend on each other run side by side."""
+"""Hold out months by time, and compare models on them. Fits that don't depend on each other run side by side."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -9,15 +9,50 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightyield.functions.metrics import rmsle
+from nightyield.functions.numbers import rmsle
 from nightyield.models.demand import LOSSES, Boosting, DemandModel, TrainingSet, fit_demand_model, predictions
-from nightyield.models.splits import Split
-from nightyield.operators.relational import derive, no_rows
 from nightyield.operators.validation import require_rows
-from nightyield.schemas import PREDICTION
+from nightyield.schemas import PREDICTION, ddl
 from nightyield.session import concurrently
 
 
+@dataclass(frozen=True)
+class Split:
+    """Model rows marked ``train``, ``val`` or ``test`` in the column ``split``."""
+
+    rows: DataFrame
+
+    @property
+    def train(self) -> DataFrame:
+        """The months before the first held-out one."""
+        return self.rows.where(F.col("split") == "train")
+
+    @property
+    def validation(self) -> DataFrame:
+        """The validation month; empty if there is none."""
+        return self.rows.where(F.col("split") == "val")
+
+    @property
+    def test(self) -> DataFrame:
+        """The test month."""
+        return self.rows.where(F.col("split") == "test")
+
+
+def split_by_month(rows: DataFrame, test_month: str, validation_month: str | None = None) -> Split:
+    """Hold out one test month and optionally one validation month. Months between or after them are dropped."""
+    if validation_month is not None and validation_month >= test_month:
+        raise ValueError(f"The validation month {validation_month} must precede the test month {test_month}")
+    month = F.col("year_month")
+    last_month = rows.agg(F.max(month)).first()[0]
+    if last_month is None or last_month < test_month:
+        raise ValueError(f"The data ends before the test month {test_month}")
+
+    split = F.when(month < (validation_month or test_month), "train").when(month == test_month, "test")
+    if validation_month is not None:
+        split = split.when(month == validation_month, "val")
+    return Split(rows.withColumn("split", split).where(F.col("split").isNotNull()))
+
+
 @dataclass(frozen=True)
 class Trial:
     """A fitted model and the table that it is measured by."""
@@ -43,11 +78,13 @@ def rolling_backtest(rows: DataFrame, boosting: Boosting, months: int = 3) -> Da
     def backtest(test_month: str) -> DataFrame:
         training = TrainingSet.for_trees(rows.where(month < test_month), boosting)
         predicted = predictions(training.boost(boosting), rows.where(month == test_month))
-        return derive(predicted, train_rows=f"{training.row_count}L")
+        return predicted.withColumn("train_rows", F.lit(training.row_count).cast("long"))
 
     # The earliest month taken is either one too many, or the very first, which has nothing to learn from.
     results = concurrently(rows.sparkSession, backtest, [row.year_month for row in latest[:-1]])
-    return reduce(DataFrame.unionByName, results, no_rows(rows.sparkSession, {**PREDICTION, "train_rows": "bigint"}))
+    if not results:
+        return rows.sparkSession.createDataFrame([], ddl({**PREDICTION, "train_rows": "bigint"}))
+    return reduce(DataFrame.unionByName, results)
 
 
 def tune(split: Split, base: Boosting, depths: Sequence[int] = (3, 6), losses: Sequence[str] = LOSSES) -> Trial:
@@ -61,7 +98,7 @@ def tune(split: Split, base: Boosting, depths: Sequence[int] = (3, 6), losses: S
     settings = [replace(base, max_depth=depth, loss=loss) for depth in sorted(depths) for loss in losses]
 
     def error_on(rows: DataFrame, model: DemandModel) -> float | None:
-        return predictions(model, rows).selectExpr(rmsle()).first()[0]
+        return predictions(model, rows).agg(rmsle(F.col("actual"), F.col("pred"))).first()[0]
 
     def attempt(boosting: Boosting) -> tuple[DemandModel, float]:
         model = training.boost(boosting)

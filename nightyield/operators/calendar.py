@@ -1,4 +1,4 @@
-"""From overlapping calendar snapshots to one row per listing and night, week or month.
+"""From overlapping calendar snapshots to one row per listing and night, week or month, with audits of the way there.
 
 The calendar is by far the largest table, so it is shuffled once, and *packed*: one row per listing and period,
 with a bit or an array slot for each of its days. That state has a fixed size however often a listing was fetched,
@@ -11,19 +11,18 @@ from pyspark.sql import functions as F
 from nightyield.functions.dates import month_start, week_start
 from nightyield.functions.numbers import median_of_sorted
 from nightyield.operators.cleansing import require_calendar, type_calendar, type_nights
-from nightyield.operators.relational import derive, summarise
-from nightyield.operators.snapshots import Schedule, file_dates
+from nightyield.operators.relational import lookup
+from nightyield.operators.snapshots import Schedule, file_dates, number_files
+from nightyield.schemas import KEYS, names
+from nightyield.session import checkpoint
 
 _PRICES = ("base_price", "txn_price")
 
-# The bit masks of a packed row, and what must hold for a night's bit to be set.
-_MASKS = {
-    "seen_days": "true",
-    "known_days": "booked IS NOT NULL",
-    "booked_days": "booked = 1",
-    **{f"{price}_days": f"{price} IS NOT NULL" for price in _PRICES},
-}
-PACKED_COLUMNS = (*_MASKS, *(f"{price}s" for price in _PRICES))
+# The bit masks of a packed row, and its arrays of prices.
+PACKED_COLUMNS = names("seen_days known_days booked_days base_price_days txn_price_days base_prices txn_prices")
+
+# 2^14 buckets per sketch give a standard error below one percent.
+_SKETCH_BITS = 14
 
 
 def schedule_of(raw: DataFrame) -> Schedule:
@@ -40,10 +39,10 @@ def governed_rows(raw: DataFrame, schedule: Schedule | None = None) -> DataFrame
     schedule = schedule or schedule_of(raw)
     # The join implies this filter, but only a filter lets the scan skip the other files.
     rows = raw.where(F.col("source_file").isin([span.source_file for span in schedule.spans]))
-    days = schedule.days(raw.sparkSession)
-    written = days.selectExpr("source_file", "string(date) AS date", "date AS night", "year_month")
+    days = schedule.days(raw.sparkSession).withColumnRenamed("date", "night")
+    written = days.select("source_file", F.col("night").cast("string").alias("date"), "night", "year_month")
     matched = rows.drop("night", "year_month").join(written, ["source_file", "date"])
-    return type_nights(matched, "night", "year_month")
+    return type_nights(matched, F.col("night"), "year_month")
 
 
 def trim_snapshots(raw: DataFrame) -> DataFrame:
@@ -60,47 +59,51 @@ def trim_snapshots(raw: DataFrame) -> DataFrame:
 
 def pack_months(nights: DataFrame, *within: str) -> DataFrame:
     """One packed row per listing, month and ``within`` columns. Repeated nights count with their greatest values."""
-    return _pack(derive(nights, day="day(date) - 1"), ["id", "year_month", *within], length=31)
+    return _pack(nights.withColumn("day", F.day("date") - 1), ["id", "year_month", *within], length=31)
 
 
 def pack_files(raw: DataFrame) -> DataFrame:
     """Everything that raw calendar rows say, overlaps included: one packed row per listing, month and file."""
     # A row without a valid date fills no slot, so it is cheapest to drop what is left of such rows afterwards.
-    nights = type_calendar(raw, "left(date, 7) AS year_month")
-    return pack_months(nights, "source_file").where("seen_days IS NOT NULL")
+    nights = type_calendar(raw, F.substring("date", 1, 7).alias("year_month"))
+    return pack_months(nights, "source_file").where(F.col("seen_days").isNotNull())
 
 
 def days_in(months: DataFrame, mask: str) -> DataFrame:
     """Repeat each monthly row for every bit of its column ``mask``, adding the bit's number ``day`` and ``date``."""
-    days = derive(months, date=month_start("year_month")).selectExpr("*", "explode(sequence(0, 30)) AS day")
-    return derive(days.where(f"getbit({mask}, day) = 1"), date="date_add(date, day)")
+    return (
+        months.withColumn("date", month_start(F.col("year_month")))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit(mask, "day") == 1)
+        .withColumn("date", F.date_add("date", "day"))
+    )
 
 
 def packed_file_dates(packed: DataFrame) -> DataFrame:
     """Each file of ``pack_files`` with its ``scraped_date``."""
-    days_before_first = "bit_count(bigint(~seen_days & (seen_days - 1)))"
-    first_night = f"date_add({month_start('year_month')}, {days_before_first})"
-    return summarise(packed, ["source_file"], scraped_date=f"min({first_night})")
+    seen = F.col("seen_days")
+    days_before_first = F.bit_count(F.bitwise_not(seen).bitwiseAND(seen - 1).cast("long"))
+    first_night = F.date_add(month_start(F.col("year_month")), days_before_first)
+    return packed.groupBy("source_file").agg(F.min(first_night).alias("scraped_date"))
 
 
 def unpack_nights(months: DataFrame) -> DataFrame:
     """One row per night of packed months, with its ``date``, ``booked`` and prices. Other columns are repeated."""
-    return derive(
-        days_in(months, "seen_days"),
-        booked="CASE WHEN getbit(known_days, day) = 1 THEN int(getbit(booked_days, day)) END",
-        **{price: f"{price}s[day]" for price in _PRICES},
-    ).drop("day", *PACKED_COLUMNS)
+    booked = F.when(F.getbit("known_days", "day") == 1, F.getbit("booked_days", "day").cast("int"))
+    prices = {price: F.col(f"{price}s")[F.col("day")] for price in _PRICES}
+    return days_in(months, "seen_days").withColumns({"booked": booked, **prices}).drop("day", *PACKED_COLUMNS)
 
 
 def with_totals(packed: DataFrame) -> DataFrame:
     """Add each packed row's ``nights`` seen, nights ``booked`` and exact median prices."""
     # A descending sort puts the days without a price last.
-    ranked = derive(packed, **{price: f"sort_array({price}s, false)" for price in _PRICES})
-    return derive(
-        ranked,
-        nights="bigint(bit_count(seen_days))",
-        booked="bigint(bit_count(booked_days))",
-        **{price: median_of_sorted(price, count=f"bit_count({price}_days)") for price in _PRICES},
+    ranked = packed.withColumns({price: F.sort_array(f"{price}s", asc=False) for price in _PRICES})
+    return ranked.withColumns(
+        {
+            "nights": F.bit_count("seen_days").cast("long"),
+            "booked": F.bit_count("booked_days").cast("long"),
+            **{price: median_of_sorted(F.col(price), count=F.bit_count(f"{price}_days")) for price in _PRICES},
+        }
     )
 
 
@@ -111,17 +114,90 @@ def monthly_calendar(nights: DataFrame) -> DataFrame:
 
 def weekly_calendar(nights: DataFrame) -> DataFrame:
     """Nights seen, nights booked and median prices per listing and week, from Monday. Nights may repeat."""
-    weeks = _pack(derive(nights, week_start=week_start("date"), day="weekday(date)"), ["id", "week_start"], length=7)
+    placed = nights.withColumns({"week_start": week_start(F.col("date")), "day": F.weekday("date")})
+    weeks = _pack(placed, ["id", "week_start"], length=7)
     return with_totals(weeks).select("id", "week_start", "nights", "booked", *_PRICES)
 
 
 def _pack(nights: DataFrame, keys: list[str], length: int) -> DataFrame:
-    def slots(price: str) -> str:
-        return f"array({', '.join(f'max({price}) FILTER (WHERE day = {day})' for day in range(length))})"
-
-    return summarise(
-        nights,
-        keys,
-        **{mask: f"bit_or(if({condition}, shiftleft(1, day), 0))" for mask, condition in _MASKS.items()},
-        **{f"{price}s": slots(price) for price in _PRICES},
+    day, booked, prices = F.col("day"), F.col("booked"), {name: F.col(name) for name in _PRICES}
+    bit, on_day = F.call_function("shiftleft", F.lit(1), day), [day == slot for slot in range(length)]
+    return nights.groupBy(*keys).agg(
+        F.bit_or(bit).alias("seen_days"),
+        F.bit_or(F.when(booked.isNotNull(), bit).otherwise(0)).alias("known_days"),
+        F.bit_or(F.when(booked == 1, bit).otherwise(0)).alias("booked_days"),
+        *(F.bit_or(F.when(own.isNotNull(), bit).otherwise(0)).alias(f"{name}_days") for name, own in prices.items()),
+        *(F.array(*(F.max(F.when(today, own)) for today in on_day)).alias(f"{name}s") for name, own in prices.items()),
+    )
+
+
+def audit_files(raw: DataFrame) -> DataFrame:
+    """Per calendar file, the nights it governs and what becomes of each of its rows."""
+    spans = schedule_of(raw).table(raw.sparkSession)
+    night, kept = F.col("date"), F.col("kept")
+    nights = type_calendar(raw).join(spans, "source_file", "left")
+    nights = nights.withColumn("kept", (night < F.col("keep_before")).eqNullSafe(True))
+
+    # Sixty-four days fit in one bit mask, so distinct nights are counted without shuffling a row for each.
+    kept_bit = F.call_function("shiftleft", kept.cast("long"), F.unix_date(night).bitwiseAND(63))
+    stretches = nights.groupBy("source_file", "id", F.shiftright(F.unix_date(night), 6)).agg(
+        F.min(night).alias("first_night"),
+        F.max("keep_before").alias("keep_before"),
+        F.count("*").alias("row_count"),
+        F.count_if(night.isNull()).alias("undated_rows"),
+        F.count_if(night.isNotNull() & ~kept).alias("overlap_rows"),
+        F.bit_count(F.bit_or(kept_bit)).alias("kept_nights"),
+    )
+    totals = stretches.groupBy("source_file").agg(
+        F.min("first_night").alias("scraped_date"),
+        F.coalesce(F.max("keep_before"), F.min("first_night")).alias("keep_before"),
+        F.sum("row_count").alias("row_count"),
+        F.count_distinct("id").alias("listings"),
+        F.sum("undated_rows").alias("undated_rows"),
+        F.sum("overlap_rows").alias("overlap_rows"),
+        F.coalesce(F.sum("kept_nights"), F.lit(0)).alias("kept_nights"),
+    )
+    explained = F.col("undated_rows") + F.col("overlap_rows") + F.col("kept_nights")
+    return totals.withColumn("duplicate_rows", F.col("row_count") - explained)
+
+
+def late_booking_pickup(raw: DataFrame) -> DataFrame:
+    """How many nights changed hands between each file and the one before it, by weeks of lead time."""
+    months = checkpoint(pack_files(raw).select(*KEYS, "source_file", "seen_days", "known_days", "booked_days"))
+    files = lookup(number_files(packed_file_dates(months)))
+
+    # A file is the later half of its own pair and the earlier half of the next, so one aggregate compares them.
+    is_earlier = F.col("is_earlier")
+    halves = months.join(files, "source_file").withColumn("is_earlier", F.explode(F.lit([0, 1])))
+    pairs = halves.groupBy((F.col("file_number") + is_earlier).alias("file_number"), *KEYS).agg(
+        F.when(F.count("*") == 2, F.bit_and("known_days")).otherwise(0).alias("in_both"),
+        F.max(F.when(is_earlier == 1, F.col("booked_days"))).alias("earlier"),
+        F.max(F.when(is_earlier == 0, F.col("booked_days"))).alias("later"),
+    )
+    nights = days_in(pairs.where(F.col("in_both") != 0).join(files, "file_number"), "in_both")
+
+    earlier, later = F.getbit("earlier", "day"), F.getbit("later", "day")
+    weeks = nights.groupBy("source_file", (F.datediff("date", "scraped_date") / 7).cast("int").alias("lead_week")).agg(
+        F.count("*").alias("nights"),
+        F.count_if(earlier == 0).alias("free_before"),
+        F.count_if(earlier < later).alias("picked_up"),
+        F.count_if(earlier > later).alias("released"),
+    )
+    return weeks.withColumn("pickup_rate", F.try_divide("picked_up", "free_before"))
+
+
+def estimate_coverage(raw: DataFrame) -> DataFrame:
+    """Estimated distinct listings and listing-nights per month and for ``all``, from one pass of sketches."""
+    nights = type_calendar(raw, F.substring("date", 1, 7).alias("month"))
+    months = nights.groupBy(F.when(F.col("date").isNotNull(), F.col("month")).alias("year_month")).agg(
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg("id", _SKETCH_BITS).alias("listings"),
+        F.hll_sketch_agg(F.xxhash64("id", "date"), _SKETCH_BITS).alias("listing_nights"),
+    )
+    dated = months.where(F.col("year_month").isNotNull())
+    periods = dated.withColumn("period", F.explode(F.array("year_month", F.lit("all"))))
+    return periods.groupBy("period").agg(
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("listings")).alias("listings"),
+        F.hll_sketch_estimate(F.hll_union_agg("listing_nights")).alias("listing_nights"),
     )

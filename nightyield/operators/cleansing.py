@@ -1,11 +1,13 @@
 """Turn the text of raw snapshots into typed columns. No bad cell drops its row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key
 from nightyield.functions.numbers import finite
 from nightyield.functions.parsing import booked_flag, flag, iso_date, money, percentage
-from nightyield.operators.relational import derive, summarise
 from nightyield.operators.snapshots import file_dates, stamp_rows
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import FEES, RAW_CALENDAR, RAW_LISTING, names
@@ -32,20 +34,16 @@ _FLAGS = names("""
     is_location_exact host_is_superhost host_has_profile_pic host_identity_verified
 """)
 
+# The function that types each raw column; the others stay as they are.
 _LISTING_RULES = {
-    **{name: finite(name) for name, kind in RAW_LISTING.items() if kind == "double"},
-    **{name: f"lower({name})" for name in _CATEGORIES},
-    **{name: iso_date(name) for name in _DATES},
-    **{name: percentage(name) for name in _RATES},
-    **{name: flag(name) for name in _FLAGS},
-    **{name: money(name) for name in FEES},
-}
-_CALENDAR_RULES = {
-    "date": iso_date("date"),
-    "available": booked_flag("available"),
-    "price": money("price"),
-    "adjusted_price": money("adjusted_price"),
+    **{name: finite for name, kind in RAW_LISTING.items() if kind == "double"},
+    **dict.fromkeys(_CATEGORIES, F.lower),
+    **dict.fromkeys(_DATES, iso_date),
+    **dict.fromkeys(_RATES, percentage),
+    **dict.fromkeys(_FLAGS, flag),
+    **dict.fromkeys(FEES, money),
 }
+_CALENDAR_RULES = {"date": iso_date, "available": booked_flag, "price": money, "adjusted_price": money}
 
 
 def require_calendar(raw: DataFrame) -> None:
@@ -61,35 +59,36 @@ def require_listings(raw: DataFrame) -> None:
 def type_listings(raw: DataFrame, *carried: str) -> DataFrame:
     """The kept listing columns, typed and renamed, and the ``carried`` ones. Row by row, so streams work too."""
     require_listings(raw)
-    typed = (f"{_LISTING_RULES.get(name, name)} AS {LISTING_RENAMES.get(name, name)}" for name in RAW_LISTING)
-    return raw.selectExpr(*typed, *carried, "source_file")
+    typed = (_LISTING_RULES[name](F.col(name)).alias(name) if name in _LISTING_RULES else name for name in RAW_LISTING)
+    return raw.select(*typed, *carried, "source_file").withColumnsRenamed(LISTING_RENAMES)
 
 
-def type_nights(raw: DataFrame, night: str, *carried: str) -> DataFrame:
-    """Typed calendar rows whose ``date`` is the SQL expression ``night``, with the ``carried`` columns."""
+def type_nights(raw: DataFrame, night: Column, *carried: Column | str) -> DataFrame:
+    """Typed calendar rows whose ``date`` is ``night``, with the ``carried`` columns."""
     # Most nights have no discount, and then one parsed price serves for both.
-    return derive(raw, txn_price=_CALENDAR_RULES["adjusted_price"]).selectExpr(
-        "listing_id AS id",
-        f"{night} AS date",
+    base_price = F.when(F.col("price") == F.col("adjusted_price"), F.col("txn_price")).otherwise(money(F.col("price")))
+    return raw.withColumn("txn_price", money(F.col("adjusted_price"))).select(
+        F.col("listing_id").alias("id"),
+        night.alias("date"),
         "available",
-        f"{_CALENDAR_RULES['available']} AS booked",
-        f"if(price = adjusted_price, txn_price, {_CALENDAR_RULES['price']}) AS base_price",
+        booked_flag(F.col("available")).alias("booked"),
+        base_price.alias("base_price"),
         "txn_price",
         *carried,
         "source_file",
     )
 
 
-def type_calendar(raw: DataFrame, *carried: str) -> DataFrame:
+def type_calendar(raw: DataFrame, *carried: Column | str) -> DataFrame:
     """Typed nights, with the ``carried`` columns. Row by row, so streams work too."""
     require_calendar(raw)
-    return type_nights(raw, _CALENDAR_RULES["date"], *carried)
+    return type_nights(raw, iso_date(F.col("date")), *carried)
 
 
 def cleanse_listings(raw: DataFrame) -> DataFrame:
     """Typed listing rows, each with the date and month of its file rather than of its own visit."""
     require_listings(raw)
-    files = derive(file_dates(raw, "last_scraped"), year_month=month_key("scraped_date"))
+    files = file_dates(raw, "last_scraped").withColumn("year_month", month_key(F.col("scraped_date")))
     return type_listings(stamp_rows(raw, files), "scraped_date", "year_month").drop("last_scraped")
 
 
@@ -107,13 +106,14 @@ def unparsed_cells(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFram
     require_calendar(raw_calendar)
     require_listings(raw_listings)
 
-    def failures(raw: DataFrame, kind: str, rules: dict[str, str]) -> DataFrame:
-        filled = {name: f"string({name}) != ''" for name in rules}
-        counts = (f"struct('{name}', count_if({filled[name]}), count({rule}))" for name, rule in rules.items())
-        columns = summarise(raw, ["source_file"], counts=f"array({', '.join(counts)})").selectExpr(
-            f"'{kind}' AS kind", "source_file", "inline(counts) AS (column_name, filled_cells, parsed_cells)"
-        )
-        return derive(columns, unparsed_cells="filled_cells - parsed_cells").drop("parsed_cells")
+    def failures(raw: DataFrame, kind: str, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+        counts = []
+        for name, rule in rules.items():
+            filled = F.count_if(F.col(name).cast("string") != "")
+            unparsed = (filled - F.count(rule(F.col(name)))).alias("unparsed_cells")
+            counts.append(F.struct(F.lit(name).alias("column_name"), filled.alias("filled_cells"), unparsed))
+        files = raw.groupBy("source_file").agg(F.array(*counts).alias("counts"))
+        return files.select(F.lit(kind).alias("kind"), "source_file", F.inline("counts"))
 
     calendar = failures(raw_calendar, "calendar", _CALENDAR_RULES)
-    return calendar.unionByName(failures(raw_listings, "listings", _LISTING_RULES)).where("unparsed_cells > 0")
+    return calendar.unionByName(failures(raw_listings, "listings", _LISTING_RULES)).where(F.col("unparsed_cells") > 0)

@@ -1,56 +1,16 @@
 """Every feature, defined once for the feature store, for training and for scoring."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from nightyield.functions.categories import luxury_flag, property_bucket
 from nightyield.functions.dates import month_start, whole_months
 from nightyield.functions.numbers import median_of_three
-from nightyield.functions.parsing import money
+from nightyield.functions.parsing import luxury_flag, money, property_bucket
 from nightyield.operators.calendar import unpack_nights
-from nightyield.operators.relational import derive
 from nightyield.schemas import FEATURE_TABLES, FEES, KEYS
 
-# The day that ages and year flags are measured from. A request has no snapshot, so models use the month's start.
-SNAPSHOT_ANCHOR = "scraped_date"
-MONTH_ANCHOR = month_start("year_month")
-
 LAGS = (1, 2, 3)
 
-# A listing has one row per month, so no listing makes a large window.
-BY_MONTH = "(PARTITION BY id ORDER BY year_month)"
-
-PER_GUEST = {"price_per_guest": "try_divide(txn_price, guests_included)"}
-
-_PRICE_MEDIAN = median_of_three("txn_price", "price_lag_1", "price_lag_2")
-_BOOKED_MEDIAN = median_of_three("booked_lag_1", "booked_lag_2", "booked_lag_3")
-
-# Row-local once the lags exist. None reads the month's own ``booked``, which is the label.
-TRENDS = {
-    **{f"price_minus_lag_{lag}": f"txn_price - price_lag_{lag}" for lag in LAGS},
-    "price_ma_3": _PRICE_MEDIAN,
-    "price_minus_ma_3": f"txn_price - {_PRICE_MEDIAN}",
-    "booked_lag1_minus_lag3": "booked_lag_1 - booked_lag_3",
-    "booked_lag1_ma3": _BOOKED_MEDIAN,
-    "booked_lag1_minus_lag1ma3": f"booked_lag_1 - {_BOOKED_MEDIAN}",
-}
-
-_DESCRIPTIVE = {
-    "property_type": property_bucket("property_type"),
-    "luxury_flag": luxury_flag("cancellation_policy"),
-    "neighbourhood": "neighbourhood_cleansed",
-}
-
-_DATED = {
-    "host_months": whole_months("host_since", "_anchor"),
-    "month_since_first_review": whole_months("first_review", "_anchor"),
-    "month_since_last_review": whole_months("last_review", "_anchor"),
-    "month": "month(_anchor)",
-    "quarter": "quarter(_anchor)",
-    "year": "year(_anchor)",
-    "year_start": "dayofyear(_anchor) = 1",
-    "year_end": "month(_anchor) = 12 AND day(_anchor) = 31",
-}
-
 
 def with_lags(months: DataFrame, ahead: int = 0) -> DataFrame:
     """Add the price and bookings of each listing's three previous rows.
@@ -58,37 +18,71 @@ def with_lags(months: DataFrame, ahead: int = 0) -> DataFrame:
     Lags count observed rows, not calendar months: after a gap, lag 1 is the last month seen.
     With ``ahead=1`` a row gets the lags of the row that would follow it.
     """
-    return derive(
-        months,
-        **{f"price_lag_{lag}": f"lag(txn_price, {lag - ahead}) OVER {BY_MONTH}" for lag in LAGS},
-        **{f"booked_lag_{lag}": f"lag(booked, {lag - ahead}) OVER {BY_MONTH}" for lag in LAGS},
-    )
+    # A listing has one row per month, so no listing makes a large window.
+    by_month = Window.partitionBy("id").orderBy("year_month")
+    prices = {f"price_lag_{lag}": F.lag("txn_price", lag - ahead).over(by_month) for lag in LAGS}
+    bookings = {f"booked_lag_{lag}": F.lag("booked", lag - ahead).over(by_month) for lag in LAGS}
+    return months.withColumns(prices | bookings)
 
 
 def with_trends(months: DataFrame) -> DataFrame:
     """Add the lags, their differences and the rolling medians to a series of ``txn_price`` and ``booked``."""
-    return derive(with_lags(months), **TRENDS).drop("booked_lag_2")
+    return with_lags(months).withColumns(_trends()).drop("booked_lag_2")
 
 
-def with_row_features(lagged: DataFrame, anchor: str) -> DataFrame:
-    """Add all features that need only the row itself and its lags."""
-    anchored = derive(lagged, _anchor=anchor)
-    return derive(anchored, **_DESCRIPTIVE, **_DATED, **PER_GUEST, **TRENDS).drop("_anchor", "booked_lag_2")
+def _trends() -> dict[str, Column]:
+    """Row-local once the lags exist. None reads the month's own ``booked``, which is the label."""
+    price, last_booked = F.col("txn_price"), F.col("booked_lag_1")
+    price_median = median_of_three(price, F.col("price_lag_1"), F.col("price_lag_2"))
+    booked_median = median_of_three(last_booked, F.col("booked_lag_2"), F.col("booked_lag_3"))
+    return {
+        **{f"price_minus_lag_{lag}": price - F.col(f"price_lag_{lag}") for lag in LAGS},
+        "price_ma_3": price_median,
+        "price_minus_ma_3": price - price_median,
+        "booked_lag1_minus_lag3": last_booked - F.col("booked_lag_3"),
+        "booked_lag1_ma3": booked_median,
+        "booked_lag1_minus_lag1ma3": last_booked - booked_median,
+    }
 
 
-def with_features(panel: DataFrame, anchor: str = SNAPSHOT_ANCHOR) -> DataFrame:
+def with_row_features(lagged: DataFrame, from_snapshot: bool = False) -> DataFrame:
+    """Add all features that need only the row itself and its lags.
+
+    Ages and year flags are measured ``from_snapshot`` or, since a request has none, from the month's first day.
+    """
+    anchored = lagged.withColumn("_day", F.col("scraped_date") if from_snapshot else month_start(F.col("year_month")))
+    day = F.col("_day")
+    features = {
+        "property_type": property_bucket(F.col("property_type")),
+        "luxury_flag": luxury_flag(F.col("cancellation_policy")),
+        "neighbourhood": F.col("neighbourhood_cleansed"),
+        "host_months": whole_months(F.col("host_since"), day),
+        "month_since_first_review": whole_months(F.col("first_review"), day),
+        "month_since_last_review": whole_months(F.col("last_review"), day),
+        "month": F.month(day),
+        "quarter": F.quarter(day),
+        "year": F.year(day),
+        "year_start": F.dayofyear(day) == 1,
+        "year_end": (F.month(day) == 12) & (F.day(day) == 31),
+        "price_per_guest": F.try_divide("txn_price", "guests_included"),
+    }
+    return anchored.withColumns(features | _trends()).drop("_day", "booked_lag_2")
+
+
+def with_features(panel: DataFrame, from_snapshot: bool = True) -> DataFrame:
     """The panel's own columns plus every feature."""
-    return with_row_features(with_lags(panel), anchor)
+    return with_row_features(with_lags(panel), from_snapshot)
 
 
 def feature_table(panel: DataFrame, name: str) -> DataFrame:
     """One table of the feature store. Work that only the other tables need is pruned from the plan."""
-    return with_features(panel).selectExpr(*KEYS, *FEATURE_TABLES[name])
+    return with_features(panel).select(*KEYS, *FEATURE_TABLES[name])
 
 
 def nightly_price_features(packed_panel: DataFrame) -> DataFrame:
     """Prices and fees per listing and night."""
-    months = derive(packed_panel, monthly_price=money("monthly_price"), weekly_price=money("weekly_price"))
-    return derive(unpack_nights(months), **PER_GUEST).select(
-        "id", "date", "base_price", "txn_price", "price_per_guest", "monthly_price", "weekly_price", *FEES
+    months = packed_panel.withColumns({name: money(F.col(name)) for name in ("monthly_price", "weekly_price")})
+    per_guest = F.try_divide("txn_price", "guests_included").alias("price_per_guest")
+    return unpack_nights(months).select(
+        "id", "date", "base_price", "txn_price", per_guest, "monthly_price", "weekly_price", *FEES
     )

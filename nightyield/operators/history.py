@@ -1,23 +1,25 @@
-"""Model rows from the monthly history, and for requests that continue it."""
+"""Model rows from the monthly history and for requests that continue it, and how far the two have drifted apart."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key, month_start
-from nightyield.operators.features import BY_MONTH, MONTH_ANCHOR, with_features, with_lags, with_row_features
-from nightyield.operators.relational import derive, first_per_key, is_small
+from nightyield.operators.features import with_features, with_lags, with_row_features
+from nightyield.operators.relational import first_per_key, is_small
 from nightyield.operators.validation import conform, has_column
-from nightyield.schemas import FORECAST_REQUEST, HISTORY, KEYS, MODEL_COLUMNS
-
-# Files without visit dates or request ids may still repeat a month. The values then decide, never the row order.
-LATEST_VISIT = "scraped_date DESC, booked DESC, txn_price DESC"
-_LATEST_REQUEST = "request_id DESC"
+from nightyield.schemas import CATEGORICAL_FEATURES, FORECAST_REQUEST, HISTORY, KEYS, MODEL_COLUMNS, NUMERIC_FEATURES
+from nightyield.session import checkpoint
 
 _SERIES = (*KEYS, "txn_price", "booked")
 
 
+def latest_visit_first() -> list[Column]:
+    """The order of a month's visits. Files without visit dates may repeat a month; the values then decide."""
+    return [F.desc("scraped_date"), F.desc("booked"), F.desc("txn_price")]
+
+
 def _visits(history: DataFrame) -> DataFrame:
     return conform(history, HISTORY, "the history", optional={"scraped_date": "date"})
 
@@ -25,28 +27,28 @@ def _visits(history: DataFrame) -> DataFrame:
 def typed_requests(requests: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The requests' ``columns``, typed, and a ``request_id`` that is made from them where none is given."""
     typed = conform(requests, columns, "the requests", optional={"request_id": "bigint"})
-    return typed if has_column(requests, "request_id") else derive(typed, request_id=f"xxhash64({', '.join(columns)})")
+    return typed if has_column(requests, "request_id") else typed.withColumn("request_id", F.xxhash64(*columns))
 
 
 def latest_requests(typed: DataFrame) -> DataFrame:
     """One of the ``typed_requests`` per listing and month: that with the highest ``request_id``."""
-    return first_per_key(typed, KEYS, _LATEST_REQUEST)
+    return first_per_key(typed, KEYS, F.desc("request_id"))
 
 
 def latest_visits(history: DataFrame) -> DataFrame:
     """One typed history row per listing and month: that of the latest visit."""
-    order = LATEST_VISIT if has_column(history, "scraped_date") else f"{LATEST_VISIT}, xxhash64({', '.join(HISTORY)})"
-    return first_per_key(_visits(history), KEYS, order)
+    tie_break = [] if has_column(history, "scraped_date") else [F.xxhash64(*HISTORY)]
+    return first_per_key(_visits(history), KEYS, *latest_visit_first(), *tie_break)
 
 
 def price_series(history: DataFrame) -> DataFrame:
     """Each listing's monthly price and bookings: all that lags need of the history."""
-    return first_per_key(_visits(history), KEYS, LATEST_VISIT).select(*_SERIES)
+    return first_per_key(_visits(history), KEYS, *latest_visit_first()).select(*_SERIES)
 
 
 def model_features(history: DataFrame) -> DataFrame:
     """The model columns of every listing and month in the history."""
-    return with_features(latest_visits(history), MONTH_ANCHOR).selectExpr(*MODEL_COLUMNS)
+    return with_features(latest_visits(history), from_snapshot=False).select(*MODEL_COLUMNS)
 
 
 def continue_history(typed: DataFrame, history: DataFrame) -> DataFrame:
@@ -58,46 +60,87 @@ def continue_history(typed: DataFrame, history: DataFrame) -> DataFrame:
     past, asked = _visits(history).select(*_SERIES, "scraped_date"), typed.select("id")
     if is_small(asked):
         past = past.join(F.broadcast(asked), "id", "left_semi")
-    rows = derive(typed, _requested="true").unionByName(past, allowMissingColumns=True)
-    months = first_per_key(rows, KEYS, f"_requested DESC, {_LATEST_REQUEST}, {LATEST_VISIT}")
-    return with_lags(months).where("_requested").drop("_requested", "scraped_date")
+    rows = typed.withColumn("_requested", F.lit(True)).unionByName(past, allowMissingColumns=True)
+    months = first_per_key(rows, KEYS, F.desc("_requested"), F.desc("request_id"), *latest_visit_first())
+    return with_lags(months).where(F.col("_requested")).drop("_requested", "scraped_date")
 
 
 def request_features(requests: DataFrame, history: DataFrame) -> DataFrame:
     """The model columns of each requested listing and month, with a null label."""
     lagged = continue_history(typed_requests(requests, FORECAST_REQUEST), history)
-    return with_row_features(lagged, MONTH_ANCHOR).selectExpr(*MODEL_COLUMNS)
+    return with_row_features(lagged).select(*MODEL_COLUMNS)
 
 
 def standing_lags(history: DataFrame) -> DataFrame:
     """Per history row, the lags that hold for any month after ``after_month`` up to ``until_month``."""
-    spans = derive(with_lags(price_series(history), ahead=1), until_month=f"lead(year_month) OVER {BY_MONTH}")
+    next_month = F.lead("year_month").over(Window.partitionBy("id").orderBy("year_month"))
+    spans = with_lags(price_series(history), ahead=1).withColumn("until_month", next_month)
     return spans.withColumnRenamed("year_month", "after_month").drop("txn_price", "booked")
 
 
 def lone_request_features(requests: DataFrame, lags: DataFrame) -> DataFrame:
     """Features of typed requests that are each answered as if alone. ``lags`` is from ``standing_lags``."""
-    holds = F.expr("id = listing AND after_month < year_month AND (year_month > until_month) IS NOT TRUE")
+    month, until = F.col("year_month"), F.col("until_month")
+    holds = (F.col("id") == F.col("listing")) & (F.col("after_month") < month) & (until.isNull() | (month <= until))
     lagged = requests.join(lags.withColumnRenamed("id", "listing"), holds, "left")
-    return with_row_features(lagged.drop("listing", "after_month", "until_month"), MONTH_ANCHOR)
+    return with_row_features(lagged.drop("listing", "after_month", "until_month"))
 
 
 def fill_missing_months(series: DataFrame) -> DataFrame:
     """Insert the months in which a listing was not observed, carrying its last known price forward."""
-    start = month_start("year_month")
-    spans = derive(
-        series,
-        known_price=f"last(txn_price, true) OVER {BY_MONTH}",
-        last_month=f"coalesce(add_months(lead({start}) OVER {BY_MONTH}, -1), {start})",
+    by_month = Window.partitionBy("id").orderBy("year_month")
+    start, observed = month_start(F.col("year_month")), F.col("gap") == 0
+    spans = series.select(
+        "*",
+        F.last("txn_price", ignorenulls=True).over(by_month).alias("known_price"),
+        F.coalesce(F.add_months(F.lead(start).over(by_month), -1), start).alias("last_month"),
     )
-    months = spans.selectExpr("*", f"posexplode(sequence({start}, last_month, INTERVAL 1 MONTH)) AS (gap, first_day)")
-    filled = months.selectExpr(
+    first_days = F.sequence(start, "last_month", F.make_ym_interval(months=F.lit(1)))
+    filled = spans.select("*", F.posexplode(first_days).alias("gap", "first_day")).select(
         "id",
-        f"{month_key('first_day')} AS year_month",
-        "gap = 0 AS observed",
-        "if(gap = 0, txn_price, known_price) AS txn_price",
-        "CASE WHEN gap = 0 THEN booked END AS booked",
+        month_key(F.col("first_day")).alias("year_month"),
+        observed.alias("observed"),
+        F.when(observed, F.col("txn_price")).otherwise(F.col("known_price")).alias("txn_price"),
+        F.when(observed, F.col("booked")).alias("booked"),
+    )
+    return filled.withColumns(
+        {"previous_price": F.lag("txn_price").over(by_month), "previous_booked": F.lag("booked").over(by_month)}
+    )
+
+
+def feature_drift(training: DataFrame, requested: DataFrame) -> DataFrame:
+    """Per model feature, the share of missing values on either side and how far the others have moved.
+
+    For a number, ``shift`` is the change of its mean in standard deviations of the training rows. For a category it
+    is the share of requests that would need another value to match the training mix, and ``unseen_share`` the
+    share whose value the model has no indicator for.
+    """
+    asked, value = F.col("asked"), F.col("value")
+    rows = training.withColumn("asked", F.lit(False)).unionByName(requested.withColumn("asked", F.lit(True)))
+    rows, missing = checkpoint(rows), value.isNull().cast("int")
+
+    def cells(features: Sequence[str], kind: str) -> DataFrame:
+        values = F.array(*(F.col(name).cast(kind) for name in features))
+        placed = rows.select("asked", F.posexplode(values).alias("at", "value"))
+        return placed.withColumn("feature", F.lit(list(features))[F.col("at")])
+
+    trained_value, asked_value = F.when(~asked, value), F.when(asked, value)
+    numbers = cells(NUMERIC_FEATURES, "double").groupBy("feature")
+    numbers = numbers.agg(
+        F.avg(F.when(~asked, missing)).alias("training_missing"),
+        F.avg(F.when(asked, missing)).alias("request_missing"),
+        F.try_divide(F.avg(asked_value) - F.avg(trained_value), F.stddev_pop(trained_value)).alias("shift"),
     )
-    return derive(
-        filled, previous_price=f"lag(txn_price) OVER {BY_MONTH}", previous_booked=f"lag(booked) OVER {BY_MONTH}"
+
+    counts = cells(CATEGORICAL_FEATURES, "string").groupBy("feature", "value")
+    counts = counts.agg(F.count_if(~asked).alias("trained"), F.count_if(asked).alias("requests"))
+    totals = counts.groupBy("feature").agg(F.sum("trained").alias("all_trained"), F.sum("requests").alias("all_asked"))
+    trained_share, asked_share = F.try_divide("trained", "all_trained"), F.try_divide("requests", "all_asked")
+    shares = counts.join(F.broadcast(totals), "feature")
+    categories = shares.groupBy("feature").agg(
+        F.sum(trained_share * missing).alias("training_missing"),
+        F.sum(asked_share * missing).alias("request_missing"),
+        (F.sum(F.abs(asked_share - trained_share)) / 2).alias("shift"),
+        F.sum(asked_share * (value.isNotNull() & (trained_share == 0)).cast("int")).alias("unseen_share"),
     )
+    return numbers.unionByName(categories, allowMissingColumns=True)

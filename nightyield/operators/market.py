@@ -1,21 +1,17 @@
 """Supply, prices and listing traits across the market."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import magnitude_band
 from nightyield.functions.parsing import days_ago, list_items
 from nightyield.operators.calendar import PACKED_COLUMNS, unpack_nights
-from nightyield.operators.relational import derive, summarise, with_preceding
+from nightyield.operators.relational import with_preceding
 from nightyield.schemas import KEYS
 from nightyield.session import checkpoint
 
-# SQL for the items in a panel row's two lists.
-AMENITIES = list_items("amenities", "{}", '"')
-VERIFICATIONS = list_items("host_verifications", "[]", "'")
-
 _MARKET = ["year_month", "neighbourhood"]
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one part in this many of the ranks.
@@ -28,82 +24,80 @@ def weighted_median(counts: DataFrame, keys: Sequence[str], value: str, weight:
     It is read off cumulative counts, so no task has to hold the values of a whole group.
     """
     cumulative = with_preceding(
-        counts.where(f"{value} IS NOT NULL"),
+        counts.where(F.col(value).isNotNull()),
         keys,
-        order=value,
-        block=magnitude_band(value),
-        aggregates={"_below": ("sum", weight)},
+        order=[value],
+        block=magnitude_band(F.col(value)),
+        aggregates={"_below": (F.sum, F.col(weight))},
         totals={"_all": "_below"},
     )
-    middle = cumulative.where(f"_all - 2 * coalesce(_below, 0) BETWEEN 0 AND 2 * {weight}")
-    return summarise(middle, keys, median=f"min({value}) / 2 + max({value}) / 2")
+    middle = cumulative.where((F.col("_all") - 2 * F.coalesce("_below", F.lit(0))).between(0, 2 * F.col(weight)))
+    return middle.groupBy(*keys).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
 
 def market_summary(packed_panel: DataFrame) -> DataFrame:
     """Supply, occupancy, median price and revenue per month and neighbourhood."""
     placed = packed_panel.withColumnRenamed("neighbourhood_cleansed", "neighbourhood")
     months = checkpoint(placed.select(*_MARKET, "host_id", *PACKED_COLUMNS))
-    supply = summarise(months, _MARKET, listings="count(*)", hosts="count(DISTINCT host_id)")
+    supply = months.groupBy(*_MARKET).agg(F.count("*").alias("listings"), F.count_distinct("host_id").alias("hosts"))
+    nights = unpack_nights(months)
     by_price = checkpoint(
-        summarise(
-            unpack_nights(months),
-            [*_MARKET, "txn_price"],
-            nights="count(*)",
-            known="count(booked)",
-            booked="count_if(booked = 1)",
+        nights.groupBy(*_MARKET, "txn_price").agg(
+            F.count("*").alias("nights"),
+            F.count("booked").alias("known"),
+            F.count_if(F.col("booked") == 1).alias("booked"),
         )
     )
-    parts = [supply, by_price, weighted_median(by_price, _MARKET, "txn_price", "nights")]
-    return summarise(
-        reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts),
-        _MARKET,
-        listings="sum(listings)",
-        hosts="sum(hosts)",
-        nights="sum(nights)",
-        booked_nights="sum(booked)",
-        occupancy="try_divide(sum(booked), sum(known))",
-        median_price="max(median)",
-        revenue="coalesce(sum(booked * txn_price), 0)",
+    medians = weighted_median(by_price, _MARKET, "txn_price", "nights")
+    parts = supply.unionByName(by_price, allowMissingColumns=True).unionByName(medians, allowMissingColumns=True)
+    return parts.groupBy(*_MARKET).agg(
+        F.sum("listings").alias("listings"),
+        F.sum("hosts").alias("hosts"),
+        F.sum("nights").alias("nights"),
+        F.sum("booked").alias("booked_nights"),
+        F.try_divide(F.sum("booked"), F.sum("known")).alias("occupancy"),
+        F.max("median").alias("median_price"),
+        F.coalesce(F.sum(F.col("booked") * F.col("txn_price")), F.lit(0)).alias("revenue"),
     )
 
 
 def price_quantiles(packed_panel: DataFrame) -> DataFrame:
     """Estimated quantiles of the nightly price per month and room type."""
-    fractions = ", ".join(map(str, _QUANTILES.values()))
-    sketched = summarise(
-        unpack_nights(packed_panel).where("txn_price IS NOT NULL"),
-        ["year_month", "room_type"],
-        nights="count(*)",
-        quantiles=f"percentile_approx(txn_price, array({fractions}), {_QUANTILE_ACCURACY})",
+    priced = unpack_nights(packed_panel).where(F.col("txn_price").isNotNull())
+    sketched = priced.groupBy("year_month", "room_type").agg(
+        F.count("*").alias("nights"),
+        F.percentile_approx("txn_price", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return derive(sketched, **{name: f"quantiles[{at}]" for at, name in enumerate(_QUANTILES)}).drop("quantiles")
+    return sketched.withColumns({name: F.col("quantiles")[at] for at, name in enumerate(_QUANTILES)}).drop("quantiles")
 
 
 def listing_items(panel: DataFrame) -> DataFrame:
     """One row per listing-month and ``item`` of ``kind`` amenity or verification, with its price and bookings."""
-    lists = f"stack(2, 'amenity', {AMENITIES}, 'verification', {VERIFICATIONS}) AS (kind, items)"
-    return panel.selectExpr(*KEYS, "txn_price", "booked", lists).selectExpr(
-        *KEYS, "kind", "explode(items) AS item", "txn_price", "booked"
+    lists = panel.withColumns(
+        {
+            "amenity": list_items(F.col("amenities"), "{}", '"'),
+            "verification": list_items(F.col("host_verifications"), "[]", "'"),
+        }
     )
+    by_kind = lists.unpivot([*KEYS, "txn_price", "booked"], ["amenity", "verification"], "kind", "items")
+    return by_kind.select(*KEYS, "kind", F.explode("items").alias("item"), "txn_price", "booked")
 
 
 def item_summary(items: DataFrame) -> DataFrame:
     """The reach of each item from ``listing_items``, and the demand and price of the listings that have it."""
-    return summarise(
-        items,
-        ["kind", "item"],
-        listing_months="count(*)",
-        listings="count(DISTINCT id)",
-        mean_booked="avg(booked)",
-        mean_price="avg(txn_price)",
+    return items.groupBy("kind", "item").agg(
+        F.count("*").alias("listing_months"),
+        F.count_distinct("id").alias("listings"),
+        F.avg("booked").alias("mean_booked"),
+        F.avg("txn_price").alias("mean_price"),
     )
 
 
 def with_activity(panel: DataFrame, max_idle_days: int = 90) -> DataFrame:
     """Add ``days_since_update`` and whether a listing ``is_active``: an abandoned, blocked one only looks booked."""
-    wording = "lower(trim(calendar_updated))"
-    aged = derive(panel, days_since_update=days_ago(wording))
-    return derive(aged, is_active=f"if({wording} = 'never', false, days_since_update <= {int(max_idle_days)})")
+    wording = F.lower(F.trim("calendar_updated"))
+    is_active = F.when(wording == "never", False).otherwise(F.col("days_since_update") <= max_idle_days)
+    return panel.withColumn("days_since_update", days_ago(wording)).withColumn("is_active", is_active)
 
 
 def flag_active(panel: DataFrame, max_idle_days: int = 90) -> DataFrame:

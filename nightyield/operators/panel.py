@@ -1,33 +1,43 @@
-"""The panel: one row per listing and month, with its bookings, prices and description."""
+"""The panel: one row per listing and month, with its bookings, prices and description.
 
-from pyspark.sql import DataFrame
+Its missing numbers can be filled from a listing's own past or from similar listings, never from later months.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightyield.operators.calendar import governed_rows, monthly_calendar, pack_months, schedule_of
 from nightyield.operators.cleansing import cleanse_listings
-from nightyield.operators.relational import first_per_key, summarise
-from nightyield.schemas import KEYS
-from nightyield.session import together
+from nightyield.operators.market import weighted_median
+from nightyield.operators.relational import first_per_key, salted_join
+from nightyield.schemas import FEES, KEYS, names
+from nightyield.session import checkpoint, stage, together
+
+OFTEN_MISSING = (
+    *names("bathrooms bedrooms beds square_feet base_price txn_price"),
+    *FEES,
+    *names("host_response_rate host_acceptance_rate review_scores_rating"),
+)
+FILL_COUNTS = names("from_listing from_peers from_month still_missing")
+
+_PEERS = ["year_month", "neighbourhood_cleansed", "room_type"]
 
 
 def monthly_listings(listings: DataFrame) -> DataFrame:
     """From cleansed listings, each listing's latest snapshot of every month."""
-    dated = listings.where("year_month IS NOT NULL")
-    return first_per_key(dated, KEYS, "scraped_date DESC, source_file DESC").drop("source_file")
+    dated = listings.where(F.col("year_month").isNotNull())
+    return first_per_key(dated, KEYS, F.desc("scraped_date"), F.desc("source_file")).drop("source_file")
 
 
-def join_panel(months: DataFrame, listings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join calendar months to ``monthly_listings``. By default a month that lacks either is dropped.
+def build_panel(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFrame:
+    """The panel, straight from raw snapshots. A month that lacks either its nights or its listing is dropped.
 
     Both sides were last grouped by listing and month, so the join adds no shuffle.
     """
-    return months.join(listings, list(KEYS), how)
-
-
-def build_panel(raw_calendar: DataFrame, raw_listings: DataFrame) -> DataFrame:
-    """The panel, straight from raw snapshots."""
     nights, listings = read_sides(raw_calendar, raw_listings)
-    return join_panel(monthly_calendar(nights), monthly_listings(listings))
+    return monthly_calendar(nights).join(monthly_listings(listings), list(KEYS))
 
 
 def panel_between(raw_calendar: DataFrame, raw_listings: DataFrame, first_month: str, last_month: str) -> DataFrame:
@@ -37,13 +47,13 @@ def panel_between(raw_calendar: DataFrame, raw_listings: DataFrame, first_month:
         lambda: governed_rows(raw_calendar, schedule_of(raw_calendar).touching(first_month, last_month)),
         lambda: cleanse_listings(raw_listings).where(F.col("year_month").between(first_month, last_month)),
     )
-    return join_panel(monthly_calendar(nights), monthly_listings(listings))
+    return monthly_calendar(nights).join(monthly_listings(listings), list(KEYS))
 
 
 def packed_panel(raw_calendar: DataFrame, raw_listings: DataFrame, how: str = "inner") -> DataFrame:
     """The panel with each month's nights still packed in its row. ``how="left"`` keeps months without a listing."""
     nights, listings = read_sides(raw_calendar, raw_listings)
-    return join_panel(pack_months(nights), monthly_listings(listings), how)
+    return pack_months(nights).join(monthly_listings(listings), list(KEYS), how)
 
 
 def read_sides(raw_calendar: DataFrame, raw_listings: DataFrame) -> list[DataFrame]:
@@ -54,13 +64,51 @@ def read_sides(raw_calendar: DataFrame, raw_listings: DataFrame) -> list[DataFra
 
 def panel_coverage(nights: DataFrame, listings: DataFrame) -> DataFrame:
     """Per month, how many listings the panel keeps, loses on either side, or finds in several snapshots."""
-    in_calendar = summarise(nights, KEYS, nights="count(*)")
-    in_listings = summarise(listings.where("year_month IS NOT NULL"), KEYS, files="count(DISTINCT source_file)")
-    return summarise(
-        in_calendar.join(in_listings, list(KEYS), "full"),
-        ["year_month"],
-        matched="count_if(nights > 0 AND files > 0)",
-        calendar_only="count_if(files IS NULL)",
-        listing_only="count_if(nights IS NULL)",
-        multi_snapshot="count_if(files > 1)",
+    in_calendar = nights.groupBy(*KEYS).agg(F.count("*").alias("nights"))
+    dated = listings.where(F.col("year_month").isNotNull())
+    in_listings = dated.groupBy(*KEYS).agg(F.count_distinct("source_file").alias("files"))
+    both = in_calendar.join(in_listings, list(KEYS), "full")
+    return both.groupBy("year_month").agg(
+        F.count_if((F.col("nights") > 0) & (F.col("files") > 0)).alias("matched"),
+        F.count_if(F.col("files").isNull()).alias("calendar_only"),
+        F.count_if(F.col("nights").isNull()).alias("listing_only"),
+        F.count_if(F.col("files") > 1).alias("multi_snapshot"),
     )
+
+
+def impute(panel: DataFrame, columns: Sequence[str] = OFTEN_MISSING) -> DataFrame:
+    """The whole panel with the nulls in ``columns`` filled, and per row the ``FILL_COUNTS``.
+
+    A null takes the first that exists of the listing's latest earlier value, the month's exact median among
+    listings of the same neighbourhood and room type, and the month's median. Filled values never fill others.
+    """
+    panel = stage(panel)
+    medians = _medians(panel, columns)
+    by_month = Window.partitionBy("id").orderBy("year_month")
+    earlier = F.array(*(F.last(F.col(name).cast("double"), ignorenulls=True).over(by_month) for name in columns))
+    one_per_month = medians.where(F.col("room_type").isNull()).select("year_month", F.col("medians").alias("_month"))
+    rows = panel.withColumn("_listing", earlier).join(F.broadcast(one_per_month), "year_month", "left")
+    peers = medians.withColumnRenamed("medians", "_peers")
+    rows = salted_join(rows, peers, _PEERS, "left", sizes=panel.groupBy(*_PEERS).count())
+
+    sources = [F.col("_listing"), F.col("_peers"), F.col("_month")]
+    choices = {name: [F.col(name), *(source[at] for source in sources)] for at, name in enumerate(columns)}
+    # The cells that are still null after no rule, one, two and all three.
+    left = [
+        sum(F.coalesce(*own[: rules + 1]).isNull().cast("int") for own in choices.values())
+        for rules in range(len(FILL_COUNTS))
+    ]
+    counts = {name: before - after for name, before, after in zip(FILL_COUNTS, left, [*left[1:], 0])}
+    filled = rows.withColumns({name: F.coalesce(*own) for name, own in choices.items()} | counts)
+    return filled.select(*panel.columns, *FILL_COUNTS)
+
+
+def _medians(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The array ``medians`` for each group of peers, and for each whole month under a null place and room type."""
+    cells = panel.select(*_PEERS, F.posexplode(F.array(*(F.col(name).cast("double") for name in columns))))
+    counts = checkpoint(cells.where(F.col("col").isNotNull()).groupBy(*_PEERS, "pos", "col").count())
+    months = counts.groupBy("year_month", "pos", "col").agg(F.sum("count").alias("count"))
+    both = counts.dropna().unionByName(months, allowMissingColumns=True)
+    found = weighted_median(both, [*_PEERS, "pos"], "col", "count")
+    slots = (F.max(F.when(F.col("pos") == at, F.col("median"))) for at in range(len(columns)))
+    return checkpoint(found.groupBy(*_PEERS).agg(F.array(*slots).alias("medians")))

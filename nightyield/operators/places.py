@@ -8,9 +8,10 @@ another script. Each name is compared with one leader per neighbourhood, never w
 
 import unicodedata
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from nightyield.operators.relational import derive, first_per_key, lookup, summarise
+from nightyield.operators.relational import first_per_key, lookup
 from nightyield.operators.validation import require_columns
 from nightyield.session import checkpoint
 
@@ -24,8 +25,8 @@ _SNAPSHOT = ["id", "source_file"]
 
 # The share of a name's listings that must lie under a leader. Two real places only meet along their border.
 _MIN_OVERLAP = 0.25
-# A slip is far rarer than the name that was meant.
-_FAR_RARER = "5 * total <= leader_total"
+# A slip is at least so many times rarer than the name that was meant.
+_RARITY = 5
 # A real place lies in one spot. A rare name found in so many of a leader's neighbourhoods is the leader's own.
 _SCATTERED = 5
 
@@ -37,101 +38,108 @@ _PLAIN_LETTERS = {
 }
 
 
-def _tidy(text: str) -> str:
+def _tidy(text: Column) -> Column:
     """With regular spacing; null without any letter or digit."""
-    spaced = rf"regexp_replace({text}, r'[\s\p{{Z}}]+', ' ')"
-    return rf"CASE WHEN {text} RLIKE r'[\p{{L}}\p{{N}}]' THEN trim(regexp_replace({spaced}, ' ?, ?', ', ')) END"
+    spaced = F.regexp_replace(text, r"[\s\p{Z}]+", " ")
+    return F.when(text.rlike(r"[\p{L}\p{N}]"), F.trim(F.regexp_replace(spaced, " ?, ?", ", ")))
 
 
-def _tidy_postcode(text: str) -> str:
-    """Without a leading state (``VRN 0700``) or the decimals of a spreadsheet (``700.0``)."""
-    return rf"regexp_replace(upper({_tidy(text)}), r'^(?:\p{{L}}{{2,}} )?([0-9]+)(?:\.0+)?$', '$1')"
-
-
-def _name(spelling: str) -> str:
+def _name(spelling: Column) -> Column:
     """The comparison key. Leading zeros don't count, since spreadsheets drop them from postcodes."""
-    plain = f"translate(lower({spelling}), '{''.join(_PLAIN_LETTERS)}', '{''.join(_PLAIN_LETTERS.values())}')"
-    return rf"regexp_replace({plain}, r'^0+(?=[0-9])|[^\p{{L}}\p{{N}}]', '')"
+    plain = F.translate(F.lower(spelling), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_replace(plain, r"^0+(?=[0-9])|[^\p{L}\p{N}]", "")
 
 
 def _is_variant(spelling: str, leader: str) -> str:
     """Whether the parts before any comma can stand for the same place. They never do if their digits differ."""
-    own, leading = (f"substring_index({text}, ',', 1)" for text in (spelling, leader))
+    own, leading = F.substring_index(spelling, ",", 1), F.substring_index(leader, ",", 1)
     rare, common = _name(own), _name(leading)
 
-    def abbreviates(written: str, short: str, full: str) -> str:
-        brief = f"length({short}) BETWEEN 2 AND least(3, length({full}) / 2)"
-        in_order = f"{full} LIKE regexp_replace({short}, '(.)', '$1%')"
-        return f"{brief} AND {in_order} AND {written} IN (upper({written}), lower({written}))"
+    def abbreviates(written: Column, short: Column, full: Column) -> Column:
+        brief = F.length(short).between(2, F.least(F.lit(3), F.length(full) / 2))
+        in_order = F.like(full, F.regexp_replace(short, "(.)", "$1%"))
+        return brief & in_order & written.isin(F.upper(written), F.lower(written))
 
-    mistyped = f"length({rare}) >= 6 AND levenshtein({rare}, {common}, 1) >= 0 AND {_FAR_RARER}"
-    evidence = f"(witnessed OR areas >= {_SCATTERED} AND {_FAR_RARER})"
-    other_script = f"{rare} NOT RLIKE '[a-z]' AND {common} RLIKE '[a-z]' AND {evidence}"
-    reasons = " OR ".join([abbreviates(own, rare, common), abbreviates(leading, common, rare), mistyped, other_script])
-    same_digits = " = ".join(rf"regexp_replace({name}, r'\P{{N}}', '')" for name in (rare, common))
-    return f"{same_digits} AND ({reasons})"
+    far_rarer = _RARITY * F.col("total") <= F.col("leader_total")
+    mistyped = (F.length(rare) >= 6) & (F.levenshtein(rare, common, threshold=1) >= 0) & far_rarer
+    evidence = F.col("witnessed") | ((F.col("areas") >= _SCATTERED) & far_rarer)
+    other_script = ~rare.rlike("[a-z]") & common.rlike("[a-z]") & evidence
+    same_digits = F.regexp_replace(rare, r"\P{N}", "") == F.regexp_replace(common, r"\P{N}", "")
+    return same_digits & (abbreviates(own, rare, common) | abbreviates(leading, common, rare) | mistyped | other_script)
 
 
 def _tidy_places(listings: DataFrame) -> DataFrame:
     require_columns(listings, [*_SNAPSHOT, "country", "neighbourhood_cleansed", *PLACE_COLUMNS], "listing snapshots")
     distinct = listings.select(*_SNAPSHOT, "country", "neighbourhood_cleansed", *PLACE_COLUMNS).distinct()
-    tidied = {name: _tidy_postcode(name) if name == "zipcode" else _tidy(name) for name in PLACE_COLUMNS}
-    return derive(distinct, country="coalesce(country, '')", **tidied)
+    tidied = distinct.withColumns({name: _tidy(F.col(name)) for name in PLACE_COLUMNS})
+    # A postcode loses a leading state (``VRN 0700``) and the decimals of a spreadsheet (``700.0``).
+    postcode = F.regexp_replace(F.upper("zipcode"), r"^(?:\p{L}{2,} )?([0-9]+)(?:\.0+)?$", "$1")
+    return tidied.withColumns({"zipcode": postcode, "country": F.coalesce("country", F.lit(""))})
 
 
 def _entries(places: DataFrame) -> DataFrame:
     """Each ``spelling`` that a listing has in a ``field``, with its ``name`` and its neighbourhood, the ``area``."""
-    fields = ", ".join(f"'{name}', {name}" for name in PLACE_COLUMNS)
-    typed = places.selectExpr(
-        "id", "country", "neighbourhood_cleansed AS area", f"stack({len(PLACE_COLUMNS)}, {fields}) AS (field, spelling)"
+    return (
+        places.withColumnRenamed("neighbourhood_cleansed", "area")
+        .unpivot(["id", "country", "area"], list(PLACE_COLUMNS), "field", "spelling")
+        .where(F.col("spelling").isNotNull())
+        .distinct()
+        .withColumn("name", _name(F.col("spelling")))
     )
-    return derive(typed.where("spelling IS NOT NULL").distinct(), name=_name("spelling"))
 
 
 def _witnessed(entries: DataFrame) -> DataFrame:
     """The names in other scripts, each with every ``leader_name`` that one of its listings has used as well."""
-    names = entries.where(f"field IN {_SURROUNDING}").select("id", *_NAME)
-    foreign = lookup(names.where("name NOT RLIKE '[a-z]'"))
+    names = entries.where(F.col("field").isin(*_SURROUNDING)).select("id", *_NAME)
+    foreign = lookup(names.where(~F.col("name").rlike("[a-z]")))
     both = foreign.join(names.withColumnRenamed("name", "leader_name"), ["id", "country", "field"])
-    return both.selectExpr(*_NAME, "leader_name", "true AS witnessed").distinct()
+    return both.select(*_NAME, "leader_name", F.lit(True).alias("witnessed")).distinct()
 
 
 def _names(spellings: DataFrame) -> DataFrame:
     """Each name's ``total`` of listings and ``usual`` spelling. Postcodes get back the zeros they are short of."""
-    preference = "struct(listings, length(spelling), spelling NOT IN (upper(spelling), lower(spelling)), spelling)"
-    names = summarise(spellings, _NAME, usual=f"max_by(spelling, {preference})", total="sum(listings)")
-    numeric = "field = 'zipcode' AND usual RLIKE '^[0-9]+$'"
-    widths = summarise(derive(names.where(numeric), width="length(usual)"), ["country", "width"], total="sum(total)")
-    commonest = lookup(summarise(widths, ["country"], width="max_by(width, (total, width))"))
-    padded = f"if({numeric} AND length(usual) < width, lpad(usual, width, '0'), usual)"
-    return derive(names.join(commonest, "country", "left"), usual=padded).drop("width")
+    spelling, usual = F.col("spelling"), F.col("usual")
+    mixed_case = ~spelling.isin(F.upper(spelling), F.lower(spelling))
+    names = spellings.groupBy(*_NAME).agg(
+        F.max_by(spelling, F.struct("listings", F.length(spelling), mixed_case, spelling)).alias("usual"),
+        F.sum("listings").alias("total"),
+    )
+    numeric = (F.col("field") == "zipcode") & usual.rlike("^[0-9]+$")
+    widths = names.where(numeric).groupBy("country", F.length(usual).alias("width")).agg(F.sum("total").alias("total"))
+    commonest = lookup(widths.groupBy("country").agg(F.max_by("width", F.struct("total", "width")).alias("width")))
+    padded = F.when(numeric & (F.length(usual) < F.col("width")), F.lpad(usual, F.col("width"), "0")).otherwise(usual)
+    return names.join(commonest, "country", "left").withColumn("usual", padded).drop("width")
 
 
 def _variants(usage: DataFrame, names: DataFrame, witnessed: DataFrame) -> DataFrame:
     """The names that give way to another, with the usual spelling of that ``leader``."""
-    located = usage.where(f"area IS NOT NULL AND field IN {_SURROUNDING}")
-    local = summarise(located, [*_AREA, "name"], listings="sum(listings)").join(names, _NAME)
-    leaders = first_per_key(local, _AREA, "listings DESC, total DESC, usual")
-    nearby = summarise(
-        local.join(leaders.selectExpr(*_AREA, "usual AS leader", "total AS leader_total"), _AREA),
-        [*_NAME, "usual", "total", "leader", "leader_total"],
-        listings="sum(listings)",
-        areas="count(*)",
+    located = usage.where(F.col("area").isNotNull() & F.col("field").isin(*_SURROUNDING))
+    local = located.groupBy(*_AREA, "name").agg(F.sum("listings").alias("listings")).join(names, _NAME)
+    total = F.col("total")
+    leaders = first_per_key(local, _AREA, F.desc("listings"), total.desc(), "usual")
+    variants = (
+        local.join(leaders.select(*_AREA, F.col("usual").alias("leader"), total.alias("leader_total")), _AREA)
+        .groupBy(*_NAME, "usual", "total", "leader", "leader_total")
+        .agg(F.sum("listings").alias("listings"), F.count("*").alias("areas"))
+        .where((total < F.col("leader_total")) & (F.col("listings") >= _MIN_OVERLAP * total))
+        .withColumn("leader_name", _name(F.col("leader")))
+        .join(witnessed, [*_NAME, "leader_name"], "left")
+        .where(_is_variant("usual", "leader"))
     )
-    plausible = nearby.where(f"total < leader_total AND listings >= {_MIN_OVERLAP} * total")
-    plausible = derive(plausible, leader_name=_name("leader")).join(witnessed, [*_NAME, "leader_name"], "left")
-    variants = plausible.where(_is_variant("usual", "leader"))
-    return first_per_key(variants, _NAME, "listings DESC, leader_total DESC, leader").select(*_NAME, "leader")
+    return first_per_key(variants, _NAME, F.desc("listings"), F.desc("leader_total"), "leader").select(*_NAME, "leader")
 
 
 def _corrections(places: DataFrame) -> DataFrame:
     entries = checkpoint(_entries(places))
-    usage = checkpoint(summarise(entries, [*_AREA, "spelling", "name"], listings="count(*)"))
-    spellings = summarise(usage, [*_NAME, "spelling"], listings="sum(listings)")
+    usage = checkpoint(entries.groupBy(*_AREA, "spelling", "name").agg(F.count("*").alias("listings")))
+    spellings = usage.groupBy(*_NAME, "spelling").agg(F.sum("listings").alias("listings"))
     names = lookup(_names(spellings))
-    resolved = spellings.join(names, _NAME).join(_variants(usage, names, _witnessed(entries)), _NAME, "left")
-    corrected = derive(resolved, correction="coalesce(leader, usual)").where("spelling != correction")
-    return corrected.select("country", "field", "spelling", "correction", "listings")
+    return (
+        spellings.join(names, _NAME)
+        .join(_variants(usage, names, _witnessed(entries)), _NAME, "left")
+        .select("country", "field", "spelling", F.coalesce("leader", "usual").alias("correction"), "listings")
+        .where(F.col("spelling") != F.col("correction"))
+    )
 
 
 def spelling_corrections(listings: DataFrame) -> DataFrame:
@@ -144,7 +152,7 @@ def clean_place_names(listings: DataFrame) -> DataFrame:
     places = checkpoint(_tidy_places(listings))
     corrections = lookup(_corrections(places))
     for name in PLACE_COLUMNS:
-        own = corrections.where(f"field = '{name}'").selectExpr("country", f"spelling AS {name}", "correction")
-        corrected = derive(places.join(own, ["country", name], "left"), **{name: f"coalesce(correction, {name})"})
-        places = corrected.drop("correction")
+        own = corrections.where(F.col("field") == name).select("country", F.col("spelling").alias(name), "correction")
+        matched = places.join(own, ["country", name], "left")
+        places = matched.withColumn(name, F.coalesce("correction", name)).drop("correction")
     return places.select(*_SNAPSHOT, *PLACE_COLUMNS)

@@ -1,38 +1,46 @@
 """Reports for checking a pricing run before its prices go out."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightyield.functions.metrics import mae, rmsle
-from nightyield.functions.numbers import magnitude_band, whole_number_text
+from nightyield.functions.numbers import mae, magnitude_band, rmsle, whole_number_text
 from nightyield.operators.pricing import PriceGrid
-from nightyield.operators.relational import derive, lookup, summarise, with_preceding
+from nightyield.operators.relational import lookup, with_preceding
 from nightyield.schemas import KEYS
 
 
 def curve_series(curves: DataFrame) -> DataFrame:
     """Each curve as one ``price:booked;...`` series, flagged ``inelastic`` if price makes no difference."""
-    series = summarise(curves, KEYS, series="sort_array(collect_list(struct(price, price_rate, booked)))")
-    cheapest, dearest = "element_at(series, 1)", "element_at(series, -1)"
-    point = f"concat({whole_number_text('point.price')}, ':', point.booked)"
-    return series.selectExpr(
+    points = F.sort_array(F.collect_list(F.struct("price", "price_rate", "booked")))
+    series = curves.groupBy(*KEYS).agg(points.alias("series"))
+    cheapest, dearest = F.element_at("series", 1), F.element_at("series", -1)
+    written = F.transform("series", lambda point: F.concat(whole_number_text(point.price), F.lit(":"), point.booked))
+    return series.select(
         *KEYS,
-        "size(series) AS points",
-        f"array_join(transform(series, point -> {point}), ';') AS curve",
-        f"{cheapest}.booked AS max_booked",
-        f"{dearest}.booked AS min_booked",
-        f"{cheapest}.booked = {dearest}.booked AND {cheapest}.price < {dearest}.price AS inelastic",
+        F.size("series").alias("points"),
+        F.array_join(written, ";").alias("curve"),
+        cheapest.booked.alias("max_booked"),
+        dearest.booked.alias("min_booked"),
+        ((cheapest.booked == dearest.booked) & (cheapest.price < dearest.price)).alias("inelastic"),
     )
 
 
 def rate_histogram(winners: DataFrame) -> DataFrame:
     """The share of the winning prices at each rate, and in each of ten bins between the rates 1 and 2."""
-    counts = summarise(winners, ["price_rate"], winners="count(*)")
+    counts = winners.groupBy("price_rate").agg(F.count("*").alias("winners"))
     # The small offset keeps a rate such as 1.2, which a double holds slightly low, in its own bin.
-    binned = derive(counts, bin="int(greatest(0, least(9, (price_rate - 1) * 10 + 0.000001D)))")
-    ten_bins = derive(summarise(binned, ["bin"], in_bin="sum(winners)"), total="sum(in_bin) OVER ()")
-    return binned.join(F.broadcast(ten_bins), "bin").selectExpr(
-        "price_rate", "winners", "winners / total AS share", "bin", "in_bin / total AS bin_share"
+    tenths = (F.col("price_rate") - 1) * 10 + 0.000001
+    binned = counts.withColumn("bin", F.greatest(F.lit(0), F.least(F.lit(9), tenths)).cast("int"))
+    ten_bins = binned.groupBy("bin").agg(F.sum("winners").alias("in_bin"))
+    ten_bins = ten_bins.withColumn("total", F.sum("in_bin").over(Window.partitionBy()))
+    return binned.join(F.broadcast(ten_bins), "bin").select(
+        "price_rate",
+        "winners",
+        (F.col("winners") / F.col("total")).alias("share"),
+        "bin",
+        (F.col("in_bin") / F.col("total")).alias("bin_share"),
     )
 
 
@@ -42,56 +50,59 @@ def rank_by_rate(winners: DataFrame) -> DataFrame:
     Ranks are worked out on the counts per rate, so the winners themselves are never sorted.
     """
     rates = with_preceding(
-        summarise(winners, ["price_rate"], winners="count(*)"),
+        winners.groupBy("price_rate").count(),
         keys=[],
-        order="price_rate DESC",
-        block=f"-{magnitude_band('price_rate')}",
-        aggregates={"higher": ("sum", "winners")},
+        order=[F.desc("price_rate")],
+        block=-magnitude_band(F.col("price_rate")),
+        aggregates={"higher": (F.sum, F.col("count"))},
     )
-    ranks = lookup(rates.selectExpr("price_rate", "coalesce(higher, 0) + 1 AS ranking"))
+    ranks = lookup(rates.select("price_rate", (F.coalesce("higher", F.lit(0)) + 1).alias("ranking")))
     return winners.join(ranks, "price_rate").select(*KEYS, "price_rate", "price", "ranking")
 
 
 def top_and_bottom(ranked: DataFrame, count: int = 10) -> DataFrame:
     """The first and the last ``count`` rows of a ranking, each side numbered from its own end."""
-    order = ["ranking", *KEYS, "price"]
 
-    def side(name: str, direction: str) -> DataFrame:
-        position = f"row_number() OVER (ORDER BY {', '.join(f'{column} {direction}' for column in order)})"
-        end = ranked.orderBy(order, ascending=direction == "ASC").limit(count)
-        return end.selectExpr(f"'{name}' AS side", f"{position} AS position", "*")
+    def side(name: str, direction: Callable[[str], Column]) -> DataFrame:
+        order = [direction(column) for column in ("ranking", *KEYS, "price")]
+        position = F.row_number().over(Window.orderBy(*order))
+        return ranked.orderBy(*order).limit(count).select(F.lit(name).alias("side"), position.alias("position"), "*")
 
-    return side("top", "ASC").unionByName(side("bottom", "DESC"))
+    return side("top", F.asc).unionByName(side("bottom", F.desc))
 
 
 def grid_summary(curves: DataFrame, winners: DataFrame, grid: PriceGrid) -> DataFrame:
     """One row per grid position: how many curves have it, how many it wins, and the rank of those winners."""
     tallies = (
         curves.sparkSession.range(1, numPartitions=1)
-        .selectExpr(grid.positions(), "0 AS tried", "0 AS won")
-        .unionByName(curves.selectExpr("grid_pos", "price_rate", "1 AS tried", "0 AS won"))
-        .unionByName(winners.selectExpr("grid_pos", "price_rate", "0 AS tried", "1 AS won"))
+        .select(grid.positions())
+        .unionByName(curves.select("grid_pos", "price_rate", F.lit(True).alias("tried")), allowMissingColumns=True)
+        .unionByName(winners.select("grid_pos", "price_rate", F.lit(True).alias("won")), allowMissingColumns=True)
+        .groupBy("grid_pos", "price_rate")
+        .agg(F.count("tried").alias("curves"), F.count("won").alias("winners"))
     )
-    return derive(
-        summarise(tallies, ["grid_pos", "price_rate"], curves="sum(tried)", winners="sum(won)"),
-        share="try_divide(winners, sum(winners) OVER ())",
-        ranking="CASE WHEN winners > 0 THEN sum(winners) OVER (ORDER BY grid_pos DESC) - winners + 1 END",
+    wins = F.col("winners")
+    return tallies.select(
+        "*",
+        F.try_divide(wins, F.sum(wins).over(Window.partitionBy())).alias("share"),
+        F.when(wins > 0, F.sum(wins).over(Window.orderBy(F.desc("grid_pos"))) - wins + 1).alias("ranking"),
     )
 
 
 def revenue_uplift(curves: DataFrame, features: DataFrame) -> DataFrame:
     """What the best prices would earn over the base prices, per month and neighbourhood."""
-    revenues = summarise(curves, KEYS, base="max(revenue) FILTER (WHERE price_rate = 1)", best="max(revenue)")
-    placed = revenues.where("base IS NOT NULL").join(features.select(*KEYS, "neighbourhood"), list(KEYS), "left")
-    totals = summarise(
-        placed,
-        ["year_month", "neighbourhood"],
-        curves="count(*)",
-        improved="count_if(best > base)",
-        base_revenue="sum(base)",
-        best_revenue="sum(best)",
+    revenues = curves.groupBy(*KEYS).agg(
+        F.max(F.when(F.col("price_rate") == 1, F.col("revenue"))).alias("base"), F.max("revenue").alias("best")
+    )
+    base, best = F.col("base"), F.col("best")
+    placed = revenues.where(base.isNotNull()).join(features.select(*KEYS, "neighbourhood"), list(KEYS), "left")
+    return placed.groupBy("year_month", "neighbourhood").agg(
+        F.count("*").alias("curves"),
+        F.count_if(best > base).alias("improved"),
+        F.sum(base).alias("base_revenue"),
+        F.sum(best).alias("best_revenue"),
+        F.try_divide(F.sum(best) - F.sum(base), F.sum(base)).alias("uplift"),
     )
-    return derive(totals, uplift="try_divide(best_revenue - base_revenue, base_revenue)")
 
 
 def backtest_curves(curves: DataFrame, series: DataFrame) -> DataFrame:
@@ -100,18 +111,18 @@ def backtest_curves(curves: DataFrame, series: DataFrame) -> DataFrame:
     Each curve is read at its point nearest to that price, the cheaper on a tie. Curves whose prices don't span it
     are only counted, in ``outside_grid``. A positive ``bias`` means that the curves promised too much.
     """
-    outcomes = series.where("txn_price IS NOT NULL").selectExpr(*KEYS, "txn_price AS charged", "booked AS actual")
-    nearest = summarise(
-        curves.join(outcomes, list(KEYS)),
-        [*KEYS, "charged", "actual"],
-        pred="if(charged BETWEEN min(price) AND max(price), min_by(booked, (abs(price - charged), price)), NULL)",
+    price, charged, actual, pred = F.col("price"), F.col("charged"), F.col("actual"), F.col("pred")
+    outcomes = series.select(*KEYS, F.col("txn_price").alias("charged"), F.col("booked").alias("actual"))
+    at_nearest_price = F.min_by("booked", F.struct(F.abs(price - charged), price))
+    nearest = (
+        curves.join(outcomes.where(charged.isNotNull()), list(KEYS))
+        .groupBy(*KEYS, "charged", "actual")
+        .agg(F.when(charged.between(F.min(price), F.max(price)), at_nearest_price).alias("pred"))
     )
-    return summarise(
-        nearest,
-        ["year_month"],
-        curves="count(*)",
-        outside_grid="count_if(pred IS NULL)",
-        bias="avg(pred - actual)",
-        mae=mae(),
-        rmsle=rmsle(),
+    return nearest.groupBy("year_month").agg(
+        F.count("*").alias("curves"),
+        F.count_if(pred.isNull()).alias("outside_grid"),
+        F.avg(pred - actual).alias("bias"),
+        mae(actual, pred).alias("mae"),
+        rmsle(actual, pred).alias("rmsle"),
     )

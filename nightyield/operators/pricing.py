@@ -4,18 +4,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightyield.functions.numbers import double, is_finite, magnitude_band, whole_nights
-from nightyield.operators.features import MONTH_ANCHOR, with_row_features
+from nightyield.functions.numbers import is_finite, magnitude_band, whole_nights
+from nightyield.operators.features import with_row_features
 from nightyield.operators.history import continue_history, latest_requests, typed_requests
-from nightyield.operators.relational import derive, first_per_key, lookup, salted_join, summarise, with_preceding
+from nightyield.operators.relational import first_per_key, lookup, salted_join, with_preceding
 from nightyield.operators.validation import require_columns
 from nightyield.schemas import CANDIDATE_SCORE, KEYS, PRICE_REQUEST
 from nightyield.session import checkpoint
 
-_REVENUE = "rint(price * booked)"
 # A curve with more points than any price grid has is not left to a single task.
 _LONG_CURVE = 2_000
 
@@ -31,15 +30,15 @@ class PriceGrid:
         if self.prices < 1 or not np.isfinite(self.top_rate):
             raise ValueError("A price grid needs a finite top rate and at least one price")
 
-    def positions(self) -> str:
-        """SQL generator of every ``grid_pos`` with its ``price_rate``."""
-        rates = ", ".join(map(double, np.linspace(1, self.top_rate, self.prices)))
-        return f"posexplode(array({rates})) AS (grid_pos, price_rate)"
+    def positions(self) -> Column:
+        """A generator of every ``grid_pos`` with its ``price_rate``."""
+        rates = np.linspace(1, self.top_rate, self.prices).tolist()
+        return F.posexplode(F.lit(rates)).alias("grid_pos", "price_rate")
 
     def expand(self, rows: DataFrame, base: str = "base_price") -> DataFrame:
         """One row per input row and position, with its ``price`` rounded half to even. No base price, no rows."""
-        positioned = rows.where(is_finite(base)).selectExpr("*", self.positions())
-        return derive(positioned, price=f"rint(price_rate * {base})")
+        positioned = rows.where(is_finite(F.col(base))).select("*", self.positions())
+        return positioned.withColumn("price", F.rint(F.col("price_rate") * F.col(base)))
 
 
 DEFAULT_GRID = PriceGrid()
@@ -57,32 +56,32 @@ def candidate_features(requests: DataFrame, history: DataFrame, grid: PriceGrid
     Lags are taken while a request is still one row. Candidates therefore all see the same real history rather
     than each other, and are never shuffled.
     """
-    at_base_price = derive(typed_requests(requests, PRICE_REQUEST), txn_price="base_price")
+    at_base_price = typed_requests(requests, PRICE_REQUEST).withColumn("txn_price", F.col("base_price"))
     candidates = grid.expand(continue_history(at_base_price, history))
-    return with_row_features(derive(candidates, txn_price="price"), MONTH_ANCHOR)
+    return with_row_features(candidates.withColumn("txn_price", F.col("price")))
 
 
 def scored_points(scores: DataFrame) -> DataFrame:
     """Raw candidate scores with a usable price, in whole nights ``booked``."""
     require_columns(scores, CANDIDATE_SCORE, "candidate scores")
-    priced = scores.where(is_finite("price"))
-    return priced.selectExpr(*KEYS, "price_rate", "price", f"{whole_nights('pred')} AS booked")
+    priced = scores.where(is_finite(F.col("price")))
+    return priced.select(*KEYS, "price_rate", "price", whole_nights(F.col("pred")).alias("booked"))
 
 
 def lowest_scores(points: DataFrame) -> DataFrame:
     """One point per candidate, with its lowest score."""
-    return summarise(points, [*KEYS, "price_rate", "price"], booked="min(booked)")
+    return points.groupBy(*KEYS, "price_rate", "price").agg(F.min("booked").alias("booked"))
 
 
 def monotone_curves(points: DataFrame) -> DataFrame:
     """Make demand never rise with price, by a running minimum along each grid-sized curve, and add ``revenue``."""
-    falling = derive(points, booked="min(booked) OVER (PARTITION BY id, year_month ORDER BY price)")
-    return derive(falling, revenue=_REVENUE)
+    falling = points.withColumn("booked", F.min("booked").over(Window.partitionBy(*KEYS).orderBy("price")))
+    return falling.withColumn("revenue", F.rint(F.col("price") * F.col("booked")))
 
 
 def _curves_by_length(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The short demand curves through ``scored_points``, and any long ones, which are split between tasks."""
-    oversized = summarise(points, KEYS, size="count(*)").where(f"size > {_LONG_CURVE}").drop("size")
+    oversized = points.groupBy(*KEYS).count().where(F.col("count") > _LONG_CURVE).drop("count")
     if oversized.isEmpty():
         return monotone_curves(lowest_scores(points)), None
     long = lookup(oversized)
@@ -91,12 +90,12 @@ def _curves_by_length(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     running = with_preceding(
         long_curves,
         KEYS,
-        order="price, booked, price_rate",
-        block=magnitude_band("price"),
-        aggregates={"_cheaper": ("min", "booked")},
+        order=["price", "booked", "price_rate"],
+        block=magnitude_band(F.col("price")),
+        aggregates={"_cheaper": (F.min, F.col("booked"))},
     )
-    falling = derive(running, booked="least(booked, _cheaper)").drop("_cheaper")
-    return monotone_curves(short_curves), derive(falling, revenue=_REVENUE)
+    falling = running.withColumn("booked", F.least("booked", "_cheaper")).drop("_cheaper")
+    return monotone_curves(short_curves), falling.withColumn("revenue", F.rint(F.col("price") * F.col("booked")))
 
 
 def curves_from_scores(scores: DataFrame) -> DataFrame:
@@ -105,13 +104,13 @@ def curves_from_scores(scores: DataFrame) -> DataFrame:
     return short if long is None else short.unionByName(long)
 
 
-def _objective(cost: str) -> str:
-    return f"rint(revenue - double(booked) * {cost})"
+def _objective(cost: Column | float) -> Column:
+    return F.rint(F.col("revenue") - F.col("booked").cast("double") * cost)
 
 
 def best_prices(curves: DataFrame, hosting_cost: float = 0) -> DataFrame:
     """The points of each grid-sized curve with the highest ``obj``, revenue less a cost per booked night. Ties stay."""
-    return first_per_key(derive(curves, obj=_objective(double(hosting_cost))), KEYS, "obj DESC", ties=True)
+    return first_per_key(curves.withColumn("obj", _objective(hosting_cost)), KEYS, F.desc("obj"), ties=True)
 
 
 def best_prices_by_cost(points: DataFrame, hosting_costs: Sequence[float]) -> DataFrame:
@@ -122,11 +121,11 @@ def best_prices_by_cost(points: DataFrame, hosting_costs: Sequence[float]) -> Da
     keys, costs = [*KEYS, "hosting_cost"], F.explode(F.lit(sorted(set(hosting_costs))))
 
     def valued(curves: DataFrame) -> DataFrame:
-        return derive(curves.withColumn("hosting_cost", costs), obj=_objective("hosting_cost"))
+        return curves.withColumn("hosting_cost", costs).withColumn("obj", _objective(F.col("hosting_cost")))
 
     short, long = _curves_by_length(points)
-    winners = first_per_key(valued(short), keys, "obj DESC", ties=True)
+    winners = first_per_key(valued(short), keys, F.desc("obj"), ties=True)
     if long is None:
         return winners
     long = valued(checkpoint(long))
-    return winners.unionByName(salted_join(long, summarise(long, keys, obj="max(obj)"), [*keys, "obj"]))
+    return winners.unionByName(salted_join(long, long.groupBy(*keys).agg(F.max("obj").alias("obj")), [*keys, "obj"]))

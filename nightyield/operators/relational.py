@@ -1,8 +1,8 @@
 """Building blocks shared by the operators, written to stay balanced when one key holds much of a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightyield.session import checkpoint
@@ -16,31 +16,14 @@ ROWS_PER_SALT = 20_000
 HOT_KEYS = 10_000
 
 
-def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns, given as SQL expressions over the input's columns."""
-    projection = {name: f"`{name}`" for name in rows.columns} | columns
-    return rows.selectExpr(*(f"{sql} AS {name}" if name in columns else sql for name, sql in projection.items()))
-
-
-def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by ``keys`` and compute the named SQL aggregates."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
-
-
-def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """An empty table with the given names and types, which the optimiser folds away."""
-    return spark.range(0).selectExpr(*(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())).limit(0)
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, ties: bool = False) -> DataFrame:
-    """Keep each key's first row by the SQL ordering ``order`` or, with ``ties``, all rows that rank first.
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str, ties: bool = False) -> DataFrame:
+    """Keep each key's first row by ``order`` or, with ``ties``, all rows that rank first.
 
     Spark applies the limit inside each input partition before it shuffles, so a key with
     any number of rows sends only the first ones of each partition.
     """
-    rank = "rank()" if ties else "row_number()"
-    ranked = derive(rows, _rank=f"{rank} OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
-    return ranked.where("_rank = 1").drop("_rank")
+    rank = (F.rank() if ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def is_small(stored: DataFrame) -> bool:
@@ -72,18 +55,19 @@ def salted_join(
         how: ``"inner"`` or ``"left"``.
         sizes: the ``keys`` with their ``count`` in ``rows``, where that is known already.
     """
-    keys = list(keys)
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
-    largest = sizes.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
+    largest = sizes.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     # Null matches nothing, but its rows have to be spread as well, so the keys are compared as one struct.
-    whole_key = f"struct({', '.join(keys)})"
-    hot = F.broadcast(largest.selectExpr(f"{whole_key} AS _key", f"ceil(count / {ROWS_PER_SALT}) AS _salts"))
+    whole_key = F.struct(*keys).alias("_key")
+    hot = F.broadcast(largest.select(whole_key, F.ceil(F.col("count") / ROWS_PER_SALT).alias("_salts")))
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return derive(derive(side, _key=whole_key).join(hot, "_key", "left"), _salt=salt).drop("_key", "_salts")
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", whole_key).join(hot, "_key", "left")
+        return marked.select("*", salt.alias("_salt")).drop("_key", "_salts")
 
-    spread = salted(rows, "pmod(xxhash64(*), coalesce(_salts, 1))")
-    copied = salted(details, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64("*"), salts))
+    copied = salted(details, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -96,9 +80,9 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
-    order: str,
-    block: str,
-    aggregates: Mapping[str, tuple[str, str]],
+    order: Sequence[Column | str],
+    block: Column,
+    aggregates: Mapping[str, tuple[Callable[[str], Column], Column]],
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running aggregates over the earlier rows of each group, without giving a whole group to one task.
@@ -108,29 +92,31 @@ def with_preceding(
 
     Args:
         keys: columns that define a group; none makes the whole table one group.
-        order: SQL ordering that is unique within a group.
-        block: SQL expression that never falls along ``order`` and changes every so many rows.
-        aggregates: new column -> (``"sum"``, ``"min"`` or ``"max"``, SQL value), taken over the rows strictly
+        order: an ordering that is unique within a group.
+        block: a value that never falls along ``order`` and changes every so many rows.
+        aggregates: new column -> (``F.sum``, ``F.min`` or ``F.max``, value), taken over the rows strictly
             before this one, and so null in a group's first row.
         totals: new column -> name in ``aggregates``, to take that aggregate over the whole group as well.
     """
     totals = totals or {}
-    folds = {name: f"{function}({name})" for name, (function, _) in aggregates.items()}
-    valued = derive(rows, _block=block, _carried="false", **{name: value for name, (_, value) in aggregates.items()})
-
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carried = derive(
-        summarise(valued, [*keys, "_block"], **folds),
-        _carried="true",
-        **{name: f"{fold} OVER ({group} ORDER BY _block {earlier})" for name, fold in folds.items()},
-        **{total: f"{folds[name]} OVER ({group})" for total, name in totals.items()},
+    folds = {name: fold(name) for name, (fold, _) in aggregates.items()}
+    values = {name: value for name, (_, value) in aggregates.items()}
+    valued = rows.withColumns({"_block": block, "_carried": F.lit(False), **values})
+
+    group = Window.partitionBy(*keys)
+    earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = valued.groupBy(*keys, "_block").agg(*(fold.alias(name) for name, fold in folds.items()))
+    carried = blocks.select(
+        *keys,
+        "_block",
+        F.lit(True).alias("_carried"),
+        *(fold.over(earlier_blocks).alias(name) for name, fold in folds.items()),
+        *(folds[name].over(group).alias(total) for total, name in totals.items()),
     )
 
-    in_block = f"(PARTITION BY {', '.join([*keys, '_block'])} ORDER BY _carried DESC, {order} {earlier})"
-    accumulated = derive(
-        valued.unionByName(carried, allowMissingColumns=True),
-        **{name: f"{fold} OVER {in_block}" for name, fold in folds.items()},
-        **{total: f"first({total}) OVER {in_block}" for total in totals},
-    )
-    return accumulated.where("NOT _carried").drop("_block", "_carried")
+    in_block = Window.partitionBy(*keys, "_block").orderBy(F.desc("_carried"), *order)
+    earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    running = {name: fold.over(earlier_rows) for name, fold in folds.items()}
+    whole = {total: F.first(total).over(earlier_rows) for total in totals}
+    accumulated = valued.unionByName(carried, allowMissingColumns=True).withColumns(running | whole)
+    return accumulated.where(~F.col("_carried")).drop("_block", "_carried")

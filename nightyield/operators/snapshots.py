@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key
 from nightyield.functions.parsing import iso_date
-from nightyield.operators.relational import derive, lookup, summarise, with_preceding
+from nightyield.operators.relational import lookup, with_preceding
 
 
 def file_dates(raw: DataFrame, date_column: str) -> DataFrame:
     """Each ``source_file`` with its ``scraped_date``: the earliest valid day in ``date_column``, or null."""
-    return summarise(raw, ["source_file"], scraped_date=f"min({iso_date(date_column)})")
+    return raw.groupBy("source_file").agg(F.min(iso_date(F.col(date_column))).alias("scraped_date"))
 
 
 def stamp_rows(raw: DataFrame, files: DataFrame) -> DataFrame:
@@ -57,10 +57,10 @@ class Schedule:
 
         Of several files with one date, only the last by name counts.
         """
-        dated = files.where("scraped_date IS NOT NULL")
-        last_of_day = summarise(dated, ["scraped_date"], file="max(source_file)")
-        month_on = f"least(add_months(scraped_date, 1), DATE '{date.max}')"
-        snapshots = sorted(derive(last_of_day, month_on=month_on).collect())
+        dated = files.where(F.col("scraped_date").isNotNull())
+        last_of_day = dated.groupBy("scraped_date").agg(F.max("source_file").alias("file"))
+        month_on = F.least(F.add_months("scraped_date", 1), F.lit(date.max))
+        snapshots = sorted(last_of_day.withColumn("month_on", month_on).collect())
         ends = [following.scraped_date for following in snapshots[1:]] + [last.month_on for last in snapshots[-1:]]
         return cls([Span(snapshot.file, snapshot.scraped_date, end) for snapshot, end in zip(snapshots, ends)])
 
@@ -70,16 +70,18 @@ class Schedule:
 
     def days(self, spark: SparkSession) -> DataFrame:
         """Each ``date`` with its ``year_month``, its ``source_file`` and that file's ``scraped_date``."""
-        days = self.table(spark).selectExpr(
-            "explode(sequence(start, date_sub(keep_before, 1))) AS date", "start AS scraped_date", "source_file"
+        days = self.table(spark).select(
+            F.explode(F.sequence("start", F.date_sub("keep_before", 1))).alias("date"),
+            F.col("start").alias("scraped_date"),
+            "source_file",
         )
-        return F.broadcast(derive(days, year_month=month_key("date")))
+        return F.broadcast(days.withColumn("year_month", month_key(F.col("date"))))
 
     def keep(self, nights: DataFrame) -> DataFrame:
         """The typed nights that lie in a span of their ``source_file``."""
         spans = self.table(nights.sparkSession).withColumnRenamed("source_file", "span_file")
-        within = F.expr("source_file = span_file AND date >= start AND date < keep_before")
-        return nights.join(spans, within, "left_semi")
+        within = (F.col("date") >= F.col("start")) & (F.col("date") < F.col("keep_before"))
+        return nights.join(spans, (F.col("source_file") == F.col("span_file")) & within, "left_semi")
 
     def months(self) -> set[str]:
         """The months that any span reaches into."""
@@ -102,10 +104,10 @@ class Schedule:
 def number_files(files: DataFrame) -> DataFrame:
     """The dated files with their ``file_number``, counted from 0 by date and then by name."""
     counted = with_preceding(
-        files.where("scraped_date IS NOT NULL"),
+        files.where(F.col("scraped_date").isNotNull()),
         keys=[],
-        order="scraped_date, source_file",
-        block="scraped_date",
-        aggregates={"file_number": ("sum", "1L")},
+        order=["scraped_date", "source_file"],
+        block=F.col("scraped_date"),
+        aggregates={"file_number": (F.sum, F.lit(1))},
     )
-    return derive(counted, file_number="coalesce(file_number, 0)")
+    return counted.fillna({"file_number": 0})

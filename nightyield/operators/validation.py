@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import finite
 from nightyield.functions.parsing import typed
@@ -38,27 +39,27 @@ def conform(
     require_columns(rows, columns, description)
     given = {name.lower(): kind for name, kind in rows.dtypes}
 
-    def converted(name: str, kind: str) -> str:
+    def converted(name: str, kind: str) -> Column:
+        value = F.col(name) if name in given else F.lit(None)
         if given.get(name) == "string" != kind:
-            return typed(name, kind)
-        value = f"try_cast({name if name in given else 'NULL'} AS {kind})"
-        return finite(value) if kind == "double" else value
+            return typed(value, kind)
+        return finite(value.try_cast(kind)) if kind == "double" else value.try_cast(kind)
 
     wanted = {**columns, **(optional or {})}
-    return rows.selectExpr(*(f"{converted(name, kind)} AS {name}" for name, kind in wanted.items()))
+    return rows.select(*(converted(name, kind).alias(name) for name, kind in wanted.items()))
 
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column with its type and how many of its cells are filled, from a single pass."""
-    counts = ", ".join(f"struct({name!r}, {kind!r}, count(`{name}`))" for name, kind in rows.dtypes)
-    return (
-        rows.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
-        .selectExpr("row_count", "inline(counts) AS (column_name, data_type, non_null_count)")
-        .selectExpr(
-            "column_name",
-            "data_type",
-            "row_count",
-            "non_null_count",
-            "try_divide(row_count - non_null_count, row_count) AS null_share",
-        )
+    counts = (
+        F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"), F.count(f"`{name}`").alias("filled"))
+        for name, kind in rows.dtypes
+    )
+    totals = rows.agg(F.count("*").alias("row_count"), F.array(*counts).alias("counts"))
+    return totals.select("row_count", F.inline("counts")).select(
+        "column_name",
+        "data_type",
+        "row_count",
+        F.col("filled").alias("non_null_count"),
+        F.try_divide(F.col("row_count") - F.col("filled"), "row_count").alias("null_share"),
     )

@@ -2,73 +2,92 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightyield.operators import calendar, calendar_audit, cleansing, imputation, panel, validation
+from nightyield.operators import calendar, cleansing, panel, validation
 from nightyield.plans import setup, views
 from nightyield.schemas import KEYS
+from nightyield.sources.tables import Table
 
 
 def cleanse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw listing row, typed and stamped with the date and month of its file."""
-    raw = setup.read(spark, data_dir, "listing_snapshots")
-    return cleansing.cleanse_listings(raw).selectExpr(*views.CLEANSED_LISTINGS)
+    raw = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return cleansing.cleanse_listings(raw).select(*views.CLEANSED_LISTINGS)
 
 
 def cleanse_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw calendar row, typed and stamped with the date of its file."""
-    return cleansing.cleanse_calendar(setup.read(spark, data_dir, "calendar_snapshots"))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    return cleansing.cleanse_calendar(raw_calendar)
 
 
 def unparsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, how many filled cells cleansing could not read."""
-    return cleansing.unparsed_cells(*setup.snapshots(spark, data_dir))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return cleansing.unparsed_cells(raw_calendar, raw_listings)
 
 
 def trim_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listing and night, from the newest snapshot that precedes the night."""
-    return calendar.trim_snapshots(setup.read(spark, data_dir, "calendar_snapshots"))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    return calendar.trim_snapshots(raw_calendar)
 
 
 def monthly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights booked and median prices per listing and month."""
-    return calendar.monthly_calendar(calendar.governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    return calendar.monthly_calendar(calendar.governed_rows(raw_calendar))
 
 
 def weekly_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nights booked and median prices per listing and week, for hosts who set weekly prices."""
-    return calendar.weekly_calendar(calendar.governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    return calendar.weekly_calendar(calendar.governed_rows(raw_calendar))
 
 
 def join_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's bookings and prices beside that month's listing snapshot."""
-    return setup.panel(spark, data_dir).selectExpr(*views.PANEL)
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return panel.build_panel(raw_calendar, raw_listings).select(*views.PANEL)
 
 
 def impute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel with its missing sizes, prices, fees and rates filled, and show those with their sources."""
-    filled = setup.deliver(imputation.impute(setup.panel(spark, data_dir)), "filled-panel")
-    return filled.read().select(*KEYS, *imputation.OFTEN_MISSING, *imputation.FILL_COUNTS)
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    filled = panel.impute(panel.build_panel(raw_calendar, raw_listings))
+    stored = Table(spark, setup.output_folder(spark, "filled-panel")).replace(filled)
+    return stored.read().select(*KEYS, *panel.OFTEN_MISSING, *panel.FILL_COUNTS)
 
 
 def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and filled cells of each panel column, which shows what is missing or failed to parse."""
-    return validation.profile(setup.panel(spark, data_dir))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return validation.profile(panel.build_panel(raw_calendar, raw_listings))
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how many listings the panel keeps, loses on either side, or finds in several snapshots."""
-    return panel.panel_coverage(*panel.read_sides(*setup.snapshots(spark, data_dir)))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return panel.panel_coverage(*panel.read_sides(raw_calendar, raw_listings))
 
 
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per calendar file, the nights it governs and its undated, superseded and duplicate rows."""
-    return calendar_audit.audit_files(setup.read(spark, data_dir, "calendar_snapshots"))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    return calendar.audit_files(raw_calendar)
 
 
 def late_booking_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many free nights are booked by the next snapshot, which the monthly label partly misses."""
-    return calendar_audit.late_booking_pickup(setup.read(spark, data_dir, "calendar_snapshots"))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    return calendar.late_booking_pickup(raw_calendar)
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct listings and listing-nights in the raw calendars, per month and overall."""
-    return calendar_audit.estimate_coverage(setup.read(spark, data_dir, "calendar_snapshots"))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    return calendar.estimate_coverage(raw_calendar)

@@ -9,7 +9,8 @@ from nightyield.sources.csv_files import CALENDAR_FILES, HISTORY_FILES, LISTING_
 
 def validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every calendar, listings and history file for its required columns and for emptiness."""
-    return TableDelivery(setup.read(spark, data_dir, "snapshot_files")).validate()
+    files = spark.read.parquet(f"{data_dir}/snapshot_files.parquet")
+    return TableDelivery(files).validate()
 
 
 def scan_calendar_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def scan_calendar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all acceptable listings files, each with its file's date. Refused files are reported."""
-    return _scan(spark, data_dir, LISTING_FILES).selectExpr(*views.SCANNED_LISTINGS)
+    return _scan(spark, data_dir, LISTING_FILES).select(*views.SCANNED_LISTINGS)
 
 
 def scan_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def scan_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
-    delivery = TableDelivery(setup.read(spark, data_dir, "snapshot_files"))
+    files = spark.read.parquet(f"{data_dir}/snapshot_files.parquet")
+    delivery = TableDelivery(files)
     refused = delivery.refused(kind)
     rows, _ = together(spark, lambda: delivery.load(kind), lambda: setup.report(refused, "refused-files"))
     return rows

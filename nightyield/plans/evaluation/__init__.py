@@ -1,35 +1,43 @@
 """Queries that check and score the hold-out predictions of model runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightyield.operators import evaluation
+from nightyield.operators.history import model_features
 from nightyield.plans import setup
 from nightyield.session import checkpoint
 
 
 def validate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that can't be evaluated, because they are empty or hold missing or infinite values."""
-    return evaluation.validate_runs(*setup.inputs(spark, data_dir, "model_runs", "run_predictions"))
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    predictions = spark.read.parquet(f"{data_dir}/run_predictions.parquet")
+    return evaluation.validate_runs(runs, predictions)
 
 
 def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE, MAPE and RMSLE of each sound run, to two places. Rejected runs are reported."""
-    metrics = checkpoint(evaluation.error_metrics(setup.read(spark, data_dir, "run_predictions")))
-    setup.report(metrics.where("bad_rows > 0").select("run_id", "row_count", "bad_rows"), "rejected-runs")
+    predictions = spark.read.parquet(f"{data_dir}/run_predictions.parquet")
+    metrics = checkpoint(evaluation.error_metrics(predictions))
+    setup.report(metrics.where(F.col("bad_rows") > 0).select("run_id", "row_count", "bad_rows"), "rejected-runs")
     return evaluation.metric_rows(metrics, "run_id")
 
 
 def rmsle_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unrounded training metric per run and month."""
-    return evaluation.monthly_rmsle(setup.read(spark, data_dir, "run_predictions"))
+    predictions = spark.read.parquet(f"{data_dir}/run_predictions.parquet")
+    return evaluation.monthly_rmsle(predictions)
 
 
 def evaluate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound run's errors by neighbourhood and by room type."""
-    predictions = setup.read(spark, data_dir, "run_predictions")
-    return evaluation.errors_by_segment(predictions, setup.model_rows(spark, data_dir))
+    predictions = spark.read.parquet(f"{data_dir}/run_predictions.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return evaluation.errors_by_segment(predictions, model_features(past))
 
 
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly errors of three naive forecasts, as the bar that a model has to beat."""
-    return evaluation.naive_forecast_errors(setup.model_rows(spark, data_dir))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return evaluation.naive_forecast_errors(model_features(past))

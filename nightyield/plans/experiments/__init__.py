@@ -6,25 +6,30 @@ from nightyield.jobs.ledger import Ledger, PublishedLedger
 from nightyield.operators import submissions
 from nightyield.plans import setup
 from nightyield.sources.database import Database
+from nightyield.sources.tables import Table
 
 
 def submit_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit the finished runs and return the whole ledger. Each run's id, or why it was skipped, is reported."""
-    tracker, runs, predictions = setup.inputs(spark, data_dir, "model_tracker", "model_runs", "run_predictions")
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    predictions = spark.read.parquet(f"{data_dir}/run_predictions.parquet")
     ledger = Ledger(spark, setup.output_folder(spark, "ledger")).start_from(tracker)
-    setup.deliver(ledger.submit_runs(runs, predictions), "submitted-runs")
+    Table(spark, setup.output_folder(spark, "submitted-runs")).replace(ledger.submit_runs(runs, predictions))
     return ledger.read()
 
 
 def delete_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested submissions. Returns the removed rows, and the requests that matched nothing."""
-    tracker, deletions = setup.inputs(spark, data_dir, "model_tracker", "tracker_deletions")
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    deletions = spark.read.parquet(f"{data_dir}/tracker_deletions.parquet")
     return Ledger(spark, setup.output_folder(spark, "ledger")).start_from(tracker).delete(deletions)
 
 
 def publish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ledger to the session's database, add the finished runs, make the deletions, and read it back."""
-    tracker, deletions = setup.inputs(spark, data_dir, "model_tracker", "tracker_deletions")
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    deletions = spark.read.parquet(f"{data_dir}/tracker_deletions.parquet")
     published = PublishedLedger(spark, Database.from_session(spark))
     published.add(tracker)
     published.add(submit_evaluations(spark, data_dir))
@@ -34,24 +39,30 @@ def publish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def experiment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every experiment with its submissions, metrics, pending runs and next submission id."""
-    return submissions.experiment_catalog(*setup.inputs(spark, data_dir, "model_tracker", "model_runs"))
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
+    return submissions.experiment_catalog(tracker, runs)
 
 
 def list_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ledger rows, with their time parsed and their submission's position in the experiment."""
-    return submissions.list_submissions(setup.read(spark, data_dir, "model_tracker"))
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    return submissions.list_submissions(tracker)
 
 
 def best_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's submissions with the lowest RMSLE."""
-    return submissions.best_submissions(setup.read(spark, data_dir, "model_tracker"))
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    return submissions.best_submissions(tracker)
 
 
 def submission_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submissions of every experiment ranked on every metric."""
-    return submissions.leaderboard(setup.read(spark, data_dir, "model_tracker"))
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    return submissions.leaderboard(tracker)
 
 
 def submission_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's metrics from submission to submission, with the best value so far."""
-    return submissions.trend(setup.read(spark, data_dir, "model_tracker"))
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    return submissions.trend(tracker)

@@ -1,6 +1,7 @@
 """Queries that derive, store and hand on the feature tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightyield.jobs import monthly_cycle
 from nightyield.jobs.feature_store import (
@@ -12,86 +13,107 @@ from nightyield.jobs.feature_store import (
     table_rows,
 )
 from nightyield.operators.features import feature_table, nightly_price_features
-from nightyield.operators.panel import packed_panel
-from nightyield.operators.relational import derive
+from nightyield.operators.panel import build_panel, packed_panel
 from nightyield.plans import setup, views
 from nightyield.sources.database import Database
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each listing offers per month, with its property type bucketed and a luxury flag."""
-    return feature_table(setup.panel(spark, data_dir), "fs_list_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_list_monthly")
 
 
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's price per guest, fees, three price lags and rolling median."""
-    return feature_table(setup.panel(spark, data_dir), "fs_price_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_price_monthly")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's stay limits and availability."""
-    return feature_table(setup.panel(spark, data_dir), "fs_cal_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_cal_monthly")
 
 
 def booked_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's nights booked, with lags and a rolling median of earlier months only."""
-    return feature_table(setup.panel(spark, data_dir), "fs_booked_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_booked_monthly")
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's review scores, and the whole months since its first and last review."""
-    return feature_table(setup.panel(spark, data_dir), "fs_review_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_review_monthly")
 
 
 def location_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's address and coordinates."""
-    return feature_table(setup.panel(spark, data_dir), "fs_location_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_location_monthly")
 
 
 def host_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's host, with their tenure in whole months."""
-    return feature_table(setup.panel(spark, data_dir), "fs_host_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_host_monthly")
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing-month's place in the year."""
-    return feature_table(setup.panel(spark, data_dir), "fs_time_monthly")
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return feature_table(build_panel(raw_calendar, raw_listings), "fs_time_monthly")
 
 
 def daily_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices and fees per listing and night, for nightly pricing."""
-    return nightly_price_features(packed_panel(*setup.snapshots(spark, data_dir)))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return nightly_price_features(packed_panel(raw_calendar, raw_listings))
 
 
 def new_store(spark: SparkSession, data_dir: str) -> FeatureStore:
     """A feature store built from the raw snapshots."""
-    return FeatureStore(spark, setup.output_folder(spark, "feature-store")).build(*setup.snapshots(spark, data_dir))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return FeatureStore(spark, setup.output_folder(spark, "feature-store")).build(raw_calendar, raw_listings)
 
 
 def build_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eight feature tables, and read them back side by side."""
-    return new_store(spark, data_dir).read(how="inner").selectExpr(*views.FEATURE_STORE)
+    return new_store(spark, data_dir).read(how="inner").select(*views.FEATURE_STORE)
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the stored feature tables into the training table, without the columns that leak the label."""
-    return new_store(spark, data_dir).training_table().selectExpr(*views.MODEL_ROWS)
+    return new_store(spark, data_dir).training_table().select(*views.MODEL_ROWS)
 
 
 def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the eight tables in the session's database, and read the months of the cycle back side by side."""
     database = Database.from_session(spark)
-    features = all_features(setup.panel(spark, data_dir))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    features = all_features(build_panel(raw_calendar, raw_listings))
     database.replace_all({name: table_rows(features, name) for name in ALL_TABLES})
     return side_by_side(published_tables(spark, database, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH), "full")
 
 
 def export_scoring_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history and the request file of the cycle as CSV, and read both back with their ``file_role``."""
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
     folder = setup.output_folder(spark, "scoring-files")
-    raw = setup.snapshots(spark, data_dir)
-    roles = monthly_cycle.export_scoring_files(*raw, folder, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH)
-    history, request = (
-        derive(monthly_cycle.read_scoring_file(spark, folder, role), file_role=repr(role)) for role in roles
-    )
+    monthly_cycle.export_scoring_files(raw_calendar, raw_listings, folder, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH)
+    history = monthly_cycle.read_scoring_file(spark, folder, "history").withColumn("file_role", F.lit("history"))
+    request = monthly_cycle.read_scoring_file(spark, folder, "request").withColumn("file_role", F.lit("request"))
     return history.unionByName(request)

@@ -1,62 +1,71 @@
 """Queries that prepare the monthly history and the requests for the models."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightyield.jobs.scoring import check_requests
 from nightyield.models.encoding import FeatureEncoder
-from nightyield.models.splits import split_by_month
-from nightyield.operators import drift, history
+from nightyield.models.selection import split_by_month
+from nightyield.operators import history
 from nightyield.plans import setup, views
 from nightyield.plans.setup import FIRST_HISTORY_MONTH, TEST_MONTH, VALIDATION_MONTH
 from nightyield.schemas import CATEGORICAL_FEATURES, KEYS
 from nightyield.session import checkpoint
 from nightyield.sources.tables import MONTH, Table, clustered, in_range
 
-_SPLIT_VIEW = (*KEYS, "split", "double(booked) AS actual")
-
 
 def read_table_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole history by month, and read back only the three months before the test month."""
     table = Table(spark, setup.output_folder(spark, "history"), partition_by=MONTH)
-    table.replace(clustered(setup.read(spark, data_dir, "listing_history")))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    table.replace(clustered(past))
     return in_range(table.read(), FIRST_HISTORY_MONTH, VALIDATION_MONTH)
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model columns of every listing and month in the history."""
-    return setup.model_rows(spark, data_dir).selectExpr(*views.MODEL_ROWS)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return history.model_features(past).select(*views.MODEL_ROWS)
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model columns of each requested listing and month, with lags from the history."""
-    requests, past = setup.inputs(spark, data_dir, "price_requests", "listing_history")
-    return history.request_features(check_requests(requests), past).selectExpr(*views.MODEL_ROWS)
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return history.request_features(check_requests(requests), past).select(*views.MODEL_ROWS)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature of the requests has moved from the history that the model learns from."""
-    requests, past = setup.inputs(spark, data_dir, "price_requests", "listing_history")
-    return drift.feature_drift(history.model_features(past), history.request_features(requests, past))
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return history.feature_drift(history.model_features(past), history.request_features(requests, past))
 
 
 def fill_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's series with its unobserved months inserted, so that lags can count calendar months."""
-    return history.fill_missing_months(history.price_series(setup.read(spark, data_dir, "listing_history")))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return history.fill_missing_months(history.price_series(past))
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the model rows to the training months or the test month."""
-    return split_by_month(setup.model_rows(spark, data_dir), TEST_MONTH).rows.selectExpr(*_SPLIT_VIEW)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(history.model_features(past), TEST_MONTH)
+    return split.rows.select(*KEYS, "split", F.col("booked").cast("double").alias("actual"))
 
 
 def split_train_val_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign the model rows to the training months, the validation month or the test month."""
-    return split_by_month(setup.model_rows(spark, data_dir), TEST_MONTH, VALIDATION_MONTH).rows.selectExpr(*_SPLIT_VIEW)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(history.model_features(past), TEST_MONTH, VALIDATION_MONTH)
+    return split.rows.select(*KEYS, "split", F.col("booked").cast("double").alias("actual"))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn indicators from the training rows and save them; the saved encoder then names each row's indicators."""
-    categories = checkpoint(setup.model_rows(spark, data_dir).select(*KEYS, *CATEGORICAL_FEATURES))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    categories = checkpoint(history.model_features(past).select(*KEYS, *CATEGORICAL_FEATURES))
     split = split_by_month(categories, TEST_MONTH, VALIDATION_MONTH)
     path = setup.output_folder(spark, "encoder")
     FeatureEncoder.fit(split.train).save(spark, path)
@@ -65,7 +74,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every row's feature vector beside its keys and label, and describe each position per set."""
-    split = split_by_month(checkpoint(setup.model_rows(spark, data_dir)), TEST_MONTH, VALIDATION_MONTH)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(checkpoint(history.model_features(past)), TEST_MONTH, VALIDATION_MONTH)
     encoder = FeatureEncoder.fit(split.train)
-    matrix = setup.deliver(encoder.encode(split.rows).select(*KEYS, "split", "booked", "features"), "feature-matrix")
+    vectors = encoder.encode(split.rows).select(*KEYS, "split", "booked", "features")
+    matrix = Table(spark, setup.output_folder(spark, "feature-matrix")).replace(vectors)
     return encoder.describe(matrix.read(), by="split")

@@ -5,52 +5,68 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.models import clustering, elasticity
 from nightyield.operators import market, places
 from nightyield.operators.cleansing import cleanse_listings
-from nightyield.operators.panel import packed_panel
+from nightyield.operators.history import model_features
+from nightyield.operators.panel import build_panel, packed_panel
 from nightyield.plans import setup
+from nightyield.sources.tables import Table
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply, occupancy, median price and revenue per month and neighbourhood."""
-    return market.market_summary(packed_panel(*setup.snapshots(spark, data_dir)))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return market.market_summary(packed_panel(raw_calendar, raw_listings))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of nightly prices per month and room type, to check base prices and the search range."""
-    return market.price_quantiles(packed_panel(*setup.snapshots(spark, data_dir), how="left"))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return market.price_quantiles(packed_panel(raw_calendar, raw_listings, how="left"))
 
 
 def amenity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each listing-month's amenities and host verifications, and return every item's reach, demand and price."""
-    items = setup.deliver(market.listing_items(setup.panel(spark, data_dir)), "listing-items")
-    return market.item_summary(items.read())
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    items = market.listing_items(build_panel(raw_calendar, raw_listings))
+    stored = Table(spark, setup.output_folder(spark, "listing-items")).replace(items)
+    return market.item_summary(stored.read())
 
 
 def active_listing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the listing-months whose host updated the calendar within 90 days."""
-    return market.flag_active(setup.panel(spark, data_dir))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return market.flag_active(build_panel(raw_calendar, raw_listings))
 
 
 def clean_place_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing snapshot's city, state, postcode, location and host neighbourhood in one spelling."""
-    return places.clean_place_names(setup.read(spark, data_dir, "listing_snapshots"))
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return places.clean_place_names(raw_listings)
 
 
 def place_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that ``clean_place_names`` replaces, and by what."""
-    return places.spelling_corrections(setup.read(spark, data_dir, "listing_snapshots"))
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return places.spelling_corrections(raw_listings)
 
 
 def cluster_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings into twelve compact local markets by their latest coordinates."""
-    listings = cleanse_listings(setup.read(spark, data_dir, "listing_snapshots"))
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    listings = cleanse_listings(raw_listings)
     return clustering.cluster_locations(clustering.latest_locations(listings))
 
 
 def listing_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each listing's demand responds to price, from its own history."""
-    return elasticity.listing_elasticity(setup.model_rows(spark, data_dir))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return elasticity.listing_elasticity(model_features(past))
 
 
 def market_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each room type's response to price, net of listing quality and season."""
-    return elasticity.market_elasticity(setup.model_rows(spark, data_dir))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return elasticity.market_elasticity(model_features(past))

@@ -3,15 +3,16 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightyield.jobs import training
 from nightyield.jobs.ledger import Ledger
-from nightyield.models import demand, feature_groups, importance, selection
-from nightyield.models.demand import Boosting, predictions
+from nightyield.models import demand, feature_groups, selection
+from nightyield.models.demand import Boosting, NewListingModel, first_months, predictions
 from nightyield.models.early_stopping import fit_with_early_stopping
 from nightyield.models.local import LocalModels
-from nightyield.models.new_listings import NewListingModel, first_months
-from nightyield.models.splits import Split, split_by_month
+from nightyield.models.selection import split_by_month
+from nightyield.operators.history import model_features
 from nightyield.plans import setup
 from nightyield.plans.features import new_store
 from nightyield.plans.setup import QUICK_BOOSTING, TEST_MONTH, VALIDATION_MONTH
@@ -26,7 +27,8 @@ NEW_LISTINGS_FROM = "2020-01"
 
 def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the global model on the whole history, save it, and score the history with the saved copy."""
-    rows = setup.model_rows(spark, data_dir)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    rows = model_features(past)
     return predictions(training.train_and_save(rows, QUICK_BOOSTING, setup.output_folder(spark, "model")), rows)
 
 
@@ -48,31 +50,38 @@ def fit_log_error_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and validation RMSLE after each tree, until validation stops improving. Saves the best model."""
-    stopping = fit_with_early_stopping(_split(spark, data_dir, VALIDATION_MONTH), EARLY_STOPPING_BOOSTING)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(checkpoint(model_features(past)), TEST_MONTH, VALIDATION_MONTH)
+    stopping = fit_with_early_stopping(split, EARLY_STOPPING_BOOSTING)
     stopping.model.save(spark, setup.output_folder(spark, "model"))
     return stopping.learning_curve(spark)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features of the global model by how often its trees split on them."""
-    return importance.feature_importance(spark, saved_model(spark, data_dir))
+    return demand.feature_importance(spark, saved_model(spark, data_dir))
 
 
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each of the three latest months with a model fitted on everything before it."""
-    return selection.rolling_backtest(_rows(spark, data_dir), QUICK_BOOSTING)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return selection.rolling_backtest(checkpoint(model_features(past)), QUICK_BOOSTING)
 
 
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare two depths and two losses on the validation month; test and save the winner."""
-    trial = selection.tune(_split(spark, data_dir, VALIDATION_MONTH), QUICK_BOOSTING)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(checkpoint(model_features(past)), TEST_MONTH, VALIDATION_MONTH)
+    trial = selection.tune(split, QUICK_BOOSTING)
     trial.model.save(spark, setup.output_folder(spark, "model"))
     return trial.results
 
 
 def feature_group_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether host details, amenities, cleaned places or calendar activity improve the forecast. Saves every model."""
-    rows = feature_groups.candidate_rows(*setup.snapshots(spark, data_dir))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    rows = feature_groups.candidate_rows(raw_calendar, raw_listings)
     folder = setup.output_folder(spark, "feature-groups")
     return feature_groups.compare_groups(rows, LOG_ERROR_BOOSTING, VALIDATION_MONTH, folder)
 
@@ -80,15 +89,19 @@ def feature_group_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the test metrics of both losses as a new experiment in a copy of the ledger, and return its rows."""
     folder = setup.output_folder(spark, "experiment")
-    ledger = Ledger(spark, f"{folder}/ledger").start_from(setup.read(spark, data_dir, "model_tracker"))
+    tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
+    ledger = Ledger(spark, f"{folder}/ledger").start_from(tracker)
     contenders = [QUICK_BOOSTING, LOG_ERROR_BOOSTING]
-    experiment_id = training.run_experiment(_split(spark, data_dir), contenders, ledger, f"{folder}/models")
-    return ledger.read().where(f"experiment_id = {experiment_id}")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(checkpoint(model_features(past)), TEST_MONTH)
+    experiment_id = training.run_experiment(split, contenders, ledger, f"{folder}/models")
+    return ledger.read().where(F.col("experiment_id") == experiment_id)
 
 
 def local_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the test month with one model per neighbourhood, or the global one where history is thin."""
-    split = _split(spark, data_dir)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(checkpoint(model_features(past)), TEST_MONTH)
     models = LocalModels.fit(split.train, QUICK_BOOSTING)
     models.save(spark, setup.output_folder(spark, "local-models"))
     return predictions(models, split.test, "neighbourhood", "model_level", "train_rows")
@@ -96,28 +109,23 @@ def local_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_listing_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the first month of each new listing from only what its host could enter."""
-    rows = _rows(spark, data_dir)
-    model = NewListingModel.fit(rows.where(f"year_month < '{NEW_LISTINGS_FROM}'"))
-    return predictions(model, first_months(rows).where(f"year_month >= '{NEW_LISTINGS_FROM}'"))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    rows = checkpoint(model_features(past))
+    model = NewListingModel.fit(rows.where(F.col("year_month") < NEW_LISTINGS_FROM))
+    return predictions(model, first_months(rows).where(F.col("year_month") >= NEW_LISTINGS_FROM))
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> str:
     """Fit the global model on the whole history, save it, and return its path."""
     path = setup.output_folder(spark, "model")
-    demand.fit_demand_model(setup.model_rows(spark, data_dir), QUICK_BOOSTING).save(spark, path)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    demand.fit_demand_model(model_features(past), QUICK_BOOSTING).save(spark, path)
     return path
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model rows, stored for queries that read them part by part."""
-    return checkpoint(setup.model_rows(spark, data_dir))
-
-
-def _split(spark: SparkSession, data_dir: str, validation_month: str | None = None) -> Split:
-    return split_by_month(_rows(spark, data_dir), TEST_MONTH, validation_month)
-
-
 def _hold_out(spark: SparkSession, data_dir: str, boosting: Boosting) -> DataFrame:
-    trial = selection.train_and_predict(_split(spark, data_dir), boosting)
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    split = split_by_month(checkpoint(model_features(past)), TEST_MONTH)
+    trial = selection.train_and_predict(split, boosting)
     trial.model.save(spark, setup.output_folder(spark, "model"))
     return trial.results

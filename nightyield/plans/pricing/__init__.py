@@ -1,13 +1,14 @@
 """Queries that forecast demand, choose prices and review the choice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightyield.jobs import monthly_cycle, scoring
 from nightyield.models import nightly
 from nightyield.models.nightly import BookingClassifier
 from nightyield.operators import price_review, pricing
 from nightyield.operators.calendar import governed_rows
-from nightyield.operators.history import price_series
+from nightyield.operators.history import model_features, price_series
 from nightyield.plans import setup, views
 from nightyield.plans.modelling import saved_model
 from nightyield.plans.setup import QUICK_BOOSTING, TEST_MONTH
@@ -19,54 +20,70 @@ HOSTING_COSTS = (20, 50, 100)
 
 def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven candidate prices for each request, from its base price up to double."""
-    return pricing.candidate_prices(setup.read(spark, data_dir, "price_requests"))
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    return pricing.candidate_prices(requests)
 
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history-based features of every candidate price."""
-    return pricing.candidate_features(*_requests_and_history(spark, data_dir)).selectExpr(*views.CANDIDATES)
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return pricing.candidate_features(requests, past).select(*views.CANDIDATES)
 
 
 def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the global model, then forecast each request's nights with it."""
-    return scoring.predict_demand(*_requests_and_history(spark, data_dir), saved_model(spark, data_dir))
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return scoring.predict_demand(requests, past, saved_model(spark, data_dir))
 
 
 def demand_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the global model, then forecast nights and revenue at each request's candidate prices."""
-    return scoring.demand_curves(*_requests_and_history(spark, data_dir), saved_model(spark, data_dir))
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return scoring.demand_curves(requests, past, saved_model(spark, data_dir))
 
 
 def optimise_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the global model, then recommend for each request the prices with the highest revenue."""
-    return scoring.optimise_prices(*_requests_and_history(spark, data_dir), saved_model(spark, data_dir))
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return scoring.optimise_prices(requests, past, saved_model(spark, data_dir))
 
 
 def diagnose_optimised_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the optimiser, store its review pack, and return how the winners spread over the price grid."""
     folder = setup.output_folder(spark, "price-review")
-    return scoring.review_prices(*_requests_and_history(spark, data_dir), saved_model(spark, data_dir), folder)
+    requests = spark.read.parquet(f"{data_dir}/price_requests.parquet")
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return scoring.review_prices(requests, past, saved_model(spark, data_dir), folder)
 
 
 def snapshots_to_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monthly cycle: from raw snapshots through training to stored prices."""
     folder = setup.output_folder(spark, "monthly-cycle")
-    return monthly_cycle.snapshots_to_prices(*setup.snapshots(spark, data_dir), TEST_MONTH, QUICK_BOOSTING, folder)
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    return monthly_cycle.snapshots_to_prices(raw_calendar, raw_listings, TEST_MONTH, QUICK_BOOSTING, folder)
 
 
 def monotone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate scores of an outside model as demand curves that never rise with price."""
-    return pricing.curves_from_scores(setup.read(spark, data_dir, "candidate_scores"))
+    scores = spark.read.parquet(f"{data_dir}/candidate_scores.parquet")
+    return pricing.curves_from_scores(scores)
 
 
 def best_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices with the highest revenue on each of those curves."""
-    return pricing.best_prices_by_cost(_points(spark, data_dir), [0]).drop("hosting_cost")
+    scores = spark.read.parquet(f"{data_dir}/candidate_scores.parquet")
+    return pricing.best_prices_by_cost(pricing.scored_points(scores), [0]).drop("hosting_cost")
 
 
 def best_price_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most profitable prices on each of those curves, for several hosting costs."""
-    return pricing.best_prices_by_cost(_points(spark, data_dir), HOSTING_COSTS)
+    scores = spark.read.parquet(f"{data_dir}/candidate_scores.parquet")
+    return pricing.best_prices_by_cost(pricing.scored_points(scores), HOSTING_COSTS)
 
 
 def price_rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,26 +108,28 @@ def demand_curve_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the best prices would earn over the base prices, per month and neighbourhood."""
-    return price_review.revenue_uplift(monotone_demand(spark, data_dir), setup.model_rows(spark, data_dir))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    return price_review.revenue_uplift(monotone_demand(spark, data_dir), model_features(past))
 
 
 def curve_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well those curves foretold the nights booked at the prices that were then charged, per month."""
-    outcomes = price_series(setup.read(spark, data_dir, "listing_history"))
+    past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+    outcomes = price_series(past)
     return price_review.backtest_curves(monotone_demand(spark, data_dir), outcomes)
 
 
 def nightly_booking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of each night in the test month being booked, learned from the nights before it."""
     classifier, nights = _classifier_and_nights(spark, data_dir)
-    scored = classifier.predict(nights.where(f"year_month = '{TEST_MONTH}' AND booked IS NOT NULL"))
+    scored = classifier.predict(nights.where((F.col("year_month") == TEST_MONTH) & F.col("booked").isNotNull()))
     return scored.select("id", "date", "txn_price", "booked", "probability")
 
 
 def optimise_nightly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each night of the test month, the price with the highest expected revenue under that classifier."""
     classifier, nights = _classifier_and_nights(spark, data_dir)
-    return nightly.best_nightly_prices(nights.where(f"year_month = '{TEST_MONTH}'"), classifier)
+    return nightly.best_nightly_prices(nights.where(F.col("year_month") == TEST_MONTH), classifier)
 
 
 def optimise_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,16 +138,9 @@ def optimise_weekly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly.best_weekly_rates(nightly.weeks_starting_in(nights, TEST_MONTH), classifier)
 
 
-def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.scored_points(setup.read(spark, data_dir, "candidate_scores"))
-
-
-def _requests_and_history(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return setup.inputs(spark, data_dir, "price_requests", "listing_history")
-
-
 def _classifier_and_nights(spark: SparkSession, data_dir: str) -> tuple[BookingClassifier, DataFrame]:
-    nights = nightly.with_track_record(governed_rows(setup.read(spark, data_dir, "calendar_snapshots")))
-    classifier = BookingClassifier.fit(nights.where(f"year_month < '{TEST_MONTH}'"))
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    nights = nightly.with_track_record(governed_rows(raw_calendar))
+    classifier = BookingClassifier.fit(nights.where(F.col("year_month") < TEST_MONTH))
     classifier.save(spark, setup.output_folder(spark, "booking-classifier"))
     return classifier, nights

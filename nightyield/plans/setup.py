@@ -1,14 +1,11 @@
-"""Settings and inputs that the ready-made queries share."""
+"""The settings that the ready-made queries share, and where they store their by-products."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.models.demand import Boosting
-from nightyield.operators.history import model_features
-from nightyield.operators.panel import build_panel
-from nightyield.session import concurrently, tune, work_folder
-from nightyield.sources.datasets import read_dataset
+from nightyield.session import work_folder
 from nightyield.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -22,31 +19,6 @@ TEST_MONTH = "2020-06"
 QUICK_BOOSTING = Boosting(trees=10, learning_rate=0.6, max_depth=4)
 
 
-def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. The session is tuned first, since these queries may be handed any session."""
-    return read_dataset(tune(spark), data_dir, name)
-
-
-def inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables."""
-    return concurrently(spark, lambda name: read(spark, data_dir, name), names)
-
-
-def snapshots(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The raw calendar and the raw listings."""
-    return inputs(spark, data_dir, "calendar_snapshots", "listing_snapshots")
-
-
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel of the raw snapshots, with all its columns."""
-    return build_panel(*snapshots(spark, data_dir))
-
-
-def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All model columns of the listing history."""
-    return model_features(read(spark, data_dir, "listing_history"))
-
-
 def output_folder(spark: SparkSession, name: str) -> str:
     """A new folder for what a query stores."""
     folder = work_folder(spark, name)
@@ -54,11 +26,6 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def deliver(rows: DataFrame, name: str) -> Table:
-    """Store a by-product of a query."""
-    return Table(rows.sparkSession, output_folder(rows.sparkSession, name)).replace(rows)
-
-
 def report(problems: DataFrame, name: str) -> None:
     """Store the inputs that a query had to leave out, and warn if there are any."""
     folder = work_folder(problems.sparkSession, name)

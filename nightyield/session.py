@@ -15,7 +15,12 @@ Result = TypeVar("Result")
 _MAX_CONCURRENT_JOBS = 8
 
 # Settings that can only be given when Spark starts.
-_START_UP = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true", "spark.ui.enabled": "false"}
+_START_UP = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every expression takes longer than building it, and the tables here are wide.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 # Settings that suit these jobs. They affect speed only, never a result.
 _TUNING = {

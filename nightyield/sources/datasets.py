@@ -1,12 +1,13 @@
-"""Input tables in a data folder, each stored as ``<name>.parquet``."""
+"""Inputs that take more than a plain read: a path of either format, and folders that are read as streams."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from nightyield.schemas import CANDIDATE_SCORE, FORECAST_REQUEST, HISTORY, PREDICTION, RAW_CALENDAR, RAW_LISTING, ddl
-from nightyield.sources.csv_files import FILE_NAME, WRAPS
+from nightyield.sources.csv_files import decoded_name, ends_inside_quotes
 
 # The columns that streaming jobs read of each input.
 STREAM_SCHEMAS: Mapping[str, Mapping[str, str]] = {
@@ -20,16 +21,11 @@ STREAM_SCHEMAS: Mapping[str, Mapping[str, str]] = {
 }
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with the columns it really has, so that a missing one is noticed."""
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet table at ``path`` or, if it ends in ``.csv``, headed CSV files of one layout, as text."""
     if path.endswith(".csv"):
         # Files can be split between tasks unless a field holds a line break.
-        wrapped = not spark.read.text(path).where(WRAPS).isEmpty()
+        wrapped = not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
         return spark.read.csv(path, header=True, multiLine=wrapped, escape='"', enforceSchema=False)
     return spark.read.parquet(path)
 
@@ -43,7 +39,7 @@ def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int =
     """The ``file_name`` and ``path`` of the CSV files that land in ``folder``, as a stream. No content is read."""
     reader = _stream_reader(spark, files_per_batch).format("binaryFile").option("pathGlobFilter", "*.csv")
     files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
-    return files.selectExpr(f"{FILE_NAME} AS file_name", "path")
+    return files.select(decoded_name("_metadata.file_name").alias("file_name"), "path")
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,22 +1,35 @@
 """Parquet tables whose every change takes effect at once or not at all. A table has one writer at a time."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightyield.operators.relational import derive, no_rows
 from nightyield.schemas import ddl
 from nightyield.sources.commits import CommitLog
 
 MONTH = "year_month"
 
 
-def hashed(column: str, buckets: int) -> str:
-    """SQL for a row's bucket, to partition a table that has no months."""
-    return f"string(pmod(xxhash64(bigint({column})), {buckets}))"
+@dataclass(frozen=True)
+class Buckets:
+    """Partitions by the hash of a whole-number column, for a table that has no months."""
+
+    column: str
+    count: int
+
+    def __str__(self) -> str:
+        return f"{self.count} buckets of {self.column}"
+
+
+def _partition(partition_by: str | Buckets) -> Column:
+    """The name of a row's partition."""
+    if isinstance(partition_by, Buckets):
+        return F.pmod(F.xxhash64(F.col(partition_by.column).cast("long")), F.lit(partition_by.count)).cast("string")
+    return F.col(partition_by)
 
 
 def in_range(rows: DataFrame, start: Any = None, end: Any = None, column: str = MONTH) -> DataFrame:
@@ -24,28 +37,33 @@ def in_range(rows: DataFrame, start: Any = None, end: Any = None, column: str =
     return rows if start is None or end is None else rows.where(F.col(column).between(start, end))
 
 
-def partitions_of(rows: DataFrame, partition_by: str = MONTH) -> list[str]:
-    """The distinct months, or ``hashed`` buckets, of ``rows`` in order. Neither grow with the number of rows."""
-    return sorted(value for (value,) in rows.selectExpr(partition_by).distinct().collect() if value is not None)
+def partitions_of(rows: DataFrame, partition_by: str | Buckets = MONTH) -> list[str]:
+    """The distinct months, or ``Buckets``, of ``rows`` in order. Neither grow with the number of rows."""
+    return sorted(value for (value,) in rows.select(_partition(partition_by)).distinct().collect() if value is not None)
 
 
-def clustered(rows: DataFrame, partition_by: str = MONTH) -> DataFrame:
+def clustered(rows: DataFrame, partition_by: str | Buckets = MONTH) -> DataFrame:
     """Arrange rows so that each partition is written as few, evenly sized files. Large ones are split."""
-    return derive(rows, _partition=partition_by).hint("rebalance", "_partition").drop("_partition")
+    return rows.withColumn("_partition", _partition(partition_by)).hint("rebalance", "_partition").drop("_partition")
 
 
 class Table:
     """A pointer at ``path`` to the Parquet folders that make up a table now.
 
     Args:
-        partition_by: ``MONTH`` or ``hashed``, so that partitions can be read and replaced on their own.
+        partition_by: ``MONTH`` or ``Buckets``, so that partitions can be read and replaced on their own.
         columns: names and types. A table that declares them reads as empty before its first write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, columns: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | Buckets | None = None,
+        columns: Mapping[str, str] | None = None,
     ) -> None:
         self.partition_by = partition_by
+        self._layout = partition_by and str(partition_by)
         self._spark = spark
         self._log = CommitLog(spark, path)
         self._columns = columns
@@ -55,9 +73,10 @@ class Table:
         commit = self._latest() if self._columns else self._latest() or self._log.require_latest()
         folders = [name for name in _folders(commit) if partitions is None or _partition_of(name) in partitions]
         if not folders:
-            return no_rows(self._spark, _column_types(commit) if commit else self._columns)
+            # The limit lets the optimiser fold the empty table away.
+            return self._spark.createDataFrame([], ddl(_column_types(commit) if commit else self._columns)).limit(0)
         reader = self._spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self._log.root)
-        return reader.parquet(*map(self._log.path, folders)).selectExpr(*_column_types(commit))
+        return reader.parquet(*map(self._log.path, folders)).select(*_column_types(commit))
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, in order."""
@@ -80,7 +99,8 @@ class Table:
             raise ValueError("The table has no partitions")
         previous = self._latest()
         kept = [folder for folder in _folders(previous) if _partition_of(folder) not in partitions]
-        self._write(_aligned(rows, previous).where(F.expr(self.partition_by).isin(list(partitions))), previous, kept)
+        replacing = _aligned(rows, previous).where(_partition(self.partition_by).isin(list(partitions)))
+        self._write(replacing, previous, kept)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version doesn't use. Safe to expire once no running job reads or writes them."""
@@ -94,7 +114,7 @@ class Table:
 
     def _latest(self) -> dict | None:
         commit = self._log.latest()
-        if commit and self.partition_by != commit["partition_by"]:
+        if commit and self._layout != commit["partition_by"]:
             raise ValueError(f"The table at {self._log.root} is partitioned by {commit['partition_by']}")
         return commit
 
@@ -107,12 +127,12 @@ class Table:
         folder, writer = self._log.new_folder(), rows.write
         if self.partition_by:
             column = self._partition_column
-            writer = rows.withColumn(column, F.expr(self.partition_by)).write.partitionBy(column)
+            writer = rows.withColumn(column, _partition(self.partition_by)).write.partitionBy(column)
         writer.parquet(self._log.path(folder))
         self._log.commit(
             previous,
             schema=rows.schema.jsonValue(),
-            partition_by=self.partition_by,
+            partition_by=self._layout,
             folders=kept + self._data_folders(folder),
             batch=previous["batch"] if previous and batch is None else batch,
         )
@@ -136,4 +156,4 @@ def _aligned(rows: DataFrame, commit: dict | None) -> DataFrame:
     stored = _column_types(commit)
     if dict(rows.dtypes) != stored:
         raise ValueError(f"Expected the columns {ddl(stored)}, got {ddl(dict(rows.dtypes))}")
-    return rows.selectExpr(*stored)
+    return rows.select(*stored)

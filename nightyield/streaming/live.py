@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from nightyield.operators.relational import broadcast_if_small
@@ -45,7 +45,7 @@ def scheduled(stream: DataFrame, folder: str, every: str | None) -> DataStreamWr
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], delete_where: str = "false") -> None:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> None:
     """Let ``rows`` replace the stored rows with the same keys, rewriting only the partitions that they fall in.
 
     A row that meets ``delete_where`` only deletes.
@@ -58,5 +58,5 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], delete_where: str
     )
     if touched:
         kept = table.read(touched).join(replaced, list(keys), "left_anti")
-        current = rows.where(f"({delete_where}) IS NOT TRUE").unionByName(kept)
-        table.replace_partitions(clustered(current, table.partition_by), touched)
+        written = rows if delete_where is None else rows.where(~delete_where.eqNullSafe(True))
+        table.replace_partitions(clustered(written.unionByName(kept), table.partition_by), touched)

@@ -9,8 +9,8 @@ from nightyield.operators.history import lone_request_features, standing_lags
 from nightyield.operators.pricing import best_prices_by_cost, lowest_scores, scored_points
 from nightyield.operators.relational import lookup
 from nightyield.operators.validation import conform
-from nightyield.schemas import FORECAST_REQUEST, KEYS, declare, ddl
-from nightyield.sources.tables import MONTH, Table, hashed, partitions_of
+from nightyield.schemas import FORECAST_REQUEST, KEYS, ddl, declare
+from nightyield.sources.tables import MONTH, Buckets, Table, partitions_of
 from nightyield.streaming.live import BUCKETS, LiveTable, scheduled, upsert
 
 _ANSWERS = declare("request_id bigint, id bigint, year_month string, txn_price double, booked int")
@@ -70,5 +70,5 @@ def maintain_best_prices(
 def maintain_run_metrics(predictions: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep every run's error metrics current. The state is a few running sums per run."""
     metrics = error_metrics(predictions)
-    table = Table(predictions.sparkSession, f"{folder}/run_metrics", hashed("run_id", BUCKETS), dict(metrics.dtypes))
+    table = Table(predictions.sparkSession, f"{folder}/run_metrics", Buckets("run_id", BUCKETS), dict(metrics.dtypes))
     return LiveTable.start(metrics, table, lambda changed, _: upsert(table, changed, ["run_id"]), folder, every)

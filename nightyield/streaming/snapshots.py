@@ -1,22 +1,27 @@
-"""Keep up with the crawl: delivered files, calendar rows and listing rows."""
+"""Keep up with the crawl: delivered files, calendar rows, listing rows and monthly history rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from nightyield.operators.calendar import monthly_calendar, pack_files, packed_file_dates, unpack_nights
 from nightyield.operators.cleansing import require_calendar, type_listings
-from nightyield.operators.relational import broadcast_if_small, derive, summarise, unseen
+from nightyield.operators.features import LAGS, with_trends
+from nightyield.operators.history import latest_visit_first
+from nightyield.operators.relational import broadcast_if_small, first_per_key, unseen
 from nightyield.operators.snapshots import Schedule
-from nightyield.operators.validation import has_column, require_columns
-from nightyield.schemas import KEYS, RAW_CALENDAR, declare
+from nightyield.operators.validation import conform, has_column, require_columns
+from nightyield.schemas import KEYS, RAW_CALENDAR, ddl, declare
 from nightyield.session import checkpoint, concurrently
 from nightyield.sources.csv_files import CALENDAR_FILES, FolderDelivery, TableDelivery
-from nightyield.sources.tables import MONTH, Table, clustered, hashed, partitions_of
+from nightyield.sources.tables import MONTH, Buckets, Table, clustered, partitions_of
 from nightyield.streaming.live import BUCKETS, LiveTable, upsert
 
 _RAW_ROWS = {"source_file": "string", **RAW_CALENDAR, "scraped_date": "date"}
 _VERDICTS = declare("file_name string, kind string, status string, missing_columns string, row_count bigint")
 _MONTHS = declare("id bigint, year_month string, base_price double, txn_price double, booked bigint")
 
+_VISIT = declare("id bigint, year_month string, scraped_date date, txn_price double, booked bigint")
+
 
 def file_log(spark: SparkSession, folder: str) -> Table:
     """The verdict on every file that ``ingest_calendar_files`` has seen, with the reason if it was refused."""
@@ -35,7 +40,7 @@ def ingest_calendar_files(files: DataFrame, folder: str, every: str | None = Non
     verdicts = file_log(files.sparkSession, folder)
 
     def apply(arrived: DataFrame, batch: int) -> None:
-        fresh = unseen(arrived, verdicts.read().where("status = 'ok'"), "file_name")
+        fresh = unseen(arrived, verdicts.read().where(F.col("status") == "ok"), "file_name")
         fresh = checkpoint(fresh.dropDuplicates(["file_name"]))
         if by_path:
             # There are no more paths than the stream admits to one batch.
@@ -61,12 +66,12 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
     months = Table(spark, f"{folder}/monthly_calendar", MONTH, _MONTHS)
 
     def schedule_after(batch: int) -> Schedule:
-        seen = sightings.read().where(f"batch <= {batch}")
-        return Schedule.of(summarise(seen, ["source_file"], scraped_date="min(scraped_date)"))
+        seen = sightings.read().where(F.col("batch") <= batch)
+        return Schedule.of(seen.groupBy("source_file").agg(F.min("scraped_date").alias("scraped_date")))
 
     def apply(arrived: DataFrame, batch: int) -> None:
         packed = checkpoint(pack_files(arrived))
-        first_nights = derive(packed_file_dates(packed), batch=f"{batch}L")
+        first_nights = packed_file_dates(packed).withColumn("batch", F.lit(batch).cast("long"))
         additions = {archive: clustered(packed), sightings: first_nights}
         concurrently(spark, lambda table: table.append(additions[table], batch), additions)
 
@@ -77,7 +82,7 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
 
         stored = archive.read(partitions_of(touched)).join(broadcast_if_small(touched), list(KEYS), "left_semi")
         recomputed = monthly_calendar(after.keep(unpack_nights(stored)))
-        upsert(months, touched.join(recomputed, list(KEYS), "left"), KEYS, delete_where="booked IS NULL")
+        upsert(months, touched.join(recomputed, list(KEYS), "left"), KEYS, delete_where=F.col("booked").isNull())
 
     return LiveTable.start(raw_calendar, months, apply, folder, every)
 
@@ -89,16 +94,48 @@ def maintain_listings(
 
     The table is the only state: a batch is merged into those of its ``buckets`` that hold the listings it names.
     """
-    typed = type_listings(raw_listings).where("last_scraped IS NOT NULL")
+    typed = type_listings(raw_listings).where(F.col("last_scraped").isNotNull())
     details = ["source_file", *(name for name in typed.columns if name not in ("id", "last_scraped", "source_file"))]
-    visits = typed.selectExpr("id", "last_scraped AS first_seen", "last_scraped AS last_seen", *details)
-    table = Table(raw_listings.sparkSession, f"{folder}/listings", hashed("id", buckets), dict(visits.dtypes))
-    latest = f"max(struct(last_seen, {', '.join(details)}))"
+    visited = F.col("last_scraped")
+    visits = typed.select("id", visited.alias("first_seen"), visited.alias("last_seen"), *details)
+    table = Table(raw_listings.sparkSession, f"{folder}/listings", Buckets("id", buckets), dict(visits.dtypes))
+    latest = F.max(F.struct("last_seen", *details))
 
     def apply(arrived: DataFrame, _: int) -> None:
         touched = partitions_of(arrived, table.partition_by)
         known = table.read(touched).unionByName(arrived)
-        merged = summarise(known, ["id"], first_seen="min(first_seen)", latest=latest)
+        merged = known.groupBy("id").agg(F.min("first_seen").alias("first_seen"), latest.alias("latest"))
         table.replace_partitions(clustered(merged.select("id", "first_seen", "latest.*"), table.partition_by), touched)
 
     return LiveTable.start(visits, table, apply, folder, every)
+
+
+def maintain_lag_features(history: DataFrame, folder: str, every: str | None = None) -> LiveTable:
+    """Keep each listing-month's price and booking lags current.
+
+    The state is each listing's distinct visits, at most one a day. A late month or a later visit changes the three
+    rows after it, so a batch writes the months that it names for a listing and the next three, and reads no others.
+    """
+    spark = history.sparkSession
+    columns = dict(with_trends(spark.createDataFrame([], ddl(_VISIT))).dtypes)
+    table = Table(spark, f"{folder}/lag_features", MONTH, columns)
+
+    # The time is the same throughout a batch, so the greatest pairs hold the first and last month of the newest one.
+    month, batch = F.replace("year_month", F.lit("-")).cast("int"), F.now().alias("batch")
+    arriving = conform(history, _VISIT, "the history")
+    series = arriving.groupBy("id").agg(
+        F.collect_set(F.struct("year_month", "scraped_date", "txn_price", "booked")).alias("visits"),
+        F.max(F.struct(batch, (-month).alias("negated"))).alias("first"),
+        F.max(F.struct(batch, month.alias("month"))).alias("last"),
+    )
+    series = series.withColumn("clock_went_back", F.col("last.batch") > F.now())
+
+    def apply(changed: DataFrame, _: int) -> None:
+        visits = changed.select("id", "first", "last", "clock_went_back", F.inline("visits")).repartition("id")
+        lagged = with_trends(first_per_key(visits, KEYS, *latest_visit_first()))
+        oldest_lag = F.lag(month, max(LAGS), 0).over(Window.partitionBy("id").orderBy("year_month"))
+        in_reach = (month >= -F.col("first.negated")) & (F.col("oldest_lag") <= F.col("last.month"))
+        affected = lagged.withColumn("oldest_lag", oldest_lag).where(in_reach | F.col("clock_went_back"))
+        upsert(table, affected.drop("first", "last", "clock_went_back", "oldest_lag"), KEYS)
+
+    return LiveTable.start(series, table, apply, folder, every)

@@ -4,7 +4,8 @@ from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,12 +32,12 @@ def column(rows: DataFrame, name: str, by: str = "year_month") -> list:
     return [row[1] for row in values(rows, by, name)]
 
 
-def evaluate(sql: str, schema: str, rows: Iterable) -> list:
-    """The value of a SQL expression for each row, in order."""
+def evaluate(expression: Column, schema: str, rows: Iterable) -> list:
+    """The value of an expression for each row, in order."""
     numbered = [(at, *(row if isinstance(row, tuple) else (row,))) for at, row in enumerate(rows)]
     # The shuffle makes Spark generate code, as it would for real data, rather than fold the rows into constants.
     table = frame(f"at int, {schema}", numbered).repartition(2)
-    return column(table.selectExpr("at", f"{sql} AS result"), "result", by="at")
+    return column(table.select("at", expression.alias("result")), "result", by="at")
 
 
 def fetch(file: str, listing: int, start: str, days: int, price: float = 100, available: str = "t") -> list[tuple]:
@@ -81,7 +82,8 @@ class FormulaModel:
     """A forecaster that can be followed by hand: last month's nights, less one for every ten in price rise."""
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "coalesce(booked_lag_1, 12) - coalesce(price_minus_lag_1, 0) / 10 AS pred")
+        nights, rise = F.coalesce("booked_lag_1", F.lit(12)), F.coalesce("price_minus_lag_1", F.lit(0))
+        return rows.withColumn("pred", nights - rise / 10)
 
 
 def physical_plan(rows: DataFrame) -> str:

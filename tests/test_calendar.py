@@ -4,8 +4,9 @@ import itertools
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from nightyield.operators import calendar, calendar_audit
+from nightyield.operators import calendar
 from nightyield.operators.cleansing import cleanse_calendar, cleanse_listings
 from nightyield.operators.panel import build_panel
 from nightyield.operators.snapshots import Schedule, Span
@@ -23,7 +24,7 @@ def test_files_govern_in_date_order_whatever_their_names():
         ("b2", date(2020, 4, 14), date(2020, 5, 31)),
         ("a", date(2020, 5, 31), date(2020, 6, 30)),
     ]
-    assert values(calendar_audit.audit_files(raw_calendar(rows + rows[:1])).drop("scraped_date", "listings")) == [
+    assert values(calendar.audit_files(raw_calendar(rows + rows[:1])).drop("scraped_date", "listings")) == [
         ("a", date(2020, 6, 30), 1, 0, 0, 1, 0),
         ("b1", date(2020, 4, 14), 1, 0, 1, 0, 0),
         ("b2", date(2020, 5, 31), 1, 0, 0, 1, 0),
@@ -46,7 +47,7 @@ def test_changes_between_schedules_are_the_days_that_differ():
 def test_a_listing_that_a_newer_file_skips_is_not_filled_in():
     rows = [*fetch("old", 1, "2020-01-01", 4, 10), *fetch("old", 2, "2020-01-01", 4)]
     rows += fetch("new", 1, "2020-01-03", 2, 20)
-    nights = calendar.trim_snapshots(raw_calendar(rows)).selectExpr("id", "day(date)", "txn_price")
+    nights = calendar.trim_snapshots(raw_calendar(rows)).select("id", F.day("date").alias("day"), "txn_price")
     assert values(nights) == [(1, 1, 10), (1, 2, 10), (1, 3, 20), (1, 4, 20), (2, 1, 100), (2, 2, 100)]
 
 
@@ -76,7 +77,7 @@ def test_weeks_run_across_the_end_of_the_year():
 def test_late_bookings_compare_only_neighbouring_files():
     rows = [*fetch("a", 1, "2020-01-01", 20), *fetch("a", 2, "2020-01-01", 20)]
     rows += [*fetch("b", 1, "2020-01-10", 9, available="f"), *fetch("c", 2, "2020-01-15", 3, available="f")]
-    pickup = calendar_audit.late_booking_pickup(raw_calendar(rows))
+    pickup = calendar.late_booking_pickup(raw_calendar(rows))
     assert values(pickup) == [("b", 0, 7, 7, 7, 0, 1), ("b", 1, 2, 2, 2, 0, 1)]
 
 

@@ -1,12 +1,11 @@
 """The command line, from raw snapshots to prices, each step reading what the one before has stored."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightyield.cli import main
 from nightyield.jobs.monthly_cycle import snapshots_to_prices
 from nightyield.models.demand import Boosting
-from nightyield.operators.relational import derive
-from nightyield.plans.setup import snapshots
 from nightyield.sources.tables import Table
 from tests.building import values
 from tests.comparing import data_dir
@@ -32,16 +31,17 @@ def test_store_model_files_and_prices_fit_together(spark, tmp_path):
     run("predict", **inputs, output=tmp_path / "forecasts")
     run("optimise", **inputs, prices=3, hosting_cost=20, output=tmp_path / "prices")
     forecasts, prices = (spark.read.parquet(str(tmp_path / name)) for name in ("forecasts", "prices"))
-    assert forecasts.where("booked > 0").count() > 0
+    assert forecasts.where(F.col("booked") > 0).count() > 0
     assert values(prices.select("id", "year_month").distinct()) == values(forecasts, "id", "year_month")
     assert set(values(prices, "price_rate")) <= {(1.0,), (1.5,), (2.0,)}
 
 
 def test_the_monthly_cycle_replaces_its_month_and_ignores_its_bookings(spark, tmp_path):
-    calendar, listings = snapshots(spark, data_dir("sf0.001"))
+    calendar = spark.read.parquet(f"{data_dir('sf0.001')}/calendar_snapshots.parquet")
+    listings = spark.read.parquet(f"{data_dir('sf0.001')}/listing_snapshots.parquet")
     settings = ("2020-06", Boosting(trees=2, max_depth=3), str(tmp_path))
     first = values(snapshots_to_prices(calendar, listings, *settings))
-    all_free = derive(calendar, available="if(date >= '2020-06', 't', available)")
+    all_free = calendar.withColumn("available", F.when(F.col("date") >= "2020-06", "t").otherwise(F.col("available")))
     assert first and values(snapshots_to_prices(all_free, listings, *settings)) == first
 
 
@@ -62,7 +62,7 @@ def test_runs_are_submitted_shown_and_deleted(spark, tmp_path):
     tables, ledger = data_dir("sf0.001"), tmp_path / "ledger"
     inputs = {"runs": f"{tables}/model_runs.parquet", "predictions": f"{tables}/run_predictions.parquet"}
     run("submit-runs", ledger=ledger, **inputs, output=tmp_path / "report")
-    experiment = spark.read.parquet(str(tmp_path / "report")).where("submission_id = 2").first().experiment_id
+    experiment = spark.read.parquet(str(tmp_path / "report")).where(F.col("submission_id") == 2).first().experiment_id
     run("delete-submission", ledger=ledger, experiment=experiment, submission=1)
     run("show-submissions", ledger=ledger, experiment=experiment, output=tmp_path / "left")
     assert values(spark.read.parquet(str(tmp_path / "left")), "position", "submission_id")[0] == (1, 2)

@@ -1,9 +1,10 @@
 """Time splits and feature vectors."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightyield.models.encoding import MISSING, FeatureEncoder
-from nightyield.models.splits import split_by_month
+from nightyield.models.selection import split_by_month
 from tests.building import column, frame, values
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -36,7 +37,7 @@ def test_indicators_follow_code_point_order_and_unseen_values_have_none(spark, t
     assert vectors == [[2.5, 1, 0, 1, 0, 0, 0, 1], [MISSING, 0, 0, 0, 0, 0, 0, 0]]
     slots = values(encoder.with_slots(rows), "at", "kind_slot", "area_slot", "width")
     assert slots == [(0, 1, 5, 6), (1, None, None, 6)]
-    described = encoder.describe(encoder.encode(rows).selectExpr("'all' AS part", "features"), by="part")
+    described = encoder.describe(encoder.encode(rows).select(F.lit("all").alias("part"), "features"), by="part")
     assert values(described.drop("part"))[:4] == [
         (0, "size", 1, 1, 2.5),
         (1, "flag", 0, 1, 0.5),
@@ -56,7 +57,7 @@ def test_imputing_fills_with_the_training_median_and_marks_the_gap():
     seen = frame(COLUMNS, [(0, size, None, "a", None) for size in (1.0, 5.0, 900.0, None)])
     encoder = FeatureEncoder.fit(seen, ["size", "flag"], ["kind"], impute=True)
     assert encoder.feature_names == ["size", "flag", "kind=a", "size missing", "flag missing"]
-    assert encoder.encode(seen.where("size IS NULL")).first().features.toArray().tolist() == [5, 0, 1, 1, 1]
+    assert encoder.encode(seen.where(F.col("size").isNull())).first().features.toArray().tolist() == [5, 0, 1, 1, 1]
 
 
 def test_too_many_values_are_an_error_rather_than_cut_off():

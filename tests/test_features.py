@@ -3,9 +3,15 @@
 from datetime import date
 
 import pytest
-
-from nightyield.operators.drift import feature_drift
-from nightyield.operators.history import fill_missing_months, model_features, price_series, request_features
+from pyspark.sql import functions as F
+
+from nightyield.operators.history import (
+    feature_drift,
+    fill_missing_months,
+    model_features,
+    price_series,
+    request_features,
+)
 from nightyield.operators.pricing import candidate_features
 from nightyield.schemas import FEATURE_TABLES, FORECAST_REQUEST, MODEL_COLUMNS, NUMERIC_FEATURES, RAW_LISTING
 from tests.building import NAN, column, history, month, request, requests, values
@@ -68,7 +74,7 @@ def test_requests_replace_history_and_follow_each_other():
 
 def test_files_in_upper_case_without_request_ids_or_visit_dates_are_accepted():
     def as_file(rows):
-        return rows.selectExpr(*(f"string({name}) AS {name.upper()}" for name in rows.columns))
+        return rows.select(*(F.col(name).cast("string").alias(name.upper()) for name in rows.columns))
 
     asked = as_file(requests([request(1, 1, "2020-07", 130)] * 2).drop("request_id"))
     features = request_features(asked, as_file(history(SERIES).drop("scraped_date")))
@@ -80,7 +86,8 @@ def test_candidates_share_the_real_history():
     candidates = candidate_features(requests(asked), history(SERIES))
     lags = candidates.select("year_month", "price_lag_1", "price_lag_2", "booked_lag_1").distinct()
     assert values(lags) == [("2020-03", 120, 100, 20), ("2020-04", 100.4, 120, None)]
-    assert column(candidates.where("year_month = '2020-03'"), "price_ma_3", by="grid_pos") == [100, 110] + [120] * 9
+    march = candidates.where(F.col("year_month") == "2020-03")
+    assert column(march, "price_ma_3", by="grid_pos") == [100, 110] + [120] * 9
 
 
 def test_missing_months_carry_the_last_known_price_only():

@@ -7,15 +7,17 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from dateutil.relativedelta import relativedelta
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from nightyield.functions import categories, dates, numbers, parsing
+from nightyield.functions import dates, numbers, parsing
 from tests.building import INF, NAN, evaluate
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def check(sql: str, schema: str, cases: dict) -> None:
-    assert dict(zip(cases, evaluate(sql, schema, cases))) == cases
+def check(rule: Column, schema: str, cases: dict) -> None:
+    assert dict(zip(cases, evaluate(rule, schema, cases))) == cases
 
 
 def test_iso_date_takes_exactly_the_real_days():
@@ -34,44 +36,45 @@ def test_iso_date_takes_exactly_the_real_days():
         except ValueError:
             return None
 
-    check(parsing.iso_date("x"), "x string", {text: strict(text) for text in texts} | {None: None})
+    check(parsing.iso_date(F.col("x")), "x string", {text: strict(text) for text in texts} | {None: None})
 
 
 def test_money():
     good = {"$1,250.00": 1250, "$95.10": 95.1, " $95.00 ": 95, "120": 120, "-$20.00": -20, "$0.00": 0, "$ 5": 5}
     bad = ["", "$", "nan", "Infinity", "$1.2.3", "€120,00", "1e3", "$5.", "$.5", "+5", "5d", "$5.00\n", "9" * 400, None]
-    check(parsing.money("x"), "x string", good | dict.fromkeys(bad))
+    check(parsing.money(F.col("x")), "x string", good | dict.fromkeys(bad))
 
 
 def test_percentages_and_flags():
-    check(parsing.percentage("x"), "x string", {"95%": 95, " 7.5 %": 7.5, "100": 100, "N/A": None, "$5": None})
-    check(parsing.flag("x"), "x string", {"t": 1, "f": 0, "T": None, "t ": None, None: None})
-    check(parsing.booked_flag("x"), "x string", {"t": 0, "f": 1, "F": None})
+    check(parsing.percentage(F.col("x")), "x string", {"95%": 95, " 7.5 %": 7.5, "100": 100, "N/A": None, "$5": None})
+    check(parsing.flag(F.col("x")), "x string", {"t": 1, "f": 0, "T": None, "t ": None, None: None})
+    check(parsing.booked_flag(F.col("x")), "x string", {"t": 0, "f": 1, "F": None})
 
 
 def test_whole_numbers_must_fit_their_type():
     cases = {"3": 3, " 3.00 ": 3, "-0": 0, "3.5": None, "3.": None, str(2**63 - 1): 2**63 - 1, str(2**63): None}
-    check(parsing.whole_number("x"), "x string", cases)
-    check(parsing.whole_number("x", "int"), "x string", {"1.0": 1, str(2**31): None})
+    check(parsing.whole_number(F.col("x")), "x string", cases)
+    check(parsing.whole_number(F.col("x"), "int"), "x string", {"1.0": 1, str(2**31): None})
 
 
 def test_day_first_times_ignore_the_session_zone():
     skipped_by_summer_time = datetime(2018, 11, 4, 0, 30, 5)
     bad = ["31/02/2020 10:00:00", "1/2/2020 10:00:00", "01/02/2020 24:00:00", "01/02/2020 10:00:60", "01/02/2020"]
-    check(parsing.day_first_time("x"), "x string", {"04/11/2018 00:30:05": skipped_by_summer_time} | dict.fromkeys(bad))
-    check(dates.day_first_text("x"), "x timestamp_ntz", {skipped_by_summer_time: "04/11/2018 00:30:05"})
+    good = {"04/11/2018 00:30:05": skipped_by_summer_time}
+    check(parsing.day_first_time(F.col("x")), "x string", good | dict.fromkeys(bad))
+    check(dates.day_first_text(F.col("x")), "x timestamp_ntz", {skipped_by_summer_time: "04/11/2018 00:30:05"})
 
 
 def test_days_ago():
     good = {"today": 0, "yesterday": 1, "a week ago": 7, "1 days ago": 1, "12 month ago": 360}
     bad = ["never", "2  days ago", "12345 days ago", "a year ago"]
-    check(parsing.days_ago("x"), "x string", good | dict.fromkeys(bad))
+    check(parsing.days_ago(F.col("x")), "x string", good | dict.fromkeys(bad))
 
 
 def test_list_items():
     cases = {'{Wifi,"Pots, pans", wifi ,,""}': ["wifi", "pots, pans"], "{}": [], "{": [], "Wifi": [], None: []}
-    check(parsing.list_items("x", "{}", '"'), "x string", cases)
-    check(parsing.list_items("x", "[]", "'"), "x string", {"['Email', 'a, b']": ["email", "a, b"], "None": []})
+    check(parsing.list_items(F.col("x"), "{}", '"'), "x string", cases)
+    check(parsing.list_items(F.col("x"), "[]", "'"), "x string", {"['Email', 'a, b']": ["email", "a, b"], "None": []})
 
 
 def test_whole_months_agree_with_dateutil_around_month_ends():
@@ -79,30 +82,35 @@ def test_whole_months_agree_with_dateutil_around_month_ends():
     days = [start + timedelta(offset) for start in starts for offset in (-4, -3, -2, -1, 0, 14)]
     spans = {(day, anchor): relativedelta(anchor, day) for day, anchor in itertools.product(days, days)}
     cases = {pair: abs(span.years * 12 + span.months) for pair, span in spans.items()}
-    check(dates.whole_months("d", "a"), "d date, a date", cases | {(None, days[0]): None})
+    check(dates.whole_months(F.col("d"), F.col("a")), "d date, a date", cases | {(None, days[0]): None})
 
 
 def test_weeks_start_on_monday():
-    check(dates.week_start("d"), "d date", {date(2020, 1, 5): date(2019, 12, 30), date(2020, 1, 6): date(2020, 1, 6)})
+    cases = {date(2020, 1, 5): date(2019, 12, 30), date(2020, 1, 6): date(2020, 1, 6)}
+    check(dates.week_start(F.col("d")), "d date", cases)
 
 
 def test_medians():
     triples = {triple: statistics.median(triple) for triple in itertools.product([1.0, 2.0, 5.0], repeat=3)}
-    check(numbers.median_of_three("a", "b", "c"), "a double, b double, c double", triples | {(1.0, None, 2.0): None})
+    median = numbers.median_of_three(F.col("a"), F.col("b"), F.col("c"))
+    check(median, "a double, b double, c double", triples | {(1.0, None, 2.0): None})
     arrays = [[], [4.0], [1.0, 2.0], [1.0, 2.0, 9.0], [1.0, 2.0, 4.0, 9.0]]
-    assert evaluate(numbers.median_of_sorted("x", "size(x)"), "x array<double>", arrays) == [None, 4, 1.5, 2, 3]
+    median = numbers.median_of_sorted(F.col("x"), F.size("x"))
+    assert evaluate(median, "x array<double>", arrays) == [None, 4, 1.5, 2, 3]
 
 
 def test_whole_nights():
-    check(numbers.whole_nights("x"), "x double", {7.9: 7, -2.3: 0, NAN: 0, INF: 0, -INF: 0, None: 0, 1e12: 2**31 - 1})
+    cases = {7.9: 7, -2.3: 0, NAN: 0, INF: 0, -INF: 0, None: 0, 1e12: 2**31 - 1}
+    check(numbers.whole_nights(F.col("x")), "x double", cases)
 
 
 def test_numbers_as_text():
-    check(numbers.whole_number_text("x"), "x double", {2.5: "2", 3.5: "4", -0.3: "0", 1e20: "1" + "0" * 20})
-    check(numbers.plain_decimal_text("x"), "x double", {1.5: "1.5", 12345678.9: "12345678.9", 1.25e-5: "0.0000125"})
+    check(numbers.whole_number_text(F.col("x")), "x double", {2.5: "2", 3.5: "4", -0.3: "0", 1e20: "1" + "0" * 20})
+    cases = {1.5: "1.5", 12345678.9: "12345678.9", 1.25e-5: "0.0000125"}
+    check(numbers.plain_decimal_text(F.col("x")), "x double", cases)
 
 
 def test_property_buckets_and_luxury():
     buckets = {"loft": "apartment", "villa": "house", "kezhan (china)": "other", "hostel": "serviced"}
-    check(categories.property_bucket("x"), "x string", buckets | {"yurt": "yurt", " loft": " loft", None: None})
-    check(categories.luxury_flag("x"), "x string", {"luxury_moderate": 1, "strict": 0, None: 0})
+    check(parsing.property_bucket(F.col("x")), "x string", buckets | {"yurt": "yurt", " loft": " loft", None: None})
+    check(parsing.luxury_flag(F.col("x")), "x string", {"luxury_moderate": 1, "strict": 0, None: 0})

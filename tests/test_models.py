@@ -8,17 +8,24 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.sql import functions as F
 
 from nightyield.jobs.ledger import Ledger
 from nightyield.jobs.scoring import demand_curves
 from nightyield.jobs.training import run_experiment, train_base_model
 from nightyield.models import early_stopping, feature_groups, local, selection
-from nightyield.models.demand import Boosting, DemandModel, fit_demand_model, predictions, training_tasks
-from nightyield.models.importance import feature_importance
-from nightyield.models.new_listings import NewListingModel, first_months
-from nightyield.models.splits import split_by_month
+from nightyield.models.demand import (
+    Boosting,
+    DemandModel,
+    NewListingModel,
+    feature_importance,
+    first_months,
+    fit_demand_model,
+    predictions,
+    training_tasks,
+)
+from nightyield.models.selection import split_by_month
 from nightyield.operators.history import model_features
-from nightyield.operators.relational import derive
 from nightyield.session import checkpoint
 from nightyield.sources.commits import CommitLog
 from nightyield.sources.tables import Table
@@ -118,7 +125,7 @@ def test_a_saved_model_can_name_no_class_but_a_model_of_mllib(spark, tmp_path):
 
 
 def test_hashing_keeps_the_vectors_narrow_and_tasks_are_sized_by_rows_times_width(spark, rows, tmp_path):
-    scattered = derive(rows, neighbourhood="concat(id, year_month)")
+    scattered = rows.withColumn("neighbourhood", F.concat("id", "year_month"))
     fit_demand_model(scattered, replace(SMALL, hash_buckets=8)).save(spark, str(tmp_path))
     model = DemandModel.load(spark, str(tmp_path))
     assert len(model.encoder.categories["neighbourhood"]) == 8 and skill(predictions(model, scattered).toPandas()) < 0.7
@@ -127,7 +134,7 @@ def test_hashing_keeps_the_vectors_narrow_and_tasks_are_sized_by_rows_times_widt
 
 def test_negative_predictions_are_measured_as_they_are_unless_the_model_floors_them(spark, rows, tmp_path):
     # Most of these listings stay empty, and steps this long overshoot.
-    sparse = checkpoint(derive(rows, booked="greatest(booked - 20, 0)"))
+    sparse = checkpoint(rows.withColumn("booked", F.greatest(F.col("booked") - 20, F.lit(0))))
     split, boosting = split_by_month(sparse, "2020-06", "2020-05"), Boosting(trees=3, learning_rate=2.0, max_depth=3)
     trial = selection.tune(split, boosting, depths=[3], losses=["squared"])
     results = predictions(trial.model, split.validation).toPandas()
@@ -143,22 +150,24 @@ def test_negative_predictions_are_measured_as_they_are_unless_the_model_floors_t
 
 
 def test_only_a_group_that_carries_a_signal_gains(spark, rows, tmp_path):
-    added = {name: "0" for group in feature_groups.GROUPS.values() for name in group.numeric}
-    added |= {name: "string(NULL)" for group in feature_groups.GROUPS.values() for name in group.categorical}
-    added |= {"amenities": "if(booked > 15, array('pool', 'pool', year_month), NULL)", "city": "'Quayside'"}
-    table = feature_groups.compare_groups(derive(rows, **added), replace(SMALL, trees=1), "2020-03", str(tmp_path))
+    added = {name: F.lit(0) for group in feature_groups.GROUPS.values() for name in group.numeric}
+    unknown = F.lit(None).cast("string")
+    added |= {name: unknown for group in feature_groups.GROUPS.values() for name in group.categorical}
+    telling = F.when(F.col("booked") > 15, F.array(F.lit("pool"), F.lit("pool"), "year_month"))
+    added |= {"amenities": telling, "city": F.lit("Quayside")}
+    table = feature_groups.compare_groups(rows.withColumns(added), replace(SMALL, trees=1), "2020-03", str(tmp_path))
     found = {row[0]: row[1:] for row in values(table.drop("val_rmsle"))}
-    assert found.pop("amenities")[:3] == (3, 480, 240) and table.where("gain > 0.05").count() == 1
+    assert found.pop("amenities")[:3] == (3, 480, 240) and table.where(F.col("gain") > 0.05).count() == 1
     widths = {"base": 0, "host": 3, "places": 1, "activity": 2}
     assert found == {name: (width, 480, 240, pytest.approx(0)) for name, width in widths.items()}
     assert "amenities=pool" in DemandModel.load(spark, str(tmp_path / "amenities")).encoder.indicators
 
 
 def test_a_backtest_never_sees_the_month_it_predicts(rows):
-    three_months = rows.where("year_month <= '2020-03'")
+    three_months = rows.where(F.col("year_month") <= "2020-03")
     results = selection.rolling_backtest(three_months, SMALL)
     assert values(results.select("year_month", "train_rows").distinct()) == [("2020-02", 240), ("2020-03", 480)]
-    relabelled = derive(three_months, booked="if(year_month = '2020-03', 0, booked)")
+    relabelled = three_months.withColumn("booked", F.when(F.col("year_month") == "2020-03", 0).otherwise(rows.booked))
     assert values(selection.rolling_backtest(relabelled, SMALL).drop("actual")) == values(results.drop("actual"))
 
 
@@ -197,7 +206,7 @@ def test_tuning_tests_only_the_winner(rows):
 def test_an_experiment_logs_and_saves_each_contender_in_order(spark, rows, tmp_path):
     ledger, contenders = Ledger(spark, str(tmp_path / "ledger")), [replace(SMALL, trees=1, max_depth=1), SMALL]
     assert run_experiment(split_by_month(rows, "2020-06"), contenders, ledger, str(tmp_path)) == 1
-    logged = values(ledger.read().where("metric = 'RMSE'"), "submission_id", "comment", "value")
+    logged = values(ledger.read().where(F.col("metric") == "RMSE"), "submission_id", "comment", "value")
     (_, _, stump), (_, comment, trees) = logged
     assert trees < stump and "trees=4" in comment and ledger.read().count() == 8
     assert DemandModel.load(spark, str(tmp_path / "experiment-1/submission-2")).regressor.getNumTrees == 4
@@ -215,28 +224,30 @@ def test_a_local_model_depends_on_its_own_rows_only_however_they_are_sharded(spa
         ("global", 1200): {None, *(f"Hamlet {number}" for number in range(5))},
     }
     assert skill(results[results.model_level == "local"]) < 0.6
-    in_demand = derive(split.test.where("neighbourhood = 'Quay'"), booked_lag_1="500")
-    assert models.predict(in_demand).where("pred <= 31").isEmpty()
+    in_demand = split.test.where(F.col("neighbourhood") == "Quay").withColumn("booked_lag_1", F.lit(500))
+    assert models.predict(in_demand).where(F.col("pred") <= 31).isEmpty()
 
     monkeypatch.setattr(local, "_ROWS_PER_SHARD", 70)
-    alone = local.LocalModels.fit(split.train.where("neighbourhood = 'Quay'"), replace(SMALL, trees=1), min_rows=200)
-    quay = models.local.where("neighbourhood = 'Quay'").first().coefficients
+    own_rows = split.train.where(F.col("neighbourhood") == "Quay")
+    alone = local.LocalModels.fit(own_rows, replace(SMALL, trees=1), min_rows=200)
+    quay = models.local.where(F.col("neighbourhood") == "Quay").first().coefficients
     assert alone.local.first().coefficients == pytest.approx(quay, abs=1e-6)
 
 
 def test_a_new_listing_is_forecast_from_what_its_host_enters(rows):
-    model, first = NewListingModel.fit(rows.where("id < 180")), first_months(rows.where("id >= 180"))
+    model, first = NewListingModel.fit(rows.where(F.col("id") < 180)), first_months(rows.where(F.col("id") >= 180))
     assert values(first.select("year_month").distinct()) == [("2020-01",)]
-    assert skill(predictions(model, rows.where("id >= 180")).toPandas()) < 0.95
-    established = derive(first, booked_lag_1="31", number_of_reviews="500", host_is_superhost="1")
+    assert skill(predictions(model, rows.where(F.col("id") >= 180)).toPandas()) < 0.95
+    record = {"booked_lag_1": F.lit(31), "number_of_reviews": F.lit(500), "host_is_superhost": F.lit(1)}
+    established = first.withColumns(record)
     assert values(predictions(model, established)) == values(predictions(model, first))
 
 
 def test_a_new_listing_responds_to_price_in_a_currency_of_large_numbers(rows):
-    converted = derive(rows, txn_price="txn_price * 15000")
+    converted = rows.withColumn("txn_price", F.col("txn_price") * 15000)
     model = NewListingModel.fit(converted)
-    usual, doubled = (model.predict(derive(converted, txn_price=f"txn_price * {rate}")) for rate in (1, 2))
-    assert doubled.selectExpr("avg(pred)").first()[0] < 0.7 * usual.selectExpr("avg(pred)").first()[0]
+    usual, doubled = (model.predict(converted.withColumn("txn_price", F.col("txn_price") * rate)) for rate in (1, 2))
+    assert doubled.agg(F.avg("pred")).first()[0] < 0.7 * usual.agg(F.avg("pred")).first()[0]
 
 
 def test_training_needs_rows_and_a_known_loss(rows):

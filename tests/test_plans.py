@@ -8,7 +8,6 @@ import pytest
 
 from nightyield.operators.panel import panel_between
 from nightyield.plans import crawl, deliveries, evaluation, experiments, features, history, market, pricing
-from nightyield.plans.setup import snapshots
 from nightyield.plans.statements import STATEMENTS, statement
 from tests.building import physical_plan
 from tests.comparing import assert_same_rows, data_dir, run_sql
@@ -63,7 +62,9 @@ def test_a_feature_table_reads_only_its_own_columns(spark, folder, configure):
 
 def test_a_range_of_months_reads_only_the_calendar_files_that_govern_it(spark, folder, configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
-    plan = physical_plan(panel_between(*snapshots(spark, folder), "2020-03", "2020-04"))
+    raw_calendar = spark.read.parquet(f"{folder}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{folder}/listing_snapshots.parquet")
+    plan = physical_plan(panel_between(raw_calendar, raw_listings, "2020-03", "2020-04"))
     governing = f"SELECT DISTINCT source_file FROM ({statement('trim_snapshots')})"
     expected = run_sql(f"{governing} WHERE date BETWEEN '2020-03-01' AND '2020-04-30'", folder)["source_file"]
     pushed = re.search(r"PushedFilters: \[.*?In\(source_file, \[(.*?)]", plan)[1]

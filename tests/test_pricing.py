@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightyield.jobs import scoring
 from nightyield.operators import price_review
@@ -58,7 +59,7 @@ def test_the_grid_is_a_parameter_and_no_older_request_stands_in():
 
 
 def test_demand_never_rises_with_price_and_months_do_not_mix():
-    shaped = curves(*BUMPY, *curve({90: 1}, year_month="2020-02")).where("year_month = '2020-01'")
+    shaped = curves(*BUMPY, *curve({90: 1}, year_month="2020-02")).where(F.col("year_month") == "2020-01")
     assert values(shaped, "price", "booked", "revenue") == [
         (100, 12, 1200),
         (110, 12, 1320),
@@ -147,7 +148,7 @@ def test_the_optimiser_finds_the_peak_of_a_known_demand(tables):
     never_booked = [(2, price, 0) for price in range(100, 201, 10)]
     assert values(prices, "id", "price", "obj") == [(1, 150, 2250), *never_booked, (3, 200, 2400)]
     costly = scoring.optimise_prices(*tables, FormulaModel(), top_rate=3, prices=5, hosting_cost=100)
-    assert values(costly.where("id = 1"), "price", "obj") == [(200, 1000)]
+    assert values(costly.where(F.col("id") == 1), "price", "obj") == [(200, 1000)]
 
 
 def test_candidates_are_never_shuffled(tables):

@@ -3,32 +3,20 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightyield import session
 from nightyield.operators import relational
 from nightyield.operators.market import weighted_median
-from nightyield.operators.relational import (
-    derive,
-    first_per_key,
-    lookup,
-    salted_join,
-    summarise,
-    unseen,
-    with_preceding,
-)
+from nightyield.operators.relational import first_per_key, lookup, salted_join, unseen, with_preceding
 from nightyield.operators.validation import conform, profile, require_columns, require_rows
 from tests.building import NAN, frame, physical_plan, values
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_derive_reads_the_input_columns_and_keeps_their_order():
-    swapped = derive(frame("a int, b int", [(1, 2)]), c="a + b", b="a", a="b")
-    assert (swapped.columns, values(swapped)) == (["a", "b", "c"], [(2, 1, 3)])
-
-
 def test_first_per_key_is_limited_before_the_shuffle(spark):
-    latest = first_per_key(spark.range(1000).selectExpr("id % 2 AS key", "id"), ["key"], "id DESC")
+    latest = first_per_key(spark.range(1000).select((F.col("id") % 2).alias("key"), "id"), ["key"], F.desc("id"))
     assert values(latest) == [(0, 998), (1, 999)]
     below_shuffle = physical_plan(latest).split("Exchange")[1]
     assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
@@ -47,8 +35,9 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_split(spark, configure, monk
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "xxhash64(id) AS x")
-    joined = facts.join(lookup(summarise(facts, ["key"], n="count(*)")), "key")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
+    facts = spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    joined = facts.join(lookup(facts.groupBy("key").count()), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
 
@@ -64,9 +53,9 @@ def test_running_aggregates_across_blocks_match_a_plain_loop(keys):
     running = with_preceding(
         frame("at int, key string, x int", rows),
         keys,
-        order="at",
-        block="at div 20",
-        aggregates={"total": ("sum", "x"), "lowest": ("min", "x")},
+        order=["at"],
+        block=F.floor(F.col("at") / 20),
+        aggregates={"total": (F.sum, F.col("x")), "lowest": (F.min, F.col("x"))},
         totals={"whole": "total"},
     )
     expected = []
@@ -139,8 +128,9 @@ def test_a_salted_join_spreads_hot_and_null_keys_and_loses_no_row(spark, configu
     configure("spark.sql.adaptive.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(relational, "ROWS_PER_SALT", 20)
-    rows = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
-    details = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS detail")
+    number = F.col("id")
+    rows = spark.range(3000).withColumn("key", F.when(number % 3 == 0, 0).when(number % 3 == 1, number))
+    details = spark.range(0, 3000, 2).select(number.alias("key"), (-number).alias("detail"))
     joined = salted_join(rows, details, ["key"], "left")
     assert values(joined) == values(rows.join(details, "key", "left"))
-    assert max(size for _, size in values(joined.selectExpr("spark_partition_id() AS at").groupBy("at").count())) < 700
+    assert max(size for _, size in values(joined.groupBy(F.spark_partition_id().alias("at")).count())) < 700

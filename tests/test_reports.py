@@ -9,8 +9,7 @@ from pytest import approx
 from nightyield.operators import evaluation, market, price_review
 from nightyield.operators.cleansing import unparsed_cells
 from nightyield.operators.features import nightly_price_features
-from nightyield.operators.imputation import FILL_COUNTS, impute
-from nightyield.operators.panel import packed_panel, panel_coverage, read_sides
+from nightyield.operators.panel import FILL_COUNTS, impute, packed_panel, panel_coverage, read_sides
 from nightyield.schemas import PREDICTION
 from tests.building import INF, NAN, fetch, frame, raw_calendar, raw_listings, values, visit
 

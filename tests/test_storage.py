@@ -4,10 +4,11 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightyield.sources.commits import CommitLog, ConcurrentWriteError
 from nightyield.sources.database import SETTINGS_PREFIX, Database
-from nightyield.sources.tables import MONTH, Table, hashed, in_range
+from nightyield.sources.tables import MONTH, Buckets, Table, in_range
 from nightyield.streaming.live import upsert
 from tests.building import frame, physical_plan, values
 
@@ -39,8 +40,8 @@ def test_a_range_needs_both_bounds_and_prunes_months(table):
 
 
 def test_a_failed_write_changes_nothing(spark, table):
-    note = "if(id = 99, raise_error('stop'), '') AS note"
-    failing = spark.range(100).selectExpr("id", "'2020-01' AS year_month", note)
+    note = F.when(F.col("id") == 99, F.raise_error("stop")).otherwise("").alias("note")
+    failing = spark.range(100).select("id", F.lit("2020-01").alias("year_month"), note)
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert values(table.read()) == ROWS
@@ -85,15 +86,15 @@ def test_reading_what_was_never_stored(spark, tmp_path):
 
 
 def test_upserts_replace_and_delete_by_key(spark, tmp_path):
-    table = Table(spark, str(tmp_path), hashed("id", 2), {"id": "int", "x": "int"})
+    table = Table(spark, str(tmp_path), Buckets("id", 2), {"id": "int", "x": "int"})
     expected = {}
     for changes in [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [None], 3: [5, 5]}, {1: [None]}, {}, {2: [6]}]:
         rows = frame("id int, x int", [(key, x) for key, xs in changes.items() for x in xs])
-        upsert(table, rows, ["id"], delete_where="x IS NULL")
+        upsert(table, rows, ["id"], delete_where=F.col("x").isNull())
         expected |= changes
         assert values(table.read()) == sorted((key, x) for key, xs in expected.items() for x in xs if x)
     with pytest.raises(ValueError, match="is partitioned by"):
-        Table(spark, str(tmp_path), hashed("id", 3)).read()
+        Table(spark, str(tmp_path), Buckets("id", 3)).read()
 
 
 @pytest.fixture(scope="module")

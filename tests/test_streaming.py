@@ -13,9 +13,14 @@ from nightyield.operators.history import model_features
 from nightyield.schemas import CANDIDATE_SCORE, RAW_CALENDAR
 from nightyield.sources.commits import CommitLog
 from nightyield.sources.datasets import STREAM_SCHEMAS, stream_dataset
-from nightyield.streaming.history import maintain_lag_features
 from nightyield.streaming.scoring import answer_requests, maintain_best_prices, maintain_run_metrics
-from nightyield.streaming.snapshots import file_log, ingest_calendar_files, maintain_listings, maintain_monthly_calendar
+from nightyield.streaming.snapshots import (
+    file_log,
+    ingest_calendar_files,
+    maintain_lag_features,
+    maintain_listings,
+    maintain_monthly_calendar,
+)
 from tests.building import (
     NAN,
     FormulaModel,
