@@ -71,6 +71,15 @@ def salted_join(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_details(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows`` to stored, narrow ``details``: by a broadcast if they are few, else by a ``salted_join``."""
+    if is_small(details):
+        return rows.join(F.broadcast(details), list(keys), how)
+    return salted_join(rows, details, keys, how, sizes)
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not among the ``stored`` ones. A few rows don't cause a shuffle of all those."""
     seen = stored.join(lookup(rows.select(key).distinct()), key, "left_semi")
