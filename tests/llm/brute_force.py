@@ -58,3 +58,27 @@ def repeated_windows(texts: dict[int, str], width: int) -> dict[int, list[tuple[
                 start = spans.pop()[0] if spans and spans[-1][1] > window[0].start() else window[0].start()
                 spans.append((start, window[-1].end()))
     return found
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-zÀ-ÿ]+", text or "")]
+
+
+def spelling_variants(counts: dict[str, int]) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and the count of its form."""
+
+    def is_near(short: str, long: str) -> bool:
+        if len(short) == len(long):
+            return sum(a != b for a, b in zip(short, long)) == 1
+        return len(short) + 1 == len(long) and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    near = {word: [other for other in counts if is_near(*sorted([word, other], key=len))] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 10 * counts[word]}
+    return [
+        (word, forms.get(word), root(word), counts[word], len(near[word]), counts.get(forms.get(word)))
+        for word in sorted(counts)
+    ]
