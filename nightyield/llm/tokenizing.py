@@ -1,5 +1,6 @@
 """Running a tokenizer over many texts while asking it about each distinct word only once per task."""
 
+import json
 import os
 import re
 from collections.abc import Callable
@@ -34,6 +35,9 @@ _PROBE = ("It's ", " of", " the", "\n\n", " 12", " 345,", " 'll", ".", " Éa\t",
 _MARK = "▁"
 _MARKED_WORD = re.compile(f"{_MARK}*+[^{_MARK}]+|{_MARK}+")
 
+# A byte-level vocabulary writes these bytes as their Latin-1 characters, and the others in order from U+0100.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -52,13 +56,25 @@ class BatchTokenizer(Protocol):
     def count_pieces(self, pre_tokens: pa.LargeStringArray) -> pa.Array:
         """How many tokens each pre-token becomes."""
 
+    @property
+    def token_bytes(self) -> pa.LargeBinaryArray:
+        """By id, the bytes of text that a token stands for."""
+
+    @property
+    def adds_space(self) -> bool:
+        """Whether the tokenizer puts a space before a text."""
+        return self.token_bytes[self.ids(pa.array(["a"], pa.large_string()))[0][0].as_py()].as_py().startswith(b" ")
+
 
-def open_tokenizer(spark: SparkSession, path: str) -> BatchTokenizer:
+def open_tokenizer(spark: SparkSession, path: str, special_tokens: bool = True) -> BatchTokenizer:
     """A SentencePiece ``.model``, or else a file of the ``tokenizers`` library.
 
-    The file is read where the application starts and broadcast, so executors need no copy.
+    The file is read where the application starts and broadcast, so executors need no copy. Without
+    ``special_tokens``, their strings in a text are ordinary text, as they always are to SentencePiece.
     """
-    return (_SentencePieceFile if Path(path).suffix == ".model" else _TokenizersFile)(spark, path)
+    if Path(path).suffix == ".model":
+        return _SentencePieceFile(spark, path)
+    return _TokenizersFile(spark, path, special_tokens)
 
 
 class _SentencePieceFile(BatchTokenizer):
@@ -81,6 +97,14 @@ class _SentencePieceFile(BatchTokenizer):
     def count_pieces(self, pre_tokens: pa.LargeStringArray) -> pa.Array:
         return self._encode(pre_tokens).value_lengths()
 
+    @cached_property
+    def token_bytes(self) -> pa.LargeBinaryArray:
+        def spelling(token: int) -> bytes:
+            piece = self._model.id_to_piece(token)
+            return bytes.fromhex(piece[3:5]) if self._model.is_byte(token) else piece.replace(_MARK, " ").encode()
+
+        return pa.array(map(spelling, range(self._model.vocab_size())), pa.large_binary())
+
     @cached_property
     def _model(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._definition.value)
@@ -104,10 +128,15 @@ class _SentencePieceFile(BatchTokenizer):
 
 
 class _TokenizersFile(BatchTokenizer):
-    """Special strings in a text count as their special tokens."""
+    """Special strings in a text count as their special tokens, if it has ``special_tokens``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, spark: SparkSession, path: str, special_tokens: bool):
+        definition = Path(path).read_text(encoding="utf-8")
+        if not special_tokens:
+            parts = json.loads(definition)
+            ordinary = [token for token in parts["added_tokens"] if not token["special"]]
+            definition = json.dumps(parts | {"added_tokens": ordinary})
+        self._definition = spark.sparkContext.broadcast(definition)
 
     def ids(self, texts: pa.LargeStringArray) -> pa.ListArray:
         return self._by_chunk(texts, self._known_ids)
@@ -120,6 +149,18 @@ class _TokenizersFile(BatchTokenizer):
         counts = [1 if word in special else len(model.tokenize(word)) for word in pre_tokens.to_pylist()]
         return pa.array(counts, pa.int32())
 
+    @cached_property
+    def token_bytes(self) -> pa.LargeBinaryArray:
+        if not isinstance(self._tokenizer.pre_tokenizer, ByteLevel):
+            raise ValueError("Only the tokens of a byte-level tokenizer stand for bytes of the text")
+        hidden = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE_BYTES)), start=0x100))
+
+        def spelling(token: str) -> bytes:
+            return token.encode() if token in self._special else token.translate(hidden).encode("latin-1", "replace")
+
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return pa.array(map(spelling, tokens), pa.large_binary())
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -139,7 +180,7 @@ class _TokenizersFile(BatchTokenizer):
         return special_stay_whole and whole == [word for part in parts for word in part]
 
     @cached_property
-    def _token_bytes(self) -> np.ndarray | None:
+    def _token_lengths(self) -> np.ndarray | None:
         """By id, how many bytes of the text a token stands for, if the tokenizer is one that keeps every byte."""
         tokenizer, splitter = self._tokenizer, self._tokenizer.pre_tokenizer
         if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
@@ -160,13 +201,13 @@ class _TokenizersFile(BatchTokenizer):
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
-        if self._token_bytes is None or not self._may_cut:
+        if self._token_lengths is None or not self._may_cut:
             return encode(chunks)
         # A call costs more than a word does, so words go in together and their tokens are told apart by length.
         data, bounds = utf8(chunks)
         apart = ~self._before_words(data, bounds)[bounds] | (np.arange(len(bounds)) % _CHUNKS_JOINED == 0)
         ids = encode(strings(data, bounds[apart])).values
-        return lists(np.searchsorted(bounds_of(self._token_bytes[ids.to_numpy()]), bounds), ids)
+        return lists(np.searchsorted(bounds_of(self._token_lengths[ids.to_numpy()]), bounds), ids)
 
     def _split(self, chunks: pa.LargeStringArray) -> pa.ListArray:
         normalizer, pre_tokenizer, special = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, self._special
