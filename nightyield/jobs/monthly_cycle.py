@@ -11,7 +11,8 @@ from nightyield.operators.panel import build_panel, panel_between
 from nightyield.schemas import FORECAST_REQUEST, HISTORY
 from nightyield.session import checkpoint, concurrently
 from nightyield.sources.csv_files import read_export, write_export
-from nightyield.sources.tables import MONTH, Table
+from nightyield.sources.layouts import MONTH
+from nightyield.sources.tables import Table
 
 SCORING_FILE_COLUMNS = {**FORECAST_REQUEST, "base_price": "double", "booked": "bigint"}
 

@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 from nightyield.functions.numbers import whole_nights
 from nightyield.models.demand import Forecaster, as_forecaster
 from nightyield.operators import price_review
-from nightyield.operators.history import request_features
+from nightyield.operators.history import latest_visits, request_features
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid, best_prices, candidate_features, monotone_curves
 from nightyield.operators.validation import require_columns, require_rows
 from nightyield.schemas import FORECAST_REQUEST, KEYS, PRICE_REQUEST
 from nightyield.session import checkpoint, concurrently
+from nightyield.sources.layouts import Buckets
 from nightyield.sources.tables import Table
 
 
+def store_history(history: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+    """Create or replace the table at ``path`` by the history's latest visits, bucketed and sorted by listing.
+
+    Scoring a few requests against the returned rows then reads one file for each, and of that about one row group.
+    """
+    layout = Buckets(["id"], buckets) if buckets else Buckets.for_rows(["id"], history.count())
+    return Table(history.sparkSession, path).replace(latest_visits(history), layout).read()
+
+
 def check_requests(requests: DataFrame, columns: Iterable[str] = FORECAST_REQUEST) -> DataFrame:
     """The requests, after making sure that there are some and that they have all ``columns``."""
     require_columns(requests, columns, "the requests")

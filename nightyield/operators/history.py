@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightyield.functions.dates import month_key, month_start
 from nightyield.operators.features import with_features, with_lags, with_row_features
-from nightyield.operators.relational import first_per_key, is_small
+from nightyield.operators.relational import first_per_key, of_keys
 from nightyield.operators.validation import conform, has_column
 from nightyield.schemas import CATEGORICAL_FEATURES, FORECAST_REQUEST, HISTORY, KEYS, MODEL_COLUMNS, NUMERIC_FEATURES
 from nightyield.session import checkpoint
@@ -55,11 +55,10 @@ def continue_history(typed: DataFrame, history: DataFrame) -> DataFrame:
     """The latest of the ``typed_requests`` per listing and month, with the lags it has as a further history row.
 
     A request replaces the history's row for its month, so a later request sees an earlier one's price and no
-    bookings. Only five columns of the history are read, and for a few requests only their listings are shuffled.
+    bookings. Only five columns of the history are read. For a few requests only their listings are shuffled, and
+    of a history that is bucketed or sorted by listing only their files are read.
     """
-    past, asked = _visits(history).select(*_SERIES, "scraped_date"), typed.select("id")
-    if is_small(asked):
-        past = past.join(F.broadcast(asked), "id", "left_semi")
+    past = of_keys(_visits(history).select(*_SERIES, "scraped_date"), typed, "id")
     rows = typed.withColumn("_requested", F.lit(True)).unionByName(past, allowMissingColumns=True)
     months = first_per_key(rows, KEYS, F.desc("_requested"), F.desc("request_id"), *latest_visit_first())
     return with_lags(months).where(F.col("_requested")).drop("_requested", "scraped_date")

@@ -10,6 +10,9 @@ from nightyield.session import checkpoint
 # The most rows of a narrow table that are broadcast: some ten megabytes.
 BROADCAST_ROWS = 200_000
 
+# The most keys that are written into a filter.
+FILTER_KEYS = 1_000
+
 # A hot key is spread over one task for every so many of its rows. Only the largest keys are, which bounds their
 # broadcast; each of the others has less than a ten-thousandth of all rows.
 ROWS_PER_SALT = 20_000
@@ -80,6 +83,19 @@ def join_details(
     return salted_join(rows, details, keys, how, sizes)
 
 
+def of_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the ``stored`` rows whose ``key`` occurs in ``wanted``, which must be cheap to count.
+
+    A few keys become a filter, by which the scan skips buckets and row groups. More are broadcast. Beyond that all
+    rows are returned, since choosing would take the very shuffle that it is meant to shrink.
+    """
+    keys = wanted.select(key)
+    count = keys.count()
+    if count <= FILTER_KEYS:
+        return stored.where(F.col(key).isin([row[key] for row in keys.collect()]))
+    return stored.join(F.broadcast(keys), key, "left_semi") if count <= BROADCAST_ROWS else stored
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not among the ``stored`` ones. A few rows don't cause a shuffle of all those."""
     seen = stored.join(lookup(rows.select(key).distinct()), key, "left_semi")

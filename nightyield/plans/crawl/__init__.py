@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from nightyield.operators import calendar, cleansing, panel, validation
 from nightyield.plans import setup, views
 from nightyield.schemas import KEYS
-from nightyield.sources.tables import Table
 
 
 def cleanse_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,7 @@ def impute_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
     raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
     filled = panel.impute(panel.build_panel(raw_calendar, raw_listings))
-    stored = Table(spark, setup.output_folder(spark, "filled-panel")).replace(filled)
-    return stored.read().select(*KEYS, *panel.OFTEN_MISSING, *panel.FILL_COUNTS)
+    return setup.store(filled, "filled-panel").select(*KEYS, *panel.OFTEN_MISSING, *panel.FILL_COUNTS)
 
 
 def profile_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from nightyield.jobs.ledger import Ledger, PublishedLedger
 from nightyield.operators import submissions
 from nightyield.plans import setup
 from nightyield.sources.database import Database
-from nightyield.sources.tables import Table
 
 
 def submit_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +14,7 @@ def submit_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
     predictions = spark.read.parquet(f"{data_dir}/run_predictions.parquet")
     ledger = Ledger(spark, setup.output_folder(spark, "ledger")).start_from(tracker)
-    Table(spark, setup.output_folder(spark, "submitted-runs")).replace(ledger.submit_runs(runs, predictions))
+    setup.store(ledger.submit_runs(runs, predictions), "submitted-runs")
     return ledger.read()
 
 

@@ -1,5 +1,6 @@
 """Queries that derive, store and hand on the feature tables."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +13,11 @@ from nightyield.jobs.feature_store import (
     side_by_side,
     table_rows,
 )
+from nightyield.operators import holidays
 from nightyield.operators.features import feature_table, nightly_price_features
 from nightyield.operators.panel import build_panel, packed_panel
 from nightyield.plans import setup, views
+from nightyield.session import stage
 from nightyield.sources.database import Database
 
 
@@ -81,6 +84,15 @@ def daily_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_price_features(packed_panel(raw_calendar, raw_listings))
 
 
+def holiday_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public holidays in each listing-month, and on how many of them the listing has a night in its calendar."""
+    raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
+    raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
+    listed = [{"country": country, "day": day} for country, days in setup.HOLIDAYS.items() for day in days.split()]
+    calendar = spark.createDataFrame(pa.Table.from_pylist(listed))
+    return holidays.holiday_features(packed_panel(raw_calendar, raw_listings), calendar)
+
+
 def new_store(spark: SparkSession, data_dir: str) -> FeatureStore:
     """A feature store built from the raw snapshots."""
     raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
@@ -103,7 +115,7 @@ def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Database.from_session(spark)
     raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
     raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
-    features = all_features(build_panel(raw_calendar, raw_listings))
+    features = stage(all_features(build_panel(raw_calendar, raw_listings)))
     database.replace_all({name: table_rows(features, name) for name in ALL_TABLES})
     return side_by_side(published_tables(spark, database, setup.FIRST_HISTORY_MONTH, setup.TEST_MONTH), "full")
 

@@ -11,7 +11,8 @@ from nightyield.plans import setup, views
 from nightyield.plans.setup import FIRST_HISTORY_MONTH, TEST_MONTH, VALIDATION_MONTH
 from nightyield.schemas import CATEGORICAL_FEATURES, KEYS
 from nightyield.session import checkpoint
-from nightyield.sources.tables import MONTH, Table, clustered, in_range
+from nightyield.sources.layouts import MONTH, clustered, in_range
+from nightyield.sources.tables import Table
 
 
 def read_table_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +79,4 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_by_month(checkpoint(history.model_features(past)), TEST_MONTH, VALIDATION_MONTH)
     encoder = FeatureEncoder.fit(split.train)
     vectors = encoder.encode(split.rows).select(*KEYS, "split", "booked", "features")
-    matrix = Table(spark, setup.output_folder(spark, "feature-matrix")).replace(vectors)
-    return encoder.describe(matrix.read(), by="split")
+    return encoder.describe(setup.store(vectors, "feature-matrix"), by="split")

@@ -8,7 +8,6 @@ from nightyield.operators.cleansing import cleanse_listings
 from nightyield.operators.history import model_features
 from nightyield.operators.panel import build_panel, packed_panel
 from nightyield.plans import setup
-from nightyield.sources.tables import Table
 
 
 def market_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +29,7 @@ def amenity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_calendar = spark.read.parquet(f"{data_dir}/calendar_snapshots.parquet")
     raw_listings = spark.read.parquet(f"{data_dir}/listing_snapshots.parquet")
     items = market.listing_items(build_panel(raw_calendar, raw_listings))
-    stored = Table(spark, setup.output_folder(spark, "listing-items")).replace(items)
-    return market.item_summary(stored.read())
+    return market.item_summary(setup.store(items, "listing-items"))
 
 
 def active_listing_flag(spark: SparkSession, data_dir: str) -> DataFrame:

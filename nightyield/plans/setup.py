@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.models.demand import Boosting
 from nightyield.session import work_folder
-from nightyield.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +17,14 @@ TEST_MONTH = "2020-06"
 # Few trees and large steps: a model within seconds. ``Boosting()`` has the settings for production.
 QUICK_BOOSTING = Boosting(trees=10, learning_rate=0.6, max_depth=4)
 
+# The public holidays of the market in the years of the crawl.
+HOLIDAYS = {
+    "Meridovia": """
+        2019-01-01 2019-04-19 2019-04-22 2019-05-01 2019-06-10 2019-12-25 2019-12-26
+        2020-01-01 2020-04-10 2020-04-13 2020-05-01 2020-06-01 2020-12-25 2020-12-26
+    """
+}
+
 
 def output_folder(spark: SparkSession, name: str) -> str:
     """A new folder for what a query stores."""
@@ -26,8 +33,16 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
+def store(rows: DataFrame, name: str) -> DataFrame:
+    """Write a by-product to a new folder, and read it back."""
+    folder = output_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def report(problems: DataFrame, name: str) -> None:
     """Store the inputs that a query had to leave out, and warn if there are any."""
     folder = work_folder(problems.sparkSession, name)
-    if count := Table(problems.sparkSession, folder).replace(problems).read().count():
+    problems.write.parquet(folder)
+    if count := problems.sparkSession.read.schema(problems.schema).parquet(folder).count():
         log.warning("%d %s, listed in %s", count, name.replace("-", " "), folder)

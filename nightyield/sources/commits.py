@@ -1,13 +1,14 @@
 """All-or-nothing output on a plain file system.
 
-Overwriting in place loses data when a job stops halfway. So output always goes to a fresh folder, and becomes
-current only when a small numbered commit names it. Nothing is ever overwritten or deleted.
+Overwriting in place loses data when a job stops halfway. So output always goes to a fresh folder, and counts only
+once a small numbered record names it. Nothing is ever overwritten or deleted.
 """
 
 import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,89 +19,57 @@ _STATE = "state.json"
 class ConcurrentWriteError(RuntimeError):
     """Another job committed while this one was writing. Running it again is safe."""
 
-    def __init__(self, root: str) -> None:
-        super().__init__(f"Another job has written to {root} in the meantime")
-
 
 class CommitLog:
-    """The commits of one table, export or model at ``root``, on any file system that Spark can reach."""
+    """The finished writes of one table, export or model at ``root``, on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = str(root).rstrip("/")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    @staticmethod
-    def new_folder() -> str:
-        """A name, relative to ``root``, for one write."""
-        return f"write=w{uuid.uuid4().hex[:16]}"
-
-    def path(self, relative: str) -> str:
-        """The full path of something under ``root``."""
-        return f"{self.root}/{relative}"
-
-    def children(self, relative: str, prefix: str) -> list[str]:
-        """The sorted names in a folder under ``root`` that start with ``prefix``."""
-        folder = self._path(self.path(relative))
-        if not self._files.exists(folder):
-            return []
-        found = (status.getPath().getName() for status in self._files.listStatus(folder))
-        return sorted(name for name in found if name.startswith(prefix))
-
-    def latest(self) -> dict[str, Any] | None:
-        """The newest commit, or None before the first."""
-        # Commits are numbered without gaps, so bisection finds the last of a long-running stream's without a listing.
+        self._files = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._files.makeQualified(self._path(str(root))).toString()
+
+    def version(self) -> int:
+        """The number of writes so far. They are numbered from 1 without gaps, so bisection needs no listing."""
         beyond = 1
         while not self._is_free(beyond):
             beyond *= 2
-        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
-        return self._read(newest) if newest else None
-
-    def require_latest(self) -> dict[str, Any]:
-        """The newest commit; raises if nothing was ever stored here."""
-        commit = self.latest()
-        if commit is None:
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._is_free) - 1
+
+    def publish(self, write: Callable[[str], None] | None = None, after: int | None = None, **state: Any) -> str:
+        """Let ``write`` fill a new folder, and record it with ``state`` as the version that follows ``after``."""
+        version, folder = (self.version() if after is None else after) + 1, f"write=w{uuid.uuid4().hex[:16]}"
+        if write:
+            write(f"{self.root}/{folder}")
+        self.commit(version, folder=folder, **state)
+        return f"{self.root}/{folder}"
+
+    def published(self, version: int | None = None) -> tuple[str, dict[str, Any]]:
+        """The folder and state of a version, by default the last. Raises if nothing was ever stored here."""
+        if not (version := version or self.version()):
             raise FileNotFoundError(f"Nothing is stored at {self.root}")
-        return commit
+        with closing(self._files.open(self._state_file(version))) as stream:
+            state = json.loads(stream.readAllBytes())
+        return f"{self.root}/{state['folder']}", state
 
-    def commit(self, previous: dict[str, Any] | None, **state: Any) -> None:
-        """Make ``state`` current, provided that ``previous`` is still the newest commit.
+    def commit(self, version: int, folder: str, **state: Any) -> None:
+        """Record a version, unless another writer has.
 
-        A commit is a folder, because renaming a folder never replaces a filled one: of two writers, only the first
-        finds its own state there afterwards. That takes an atomic rename, which most object stores lack.
+        A record is a folder, because renaming a folder never replaces a filled one: of two writers, only the first
+        finds its own there afterwards. That takes an atomic rename, which most object stores lack.
         """
-        version, writer = previous["version"] + 1 if previous else 1, uuid.uuid4().hex
-        draft = self.path(f"_commits/draft-{writer}")
-        stream = self._files.create(self._path(f"{draft}/{_STATE}"), False)
-        try:
-            stream.write(bytearray(json.dumps({**state, "version": version, "writer": writer}), "ascii"))
-        finally:
-            stream.close()
+        draft = f"{self.root}/_commits/draft-{uuid.uuid4().hex}"
+        with closing(self._files.create(self._path(f"{draft}/{_STATE}"), False)) as stream:
+            stream.write(bytearray(json.dumps({**state, "version": version, "folder": folder}), "ascii"))
         moved = self._is_free(version) and self._files.rename(self._path(draft), self._state_file(version).getParent())
-        if not moved or self._read(version)["writer"] != writer:
-            raise ConcurrentWriteError(self.root)
+        if not moved or self.published(version)[1]["folder"] != folder:
+            raise ConcurrentWriteError(f"Another job has written to {self.root} in the meantime")
 
-    def publish(self, write: Callable[[str], None], **state: Any) -> str:
-        """Let ``write`` fill a new folder, and then make that current along with ``state``. Returns its path."""
-        previous, folder = self.latest(), self.new_folder()
-        write(self.path(folder))
-        self.commit(previous, folder=folder, **state)
-        return self.path(folder)
-
-    def published(self) -> tuple[str, dict[str, Any]]:
-        """The path of the folder that was published last, and its state."""
-        state = self.require_latest()
-        return self.path(state["folder"]), state
+    def subfolders(self, folder: str) -> list[str]:
+        """The names of the folders in a folder."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._path(folder)) if status.isDir()]
 
     def _state_file(self, version: int) -> Any:
-        return self._path(self.path(f"_commits/v{version:010d}/{_STATE}"))
+        return self._path(f"{self.root}/_commits/v{version:010d}/{_STATE}")
 
     def _is_free(self, version: int) -> bool:
         return not self._files.exists(self._state_file(version))
-
-    def _read(self, version: int) -> dict[str, Any]:
-        stream = self._files.open(self._state_file(version))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()

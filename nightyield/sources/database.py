@@ -4,10 +4,13 @@ Executors write to a staging table, and one transaction then makes the change. S
 and a job that stops leaves the table as it was.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
+from numbers import Number
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
@@ -15,7 +18,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from nightyield.session import concurrently, runs_locally, work_folder
-from nightyield.sources.tables import MONTH, in_range
+from nightyield.sources.layouts import MONTH, in_range
 
 SETTINGS_PREFIX = "spark.nightyield.jdbc."
 
@@ -28,6 +31,11 @@ def _quoted(*names: str) -> str:
     return ", ".join('"' + name.replace('"', '""') + '"' for name in names)
 
 
+def _literal(value: Any) -> str:
+    """A number as it is, and text, a date or a time in quotes."""
+    return str(value) if isinstance(value, Number) else "'" + str(value).replace("'", "''") + "'"
+
+
 def _has_match(table: str, other: str, keys: Sequence[str]) -> str:
     equal = " AND ".join(f"{_quoted(other)}.{_quoted(key)} = {_quoted(table)}.{_quoted(key)}" for key in keys)
     return f"EXISTS (SELECT 1 FROM {_quoted(other)} WHERE {equal})"
@@ -70,15 +78,18 @@ class Database:
     ) -> DataFrame:
         """Any table, or a range of its ``column`` if both bounds are given, which the database then applies.
 
-        It is read over several connections, by ranges of its first whole-number column if it has one.
+        It is read over several connections, which get equal shares by its first whole-number column if it has one.
         """
-        reader = spark.read.format("jdbc").options(**self.options, url=self.url, fetchsize=_ROWS_PER_ROUND_TRIP)
-        rows = reader.load(dbtable=_quoted(table))
+        options = {"fetchsize": _ROWS_PER_ROUND_TRIP, **self.options}
+        rows = spark.read.jdbc(self.url, _quoted(table), properties=options)
         if split := next((_quoted(name) for name, kind in rows.dtypes if kind in ("int", "bigint")), None):
-            low, high = self._first(spark, f"SELECT MIN({split}) AS low, MAX({split}) AS high FROM {_quoted(table)}")
-            if low is not None:
-                bounds = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-                rows = reader.load(partitionColumn=split, **bounds)
+            wanted = f"{_quoted(table)} WHERE {split} IS NOT NULL"
+            if start is not None and end is not None:
+                wanted += f" AND {_quoted(column)} BETWEEN {_literal(start)} AND {_literal(end)}"
+            if cuts := self._quantiles(split, wanted):
+                inner = [f"{split} > {low} AND {split} <= {high}" for low, high in pairwise(cuts)]
+                shares = [f"{split} <= {cuts[0]} OR {split} IS NULL", *inner, f"{split} > {cuts[-1]}"]
+                rows = spark.read.jdbc(self.url, _quoted(table), predicates=shares, properties=options)
         return in_range(rows, start, end, column)
 
     def exists(self, table: str) -> bool:
@@ -89,12 +100,16 @@ class Database:
 
     def replace(self, rows: DataFrame, table: str) -> None:
         """Create or replace a table."""
-        with self._staged(rows) as staging:
-            self._transact(*[f"DROP TABLE {_quoted(table)}"] * self.exists(table), self._rename(staging, table))
+        self.replace_all({table: rows})
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Create or replace several tables at once."""
-        concurrently(SparkSession.active(), lambda name: self.replace(tables[name], name), tables)
+        """Create or replace several tables in one transaction, so that they are all old or all new."""
+        with ExitStack() as stack:
+            spark, statements = SparkSession.active(), []
+            staged = concurrently(spark, lambda rows: stack.enter_context(self._staged(rows)), tables.values())
+            for table, staging in zip(tables, staged):
+                statements += [f"DROP TABLE {_quoted(table)}"] * self.exists(table) + [self._rename(staging, table)]
+            self._transact(*statements)
 
     def append(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Add the rows whose ``keys`` the table doesn't have yet, creating it if need be. A rerun thus adds nothing."""
@@ -120,7 +135,7 @@ class Database:
         try:
             for _ in range(_WRITE_ATTEMPTS):
                 self._write(rows, staging)
-                if self._first(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {_quoted(staging)}")[0] == expected:
+                if self._numbers(f"SELECT COUNT(*) FROM {_quoted(staging)}") == [expected]:
                     break
             else:
                 raise RuntimeError(f"The database does not hold the {expected} rows that were written to it")
@@ -142,8 +157,19 @@ class Database:
         form = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
         return form.format(_quoted(table), _quoted(name))
 
-    def _first(self, spark: SparkSession, sql: str) -> tuple:
-        return spark.read.format("jdbc").options(**self.options, url=self.url, query=sql).load().first()
+    def _quantiles(self, column: str, source: str) -> list[int]:
+        """The values that cut the rows of ``source`` into one share per connection. The database ranks them."""
+        (count,) = self._numbers(f"SELECT COUNT(*) FROM {source}")
+        ordered = f"SELECT {column} AS cut FROM {source} ORDER BY {column}"
+        ranked = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) AS ordered"
+        share = max(math.ceil(count / self.connections), 1)
+        at_cuts = f"MOD(place, {share}) = 0 AND place < {count}"
+        return sorted(set(self._numbers(f"SELECT cut FROM ({ranked}) AS ranked WHERE {at_cuts}")))
+
+    def _numbers(self, query: str) -> list[int]:
+        with self._connection() as connection:
+            found = connection.createStatement().executeQuery(query)
+            return [found.getLong(1) for _ in iter(found.next, False)]
 
     def _transact(self, *statements: str) -> None:
         with self._connection() as connection:

@@ -1,4 +1,4 @@
-"""Inputs that take more than a plain read: a path of either format, and folders that are read as streams."""
+"""Inputs that take more than a plain read: a path of any format, and folders that are read as streams."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from nightyield.schemas import CANDIDATE_SCORE, FORECAST_REQUEST, HISTORY, PREDICTION, RAW_CALENDAR, RAW_LISTING, ddl
-from nightyield.sources.csv_files import decoded_name, ends_inside_quotes
+from nightyield.sources.csv_files import COMPRESSED, ends_inside_quotes, name_glob, original_name
+from nightyield.sources.tables import Table
 
 # The columns that streaming jobs read of each input.
 STREAM_SCHEMAS: Mapping[str, Mapping[str, str]] = {
@@ -22,12 +23,13 @@ STREAM_SCHEMAS: Mapping[str, Mapping[str, str]] = {
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet table at ``path`` or, if it ends in ``.csv``, headed CSV files of one layout, as text."""
-    if path.endswith(".csv"):
+    """The ``Table`` or Parquet files at ``path`` or, by its ending, headed CSV files of one layout, as text."""
+    if path.endswith(tuple(f".csv{ending}" for ending in ("", *COMPRESSED))):
         # Files can be split between tasks unless a field holds a line break.
         wrapped = not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
         return spark.read.csv(path, header=True, multiLine=wrapped, escape='"', enforceSchema=False)
-    return spark.read.parquet(path)
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
 
 
 def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,9 +39,9 @@ def stream_dataset(spark: SparkSession, folder: str, name: str, files_per_batch:
 
 def stream_drop_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The ``file_name`` and ``path`` of the CSV files that land in ``folder``, as a stream. No content is read."""
-    reader = _stream_reader(spark, files_per_batch).format("binaryFile").option("pathGlobFilter", "*.csv")
+    reader = _stream_reader(spark, files_per_batch).format("binaryFile").option("pathGlobFilter", name_glob("*.csv"))
     files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
-    return files.select(decoded_name("_metadata.file_name").alias("file_name"), "path")
+    return files.select(original_name("_metadata.file_name").alias("file_name"), "path")
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -1,57 +1,26 @@
-"""Parquet tables whose every change takes effect at once or not at all. A table has one writer at a time."""
+"""External Parquet tables in Spark's catalog, changed by adding and dropping partitions, never by overwriting.
 
+Every write fills a new folder, which then joins the table as partitions of its own. A catalog that lacks finished
+writes is told of them on first use. So a job may stop anywhere, and a session needs no metastore to find a table.
+"""
+
+import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
-from typing import Any
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nightyield.schemas import ddl
 from nightyield.sources.commits import CommitLog
-
-MONTH = "year_month"
-
-
-@dataclass(frozen=True)
-class Buckets:
-    """Partitions by the hash of a whole-number column, for a table that has no months."""
-
-    column: str
-    count: int
-
-    def __str__(self) -> str:
-        return f"{self.count} buckets of {self.column}"
-
-
-def _partition(partition_by: str | Buckets) -> Column:
-    """The name of a row's partition."""
-    if isinstance(partition_by, Buckets):
-        return F.pmod(F.xxhash64(F.col(partition_by.column).cast("long")), F.lit(partition_by.count)).cast("string")
-    return F.col(partition_by)
-
-
-def in_range(rows: DataFrame, start: Any = None, end: Any = None, column: str = MONTH) -> DataFrame:
-    """The rows from ``start`` to ``end`` inclusive, or all of them unless both bounds are given."""
-    return rows if start is None or end is None else rows.where(F.col(column).between(start, end))
-
-
-def partitions_of(rows: DataFrame, partition_by: str | Buckets = MONTH) -> list[str]:
-    """The distinct months, or ``Buckets``, of ``rows`` in order. Neither grow with the number of rows."""
-    return sorted(value for (value,) in rows.select(_partition(partition_by)).distinct().collect() if value is not None)
-
-
-def clustered(rows: DataFrame, partition_by: str | Buckets = MONTH) -> DataFrame:
-    """Arrange rows so that each partition is written as few, evenly sized files. Large ones are split."""
-    return rows.withColumn("_partition", _partition(partition_by)).hint("rebalance", "_partition").drop("_partition")
+from nightyield.sources.layouts import MONTH, Buckets, Hashed, partition_name
 
 
 class Table:
-    """A pointer at ``path`` to the Parquet folders that make up a table now.
+    """The table whose files lie under ``path``. It has one writer at a time.
 
     Args:
-        partition_by: ``MONTH`` or ``Buckets``, so that partitions can be read and replaced on their own.
+        partition_by: ``MONTH`` or ``Hashed``, so that partitions can be read and replaced on their own.
         columns: names and types. A table that declares them reads as empty before its first write.
     """
 
@@ -59,101 +28,116 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        partition_by: str | Buckets | None = None,
+        partition_by: str | Hashed | None = None,
         columns: Mapping[str, str] | None = None,
     ) -> None:
         self.partition_by = partition_by
-        self._layout = partition_by and str(partition_by)
-        self._spark = spark
-        self._log = CommitLog(spark, path)
-        self._columns = columns
+        self._spark, self._log, self._columns = spark, CommitLog(spark, path), columns
+
+    @property
+    def name(self) -> str:
+        """The table's name in the catalog, for SQL. It holds until the whole table is replaced."""
+        return self._register(self._last_write())
+
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the table was bucketed when it was last replaced. All later writes follow that."""
+        buckets = self._last_write()["buckets"]
+        return buckets and Buckets(*buckets)
+
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._log.version() > 0
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some ``partitions``. The result stays as it is when the table changes."""
-        commit = self._latest() if self._columns else self._latest() or self._log.require_latest()
-        folders = [name for name in _folders(commit) if partitions is None or _partition_of(name) in partitions]
-        if not folders:
+        """All rows, or those of some ``partitions``. As with any catalog table, Spark lists them when it plans."""
+        if self._columns and not self.exists():
             # The limit lets the optimiser fold the empty table away.
-            return self._spark.createDataFrame([], ddl(_column_types(commit) if commit else self._columns)).limit(0)
-        reader = self._spark.read.schema(StructType.fromJson(commit["schema"])).option("basePath", self._log.root)
-        return reader.parquet(*map(self._log.path, folders)).select(*_column_types(commit))
+            return self._spark.createDataFrame([], ddl(self._columns)).limit(0)
+        last = self._last_write()
+        # Only a filter on its partitions makes Spark plan by a catalog table's real size.
+        chosen = F.col("write_id") > 0 if partitions is None else F.col(*last["folders_by"]).isin(list(partitions))
+        return self._spark.table(self._register(last)).where(chosen).select(*last["columns"])
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, in order."""
-        return sorted(set(map(_partition_of, _folders(self._latest()))))
-
-    def replace(self, rows: DataFrame) -> "Table":
-        """Create the table or replace all of it."""
-        self._write(rows, self._log.latest(), kept=[])
+        return sorted({partition for _, partition in self._listed(self.name)})
+
+    def replace(self, rows: DataFrame, buckets: Buckets | None = None, batch: int | None = None) -> "Table":
+        """Create the table or replace all of it. The one before stays in the catalog, so its readers can finish."""
+        last = self._log.published()[1] if self.exists() else {"version": 0, "batch": batch}
+        # Spark can't bucket by a column that names the folders.
+        column = MONTH if self.partition_by == MONTH and not (buckets and MONTH in buckets.columns) else "part"
+        layout = {"partition_by": str(self.partition_by), "folders_by": [column] if self.partition_by else []}
+        definition = {"first": last["version"] + 1, "columns": dict(rows.dtypes), "buckets": buckets}
+        self._write(rows, last | layout | definition)
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, creating the table if need be. A streaming ``batch`` that was added before is skipped."""
-        previous = self._latest()
-        if previous is None or batch is None or previous["batch"] is None or batch > previous["batch"]:
-            self._write(_aligned(rows, previous), previous, _folders(previous), batch)
+        if not self.exists():
+            self.replace(rows, batch=batch)
+        elif (last := self._last_write())["batch"] is None or batch is None or batch > last["batch"]:
+            self._write(rows, last if batch is None else last | {"batch": batch})
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Replace ``partitions`` by their rows in ``rows``, also where there are none. All others keep their files."""
-        if not self.partition_by:
-            raise ValueError("The table has no partitions")
-        previous = self._latest()
-        kept = [folder for folder in _folders(previous) if _partition_of(folder) not in partitions]
-        replacing = _aligned(rows, previous).where(_partition(self.partition_by).isin(list(partitions)))
-        self._write(replacing, previous, kept)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version doesn't use. Safe to expire once no running job reads or writes them."""
-        used = set(_folders(self._latest()))
-        written = (folder for name in self._log.children("", "write=") for folder in self._data_folders(name))
-        return [self._log.path(folder) for folder in written if folder not in used]
-
-    @property
-    def _partition_column(self) -> str:
-        return MONTH if self.partition_by == MONTH else "bucket"
-
-    def _latest(self) -> dict | None:
-        commit = self._log.latest()
-        if commit and self._layout != commit["partition_by"]:
-            raise ValueError(f"The table at {self._log.root} is partitioned by {commit['partition_by']}")
-        return commit
-
-    def _data_folders(self, write: str) -> list[str]:
-        if not self.partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._log.children(write, f"{self._partition_column}=")]
-
-    def _write(self, rows: DataFrame, previous: dict | None, kept: list[str], batch: int | None = None) -> None:
-        folder, writer = self._log.new_folder(), rows.write
-        if self.partition_by:
-            column = self._partition_column
-            writer = rows.withColumn(column, _partition(self.partition_by)).write.partitionBy(column)
-        writer.parquet(self._log.path(folder))
-        self._log.commit(
-            previous,
-            schema=rows.schema.jsonValue(),
-            partition_by=self._layout,
-            folders=kept + self._data_folders(folder),
-            batch=previous["batch"] if previous and batch is None else batch,
-        )
-
-
-def _folders(commit: dict | None) -> list[str]:
-    return commit["folders"] if commit else []
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _column_types(commit: dict) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in StructType.fromJson(commit["schema"])}
-
-
-def _aligned(rows: DataFrame, commit: dict | None) -> DataFrame:
-    if commit is None:
-        return rows
-    stored = _column_types(commit)
-    if dict(rows.dtypes) != stored:
-        raise ValueError(f"Expected the columns {ddl(stored)}, got {ddl(dict(rows.dtypes))}")
-    return rows.select(*stored)
+        replacing = rows.where(partition_name(self.partition_by).isin(list(partitions)))
+        if self.exists():
+            self._write(replacing, self._last_write(), replaced=sorted(partitions))
+        else:
+            self.replace(replacing)
+
+    def _last_write(self) -> dict:
+        _, last = self._log.published()
+        if last["partition_by"] != str(self.partition_by):
+            raise ValueError(f"The table at {self._log.root} is partitioned by {last['partition_by']}")
+        return last
+
+    def _write(self, rows: DataFrame, state: dict, replaced: Collection[str] = ()) -> None:
+        if dict(rows.dtypes) != state["columns"]:
+            raise ValueError(f"Expected the columns {ddl(state['columns'])}, got {ddl(dict(rows.dtypes))}")
+        buckets = state["buckets"] and Buckets(*state["buckets"])
+        rows = rows.withColumns({column: partition_name(self.partition_by) for column in state["folders_by"]})
+        writer = (buckets.arrange(rows) if buckets else rows).write.format("parquet").partitionBy(state["folders_by"])
+
+        def save_buckets(folder: str) -> None:
+            # Only a table can be written in buckets. It is external, so dropping it leaves the files.
+            draft = f"nightyield_draft_{uuid.uuid4().hex[:16]}"
+            writer.bucketBy(buckets.number, *buckets.columns).sortBy(*buckets.columns).saveAsTable(draft, path=folder)
+            self._spark.sql(f"DROP TABLE {draft}")
+
+        kept = {key: value for key, value in state.items() if key not in ("version", "folder", "replaced")}
+        self._log.publish(save_buckets if buckets else writer.save, state["version"], replaced=replaced, **kept)
+        self._register(self._last_write())
+
+    def _register(self, last: dict) -> str:
+        """Bring the catalog up to the ``last`` write, and return the table's name there."""
+        sql, (location, _) = self._spark.sql, self._log.published(last["first"])
+        name, buckets = f"nightyield_{sha256(location.encode()).hexdigest()[:20]}", last["buckets"]
+        keys = {"write_id": "bigint"} | dict.fromkeys(last["folders_by"], "string")
+        clustering = f"CLUSTERED BY ({', '.join(buckets[0])}) INTO {buckets[1]} BUCKETS" if buckets else ""
+        layout = f"USING parquet PARTITIONED BY ({', '.join(keys)}) {clustering} LOCATION :path"
+        sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(last['columns'] | keys)}) {layout}", {"path": location})
+
+        known = int(dict(sql(f"SHOW TBLPROPERTIES {name}").collect()).get("last_write", last["first"] - 1))
+        for number in range(known + 1, last["version"] + 1):
+            folder, write = self._log.published(number)
+            parts = self._log.subfolders(folder) if self.partition_by else [""]
+            if paths := {f"path_{at}": f"{folder}/{part}" for at, part in enumerate(parts)}:
+                added = (f"{_spec(keys, number, path.split('=')[-1])} LOCATION :{mark}" for mark, path in paths.items())
+                sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}", paths)
+            listed = self._listed(name) if (replaced := write["replaced"]) else []
+            if stale := [_spec(keys, at, part) for at, part in listed if int(at) < number and part in replaced]:
+                sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(stale)}")
+            sql(f"ALTER TABLE {name} SET TBLPROPERTIES (last_write = {number})")
+        return name
+
+    def _listed(self, name: str) -> list[list[str]]:
+        """The write and the name of each partition in the catalog."""
+        paths = self._spark.sql(f"SHOW PARTITIONS {name}").collect()
+        return [[level.partition("=")[2] for level in path.split("/")] for (path,) in paths]
+
+
+def _spec(keys: Collection[str], *values: object) -> str:
+    return f"PARTITION ({', '.join(f'{key} = {str(value)!r}' for key, value in zip(keys, values))})"

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep a stored table equal to what the batch job would give for all rows so far.
 
-No row is ever too late, so there are no watermarks. A batch rewrites only the months or buckets that it changes,
-and doing so again after a stop changes nothing more. To resume a job, start it again on the same folder.
+No row is ever too late, so there are no watermarks. A batch appends only the rows that it changes, and is
+skipped if it comes again after a stop. To resume a job, start it again on the same folder.
 """

@@ -1,17 +1,17 @@
 """Starting a streaming job, and writing its changes to a table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from nightyield.operators.relational import broadcast_if_small
-from nightyield.session import checkpoint, together, tune
-from nightyield.sources.tables import Table, clustered, partitions_of
+from nightyield.operators.relational import first_per_key
+from nightyield.sources.tables import Table
 
-# The partitions of a stream's table that has no months. More of them make a small batch cheaper.
-BUCKETS = 16
+# After so many batches a stream merges what it has appended to a table, which bounds the folders that a read lists.
+COMPACT_EVERY = 200
 
 
 @dataclass(frozen=True)
@@ -23,10 +23,15 @@ class LiveTable:
 
     @classmethod
     def start(
-        cls, stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None], folder: str, every: str | None
+        cls,
+        stream: DataFrame,
+        read: Callable[[], DataFrame],
+        apply: Callable[[DataFrame, int], None],
+        folder: str,
+        every: str | None,
     ) -> "LiveTable":
         """Call ``apply`` with each batch's new or changed rows and its number."""
-        return cls(scheduled(stream, folder, every).outputMode("update").foreachBatch(apply).start(), table.read)
+        return cls(scheduled(stream, folder, every).outputMode("update").foreachBatch(apply).start(), read)
 
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
@@ -40,23 +45,40 @@ def scheduled(stream: DataFrame, folder: str, every: str | None) -> DataStreamWr
     With an interval ``every``, such as ``"5 minutes"``, its query keeps running. Without one it ends once it has
     worked off what is there.
     """
-    tune(stream.sparkSession)
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], delete_where: Column | None = None) -> None:
-    """Let ``rows`` replace the stored rows with the same keys, rewriting only the partitions that they fall in.
+def is_time_to_compact(batch: int) -> bool:
+    """Whether this batch is the last of a run of ``COMPACT_EVERY``."""
+    return (batch + 1) % COMPACT_EVERY == 0
 
-    A row that meets ``delete_where`` only deletes.
+
+class Upserts:
+    """A table in which a key's rows are replaced by appending new ones, so that a batch writes only what it changes.
+
+    A read keeps the rows of each key's latest batch. Now and then those replace the table, sorted by their keys,
+    which lets the search for a few keys skip most files.
     """
-    rows = checkpoint(rows)
-    touched, replaced = together(
-        rows.sparkSession,
-        lambda: partitions_of(rows, table.partition_by),
-        lambda: broadcast_if_small(rows.select(*keys)),
-    )
-    if touched:
-        kept = table.read(touched).join(replaced, list(keys), "left_anti")
-        written = rows if delete_where is None else rows.where(~delete_where.eqNullSafe(True))
-        table.replace_partitions(clustered(written.unionByName(kept), table.partition_by), touched)
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: Sequence[str]) -> None:
+        self._table = Table(spark, path, columns={**columns, "batch": "bigint", "deleted": "boolean"})
+        self._keys = keys
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current().drop("batch", "deleted")
+
+    def versions(self) -> DataFrame:
+        """The current rows together with some that they have replaced. Reading them takes no shuffle."""
+        return self._table.read().drop("batch", "deleted")
+
+    def write(self, rows: DataFrame, batch: int, delete_where: Column | None = None) -> None:
+        """Let ``rows`` replace those with the same keys, once per ``batch``. ``delete_where`` marks deletions."""
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        self._table.append(rows.withColumns({"batch": F.lit(batch).cast("long"), "deleted": deleted}), batch)
+        if is_time_to_compact(batch):
+            self._table.replace(self._current().sort(*self._keys))
+
+    def _current(self) -> DataFrame:
+        return first_per_key(self._table.read(), self._keys, F.desc("batch"), ties=True).where(~F.col("deleted"))

@@ -10,8 +10,10 @@ from nightyield.operators.pricing import best_prices_by_cost, lowest_scores, sco
 from nightyield.operators.relational import lookup
 from nightyield.operators.validation import conform
 from nightyield.schemas import FORECAST_REQUEST, KEYS, ddl, declare
-from nightyield.sources.tables import MONTH, Buckets, Table, partitions_of
-from nightyield.streaming.live import BUCKETS, LiveTable, scheduled, upsert
+from nightyield.session import checkpoint
+from nightyield.sources.layouts import MONTH, clustered, partitions_of
+from nightyield.sources.tables import Table
+from nightyield.streaming.live import LiveTable, Upserts, is_time_to_compact, scheduled
 
 _ANSWERS = declare("request_id bigint, id bigint, year_month string, txn_price double, booked int")
 _WINNERS = declare(
@@ -56,19 +58,22 @@ def maintain_best_prices(
     that it adds to, and their new winners replace the old.
     """
     points = Table(scores.sparkSession, f"{folder}/points", partition_by=MONTH)
-    winners = Table(scores.sparkSession, f"{folder}/best_prices", MONTH, _WINNERS)
+    winners = Upserts(scores.sparkSession, f"{folder}/best_prices", _WINNERS, KEYS)
 
     def apply(arrived: DataFrame, batch: int) -> None:
         points.append(lowest_scores(arrived), batch)
         touched = lookup(arrived.select(*KEYS).distinct())
         known = points.read(partitions_of(touched)).join(touched, list(KEYS), "left_semi")
-        upsert(winners, best_prices_by_cost(known, [hosting_cost]).drop("hosting_cost"), KEYS)
+        winners.write(best_prices_by_cost(known, [hosting_cost]).drop("hosting_cost"), batch)
+        if is_time_to_compact(batch):
+            points.replace(clustered(lowest_scores(points.read())))
 
-    return LiveTable.start(scored_points(scores), winners, apply, folder, every)
+    return LiveTable.start(scored_points(scores), winners.read, apply, folder, every)
 
 
 def maintain_run_metrics(predictions: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep every run's error metrics current. The state is a few running sums per run."""
     metrics = error_metrics(predictions)
-    table = Table(predictions.sparkSession, f"{folder}/run_metrics", Buckets("run_id", BUCKETS), dict(metrics.dtypes))
-    return LiveTable.start(metrics, table, lambda changed, _: upsert(table, changed, ["run_id"]), folder, every)
+    table = Upserts(predictions.sparkSession, f"{folder}/run_metrics", dict(metrics.dtypes), ["run_id"])
+    # A batch that the table skips as a repeat must still be computed, or Spark would not save its state.
+    return LiveTable.start(metrics, table.read, lambda rows, batch: table.write(checkpoint(rows), batch), folder, every)

@@ -7,14 +7,15 @@ from nightyield.operators.calendar import monthly_calendar, pack_files, packed_f
 from nightyield.operators.cleansing import require_calendar, type_listings
 from nightyield.operators.features import LAGS, with_trends
 from nightyield.operators.history import latest_visit_first
-from nightyield.operators.relational import broadcast_if_small, first_per_key, unseen
+from nightyield.operators.relational import broadcast_if_small, first_per_key, of_keys, unseen
 from nightyield.operators.snapshots import Schedule
 from nightyield.operators.validation import conform, has_column, require_columns
 from nightyield.schemas import KEYS, RAW_CALENDAR, ddl, declare
 from nightyield.session import checkpoint, concurrently
 from nightyield.sources.csv_files import CALENDAR_FILES, FolderDelivery, TableDelivery
-from nightyield.sources.tables import MONTH, Buckets, Table, clustered, partitions_of
-from nightyield.streaming.live import BUCKETS, LiveTable, upsert
+from nightyield.sources.layouts import MONTH, clustered, partitions_of
+from nightyield.sources.tables import Table
+from nightyield.streaming.live import LiveTable, Upserts, is_time_to_compact
 
 _RAW_ROWS = {"source_file": "string", **RAW_CALENDAR, "scraped_date": "date"}
 _VERDICTS = declare("file_name string, kind string, status string, missing_columns string, row_count bigint")
@@ -49,8 +50,10 @@ def ingest_calendar_files(files: DataFrame, folder: str, every: str | None = Non
             delivery = TableDelivery(fresh)
         raw.append(delivery.load(CALENDAR_FILES), batch)
         verdicts.append(delivery.validate(CALENDAR_FILES), batch)
+        if is_time_to_compact(batch):
+            verdicts.replace(verdicts.read().sort("file_name"))
 
-    return LiveTable.start(files.where(CALENDAR_FILES.matches), raw, apply, folder, every)
+    return LiveTable.start(files.where(CALENDAR_FILES.matches), raw.read, apply, folder, every)
 
 
 def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -63,7 +66,7 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
     spark = raw_calendar.sparkSession
     archive = Table(spark, f"{folder}/nights", partition_by=MONTH)
     sightings = Table(spark, f"{folder}/file_dates")
-    months = Table(spark, f"{folder}/monthly_calendar", MONTH, _MONTHS)
+    months = Upserts(spark, f"{folder}/monthly_calendar", _MONTHS, KEYS)
 
     def schedule_after(batch: int) -> Schedule:
         seen = sightings.read().where(F.col("batch") <= batch)
@@ -82,60 +85,56 @@ def maintain_monthly_calendar(raw_calendar: DataFrame, folder: str, every: str |
 
         stored = archive.read(partitions_of(touched)).join(broadcast_if_small(touched), list(KEYS), "left_semi")
         recomputed = monthly_calendar(after.keep(unpack_nights(stored)))
-        upsert(months, touched.join(recomputed, list(KEYS), "left"), KEYS, delete_where=F.col("booked").isNull())
+        months.write(touched.join(recomputed, list(KEYS), "left"), batch, delete_where=F.col("booked").isNull())
+        if is_time_to_compact(batch):
+            sightings.replace(sightings.read().sort("batch"))
 
-    return LiveTable.start(raw_calendar, months, apply, folder, every)
+    return LiveTable.start(raw_calendar, months.read, apply, folder, every)
 
 
-def maintain_listings(
-    raw_listings: DataFrame, folder: str, every: str | None = None, buckets: int = BUCKETS
-) -> LiveTable:
+def maintain_listings(raw_listings: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep one cleansed row per listing, that of its latest visit, with the dates it was first and last seen.
 
-    The table is the only state: a batch is merged into those of its ``buckets`` that hold the listings it names.
+    The table is the only state. A batch is merged with the stored rows of the listings that it names, and writes
+    one row for each of them.
     """
     typed = type_listings(raw_listings).where(F.col("last_scraped").isNotNull())
     details = ["source_file", *(name for name in typed.columns if name not in ("id", "last_scraped", "source_file"))]
     visited = F.col("last_scraped")
     visits = typed.select("id", visited.alias("first_seen"), visited.alias("last_seen"), *details)
-    table = Table(raw_listings.sparkSession, f"{folder}/listings", Buckets("id", buckets), dict(visits.dtypes))
+    table = Upserts(raw_listings.sparkSession, f"{folder}/listings", dict(visits.dtypes), ["id"])
     latest = F.max(F.struct("last_seen", *details))
 
-    def apply(arrived: DataFrame, _: int) -> None:
-        touched = partitions_of(arrived, table.partition_by)
-        known = table.read(touched).unionByName(arrived)
-        merged = known.groupBy("id").agg(F.min("first_seen").alias("first_seen"), latest.alias("latest"))
-        table.replace_partitions(clustered(merged.select("id", "first_seen", "latest.*"), table.partition_by), touched)
+    def apply(arrived: DataFrame, batch: int) -> None:
+        merged = _beside(arrived, table).groupBy("id").agg(
+            F.min("first_seen").alias("first_seen"), latest.alias("latest"), F.max("is_new").alias("is_new")
+        )
+        table.write(merged.where(F.col("is_new")).select("id", "first_seen", "latest.*"), batch)
 
-    return LiveTable.start(visits, table, apply, folder, every)
+    return LiveTable.start(visits, table.read, apply, folder, every)
 
 
 def maintain_lag_features(history: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """Keep each listing-month's price and booking lags current.
 
-    The state is each listing's distinct visits, at most one a day. A late month or a later visit changes the three
-    rows after it, so a batch writes the months that it names for a listing and the next three, and reads no others.
+    The table is the only state, since each row names the visit that it comes from. A new month or a later visit
+    changes its own row and the three after it, and a batch writes just those. An earlier or repeated visit loses to
+    the stored one and writes nothing.
     """
     spark = history.sparkSession
     columns = dict(with_trends(spark.createDataFrame([], ddl(_VISIT))).dtypes)
-    table = Table(spark, f"{folder}/lag_features", MONTH, columns)
-
-    # The time is the same throughout a batch, so the greatest pairs hold the first and last month of the newest one.
-    month, batch = F.replace("year_month", F.lit("-")).cast("int"), F.now().alias("batch")
-    arriving = conform(history, _VISIT, "the history")
-    series = arriving.groupBy("id").agg(
-        F.collect_set(F.struct("year_month", "scraped_date", "txn_price", "booked")).alias("visits"),
-        F.max(F.struct(batch, (-month).alias("negated"))).alias("first"),
-        F.max(F.struct(batch, month.alias("month"))).alias("last"),
-    )
-    series = series.withColumn("clock_went_back", F.col("last.batch") > F.now())
-
-    def apply(changed: DataFrame, _: int) -> None:
-        visits = changed.select("id", "first", "last", "clock_went_back", F.inline("visits")).repartition("id")
-        lagged = with_trends(first_per_key(visits, KEYS, *latest_visit_first()))
-        oldest_lag = F.lag(month, max(LAGS), 0).over(Window.partitionBy("id").orderBy("year_month"))
-        in_reach = (month >= -F.col("first.negated")) & (F.col("oldest_lag") <= F.col("last.month"))
-        affected = lagged.withColumn("oldest_lag", oldest_lag).where(in_reach | F.col("clock_went_back"))
-        upsert(table, affected.drop("first", "last", "clock_went_back", "oldest_lag"), KEYS)
-
-    return LiveTable.start(series, table, apply, folder, every)
+    table = Upserts(spark, f"{folder}/lag_features", columns, KEYS)
+    within_lags = Window.partitionBy("id").orderBy("year_month").rowsBetween(-max(LAGS), 0)
+
+    def apply(arrived: DataFrame, batch: int) -> None:
+        months = first_per_key(_beside(arrived, table), KEYS, *latest_visit_first(), "is_new")
+        lagged = with_trends(months.withColumn("is_new", F.max("is_new").over(within_lags)))
+        table.write(lagged.where(F.col("is_new")).drop("is_new"), batch)
+
+    return LiveTable.start(conform(history, _VISIT, "the history"), table.read, apply, folder, every)
+
+
+def _beside(arrived: DataFrame, table: Upserts) -> DataFrame:
+    """The arrived rows, marked ``is_new``, together with the stored versions of at least their listings."""
+    stored = of_keys(table.versions().select(arrived.columns), arrived, "id")
+    return stored.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))

@@ -89,3 +89,10 @@ class FormulaModel:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; the final one once the rows were collected."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def forget_tables() -> None:
+    """Leave the catalog as a new process without a metastore finds it. The tables are external, so their files stay."""
+    spark = SparkSession.active()
+    for table in spark.sql("SHOW TABLES LIKE 'nightyield_*'").collect():
+        spark.sql(f"DROP TABLE {table.tableName}")

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from nightyield.operators import relational
 from nightyield.operators.history import (
     feature_drift,
     fill_missing_months,
@@ -12,9 +13,24 @@ from nightyield.operators.history import (
     price_series,
     request_features,
 )
+from nightyield.operators.holidays import holiday_features
+from nightyield.operators.panel import packed_panel
 from nightyield.operators.pricing import candidate_features
 from nightyield.schemas import FEATURE_TABLES, FORECAST_REQUEST, MODEL_COLUMNS, NUMERIC_FEATURES, RAW_LISTING
-from tests.building import NAN, column, history, month, request, requests, values
+from tests.building import (
+    NAN,
+    column,
+    fetch,
+    frame,
+    history,
+    month,
+    raw_calendar,
+    raw_listings,
+    request,
+    requests,
+    values,
+    visit,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -110,3 +126,23 @@ def test_drift_measures_moved_numbers_and_changed_categories():
     assert drift["beds"] == (0, 0.5, pytest.approx(2.5), None)
     assert drift["room_type"] == (0, 0.25, 0.75, 0.5)
     assert drift["price_lag_1"] == (1, 0, None, None)
+
+
+@pytest.mark.parametrize("broadcast_rows", [relational.BROADCAST_ROWS, 0])
+def test_holidays_are_counted_per_month_and_unknown_where_the_calendar_lacks_the_year(monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
+    countries = {1: " NORland ", 2: "Norland", 3: "Elsewhere", 4: None}
+    nights = fetch("a", 1, "2019-11-01", 61) + fetch("b", 1, "2020-01-01", 5) + fetch("a", 2, "2019-12-25", 1) * 2
+    nights += [(listing, "2019-12-31", None, None, None, "a") for listing in (2, 3, 4)]
+    days = ("2019-11-01", "2019-12-01", "2020-01-01")
+    visits = [visit(day, listing, day, country=country) for listing, country in countries.items() for day in days]
+    listed = [("norland ", "2019-12-31"), *(("Norland", f"2019-12-{day:02}") for day in (1, 25, 31))]
+    calendar = frame("country string, day string", [*listed, ("Norland", "2020-02-30"), (None, "2019-12-31")])
+    assert values(holiday_features(packed_panel(raw_calendar(nights), raw_listings(visits)), calendar)) == [
+        (1, "2019-11", " NORland ", 0, 0),
+        (1, "2019-12", " NORland ", 3, 3),
+        (1, "2020-01", " NORland ", None, None),
+        (2, "2019-12", "Norland", 3, 2),
+        (3, "2019-12", "Elsewhere", None, None),
+        (4, "2019-12", None, None, None),
+    ]

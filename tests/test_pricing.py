@@ -1,6 +1,8 @@
 """Price grids, demand curves, the choice of prices and its review."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,3 +181,16 @@ def test_the_review_of_no_curves_still_lists_the_grid(tables, tmp_path):
     unpriced = requests([request(1, 1, "2020-07", None)])
     summary = scoring.review_prices(unpriced, tables[1], FormulaModel(), str(tmp_path), PriceGrid(2, 2))
     assert values(summary) == [(0, 1.0, 0, 0, None, None), (1, 2.0, 0, 0, None, None)]
+
+
+def test_a_request_reads_only_the_stored_history_file_of_its_listing(tmp_path):
+    past = history(month(listing, f"2020-0{at}", 100, listing % 9 + at) for listing in range(200) for at in (4, 5, 6))
+    stored = scoring.store_history(past, str(tmp_path), buckets=8)
+    asked = requests([request(1, 7, "2020-07", 150)])
+    own = stored.where(F.col("id") == 7).select(F.input_file_name()).first()[0]
+    others = set(stored.inputFiles()) - {own}
+    # The other files are spoilt on purpose, so that reading one would fail.
+    for path in others:
+        Path(urlparse(path).path).write_bytes(b"made up")
+    assert len(others) == 7
+    assert values(scoring.predict_demand(asked, stored, FormulaModel())) == [(7, "2020-07", 150, 8)]

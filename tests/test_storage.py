@@ -1,5 +1,7 @@
 """Stored tables, on files and in a relational database."""
 
+import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -8,9 +10,10 @@ from pyspark.sql import functions as F
 
 from nightyield.sources.commits import CommitLog, ConcurrentWriteError
 from nightyield.sources.database import SETTINGS_PREFIX, Database
-from nightyield.sources.tables import MONTH, Buckets, Table, in_range
-from nightyield.streaming.live import upsert
-from tests.building import frame, physical_plan, values
+from nightyield.sources.layouts import MONTH, Buckets, Hashed, in_range
+from nightyield.sources.tables import Table
+from nightyield.streaming import live
+from tests.building import forget_tables, frame, physical_plan, values
 
 COLUMNS = {"id": "bigint", "year_month": "string", "note": "string"}
 ROWS = [(1, "2020-01", "a"), (1, "2020-02", None), (2, "2020-02", ""), (3, "2020-03", "Øskervå")]
@@ -26,7 +29,6 @@ def test_replacing_leaves_no_stale_rows_and_spares_earlier_readers(table):
     table.replace(frame(COLUMNS, ROWS[:1]))
     assert values(table.read()) == ROWS[:1]
     assert values(before) == ROWS
-    assert [folder[-7:] for folder in table.superseded_folders()] == ["2020-01", "2020-02", "2020-03"]
     assert values(table.replace(frame(COLUMNS, [])).read()) == []
     assert dict(table.read().dtypes) == COLUMNS
 
@@ -34,7 +36,7 @@ def test_replacing_leaves_no_stale_rows_and_spares_earlier_readers(table):
 def test_a_range_needs_both_bounds_and_prunes_months(table):
     ranged = in_range(table.read(), "2020-02", "2020-03")
     assert values(ranged) == ROWS[1:]
-    assert "PartitionFilters: [isnotnull(year_month" in physical_plan(ranged)
+    assert {path.split("year_month=")[1][:7] for path in ranged.inputFiles()} == {"2020-02", "2020-03"}
     assert values(in_range(table.read(), "2020-02", None)) == ROWS
     assert values(in_range(table.read(), 2, 2, column="id")) == ROWS[2:3]
 
@@ -64,10 +66,61 @@ def test_a_batch_is_appended_once_even_after_a_rewrite(table):
         table.append(extra.drop("note"))
 
 
+def test_a_table_is_one_of_the_catalog_with_just_its_current_partitions(spark, table):
+    table.append(frame(COLUMNS, [(4, "2020-01", "b"), (5, None, "undated")]))
+    table.replace_partitions(frame(COLUMNS, [(6, "2020-02", "c")]), ["2020-02", "2020-03"])
+    assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
+    months = [(1, "2020-01"), (4, "2020-01"), (5, None), (6, "2020-02")]
+    assert values(spark.sql(f"SELECT id, year_month FROM {table.name}")) == months
+
+
+def test_a_catalog_that_lacks_the_table_or_its_last_writes_is_brought_up_to_date(table, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_register", stop)
+        with pytest.raises(InterruptedError):
+            table.append(frame(COLUMNS, [(4, "2020-02", "b"), (4, "2020-03", "b")]), batch=7)
+        with pytest.raises(InterruptedError):
+            table.replace_partitions(frame(COLUMNS, []), ["2020-02"])
+    expected = [ROWS[0], ROWS[3], (4, "2020-03", "b")]
+    assert values(table.read()) == expected
+
+    forget_tables()
+    table.append(frame(COLUMNS, ROWS), batch=7)
+    assert values(table.read()) == expected and table.partitions() == ["2020-01", "2020-03"]
+
+
+def test_a_late_append_asks_no_more_of_the_catalog_or_the_files_than_the_second(spark, tmp_path, monkeypatch):
+    table, rows, sql, statements = Table(spark, str(tmp_path)), spark.range(1, numPartitions=1), spark.sql, []
+    monkeypatch.setattr(spark, "sql", lambda text, *arguments: statements[-1].append(text) or sql(text, *arguments))
+    for batch in range(40):
+        statements.append([])
+        table.append(rows, batch)
+    second, last = ([re.sub(r"\d+", "", text) for text in statements[at]] for at in (1, -1))
+    assert second == last and not any("SHOW PARTITIONS" in text for text in last)
+    sizes = [record.stat().st_size for record in tmp_path.glob("_commits/*/state.json")]
+    assert len(sizes) == 40 and max(sizes) < min(sizes) + 10
+    assert table.read().count() == 40
+
+
+def test_appended_and_replaced_rows_go_to_the_buckets_of_their_table(spark, tmp_path, configure):
+    configure("spark.sql.sources.bucketing.autoBucketedScan.enabled", False)
+    table = Table(spark, str(tmp_path), MONTH).replace(frame(COLUMNS, ROWS), Buckets(["id"], 5))
+    table.append(frame(COLUMNS, [(key, "2020-03", "more") for key in range(20)]))
+    table.replace_partitions(frame(COLUMNS, [(key, "2020-02", "new") for key in range(20)]), ["2020-02"])
+    forget_tables()
+    own = table.read().where(F.col("id") == 1)
+    assert values(own, "note") == [("a",), ("more",), ("new",)]
+    assert "SelectedBucketsCount: 1 out of 5" in physical_plan(own)
+    assert [Buckets.for_rows(["id"], rows).number for rows in (0, 10**6, 10**8, 10**10)] == [1, 20, 64, 5000]
+
+
 def test_of_writers_who_all_find_a_version_free_exactly_one_commits_it(spark, tmp_path, monkeypatch):
     def attempt(log: CommitLog, name: int) -> bool:
         try:
-            log.commit(None, name=name)
+            log.publish(after=0, name=name)
         except ConcurrentWriteError:
             return False
         return True
@@ -76,7 +129,7 @@ def test_of_writers_who_all_find_a_version_free_exactly_one_commits_it(spark, tm
         with monkeypatch.context() as patch, ThreadPoolExecutor(3) as pool:
             patch.setattr(CommitLog, "_is_free", lambda *_: True)
             won = list(pool.map(attempt, [log] * 3, range(3)))
-        assert sum(won) == 1 and won[log.latest()["name"]] and not attempt(log, 3)
+        assert sum(won) == 1 and won[log.published()[1]["name"]] and not attempt(log, 3)
 
 
 def test_reading_what_was_never_stored(spark, tmp_path):
@@ -85,16 +138,23 @@ def test_reading_what_was_never_stored(spark, tmp_path):
     assert values(Table(spark, str(tmp_path), columns=COLUMNS).read()) == []
 
 
-def test_upserts_replace_and_delete_by_key(spark, tmp_path):
-    table = Table(spark, str(tmp_path), Buckets("id", 2), {"id": "int", "x": "int"})
-    expected = {}
-    for changes in [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [None], 3: [5, 5]}, {1: [None]}, {}, {2: [6]}]:
+def test_a_table_is_opened_only_with_the_partitions_it_was_written_in(spark, tmp_path):
+    Table(spark, str(tmp_path), Hashed("id", 2)).replace(frame(COLUMNS, ROWS))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Table(spark, str(tmp_path), Hashed("id", 3)).read()
+
+
+def test_upserts_replace_and_delete_by_key_across_compactions_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live, "COMPACT_EVERY", 3)
+    table, expected = live.Upserts(spark, str(tmp_path), {"id": "int", "x": "int"}, ["id"]), {}
+    batches = [{1: [1, 2], 2: [3]}, {1: [4]}, {2: [None], 3: [5, 5]}, {1: [None]}, {}, {2: [6]}]
+    for batch, changes in enumerate(batches):
         rows = frame("id int, x int", [(key, x) for key, xs in changes.items() for x in xs])
-        upsert(table, rows, ["id"], delete_where=F.col("x").isNull())
+        for _ in range(2):
+            table.write(rows, batch, delete_where=F.col("x").isNull())
         expected |= changes
         assert values(table.read()) == sorted((key, x) for key, xs in expected.items() for x in xs if x)
-    with pytest.raises(ValueError, match="is partitioned by"):
-        Table(spark, str(tmp_path), Buckets("id", 3)).read()
+    assert values(table.versions()) == values(table.read())
 
 
 @pytest.fixture(scope="module")
@@ -127,6 +187,36 @@ def test_a_replacement_that_stops_leaves_the_database_table_whole(spark, databas
     assert values(database.read(spark, "steady")) == ROWS
 
 
+def test_several_database_tables_are_all_old_or_all_new(spark, database, monkeypatch):
+    names, rename = ["first", "second", "third"], Database._rename
+
+    def contents() -> list[list[tuple]]:
+        return [values(database.read(spark, name)) for name in names]
+
+    database.replace_all(dict.fromkeys(names, frame(COLUMNS, ROWS)))
+    fewer = dict.fromkeys(names, frame(COLUMNS, ROWS[:1]))
+    with pytest.raises(Exception, match="stop"):
+        database.replace_all(fewer | {"third": spark.range(1).select(F.raise_error("stop").cast("int").alias("id"))})
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        patch.setattr(Database, "_rename", lambda *both: "a stop" if both[-1] == "third" else rename(*both))
+        database.replace_all(fewer)
+    assert contents() == [ROWS] * 3
+    assert database._numbers("SELECT COUNT(*) FROM SYS.SYSTABLES WHERE TABLENAME LIKE 'staging%'") == [0]
+    database.replace_all(fewer)
+    assert contents() == [ROWS[:1]] * 3
+
+
+@pytest.mark.parametrize("wanted", [(), ("2020-02", "2020-02"), (100, 299, "id")], ids=["all", "month", "ids"])
+def test_connections_get_equal_shares_despite_outlying_and_null_ids(spark, database, wanted):
+    ids = [None, -(10**18), *random.Random(1).sample(range(400), 400), 10**18]
+    rows = frame(COLUMNS, [(key, "2020-02" if (key or 0) >= 200 else "2020-01", "") for key in ids])
+    database.replace(rows, "skewed")
+    read = Database(database.url, connections=4).read(spark, "skewed", *wanted)
+    shares = [count for _, count in values(read.groupBy(F.spark_partition_id().alias("task")).count())]
+    assert len(shares) == 4 and max(shares) - min(shares) <= 4
+    assert values(read) == values(in_range(rows, *wanted))
+
+
 def test_any_database_table_can_be_read_by_a_range_of_any_column(spark, database):
     days = [(date(2020, 1, day), float(day)) for day in (1, 2, 3)]
     database.replace(frame("`Order` date, amount double", days), 'odd "name"')

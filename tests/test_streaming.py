@@ -8,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from nightyield.jobs.scoring import predict_demand
+from nightyield.operators import relational
 from nightyield.operators.calendar import governed_rows, monthly_calendar
 from nightyield.operators.history import model_features
 from nightyield.schemas import CANDIDATE_SCORE, RAW_CALENDAR
 from nightyield.sources.commits import CommitLog
 from nightyield.sources.datasets import STREAM_SCHEMAS, stream_dataset
+from nightyield.streaming import live as live_tables
 from nightyield.streaming.scoring import answer_requests, maintain_best_prices, maintain_run_metrics
 from nightyield.streaming.snapshots import (
     file_log,
@@ -25,6 +27,7 @@ from tests.building import (
     NAN,
     FormulaModel,
     fetch,
+    forget_tables,
     frame,
     history,
     month,
@@ -53,7 +56,11 @@ def resume(spark, tmp_path, configure):
 
 @pytest.fixture
 def feed(resume, monkeypatch):
-    """Run a job over the batches in order, with one stop right after the first write of the second batch."""
+    """Run a job over the batches in order, with one stop right after the first write of the second batch.
+
+    The stop takes the catalog with it, and the tables are compacted after every other batch.
+    """
+    monkeypatch.setattr(live_tables, "COMPACT_EVERY", 2)
     commit = CommitLog.commit
 
     def commit_then_stop(*arguments, **state):
@@ -65,13 +72,23 @@ def feed(resume, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
             patch.setattr(CommitLog, "commit", commit_then_stop)
             resume(job, dataset, batches[1:])
+        forget_tables()
         return resume(job, dataset, [])
 
     return run
 
 
-def months_of(files: set[str]) -> set[str]:
-    return {path.split("year_month=")[1][:7] for path in files}
+@pytest.fixture
+def written_by(spark, resume):
+    """The rows that one more batch writes to a job's table. It must leave all earlier files in use."""
+
+    def run(job: Callable, dataset: str, batch: DataFrame) -> DataFrame:
+        before = set(resume(job, dataset, []).inputFiles())
+        after = set(resume(job, dataset, [batch]).inputFiles())
+        assert before < after
+        return spark.read.parquet(*after - before)
+
+    return run
 
 
 def test_each_file_is_loaded_once_and_refusals_are_recorded(spark, feed, tmp_path):
@@ -115,7 +132,10 @@ def test_a_late_older_visit_lowers_first_seen_but_changes_nothing_else(feed):
     assert shown == [(1, date(2020, 1, 1), date(2020, 2, 1), "c", None, "loft")]
 
 
-def test_late_months_and_later_visits_correct_the_lags(feed):
+@pytest.mark.parametrize("broadcast_rows", [relational.BROADCAST_ROWS, 0])
+def test_late_months_and_later_visits_correct_the_lags(feed, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(relational, "FILTER_KEYS", 0)
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
     batches = [
         [month(1, "2020-04", 40, 4), month(1, "2020-05", 50, 5), month(1, "2020-01", 10, 1), month(2, "2020-01", 7, 7)],
         [month(1, "2020-02", 20, 2), month(1, "2020-04", 99, 9, day=1), month(2, "2020-01", 7, 7)],
@@ -125,24 +145,29 @@ def test_late_months_and_later_visits_correct_the_lags(feed):
     assert values(live) == values(model_features(history(sum(batches, []))), *live.columns)
 
 
-def test_however_many_batches_come_each_rewrites_only_the_months_that_it_changes(resume):
+def test_however_many_batches_come_each_writes_only_the_lags_that_it_changes(resume, written_by):
     rows = [month(1, f"{2019 + at // 12}-{at % 12 + 1:02}", 10 + at, at) for at in range(23)]
-    late = month(1, "2019-02", 99, 9, day=20)
+    other, late = month(2, "2019-03", 5, 5), [month(1, "2019-02", 99, 9, day=20), month(1, "2020-01", 1, 1, day=1)]
+    batches = [[*rows[:6], other], *([row] for row in rows[6:])]
+    resume(maintain_lag_features, "listing_history", list(map(history, batches)))
+    written = written_by(maintain_lag_features, "listing_history", history([*late, rows[-1]]))
+    assert values(written, "id", "year_month") == [(1, f"2019-0{number}") for number in (2, 3, 4, 5)]
+    live = resume(maintain_lag_features, "listing_history", []).drop("scraped_date")
+    assert values(live) == values(model_features(history([*rows, other, *late])), *live.columns)
 
-    def files_after(batches: list[list[dict]]) -> set[str]:
-        return set(resume(maintain_lag_features, "listing_history", list(map(history, batches))).inputFiles())
 
-    at_first, grown = files_after([rows[:6]]), files_after([[row] for row in rows[6:]])
-    assert at_first < grown
-    assert months_of(grown - files_after([[late]])) == {"2019-02", "2019-03", "2019-04", "2019-05"}
-    live = resume(maintain_lag_features, "listing_history", []).drop("scraped_date")
-    assert values(live) == values(model_features(history([*rows, late])), *live.columns)
+def test_a_batch_of_a_hundred_listings_writes_a_hundred_rows(resume, written_by):
+    resume(maintain_listings, "listing_snapshots", [raw_listings(visit("a", at, "2020-01-01") for at in range(2000))])
+    arriving = raw_listings(visit("b", at, "2020-02-01") for at in range(0, 2000, 20))
+    written = written_by(maintain_listings, "listing_snapshots", arriving)
+    assert values(written, "first_seen", "last_seen") == [(date(2020, 1, 1), date(2020, 2, 1))] * 100
+    assert resume(maintain_listings, "listing_snapshots", []).count() == 2000
 
 
-def test_a_batch_of_one_month_leaves_the_calendar_files_of_others(resume):
-    before = resume(maintain_monthly_calendar, "calendar_snapshots", [raw_calendar(fetch("a", 1, "2020-01-20", 30))])
-    after = resume(maintain_monthly_calendar, "calendar_snapshots", [raw_calendar(fetch("a", 2, "2020-02-03", 5))])
-    assert months_of(set(before.inputFiles()) & set(after.inputFiles())) == {"2020-01"}
+def test_a_batch_of_one_listing_and_month_writes_one_calendar_row(resume, written_by):
+    resume(maintain_monthly_calendar, "calendar_snapshots", [raw_calendar(fetch("a", 1, "2020-01-20", 30))])
+    written = written_by(maintain_monthly_calendar, "calendar_snapshots", raw_calendar(fetch("a", 2, "2020-02-03", 5)))
+    assert values(written, "id", "year_month") == [(2, "2020-02")]
 
 
 def test_each_request_is_answered_once_and_as_if_it_were_alone(resume, tmp_path):
