@@ -9,11 +9,12 @@ from dataclasses import asdict, dataclass, replace
 from typing import Any, Protocol
 
 from pyspark.ml import Estimator, Model, pipeline, regression, tuning
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightyield.models.encoding import FeatureEncoder
+from nightyield.models.ensembles import add_to_score, fit_block, joined
 from nightyield.operators.relational import first_per_key
 from nightyield.schemas import CATEGORICAL_FEATURES, FEES, KEYS, LABEL, NUMERIC_FEATURES, names
 from nightyield.session import checkpoint, together
@@ -23,7 +24,7 @@ LOSSES = ("squared", "squared_log")
 
 # MLlib's trees hold four bytes for every row and feature, however sparse the vectors are. Below the first number
 # of such cells a training task is mostly overhead; above the second it no longer fits in memory.
-_CELLS_PER_TASK = (1_000_000, 50_000_000)
+_CELLS_PER_TASK = (2_000_000, 50_000_000)
 # Every task adds a set of histograms to merge, so there are more than these only where memory demands it.
 _PREFERRED_TASKS = 64
 
@@ -62,10 +63,18 @@ class Boosting:
     def __str__(self) -> str:
         return "boosted trees: " + ", ".join(f"{name}={value}" for name, value in asdict(self).items())
 
-    def regressor(self) -> GBTRegressor:
+    def regressor(self, trees: int) -> GBTRegressor:
         """The MLlib estimator. It fits each tree to twice the residual, hence half the rate as its step."""
-        step = self.learning_rate / 2
-        return GBTRegressor(maxIter=self.trees, stepSize=step, maxDepth=self.max_depth, seed=self.seed)
+        return GBTRegressor(maxIter=trees, stepSize=self.learning_rate / 2, maxDepth=self.max_depth, seed=self.seed)
+
+    def unscored(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``label`` that the trees fit, and a ``score`` of zero."""
+        label = F.log1p(LABEL) if self.loss == "squared_log" else F.col(LABEL).cast("double")
+        return vectors.withColumns({"label": label, "score": F.lit(0.0)})
+
+    def model(self, encoder: FeatureEncoder, ensemble: GBTRegressionModel) -> "DemandModel":
+        """The model of trees that were fitted with these settings."""
+        return DemandModel(encoder, ensemble, self.loss == "squared_log", self.floor_at_zero)
 
 
 @dataclass(frozen=True)
@@ -131,14 +140,19 @@ class TrainingSet:
         categorical: Sequence[str] = CATEGORICAL_FEATURES,
         **encoding: Any,
     ) -> "TrainingSet":
-        """Encode the named columns of ``rows`` by a ``FeatureEncoder`` fitted on them with the options ``encoding``.
+        """Encode the named columns of ``rows`` by a ``FeatureEncoder`` fitted on them with the options ``encoding``."""
+        row_count, encoder = together(
+            rows.sparkSession, rows.count, lambda: FeatureEncoder.fit(rows, numeric, categorical, **encoding)
+        )
+        return cls.encoded(rows, row_count, encoder)
+
+    @classmethod
+    def encoded(cls, rows: DataFrame, row_count: int, encoder: FeatureEncoder) -> "TrainingSet":
+        """Encode so many ``rows`` by a fitted encoder.
 
         MLlib samples by position, so the layout of the vectors follows from the rows alone: they then give the same
         model in any order and on any cluster. The vectors are checkpointed, so that a lost executor costs a read.
         """
-        row_count, encoder = together(
-            rows.sparkSession, rows.count, lambda: FeatureEncoder.fit(rows, numeric, categorical, **encoding)
-        )
         if row_count == 0:
             raise ValueError("No rows to train on")
         tasks = training_tasks(row_count, len(encoder.feature_names))
@@ -150,16 +164,18 @@ class TrainingSet:
         """All model columns, encoded as ``boosting`` asks."""
         return cls.prepare(rows, hash_buckets=boosting.hash_buckets)
 
-    def fit(self, regressor: Estimator, log_label: bool = False) -> DemandModel:
+    def fit(self, regressor: Estimator) -> DemandModel:
         """Fit any MLlib regressor that uses the default column names. All but trees need a set with ``impute``."""
-        label = F.log1p(LABEL) if log_label else F.col(LABEL).cast("double")
-        fitted = regressor.fit(self.vectors.select("features", label.alias("label")))
-        return DemandModel(self.encoder, fitted, log_label)
+        labelled = self.vectors.select("features", F.col(LABEL).cast("double").alias("label"))
+        return DemandModel(self.encoder, regressor.fit(labelled))
 
-    def boost(self, boosting: Boosting) -> DemandModel:
-        """Fit boosted trees."""
-        model = self.fit(boosting.regressor(), log_label=boosting.loss == "squared_log")
-        return replace(model, floor_at_zero=boosting.floor_at_zero)
+    def boost(self, boosting: Boosting, block_sizes: Sequence[int] = ()) -> DemandModel:
+        """Fit boosted trees, in one go or in blocks of the given sizes."""
+        scored, blocks = boosting.unscored(self.vectors), []
+        for size in block_sizes or [boosting.trees]:
+            scored = checkpoint(add_to_score(scored, blocks[-1])) if blocks else scored
+            blocks.append(fit_block(scored, boosting.regressor(size)))
+        return boosting.model(self.encoder, joined(*blocks) if block_sizes else blocks[0])
 
 
 def training_tasks(row_count: int, width: int) -> int:
@@ -196,9 +212,9 @@ def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
     widths = {**dict.fromkeys(encoder.numeric, 1), **{name: len(seen) for name, seen in encoder.categories.items()}}
     runs = [*widths.items(), *((name, 1) for name in encoder.medians)]
     column_at = F.concat(*(F.array_repeat(F.lit(name), width) for name, width in runs))
-    # The first tree fits the label itself. A later one fits twice the residual and is applied with its weight,
+    # The first tree of a block fits the residual and has weight 1. A later one fits twice the residual,
     # so that a split's gain lowers the squared error by weight * (1 - weight) times as much.
-    effect = F.when(F.col("tree") == 0, 1).otherwise(F.col("weight") * (1 - F.col("weight")))
+    effect = F.when(F.col("weight") == 1, 1).otherwise(F.col("weight") * (1 - F.col("weight")))
     splits = nodes.where(F.col("leftChild") >= 0).join(weights, "tree")
     gains = splits.select(
         column_at[F.col("split.featureIndex")].alias("feature"),

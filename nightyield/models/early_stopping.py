@@ -1,23 +1,23 @@
 """Find the number of trees after which the validation error stops falling."""
 
-import itertools
-import math
-import operator
-import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import rmsle
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet
+from nightyield.models.ensembles import add_to_score, fit_block, joined
 from nightyield.models.selection import Split
 from nightyield.operators.validation import require_rows
 from nightyield.schemas import LABEL
+from nightyield.session import checkpoint
+
+# Rounds without a gain after which boosting stops.
+PATIENCE = 20
 
 # Trees that are evaluated in one pass over the data.
 _TREES_PER_PASS = 32
@@ -47,64 +47,52 @@ def best_round(errors: Sequence[float]) -> int:
     return errors.index(min(errors)) + 1
 
 
-def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = 20) -> EarlyStopping:
+def block_sizes(trees: int, patience: int = PATIENCE) -> list[int]:
+    """The blocks in which early stopping fits so many trees. Each doubles the ensemble, so there are few."""
+    sizes: list[int] = []
+    while sum(sizes) < trees:
+        sizes.append(min(max(sum(sizes), 2 * patience), trees - sum(sizes)))
+    return sizes
+
+
+def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = PATIENCE) -> EarlyStopping:
     """Boost on the training rows until ``patience`` rounds in a row don't lower the validation RMSLE.
 
-    MLlib can neither watch this metric nor resume a fit. Its trees don't depend on how many follow, though, so
-    ensembles four times as large are tried in turn, which costs a small multiple of stopping on the spot.
+    MLlib can't watch this metric, so the trees are fitted in blocks and measured after each. Every row's score is
+    carried from one block to the next: no tree is fitted twice, and no block evaluates the trees before it.
     """
+    if min(boosting.trees, patience) < 1:
+        raise ValueError("Early stopping needs at least one tree, and a patience of at least one")
     require_rows(split.validation, "the validation month")
     training = TrainingSet.for_trees(split.train, boosting)
-    vectors = training.vectors.withColumn("split", F.lit("train")).unionByName(
-        training.encoder.encode(split.validation).select("features", LABEL, "split")
-    )
-    for size in _ensemble_sizes(boosting.trees, at_least=2 * patience):
-        model = training.boost(replace(boosting, trees=size))
-        train, validation = [], []
-        for train_error, validation_error in _errors_by_round(model, vectors):
+    fitted = boosting.unscored(training.vectors.withColumn("split", F.lit("train")))
+    held_out = boosting.unscored(training.encoder.encode(split.validation).select("features", LABEL, "split"))
+
+    blocks, train, validation = [], [], []
+    for size in block_sizes(boosting.trees, patience):
+        if blocks:
+            fitted, held_out = (checkpoint(add_to_score(scored, blocks[-1])) for scored in (fitted, held_out))
+        blocks.append(fit_block(fitted, boosting.regressor(size)))
+        block = boosting.model(training.encoder, blocks[-1])
+        for train_error, validation_error in _errors_by_round(block, fitted.unionByName(held_out)):
             train.append(train_error)
             validation.append(validation_error)
             best = best_round(validation)
             if len(validation) in (best + patience, boosting.trees):
-                stopped = replace(model, regressor=first_trees(model.regressor, best))
-                return EarlyStopping(train, validation, best, boosting.trees, stopped)
-    raise ValueError("Boosting needs at least one tree")
-
-
-def first_trees(ensemble: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble as it was after ``count`` trees. PySpark has no call for this, so the JVM model is rebuilt."""
-    jvm, fitted = SparkSession.active()._jvm, ensemble._java_obj
-    trees, weights = fitted.trees()[:count], fitted.treeWeights()[:count]
-    shorter = jvm.org.apache.spark.ml.regression.GBTRegressionModel(fitted.uid(), trees, weights, fitted.numFeatures())
-    return GBTRegressionModel(shorter)
-
-
-def _ensemble_sizes(limit: int, at_least: int) -> list[int]:
-    sizes = [limit]
-    while sizes[0] >= 4 * at_least:
-        sizes.insert(0, math.ceil(sizes[0] / 4))
-    return sizes
-
-
-def _contribution(tree: DecisionTreeRegressionModel, weight: float, leaf: Column) -> Column:
-    """What a tree adds in its ``leaf``. MLlib numbers leaves in the order in which it prints them."""
-    outputs = [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
-    return F.lit(outputs)[leaf.cast("int")]
-
-
-def _errors_by_round(model: DemandModel, vectors: DataFrame) -> Iterator[tuple[float, float]]:
-    """The training and validation RMSLE after each tree.
-
-    One call finds a row's leaf in every tree, and one aggregate then measures a whole batch of trees.
-    """
-    numbered = list(enumerate(zip(model.regressor.trees, model.regressor.treeWeights)))
-    for batch in itertools.batched(numbered, _TREES_PER_PASS):
-        ensemble = first_trees(model.regressor, batch[-1][0] + 1).setLeafCol("leaves")
-        leaves = ensemble.transform(vectors).withColumn("leaves", vector_to_array("leaves"))
-        added = {f"tree_{at}": _contribution(tree, weight, F.col("leaves")[at]) for at, (tree, weight) in batch[1:]}
-        # Earlier rounds are what is left of the prediction as the last trees are taken away again.
-        outputs = reversed(list(itertools.accumulate(map(F.col, ["prediction", *reversed(added)]), operator.sub)))
-        staged = leaves.withColumns(added).select("split", LABEL, F.posexplode(F.array(*outputs)))
-        errors = staged.groupBy("split", "pos").agg(rmsle(F.col(LABEL), model.nights(F.col("col"))).alias("error"))
+                model = boosting.model(training.encoder, joined(*blocks, count=best))
+                return EarlyStopping(train, validation, best, boosting.trees, model)
+
+
+def _errors_by_round(block: DemandModel, scored: DataFrame) -> Iterator[tuple[float, float]]:
+    """The training and validation RMSLE after each tree of a block. One aggregate measures a whole batch of trees."""
+    weighted = zip(block.regressor.trees, block.regressor.treeWeights)
+    for number, batch in enumerate(batched(weighted, _TREES_PER_PASS)):
+        rows = add_to_score(scored, joined(block.regressor, count=number * _TREES_PER_PASS)) if number else scored
+        scores = ["score", *(f"score_{at}" for at in range(len(batch)))]
+        for (tree, weight), before, after in zip(batch, scores, scores[1:]):
+            added = F.col(before) + weight * F.col("prediction")
+            rows = tree.transform(rows).withColumn(after, added).drop("prediction")
+        staged = rows.select("split", LABEL, F.posexplode(F.array(*scores[1:])))
+        errors = staged.groupBy("split", "pos").agg(rmsle(F.col(LABEL), block.nights(F.col("col"))).alias("error"))
         measured = {(row.split, row.pos): row.error for row in errors.collect()}
         yield from ((measured["train", at], measured["val", at]) for at in range(len(batch)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -24,6 +25,17 @@ def _sized(width: int) -> dict:
     return {"ml_attr": {"num_attrs": width}}
 
 
+@lru_cache(maxsize=16)
+def _dense_vectors(stand_ins: tuple[tuple[str, float], ...], marked: tuple[str, ...]) -> dict[str, Column]:
+    """The vectors of the numbers and of the missing markers. Building them takes longer than scoring a few rows."""
+    parts = {
+        "_numbers": [F.coalesce(F.col(name).cast("double"), F.lit(stand_in)) for name, stand_in in stand_ins],
+        "_markers": [F.col(name).isNull().cast("double") for name in marked],
+    }
+    filled = ((name, F.array(*values), _sized(len(values))) for name, values in parts.items() if values)
+    return {name: array_to_vector(values).alias(name, metadata=size) for name, values, size in filled}
+
+
 def _values(rows: DataFrame, column: str, hash_buckets: int | None, prefix: str = "") -> Column:
     """The array of what a row has in a category, which is a text or an array of texts."""
 
@@ -82,12 +94,11 @@ class FeatureEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
         """The encoder saved at ``path``, by itself or as part of a model."""
-        return cls(**CommitLog(spark, path).require_latest()["encoder"])
+        return cls(**CommitLog(spark, path).published()[1]["encoder"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make this the current encoder at ``path``."""
-        log = CommitLog(spark, path)
-        log.commit(log.latest(), encoder=asdict(self))
+        CommitLog(spark, path).publish(encoder=asdict(self))
 
     @property
     def indicators(self) -> list[str]:
@@ -101,18 +112,12 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. A null or unseen category leaves all of its indicators 0."""
-
-        def vector(name: str, values: list[Column]) -> Column:
-            return array_to_vector(F.array(*values)).alias(name, metadata=_sized(len(values)))
-
-        stand_ins = {name: self.medians.get(name, MISSING) for name in self.numeric}
-        numbers = [F.coalesce(F.col(name).cast("double"), F.lit(stand_in)) for name, stand_in in stand_ins.items()]
-        markers = [F.col(name).isNull().cast("double") for name in self.medians]
-        parts = {"_numbers": numbers, "_indicators": self.indicators, "_markers": markers}
-        dense = (vector(name, parts[name]) for name in ("_numbers", "_markers") if parts[name])
+        stand_ins = tuple((name, self.medians.get(name, MISSING)) for name in self.numeric)
+        dense = _dense_vectors(stand_ins, tuple(self.medians))
+        parts = {"_numbers": self.numeric, "_indicators": self.indicators, "_markers": self.medians}
         assembler = VectorAssembler(inputCols=[name for name in parts if parts[name]], outputCol="_features")
         features = F.col("_features").alias("features", metadata=_sized(len(self.feature_names)))
-        assembled = assembler.transform(self.with_indicators(rows).select("*", *dense))
+        assembled = assembler.transform(self.with_indicators(rows).select("*", *dense.values()))
         return assembled.select("*", features).drop(*parts, "_features")
 
     def with_slots(self, rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from nightyield.session import checkpoint
 LOG_ERROR_BOOSTING = replace(QUICK_BOOSTING, loss="squared_log")
 # Enough trees for twenty in a row to bring no gain.
 EARLY_STOPPING_BOOSTING = replace(QUICK_BOOSTING, trees=30)
+STAGED_BOOSTING = replace(QUICK_BOOSTING, trees=30)
 # Listings first seen from this month on count as new.
 NEW_LISTINGS_FROM = "2020-01"
 
@@ -28,10 +29,21 @@ NEW_LISTINGS_FROM = "2020-01"
 def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the global model on the whole history, save it, and score the history with the saved copy."""
     past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
-    rows = model_features(past)
+    rows = checkpoint(model_features(past))
     return predictions(training.train_and_save(rows, QUICK_BOOSTING, setup.output_folder(spark, "model")), rows)
 
 
+def resume_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the global model in three saved stages, with a stop after the second, and report each stage's error."""
+    path = setup.output_folder(spark, "model")
+
+    def run(stop_after: int | None) -> DataFrame:
+        past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
+        return training.train_in_stages(model_features(past), STAGED_BOOSTING, path, stages=3, stop_after=stop_after)
+
+    return run(stop_after=2).union(run(stop_after=None))
+
+
 def train_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature store, choose the number of trees on its validation month, refit on all of it and save."""
     rows, path = new_store(spark, data_dir).training_table(), setup.output_folder(spark, "model")
@@ -119,7 +131,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> str:
     """Fit the global model on the whole history, save it, and return its path."""
     path = setup.output_folder(spark, "model")
     past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
-    demand.fit_demand_model(model_features(past), QUICK_BOOSTING).save(spark, path)
+    demand.fit_demand_model(checkpoint(model_features(past)), QUICK_BOOSTING).save(spark, path)
     return path
 
 

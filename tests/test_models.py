@@ -7,17 +7,18 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from nightyield.jobs.ledger import Ledger
 from nightyield.jobs.scoring import demand_curves
-from nightyield.jobs.training import run_experiment, train_base_model
+from nightyield.jobs.training import run_experiment, train_base_model, train_in_stages
 from nightyield.models import early_stopping, feature_groups, local, selection
 from nightyield.models.demand import (
     Boosting,
     DemandModel,
     NewListingModel,
+    TrainingSet,
     feature_importance,
     first_months,
     fit_demand_model,
@@ -81,6 +82,47 @@ def model_path(spark, model, tmp_path_factory) -> str:
     return path
 
 
+@pytest.fixture
+def fitted_trees(monkeypatch) -> list[int]:
+    """The number of trees of every MLlib fit from now on."""
+    sizes, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda self, rows: sizes.append(self.getMaxIter()) or fit(self, rows))
+    return sizes
+
+
+def test_a_stopped_fit_continues_from_its_last_whole_save_to_the_same_model(spark, rows, tmp_path, fitted_trees):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    boosting, stopped, steady = replace(SMALL, trees=6, loss="squared_log"), str(tmp_path / "a"), str(tmp_path / "b")
+    at_first = values(train_in_stages(rows, boosting, stopped, stages=3, stop_after=1))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CommitLog, "commit", stop)
+        train_in_stages(rows, boosting, stopped, stages=3)
+    with pytest.raises(FileNotFoundError):
+        DemandModel.load(spark, stopped)
+
+    report = at_first + values(train_in_stages(rows.repartition(3), boosting, stopped, stages=3))
+    assert [row[:4] for row in report] == [(1, 2, False, 1440), (2, 4, True, 1440), (3, 6, True, 1440)]
+    assert values(train_in_stages(rows, boosting, stopped, stages=3)) == [] and fitted_trees == [2] * 4
+
+    errors = [row[-1] for row in values(train_in_stages(rows, boosting, steady, stages=3))]
+    assert [row[-1] for row in report] == pytest.approx(errors) and errors[0] > errors[1] > errors[2]
+    results, unstopped = (predictions(DemandModel.load(spark, path), rows) for path in (stopped, steady))
+    assert values(results) == values(unstopped)
+    assert rmse(results.toPandas().actual, results.toPandas().pred) == pytest.approx(errors[2])
+    assert feature_importance(spark, stopped).agg(F.sum("gain_share")).first()[0] == pytest.approx(1)
+
+
+def test_a_save_is_not_continued_with_other_rows_or_settings(rows, tmp_path):
+    two = replace(SMALL, trees=2)
+    for own, boosting in [(rows, two), (rows.withColumn("beds", rows.beds + 1), two), (rows, replace(two, seed=1))]:
+        report = train_in_stages(own, boosting, str(tmp_path), stages=2, stop_after=1)
+        assert values(report, "stage", "resumed") == [(1, False)]
+    with pytest.raises(ValueError, match="equal stages"):
+        train_in_stages(rows, SMALL, str(tmp_path), stages=3)
+
+
 def test_a_saved_model_predicts_what_the_fitted_one_does(spark, rows, model, model_path):
     assert values(predictions(DemandModel.load(spark, model_path), rows)) == values(predictions(model, rows))
 
@@ -119,7 +161,7 @@ def test_any_regressor_beats_a_constant_on_the_test_month(spark, rows, regressor
 
 
 def test_a_saved_model_can_name_no_class_but_a_model_of_mllib(spark, tmp_path):
-    CommitLog(spark, str(tmp_path)).commit(None, folder="anywhere", regressor=["os", "path"])
+    CommitLog(spark, str(tmp_path)).publish(regressor=["os", "path"])
     with pytest.raises(ValueError, match="no model of MLlib"):
         DemandModel.load(spark, str(tmp_path))
 
@@ -129,7 +171,7 @@ def test_hashing_keeps_the_vectors_narrow_and_tasks_are_sized_by_rows_times_widt
     fit_demand_model(scattered, replace(SMALL, hash_buckets=8)).save(spark, str(tmp_path))
     model = DemandModel.load(spark, str(tmp_path))
     assert len(model.encoder.categories["neighbourhood"]) == 8 and skill(predictions(model, scattered).toPandas()) < 0.7
-    assert [training_tasks(500_000, width) for width in (1, 100, 10_000)] == [1, 50, 100]
+    assert [training_tasks(500_000, width) for width in (1, 100, 10_000)] == [1, 25, 100]
 
 
 def test_negative_predictions_are_measured_as_they_are_unless_the_model_floors_them(spark, rows, tmp_path):
@@ -171,14 +213,19 @@ def test_a_backtest_never_sees_the_month_it_predicts(rows):
     assert values(selection.rolling_backtest(relabelled, SMALL).drop("actual")) == values(results.drop("actual"))
 
 
-def test_early_stopping_ends_on_patience_and_returns_the_best_model(rows, monkeypatch):
+def test_early_stopping_ends_on_patience_and_returns_the_best_model(rows, monkeypatch, fitted_trees):
     monkeypatch.setattr(early_stopping, "_TREES_PER_PASS", 2)
     split = split_by_month(rows, "2020-06", "2020-05")
-    stopping = early_stopping.fit_with_early_stopping(split, Boosting(trees=32, learning_rate=1.6, max_depth=3), 2)
+    boosting = Boosting(trees=32, learning_rate=1.6, max_depth=3)
+    stopping = early_stopping.fit_with_early_stopping(split, boosting, 2)
     assert len(stopping.validation_rmsle) == stopping.best_round + 2 < 32
     assert stopping.validation_rmsle[stopping.best_round - 1] == min(stopping.validation_rmsle)
 
-    last = fit_demand_model(split.train, Boosting(len(stopping.train_rmsle), learning_rate=1.6, max_depth=3))
+    # Only the block in which it stopped has trees that were never measured, and none was fitted twice.
+    blocks = early_stopping.block_sizes(len(stopping.train_rmsle), patience=2)
+    assert len(blocks) > 1 and fitted_trees == [4, 4, 8, 16][: len(blocks)]
+
+    last = TrainingSet.for_trees(split.train, boosting).boost(boosting, blocks)
     for fitted, at in ((stopping.model, stopping.best_round - 1), (last, -1)):
         for part, errors in ((split.train, stopping.train_rmsle), (split.validation, stopping.validation_rmsle)):
             results = predictions(fitted, part).toPandas()
