@@ -1,11 +1,14 @@
 """The command line, from raw snapshots to prices, each step reading what the one before has stored."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
 from nightyield.cli import main
 from nightyield.jobs.monthly_cycle import snapshots_to_prices
 from nightyield.models.demand import Boosting
+from nightyield.schemas import RAW_CALENDAR, RAW_LISTING
 from nightyield.sources.tables import Table
 from tests.building import values
 from tests.comparing import data_dir
@@ -29,6 +32,9 @@ def test_store_model_files_and_prices_fit_together(spark, tmp_path):
     run("export-scoring-files", snapshots=raw, folder=files, first_month="2020-03", request_month="2020-06")
     inputs = {"requests": files / "request/*/*.csv", "history": files / "history/*/*.csv", "model": model}
     run("predict", **inputs, output=tmp_path / "forecasts")
+    run("store-history", history=inputs["history"], table=tmp_path / "history")
+    inputs["history"] = tmp_path / "history"
+    run("train", history=inputs["history"], model=model, trees=2, max_depth=3, stages=2)
     run("optimise", **inputs, prices=3, hosting_cost=20, output=tmp_path / "prices")
     forecasts, prices = (spark.read.parquet(str(tmp_path / name)) for name in ("forecasts", "prices"))
     assert forecasts.where(F.col("booked") > 0).count() > 0
@@ -58,6 +64,23 @@ def test_files_are_ingested_as_they_land(spark, tmp_path):
     ]
 
 
+def test_an_archive_is_loaded_and_its_tables_feed_the_other_jobs(spark, tmp_path):
+    drop, raw = tmp_path / "drop", tmp_path / "raw"
+    drop.mkdir()
+    details = {"id": "1", "last_scraped": "2020-05-01", "country": "Norland"}
+    files = {
+        "nights": f"{','.join(RAW_CALENDAR)}\n1,2020-05-01,t,$1,$1\n",
+        "homes": f"{','.join(RAW_LISTING)}\n{','.join(details.get(name, '') for name in RAW_LISTING)}\n",
+        "holidays": "country,day\nNorland,2020-05-01\nNorland,2020-05-17\n",
+    }
+    for name, text in files.items():
+        (drop / f"may-{name}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    for kind, pattern in {"calendar": "*nights*", "listings": "*homes*"}.items():
+        run("load-archive", folder=drop, pattern=pattern, kind=kind, snapshots=raw)
+    run("holidays", snapshots=raw, calendar=drop / "may-holidays.csv.gz", output=tmp_path / "counts")
+    assert values(spark.read.parquet(str(tmp_path / "counts"))) == [(1, "2020-05", "Norland", 2, 1)]
+
+
 def test_runs_are_submitted_shown_and_deleted(spark, tmp_path):
     tables, ledger = data_dir("sf0.001"), tmp_path / "ledger"
     inputs = {"runs": f"{tables}/model_runs.parquet", "predictions": f"{tables}/run_predictions.parquet"}
