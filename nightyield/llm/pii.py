@@ -8,9 +8,12 @@ identifiers that no rule describes, such as a phone number without its country c
 The texts are searched once. All further work is on the few identifier-shaped strings found in them.
 """
 
+import logging
 import operator
+import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,8 @@ from nightyield.llm.spans import let, merged, replaced, running, span
 from nightyield.operators.relational import BROADCAST_ROWS, salted_join
 from nightyield.session import tune
 
+log = logging.getLogger(__name__)
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -57,11 +62,12 @@ _IDENTIFIER = (
     rf"(?<!{_PART})(?:[+(]?[0-9]++(?:[\x20().-]{{1,2}}[0-9]++)++(?![A-Za-z@_])"
     rf"|(?=[A-Za-z._+/-]*+[0-9@]){_PART}*[A-Za-z0-9])"
 )
-_SHORTEST_IDENTIFIER = 6
-_CONTEXT_CHARS = 48
+
+# What follows a cue: all that a pair of quotes holds within the line, or else all up to the next white space.
+_CUED_VALUE = r"""[ \t]*+(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|\S++)"""
 
 # Patterns that are trusted from the start. A pattern is in lower case and has no quotes, and its punctuation
-# clings to the word before it; "*" stands for the identifier.
+# clings to the word before it; "*" stands for the identifier. After a cue that may have any shape and length.
 CUES = {f"{word}{sign} *": "secret" for word in ("password", "passwd", "secret", "token", "apikey") for sign in "=:"}
 
 
@@ -69,9 +75,11 @@ CUES = {f"{word}{sign} *": "secret" for word in ("password", "passwd", "secret",
 class Bootstrap:
     """How readily contexts are trusted."""
 
-    iterations: int = 3
+    iterations: int = 10  # the search ends earlier once it finds no more, and warns if it ends here instead
     min_confidence: float = 0.7
     doubt: float = 1.0  # every pattern is taken to hold so many more identifiers, of no kind
+    shortest_identifier: int = 6  # outside cues, an identifier has so many characters and a digit or an at sign
+    context_chars: int = 48  # how far from an identifier the words of its patterns may lie
     cues: Mapping[str, str] = field(default_factory=CUES.copy)
 
 
@@ -102,12 +110,13 @@ def find_pii(documents: DataFrame, seeds: DataFrame | None = None, bootstrap: Bo
     """For each row its ``doc_id``, the ``base_spans`` of the ``RULES`` and the ``learned_spans`` found by context.
 
     A span has ``start``, ``end`` and ``kind``. Base spans come by kind and then position; they are the leftmost
-    matches that don't overlap within a kind, less those that fail its test. Learned spans come by position and
-    overlap no other span. ``seeds`` may add known identifiers of any kind, as ``value`` and ``kind``.
+    matches that don't overlap within a kind, less those that fail its test. Learned spans come by position. One
+    after a cue is the whole value, up to white space or its closing quote, even if a base span lies within it; all
+    others overlap no span. ``seeds`` may add known identifiers of any kind, as ``value`` and ``kind``.
 
-    A null text has no spans. Repeated rows are all returned, and repeating an identifier lends a pattern no
-    weight. A tie between kinds goes to the one that sorts last. Further columns are ignored, and an empty table
-    gives an empty result.
+    A null or empty text has no spans, and a long one is searched whole. Repeated rows are all returned, and
+    repeating an identifier lends a pattern no weight. A tie between kinds goes to the one that sorts last. Further
+    columns are ignored, and an empty table gives an empty result.
     """
     return _found(documents, seeds, bootstrap).select("document.doc_id", "base_spans", "learned_spans")
 
@@ -156,6 +165,8 @@ def learn_patterns(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Boot
         before, known = known, identifiers.count()
         if known == before:
             break
+    else:
+        log.warning("The search for identifiers had not settled after %d iterations", bootstrap.iterations)
     # A string that is a password once and a version number everywhere else is only trusted where it is a password.
     return patterns, vouched_for(F.col("share") * F.col("confidence"))
 
@@ -168,7 +179,11 @@ def _likeliest(scored: DataFrame, key: str, bootstrap: Bootstrap) -> DataFrame:
 
 def _found(documents: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
     text = F.col("text").cast("string")
-    mentions = F.coalesce(F.when(text.rlike("[0-9@]"), _mentions(text)), F.array())
+
+    def all_mentions(cued: Column) -> Column:
+        return F.when(text.rlike("[0-9@]"), _mentions(text, cued, bootstrap)).otherwise(cued)
+
+    mentions = let(_cued(text, bootstrap), all_mentions)
     rows = materialise(documents.select(identity().alias("document"), mentions.alias("mentions")))
     mentions = rows.select("document", F.inline("mentions"))
     patterns, identifiers = learn_patterns(mentions, seeds, bootstrap)
@@ -190,11 +205,32 @@ def _found(documents: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap)
     return base.join(learned, "document", "left").withColumn("learned_spans", F.coalesce("learned", F.array()))
 
 
-def _mentions(text: Column) -> Column:
-    """The matches of the rules, and then the identifier-shaped strings that touch none of them, with a null kind."""
-    base = F.concat(*(_matches(text, regex, passes, F.lit(kind)) for kind, (regex, passes) in RULES.items()))
-    unknown = F.lit(None).cast("string")
-    shaped = _matches(text, _IDENTIFIER, lambda value: F.length(value) >= _SHORTEST_IDENTIFIER, unknown)
+def _cued(text: Column, bootstrap: Bootstrap) -> Column:
+    """The whole values that follow a cue, with a null kind and the cue as their pattern."""
+    parts = {cue: re.findall(r"[^\W\d_]+|\S", cue[:-1]) for cue in bootstrap.cues if cue.endswith(" *")}
+    forms = {cue: "(?iu:" + r"""[ \t"']*+""".join(map(re.escape, own)) + ")" for cue, own in parts.items()}
+    any_cue = rf"(?<!\p{{L}})(?:{'|'.join(forms.values()) or '(?!)'})"
+
+    def value_only(match: Column) -> Column:
+        written = F.regexp_replace(match.value, rf"\A{any_cue}[ \t]*+", "")
+        quotes = written.rlike(r"""(?s)\A(["']).*\1\z""").cast("int")
+        value, end = F.substring(written, 1 + quotes, F.length(written) - 2 * quotes), match.end - quotes
+        cues = F.array(*(F.when(match.value.rlike(rf"\A{form}"), cue) for cue, form in forms.items()))
+        return span(end - F.length(value), end, kind=match.kind, value=value, patterns=F.array_compact(cues))
+
+    # Most texts lack even the last sign of a cue, which is far cheaper to look for.
+    signs = sorted({"" if own[-1].isalpha() else own[-1] for own in parts.values()})
+    possible = reduce(operator.or_, map(text.contains, signs), F.lit(False))
+    matches = F.when(possible, _matches(text, any_cue + _CUED_VALUE, F.isnotnull, None, context_chars=0))
+    return F.coalesce(F.filter(F.transform(matches, value_only), lambda own: own.value != ""), F.array())
+
+
+def _mentions(text: Column, cued: Column, bootstrap: Bootstrap) -> Column:
+    """The matches of the rules and, with a null kind, the ``cued`` values and the identifiers that touch neither."""
+    shortest, context = bootstrap.shortest_identifier, bootstrap.context_chars
+    base = F.concat(*(_matches(text, regex, passes, kind, context) for kind, (regex, passes) in RULES.items()))
+    shaped = _matches(text, _IDENTIFIER, lambda value: F.length(value) >= shortest, None, context)
+    claimed = F.transform(cued, lambda own: own.withField("kind", F.lit("cued")))
 
     def untouched(ordered: Column) -> Column:
         def keep(reach: Column) -> Column:
@@ -207,18 +243,23 @@ def _mentions(text: Column) -> Column:
 
         return let(running(ordered.end, F.greatest), keep)
 
-    return let(base, lambda ruled: F.concat(ruled, let(F.sort_array(F.concat(ruled, shaped)), untouched)))
+    def beside(ruled: Column) -> Column:
+        return F.concat(ruled, cued, let(F.sort_array(F.concat(ruled, claimed, shaped)), untouched))
+
+    return let(base, beside)
 
 
-def _matches(text: Column, regex: str, passes: Callable[[Column], Column], kind: Column) -> Column:
+def _matches(
+    text: Column, regex: str, passes: Callable[[Column], Column], kind: str | None, context_chars: int
+) -> Column:
     """The spans of the matches that pass, with their ``kind``, their ``value`` and the ``patterns`` around them."""
 
     def locate(cut: Column) -> Column:
         def describe(ends: Column) -> Column:
             def mention(value: Column, i: Column) -> Column:
-                width = F.lit(_CONTEXT_CHARS)
+                width, named = F.lit(context_chars), F.lit(kind).cast("string")
                 around = _patterns(F.right(cut.gaps[i], width), F.left(cut.gaps[i + 1], width))
-                found = span(ends[i] - F.length(value), ends[i], kind=kind, value=value, patterns=around)
+                found = span(ends[i] - F.length(value), ends[i], kind=named, value=value, patterns=around)
                 return F.when(passes(value), found)
 
             return F.filter(F.transform(cut.found, mention), lambda own: own.isNotNull())

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from nightyield.llm.pii import find_pii, redact_pii
+from nightyield.llm.pii import Bootstrap, find_pii, redact_pii
 from tests.building import frame, values
 from tests.llm.brute_force import personal_data
 from tests.llm.building import ODD_ROWS, documents, in_order, keeps_clashes
@@ -69,5 +69,24 @@ def test_redaction_marks_overlapping_finds_once_and_leaves_other_rows():
     assert keeps_clashes(rows) and values(rows, "doc_id", "text") == in_order(marked + ODD_ROWS)
 
 
+def test_a_secret_is_redacted_whole_whatever_its_shape():
+    redacted = {
+        "password=S3cr3t!Pass#99 then": "password=[SECRET] then",
+        "password=ab12": "password=[SECRET]",
+        "My Password: correcthorse\nnext": "My Password: [SECRET]\nnext",
+        '{"api_token": "two \\"made up\\" words", "x": 1}': '{"api_token": "[SECRET]", "x": 1}',
+        "secret = 'é😀 b' and passwd=\"unclosed rest": "secret = '[SECRET]' and passwd=[SECRET] rest",
+        "token=!made.up@mail.example#tail": "token=[SECRET]",
+    }
+    redacted |= {text: text for text in ('password=""', "password:\nnext line", "the subtoken: kept", "a secret plan")}
+    rows = redact_pii(documents(enumerate(redacted)))
+    assert values(rows, "doc_id", "text") == list(enumerate(redacted.values()))
+
+
+def test_a_search_that_is_cut_short_says_so(caplog):
+    find_pii(documents(CONTEXTS), bootstrap=Bootstrap(iterations=1))
+    assert "had not settled after 1 iterations" in caplog.text
+
+
 def test_no_documents_hold_nothing_personal():
     assert redact_pii(documents([])).isEmpty()
