@@ -82,8 +82,9 @@ class LanguageModel:
         Repeated texts of a language are one example. Without any such row, the model finds every text undetermined.
         """
         rows = labelled.select(valid_text("text").alias("text"), F.col("lang").cast("string"))
-        rows = rows.where(F.col("lang").isNotNull() & _has_letter("text"))
-        sizes, idf = _statistics(rows)
+        rows = rows.where(F.col("lang").isNotNull() & has_letter("text"))
+        distinct = F.approx_count_distinct("text", rsd=0.02)
+        sizes, idf = dict(rows.groupBy("lang").agg(distinct).collect()), _inverse_frequencies(rows)
         languages = tuple(sorted(sizes))
         if not languages:
             return cls(languages, idf, np.zeros((_FEATURES, 0), np.float32))
@@ -112,8 +113,8 @@ class LanguageModel:
     def predict(self, documents: DataFrame) -> DataFrame:
         """All rows and columns, with ``lang_pred`` and its probability ``score``, which replace columns so named.
 
-        Only the text is looked at. One that is null or has no letter is ``UNDETERMINED``, with a score of 0. A tie
-        goes to the language that sorts first.
+        Only the text is looked at, whole however long. One that is null or has no letter is ``UNDETERMINED``, with a
+        score of 0. A tie goes to the language that sorts first, and an empty table stays empty.
         """
         return self._judged(documents.drop("lang_pred", "score")).select("row.*", "lang_pred", "score")
 
@@ -125,7 +126,7 @@ class LanguageModel:
     def _judged(self, documents: DataFrame) -> DataFrame:
         logits, languages = self._logits(documents.sparkSession), F.lit(list(self.languages)).cast("array<string>")
         rows = documents.select(F.struct("*").alias("row"), logits.alias("logits"))
-        legible = _has_letter("row.text") & (F.size("logits") > 0)
+        legible = has_letter("row.text") & (F.size("logits") > 0)
         rows = rows.withColumns({"top": F.array_max("logits"), "legible": legible})
         best = F.element_at(languages, F.array_position("logits", F.col("top")).cast("int"))
         odds = F.aggregate("logits", F.lit(0.0), lambda total, logit: total + F.exp(logit - F.col("top")))
@@ -140,7 +141,8 @@ class LanguageModel:
         return per_text("text", partial(_logits, shared=shared), "array<double>", SLICE_BYTES // 4)
 
 
-def _has_letter(text: str) -> Column:
+def has_letter(text: str) -> Column:
+    """Whether a text has a letter of any script; false for null."""
     return F.coalesce(valid_text(text).rlike(r"\p{L}"), F.lit(False))
 
 
@@ -180,29 +182,29 @@ def _logits(texts: pa.LargeStringArray, shared: Broadcast) -> pa.ListArray:
     return lists(np.arange(len(texts) + 1) * len(by_language), logits.T.ravel())
 
 
-def _statistics(rows: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """The number of rows of each language and the inverse document frequencies, from one scan of all rows."""
+def _inverse_frequencies(rows: DataFrame) -> np.ndarray:
+    """The inverse document frequencies, from one scan of all rows. A further feature that all have counts them."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequencies = np.zeros(_FEATURES, np.int64)
+        frequencies = np.zeros(_FEATURES + 1, np.int64)
         for batch in batches:
             for texts in text_slices(batch["text"], SLICE_BYTES // 4):
                 np.add.at(frequencies, _ngram_counts(texts)[0], 1)
-            languages, sizes = pc.value_counts(batch["lang"]).flatten()
-            yield pa.record_batch({"lang": languages, "feature": pa.nulls(len(sizes), pa.int64()), "rows": sizes})
+            frequencies[-1] += len(batch)
         seen = np.flatnonzero(frequencies)
-        yield pa.record_batch({"lang": pa.nulls(len(seen), pa.string()), "feature": seen, "rows": frequencies[seen]})
+        yield pa.record_batch({"feature": seen, "rows": frequencies[seen]})
 
-    tallies = rows.mapInArrow(tally, "lang string, feature long, rows long").groupBy("lang", "feature")
-    totals = tallies.agg(F.sum("rows").alias("rows")).toArrow()
-    sizes = {row["lang"]: row["rows"] for row in totals.filter(totals["lang"].is_valid()).to_pylist()}
-    seen, frequencies = totals.filter(totals["feature"].is_valid()), np.zeros(_FEATURES)
-    frequencies[seen["feature"].to_numpy()] = seen["rows"].to_numpy()
-    return sizes, (1 + np.log((1 + sum(sizes.values())) / (1 + frequencies))).astype(np.float32)
+    tallies = rows.select("text").mapInArrow(tally, "feature long, rows long")
+    seen, totals = tallies.groupBy("feature").agg(F.sum("rows").alias("rows")).toArrow(), np.zeros(_FEATURES + 1)
+    totals[seen["feature"].to_numpy()] = seen["rows"].to_numpy()
+    return (1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))).astype(np.float32)
 
 
 def _sample(rows: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:
-    """Whole distinct texts, drawn by their hash where they are read, with their random ``rank`` in their language."""
+    """Whole distinct texts, drawn by their hash where they are read, with their random ``rank`` in their language.
+
+    ``sizes`` has about how many distinct texts each language has. Copies are drawn together, so they must not count.
+    """
     quota = max(training.max_examples // len(sizes), 1)
     rates = F.map_from_arrays(F.lit(list(sizes)), F.lit([(1.25 * quota + 20) / size for size in sizes.values()]))
     drawn = rows.withColumn("lot", F.xxhash64(F.lit(training.seed), "text") / 2.0**64 + 0.5)

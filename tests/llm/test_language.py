@@ -1,9 +1,14 @@
 """Language identification on held-out texts of three made-up languages, two of which are close."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from nightyield.llm import language
 from nightyield.llm.language import LanguageModel, Training
 from tests.building import frame, values
 from tests.llm.building import ODD_ROWS, documents, keeps_clashes, prose, with_clashes
@@ -53,6 +58,41 @@ def test_odd_rows_are_all_judged_and_those_without_letters_rejected(model):
     assert values(model.keep_identified(rows.where(F.col("doc_id") < 903), 0.0, wanted=["aa"]), "doc_id") == []
 
 
+def test_a_flood_of_copies_takes_no_examples_from_its_language(spark):
+    copies = spark.range(300_000).select(F.lit("ёж").alias("text"), F.lit("cc").alias("lang"))
+    flooded = LanguageModel.fit(frame(LABELLED, examples(range(100))).union(copies))
+    found = flooded.predict(frame(LABELLED, examples(range(2000, 2200)))).where(F.col("lang") == "cc").toPandas()
+    assert (found.lang_pred == "cc").all() and found.score.mean() > 0.9
+
+
+def test_features_are_those_of_plain_tf_idf_on_character_ngrams():
+    texts = ["Abba, ab 12", "baab é", "b"]
+    padded = [" " + "".join(sign if sign.isalpha() else " " for sign in text.lower()) + "  " for text in texts]
+    counts = [Counter(f"{own}  "[at : at + size] for at in range(len(own)) for size in (1, 2, 3)) for own in padded]
+    # The last three-character n-gram, all padding, is counted as a single space.
+    counts = [own - Counter(["   "]) + Counter(" ") for own in counts]
+    holders = Counter(gram for own in counts for gram in own)
+
+    idf = language._inverse_frequencies(frame("text string", [(text,) for text in texts]))
+    _, found, bounds = language._tf_idf(pa.array(texts, pa.large_string()), idf)
+    for own, values_found in zip(counts, np.split(found, bounds[1:-1])):
+        plain = [(1 + math.log(count)) * (1 + math.log(4 / (1 + holders[gram]))) for gram, count in own.items()]
+        assert sorted(values_found) == pytest.approx(sorted(value / math.hypot(*plain) for value in plain))
+
+
+def test_each_step_leads_to_the_minimum_of_the_regularised_loss_so_far():
+    training, state, candidates = Training(l1=0.3), np.zeros((1, 2, 2)), np.linspace(-3, 3, 60_001)
+    # The loss of the first language's weight, for every candidate value. The other's weight mirrors it.
+    loss = training.l1 * abs(candidates) + (training.l2 + training.beta / training.alpha) * candidates**2 / 2
+    weight = norm = 0.0
+    for value, label in [(0.5, 0), (1.0, 0), (0.8, 0), (1.0, 1), (0.3, 1), (1.0, 1), (1.0, 1)]:
+        gradient = value * (1 / (1 + math.exp(-2 * weight * value)) - (label == 0))
+        pull, norm = (math.hypot(norm, gradient) - norm) / training.alpha, math.hypot(norm, gradient)
+        loss += gradient * candidates + pull * (candidates - weight) ** 2 / 2
+        weight, state = candidates[loss.argmin()], language._step(state, np.array([value]), label, training)
+        assert training.weights(*state[0]) == pytest.approx([weight, -weight], abs=1e-3)
+
+
 def test_a_model_without_examples_determines_nothing():
     model = LanguageModel.fit(frame(LABELLED, []))
     assert values(model.predict(documents([(1, "word")])), "lang_pred", "score") == [("und", 0)]
