@@ -7,43 +7,63 @@ Null and empty texts go in the first stage, and repeated rows in the second, whe
 stage that is given such rows passes them on. Texts are taken whole however long, and no other null drops a row.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.llm.decontamination import drop_contaminated
 from nightyield.llm.frames import materialise
-from nightyield.llm.language import LanguageModel, held_out
+from nightyield.llm.language import LanguageModel, has_letter, held_out
 from nightyield.llm.packing import PACKING_TOKENIZER, cut_into_pieces, pack
 from nightyield.llm.pii import redact_pii
 from nightyield.llm.simhash import drop_near_duplicates
 from nightyield.llm.tokenizing import tokenizer_file
 from nightyield.session import tune
 
+log = logging.getLogger(__name__)
+
 MIN_LANGUAGE_SCORE = 0.65
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages which the corpus is labelled with."""
-    return LanguageModel.fit(docs.where(~held_out())).keep_identified(docs, MIN_LANGUAGE_SCORE)
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Keep the documents that are clearly in a language of ``model``, by default one learned from their own labels.
+
+    Without a model and without labels no language can be rejected, so only the texts that have no letter go.
+    """
+    tune(spark)
+    if model is None and "lang" in docs.columns:
+        model = LanguageModel.fit(docs.where(~held_out()))
+    if model and model.languages:
+        return model.keep_identified(docs, MIN_LANGUAGE_SCORE)
+    log.warning("No document is labelled with a language, so none is rejected for its language")
+    return docs.where(has_letter("text"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of SimHash near duplicates."""
+    tune(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
+    tune(spark)
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put marks in place of personal data and secrets."""
-    return redact_pii(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Put marks in place of personal data and secrets, and keep ``n_chars`` true where there is such a column."""
+    tune(spark)
+    lengths = {"n_chars": F.coalesce(F.length("text").cast("long"), "n_chars")} if "n_chars" in docs.columns else {}
+    return redact_pii(docs).withColumns(lengths)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Plan which pieces of the documents share a training sequence."""
+    tune(spark)
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
@@ -59,7 +79,6 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder, and read again."""
-    tune(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
