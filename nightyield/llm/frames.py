@@ -1,25 +1,47 @@
 """Storing intermediate tables, and joining them back to documents whose ids may be null or repeated."""
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightyield.session import tune, work_folder
+from nightyield.session import work_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By session, the writes that are running with the setting above, which the last of them takes back.
+_writes: Counter[SparkSession] = Counter()
+_writes_lock = threading.Lock()
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and free their shuffle files."""
-    spark = tune(rows.sparkSession)
-    path, before = work_folder(spark, "corpus"), spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    spark = rows.sparkSession
+    path = work_folder(spark, "corpus")
+    with _freeing_shuffles(spark):
         rows.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _writes_lock:
+        is_ours = _writes[spark] > 0 or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            _writes[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _writes[spark] -= is_ours
+            if is_ours and not _writes[spark]:
+                spark.conf.unset(_FREE_SHUFFLES)
+
+
 def identity() -> Column:
     """A join key that tells documents apart even if ``doc_id`` is null or repeated. Repeated rows share it."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

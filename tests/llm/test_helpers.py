@@ -12,12 +12,14 @@ from nightyield.llm import spans
 from nightyield.llm.batches import Words, per_text, shingles, text_slices
 from nightyield.llm.components import LINKS, connected_components
 from nightyield.llm.frames import materialise
-from nightyield.session import shared_folder
+from nightyield.session import concurrently, shared_folder
 from tests.building import frame, values
 from tests.llm.building import groups_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def test_slices_keep_every_text_whole_and_in_order():
     texts = ["a" * size for size in (0, 5000, 3, 20_000, 1)] + [None]
@@ -66,8 +68,10 @@ def test_components_of_a_path_a_star_and_pairs_however_little_fits_a_task(links_
     assert all(own in expected[node] for node, own in labels.items())
 
 
-def test_stored_steps_lie_in_the_shared_folder_and_leave_the_session_as_it_was(spark):
+def test_stored_steps_lie_in_the_shared_folder_and_leave_the_session_as_it_was(spark, configure):
+    configure(STATE_STORE, "")
+    spark.conf.unset(STATE_STORE)
     before = spark.conf.getAll
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialise(spark.range(9)).inputFiles())
-    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
-    assert before.items() <= spark.conf.getAll.items()
+    for stored in concurrently(spark, lambda size: materialise(spark.range(size)), [9, 100_000, 9, 9]):
+        assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
+    assert spark.conf.getAll == before

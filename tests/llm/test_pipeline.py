@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nightyield.llm.frames import materialise
+from nightyield.llm.language import LanguageModel
 from tests.building import frame, values
 from tests.comparing import data_dir
-from tests.llm.building import ODD_ROWS, prose, with_clashes
+from tests.llm.building import ODD_ROWS, documents, prose, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +51,28 @@ def test_a_run_takes_an_empty_table_and_odd_rows_with_clashing_columns(spark, tm
     frame("item_id bigint, text string", [(None, None), (1, "one")]).write.parquet(str(tmp_path / "benchmark.parquet"))
     first_pieces = corpus_pipeline.run(spark, str(tmp_path)).where(F.col("piece") == 0)
     assert values(first_pieces, "doc_id") == ([(None,), (1,), (903,), (904,)] if rows else [])
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("language_id", [None, 903, 903, 904, 904]),
+        ("simhash_near_dedup", [None, 900, 903, 904, 904]),
+        ("decontamination", [None, 900, 901, 902, 903, 903, 904, 904]),
+        ("pii", [None, 900, 901, 902, 903, 903, 904, 904]),
+        ("best_fit_packing", [None, 900, 901, 902, 903, 903, 904, 904]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows_with_nothing_but_ids_and_texts(spark, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(ODD_ROWS), data_dir("sf0.001"))
+    assert [doc_id for (doc_id,) in values(result, "doc_id")] == kept
+
+
+def test_an_unlabelled_corpus_is_kept_or_judged_by_a_given_model(spark, caplog):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
+    foreign = frame(dict(docs.dtypes), [{"doc_id": -1, "text": prose(1, 50, "абвгд")}])
+    unlabelled = docs.unionByName(foreign).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.identify_language(spark, unlabelled, "").count() == docs.count() + 1
+    assert "No document is labelled" in caplog.text
+    judged = values(corpus_pipeline.identify_language(spark, unlabelled, "", LanguageModel.fit(docs)), "doc_id")
+    assert (-1,) not in judged and len(judged) > 0.95 * docs.count()
