@@ -4,6 +4,9 @@ It follows Gustedt, "Randomized permutations in a coarse grained parallel enviro
 permutation, the numbers of rows that go from each partition to each shard have a multivariate hypergeometric
 distribution. So these numbers are drawn first; each partition is permuted and cut accordingly; and after the
 exchange each shard is permuted again.
+
+Where partitions times shards make too large a matrix, it is drawn for groups of consecutive shards. Cutting a
+group's permutation into its shards then deals its rows just as a second matrix would, and no task is given up.
 """
 
 import json
@@ -21,10 +24,10 @@ SHARDS = 40
 # What a stored record takes besides its text.
 _RECORD_OVERHEAD_BYTES = 16
 
-# The most cells of the matrix. Partitions are merged, without a shuffle, until it fits.
+# The most cells of the matrix. Shards are grouped until it fits.
 MATRIX_CELLS = 1 << 19
 
-# A shard is permuted in blocks of about so many rows, so that no task holds a whole shard. Beyond ``MATRIX_CELLS``
+# A group is permuted in blocks of about so many rows, so that no task holds a whole shard. Beyond ``MATRIX_CELLS``
 # blocks in all they grow instead, which bounds the broadcast of their offsets.
 BLOCK_ROWS = 1_000
 
@@ -55,38 +58,38 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, block_rows:
     any number of copies are dealt like other rows, and an empty table stays empty. Columns named ``shard`` or
     ``slot`` are replaced. The same seed gives the same shuffle of rows that are read in the same partitions.
     """
-    if not 1 <= shards <= MATRIX_CELLS:
-        raise ValueError(f"shards must be from 1 to {MATRIX_CELLS}")
+    if shards < 1:
+        raise ValueError("shards must be at least 1")
     # Storing the permuted partitions fixes every row's ticket, whatever has to be computed again later.
-    whole = rows.drop("shard", "slot").select(F.struct("*").alias("row")).coalesce(MATRIX_CELLS // shards)
+    whole = rows.drop("shard", "slot").select(F.struct("*").alias("row")).coalesce(MATRIX_CELLS)
     permuted = whole.sortWithinPartitions(F.rand(seed))
     tickets = materialise(permuted.withColumn("ticket", F.monotonically_increasing_id()))
     tickets = tickets.withColumn("source", F.shiftright("ticket", _PLACE_BITS))
 
     supply = dict(sorted(tickets.groupBy("source").count().collect()))
-    total = sum(supply.values())
-    demand = [total // shards + (shard < total % shards) for shard in range(shards)]
+    size, larger = divmod(sum(supply.values()), shards)
+    groups = min(shards, MATRIX_CELLS // max(len(supply), 1))
+    first_shards = np.arange(groups + 1) * shards // groups
+    demand = np.diff(first_shards * size + np.minimum(first_shards, larger)).tolist()
     ends = communication_matrix(list(supply.values()), demand, np.random.default_rng(seed)).cumsum(axis=1)
     listed = json.dumps([{"source": source, "ends": own} for source, own in zip(supply, ends.tolist())])
     cuts = F.inline(F.from_json(F.lit(listed), "array<struct<source: long, ends: array<long>>>"))
 
-    blocks = min(max(math.ceil(demand[0] / block_rows), 1), MATRIX_CELLS // shards)
+    blocks = min(max(math.ceil(max(demand) / block_rows), 1), MATRIX_CELLS // groups)
     lot = F.xxhash64(F.lit(seed), "ticket")
-    routed = tickets.join(F.broadcast(rows.sparkSession.range(1).select(cuts)), "source").select(
-        "row",
-        _first_above(F.col("ends"), F.col("ticket") % (1 << _PLACE_BITS), shards).alias("shard"),
-        F.pmod(lot, F.lit(blocks)).alias("block"),
-        lot.alias("lot"),
-    )
+    group = _first_above(F.col("ends"), F.col("ticket") % (1 << _PLACE_BITS), groups)
+    routed = tickets.join(F.broadcast(rows.sparkSession.range(1).select(cuts)), "source")
+    routed = routed.select("row", (group * blocks + F.pmod(lot, F.lit(blocks))).alias("block"), lot.alias("lot"))
 
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
-    offsets = routed.groupBy("shard", "block").count().select("shard", "block", before.alias("offset"))
+    # This window runs over at most ``MATRIX_CELLS`` counts.
+    before = F.sum("count").over(Window.orderBy("block")) - F.col("count")
+    offsets = routed.groupBy("block").count().select("block", before.alias("offset"))
     # Each task receives consecutive blocks, and so an unbroken range of slots of as few shards as possible.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    task = F.floor((F.col("shard") * blocks + F.col("block")) * tasks / (shards * blocks)).cast("int")
-    received = routed.join(F.broadcast(offsets), ["shard", "block"]).withColumn("task", task)
-    slot = F.col("offset") + F.row_number().over(Window.partitionBy("task", "shard", "block").orderBy("lot")) - 1
-    return received.repartitionById(tasks, "task").select("row.*", "shard", slot.alias("slot"))
+    task = F.floor(F.col("block") * tasks / (groups * blocks)).cast("int")
+    received = routed.join(F.broadcast(offsets), "block").withColumn("task", task).repartitionById(tasks, "task")
+    place = F.col("offset") + F.row_number().over(Window.partitionBy("task", "block").orderBy("lot")) - 1
+    return received.withColumn("place", place).select("row.*", *_shard_and_slot(F.col("place"), size, larger))
 
 
 def write_shards(rows: DataFrame, path: str, shards: int, seed: int = 0) -> None:
@@ -129,6 +132,13 @@ def _hypergeometric(good: int, bad: int, draws: int, rng: np.random.Generator) -
     return taken + int(rng.hypergeometric(good, bad, draws))
 
 
+def _shard_and_slot(place: Column, size: int, larger: int) -> tuple[Column, Column]:
+    """Where a ``place`` in the whole shuffle falls, if shards have ``size`` rows and the first ``larger`` one more."""
+    if_larger, if_smaller = (place, F.lit(size + 1)), (place - larger, F.lit(max(size, 1)))
+    shard = F.greatest(F.call_function("div", *if_larger), F.call_function("div", *if_smaller))
+    return shard.cast("int").alias("shard"), (place - shard * size - F.least(shard, F.lit(larger))).alias("slot")
+
+
 def _first_above(ends: Column, place: Column, size: int) -> Column:
     """The index of the first of ``size`` ascending ``ends`` that exceeds ``place``, by binary search."""
 

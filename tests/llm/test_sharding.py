@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from nightyield.llm import sharding
 from nightyield.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
 from tests.building import values
 from tests.llm.building import ODD_ROWS, documents, in_order, keeps_clashes
@@ -36,6 +37,20 @@ def test_a_shard_is_a_few_files_that_give_its_slots_in_order(spark, tmp_path):
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(5_000))
 
 
+def test_more_shards_than_the_matrix_has_room_for_cost_no_task_and_stay_exact(spark, monkeypatch):
+    drawn, draw = [], communication_matrix
+    monkeypatch.setattr(sharding, "MATRIX_CELLS", 100)
+    monkeypatch.setattr(sharding, "communication_matrix", lambda *given: drawn.append(draw(*given)) or drawn[-1])
+    placed = values(shuffle_into_shards(spark.range(20_003, numPartitions=14), 1000), "shard", "slot", "id")
+    assert drawn[0].shape == (14, 7)
+    assert [row[:2] for row in placed] == [(shard, slot) for shard in range(1000) for slot in range(20 + (shard < 3))]
+    ids = np.array([row[2] for row in placed])
+    assert sorted(ids) == list(range(20_003)) and abs(np.corrcoef(ids, range(20_003))[0, 1]) < 0.03
+    # Each of the six orders of three neighbours is about as frequent.
+    _, counts = np.unique(ids[:19_998].reshape(-1, 3).argsort(axis=1), axis=0, return_counts=True)
+    assert len(counts) == 6 and np.abs(counts - 1111).max() < 125
+
+
 @pytest.mark.parametrize("unit", [10, 10**10])
 def test_the_matrix_has_exact_margins_and_hypergeometric_cells(unit):
     supply, demand, rng = [3 * unit, 0, 5 * unit], [2 * unit, 6 * unit], np.random.default_rng(1)
