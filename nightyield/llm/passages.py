@@ -1,10 +1,11 @@
 """Removing long passages that an earlier document has too, exactly or nearly.
 
-Paragraphs are the lines of a text. Equal ones collapse; the distinct ones are banded by MinHash; those that collide
-are verified by the exact Jaccard similarity of their shingles; and the verified links are clustered into components.
+A paragraph is a line of at least ``min_words`` words, or the shorter lines between two blank or long ones, as in
+wrapped text. Equal paragraphs collapse; the distinct ones are banded by MinHash; those that collide are verified by
+the exact Jaccard similarity of their shingles; and the verified links are clustered into components.
 
-A passage may also be pasted into the middle of a line, or span many short ones, and then fills no paragraph. So
-equal windows of ``min_words`` words form clusters too, wherever they stand.
+A passage may also be pasted into the middle of a paragraph, and then fills none. So equal windows of ``min_words``
+words form clusters too, wherever they stand.
 
 Of all windows that overlap, only a short *excerpt* is indexed: within each window the one with the smallest hash
 (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). The consecutive windows that choose one excerpt form its *run*.
@@ -97,8 +98,8 @@ def remove_repeated_passages(documents: DataFrame, repeats: Repeats = Repeats())
     Adds, in place of columns so named, the ``removed_spans`` and the ``shared_spans`` of the original text; the
     latter include what stays here because this document has it first.
 
-    Null, empty and short texts are returned as they are. Rows with one ``doc_id`` count as one document, which may
-    repeat itself, and a null id counts as the largest long. An empty table stays empty.
+    Null, empty and short texts are returned as they are, and long ones searched whole. Rows with one ``doc_id`` count
+    as one document, which may repeat itself, and a null id counts as the largest long. An empty table stays empty.
     """
     rows = keyed(documents.drop("removed_spans", "shared_spans"))
     rows = rows.join(materialise(repeated_spans(documents, repeats)), "document", "left")
@@ -131,10 +132,11 @@ def repeated_spans(documents: DataFrame, repeats: Repeats = Repeats()) -> DataFr
 
 
 def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Links that connect the distinct paragraphs just as all verified pairs of all buckets would.
+    """Links that connect the distinct paragraphs at least as all verified pairs of all buckets would.
 
     Each member of a bucket is first compared with its leader, the most copied one, which settles a crowd of near
-    copies in linear time. Only the members unlike their leader are then compared with all the others.
+    copies in linear time. Only the members unlike their leader are then compared with the others, and where there
+    are many of them, as from one template, only with those that share one of their rarest shingles.
     """
     members = banded.select(F.explode("bands").alias("bucket"), "key", "words", "copies")
     crowds = materialise(members.groupBy("bucket").count().where(F.col("count") > 1))
@@ -155,22 +157,73 @@ def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -
     jaccard = F.col("common") / (F.size("shingles") + F.size("leading") - F.col("common"))
     verified = materialise(compared.select("key", "leader", (jaccard >= repeats.similarity).alias("settled")))
 
-    tiles = _tiles(materialise(members.join(verified, ["key", "leader"]).drop("leader")), repeats.tile_words)
+    members = materialise(members.join(verified, ["key", "leader"]).drop("leader"))
+    tiles = _tiles(_narrowed(members, sets, repeats), repeats.tile_words)
     tiles = tiles.join(sets, "key").groupBy("tile").agg(F.collect_list(F.struct("key", "shingles")).alias("members"))
     further = tiles.select("members").mapInArrow(partial(_compare, similarity=repeats.similarity), LINKS)
     settled = verified.where(F.col("settled")).select(F.col("key").alias("a"), F.col("leader").alias("b"))
     return settled.unionByName(further)
 
 
+def _narrowed(members: DataFrame, sets: DataFrame, repeats: Repeats) -> DataFrame:
+    """The members, with a crowded bucket split into one for each shingle of their prefixes where that is less work.
+
+    The prefix filter (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008) loses
+    no link: two similar sets share one of their rarest shingles, which the smaller set has among still fewer.
+    """
+    crowds = materialise(_blocks(members, repeats.tile_words).where(F.col("open") > 1))
+    if crowds.isEmpty():
+        return members
+    crowded = salted_join(members, crowds.select("bucket"), ["bucket"], sizes=crowds)
+    parts = crowded.join(_prefixes(sets.join(crowded, "key", "left_semi"), repeats.similarity), "key")
+    parts = materialise(parts.withColumns({"origin": F.col("bucket"), "bucket": F.xxhash64("bucket", "shingle")}))
+
+    # A pair that matters has an unsettled member, and one with the shingle early. Only the rarer kind need be open.
+    words, early = F.col("words"), F.col("early")
+    by_prefix = F.sum(words * (early.cast("int") - (~F.col("settled")).cast("int"))) < 0
+    choices = materialise(parts.groupBy("bucket").agg(by_prefix.alias("by_prefix"), F.count("*").alias("count")))
+    parts = salted_join(parts, choices.drop("count"), ["bucket"], sizes=choices)
+    parts = materialise(parts.withColumn("settled", F.when(F.col("by_prefix"), ~early).otherwise(F.col("settled"))))
+
+    split = _blocks(parts, repeats.tile_words, "origin").groupBy("origin").agg(F.sum("sent").alias("sent_if_split"))
+    both = crowds.withColumnRenamed("bucket", "origin").join(split, "origin", "left")
+    gaining = materialise(both.where(F.coalesce("sent_if_split", F.lit(0)) < F.col("sent")).select("origin", "count"))
+    whole = salted_join(members.withColumn("origin", F.col("bucket")), gaining, ["origin"], "left", sizes=gaining)
+    pieces = salted_join(parts, gaining, ["origin"], sizes=gaining)
+    return whole.where(F.col("count").isNull()).select(members.columns).union(pieces.select(members.columns))
+
+
+def _prefixes(sets: DataFrame, similarity: float) -> DataFrame:
+    """Each ``key`` with every ``shingle`` of its prefix that another set has too, and whether that comes ``early``."""
+    held = sets.select("key", F.explode("shingles").alias("shingle"))
+    holders = materialise(held.groupBy("shingle").count())
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked")
+    ranked = salted_join(held, holders, ["shingle"], sizes=holders).groupBy("key").agg(rarest_first)
+    placed = ranked.select("key", F.size("ranked").alias("size"), F.posexplode("ranked").alias("place", "own"))
+    # The most that a set can share with another whose first common shingle this is, with room for rounding.
+    share = 1 - F.col("place") / F.col("size") + 1e-9
+    within = placed.where((share >= similarity) & (F.col("own.count") > 1))
+    return within.select("key", "own.shingle", (share >= 2 * similarity / (1 + similarity)).alias("early"))
+
+
+def _blocks(members: DataFrame, tile_words: int, *carried: str) -> DataFrame:
+    """Per bucket that needs comparing: its ``open`` and ``closed`` blocks, and the words ``sent`` to their tiles."""
+    settled, words = F.col("settled"), F.col("words")
+    open_words, closed_words = (F.sum(F.when(own, words).otherwise(0)) for own in (~settled, settled))
+    open_blocks, closed_blocks = F.ceil(open_words / tile_words), F.ceil(closed_words / tile_words)
+    sizes = members.groupBy("bucket", *carried).agg(
+        F.count("*").alias("count"),
+        open_blocks.alias("open"),
+        closed_blocks.alias("closed"),
+        (F.sum(words.cast("double")) * open_blocks + open_words.cast("double") * closed_blocks).alias("sent"),
+    )
+    return sizes.where((F.col("count") > 1) & (F.col("open") > 0))
+
+
 def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
     """Deal each bucket to tiles of two blocks, such that every unsettled ``key`` shares a ``tile`` with every other."""
     settled, open_blocks, closed_blocks = F.col("settled"), F.col("open"), F.col("closed")
-    sizes = members.groupBy("bucket").agg(
-        F.count("*").alias("count"),
-        F.ceil(F.sum(F.when(~settled, F.col("words")).otherwise(0)) / tile_words).alias("open"),
-        F.ceil(F.sum(F.when(settled, F.col("words")).otherwise(0)) / tile_words).alias("closed"),
-    )
-    sizes = sizes.where((F.col("count") > 1) & (open_blocks > 0))
+    sizes = _blocks(members, tile_words)
     own = F.when(settled, open_blocks + F.pmod("key", closed_blocks)).otherwise(F.pmod("key", open_blocks))
     partners = F.when(settled, open_blocks).otherwise(open_blocks + closed_blocks)
     placed = salted_join(members, sizes.drop("count"), ["bucket"], sizes=sizes).select(
@@ -186,8 +239,10 @@ def _tiles(members: DataFrame, tile_words: int) -> DataFrame:
 def _cut(texts: pa.LargeStringArray, repeats: Repeats) -> pa.StructArray:
     words = Words(texts)
     lines = np.searchsorted(words.starts, np.append(0, np.flatnonzero(words.data == ord("\n"))))
-    long_enough = np.diff(lines) >= repeats.min_words
-    starts, ends = lines[:-1][long_enough], lines[1:][long_enough]
+    is_short = np.pad((np.diff(lines) > 0) & (np.diff(lines) < repeats.min_words), 1)
+    edges = np.union1d(lines[~(is_short[:-1] & is_short[1:])], words.bounds)
+    long_enough = np.diff(edges) >= repeats.min_words
+    starts, ends = edges[:-1][long_enough], edges[1:][long_enough]
     by_text, sizes = np.searchsorted(starts, words.bounds), words.ends[ends - 1] - words.starts[starts]
     bands = _bands(words, starts, ends, repeats)
     spelled = strings(words.data[ranges(words.starts[starts], sizes)], bounds_of(sizes))

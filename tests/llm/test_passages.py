@@ -1,10 +1,12 @@
 """Repeated passages, planted in random texts."""
 
 import random
+import textwrap
 from itertools import combinations
 
 import pytest
 
+from nightyield.llm import passages
 from nightyield.llm.passages import Repeats, remove_repeated_passages
 from tests.building import values
 from tests.llm.brute_force import repeated_windows
@@ -59,8 +61,8 @@ def test_overlapping_repeats_with_any_spacing_are_cut_to_the_word(excerpt_words)
 
     def pasted() -> str:
         words = [word for at in chance.choices(range(320), k=4) for word in source[at : at + chance.randint(5, 30)]]
-        # The lines are too short to be compared as paragraphs.
-        gaps = ("\n" if place % 9 == 0 else chance.choice([" "] * 20 + ["\t "]) for place in range(len(words)))
+        # The paragraphs are too short to be compared as such.
+        gaps = ("\n\n" if place % 9 == 0 else chance.choice([" "] * 20 + ["\t "]) for place in range(len(words)))
         return "".join(map(str.__add__, words, gaps))
 
     texts = {at: pasted() for at in range(60)}
@@ -87,6 +89,26 @@ def test_a_crowd_of_near_copies_is_clustered_as_by_comparing_all_pairs():
     assert {doc_id for doc_id, text in values(rows, "doc_id", "text") if text} == firsts
 
 
+def test_near_copies_just_above_the_similarity_are_found_however_they_are_wrapped():
+    # Every window of 51 words has a changed one, and the paragraphs share 166 of their 206 shingles.
+    originals = [prose(3000 + at, 190) for at in range(200)]
+    copies = [textwrap.fill(edited(text, 35, 75, 115, 155), [70, 10_000][at % 2]) for at, text in enumerate(originals)]
+    rows = documents(enumerate([*originals, *(f"Title\n\n{copy}\n\nEnd" for copy in copies)]))
+    texts = [text for _, text in values(remove_repeated_passages(rows), "doc_id", "text")]
+    assert texts[:200] == originals and texts[200:].count("Title\n\n\n\nEnd") >= 0.95 * 200
+
+
+def test_paragraphs_of_one_template_are_compared_only_with_their_near_copies(monkeypatch):
+    tiles, sent = passages._tiles, []
+    monkeypatch.setattr(passages, "_tiles", lambda *given: sent.append(tiles(*given).count()) or tiles(*given))
+    filled = [f"{prose(4, 85)} {prose(5000 + at, 15)}" for at in range(800)]
+    texts = [*filled, *(edited(text, 99) for text in filled[:50])]
+    only_paragraphs = Repeats(min_words=100, excerpt_words=100, tile_words=1000)
+    rows = remove_repeated_passages(documents(enumerate(texts)), only_paragraphs)
+    assert [text for _, text in values(rows, "doc_id", "text")] == filled + [""] * 50
+    assert sent[0] < len(texts)
+
+
 def test_bands_are_tuned_to_the_recall():
     bands, rows = Repeats().banding()
     assert bands * rows <= 40 and 1 - (1 - 0.8**rows) ** bands >= 0.99 > 1 - (1 - 0.8**rows) ** (bands - 1)
