@@ -31,7 +31,7 @@ def format_transcripts(turns: DataFrame) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each row answers the last.
 
     Every row becomes a turn, a repeated one too. Null turns come last, and rows of one turn are ordered by their
-    role and then by a hash of their text. An empty table gives an empty result.
+    role and then by a hash of their text. Long texts are kept whole, and an empty table gives an empty result.
     """
     order = [F.isnull("turn").alias("unplaced"), "turn", "role", F.xxhash64("text").alias("text_hash")]
     messages = turns.select("conv_id", F.struct(*order).alias("message_id"), "role", "text")

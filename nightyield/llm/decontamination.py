@@ -67,9 +67,10 @@ def find_contamination(
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an item, or all
     words of a shorter one; case in A-Z and ASCII punctuation don't count. A word inside any occurrence is hit.
 
-    Null texts have no words, on either side. Item ids are returned as strings, a null one as the empty string,
-    and each once. Repeated documents are all returned, further columns are ignored, and an empty benchmark hits
-    nothing. A benchmark beyond ``block_bytes`` is broadcast block by block, at one more scan of the texts for each.
+    Null texts have no words, on either side, and long ones are searched whole. Item ids are returned as strings, a
+    null one as the empty string, and each once. Repeated documents are all returned, further columns are ignored,
+    and an empty benchmark hits nothing. A benchmark beyond ``block_bytes`` is broadcast block by block, at one more
+    scan of the texts for each.
     """
     found = _scanned(documents.select("doc_id", "text"), benchmark, window_words, block_bytes)
     return found.select(

@@ -75,7 +75,10 @@ class OnePermutationMinHash:
 
 
 def with_fingerprints(documents: DataFrame, scheme: OnePermutationMinHash = OnePermutationMinHash()) -> DataFrame:
-    """Every row, repeats included, with the ``fingerprint`` of its text, which replaces a column of that name."""
+    """Every row, repeats included, with the ``fingerprint`` of its text, which replaces a column of that name.
+
+    A text is taken whole however long, and an empty table stays empty.
+    """
     return documents.withColumn("fingerprint", scheme.fingerprint("text"))
 
 

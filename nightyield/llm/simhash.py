@@ -61,8 +61,8 @@ def near_duplicate_groups(
     """For each row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     Fingerprints link when at most ``max_distance`` bits differ. Null and blank texts have fingerprint 0 and link
-    like any other. Repeated rows are all returned, a null id names a group only if that has no other, further
-    columns are ignored, and an empty table gives an empty result.
+    like any other, and long ones are taken whole. Repeated rows are all returned, a null id names a group only if
+    that has no other, further columns are ignored, and an empty table gives an empty result.
     """
     grouped = _grouped(documents, shingle_words, max_distance, block_size)
     return grouped.select("document.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))

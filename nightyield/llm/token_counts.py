@@ -42,8 +42,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_tokens(documents: DataFrame, tokenizer_path: str, common: int = COMMON_PRE_TOKENS) -> DataFrame:
     """For each row its ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, exactly as the tokenizer would count them.
 
-    A null text counts as empty. Repeated rows and null ids are each returned on their own, further columns are
-    ignored, and an empty table gives an empty result.
+    A null text counts as empty, and a long one whole. Repeated rows and null ids are each returned on their own,
+    further columns are ignored, and an empty table gives an empty result.
     """
     tokenizer = open_tokenizer(documents.sparkSession, tokenizer_path)
     number = F.monotonically_increasing_id().alias("document")
