@@ -25,7 +25,7 @@ TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 
 # The token ends that one piece of the merge takes. This changes no result.
-PIECE_STEPS = 64
+PIECE_STEPS = 1_000
 
 # So many of the most widespread id pairs are broadcast, some twelve megabytes. They include all hot keys.
 COMMON_PAIRS = 500_000
@@ -212,7 +212,7 @@ class _Aligner:
 def _align(aligner: _Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"]
-        for texts in text_slices(batch["text"], SLICE_BYTES // 2):
+        for texts in text_slices(batch["text"], 2 * SLICE_BYTES):
             yield pa.record_batch({"doc_id": ids[: len(texts)], **aligner.columns(texts)})
             ids = ids[len(texts) :]
 

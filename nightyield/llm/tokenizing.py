@@ -60,7 +60,7 @@ class BatchTokenizer(Protocol):
     def token_bytes(self) -> pa.LargeBinaryArray:
         """By id, the bytes of text that a token stands for."""
 
-    @property
+    @cached_property
     def adds_space(self) -> bool:
         """Whether the tokenizer puts a space before a text."""
         return self.token_bytes[self.ids(pa.array(["a"], pa.large_string()))[0][0].as_py()].as_py().startswith(b" ")
@@ -120,11 +120,10 @@ class _SentencePieceFile(BatchTokenizer):
         return _Memo(self._encode, pa.uint32())
 
     def _encode(self, words: pa.LargeStringArray) -> pa.ListArray:
-        def encode(word: str) -> list[int]:
-            # The model puts the first mark back, except before an empty text.
-            return self._model.encode(word[1:]) or [self._model.piece_to_id(_MARK)]
-
-        return pa.array(map(encode if self._may_cut else self._model.encode, words.to_pylist()), pa.list_(pa.uint32()))
+        # The model puts a word's first mark back, except before an empty text.
+        skipped, bare = (1, [self._model.piece_to_id(_MARK)]) if self._may_cut else (0, [])
+        found = self._model.encode([word[skipped:] for word in words.to_pylist()], num_threads=1)
+        return pa.array([ids or bare for ids in found], pa.list_(pa.uint32()))
 
 
 class _TokenizersFile(BatchTokenizer):
