@@ -33,7 +33,7 @@ RATIO = 10
 
 LETTER_GROUPS = 10
 # The words that the trie of one task holds, on average. This changes no result.
-TRIE_WORDS = 20_000
+TRIE_WORDS = 10_000
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _VISITS_AT_ONCE = 1 << 16
@@ -117,7 +117,7 @@ def near_words(words: DataFrame, trie_words: int = TRIE_WORDS) -> DataFrame:
     depth, tries = (min(deepest + 1, LETTER_GROUPS), math.ceil(total / trie_words)) if total else (0, 1)
 
     moves = F.posexplode(F.lit(_moves(depth)).cast("array<array<int>>")).alias("move", "change")
-    node = F.zip_with(F.slice("counts", 1, depth), "change", lambda count, change: count + change)
+    node = F.array(*(F.col("counts")[level] + F.col("change")[level] for level in range(depth))).cast("array<int>")
     visits = counted.select("*", moves).select("word", "n", (F.col("move") == 0).alias("resident"), node.alias("node"))
     visits = visits.where(~F.array_contains("node", -1))
 
@@ -126,12 +126,12 @@ def near_words(words: DataFrame, trie_words: int = TRIE_WORDS) -> DataFrame:
     count = F.coalesce("shares", F.lit(1))
     dealt = join_details(visits, shares, ["node"], "left", sizes=shared_leaves)
     routed = dealt.withColumn("share", F.explode(F.sequence(F.lit(0), count - 1))).select(
-        F.pmod(F.pmod(F.xxhash64("node"), F.lit(tries)) + F.col("share"), F.lit(tries)).alias("trie"),
+        F.pmod(F.pmod(F.xxhash64("node"), F.lit(tries)) + F.col("share"), F.lit(tries)).cast("int").alias("trie"),
         "word",
         "n",
         (F.col("resident") & (F.pmod(F.xxhash64("word"), count) == F.col("share"))).alias("resident"),
     )
-    return routed.repartition(tries, "trie").groupBy("trie").applyInArrow(_search, _PAIRS)
+    return routed.repartitionById(tries, "trie").groupBy("trie").applyInArrow(_search, _PAIRS)
 
 
 def _frequency_vector(word: Column) -> Column:
