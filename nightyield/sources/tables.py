@@ -4,14 +4,14 @@ Every write fills a new folder, which then joins the table as partitions of its
 writes is told of them on first use. So a job may stop anywhere, and a session needs no metastore to find a table.
 """
 
-import uuid
 from collections.abc import Collection, Mapping
-from hashlib import sha256
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.schemas import ddl
+from nightyield.sources.catalog import ExternalTable, save_in_buckets
 from nightyield.sources.commits import CommitLog
 from nightyield.sources.layouts import MONTH, Buckets, Hashed, partition_name
 
@@ -37,13 +37,12 @@ class Table:
     @property
     def name(self) -> str:
         """The table's name in the catalog, for SQL. It holds until the whole table is replaced."""
-        return self._register(self._last_write())
+        return self._register(self._last_write()).name
 
     @property
     def buckets(self) -> Buckets | None:
         """How the table was bucketed when it was last replaced. All later writes follow that."""
-        buckets = self._last_write()["buckets"]
-        return buckets and Buckets(*buckets)
+        return _buckets(self._last_write())
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -57,20 +56,22 @@ class Table:
         last = self._last_write()
         # Only a filter on its partitions makes Spark plan by a catalog table's real size.
         chosen = F.col("write_id") > 0 if partitions is None else F.col(*last["folders_by"]).isin(list(partitions))
-        return self._spark.table(self._register(last)).where(chosen).select(*last["columns"])
+        return self._spark.table(self._register(last).name).where(chosen).select(*last["columns"])
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows, in order."""
-        return sorted({partition for _, partition in self._listed(self.name)})
+        return sorted({partition for _, partition in self._register(self._last_write()).partitions()})
 
     def replace(self, rows: DataFrame, buckets: Buckets | None = None, batch: int | None = None) -> "Table":
-        """Create the table or replace all of it. The one before stays in the catalog, so its readers can finish."""
+        """Create the table or replace all of it. Just the one before stays in the catalog, for its readers."""
         last = self._log.published()[1] if self.exists() else {"version": 0, "batch": batch}
         # Spark can't bucket by a column that names the folders.
         column = MONTH if self.partition_by == MONTH and not (buckets and MONTH in buckets.columns) else "part"
         layout = {"partition_by": str(self.partition_by), "folders_by": [column] if self.partition_by else []}
-        definition = {"first": last["version"] + 1, "columns": dict(rows.dtypes), "buckets": buckets}
-        self._write(rows, last | layout | definition)
+        lineage = {"first": last["version"] + 1, "first_before": last.get("first")}
+        self._write(rows, last | layout | lineage | {"columns": dict(rows.dtypes), "buckets": buckets})
+        if last.get("first_before"):
+            ExternalTable(self._spark, self._log.published(last["first_before"])[0]).drop()
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -88,6 +89,13 @@ class Table:
         else:
             self.replace(replacing)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that the table doesn't use. Safe to expire once no running job reads or writes them."""
+        writes = {int(number) for number, *_ in self._register(self._last_write()).partitions()}
+        used = {self._log.published(number)[1]["folder"] for number in writes}
+        unused = set(self._log.subfolders(self._log.root)) - used
+        return sorted(f"{self._log.root}/{name}" for name in unused if name.startswith("write="))
+
     def _last_write(self) -> dict:
         _, last = self._log.published()
         if last["partition_by"] != str(self.partition_by):
@@ -97,47 +105,29 @@ class Table:
     def _write(self, rows: DataFrame, state: dict, replaced: Collection[str] = ()) -> None:
         if dict(rows.dtypes) != state["columns"]:
             raise ValueError(f"Expected the columns {ddl(state['columns'])}, got {ddl(dict(rows.dtypes))}")
-        buckets = state["buckets"] and Buckets(*state["buckets"])
         rows = rows.withColumns({column: partition_name(self.partition_by) for column in state["folders_by"]})
+        buckets = _buckets(state)
         writer = (buckets.arrange(rows) if buckets else rows).write.format("parquet").partitionBy(state["folders_by"])
-
-        def save_buckets(folder: str) -> None:
-            # Only a table can be written in buckets. It is external, so dropping it leaves the files.
-            draft = f"nightyield_draft_{uuid.uuid4().hex[:16]}"
-            writer.bucketBy(buckets.number, *buckets.columns).sortBy(*buckets.columns).saveAsTable(draft, path=folder)
-            self._spark.sql(f"DROP TABLE {draft}")
-
+        save = partial(save_in_buckets, self._spark, writer, buckets) if buckets else writer.save
         kept = {key: value for key, value in state.items() if key not in ("version", "folder", "replaced")}
-        self._log.publish(save_buckets if buckets else writer.save, state["version"], replaced=replaced, **kept)
+        self._log.publish(save, after=state["version"], replaced=replaced, **kept)
         self._register(self._last_write())
 
-    def _register(self, last: dict) -> str:
-        """Bring the catalog up to the ``last`` write, and return the table's name there."""
-        sql, (location, _) = self._spark.sql, self._log.published(last["first"])
-        name, buckets = f"nightyield_{sha256(location.encode()).hexdigest()[:20]}", last["buckets"]
+    def _register(self, last: dict) -> ExternalTable:
+        """The table in the catalog, after adding the writes up to the ``last`` that it lacks."""
         keys = {"write_id": "bigint"} | dict.fromkeys(last["folders_by"], "string")
-        clustering = f"CLUSTERED BY ({', '.join(buckets[0])}) INTO {buckets[1]} BUCKETS" if buckets else ""
-        layout = f"USING parquet PARTITIONED BY ({', '.join(keys)}) {clustering} LOCATION :path"
-        sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(last['columns'] | keys)}) {layout}", {"path": location})
-
-        known = int(dict(sql(f"SHOW TBLPROPERTIES {name}").collect()).get("last_write", last["first"] - 1))
-        for number in range(known + 1, last["version"] + 1):
+        table = ExternalTable(self._spark, self._log.published(last["first"])[0], list(keys))
+        table.create(last["columns"] | keys, _buckets(last))
+        for number in range(int(table.properties().get("next_write", last["first"])), last["version"] + 1):
             folder, write = self._log.published(number)
             parts = self._log.subfolders(folder) if self.partition_by else [""]
-            if paths := {f"path_{at}": f"{folder}/{part}" for at, part in enumerate(parts)}:
-                added = (f"{_spec(keys, number, path.split('=')[-1])} LOCATION :{mark}" for mark, path in paths.items())
-                sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}", paths)
-            listed = self._listed(name) if (replaced := write["replaced"]) else []
-            if stale := [_spec(keys, at, part) for at, part in listed if int(at) < number and part in replaced]:
-                sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(stale)}")
-            sql(f"ALTER TABLE {name} SET TBLPROPERTIES (last_write = {number})")
-        return name
-
-    def _listed(self, name: str) -> list[list[str]]:
-        """The write and the name of each partition in the catalog."""
-        paths = self._spark.sql(f"SHOW PARTITIONS {name}").collect()
-        return [[level.partition("=")[2] for level in path.split("/")] for (path,) in paths]
-
-
-def _spec(keys: Collection[str], *values: object) -> str:
-    return f"PARTITION ({', '.join(f'{key} = {str(value)!r}' for key, value in zip(keys, values))})"
+            table.add_partitions({(str(number), part.partition("=")[2]): f"{folder}/{part}" for part in parts})
+            if replaced := write["replaced"]:
+                earlier = (values for values in table.partitions() if int(values[0]) < number)
+                table.drop_partitions(values for values in earlier if values[1] in replaced)
+            table.set_property("next_write", number + 1)
+        return table
+
+
+def _buckets(write: dict) -> Buckets | None:
+    return write["buckets"] and Buckets(*write["buckets"])

@@ -24,12 +24,14 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "a table"), partition_by=MONTH).replace(frame(COLUMNS, ROWS))
 
 
-def test_replacing_leaves_no_stale_rows_and_spares_earlier_readers(table):
-    before = table.read()
+def test_replacing_leaves_no_stale_rows_and_spares_earlier_readers(spark, table):
+    before, name = table.read(), table.name
     table.replace(frame(COLUMNS, ROWS[:1]))
     assert values(table.read()) == ROWS[:1]
     assert values(before) == ROWS
-    assert values(table.replace(frame(COLUMNS, [])).read()) == []
+    (superseded,) = table.superseded_folders()
+    assert values(spark.read.parquet(superseded), *COLUMNS) == ROWS
+    assert values(table.replace(frame(COLUMNS, [])).read()) == [] and not spark.catalog.tableExists(name)
     assert dict(table.read().dtypes) == COLUMNS
 
 
