@@ -1,4 +1,9 @@
-"""Every feature, defined once for the feature store, for training and for scoring."""
+"""Every feature, defined once for the feature store, for training and for scoring.
+
+Building these expressions takes longer than applying them to a batch of requests, so they are built only once.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +35,7 @@ def with_trends(months: DataFrame) -> DataFrame:
     return with_lags(months).withColumns(_trends()).drop("booked_lag_2")
 
 
+@cache
 def _trends() -> dict[str, Column]:
     """Row-local once the lags exist. None reads the month's own ``booked``, which is the label."""
     price, last_booked = F.col("txn_price"), F.col("booked_lag_1")
@@ -51,8 +57,14 @@ def with_row_features(lagged: DataFrame, from_snapshot: bool = False) -> DataFra
     Ages and year flags are measured ``from_snapshot`` or, since a request has none, from the month's first day.
     """
     anchored = lagged.withColumn("_day", F.col("scraped_date") if from_snapshot else month_start(F.col("year_month")))
+    return anchored.withColumns(_descriptions() | _trends()).drop("_day", "booked_lag_2")
+
+
+@cache
+def _descriptions() -> dict[str, Column]:
+    """The features that need no other month, as of ``_day``."""
     day = F.col("_day")
-    features = {
+    return {
         "property_type": property_bucket(F.col("property_type")),
         "luxury_flag": luxury_flag(F.col("cancellation_policy")),
         "neighbourhood": F.col("neighbourhood_cleansed"),
@@ -66,7 +78,6 @@ def with_row_features(lagged: DataFrame, from_snapshot: bool = False) -> DataFra
         "year_end": (F.month(day) == 12) & (F.day(day) == 31),
         "price_per_guest": F.try_divide("txn_price", "guests_included"),
     }
-    return anchored.withColumns(features | _trends()).drop("_day", "booked_lag_2")
 
 
 def with_features(panel: DataFrame, from_snapshot: bool = True) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checks that stop a job before it works on unusable input, and a profile of what a table holds."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +39,17 @@ def conform(
     """
     require_columns(rows, columns, description)
     given = {name.lower(): kind for name, kind in rows.dtypes}
+    wanted = {**columns, **(optional or {})}
+    return rows.select(*(_converted(name, given.get(name), kind) for name, kind in wanted.items()))
 
-    def converted(name: str, kind: str) -> Column:
-        value = F.col(name) if name in given else F.lit(None)
-        if given.get(name) == "string" != kind:
-            return typed(value, kind)
-        return finite(value.try_cast(kind)) if kind == "double" else value.try_cast(kind)
 
-    wanted = {**columns, **(optional or {})}
-    return rows.select(*(converted(name, kind).alias(name) for name, kind in wanted.items()))
+@cache
+def _converted(name: str, given: str | None, kind: str) -> Column:
+    """The column ``name`` as a ``kind``, if it is ``given`` as another or not at all."""
+    value = F.col(name) if given else F.lit(None)
+    if given == "string" != kind:
+        return typed(value, kind).alias(name)
+    return (finite(value.try_cast(kind)) if kind == "double" else value.try_cast(kind)).alias(name)
 
 
 def profile(rows: DataFrame) -> DataFrame:
