@@ -1,8 +1,10 @@
 """One-permutation MinHash estimates against the exact Jaccard similarity."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from nightyield.llm.batches import Words, mix
 from nightyield.llm.fingerprints import OnePermutationMinHash, as_hex, with_fingerprints
 from tests.building import column, frame, values
 from tests.llm.building import ODD_ROWS, documents, keeps_clashes, prose
@@ -32,6 +34,23 @@ def test_likeness_is_unbiased_for_texts_that_fill_few_bins_or_all(scheme):
     assert np.abs(errors.mean(axis=1)).max() < 0.025 and np.abs(errors).mean() < 0.035
 
 
+@pytest.mark.parametrize("length", [5, 12, 300])
+def test_a_fingerprint_is_that_of_binning_borrowing_and_packing_one_by_one(length):
+    def mixed(number: int) -> int:
+        return int(mix(np.array([number], np.uint64))[0])
+
+    text, minima, packed = prose(length, length), {}, 0
+    for at in range(length - 4):
+        shingle = Words(pa.array([" ".join(text.split()[at : at + 5])], pa.large_string()))
+        hashed = int(shingle.hash(np.array([0]), np.array([5]))[0])
+        minima[hashed >> 60] = min(hashed, minima.get(hashed >> 60, hashed))
+    for own in range(16):
+        lender = own if own in minima else min(minima, key=lambda other: mixed(16 * own + other + 1))
+        packed |= (mixed(minima[lender] ^ mixed(own)) & 15) << 4 * own
+    rows = with_fingerprints(documents([(1, text)]), OnePermutationMinHash(bins=16, bits=4))
+    assert rows.select(as_hex("fingerprint")).first()[0] == f"{packed:016x}"
+
+
 def test_equal_texts_are_alike_and_unrelated_ones_are_not_however_short():
     long = prose(1, 150_000)
     alike = [(None, ""), (" \n", ""), ("One  two", "one TWO"), (long, long)]

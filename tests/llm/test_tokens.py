@@ -89,3 +89,16 @@ def test_breeding_beats_its_founders_where_no_small_items_fill_the_gaps():
     for packing in (best, island.crossover(*founders[:2])):
         fills = np.bincount(packing, lengths)
         assert 0 < fills.min() and fills.max() <= 1000
+
+
+def test_small_packings_need_no_more_bins_than_the_best_of_all():
+    def fewest_bins(lengths: list[int], fills: tuple[int, ...] = ()) -> int:
+        if not lengths:
+            return len(fills)
+        choices = {(*fills[:at], fill + lengths[0], *fills[at + 1 :]) for at, fill in enumerate((*fills, 0))}
+        return min(fewest_bins(lengths[1:], choice) for choice in choices if max(choice) <= 100)
+
+    for rng in map(np.random.default_rng, range(40)):
+        lengths = rng.integers(18, 60, 9)
+        island = Island(lengths, 100, rng)
+        assert island.evolve(island.founders(4), 4, 270)[0].max() + 1 == fewest_bins(lengths.tolist())
