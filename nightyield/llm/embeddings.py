@@ -201,17 +201,23 @@ def _visits(located: DataFrame) -> DataFrame:
 
 
 def _tiling(located: DataFrame, tile_rows: int) -> DataFrame:
-    """For each cell that is too crowded for one tile: its ``lots`` of visitors, and by hub its ``shelves``."""
-    residents = F.count_if(F.col("cell") == F.col("home")).alias("residents")
-    crowds = _visits(located).groupBy("cell", "hub").agg(F.count("*").alias("count"), residents)
-    shelves = F.when(F.col("residents") > 0, F.struct("hub", F.ceil(F.col("residents") / tile_rows)))
+    """For each cell that is too crowded for one tile, the ``cuts`` by hub: its ``shelves`` and ``lots`` of visitors."""
+    lot_rows, hub, residents = tile_rows * _VISITORS_PER_RESIDENT, F.col("hub"), F.col("residents")
+    at_home = F.count_if(F.col("cell") == F.col("home")).alias("residents")
+    crowds = _visits(located).groupBy("cell", "hub").agg(F.count("*").alias("count"), at_home)
+    sizes = F.struct(residents, F.when(hub == _NO_HUB, 0).otherwise(F.col("count")).alias("members"))
     cells = crowds.groupBy("cell").agg(
         F.sum("count").alias("count"),
-        F.sum("residents").alias("residents"),
-        F.map_from_entries(F.collect_list(shelves)).alias("shelves"),
+        F.sum(residents).alias("residents"),
+        F.map_from_entries(F.collect_list(F.when(residents > 0, F.struct(hub, sizes)))).alias("cuts"),
     )
-    tiled = cells.withColumn("lots", F.ceil(F.col("count") / (tile_rows * _VISITORS_PER_RESIDENT)))
-    return tiled.where((F.col("lots") > 1) | (F.col("residents") > tile_rows))
+
+    def cut(_: Column, own: Column) -> Column:
+        lots = F.greatest(F.ceil((F.col("count") - own.members) / lot_rows), F.lit(1))
+        return F.struct(F.ceil(own.residents / tile_rows).alias("shelves"), lots.alias("lots"))
+
+    crowded = cells.where((F.col("count") > lot_rows) | (residents > tile_rows))
+    return crowded.withColumn("cuts", F.transform_values("cuts", cut))
 
 
 def _tiles(visits: DataFrame, tiling: DataFrame) -> DataFrame:
@@ -219,24 +225,24 @@ def _tiles(visits: DataFrame, tiling: DataFrame) -> DataFrame:
 
     In a crowded cell each hub has shelves of its own, which its members don't visit.
     """
-    rows = join_details(visits, tiling.select("cell", "shelves", "lots"), ["cell"], "left", sizes=tiling)
-    hub, lots, at_home = F.col("hub"), F.col("lots"), F.col("cell") == F.col("home")
+    rows = join_details(visits, tiling.select("cell", "cuts"), ["cell"], "left", sizes=tiling)
+    hub, cuts, at_home = F.col("hub"), F.col("cuts"), F.col("cell") == F.col("home")
 
     def seat(shelf: Column, lot: Column, resident: Column, visitor: bool) -> Column:
         parts = {"shelf": shelf, "lot": lot.cast("long"), "resident": resident, "visitor": F.lit(visitor)}
         return F.struct(*(part.alias(name) for name, part in parts.items()))
 
     def as_visitor(entry: Column) -> Column:
-        lot = F.pmod(F.xxhash64(F.lit("lot"), "node"), lots)
-        numbers = F.sequence(F.lit(0), entry["value"] - 1)
-        return F.transform(numbers, lambda number: seat(F.array(entry["key"], number), lot, F.lit(False), True))
+        lot = F.pmod(F.xxhash64(F.lit("lot"), "node"), entry.value.lots)
+        numbers = F.sequence(F.lit(0), entry.value.shelves - 1)
+        return F.transform(numbers, lambda number: seat(F.array(entry.key, number), lot, F.lit(False), True))
 
-    own_shelf = F.array(hub, F.pmod(F.xxhash64("node"), F.col("shelves")[hub]))
+    own_shelf, lots = F.array(hub, F.pmod(F.xxhash64("node"), cuts[hub].shelves)), cuts[hub].lots
     residing = F.transform(F.sequence(F.lit(0), lots - 1), lambda lot: seat(own_shelf, lot, F.lit(True), False))
-    foreign = F.filter(F.map_entries("shelves"), lambda entry: (hub == _NO_HUB) | (entry["key"] != hub))
+    foreign = F.filter(F.map_entries(cuts), lambda entry: (hub == _NO_HUB) | (entry.key != hub))
     visiting = F.flatten(F.transform(foreign, as_visitor))
     only_seat = F.array(seat(F.array().cast("array<long>"), F.lit(0), at_home, True))
-    seats = F.when(lots.isNull(), only_seat).when(at_home, F.concat(residing, visiting)).otherwise(visiting)
+    seats = F.when(cuts.isNull(), only_seat).when(at_home, F.concat(residing, visiting)).otherwise(visiting)
     seated = rows.select("cell", "width", "node", "count", "hub", "home", "cells", "vector", F.inline(seats))
     return seated.withColumn("cells", F.when(F.col("resident"), F.col("cells")))
 
