@@ -126,8 +126,9 @@ def _findings(vectors: DataFrame, search: Search) -> DataFrame:
         return spark.createDataFrame([], _FINDINGS)
     index, hubs = _fit(vectors.where(F.size("vector") == usual.width), usual.width, usual["count"], search)
 
-    # The codebooks and hubs are smaller than the sample that they were fitted on.
-    locate = partial(_locate, fitted=spark.sparkContext.broadcast((index, hubs)), threshold=search.threshold)
+    # These are smaller than the sample. They go as plain arrays, since a broadcast doesn't carry classes with it.
+    fitted = spark.sparkContext.broadcast((index.codebooks, index.probes, hubs))
+    locate = partial(_locate, fitted=fitted, threshold=search.threshold)
     located = materialise(vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, hub int, cells array<long>"))
     tiling = materialise(_tiling(located, search.tile_rows))
     waves = math.ceil(index.probes / _PROBES_PER_WAVE)
@@ -174,8 +175,8 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
 
 def _locate(batches: Iterator[pa.RecordBatch], fitted: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
     """Add each vector's ``hub`` and the ``cells`` that it visits."""
-    index, hubs = fitted.value
-    reach = math.cos(math.acos(threshold) / 2) + _HUB_MARGIN
+    codebooks, probes, hubs = fitted.value
+    index, reach = MultiIndex(codebooks, probes), math.cos(math.acos(threshold) / 2) + _HUB_MARGIN
     for batch in batches:
         widths = batch["vector"].value_lengths().to_numpy()
         for width in np.unique(widths):

@@ -59,13 +59,14 @@ def test_crowded_cells_are_tiled_without_a_broadcast_and_lose_no_link(spark, mon
     # A cloud in which some pairs link and others don't, around a tight core, with exact copies of a few.
     cloud = turned(centre.repeat(300, axis=0), rng.uniform(0.93, 0.9999, 300), rng)
     vectors = rng.permutation(np.vstack([cloud, cloud[:5].repeat(20, axis=0), rng.standard_normal((300, 12))]))
-    fit = MultiIndex.fit
+    fit = embeddings._fit
 
-    def visiting_all_cells(*arguments) -> MultiIndex:
-        return replace(fit(*arguments), probes=fit(*arguments).cell_count)
+    def visiting_all_cells(*arguments) -> tuple[MultiIndex, np.ndarray]:
+        index, hubs = fit(*arguments)
+        return replace(index, probes=index.cell_count), hubs
 
     monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(embeddings, "MultiIndex", type("Exhaustive", (), {"fit": visiting_all_cells}))
+    monkeypatch.setattr(embeddings, "_fit", visiting_all_cells)
     found, exact = found_and_exact(vectors, Search(cell_rows=200, tile_rows=25))
     assert found == exact
 
