@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightyield.llm.batches import SLICE_BYTES, bounds_of, lists, padded, text_slices, utf8
+from nightyield.llm.batches import SLICE_BYTES, bounds_of, lists, padded, slices, text_slices, utf8
 from nightyield.llm.frames import materialise
 from nightyield.llm.tokenizing import BatchTokenizer, open_tokenizer, tokenizer_file
 from nightyield.session import tune
@@ -25,7 +25,7 @@ TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 
 # The token ends that one piece of the merge takes. This changes no result.
-PIECE_STEPS = 1_000
+PIECE_STEPS = 100
 
 # So many of the most widespread id pairs are broadcast, some twelve megabytes. They include all hot keys.
 COMMON_PAIRS = 500_000
@@ -163,11 +163,18 @@ class _Aligner:
     b: BatchTokenizer
     piece_steps: int
 
-    def columns(self, texts: pa.LargeStringArray) -> dict[str, pa.Array]:
+    def tokenized(self, texts: pa.LargeStringArray) -> dict[str, pa.Array]:
+        """Each text after a space, unless it is empty, and both tokenizers' ids of that."""
+        spaced = pc.if_else(pc.equal(texts, ""), texts, padded(texts, " ", ""))
+        a_ids, b_ids = (tokenizer.ids(texts if tokenizer.adds_space else spaced) for tokenizer in (self.a, self.b))
+        return {"texts": spaced.cast(pa.large_binary()), "a_ids": a_ids, "b_ids": b_ids}
+
+    def aligned(self, texts: pa.LargeBinaryArray, a_ids: pa.ListArray, b_ids: pa.ListArray) -> dict[str, pa.Array]:
         """The alignment of a slice. Every text ends a token of both, so the slice is merged as one."""
-        (a, a_whole), (b, b_whole) = (_tokenize(tokenizer, texts) for tokenizer in (self.a, self.b))
-        if not (a_whole & b_whole).all():
-            return self.columns(pc.if_else(a_whole & b_whole, texts, ""))
+        (a, a_whole), (b, b_whole) = _placed(self.a, a_ids, texts), _placed(self.b, b_ids, texts)
+        if not (whole := a_whole & b_whole).all():
+            emptied = (pc.if_else(whole, ids, pa.scalar([], ids.type)) for ids in (a_ids, b_ids))
+            return self.aligned(pc.if_else(whole, texts, b""), *emptied)
         link_a, link_b, group = overlaps(a.ends, b.ends, self.piece_steps)
         link_bounds = np.searchsorted(link_a, a.bounds)
         links = np.diff(link_bounds)
@@ -212,19 +219,19 @@ class _Aligner:
 def _align(aligner: _Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch["doc_id"]
+        # Tokenizing gains from large slices, whereas aligning takes a hundred times the memory of its text.
         for texts in text_slices(batch["text"], 2 * SLICE_BYTES):
-            yield pa.record_batch({"doc_id": ids[: len(texts)], **aligner.columns(texts)})
-            ids = ids[len(texts) :]
+            rows, ids = pa.record_batch({"doc_id": ids[: len(texts)], **aligner.tokenized(texts)}), ids[len(texts) :]
+            for part in slices(rows, pc.binary_length(texts).to_numpy(), SLICE_BYTES // 4):
+                yield pa.record_batch({"doc_id": part["doc_id"], **aligner.aligned(*part.columns[1:])})
 
 
-def _tokenize(tokenizer: BatchTokenizer, texts: pa.LargeStringArray) -> tuple[_Tokens, np.ndarray]:
-    """The tokens of each text after a space, none for an empty one, and whether they spell just that."""
-    spaced = pc.if_else(pc.equal(texts, ""), texts, padded(texts, " ", ""))
-    found = tokenizer.ids(texts if tokenizer.adds_space else spaced)
-    ids, bounds = found.values.to_numpy().astype(np.int32), found.offsets.to_numpy()
+def _placed(tokenizer: BatchTokenizer, found: pa.ListArray, texts: pa.LargeBinaryArray) -> tuple[_Tokens, np.ndarray]:
+    """The tokens that were ``found`` for the texts, and for each text whether they spell just that."""
+    ids, bounds = found.flatten().to_numpy(), bounds_of(found.value_lengths().to_numpy())
     spelt = tokenizer.token_bytes.take(ids)
-    whole = pc.equal(_joined(spelt, bounds), spaced.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
-    return _Tokens(ids, bounds, utf8(spelt)[1][1:]), whole
+    whole = pc.equal(_joined(spelt, bounds), texts).to_numpy(zero_copy_only=False)
+    return _Tokens(ids.astype(np.int32), bounds.astype(np.int32), utf8(spelt)[1][1:]), whole
 
 
 def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.LargeBinaryArray:
