@@ -147,7 +147,8 @@ def _similar_paragraphs(banded: DataFrame, texts: DataFrame, repeats: Repeats) -
 
     colliding = members.select(F.explode(F.array("key", "leader")).alias("key")).distinct()
     hashed = per_text("text", partial(_shingle_hashes, width=repeats.shingle_words), "array<long>")
-    sets = texts.dropDuplicates(["key"]).join(colliding, "key", "left_semi")
+    # Spark would move a semi-join before the collapsing of copies, and so send all copies of a text to one task.
+    sets = texts.dropDuplicates(["key"]).join(colliding, "key")
     sets = materialise(sets.select("key", F.array_distinct(hashed).alias("shingles")))
 
     pairs = members.select("key", "leader").distinct()
