@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
+from itertools import batched
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -11,6 +12,8 @@ from nightyield.sources.layouts import Buckets
 
 Partition = tuple[str, ...]
 
+_PARTITIONS_PER_STATEMENT = 200
+
 
 @dataclass(frozen=True)
 class ExternalTable:
@@ -43,8 +46,9 @@ class ExternalTable:
 
     def add_partitions(self, folders: Mapping[Partition, str]) -> None:
         """Add the partitions that it lacks, each with its folder."""
-        paths = {f"path_{at}": folder for at, folder in enumerate(folders.values())}
-        if added := " ".join(f"{self._spec(values)} LOCATION :{path}" for values, path in zip(folders, paths)):
+        for lot in batched(folders, _PARTITIONS_PER_STATEMENT):
+            paths = {f"path_{at}": folders[values] for at, values in enumerate(lot)}
+            added = " ".join(f"{self._spec(values)} LOCATION :{path}" for values, path in zip(lot, paths))
             self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {added}", paths)
 
     def drop_partitions(self, partitions: Iterable[Partition]) -> None:

@@ -16,6 +16,10 @@ _PREFERRED_BUCKETS = 64
 # Spark's own default limit.
 _MOST_BUCKETS = 100_000
 
+# A hashed partition of fewer rows costs more as a folder than it saves in reading, and a catalog lists them all.
+_ROWS_PER_PARTITION = 250_000
+_MOST_PARTITIONS = 4_096
+
 
 class Hashed(NamedTuple):
     """Partitions by the hash of a whole-number column, for a table that has no months."""
@@ -23,6 +27,11 @@ class Hashed(NamedTuple):
     column: str
     partitions: int
 
+    @classmethod
+    def for_rows(cls, column: str, row_count: int) -> "Hashed":
+        """As many partitions as suit so many rows."""
+        return cls(column, min(max(math.ceil(row_count / _ROWS_PER_PARTITION), 1), _MOST_PARTITIONS))
+
 
 class Buckets(NamedTuple):
     """Spark's bucketing. Tables that are bucketed alike join without a shuffle, and a lookup reads one bucket."""

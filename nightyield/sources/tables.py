@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.schemas import ddl
-from nightyield.sources.catalog import ExternalTable, save_in_buckets
+from nightyield.sources.catalog import ExternalTable, Partition, save_in_buckets
 from nightyield.sources.commits import CommitLog
 from nightyield.sources.layouts import MONTH, Buckets, Hashed, partition_name
 
@@ -67,7 +67,7 @@ class Table:
         last = self._log.published()[1] if self.exists() else {"version": 0, "batch": batch}
         # Spark can't bucket by a column that names the folders.
         column = MONTH if self.partition_by == MONTH and not (buckets and MONTH in buckets.columns) else "part"
-        layout = {"partition_by": str(self.partition_by), "folders_by": [column] if self.partition_by else []}
+        layout = {"partition_by": self.partition_by, "folders_by": [column] if self.partition_by else []}
         lineage = {"first": last["version"] + 1, "first_before": last.get("first")}
         self._write(rows, last | layout | lineage | {"columns": dict(rows.dtypes), "buckets": buckets})
         if last.get("first_before"):
@@ -98,8 +98,8 @@ class Table:
 
     def _last_write(self) -> dict:
         _, last = self._log.published()
-        if last["partition_by"] != str(self.partition_by):
-            raise ValueError(f"The table at {self._log.root} is partitioned by {last['partition_by']}")
+        if _partitioning(last) != self.partition_by:
+            raise ValueError(f"The table at {self._log.root} is partitioned by {_partitioning(last)}")
         return last
 
     def _write(self, rows: DataFrame, state: dict, replaced: Collection[str] = ()) -> None:
@@ -118,16 +118,34 @@ class Table:
         keys = {"write_id": "bigint"} | dict.fromkeys(last["folders_by"], "string")
         table = ExternalTable(self._spark, self._log.published(last["first"])[0], list(keys))
         table.create(last["columns"] | keys, _buckets(last))
-        for number in range(int(table.properties().get("next_write", last["first"])), last["version"] + 1):
+        lacking = range(int(table.properties().get("next_write", last["first"])), last["version"] + 1)
+        folders, replaced_by = {}, {}
+        for number in lacking:
             folder, write = self._log.published(number)
             parts = self._log.subfolders(folder) if self.partition_by else [""]
-            table.add_partitions({(str(number), part.partition("=")[2]): f"{folder}/{part}" for part in parts})
-            if replaced := write["replaced"]:
-                earlier = (values for values in table.partitions() if int(values[0]) < number)
-                table.drop_partitions(values for values in earlier if values[1] in replaced)
-            table.set_property("next_write", number + 1)
+            folders |= {(str(number), part.partition("=")[2]): f"{folder}/{part}" for part in parts}
+            replaced_by |= dict.fromkeys(write["replaced"], number)
+
+        def is_replaced(values: Partition) -> bool:
+            return int(values[0]) < replaced_by.get(values[1], 0)
+
+        table.add_partitions({values: folder for values, folder in folders.items() if not is_replaced(values)})
+        if replaced_by:
+            table.drop_partitions(filter(is_replaced, table.partitions()))
+        if lacking:
+            table.set_property("next_write", lacking.stop)
         return table
 
 
+def stored_partitioning(spark: SparkSession, path: str) -> str | Hashed | None:
+    """How the table at ``path`` is partitioned, if there is one."""
+    log = CommitLog(spark, path)
+    return _partitioning(log.published()[1]) if log.version() else None
+
+
+def _partitioning(write: dict) -> str | Hashed | None:
+    return Hashed(*write["partition_by"]) if isinstance(write["partition_by"], list) else write["partition_by"]
+
+
 def _buckets(write: dict) -> Buckets | None:
     return write["buckets"] and Buckets(*write["buckets"])

@@ -94,6 +94,17 @@ def test_a_catalog_that_lacks_the_table_or_its_last_writes_is_brought_up_to_date
     assert values(table.read()) == expected and table.partitions() == ["2020-01", "2020-03"]
 
 
+def test_a_new_catalog_is_told_of_all_current_partitions_in_one_statement(spark, table, monkeypatch):
+    table.replace_partitions(frame(COLUMNS, [(6, "2020-02", "replaced again")]), ["2020-02", "2020-03"])
+    table.replace_partitions(frame(COLUMNS, [(7, "2020-02", "c")]), ["2020-02"])
+    table.append(frame(COLUMNS, [(8, "2020-02", "d")]))
+    forget_tables()
+    sql, statements = spark.sql, []
+    monkeypatch.setattr(spark, "sql", lambda text, *arguments: statements.append(text) or sql(text, *arguments))
+    assert values(table.read()) == [ROWS[0], (7, "2020-02", "c"), (8, "2020-02", "d")]
+    assert [text.count("PARTITION (") for text in statements if "PARTITION (" in text] == [3]
+
+
 def test_a_late_append_asks_no_more_of_the_catalog_or_the_files_than_the_second(spark, tmp_path, monkeypatch):
     table, rows, sql, statements = Table(spark, str(tmp_path)), spark.range(1, numPartitions=1), spark.sql, []
     monkeypatch.setattr(spark, "sql", lambda text, *arguments: statements[-1].append(text) or sql(text, *arguments))
