@@ -13,7 +13,7 @@ def submit_evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
     runs = spark.read.parquet(f"{data_dir}/model_runs.parquet")
     predictions = spark.read.parquet(f"{data_dir}/run_predictions.parquet")
-    ledger = Ledger(spark, setup.output_folder(spark, "ledger")).start_from(tracker)
+    ledger = Ledger.copy_of(tracker, setup.output_folder(spark, "ledger"))
     setup.store(ledger.submit_runs(runs, predictions), "submitted-runs")
     return ledger.read()
 
@@ -22,7 +22,7 @@ def delete_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested submissions. Returns the removed rows, and the requests that matched nothing."""
     tracker = spark.read.parquet(f"{data_dir}/model_tracker.parquet")
     deletions = spark.read.parquet(f"{data_dir}/tracker_deletions.parquet")
-    return Ledger(spark, setup.output_folder(spark, "ledger")).start_from(tracker).delete(deletions)
+    return Ledger.copy_of(tracker, setup.output_folder(spark, "ledger")).delete(deletions)
 
 
 def publish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

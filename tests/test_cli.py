@@ -86,6 +86,7 @@ def test_runs_are_submitted_shown_and_deleted(spark, tmp_path):
     inputs = {"runs": f"{tables}/model_runs.parquet", "predictions": f"{tables}/run_predictions.parquet"}
     run("submit-runs", ledger=ledger, **inputs, output=tmp_path / "report")
     experiment = spark.read.parquet(str(tmp_path / "report")).where(F.col("submission_id") == 2).first().experiment_id
+    run("compact-ledger", ledger=ledger)
     run("delete-submission", ledger=ledger, experiment=experiment, submission=1)
     run("show-submissions", ledger=ledger, experiment=experiment, output=tmp_path / "left")
     assert values(spark.read.parquet(str(tmp_path / "left")), "position", "submission_id")[0] == (1, 2)
