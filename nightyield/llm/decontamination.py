@@ -2,6 +2,9 @@
 
 The word windows of the benchmark are broadcast as a hash set, and every window of every document is looked up in
 it where the document is read. A hit is then compared word by word, so a hash collision never marks a document.
+
+A benchmark that is too large for one broadcast is cut into blocks. One Bloom filter over all further blocks picks the
+passages that may hold a window of theirs, and only those are looked up block by block.
 """
 
 from functools import partial, reduce
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from nightyield.llm.batches import (
     RangeHasher,
     Words,
+    bounds_of,
     byte_class,
     lists,
     mix,
@@ -24,10 +28,11 @@ from nightyield.llm.batches import (
     ranges,
     rows_of,
     shingles,
+    strings,
     structs,
 )
 from nightyield.llm.frames import identity, keyed, materialise
-from nightyield.llm.spans import covered, merged, replaced
+from nightyield.llm.spans import covered, merged, replaced, span
 from nightyield.session import tune
 
 WINDOW_WORDS = 10
@@ -38,10 +43,15 @@ BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.
 # The most benchmark text behind one broadcast, which is about seven times as large.
 BLOCK_BYTES = 8 << 20
 
+# The Bloom filter has a byte for every two of the benchmark, up to so many. A fuller one only picks more passages.
+FILTER_BYTES = 64 << 20
+_FILTER_PROBES = 6
+
 # Words are made of a-z, digits and all characters beyond ASCII.
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _SPANS = "array<struct<start: int, end: int>>"
 _HITS = {"words": _SPANS, "spans": _SPANS, "item_ids": "array<string>"}
+_PASSAGES = "array<struct<first_word: int, start: int, text: string>>"
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +80,7 @@ def find_contamination(
     Null texts have no words, on either side, and long ones are searched whole. Item ids are returned as strings, a
     null one as the empty string, and each once. Repeated documents are all returned, further columns are ignored,
     and an empty benchmark hits nothing. A benchmark beyond ``block_bytes`` is broadcast block by block, at one more
-    scan of the texts for each.
+    scan of the texts however many blocks there are.
     """
     found = _scanned(documents.select("doc_id", "text"), benchmark, window_words, block_bytes)
     return found.select(
@@ -111,11 +121,20 @@ def _scanned(documents: DataFrame, benchmark: DataFrame, window_words: int, bloc
     if not further:
         return rows
 
+    bloom = _window_filter(further, window_words, min(len(further) * block_bytes // 2 + 1, FILTER_BYTES))
+    pick = partial(_suspect_passages, shared=documents.sparkSession.sparkContext.broadcast(bloom))
+    picked = documents.select(identity().alias("document"), per_text("text", pick, _PASSAGES).alias("passages"))
+    passages = materialise(picked.select("document", F.inline("passages")).distinct())
+
+    def moved(spans: str, by: str) -> Column:
+        return F.transform(spans, lambda own: span(own.start + F.col(by), own.end + F.col(by)))
+
     def hits(block: DataFrame) -> DataFrame:
-        found = documents.select(identity().alias("document"), scan("text", block))
-        return materialise(found.where(F.size("found.spans") > 0).distinct())
+        found = passages.select("document", "first_word", "start", scan("text", block)).where(F.size("found.spans") > 0)
+        words, spans = moved("found.words", "first_word"), moved("found.spans", "start")
+        return materialise(found.select("document", words.alias("words"), spans.alias("spans"), "found.item_ids"))
 
-    gathered = F.struct(*(F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in _HITS))
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _HITS))
     more = reduce(DataFrame.union, map(hits, further)).groupBy("document").agg(gathered.alias("more"))
     both = {name: F.coalesce(F.concat(name, f"more.{name}"), name) for name in _HITS}
     return rows.join(more, "document", "left").withColumns(both)
@@ -138,9 +157,63 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [placed.where(F.col("block") == row.block) for row in placed.select("block").distinct().collect()]
 
 
+def _window_filter(blocks: list[DataFrame], width: int, filter_bytes: int) -> tuple[np.ndarray, list[int]]:
+    """A Bloom filter of the windows of some blocks, and the numbers of words that these have, in rising order."""
+    bits, sizes = np.zeros(filter_bytes, np.uint8), set()
+    for block in blocks:
+        words = _item_words(block.toArrow())
+        starts, ends, _ = shingles(words.bounds[:-1], words.bounds[1:], width)
+        sizes.update(np.unique(ends - starts).tolist())
+        hashes = words.hash(starts, ends)
+        for probe in range(_FILTER_PROBES):
+            np.bitwise_or.at(bits, *_filter_bit(hashes, probe, filter_bytes))
+    return bits, sorted(sizes)
+
+
+def _filter_bit(hashes: np.ndarray, probe: int, filter_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The byte of the filter that a probe looks at for each hash, and the mask of its bit."""
+    mixed = mix(hashes + probe)
+    return (mixed >> 3) % filter_bytes, 1 << (mixed & 7).astype(np.uint8)
+
+
+def _suspect_passages(texts: pa.LargeStringArray, shared: Broadcast) -> pa.ListArray:
+    """The ``_PASSAGES`` that the windows which pass the filter cover. Every occurrence lies whole in one of them."""
+    words, (bits, sizes) = Words(texts, _WORD_BYTES), shared.value
+    room = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(words.starts))
+    longest = np.zeros_like(room)
+    for size in sizes:
+        starts = np.flatnonzero(room >= size)
+        hashes = words.hash(starts, starts + size)
+        for probe in range(_FILTER_PROBES):
+            byte, mask = _filter_bit(hashes, probe, len(bits))
+            passes = bits[byte] & mask > 0
+            starts, hashes = starts[passes], hashes[passes]
+        longest[starts] = size
+
+    starts, ends = _runs(np.flatnonzero(longest), longest[longest > 0])
+    lengths = words.ends[ends - 1] - words.starts[starts]
+    passages = structs(
+        first_word=(starts - words.bounds[words.text_of(starts)]).astype(np.int32),
+        start=words.positions(starts, ends)["start"],
+        text=strings(words.data[ranges(words.starts[starts], lengths)], bounds_of(lengths)).cast(pa.string()),
+    )
+    return lists(np.searchsorted(starts, words.bounds), passages)
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of ascending ranges, once those that overlap are joined."""
+    reach = np.maximum.accumulate(starts + sizes)
+    opens = starts >= np.concatenate([[0], reach])[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
+
+
+def _item_words(items: pa.Table) -> Words:
+    return Words(items["text"].combine_chunks().cast(pa.large_string()), _WORD_BYTES)
+
+
 def _window_set(items: pa.Table, width: int) -> dict:
     """The windows of the items, sorted by hash, with a bitmap that turns most other hashes away at once."""
-    words = Words(items["text"].combine_chunks().cast(pa.large_string()), _WORD_BYTES)
+    words = _item_words(items)
     coded = words.strings().dictionary_encode()
     word_ids = coded.indices.to_numpy()
     starts, ends, bounds = shingles(words.bounds[:-1], words.bounds[1:], width)
@@ -205,9 +278,7 @@ def _scan(texts: pa.LargeStringArray, shared: Broadcast) -> pa.StructArray:
     words, windows = Words(texts, _WORD_BYTES), shared.value
     starts, matches = _occurrences(words, windows)
 
-    reach = np.maximum.accumulate(starts + windows["sizes"][matches])
-    opens = starts >= np.concatenate([[0], reach])[:-1]
-    run_starts, run_ends = starts[opens], reach[np.roll(opens, -1)]
+    run_starts, run_ends = _runs(starts, windows["sizes"][matches])
     runs = np.searchsorted(run_starts, words.bounds)
     origins = words.bounds[words.text_of(run_starts)]
     in_words = structs(start=(run_starts - origins).astype(np.int32), end=(run_ends - origins).astype(np.int32))

@@ -34,6 +34,18 @@ def test_hits_are_those_of_brute_force_however_the_benchmark_is_split(block_byte
     assert values(found) == in_order((doc_id, *contamination(text, ITEMS)) for doc_id, text in ROWS)
 
 
+@pytest.mark.parametrize("filter_bytes", [1, decontamination.FILTER_BYTES], ids=["full", "roomy"])
+def test_further_blocks_see_only_what_the_filter_picks_and_find_the_same_spans(monkeypatch, filter_bytes):
+    items, stored = [(at, prose(at, 12)) for at in range(3)], []
+    rows = documents([(1, " é😀, ".join(text for _, text in items)), (2, prose(9, 2_000)), (None, None)])
+    expected, materialise = values(find_contamination(rows, benchmark(items))), decontamination.materialise
+    monkeypatch.setattr(decontamination, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(decontamination, "materialise", lambda rows: stored.append(materialise(rows)) or stored[-1])
+    assert values(find_contamination(rows, benchmark(items), block_bytes=30)) == expected
+    (passages,) = (table for table in stored if "first_word" in table.columns)
+    assert values(passages.select("document.doc_id").distinct()) == ([(1,), (2,)] if filter_bytes == 1 else [(1,)])
+
+
 def test_colliding_hashes_mark_nothing(monkeypatch):
     monkeypatch.setattr(decontamination, "_hasher", lambda _: lambda starts, ends: np.zeros(len(starts), np.uint64))
     found = find_contamination(documents(ROWS[:3]), benchmark()).drop("spans")
