@@ -1,6 +1,7 @@
 """Train demand models and save them for scoring."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from nightyield.functions.numbers import rmse
 from nightyield.jobs.ledger import Ledger
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet, fit_demand_model, predictions
-from nightyield.models.early_stopping import block_sizes, fit_with_early_stopping
-from nightyield.models.ensembles import add_to_score, fit_block, joined
+from nightyield.models.early_stopping import fit_with_early_stopping
+from nightyield.models.ensembles import add_to_score, further_trees, joined
 from nightyield.models.selection import Split, split_by_month
 from nightyield.operators.evaluation import evaluate
 from nightyield.schemas import LABEL, MODEL_COLUMNS
@@ -33,8 +34,8 @@ def train_in_stages(
     """Start or continue a long fit that is saved after each of its equal ``stages``, or up to stage ``stop_after``.
 
     A stage adds its trees to the earlier ones, which stay as they are. The saves lie under ``model_path``, apart for
-    each set of rows and settings, so only the same fit is ever continued; it then gives the model that it would have
-    given without a stop. Only the finished model becomes the current one at ``model_path``.
+    each set of rows and settings, so only the same fit is ever continued. Stopped or not, it gives the model
+    of ``train_and_save``. Only the finished model becomes the current one at ``model_path``.
 
     Returns the stages that this call fitted: the ``trees`` so far, whether the fit was ``resumed`` from a save, the
     ``train_rows``, and the ``train_rmse`` of the reloaded model.
@@ -42,7 +43,7 @@ def train_in_stages(
     if not 1 <= stages <= boosting.trees or boosting.trees % stages:
         raise ValueError(f"{boosting.trees} trees can't be fitted in {stages} equal stages")
     rows = checkpoint(rows)
-    spark, size = rows.sparkSession, boosting.trees // stages
+    spark, regressor = rows.sparkSession, boosting.regressor(boosting.trees // stages)
     # A hash skips nulls, so which cells are null is hashed as well.
     row_hash = F.xxhash64(*MODEL_COLUMNS, *map(F.isnull, MODEL_COLUMNS)).cast("decimal(20)")
     row_count, checksum = rows.agg(F.count("*"), F.sum(row_hash)).first()
@@ -54,7 +55,7 @@ def train_in_stages(
     unscored, report = boosting.unscored(training.vectors), []
     scored = checkpoint(add_to_score(unscored, model.regressor)) if model else unscored
     for stage in range(done + 1, (stages if stop_after is None else min(stop_after, stages)) + 1):
-        block = fit_block(scored, boosting.regressor(size))
+        block = further_trees(scored, regressor) if model else regressor.fit(scored)
         boosting.model(training.encoder, joined(model.regressor, block) if model else block).save(spark, saves)
         model = DemandModel.load(spark, saves)
         scored = checkpoint(add_to_score(unscored, model.regressor))
@@ -77,9 +78,8 @@ def train_base_model(
     spark = rows.sparkSession
     stopping = fit_with_early_stopping(split_by_month(rows, test_month, validation_month), boosting)
     Table(spark, f"{model_path}/learning_curve").replace(stopping.learning_curve(spark).coalesce(1))
-    # The refit takes its trees in the same blocks, so that it goes as far as the validated model did.
-    TrainingSet.for_trees(rows, boosting).boost(boosting, block_sizes(stopping.best_round)).save(spark, model_path)
-    return predictions(DemandModel.load(spark, model_path), rows).withColumn("best_round", F.lit(stopping.best_round))
+    model = train_and_save(rows, replace(boosting, trees=stopping.best_round), model_path)
+    return predictions(model, rows).withColumn("best_round", F.lit(stopping.best_round))
 
 
 def run_experiment(split: Split, contenders: Sequence[Boosting], ledger: Ledger, model_folder: str) -> int:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightyield.models.encoding import FeatureEncoder
-from nightyield.models.ensembles import add_to_score, fit_block, joined
 from nightyield.operators.relational import first_per_key
 from nightyield.schemas import CATEGORICAL_FEATURES, FEES, KEYS, LABEL, NUMERIC_FEATURES, names
 from nightyield.session import checkpoint, together
@@ -169,13 +168,9 @@ class TrainingSet:
         labelled = self.vectors.select("features", F.col(LABEL).cast("double").alias("label"))
         return DemandModel(self.encoder, regressor.fit(labelled))
 
-    def boost(self, boosting: Boosting, block_sizes: Sequence[int] = ()) -> DemandModel:
-        """Fit boosted trees, in one go or in blocks of the given sizes."""
-        scored, blocks = boosting.unscored(self.vectors), []
-        for size in block_sizes or [boosting.trees]:
-            scored = checkpoint(add_to_score(scored, blocks[-1])) if blocks else scored
-            blocks.append(fit_block(scored, boosting.regressor(size)))
-        return boosting.model(self.encoder, joined(*blocks) if block_sizes else blocks[0])
+    def boost(self, boosting: Boosting) -> DemandModel:
+        """Fit boosted trees in one go."""
+        return boosting.model(self.encoder, boosting.regressor(boosting.trees).fit(boosting.unscored(self.vectors)))
 
 
 def training_tasks(row_count: int, width: int) -> int:
@@ -212,7 +207,7 @@ def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
     widths = {**dict.fromkeys(encoder.numeric, 1), **{name: len(seen) for name, seen in encoder.categories.items()}}
     runs = [*widths.items(), *((name, 1) for name in encoder.medians)]
     column_at = F.concat(*(F.array_repeat(F.lit(name), width) for name, width in runs))
-    # The first tree of a block fits the residual and has weight 1. A later one fits twice the residual,
+    # The first tree fits the label and has weight 1. A later one fits twice the residual,
     # so that a split's gain lowers the squared error by weight * (1 - weight) times as much.
     effect = F.when(F.col("weight") == 1, 1).otherwise(F.col("weight") * (1 - F.col("weight")))
     splits = nodes.where(F.col("leftChild") >= 0).join(weights, "tree")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import rmsle
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet
-from nightyield.models.ensembles import add_to_score, fit_block, joined
+from nightyield.models.ensembles import add_to_score, further_trees, joined
 from nightyield.models.selection import Split
 from nightyield.operators.validation import require_rows
 from nightyield.schemas import LABEL
@@ -47,19 +47,13 @@ def best_round(errors: Sequence[float]) -> int:
     return errors.index(min(errors)) + 1
 
 
-def block_sizes(trees: int, patience: int = PATIENCE) -> list[int]:
-    """The blocks in which early stopping fits so many trees. Each doubles the ensemble, so there are few."""
-    sizes: list[int] = []
-    while sum(sizes) < trees:
-        sizes.append(min(max(sum(sizes), 2 * patience), trees - sum(sizes)))
-    return sizes
-
-
 def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = PATIENCE) -> EarlyStopping:
     """Boost on the training rows until ``patience`` rounds in a row don't lower the validation RMSLE.
 
     MLlib can't watch this metric, so the trees are fitted in blocks and measured after each. Every row's score is
-    carried from one block to the next: no tree is fitted twice, and no block evaluates the trees before it.
+    carried from one block to the next: no tree is fitted twice, and no block evaluates the trees before it. The trees
+    are those of an unbroken fit. The first block has twice ``patience`` of them; a later one ends where patience
+    would run out, so it has none to spare.
     """
     if min(boosting.trees, patience) < 1:
         raise ValueError("Early stopping needs at least one tree, and a patience of at least one")
@@ -69,10 +63,13 @@ def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = PA
     held_out = boosting.unscored(training.encoder.encode(split.validation).select("features", LABEL, "split"))
 
     blocks, train, validation = [], [], []
-    for size in block_sizes(boosting.trees, patience):
+    while True:
         if blocks:
             fitted, held_out = (checkpoint(add_to_score(scored, blocks[-1])) for scored in (fitted, held_out))
-        blocks.append(fit_block(fitted, boosting.regressor(size)))
+            last_round = min(best_round(validation) + patience, boosting.trees)
+            blocks.append(further_trees(fitted, boosting.regressor(last_round - len(validation))))
+        else:
+            blocks.append(boosting.regressor(min(2 * patience, boosting.trees)).fit(fitted))
         block = boosting.model(training.encoder, blocks[-1])
         for train_error, validation_error in _errors_by_round(block, fitted.unionByName(held_out)):
             train.append(train_error)

@@ -1,18 +1,38 @@
-"""Growing a boosted ensemble a block of trees at a time.
+"""Adding trees to a boosted ensemble, so that a fit in several blocks gives the model of an unbroken one.
 
-MLlib can't continue a fit. But squared error depends only on the residuals, so a further block is a new fit on
-what the trees so far leave unexplained. MLlib applies the first tree of every fit in full, so each block opens with
-one tree that the learning rate doesn't shrink. Blocks should therefore be few and long.
+MLlib can't continue a fit. But squared error depends only on the residuals, so a further tree is a new fit on what
+the trees so far leave unexplained. MLlib applies the first tree of every fit in full, whatever the learning rate.
+So only an ensemble's first block is one long fit; later trees are fitted one at a time and then given their weight.
 """
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightyield.session import checkpoint
 
-def fit_block(scored: DataFrame, regressor: GBTRegressor) -> GBTRegressionModel:
-    """The trees that follow those whose outputs add up to ``score``, for rows of ``features`` and ``label``."""
-    return regressor.fit(scored.select("features", (F.col("label") - F.col("score")).alias("label")))
+# Every fit evaluates the trees since the scores were last stored, and storing them copies all training rows.
+_TREES_PER_CHECKPOINT = 25
+
+
+def further_trees(scored: DataFrame, regressor: GBTRegressor) -> GBTRegressionModel:
+    """The trees that ``regressor`` would fit after those whose outputs add up to ``score``.
+
+    ``scored`` also has ``features`` and ``label``. As within MLlib, a tree fits the negative gradient of the squared
+    error, which is twice the residual. The same seed on the same rows gives every tree the same candidate splits.
+    """
+    single = regressor.copy().setMaxIter(1)
+    gradient = (2 * (F.col("label") - F.col("score"))).alias("label")
+    stored, weighted, unstored = scored, [], []
+    while len(weighted) < regressor.getMaxIter():
+        if len(unstored) == _TREES_PER_CHECKPOINT:
+            scored = stored = checkpoint(scored)
+            unstored = []
+        (tree,) = single.fit(scored.select("features", gradient))._java_obj.trees()
+        weighted.append((tree, regressor.getStepSize()))
+        unstored.append(weighted[-1])
+        scored = add_to_score(stored, _ensemble(unstored))
+    return _ensemble(weighted)
 
 
 def add_to_score(scored: DataFrame, trees: GBTRegressionModel) -> DataFrame:
@@ -21,12 +41,17 @@ def add_to_score(scored: DataFrame, trees: GBTRegressionModel) -> DataFrame:
 
 
 def joined(*blocks: GBTRegressionModel, count: int | None = None) -> GBTRegressionModel:
-    """The blocks as one ensemble, or its first ``count`` trees. Only the JVM's constructor can make one."""
+    """The blocks as one ensemble, or its first ``count`` trees."""
+    fitted = [block._java_obj for block in blocks]
+    return _ensemble([pair for block in fitted for pair in zip(block.trees(), block.treeWeights())][:count])
+
+
+def _ensemble(weighted: list[tuple]) -> GBTRegressionModel:
+    """The model of some of the JVM's trees, each with its weight. Only the JVM's constructor can make one."""
     context = SparkSession.active().sparkContext
-    mllib, fitted = context._jvm.org.apache.spark.ml.regression, [block._java_obj for block in blocks]
-    weighted = [pair for block in fitted for pair in zip(block.trees(), block.treeWeights())][:count]
+    mllib = context._jvm.org.apache.spark.ml.regression
     trees = context._gateway.new_array(mllib.DecisionTreeRegressionModel, len(weighted))
     weights = context._gateway.new_array(context._jvm.double, len(weighted))
     for at, (tree, weight) in enumerate(weighted):
         trees[at], weights[at] = tree, weight
-    return GBTRegressionModel(mllib.GBTRegressionModel(fitted[0].uid(), trees, weights, fitted[0].numFeatures()))
+    return GBTRegressionModel(mllib.GBTRegressionModel(trees[0].uid(), trees, weights, trees[0].numFeatures()))

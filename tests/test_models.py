@@ -7,13 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from nightyield.jobs.ledger import Ledger
 from nightyield.jobs.scoring import demand_curves
 from nightyield.jobs.training import run_experiment, train_base_model, train_in_stages
-from nightyield.models import early_stopping, feature_groups, local, selection
+from nightyield.models import early_stopping, ensembles, feature_groups, local, selection
 from nightyield.models.demand import (
     Boosting,
     DemandModel,
@@ -104,7 +105,7 @@ def test_a_stopped_fit_continues_from_its_last_whole_save_to_the_same_model(spar
 
     report = at_first + values(train_in_stages(rows.repartition(3), boosting, stopped, stages=3))
     assert [row[:4] for row in report] == [(1, 2, False, 1440), (2, 4, True, 1440), (3, 6, True, 1440)]
-    assert values(train_in_stages(rows, boosting, stopped, stages=3)) == [] and fitted_trees == [2] * 4
+    assert values(train_in_stages(rows, boosting, stopped, stages=3)) == [] and sum(fitted_trees) == 2 * 4
 
     errors = [row[-1] for row in values(train_in_stages(rows, boosting, steady, stages=3))]
     assert [row[-1] for row in report] == pytest.approx(errors) and errors[0] > errors[1] > errors[2]
@@ -114,6 +115,27 @@ def test_a_stopped_fit_continues_from_its_last_whole_save_to_the_same_model(spar
     assert feature_importance(spark, stopped).agg(F.sum("gain_share")).first()[0] == pytest.approx(1)
 
 
+def test_a_fit_in_stages_gives_the_model_of_an_unbroken_one(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(ensembles, "_TREES_PER_CHECKPOINT", 2)
+    boosting = Boosting(trees=8, learning_rate=0.1, max_depth=3)
+    train_in_stages(rows, boosting, str(tmp_path), stages=2)
+    staged, unbroken = DemandModel.load(spark, str(tmp_path)), fit_demand_model(rows, boosting)
+    assert staged.regressor.treeWeights == unbroken.regressor.treeWeights
+    found, expected = ([row[-1] for row in values(predictions(model, rows))] for model in (staged, unbroken))
+    assert found == pytest.approx(expected, abs=1e-9)
+
+
+def test_further_trees_split_like_the_first_where_splits_come_from_a_sample(spark):
+    waves = spark.range(40_000, numPartitions=2).select(F.sin("id").alias("x"), F.cos(F.col("id") * 7).alias("y"))
+    features, label = array_to_vector(F.array("x", "y")), F.exp("x") * F.col("y") + F.col("x")
+    vectors = checkpoint(waves.select(features.alias("features"), label.alias("label"), F.lit(0.0).alias("score")))
+    unbroken = SMALL.regressor(3).fit(vectors)
+    first = ensembles.joined(unbroken, count=1)
+    rest = ensembles.further_trees(ensembles.add_to_score(vectors, first), SMALL.regressor(2))
+    both = unbroken.transform(ensembles.add_to_score(vectors, ensembles.joined(first, rest)))
+    assert both.where(F.abs(F.col("score") - F.col("prediction")) > 1e-9).isEmpty()
+
+
 def test_a_save_is_not_continued_with_other_rows_or_settings(rows, tmp_path):
     two = replace(SMALL, trees=2)
     for own, boosting in [(rows, two), (rows.withColumn("beds", rows.beds + 1), two), (rows, replace(two, seed=1))]:
@@ -221,11 +243,11 @@ def test_early_stopping_ends_on_patience_and_returns_the_best_model(rows, monkey
     assert len(stopping.validation_rmsle) == stopping.best_round + 2 < 32
     assert stopping.validation_rmsle[stopping.best_round - 1] == min(stopping.validation_rmsle)
 
-    # Only the block in which it stopped has trees that were never measured, and none was fitted twice.
-    blocks = early_stopping.block_sizes(len(stopping.train_rmsle), patience=2)
-    assert len(blocks) > 1 and fitted_trees == [4, 4, 8, 16][: len(blocks)]
+    # It went beyond its first block, every fitted tree was measured, and none was fitted twice.
+    rounds = len(stopping.train_rmsle)
+    assert fitted_trees[0] == 4 < rounds == sum(fitted_trees)
 
-    last = TrainingSet.for_trees(split.train, boosting).boost(boosting, blocks)
+    last = fit_demand_model(split.train, replace(boosting, trees=rounds))
     for fitted, at in ((stopping.model, stopping.best_round - 1), (last, -1)):
         for part, errors in ((split.train, stopping.train_rmsle), (split.validation, stopping.validation_rmsle)):
             results = predictions(fitted, part).toPandas()
