@@ -1,10 +1,11 @@
 """Personal data by form and by context. Every address, number and password here is made up for the test."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from nightyield.llm.pii import Bootstrap, find_pii, redact_pii
+from nightyield.llm.pii import Bootstrap, find_pii, learn_patterns, redact_pii
 from tests.building import frame, values
 from tests.llm.brute_force import personal_data
 from tests.llm.building import ODD_ROWS, documents, in_order, keeps_clashes
@@ -83,6 +84,38 @@ def test_a_secret_is_redacted_whole_whatever_its_shape():
     assert values(rows, "doc_id", "text") == list(enumerate(redacted.values()))
 
 
+def plain_bootstrap(mentions: list[tuple], settings: Bootstrap) -> dict[str, tuple[float, str]]:
+    """The confidence and kind of each trusted pattern, from mentions of a value, its kind and its patterns."""
+
+    def likeliest(scored: list[tuple]) -> dict:
+        return {key: (score, kind) for key, score, kind in sorted(scored) if score >= settings.min_confidence}
+
+    edges = {(value, pattern) for value, _, patterns in mentions for pattern in patterns}
+    breadth = Counter(pattern for _, pattern in edges)
+    certain = [(value, 1.0, kind) for value, kind, _ in mentions if kind]
+    known, identifiers = 0, likeliest(certain)
+    while known != len(identifiers):
+        scores = Counter()
+        for value, pattern in edges:
+            confidence, kind = identifiers.get(value, (0, ""))
+            scores[pattern, kind] += confidence / (breadth[pattern] + settings.doubt)
+        patterns = likeliest([(pattern, score, kind) for (pattern, kind), score in scores.items()])
+        vouched = [(value, *patterns[pattern]) for value, pattern in edges if pattern in patterns]
+        known, identifiers = len(identifiers), likeliest(certain + vouched)
+    return patterns
+
+
+def test_the_scores_of_patterns_are_those_of_a_plain_bootstrap():
+    # Each context holds ten numbers, most of which the one before it holds too. The last shares only one.
+    contexts = {"ring *": range(10), "call *": range(2, 12), "dial *": range(3, 13), "order *": range(12, 22)}
+    mentions = [(f"n{at}", "phone" if at < 8 else None, [pattern]) for pattern, own in contexts.items() for at in own]
+    settings = Bootstrap(min_confidence=0.6)
+    patterns, _ = learn_patterns(frame("value string, kind string, patterns array<string>", mentions), None, settings)
+    expected = sorted(plain_bootstrap(mentions, settings).items())
+    assert [pattern for pattern, _ in expected] == ["call *", "dial *", "ring *"]
+    assert values(patterns) == [(pattern, pytest.approx(score), kind) for pattern, (score, kind) in expected]
+
+
 def test_a_search_that_is_cut_short_says_so(caplog):
     find_pii(documents(CONTEXTS), bootstrap=Bootstrap(iterations=1))
     assert "had not settled after 1 iterations" in caplog.text
