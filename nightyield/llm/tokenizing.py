@@ -10,6 +10,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -21,6 +22,7 @@ from nightyield.llm.batches import bounds_of, byte_class, lists, strings, utf8
 _MEMO_BYTES = 24 << 20
 _CHUNKS_PER_CALL = 4_000
 _CHUNKS_JOINED = 64
+_WORDS_JOINED = 16
 
 # A text is cut into chunks where a pre-token is sure to end: before a space that no white space follows (beyond
 # ASCII, white space begins with one of the four bytes left out), and between an ASCII letter and a word's end.
@@ -33,6 +35,7 @@ _PROBE = ("It's ", " of", " the", "\n\n", " 12", " 345,", " 'll", ".", " Éa\t",
 
 # SentencePiece writes a space as this mark. A word takes all the marks before it.
 _MARK = "▁"
+_MARK_BYTES = _MARK.encode()
 _MARKED_WORD = re.compile(f"{_MARK}*+[^{_MARK}]+|{_MARK}+")
 
 # A byte-level vocabulary writes these bytes as their Latin-1 characters, and the others in order from U+0100.
@@ -89,10 +92,17 @@ class _SentencePieceFile(BatchTokenizer):
         return lists(found.offsets.to_numpy()[words.offsets.to_numpy()], found.values)
 
     def pre_tokens(self, texts: pa.LargeStringArray) -> pa.ListArray:
-        def words(text: str) -> list[str]:
-            return _MARKED_WORD.findall(self._model.normalize(text)) if self._may_cut else [text]
-
-        return pa.array(map(words, texts.to_pylist()), pa.list_(pa.string()))
+        if not self._may_cut:
+            return lists(np.arange(len(texts) + 1), texts.cast(pa.string()))
+        data, bounds = utf8(pa.array(map(self._model.normalize, texts.to_pylist()), pa.large_string()))
+        marks = np.flatnonzero(data == _MARK_BYTES[0])
+        marks = marks[(data[marks + 1] == _MARK_BYTES[1]) & (data[marks + 2] == _MARK_BYTES[2])]
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[marks] = True
+        is_cut[marks + len(_MARK_BYTES)] = False
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return lists(np.searchsorted(cuts, bounds), strings(data, cuts).cast(pa.string()))
 
     def count_pieces(self, pre_tokens: pa.LargeStringArray) -> pa.Array:
         return self._encode(pre_tokens).value_lengths()
@@ -119,11 +129,25 @@ class _SentencePieceFile(BatchTokenizer):
     def _known_ids(self) -> "_Memo":
         return _Memo(self._encode, pa.uint32())
 
+    @cached_property
+    def _marked(self) -> np.ndarray:
+        """By id, whether a piece begins with a mark, and whether it ends with one."""
+        pieces = map(self._model.id_to_piece, range(self._model.vocab_size()))
+        return np.array([(piece.startswith(_MARK), piece.endswith(_MARK)) for piece in pieces]).T
+
     def _encode(self, words: pa.LargeStringArray) -> pa.ListArray:
-        # The model puts a word's first mark back, except before an empty text.
-        skipped, bare = (1, [self._model.piece_to_id(_MARK)]) if self._may_cut else (0, [])
-        found = self._model.encode([word[skipped:] for word in words.to_pylist()], num_threads=1)
-        return pa.array([ids or bare for ids in found], pa.list_(pa.uint32()))
+        if not self._may_cut:
+            return pa.array(self._model.encode(words.to_pylist(), num_threads=1), pa.list_(pa.uint32()))
+        # Words go in together and are told apart by their marks. Marks that end a text would join the next word.
+        data, bounds = utf8(words)
+        apart = np.append(True, pc.ends_with(words, _MARK)) | (np.arange(len(bounds))[::-1] % _WORDS_JOINED == 0)
+        found = self._model.encode([run[1:] for run in strings(data, bounds[apart]).to_pylist()], num_threads=1)
+        # The model puts the first mark back, except before an empty text.
+        runs = pa.array([ids or [self._model.piece_to_id(_MARK)] for ids in found], pa.list_(pa.uint32()))
+        begins, ends = self._marked[:, runs.values.to_numpy()]
+        opens = np.append(begins, True) & ~np.append(False, ends)
+        opens[runs.offsets.to_numpy()] = True
+        return lists(np.flatnonzero(opens), runs.values)
 
 
 class _TokenizersFile(BatchTokenizer):
