@@ -4,8 +4,9 @@ Beside it are a report of the features that it relies on, and a simpler model fo
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from threading import Lock
 from typing import Any, Protocol
 
 from pyspark.ml import Estimator, Model, pipeline, regression, tuning
@@ -13,7 +14,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegres
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nightyield.models.binned import BinnedLearner
 from nightyield.models.encoding import FeatureEncoder
+from nightyield.models.ensembles import VectorLearner
 from nightyield.operators.relational import first_per_key
 from nightyield.schemas import CATEGORICAL_FEATURES, FEES, KEYS, LABEL, NUMERIC_FEATURES, names
 from nightyield.session import checkpoint, together
@@ -26,6 +29,11 @@ LOSSES = ("squared", "squared_log")
 _CELLS_PER_TASK = (2_000_000, 50_000_000)
 # Every task adds a set of histograms to merge, so there are more than these only where memory demands it.
 _PREFERRED_TASKS = 64
+# Beyond so many cells, binning repays its trips to Python. It tests every row at every node, so trees must be shallow.
+_BINNED_CELLS = 16_000_000
+_BINNED_DEPTH = 10
+
+Learner = VectorLearner | BinnedLearner
 
 # Where the class of a saved regressor may come from.
 _MODEL_MODULES = {module.__name__: module for module in (pipeline, regression, tuning)}
@@ -66,14 +74,18 @@ class Boosting:
         """The MLlib estimator. It fits each tree to twice the residual, hence half the rate as its step."""
         return GBTRegressor(maxIter=trees, stepSize=self.learning_rate / 2, maxDepth=self.max_depth, seed=self.seed)
 
+    @property
+    def log_label(self) -> bool:
+        """Whether the trees fit ``ln(1 + booked)``."""
+        return self.loss == "squared_log"
+
     def unscored(self, vectors: DataFrame) -> DataFrame:
         """Add the ``label`` that the trees fit, and a ``score`` of zero."""
-        label = F.log1p(LABEL) if self.loss == "squared_log" else F.col(LABEL).cast("double")
-        return vectors.withColumns({"label": label, "score": F.lit(0.0)})
+        return VectorLearner.unscored(vectors, self.log_label)
 
     def model(self, encoder: FeatureEncoder, ensemble: GBTRegressionModel) -> "DemandModel":
         """The model of trees that were fitted with these settings."""
-        return DemandModel(encoder, ensemble, self.loss == "squared_log", self.floor_at_zero)
+        return DemandModel(encoder, ensemble, self.log_label, self.floor_at_zero)
 
 
 @dataclass(frozen=True)
@@ -125,11 +137,13 @@ class DemandModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded training rows, prepared once for any number of fits."""
+    """Training rows, which are encoded on first use and then serve any number of fits."""
 
     encoder: FeatureEncoder
-    vectors: DataFrame
+    rows: DataFrame
     row_count: int
+    _prepared: dict[str, Any] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def prepare(
@@ -147,16 +161,10 @@ class TrainingSet:
 
     @classmethod
     def encoded(cls, rows: DataFrame, row_count: int, encoder: FeatureEncoder) -> "TrainingSet":
-        """Encode so many ``rows`` by a fitted encoder.
-
-        MLlib samples by position, so the layout of the vectors follows from the rows alone: they then give the same
-        model in any order and on any cluster. The vectors are checkpointed, so that a lost executor costs a read.
-        """
+        """So many ``rows``, to be encoded by a fitted encoder."""
         if row_count == 0:
             raise ValueError("No rows to train on")
-        tasks = training_tasks(row_count, len(encoder.feature_names))
-        ordered = rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
-        return cls(encoder, checkpoint(encoder.encode(ordered).select("features", LABEL)), row_count)
+        return cls(encoder, rows, row_count)
 
     @classmethod
     def for_trees(cls, rows: DataFrame, boosting: Boosting) -> "TrainingSet":
@@ -170,7 +178,39 @@ class TrainingSet:
 
     def boost(self, boosting: Boosting) -> DemandModel:
         """Fit boosted trees in one go."""
-        return boosting.model(self.encoder, boosting.regressor(boosting.trees).fit(boosting.unscored(self.vectors)))
+        learner, unscored = self.start(boosting)
+        return boosting.model(self.encoder, learner.first_trees(unscored, boosting.regressor(boosting.trees)))
+
+    def start(self, boosting: Boosting) -> tuple[Learner, DataFrame]:
+        """The learner that is faster at this size, and the rows in its form, ready for a first tree."""
+
+        def binned() -> tuple[Learner, DataFrame]:
+            keys = self._laid_out(self.rows.select(*KEYS))
+            fitted = BinnedLearner.fit(self.rows, keys, self.row_count, self.encoder, boosting.seed)
+            return fitted, fitted.store(self.rows, self.row_count)
+
+        large = self.row_count * len(self.encoder.feature_names) > _BINNED_CELLS
+        if large and boosting.max_depth <= _BINNED_DEPTH and not self.encoder.medians:
+            learner, encoded = self._once(f"bins {boosting.seed}", binned)
+        else:
+            learner, encoded = VectorLearner(self.encoder), self.vectors
+        return learner, learner.unscored(encoded, boosting.log_label)
+
+    @property
+    def vectors(self) -> DataFrame:
+        """The ``features`` and label of each row. They are checkpointed, so that a lost executor costs a read."""
+        return self._once("vectors", lambda: checkpoint(VectorLearner(self.encoder).encode(self._laid_out(self.rows))))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Samples go by position, so the layout follows from the rows alone: any order or cluster gives one model."""
+        tasks = training_tasks(self.row_count, len(self.encoder.feature_names))
+        return rows.repartition(tasks, *KEYS).sortWithinPartitions(*KEYS)
+
+    def _once(self, form: str, prepare: Callable[[], Any]) -> Any:
+        with self._lock:
+            if form not in self._prepared:
+                self._prepared[form] = prepare()
+            return self._prepared[form]
 
 
 def training_tasks(row_count: int, width: int) -> int:

@@ -159,6 +159,9 @@ class FeatureEncoder:
         """Add the sparse vector ``_indicators``."""
         # MLlib refuses an empty vocabulary; no token is ever empty, so that stand-in never matches.
         vocabulary = self.indicators or [""]
-        tokens = F.concat(*(_values(rows, name, self.hash_buckets, f"{name}=") for name in self.categories))
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_indicators", binary=True)
-        return counter.transform(rows.withColumn("_tokens", tokens)).drop("_tokens")
+        return counter.transform(rows.withColumn("_tokens", self.tokens(rows))).drop("_tokens")
+
+    def tokens(self, rows: DataFrame) -> Column:
+        """The array of a row's category values, named like the ``indicators``."""
+        return F.concat(*(_values(rows, name, self.hash_buckets, f"{name}=") for name in self.categories))

@@ -5,15 +5,65 @@ the trees so far leave unexplained. MLlib applies the first tree of every fit in
 So only an ensemble's first block is one long fit; later trees are fitted one at a time and then given their weight.
 """
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightyield.models.encoding import FeatureEncoder
+from nightyield.schemas import LABEL
 from nightyield.session import checkpoint
 
 # Every fit evaluates the trees since the scores were last stored, and storing them copies all training rows.
 _TREES_PER_CHECKPOINT = 25
 
+# Per inner node of a tree, parents first: a position of the vector, its threshold, and the first of two children.
+Cuts = dict[int, tuple[int, float, int]]
+
+
+@dataclass(frozen=True)
+class VectorLearner:
+    """The steps of boosting, by MLlib on the vectors of an ``encoder``."""
+
+    encoder: FeatureEncoder
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The vector and label of each model row."""
+        return self.encoder.encode(rows).select("features", LABEL)
+
+    @staticmethod
+    def unscored(encoded: DataFrame, log_label: bool) -> DataFrame:
+        """Add the ``label`` that the trees fit, and a ``score`` of zero."""
+        label = F.log1p(LABEL) if log_label else F.col(LABEL).cast("double")
+        return encoded.withColumns({"label": label, "score": F.lit(0.0)})
+
+    def first_trees(self, unscored: DataFrame, regressor: GBTRegressor) -> GBTRegressionModel:
+        """The trees that open an ensemble."""
+        return regressor.fit(unscored)
+
+    def further_trees(self, scored: DataFrame, regressor: GBTRegressor) -> GBTRegressionModel:
+        """The trees that follow those whose outputs add up to the scores."""
+        return further_trees(scored, regressor)
+
+    def add_to_score(self, scored: DataFrame, trees: GBTRegressionModel) -> DataFrame:
+        """The rows with the output of some more trees added to their scores."""
+        return add_to_score(scored, trees)
+
+    def scores(self, scored: DataFrame) -> DataFrame:
+        """Each row's label and ``score``."""
+        return scored.select(LABEL, "score")
+
+    def scores_by_tree(self, scored: DataFrame, trees: GBTRegressionModel) -> DataFrame:
+        """Each row's ``split`` and label, with its ``score`` after the tree at every position ``pos``."""
+        scores = ["score", *(f"score_{at}" for at in range(trees.getNumTrees))]
+        for tree, weight, before, after in zip(trees.trees, trees.treeWeights, scores, scores[1:]):
+            added = F.col(before) + weight * F.col("prediction")
+            scored = tree.transform(scored).withColumn(after, added).drop("prediction")
+        return scored.select("split", LABEL, F.posexplode(F.array(*scores[1:])).alias("pos", "score"))
+
 
 def further_trees(scored: DataFrame, regressor: GBTRegressor) -> GBTRegressionModel:
     """The trees that ``regressor`` would fit after those whose outputs add up to ``score``.
@@ -31,8 +81,8 @@ def further_trees(scored: DataFrame, regressor: GBTRegressor) -> GBTRegressionMo
         (tree,) = single.fit(scored.select("features", gradient))._java_obj.trees()
         weighted.append((tree, regressor.getStepSize()))
         unstored.append(weighted[-1])
-        scored = add_to_score(stored, _ensemble(unstored))
-    return _ensemble(weighted)
+        scored = add_to_score(stored, ensemble(unstored))
+    return ensemble(weighted)
 
 
 def add_to_score(scored: DataFrame, trees: GBTRegressionModel) -> DataFrame:
@@ -40,13 +90,13 @@ def add_to_score(scored: DataFrame, trees: GBTRegressionModel) -> DataFrame:
     return trees.transform(scored).withColumn("score", F.col("score") + F.col("prediction")).drop("prediction")
 
 
-def joined(*blocks: GBTRegressionModel, count: int | None = None) -> GBTRegressionModel:
-    """The blocks as one ensemble, or its first ``count`` trees."""
+def joined(*blocks: GBTRegressionModel, count: int | None = None, start: int = 0) -> GBTRegressionModel:
+    """The blocks as one ensemble, or ``count`` of its trees from position ``start`` on."""
     fitted = [block._java_obj for block in blocks]
-    return _ensemble([pair for block in fitted for pair in zip(block.trees(), block.treeWeights())][:count])
+    return ensemble([pair for block in fitted for pair in zip(block.trees(), block.treeWeights())][start:][:count])
 
 
-def _ensemble(weighted: list[tuple]) -> GBTRegressionModel:
+def ensemble(weighted: list[tuple]) -> GBTRegressionModel:
     """The model of some of the JVM's trees, each with its weight. Only the JVM's constructor can make one."""
     context = SparkSession.active().sparkContext
     mllib = context._jvm.org.apache.spark.ml.regression
@@ -55,3 +105,45 @@ def _ensemble(weighted: list[tuple]) -> GBTRegressionModel:
     for at, (tree, weight) in enumerate(weighted):
         trees[at], weights[at] = tree, weight
     return GBTRegressionModel(mllib.GBTRegressionModel(trees[0].uid(), trees, weights, trees[0].numFeatures()))
+
+
+def build_tree(cuts: Cuts, sums: Sequence[Sequence[float]], width: int) -> JavaObject:
+    """The JVM's tree over vectors of that ``width``. ``sums`` has each node's count, sum and sum of squares."""
+    context = SparkSession.active().sparkContext
+    spark = context._jvm.org.apache.spark
+    leaf, inner, split = spark.ml.tree.LeafNode, spark.ml.tree.InternalNode, spark.ml.tree.ContinuousSplit
+    variance = spark.mllib.tree.impurity.VarianceCalculator
+
+    def node(at: int) -> JavaObject:
+        count, total, squares = map(float, sums[at])
+        moments = context._gateway.new_array(context._jvm.double, 3)
+        moments[0], moments[1], moments[2] = count, total, squares
+        mean, impurity = total / count, (squares - total * total / count) / count
+        statistics = variance(moments, round(count))
+        if at not in cuts:
+            return leaf(mean, impurity, statistics)
+        position, threshold, child = cuts[at]
+        gain = float(sum(rows * (part / rows - mean) ** 2 for rows, part, _ in sums[child : child + 2]) / count)
+        return inner(mean, impurity, gain, node(child), node(child + 1), split(position, threshold), statistics)
+
+    return spark.ml.regression.DecisionTreeRegressionModel(node(0), width)
+
+
+def read_trees(trees: GBTRegressionModel) -> Iterator[tuple[Cuts, list[float]]]:
+    """Each tree's cuts, and the weighted output of each of its nodes."""
+    for tree, weight in zip(trees._java_obj.trees(), trees.treeWeights):
+        nodes, cuts = [tree.rootNode()], {}
+        for at, node in enumerate(nodes):
+            if node.numDescendants():
+                split = node.split()
+                cuts[at] = (split.featureIndex(), split.threshold(), len(nodes))
+                nodes += [node.leftChild(), node.rightChild()]
+        yield cuts, [weight * node.prediction() for node in nodes]
+
+
+def split_sample(rows: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """The rows by which MLlib's trees choose their candidate splits. ``DataFrame.sample`` would draw others."""
+    spark = rows.sparkSession
+    own_seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    drawn = rows._jdf.javaRDD().sample(False, fraction, own_seed)
+    return DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
