@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from nightyield.functions.dates import month_key, week_start
 from nightyield.operators.calendar import pack_months, unpack_nights, with_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
-from nightyield.operators.relational import first_per_key
+from nightyield.operators.relational import first_per_key, spread_rows
 from nightyield.operators.validation import require_rows
+from nightyield.schemas import KEYS
 from nightyield.session import checkpoint
 from nightyield.sources.commits import CommitLog
 
+# Unpacked, so many months are some 600,000 nights, whose terms take about 80 MB in a fit.
+_MONTHS_PER_TASK = 20_000
+
 
 def _terms() -> dict[str, Column]:
     """What the classifier knows of a night from ``with_track_record``. A term that can't be computed is zero."""
@@ -38,7 +42,8 @@ def _terms() -> dict[str, Column]:
 def with_track_record(nights: DataFrame) -> DataFrame:
     """Each night once, with its listing's usual price and its occupancy in earlier months only.
 
-    The months are checkpointed while still packed, since fitting and scoring both read them.
+    The months are checkpointed while still packed, since fitting and scoring both read them. Spark sizes its tasks
+    by the packed bytes, a small share of what they become, so crowded ones are dealt out anew before unpacking.
     """
     by_month = Window.partitionBy("id").orderBy("year_month")
     last_month, all_earlier = by_month.rowsBetween(-1, -1), by_month.rowsBetween(Window.unboundedPreceding, -1)
@@ -50,7 +55,8 @@ def with_track_record(nights: DataFrame) -> DataFrame:
         "last_log_price": F.coalesce(F.avg(log_price).over(last_month), log_price),
         "usual_log_price": F.coalesce(F.avg(log_price).over(all_earlier), log_price),
     }
-    return unpack_nights(checkpoint(with_totals(pack_months(nights)).withColumns(record)))
+    months = checkpoint(with_totals(pack_months(nights)).withColumns(record))
+    return unpack_nights(spread_rows(months, KEYS, _MONTHS_PER_TASK))
 
 
 @dataclass(frozen=True)
