@@ -10,7 +10,7 @@ from nightyield.operators.features import with_features, with_lags, with_row_fea
 from nightyield.operators.relational import first_per_key, of_keys
 from nightyield.operators.validation import conform, has_column
 from nightyield.schemas import CATEGORICAL_FEATURES, FORECAST_REQUEST, HISTORY, KEYS, MODEL_COLUMNS, NUMERIC_FEATURES
-from nightyield.session import checkpoint
+from nightyield.session import checkpoint, concurrently
 
 _SERIES = (*KEYS, "txn_price", "booked")
 
@@ -59,9 +59,14 @@ def continue_history(typed: DataFrame, history: DataFrame) -> DataFrame:
     of a history that is bucketed or sorted by listing only their files are read.
     """
     past = of_keys(_visits(history).select(*_SERIES, "scraped_date"), typed, "id")
-    rows = typed.withColumn("_requested", F.lit(True)).unionByName(past, allowMissingColumns=True)
-    months = first_per_key(rows, KEYS, F.desc("_requested"), F.desc("request_id"), *latest_visit_first())
-    return with_lags(months).where(F.col("_requested")).drop("_requested", "scraped_date")
+    # Folded into one column, a request's details cost a history row one empty cell rather than forty.
+    details = F.struct(*(name for name in typed.columns if name not in _SERIES)).alias("_request")
+    rows = typed.select(*KEYS, "txn_price", details).unionByName(past, allowMissingColumns=True)
+    requested = F.col("_request").isNotNull()
+    months = first_per_key(rows, KEYS, requested.desc(), F.desc("_request.request_id"), *latest_visit_first())
+    lagged = with_lags(months).where(requested)
+    own = (name if name in _SERIES else F.col("_request")[name].alias(name) for name in typed.columns)
+    return lagged.select(*own, *lagged.drop(*typed.columns, "_request", "scraped_date").columns)
 
 
 def request_features(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -115,8 +120,10 @@ def feature_drift(training: DataFrame, requested: DataFrame) -> DataFrame:
     share whose value the model has no indicator for.
     """
     asked, value = F.col("asked"), F.col("value")
+    # In one stage the sides would share its tasks by compressed size, which leaves the requests' lags to very few.
+    training, requested = concurrently(training.sparkSession, checkpoint, [training, requested])
     rows = training.withColumn("asked", F.lit(False)).unionByName(requested.withColumn("asked", F.lit(True)))
-    rows, missing = checkpoint(rows), value.isNull().cast("int")
+    missing = value.isNull().cast("int")
 
     def cells(features: Sequence[str], kind: str) -> DataFrame:
         values = F.array(*(F.col(name).cast(kind) for name in features))

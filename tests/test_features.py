@@ -1,5 +1,6 @@
 """Features of the history, of requests and of candidate prices."""
 
+import re
 from datetime import date
 
 import pytest
@@ -24,6 +25,7 @@ from tests.building import (
     frame,
     history,
     month,
+    physical_plan,
     raw_calendar,
     raw_listings,
     request,
@@ -128,6 +130,14 @@ def test_drift_measures_moved_numbers_and_changed_categories():
     assert drift["price_lag_1"] == (1, 0, None, None)
 
 
+def test_history_rows_are_not_padded_to_the_width_of_a_request(configure):
+    configure("spark.sql.debug.maxToStringFields", 1_000)
+    past = history(month(at, "2020-01", 100, 1) for at in range(4)).repartition(2)
+    features = request_features(requests([request(1, 1, "2020-02", 120, beds=3)]), past)
+    assert 0 < len(set(re.findall(r"null AS (\w+)#", physical_plan(features)))) <= 3
+    assert values(features, "beds", "txn_price", "price_lag_1", "booked_lag_1") == [(3, 120, 100, 1)]
+
+
 @pytest.mark.parametrize("broadcast_rows", [relational.BROADCAST_ROWS, 0])
 def test_holidays_are_counted_per_month_and_unknown_where_the_calendar_lacks_the_year(monkeypatch, broadcast_rows):
     monkeypatch.setattr(relational, "BROADCAST_ROWS", broadcast_rows)
