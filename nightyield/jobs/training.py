@@ -15,7 +15,7 @@ from nightyield.models.ensembles import add_to_score, further_trees, joined
 from nightyield.models.selection import Split, split_by_month
 from nightyield.operators.evaluation import evaluate
 from nightyield.schemas import LABEL, MODEL_COLUMNS
-from nightyield.session import checkpoint, concurrently
+from nightyield.session import checkpoint, concurrently, stage
 from nightyield.sources.commits import CommitLog
 from nightyield.sources.tables import Table
 
@@ -74,7 +74,7 @@ def train_base_model(
     The table may come from the feature store or from its published copy. The learning curve is stored beside the
     model, in ``learning_curve``. Returns the saved model's prediction for every row, with the ``best_round``.
     """
-    rows = checkpoint(training_table)
+    rows = stage(training_table)
     spark = rows.sparkSession
     stopping = fit_with_early_stopping(split_by_month(rows, test_month, validation_month), boosting)
     Table(spark, f"{model_path}/learning_curve").replace(stopping.learning_curve(spark).coalesce(1))

@@ -2,15 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import rmsle
-from nightyield.models.demand import Boosting, DemandModel, TrainingSet
-from nightyield.models.ensembles import add_to_score, further_trees, joined
+from nightyield.models.demand import Boosting, DemandModel, Learner, TrainingSet
+from nightyield.models.ensembles import joined
 from nightyield.models.selection import Split
 from nightyield.operators.validation import require_rows
 from nightyield.schemas import LABEL
@@ -59,19 +58,20 @@ def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = PA
         raise ValueError("Early stopping needs at least one tree, and a patience of at least one")
     require_rows(split.validation, "the validation month")
     training = TrainingSet.for_trees(split.train, boosting)
-    fitted = boosting.unscored(training.vectors.withColumn("split", F.lit("train")))
-    held_out = boosting.unscored(training.encoder.encode(split.validation).select("features", LABEL, "split"))
+    learner, fitted = training.start(boosting)
+    held_out = learner.unscored(learner.encode(split.validation.dropna(subset=[LABEL])), boosting.log_label)
+    fitted, held_out = fitted.withColumn("split", F.lit("train")), held_out.withColumn("split", F.lit("val"))
 
     blocks, train, validation = [], [], []
     while True:
         if blocks:
-            fitted, held_out = (checkpoint(add_to_score(scored, blocks[-1])) for scored in (fitted, held_out))
+            fitted, held_out = (checkpoint(learner.add_to_score(scored, blocks[-1])) for scored in (fitted, held_out))
             last_round = min(best_round(validation) + patience, boosting.trees)
-            blocks.append(further_trees(fitted, boosting.regressor(last_round - len(validation))))
+            blocks.append(learner.further_trees(fitted, boosting.regressor(last_round - len(validation))))
         else:
-            blocks.append(boosting.regressor(min(2 * patience, boosting.trees)).fit(fitted))
+            blocks.append(learner.first_trees(fitted, boosting.regressor(min(2 * patience, boosting.trees))))
         block = boosting.model(training.encoder, blocks[-1])
-        for train_error, validation_error in _errors_by_round(block, fitted.unionByName(held_out)):
+        for train_error, validation_error in _errors_by_round(learner, block, fitted.unionByName(held_out)):
             train.append(train_error)
             validation.append(validation_error)
             best = best_round(validation)
@@ -80,16 +80,12 @@ def fit_with_early_stopping(split: Split, boosting: Boosting, patience: int = PA
                 return EarlyStopping(train, validation, best, boosting.trees, model)
 
 
-def _errors_by_round(block: DemandModel, scored: DataFrame) -> Iterator[tuple[float, float]]:
+def _errors_by_round(learner: Learner, block: DemandModel, scored: DataFrame) -> Iterator[tuple[float, float]]:
     """The training and validation RMSLE after each tree of a block. One aggregate measures a whole batch of trees."""
-    weighted = zip(block.regressor.trees, block.regressor.treeWeights)
-    for number, batch in enumerate(batched(weighted, _TREES_PER_PASS)):
-        rows = add_to_score(scored, joined(block.regressor, count=number * _TREES_PER_PASS)) if number else scored
-        scores = ["score", *(f"score_{at}" for at in range(len(batch)))]
-        for (tree, weight), before, after in zip(batch, scores, scores[1:]):
-            added = F.col(before) + weight * F.col("prediction")
-            rows = tree.transform(rows).withColumn(after, added).drop("prediction")
-        staged = rows.select("split", LABEL, F.posexplode(F.array(*scores[1:])))
-        errors = staged.groupBy("split", "pos").agg(rmsle(F.col(LABEL), block.nights(F.col("col"))).alias("error"))
+    error = rmsle(F.col(LABEL), block.nights(F.col("score"))).alias("error")
+    for start in range(0, block.regressor.getNumTrees, _TREES_PER_PASS):
+        rows = learner.add_to_score(scored, joined(block.regressor, count=start)) if start else scored
+        batch = joined(block.regressor, start=start, count=_TREES_PER_PASS)
+        errors = learner.scores_by_tree(rows, batch).groupBy("split", "pos").agg(error)
         measured = {(row.split, row.pos): row.error for row in errors.collect()}
-        yield from ((measured["train", at], measured["val", at]) for at in range(len(batch)))
+        yield from ((measured["train", at], measured["val", at]) for at in range(batch.getNumTrees))

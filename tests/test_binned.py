@@ -83,3 +83,14 @@ def test_a_large_set_with_a_null_label_is_refused(rows, monkeypatch):
     count_as_large(monkeypatch)
     with pytest.raises(Exception, match="must be finite"):
         demand.fit_demand_model(rows.withColumn("booked", F.when(F.col("id") > 0, F.col("booked"))), SMALL)
+
+
+def test_early_stopping_on_a_large_set_follows_the_same_curve(rows, monkeypatch):
+    unknown = (F.col("year_month") == "2020-05") & (F.col("id") < 9)
+    split = split_by_month(rows.withColumn("booked", F.when(~unknown, F.col("booked"))), "2020-06", "2020-05")
+    expected = fit_with_early_stopping(split, SMALL, patience=1)
+    count_as_large(monkeypatch)
+    found = fit_with_early_stopping(split, SMALL, patience=1)
+    assert found.best_round == expected.best_round == 3
+    assert found.train_rmsle == pytest.approx(expected.train_rmsle)
+    assert found.validation_rmsle == pytest.approx(expected.validation_rmsle)
