@@ -11,7 +11,7 @@ from nightyield.functions.numbers import rmse
 from nightyield.jobs.ledger import Ledger
 from nightyield.models.demand import Boosting, DemandModel, TrainingSet, fit_demand_model, predictions
 from nightyield.models.early_stopping import fit_with_early_stopping
-from nightyield.models.ensembles import add_to_score, further_trees, joined
+from nightyield.models.ensembles import joined
 from nightyield.models.selection import Split, split_by_month
 from nightyield.operators.evaluation import evaluate
 from nightyield.schemas import LABEL, MODEL_COLUMNS
@@ -42,7 +42,7 @@ def train_in_stages(
     """
     if not 1 <= stages <= boosting.trees or boosting.trees % stages:
         raise ValueError(f"{boosting.trees} trees can't be fitted in {stages} equal stages")
-    rows = checkpoint(rows)
+    rows = stage(rows)
     spark, regressor = rows.sparkSession, boosting.regressor(boosting.trees // stages)
     # A hash skips nulls, so which cells are null is hashed as well.
     row_hash = F.xxhash64(*MODEL_COLUMNS, *map(F.isnull, MODEL_COLUMNS)).cast("decimal(20)")
@@ -52,15 +52,15 @@ def train_in_stages(
     done = CommitLog(spark, saves).version()
     model = DemandModel.load(spark, saves) if done else None
     training = TrainingSet.encoded(rows, row_count, model.encoder) if model else TrainingSet.for_trees(rows, boosting)
-    unscored, report = boosting.unscored(training.vectors), []
-    scored = checkpoint(add_to_score(unscored, model.regressor)) if model else unscored
-    for stage in range(done + 1, (stages if stop_after is None else min(stop_after, stages)) + 1):
-        block = further_trees(scored, regressor) if model else regressor.fit(scored)
+    (learner, unscored), report = training.start(boosting), []
+    scored = checkpoint(learner.add_to_score(unscored, model.regressor)) if model else unscored
+    for number in range(done + 1, (stages if stop_after is None else min(stop_after, stages)) + 1):
+        block = learner.further_trees(scored, regressor) if model else learner.first_trees(scored, regressor)
         boosting.model(training.encoder, joined(model.regressor, block) if model else block).save(spark, saves)
         model = DemandModel.load(spark, saves)
-        scored = checkpoint(add_to_score(unscored, model.regressor))
-        (error,) = scored.agg(rmse(F.col(LABEL), model.nights(F.col("score")))).first()
-        report.append((stage, model.regressor.getNumTrees, done > 0, row_count, error))
+        scored = checkpoint(learner.add_to_score(unscored, model.regressor))
+        (error,) = learner.scores(scored).agg(rmse(F.col(LABEL), model.nights(F.col("score")))).first()
+        report.append((number, model.regressor.getNumTrees, done > 0, row_count, error))
     if done + len(report) == stages:
         model.save(spark, model_path)
     return spark.createDataFrame(report, _STAGE_REPORT)

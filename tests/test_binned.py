@@ -85,6 +85,18 @@ def test_a_large_set_with_a_null_label_is_refused(rows, monkeypatch):
         demand.fit_demand_model(rows.withColumn("booked", F.when(F.col("id") > 0, F.col("booked"))), SMALL)
 
 
+def test_a_large_fit_continues_from_a_save_without_a_new_fit_per_tree(spark, rows, monkeypatch, tmp_path):
+    unbroken, path = demand.fit_demand_model(rows, SMALL), str(tmp_path / "model")
+    train_in_stages(rows, SMALL, path, stages=3, stop_after=1)
+    count_as_large(monkeypatch)
+    train_in_stages(rows, SMALL, path, stages=3, stop_after=2)
+    report = values(train_in_stages(rows.repartition(3), SMALL, path, stages=3))
+    results = demand.predictions(unbroken, rows).toPandas()
+    assert report == [(3, 3, True, 18_000, pytest.approx(((results.actual - results.pred) ** 2).mean() ** 0.5))]
+    found = nodes(spark, DemandModel.load(spark, path), tmp_path / "a")
+    assert found == pytest.approx(nodes(spark, unbroken, tmp_path / "b"), abs=1e-9)
+
+
 def test_early_stopping_on_a_large_set_follows_the_same_curve(rows, monkeypatch):
     unknown = (F.col("year_month") == "2020-05") & (F.col("id") < 9)
     split = split_by_month(rows.withColumn("booked", F.when(~unknown, F.col("booked"))), "2020-06", "2020-05")
