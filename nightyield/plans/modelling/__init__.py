@@ -16,7 +16,7 @@ from nightyield.operators.history import model_features
 from nightyield.plans import setup
 from nightyield.plans.features import new_store
 from nightyield.plans.setup import QUICK_BOOSTING, TEST_MONTH, VALIDATION_MONTH
-from nightyield.session import checkpoint
+from nightyield.session import checkpoint, stage
 
 LOG_ERROR_BOOSTING = replace(QUICK_BOOSTING, loss="squared_log")
 # Enough trees for twenty in a row to bring no gain.
@@ -131,7 +131,7 @@ def saved_model(spark: SparkSession, data_dir: str) -> str:
     """Fit the global model on the whole history, save it, and return its path."""
     path = setup.output_folder(spark, "model")
     past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
-    demand.fit_demand_model(checkpoint(model_features(past)), QUICK_BOOSTING).save(spark, path)
+    demand.fit_demand_model(stage(model_features(past)), QUICK_BOOSTING).save(spark, path)
     return path
 
 

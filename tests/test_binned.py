@@ -106,3 +106,12 @@ def test_early_stopping_on_a_large_set_follows_the_same_curve(rows, monkeypatch)
     assert found.best_round == expected.best_round == 3
     assert found.train_rmsle == pytest.approx(expected.train_rmsle)
     assert found.validation_rmsle == pytest.approx(expected.validation_rmsle)
+
+
+def test_the_saved_model_of_a_large_set_gives_the_same_demand_curves(spark, rows, monkeypatch, tmp_path):
+    past = history(month(at, "2020-06", 60, 10) for at in range(5))
+    asked = requests(request(at, at, "2020-07", 70, beds=at) for at in range(5))
+    expected = values(demand_curves(asked, past, demand.fit_demand_model(rows, SMALL)))
+    count_as_large(monkeypatch)
+    demand.fit_demand_model(rows, SMALL).save(spark, str(tmp_path))
+    assert len(expected) == 55 and values(demand_curves(asked, past, str(tmp_path))) == expected
