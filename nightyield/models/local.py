@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightyield.functions.numbers import signed_log
@@ -21,27 +21,31 @@ from nightyield.sources.commits import CommitLog
 _ROWS_PER_SHARD = 100_000
 
 
-def _with_terms(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """Add the array ``_terms``, the intercept first. The neighbourhood is constant in a local model, so left out."""
+def _with_indicators(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """Add the array ``_indicators``. The neighbourhood is constant in a local model, so left out."""
     categories = {name: values for name, values in encoder.categories.items() if name != "neighbourhood"}
     indicated = replace(encoder, categories=categories).with_indicators(rows)
+    return indicated.withColumn("_indicators", vector_to_array("_indicators"))
+
+
+def _terms() -> list[Column]:
+    """What a local model knows of a row besides its indicators, the intercept first."""
     # A linear model needs long-tailed amounts on a log scale, and a marker for each missing value.
     numbers = {name: F.col(name).cast("double") for name in NUMERIC_FEATURES}
     scaled = (number if name in BOOKED_TRENDS else signed_log(number) for name, number in numbers.items())
     season = F.col("month") * math.pi / 6
-    terms = F.array(
+    return [
         F.lit(1.0),
         *(F.coalesce(number, F.lit(0.0)) for number in scaled),
         *(number.isNull().cast("double") for number in numbers.values()),
         F.sin(season),
         F.cos(season),
-    )
-    return indicated.withColumn("_terms", F.concat(terms, vector_to_array("_indicators"))).drop("_indicators")
+    ]
 
 
 def _fit_ridges(rows: DataFrame, encoder: FeatureEncoder, min_rows: int, penalty: float) -> DataFrame:
     def cross_products(part: pd.DataFrame) -> np.ndarray:
-        columns = np.column_stack([np.stack(part["_terms"]), part[LABEL]])
+        columns = np.column_stack([part.filter(like="_term_"), np.stack(part["_indicators"]), part[LABEL]])
         return columns.T @ columns
 
     def ridge(products: np.ndarray) -> np.ndarray:
@@ -58,8 +62,11 @@ def _fit_ridges(rows: DataFrame, encoder: FeatureEncoder, min_rows: int, penalty
     # Rows of a neighbourhood are brought together to share one matrix, but a large one is spread over shards.
     shard = F.pmod(F.xxhash64("id", "year_month"), F.ceil(F.col("train_rows") / _ROWS_PER_SHARD))
     sharded = rows.join(large, "neighbourhood").withColumn("_shard", shard).repartition("neighbourhood", "_shard")
-    terms = _with_terms(sharded.sortWithinPartitions("neighbourhood"), encoder)
-    fitted = fit_groups(terms.select("neighbourhood", "_terms", LABEL), "neighbourhood", cross_products, ridge)
+    indicated = _with_indicators(sharded.sortWithinPartitions("neighbourhood"), encoder)
+    # As columns the terms reach NumPy whole. An array would be built and taken apart again for every row.
+    terms = (term.alias(f"_term_{at}") for at, term in enumerate(_terms()))
+    columns = indicated.select("neighbourhood", *terms, "_indicators", LABEL)
+    fitted = fit_groups(columns, "neighbourhood", cross_products, ridge)
     return fitted.join(large, "neighbourhood").withColumnRenamed("solution", "coefficients")
 
 
@@ -85,8 +92,9 @@ class LocalModels:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``pred``, the ``model_level`` that made it, and the ``train_rows`` of that model."""
         placed = salted_join(rows, self.local, ["neighbourhood"], "left")
-        scored = _with_terms(self.fallback.predict(placed), self.fallback.encoder)
-        parts = F.zip_with("_terms", "coefficients", lambda term, weight: term * weight)
+        scored = _with_indicators(self.fallback.predict(placed), self.fallback.encoder)
+        terms = F.concat(F.array(*_terms()), "_indicators")
+        parts = F.zip_with(terms, "coefficients", lambda term, weight: term * weight)
         linear = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
         is_global = F.col("coefficients").isNull()
         chosen = {
@@ -94,7 +102,7 @@ class LocalModels:
             "model_level": F.when(is_global, "global").otherwise("local"),
             "train_rows": F.coalesce("train_rows", F.lit(self.fallback_rows)),
         }
-        return scored.withColumns(chosen).drop("_terms", "coefficients")
+        return scored.withColumns(chosen).drop("_indicators", "coefficients")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Make these the current models at ``path``."""

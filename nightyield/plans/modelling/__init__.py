@@ -113,7 +113,7 @@ def run_model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the test month with one model per neighbourhood, or the global one where history is thin."""
     past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
-    split = split_by_month(checkpoint(model_features(past)), TEST_MONTH)
+    split = split_by_month(stage(model_features(past)), TEST_MONTH)
     models = LocalModels.fit(split.train, QUICK_BOOSTING)
     models.save(spark, setup.output_folder(spark, "local-models"))
     return predictions(models, split.test, "neighbourhood", "model_level", "train_rows")

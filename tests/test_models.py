@@ -303,6 +303,15 @@ def test_a_local_model_depends_on_its_own_rows_only_however_they_are_sharded(spa
     assert alone.local.first().coefficients == pytest.approx(quay, abs=1e-6)
 
 
+def test_local_terms_reach_their_fit_as_plain_columns(rows, monkeypatch):
+    kinds, fit = [], local.fit_groups
+    monkeypatch.setattr(local, "fit_groups", lambda terms, *rest: kinds.extend(terms.dtypes) or fit(terms, *rest))
+    models = local.LocalModels.fit(rows, replace(SMALL, trees=1), min_rows=500)
+    assert [name for name, kind in kinds if kind.startswith("array")] == ["_indicators"]
+    results = predictions(models, rows.where(F.col("neighbourhood") == "Quay")).toPandas()
+    assert results.pred.mean() == pytest.approx(results.actual.mean())
+
+
 def test_a_new_listing_is_forecast_from_what_its_host_enters(rows):
     model, first = NewListingModel.fit(rows.where(F.col("id") < 180)), first_months(rows.where(F.col("id") >= 180))
     assert values(first.select("year_month").distinct()) == [("2020-01",)]
