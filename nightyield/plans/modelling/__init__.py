@@ -83,7 +83,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare two depths and two losses on the validation month; test and save the winner."""
     past = spark.read.parquet(f"{data_dir}/listing_history.parquet")
-    split = split_by_month(checkpoint(model_features(past)), TEST_MONTH, VALIDATION_MONTH)
+    split = split_by_month(stage(model_features(past)), TEST_MONTH, VALIDATION_MONTH)
     trial = selection.tune(split, QUICK_BOOSTING)
     trial.model.save(spark, setup.output_folder(spark, "model"))
     return trial.results

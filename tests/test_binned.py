@@ -85,6 +85,15 @@ def test_a_large_set_with_a_null_label_is_refused(rows, monkeypatch):
         demand.fit_demand_model(rows.withColumn("booked", F.when(F.col("id") > 0, F.col("booked"))), SMALL)
 
 
+def test_tuning_bins_a_large_set_once_for_all_settings(rows, monkeypatch):
+    split, stored, store = split_by_month(rows, "2020-06", "2020-05"), [], binned.BinnedLearner.store
+    expected = values(tune(split, SMALL, depths=(1, 3)).results)
+    count_as_large(monkeypatch)
+    monkeypatch.setattr(binned.BinnedLearner, "store", lambda *given: stored.append(given) or store(*given))
+    assert values(tune(split, SMALL, depths=(1, 3)).results) == [pytest.approx(row) for row in expected]
+    assert len(stored) == 1
+
+
 def test_a_large_fit_continues_from_a_save_without_a_new_fit_per_tree(spark, rows, monkeypatch, tmp_path):
     unbroken, path = demand.fit_demand_model(rows, SMALL), str(tmp_path / "model")
     train_in_stages(rows, SMALL, path, stages=3, stop_after=1)
