@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightyield.functions.dates import month_key, week_start
+from nightyield.functions.dates import month_key, month_start, week_start
 from nightyield.operators.calendar import pack_months, unpack_nights, with_totals
 from nightyield.operators.pricing import DEFAULT_GRID, PriceGrid
 from nightyield.operators.relational import first_per_key, spread_rows
@@ -20,6 +20,9 @@ from nightyield.sources.commits import CommitLog
 # Unpacked, so many months are some 600,000 nights, whose terms take about 80 MB in a fit.
 _MONTHS_PER_TASK = 20_000
 
+# So many candidate prices take under 500 MB in the sorts that choose among them.
+_CANDIDATES_PER_TASK = 1_000_000
+
 
 def _terms() -> dict[str, Column]:
     """What the classifier knows of a night from ``with_track_record``. A term that can't be computed is zero."""
@@ -109,6 +112,10 @@ def best_nightly_prices(nights: DataFrame, classifier: BookingClassifier, grid:
 
 def weeks_starting_in(nights: DataFrame, month: str) -> DataFrame:
     """All nights of the weeks whose Monday lies in ``month``, also those in the month after."""
+    if "year_month" in nights.columns:
+        # The dates imply this filter, but only a filter on months spares the others from being unpacked.
+        month_after = month_key(F.add_months(month_start(F.lit(month)), 1))
+        nights = nights.where(F.col("year_month").isin(month, month_after))
     return nights.where(month_key(week_start(F.col("date"))) == month)
 
 
@@ -128,10 +135,13 @@ def best_weekly_rates(nights: DataFrame, classifier: BookingClassifier, grid: Pr
 def _valued_candidates(nights: DataFrame, classifier: BookingClassifier, grid: PriceGrid, keys: list[str]) -> DataFrame:
     """Every candidate price of every night, with a probability that never rises with price.
 
-    Nights are partitioned by ``keys`` before they are expanded, so the candidates are never shuffled.
+    Nights are partitioned by ``keys`` before they are expanded, so the candidates are never shuffled. Spark would size
+    those tasks by the few bytes of the nights, so their number is set by the candidates that they have to sort.
     """
-    priced = nights.where(F.col("txn_price") > 0).withColumn("asked", F.col("txn_price")).repartition(*keys)
-    scored = classifier.predict(grid.expand(priced, base="asked").withColumn("txn_price", F.col("price")))
+    priced = nights.where(F.col("txn_price") > 0).withColumn("asked", F.col("txn_price"))
+    tasks = math.ceil(priced.count() * grid.prices / _CANDIDATES_PER_TASK)
+    spread = priced.repartition(max(tasks, nights.sparkSession.sparkContext.defaultParallelism), *keys)
+    scored = classifier.predict(grid.expand(spread, base="asked").withColumn("txn_price", F.col("price")))
     by_price = Window.partitionBy(*dict.fromkeys([*keys, "date"])).orderBy("price")
     falling = scored.withColumn("probability", F.min("probability").over(by_price))
     return falling.withColumn("expected_revenue", F.col("price") * F.col("probability"))
